@@ -1,0 +1,13 @@
+"""Failures that jobs raise on purpose."""
+
+
+class ManifestError(ValueError):
+    """Rows cannot be published as a manifest."""
+
+
+class GuardError(RuntimeError):
+    """A corpus is too small, has too few reciters or has no usable archive."""
+
+
+class AuditError(AssertionError):
+    """A manifest does not match the audio it lists."""

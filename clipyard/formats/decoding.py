@@ -1,0 +1,69 @@
+"""Turning a readable file into a mono waveform with the best decoder that the executor has.
+
+WAV and FLAC always work. MP3 and Ogg Vorbis need ``soundfile`` or ``av``, and M4A needs ``av``.
+"""
+
+import importlib.util
+import io
+
+import numpy as np
+
+from clipyard.formats import flac, wav
+from clipyard.formats.headers import Header
+
+DECODED, CORRUPT, NO_DECODER = "decoded", "corrupt", "no_decoder"
+
+
+def _with_soundfile(content: bytes) -> np.ndarray:
+    import soundfile
+
+    try:
+        return soundfile.read(io.BytesIO(content), dtype="float32", always_2d=True)[0]
+    except soundfile.SoundFileError as error:
+        raise ValueError(str(error)) from error
+
+
+def _with_av(content: bytes) -> np.ndarray:
+    import av
+
+    try:
+        with av.open(io.BytesIO(content)) as container:
+            to_floats = av.AudioResampler(format="fltp").resample
+            frames = container.decode(audio=0)
+            planes = [part.to_ndarray() for frame in frames for part in to_floats(frame)]
+    except av.FFmpegError as error:
+        raise ValueError(str(error)) from error
+    return np.concatenate(planes, axis=1).T if planes else np.empty((0, 1))
+
+
+class Decoder:
+    """Decodes files inside one task, looking for each optional library only once."""
+
+    def __init__(self):
+        self._installed: dict[str, bool] = {}
+
+    def _has(self, library: str) -> bool:
+        if library not in self._installed:
+            self._installed[library] = importlib.util.find_spec(library) is not None
+        return self._installed[library]
+
+    def _frames(self, content: bytes, header: Header) -> np.ndarray | None:
+        if header.format == "wav":
+            return wav.decode(content)
+        if header.format != "m4a" and self._has("soundfile"):
+            return _with_soundfile(content)
+        if self._has("av"):
+            return _with_av(content)
+        return flac.decode(content, header) if header.format == "flac" else None
+
+    def mono(self, content: bytes, header: Header) -> tuple[str, np.ndarray | None]:
+        """A status and, if it is ``decoded``, the mean of the channels as float32."""
+        try:
+            frames = self._frames(content, header)
+        except ValueError:
+            return CORRUPT, None
+        if frames is None:
+            return NO_DECODER, None
+        if frames.shape[1] > 1:
+            frames = frames.sum(axis=1, dtype=np.float64, keepdims=True) / frames.shape[1]
+        return DECODED, frames[:, 0].astype(np.float32)

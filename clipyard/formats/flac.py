@@ -1,0 +1,127 @@
+"""A fallback reader for FLAC frames (RFC 9639), for executors that have no audio library."""
+
+from operator import mul
+
+import numpy as np
+
+from clipyard.formats.headers import Header
+
+# The weights of the fixed predictors of order 0 to 4, most recent sample first.
+_FIXED_PREDICTORS = ([], [1], [2, -1], [3, -3, 1], [4, -6, 4, -1])
+_LEFT_SIDE, _SIDE_RIGHT, _MID_SIDE = 8, 9, 10
+_SIDE_CHANNEL = {_LEFT_SIDE: 1, _SIDE_RIGHT: 0, _MID_SIDE: 1}
+
+
+def _crc16_of_byte(value: int) -> int:
+    value <<= 8
+    for _ in range(8):
+        value = (value << 1 ^ (0x8005 if value & 0x8000 else 0)) & 0xFFFF
+    return value
+
+
+_CRC16 = [_crc16_of_byte(value) for value in range(256)]
+
+
+class _Bits:
+    """A cursor over bytes spelled as binary digits, which ``int`` and ``index`` read quickly."""
+
+    def __init__(self, data: bytes):
+        self.digits = (np.unpackbits(np.frombuffer(data, np.uint8)) + ord("0")).tobytes()
+        self.position = 0
+
+    def unsigned(self, width: int) -> int:
+        self.position += width
+        if self.position > len(self.digits):
+            raise ValueError("FLAC stream is cut off")
+        return int(self.digits[self.position - width : self.position] or b"0", 2)
+
+    def signed(self, width: int) -> int:
+        value = self.unsigned(width)
+        return value - (2 * value & 1 << width)
+
+    def unary(self) -> int:
+        start, self.position = self.position, self.digits.index(b"1", self.position) + 1
+        return self.position - start - 1
+
+
+def decode(data: bytes, header: Header) -> np.ndarray:
+    """The samples, one row per frame, with full scale at 1. Damage raises ``ValueError``."""
+    bits, is_last = _Bits(data), False
+    depth = (int.from_bytes(data[20:22]) >> 4 & 31) + 1
+    bits.position = 32
+    while not is_last:
+        is_last, _, length = bits.unsigned(1), bits.unsigned(7), bits.unsigned(24)
+        bits.position += 8 * length
+    blocks, missing = [np.empty((0, header.channels))], header.frames
+    while missing > 0:
+        start, checksum = bits.position // 8, 0
+        blocks.append(_block(bits, header.channels, depth))
+        missing -= len(blocks[-1])
+        for byte in data[start : bits.position // 8]:
+            checksum = _CRC16[checksum >> 8 ^ byte] ^ (checksum & 0xFF) << 8
+        if checksum:
+            raise ValueError("FLAC block fails its checksum")
+    return np.concatenate(blocks)[: header.frames] / 2 ** (depth - 1)
+
+
+def _block(bits: _Bits, channels: int, depth: int) -> np.ndarray:
+    sync, _, size_code, rate_code, stereo, _ = map(bits.unsigned, (15, 1, 4, 4, 4, 4))
+    if sync != 0x7FFC or size_code == 0 or channels != (2 if stereo > 7 else stereo + 1):
+        raise ValueError("FLAC block has a bad header")
+    number_bytes = max(1, 8 - (bits.unsigned(8) ^ 0xFF).bit_length())
+    bits.unsigned(8 * (number_bytes - 1))
+    if size_code in (6, 7):
+        size = bits.unsigned(8 * (size_code - 5)) + 1
+    else:
+        size = 192 if size_code == 1 else (144 if size_code < 6 else 1) << size_code
+    bits.unsigned({12: 8, 13: 16, 14: 16}.get(rate_code, 0) + 8)
+    side = _SIDE_CHANNEL.get(stereo)
+    parts = [_channel(bits, size, depth + (index == side)) for index in range(channels)]
+    bits.unsigned(-bits.position % 8 + 16)
+    if stereo == _LEFT_SIDE:
+        parts[1] = parts[0] - parts[1]
+    elif stereo == _SIDE_RIGHT:
+        parts[0] = parts[0] + parts[1]
+    elif stereo == _MID_SIDE:
+        right = parts[0] - (parts[1] >> 1)
+        parts = [right + parts[1], right]
+    return np.column_stack(parts)
+
+
+def _channel(bits: _Bits, size: int, depth: int) -> np.ndarray:
+    kind = bits.unsigned(7)
+    wasted = bits.unary() + 1 if bits.unsigned(1) else 0
+    depth -= wasted
+    if kind == 0:
+        samples = [bits.signed(depth)] * size
+    elif kind == 1:
+        samples = [bits.signed(depth) for _ in range(size)]
+    elif 8 <= kind <= 12 or 32 <= kind < 64:
+        order = kind - 8 if kind < 32 else kind - 31
+        samples = [bits.signed(depth) for _ in range(order)]
+        if kind < 32:
+            shift, weights = 0, _FIXED_PREDICTORS[order]
+        else:
+            precision, shift = bits.unsigned(4) + 1, bits.signed(5)
+            weights = [bits.signed(precision) for _ in range(order)]
+        for residual in _residuals(bits, size, order):
+            samples.append(residual + (sum(map(mul, weights, reversed(samples))) >> shift))
+            if abs(samples[-1]) >> depth:
+                raise ValueError("FLAC sample is out of range")
+    else:
+        raise ValueError("FLAC channel has a reserved type")
+    return np.array(samples, np.int64) << wasted
+
+
+def _residuals(bits: _Bits, size: int, order: int):
+    parameter_bits, partitions = 4 + bits.unsigned(2), 1 << bits.unsigned(4)
+    for partition in range(partitions):
+        count = size // partitions - (0 if partition else order)
+        low_bits = bits.unsigned(parameter_bits)
+        if low_bits == (1 << parameter_bits) - 1:
+            width = bits.unsigned(5)
+            yield from (bits.signed(width) for _ in range(count))
+        else:
+            for _ in range(count):
+                folded = bits.unary() << low_bits | bits.unsigned(low_bits)
+                yield folded >> 1 ^ -(folded & 1)

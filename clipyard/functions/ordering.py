@@ -1,0 +1,15 @@
+"""A random order that depends on a seed and row ids alone, never on how the data is laid out."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def random_key(seed: int | Column, row_id: Column) -> Column:
+    """The hex MD5 of ``<seed>:<row id>``. Sorting by it shuffles rows reproducibly."""
+    return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), row_id.cast("string")))
+
+
+def random_key_range(key: Column, ranges: int) -> Column:
+    """Which of ``ranges`` consecutive, equally likely stretches of the order a key falls in."""
+    leading_bits = F.conv(F.substring(key, 1, 8), 16, 10).cast("long")
+    return F.shiftright(leading_bits * ranges, 32).cast("int")

@@ -1,0 +1,37 @@
+"""Identities of waveforms, which stand in for the samples in file names and shuffles."""
+
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A fingerprint is this many hex digits of the SHA-1 of this many opening samples.
+FINGERPRINT_DIGITS = 12
+FINGERPRINT_SAMPLES = 1024
+
+
+def fingerprint_batch(waveforms: pa.Array) -> pa.Array:
+    """The fingerprint of each waveform in an Arrow list array; null where there are no samples."""
+    samples = waveforms.values.to_numpy(zero_copy_only=False).astype("<f4", copy=False)
+    bounds = waveforms.offsets.to_pylist()
+
+    def digest(start: int, end: int) -> str | None:
+        opening = samples[start : min(end, start + FINGERPRINT_SAMPLES)]
+        return hashlib.sha1(opening).hexdigest()[:FINGERPRINT_DIGITS] if end > start else None
+
+    return pa.array(map(digest, bounds, bounds[1:]), pa.string())
+
+
+def fingerprint(samples: Column) -> Column:
+    """The short name of a clip without verse numbers, from its samples as little-endian float32.
+
+    Recordings that open alike share it; use ``waveform_digest`` to tell recordings apart.
+    """
+    return F.arrow_udf(fingerprint_batch, "string")(F.slice(samples, 1, FINGERPRINT_SAMPLES))
+
+
+def waveform_digest(samples: Column) -> Column:
+    """The length and a 128-bit hash of all sample values, computed inside the JVM."""
+    hashes = [F.hex(F.xxhash64(F.lit(seed), samples)) for seed in (1, 2)]
+    return F.concat_ws(":", F.size(samples).cast("string"), *hashes)

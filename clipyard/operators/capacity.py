@@ -1,0 +1,64 @@
+"""How many clips a cap yields, and which cap a target needs, without pairing runs with reciters.
+
+A cap yields ``exhausted_clips + cap * capped_slugs``: all the clips of the slugs that stay within
+it, and the cap for each of the others. Both terms change only where the cap passes the size of a
+slug. Questions are sorted in among those steps, and one running total answers them all.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.operators.ranking import running_totals
+
+_TERMS = ("capped_slugs", "exhausted_clips")
+
+
+def _steps(clips: DataFrame) -> DataFrame:
+    """By how much each of the two terms changes when the cap rises to ``point``."""
+    size, slugs = F.col("size"), F.col("count")
+    histogram = clips.groupBy("slug").agg(F.count("*").alias("size")).groupBy("size").count()
+    zero = F.lit(0).cast("long")
+    enter_then_leave = F.stack(F.lit(2), zero, slugs, zero, size, -slugs, size * slugs)
+    steps = histogram.select(enter_then_leave.alias("point", *_TERMS))
+    return steps.groupBy("point").agg(*[F.sum(term).alias(f"{term}_step") for term in _TERMS])
+
+
+def _step_sizes() -> dict[str, Column]:
+    return {term: F.coalesce(f"{term}_step", F.lit(0)) for term in _TERMS}
+
+
+def _sweep(steps: DataFrame, questions: DataFrame) -> DataFrame:
+    """Steps and questions with the value of both terms at their ``point``."""
+    events = steps.withColumn("is_question", F.lit(False)).unionByName(
+        questions.withColumn("is_question", F.lit(True)), allowMissingColumns=True
+    )
+    return running_totals(events, ["point", "is_question"], _step_sizes())
+
+
+def _yield_at(cap: str) -> Column:
+    return F.col("exhausted_clips") + F.col(cap) * F.col("capped_slugs")
+
+
+def yield_of_caps(clips: DataFrame, caps: DataFrame) -> DataFrame:
+    """For each distinct ``cap`` of zero or more: the clips ``available`` and the ``capped_slugs``."""
+    questions = caps.select(F.col("cap").alias("point")).distinct()
+    answers = _sweep(_steps(clips), questions).where("is_question")
+    return answers.select(
+        F.col("point").alias("cap"), _yield_at("point").alias("available"), "capped_slugs"
+    )
+
+
+def least_caps(clips: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each distinct ``target``: the least ``cap`` that fills it and the clips ``available``.
+
+    Where no cap does, the cap is null and all clips are available.
+    """
+    by_cap = running_totals(_steps(clips), ["point"], _step_sizes())
+    # The same steps on the axis of targets: each applies to every target above its own yield.
+    steps = by_cap.withColumn("point", _yield_at("point") + 1).drop(*_TERMS)
+    questions = targets.select("target", F.greatest("target", F.lit(1)).alias("point")).distinct()
+    shared_evenly = F.expr("(point - exhausted_clips - 1) div capped_slugs + 1")
+    cap = F.when(F.col("capped_slugs") > 0, shared_evenly).when(F.col("target") <= 0, 1)
+    answers = _sweep(steps, questions).where("is_question").withColumn("cap", cap)
+    available = F.coalesce(_yield_at("cap"), "exhausted_clips")
+    return answers.select("target", "cap", available.alias("available"))

@@ -1,0 +1,62 @@
+"""Records of CSV manifests that arrive as text, each file with its own header."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.functions import csv_text
+from clipyard.schemas import MANIFEST_COLUMNS
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each ``content``, with the text of the seven manifest columns.
+
+    Columns are found by name. ``missing_columns`` lists those that the header lacks, whose text
+    is null, and ``fits_header`` tells whether the record has as many fields as the header. A file
+    without records still gives one row, with a null ``record_no``.
+    """
+    lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
+    names = F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote)
+    canonical = F.array(*map(F.lit, MANIFEST_COLUMNS))
+    records = (
+        files.select("csv_path", csv_text.lines(F.col("content")).alias("lines"))
+        .withColumn("header", F.coalesce(names, F.array()))
+        .select(
+            "csv_path",
+            "lines",
+            F.size(header).alias("n_columns"),
+            F.array_join(F.array_except(canonical, header), ",").alias("missing_columns"),
+            *[(F.array_position(header, name) - 1).alias(name) for name in MANIFEST_COLUMNS],
+        )
+        .select("*", F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "record"))
+        .withColumn("fields", csv_text.raw_fields(F.col("record")))
+    )
+    return records.select(
+        "csv_path",
+        "missing_columns",
+        (F.col("index") + 1).cast("long").alias("record_no"),
+        (F.array_size(fields) == F.col("n_columns")).alias("fits_header"),
+        *[
+            csv_text.unquote(F.get(fields, F.col(name).cast("int"))).alias(name)
+            for name in MANIFEST_COLUMNS
+        ],
+        "record",
+    )
+
+
+def type_records(records: DataFrame) -> DataFrame:
+    """Convert split records to the manifest's types and name the first ``fault`` of each bad one.
+
+    Empty fields become null, except that an empty reciter is a name like any other.
+    """
+    numbers = {
+        "sample_rate": csv_text.whole_number(F.col("sample_rate")),
+        "surah": csv_text.whole_number(F.col("surah")),
+        "ayah": csv_text.whole_number(F.col("ayah")),
+        "duration_s": csv_text.decimal_number(F.col("duration_s")),
+    }
+    fault = F.when(~F.col("fits_header"), "field_count")
+    for name, number in numbers.items():
+        is_expected = F.col(name).isNotNull() if name == "sample_rate" else F.col(name) != ""
+        fault = fault.when(is_expected & number.isNull(), f"bad_{name}")
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name in ("clip_id", "path")}
+    return records.withColumns({"fault": fault, **numbers, **texts}).drop("fits_header")

@@ -1,0 +1,17 @@
+"""The provenance table: one record for each corpus root, written once and never changed."""
+
+from pyspark.sql import DataFrame
+
+from clipyard.operators.runs import provenance_of
+from clipyard.settings import Settings
+from clipyard.sinks.output import Output, Table
+
+
+def record_once(runs: DataFrame, output: Output, settings: Settings) -> Table:
+    """Record the provenance of each run, one per root, whose root has no record yet."""
+    records = provenance_of(runs, settings)
+    table = output.table("provenance", records.schema)
+    new_records = records.join(table.read(), "root", "left_anti")
+    if not table.commits() or not new_records.isEmpty():
+        table.append(new_records)
+    return table

@@ -1,0 +1,81 @@
+"""Access to single files on shared storage from inside a task."""
+
+import hashlib
+import os
+import posixpath
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow import NativeFile, fs
+
+_LONGEST_NAME_BYTES = 255
+
+
+def _fitting(name: str) -> str:
+    """``name``, or a unique shorter one if it is longer than file systems allow."""
+    encoded = name.encode()
+    if len(encoded) <= _LONGEST_NAME_BYTES:
+        return name
+    return f"{name[:40]}-{hashlib.sha1(encoded).hexdigest()}-{name[-10:]}"
+
+
+class Mount:
+    """Maps the absolute paths that manifests speak of to a folder that all executors share.
+
+    ``url`` stands for ``base_dir``. A path outside ``base_dir`` is placed below ``url`` in full,
+    so nothing is ever read or written elsewhere. The default is the executors' own file system.
+    """
+
+    def __init__(self, url: str = "file:/", base_dir: str = "/"):
+        self.url = url
+        self._base = base_dir.rstrip("/") + "/"
+        self._opened: tuple[fs.FileSystem, str] | None = None
+
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        if self._opened is None:
+            scheme, _, location = self.url.partition(":")
+            if scheme == "file":
+                self._opened = fs.LocalFileSystem(), "/" + location.lstrip("/")
+            else:
+                arrow_scheme = "s3" if scheme == "s3a" else scheme
+                self._opened = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, '/:@')}")
+        system, folder = self._opened
+        parts = f"{path}/".removeprefix(self._base).strip("/").split("/")
+        return system, posixpath.join(folder, *map(_fitting, parts))
+
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return "\0" not in path and system.get_file_info(location).type == fs.FileType.File
+
+    def open(self, path: str) -> NativeFile:
+        system, location = self._locate(path)
+        return system.open_input_file(location)
+
+    def children(self, path: str) -> Iterator[fs.FileInfo]:
+        """The files and folders directly inside a folder. Links to folders are not followed."""
+        system, location = self._locate(path)
+        if system.get_file_info(location).type != fs.FileType.Directory:
+            return
+        is_local = isinstance(system, fs.LocalFileSystem)
+        for child in system.get_file_info(fs.FileSelector(location)):
+            is_folder = child.type == fs.FileType.Directory
+            if child.is_file or (is_folder and not (is_local and os.path.islink(child.path))):
+                yield child
+
+    def write_new(self, path: str, content: bytes) -> bool:
+        """Write a file unless it exists, and tell whether it was written.
+
+        The bytes get their final name only once they are complete, so a lost executor leaves no
+        half file that a retry would mistake for a finished one.
+        """
+        system, location = self._locate(path)
+        if system.get_file_info(location).type != fs.FileType.NotFound:
+            return False
+        folder = posixpath.dirname(location)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        system.create_dir(folder)
+        with system.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
+        system.move(unfinished, location)
+        return True

@@ -1,0 +1,82 @@
+"""The two places where audio files live: rows of a table, or loose files in folders.
+
+Both answer the same two questions about a DataFrame of absolute paths, so ingestion and audits
+do not care which one they are given.
+"""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.operators.expand import expand
+from clipyard.operators.joins import prefilter, sieve
+from clipyard.runtime import parallelism
+from clipyard.sources.mount import Mount
+
+
+class FileStore(Protocol):
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows, one per ``path``, whose file the store does not have."""
+
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        """``path`` and ``content`` of at least the files that ``rows`` name, once each."""
+
+
+class TableStore:
+    """Files held as rows with a unique ``path`` and their ``content``."""
+
+    def __init__(self, files: DataFrame):
+        self.files = files.select("path", "content")
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        likely = sieve(self.files.select("path"), rows, "path")
+        return rows.join(likely, "path", "left_anti")
+
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        return prefilter(self.files, rows, "path")
+
+
+class FolderStore:
+    """Loose files, which tasks open one by one by their path. No folder is listed."""
+
+    def __init__(self, mount: Mount):
+        self.mount = mount
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        mount = self.mount
+
+        def look(path: str) -> list[tuple]:
+            return [(mount.is_file(path),)]
+
+        looked = expand(_by_path(rows), rows.columns, [F.col("path")], look, "_exists boolean")
+        return looked.where(~F.col("_exists")).drop("_exists")
+
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        return self.read(_by_path(rows.select("path")).distinct())
+
+    def read(self, rows: DataFrame) -> DataFrame:
+        """The rows whose file exists, with its ``content``."""
+        mount = self.mount
+
+        def load(path: str):
+            if mount.is_file(path):
+                with mount.open(path) as file:
+                    yield (file.read(),)
+
+        return expand(rows, rows.columns, [F.col("path")], load, "content binary")
+
+    def add(self, files: DataFrame) -> None:
+        """Write each ``content`` to its ``path``. A file that exists is left as it is."""
+        mount = self.mount
+
+        def write(path: str, content: bytes) -> list[tuple]:
+            return [(mount.write_new(path, content),)]
+
+        written = expand(files, [], [F.col("path"), F.col("content")], write, "written boolean")
+        written.write.format("noop").mode("append").save()
+
+
+def _by_path(rows: DataFrame) -> DataFrame:
+    """Paths are tiny but each costs a storage request, so they must not be coalesced by size."""
+    return rows.repartition(parallelism(rows.sparkSession), "path")

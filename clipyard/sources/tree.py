@@ -1,0 +1,38 @@
+"""Listing real folder trees on the executors."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.operators.expand import expand
+from clipyard.runtime import checkpoint, parallelism
+from clipyard.sources.mount import Mount
+
+_ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_file boolean"
+
+
+def list_folders(folders: DataFrame, mount: Mount) -> DataFrame:
+    """What lies directly in each folder ``path``, next to the ``root`` that it was listed for."""
+
+    def entries(folder: str):
+        for child in mount.children(folder):
+            yield f"{folder.rstrip('/')}/{child.base_name}", child.size, child.mtime, child.is_file
+
+    dealt = folders.repartition(parallelism(folders.sparkSession), "path")
+    return expand(dealt, ["root"], [F.col("path")], entries, _ENTRY)
+
+
+def scan_trees(roots: DataFrame, mount: Mount) -> DataFrame:
+    """``path``, ``root``, ``size_bytes`` and ``modified_at`` of every file below each ``root``.
+
+    The walk goes level by level and deals out each level's folders afresh, so one large tree keeps
+    many tasks busy. Unlike Spark's ``binaryFile`` source, it keeps empty files and names that
+    start with ``_`` or ``.``, and a root that is missing or is a file simply has no rows.
+    """
+    folders, levels = roots.select("root", F.col("root").alias("path")).distinct(), []
+    while not levels or not folders.isEmpty():
+        level = checkpoint(list_folders(folders, mount))
+        levels.append(level.where("is_file").select("path", "root", "size_bytes", "modified_at"))
+        folders = level.where(~F.col("is_file")).select("root", "path")
+    return reduce(DataFrame.unionByName, levels)
