@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 # A quote opens only at the start of a field and, if it is never closed, runs to the end.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = rf'"{_QUOTED_TEXT}"?+'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_BYTE_ORDER_MARK = "\ufeff"
 
 _WHOLE_NUMBER = r"\A(-?[0-9]{1,18})(?:\.0)?\z"
 _UNSIGNED_NUMBER = r"\A([0-9]++)(?:\.0)?\z"
@@ -19,12 +21,14 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 def lines(text: Column) -> Column:
     """The header and the records of a CSV text, without blank lines or a byte-order mark."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_LINE), 1), "")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(_LINE), 0)
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of one line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -9,7 +9,6 @@ def random_key(seed: int | Column, row_id: Column) -> Column:
     return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), row_id.cast("string")))
 
 
-def random_key_range(key: Column, ranges: int) -> Column:
-    """Which of ``ranges`` consecutive, equally likely stretches of the order a key falls in."""
-    leading_bits = F.conv(F.substring(key, 1, 8), 16, 10).cast("long")
-    return F.shiftright(leading_bits * ranges, 32).cast("int")
+def random_key_share(key: Column) -> Column:
+    """How far into the order a key lies: from 0 up to but not including 1, evenly spread."""
+    return F.conv(F.substring(key, 1, 12), 16, 10).cast("long") / 16**12

@@ -5,7 +5,9 @@ on first use, and plain ASCII text bypasses them.
 """
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +17,12 @@ UNKNOWN_SLUG = "unknown"
 # Unicode has no decimal digit and no decomposition into ASCII above its second plane.
 _NON_ASCII = range(0x80, 0x20000)
 
-# A noncharacter, which separates a name from the lookup table appended to it.
-_TABLE_MARK = "\uFFFF"
-
-# Matches the appended table, or one non-ASCII character together with (in group 2) the ASCII
-# text that follows that character in the table, if it is listed there.
-_LOOK_UP = r"(?s)\uFFFF.*|([^\x00-\x7F])(?:(?=[^\uFFFF]*+.*?\1([\x00-\x7F]++)))?"
+# A noncharacter, which separates a text from the lookup table appended to it.
+_TABLE_MARK = "\uffff"
 
 
 @cache
-def _ascii_remains() -> dict[str, str]:
+def ascii_remains() -> dict[str, str]:
     """The ASCII that NFKD leaves of each non-ASCII character, where it leaves any."""
     decomposed = ((chr(code), unicodedata.normalize("NFKD", chr(code))) for code in _NON_ASCII)
     remains = {
@@ -45,19 +43,35 @@ def _is_ascii(text: Column) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
-def fold_to_ascii(text: Column) -> Column:
-    """The ASCII characters of ``text`` in NFKD form: ``é`` gives ``e`` and ``ﬁ`` gives ``fi``.
+def _character_class(characters: Iterable[str]) -> str:
+    """A regular expression for any of the ascending ``characters``, with neighbours as ranges."""
+    runs = groupby(enumerate(characters), lambda pair: ord(pair[1]) - pair[0])
+    ranges = ([character for _, character in run] for _, run in runs)
+    return "[" + "".join(f"{run[0]}-{run[-1]}" for run in ranges) + "]"
+
+
+def _spell_out(text: Column, spellings: dict[str, str]) -> Column:
+    """Replace single characters by several ASCII ones, which ``translate`` cannot do.
 
-    ``translate`` covers the characters that become one letter. Those that become several are
-    looked up by a regular expression, as a lambda would switch off whole-stage code generation
-    in the very stage that scans the waveforms.
+    The spellings are appended to the text, where a lookahead finds each one; the appendix then
+    matches as a whole and is dropped. A lambda over the characters would read more easily, but
+    would switch off whole-stage code generation in the very stage that scans the waveforms.
     """
-    remains = _ascii_remains()
-    single = {character: text for character, text in remains.items() if len(text) == 1}
-    table = "".join(character + text for character, text in remains.items() if len(text) > 1)
-    narrowed = F.translate(text, "".join(single) + _TABLE_MARK, "".join(single.values()))
-    folded = F.regexp_replace(F.concat(narrowed, F.lit(_TABLE_MARK + table)), _LOOK_UP, "$2")
-    return F.when(_is_ascii(text), text).otherwise(folded)
+    any_of_them = _character_class(spellings)
+    appendix = _TABLE_MARK + "".join(map("".join, spellings.items()))
+    spelled = rf"({any_of_them})(?=[^{_TABLE_MARK}]*+.*?\1(\p{{ASCII}}++))"
+    appended = F.concat(F.replace(text, F.lit(_TABLE_MARK)), F.lit(appendix))
+    rewritten = F.regexp_replace(appended, f"{_TABLE_MARK}.*|{spelled}", "$2")
+    return F.when(text.rlike(any_of_them), rewritten).otherwise(text)
+
+
+def fold_to_ascii(text: Column) -> Column:
+    """The ASCII characters of ``text`` in NFKD form: ``é`` gives ``e`` and ``ﬁ`` gives ``fi``."""
+    remains = ascii_remains()
+    short = {character: rest for character, rest in remains.items() if len(rest) == 1}
+    long = {character: rest for character, rest in remains.items() if len(rest) > 1}
+    folded = F.translate(_spell_out(text, long), "".join(short), "".join(short.values()))
+    return F.when(_is_ascii(text), text).otherwise(F.regexp_replace(folded, r"\P{ASCII}+", ""))
 
 
 def ascii_digits(text: Column) -> Column:

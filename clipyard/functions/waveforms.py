@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A fingerprint is this many hex digits of the SHA-1 of this many opening samples.
+# A fingerprint names a clip that has no verse numbers. It is this many hex digits of the SHA-1 of
+# this many opening samples as little-endian float32, so recordings that open alike share one.
 FINGERPRINT_DIGITS = 12
 FINGERPRINT_SAMPLES = 1024
 
@@ -17,18 +18,15 @@ def fingerprint_batch(waveforms: pa.Array) -> pa.Array:
     bounds = waveforms.offsets.to_pylist()
 
     def digest(start: int, end: int) -> str | None:
-        opening = samples[start : min(end, start + FINGERPRINT_SAMPLES)]
-        return hashlib.sha1(opening).hexdigest()[:FINGERPRINT_DIGITS] if end > start else None
+        hashed = samples[start : min(end, start + FINGERPRINT_SAMPLES)]
+        return hashlib.sha1(hashed).hexdigest()[:FINGERPRINT_DIGITS] if end > start else None
 
     return pa.array(map(digest, bounds, bounds[1:]), pa.string())
 
 
-def fingerprint(samples: Column) -> Column:
-    """The short name of a clip without verse numbers, from its samples as little-endian float32.
-
-    Recordings that open alike share it; use ``waveform_digest`` to tell recordings apart.
-    """
-    return F.arrow_udf(fingerprint_batch, "string")(F.slice(samples, 1, FINGERPRINT_SAMPLES))
+def opening(samples: Column) -> Column:
+    """The part of a waveform that its fingerprint is defined over."""
+    return F.slice(samples, 1, FINGERPRINT_SAMPLES)
 
 
 def waveform_digest(samples: Column) -> Column:

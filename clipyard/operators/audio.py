@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from clipyard.formats import wav
 from clipyard.formats.decoding import Decoder
 from clipyard.formats.headers import FLAC_HEADER_BYTES, Header, read_header
-from clipyard.functions.waveforms import fingerprint_batch
+from clipyard.functions.waveforms import fingerprint_batch, opening
 from clipyard.operators.expand import expand
 
 _HEADER = "format string, sample_rate bigint, channels int, frames bigint"
@@ -105,6 +105,15 @@ def _map_waveforms(clips: DataFrame, convert: Callable[[pa.Array], list], made:
     return projected.mapInArrow(run, schema)
 
 
+def fingerprint(clips: DataFrame) -> DataFrame:
+    """Replace ``samples`` by their ``fingerprint``; null where there are none.
+
+    A scalar UDF would make Spark queue every whole waveform while it waits for the answer.
+    """
+    openings = clips.withColumn("samples", opening(F.col("samples")))
+    return _map_waveforms(openings, lambda batch: [fingerprint_batch(batch)], "fingerprint string")
+
+
 def encode_wav(clips: DataFrame, sample_rate: int) -> DataFrame:
     """Replace ``samples`` by ``content``, a mono 16-bit WAV, and the waveform's ``fingerprint``."""
 

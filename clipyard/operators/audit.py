@@ -18,6 +18,11 @@ OK = "ok"
 MISSING, UNDECODABLE, EMPTY, RATE_MISMATCH = "missing", "undecodable", "empty", "rate_mismatch"
 VERDICTS = (MISSING, UNDECODABLE, EMPTY, RATE_MISMATCH, OK)
 
+SAMPLE_VERDICTS = (
+    "root string, draw bigint, row_id bigint, path string, sample_rate bigint, file_rate bigint, "
+    "frames bigint, decode_status string, verdict string, decoded boolean"
+)
+
 _COMPLAINTS = {
     MISSING: "missing file",
     UNDECODABLE: "undecodable file",

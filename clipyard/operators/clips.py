@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import labels, paths
 from clipyard.functions.text import slugify
-from clipyard.functions.waveforms import fingerprint
+from clipyard.operators import audio
 from clipyard.settings import Settings
 
 OK, WRONG_RATE, EMPTY = "ok", "wrong_rate", "empty"
@@ -86,7 +86,7 @@ def label_clips(clips: DataFrame, settings: Settings) -> DataFrame:
     """
     numbered = with_verse_numbers(clips)
     unnumbered_samples = F.when(F.col("surah").isNull() & is_ok(), F.col("samples"))
-    named = numbered.withColumn("fingerprint", fingerprint(unnumbered_samples)).drop("samples")
+    named = audio.fingerprint(numbered.withColumn("samples", unnumbered_samples))
     return with_destination(named, settings)
 
 

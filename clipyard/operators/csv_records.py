@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions import csv_text
+from clipyard.runtime import parallelism
 from clipyard.schemas import MANIFEST_COLUMNS
 
+# Finding lines is cheap and reading their fields is not, so lines are dealt out in runs of this
+# length in between, and one huge file does not hold up a single task.
+_RUN_LENGTH = 1_000
+
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of each ``content``, with the text of the seven manifest columns.
@@ -17,6 +22,7 @@ def split_records(files: DataFrame) -> DataFrame:
     lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
     names = F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote)
     canonical = F.array(*map(F.lit, MANIFEST_COLUMNS))
+    run_of_records = F.floor(F.col("index") / _RUN_LENGTH)
     records = (
         files.select("csv_path", csv_text.lines(F.col("content")).alias("lines"))
         .withColumn("header", F.coalesce(names, F.array()))
@@ -28,6 +34,8 @@ def split_records(files: DataFrame) -> DataFrame:
             *[(F.array_position(header, name) - 1).alias(name) for name in MANIFEST_COLUMNS],
         )
         .select("*", F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "record"))
+        .drop("lines")
+        .repartition(parallelism(files.sparkSession), "csv_path", run_of_records)
         .withColumn("fields", csv_text.raw_fields(F.col("record")))
     )
     return records.select(

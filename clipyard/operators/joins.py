@@ -12,16 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
+from clipyard.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, is_small, tuning
 
 _HASH_TABLE_ROW_BYTES = 32
+_MOST_UNPACKED_IDS = 100_000
 _SIEVE_BITS = 1 << 28
 _MOST_HOT_KEYS = 2_000
 _MOST_SLICES = 4_096
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit. This runs a job."""
+    """Check ``rows`` against the broadcast limit, by running a job unless their input is tiny."""
+    if is_small(rows):
+        return True
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
     size = rows.agg(F.sum(F.octet_length(as_text) + _HASH_TABLE_ROW_BYTES)).first()[0]
     return (size or 0) <= tuning(rows.sparkSession, BROADCAST_BYTES)
@@ -42,12 +45,18 @@ def _match_bitmap(rows: DataFrame, number: Column, bitmap: DataFrame, how: str)
     return rows.join(bitmap, (F.shiftright(number, 6) == F.col("_word")) & is_set, how)
 
 
-def keep_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Exactly the rows whose unique long id is in ``wanted``.
+def keep_ids(
+    rows: DataFrame, wanted: DataFrame, id_column: str, n_wanted: int | None = None
+) -> DataFrame:
+    """Exactly the rows whose unique long id is in ``wanted``, of which there are ``n_wanted``.
 
-    As a bitmap, a choice among a hundred million consecutive ids is still small enough to
-    broadcast. A bitmap that is not is joined by a shuffle, in which no key has over 64 rows.
+    Ids that are not known to be few are packed into a bitmap, in which a choice among a hundred
+    million consecutive ids is still small enough to broadcast. A bitmap that is not is joined by
+    a shuffle, in which no key has over 64 rows.
     """
+    most_ids = tuning(rows.sparkSession, BROADCAST_BYTES) // _HASH_TABLE_ROW_BYTES
+    if n_wanted is not None and n_wanted <= min(most_ids, _MOST_UNPACKED_IDS):
+        return rows.join(F.broadcast(wanted.select(id_column)), id_column, "left_semi")
     row_id = F.col(id_column)
     return _match_bitmap(rows, row_id, broadcast_if_small(_bitmap(wanted, row_id)), "left_semi")
 
@@ -87,6 +96,16 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sieve(rows, keys, key).join(keys.hint("merge"), key, "left_semi")
 
 
+def _slices_of_hot_keys(rows: DataFrame, key: Column, weight: int) -> dict[int, int]:
+    """The commonest keys and the slices each needs. Any other key has under 0.05% of the rows."""
+    if weight == 1 and is_small(rows):
+        return {}
+    slice_rows = ceil(tuning(rows.sparkSession, HOT_KEY_ROWS) / weight)
+    oversized = rows.groupBy(key).count().where(F.col("count") > slice_rows)
+    hot = oversized.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return {hashed: min(ceil(count / slice_rows), _MOST_SLICES) for hashed, count in hot}
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -102,25 +121,17 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A ``weight`` makes the slices
     that many times smaller, for rows that each pick up audio or several matches.
     """
-    spark = rows.sparkSession
-    slice_rows = ceil(tuning(spark, HOT_KEY_ROWS) / weight)
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
-    counts = rows.groupBy(key.alias("_key")).count()
-    hot = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    if not hot:
+    slices = _slices_of_hot_keys(rows, key, weight)
+    if not slices:
         return rows.join(table, list(on), how)
 
-    slices = pa.table(
-        {
-            "_key": [row["_key"] for row in hot],
-            "_slices": [min(ceil(row["count"] / slice_rows), _MOST_SLICES) for row in hot],
-        }
-    )
-    slices_of_hot_keys = F.broadcast(spark.createDataFrame(slices))
+    listed = pa.table({"_key": list(slices), "_slices": list(slices.values())})
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
     n_slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key", key).join(slices_of_hot_keys, "_key", "left")
+        sized = side.withColumn("_key", key).join(hot_keys, "_key", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     one_slice = salted(rows, F.pmod(F.xxhash64(spread_by), n_slices))

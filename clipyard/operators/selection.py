@@ -5,12 +5,12 @@ the same result as ranking within each slug, cutting at the cap and then cutting
 The second form needs no sequential pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.ordering import random_key, random_key_range
+from clipyard.functions.ordering import random_key, random_key_share
 from clipyard.operators.joins import keep_ids
 from clipyard.operators.ranking import first_per_group, number_rows
 from clipyard.runtime import checkpoint, parallelism
@@ -23,6 +23,9 @@ ARRIVAL_ORDER = ("landed_at", "seq")
 # Several blocks per partition even out the load when blocks are hashed to partitions.
 _BLOCKS_PER_PARTITION = 4
 _MOST_NAMED_SHARDS = 10_000
+# A first attempt looks at this many rows per clip wanted, if the table is this many times larger.
+_LOOK_AHEAD = 3
+_WORTHWHILE_SAVING = 10
 
 
 def with_random_key(rows: DataFrame, seed: int | Column, id_column: str = "seq") -> DataFrame:
@@ -32,7 +35,7 @@ def with_random_key(rows: DataFrame, seed: int | Column, id_column: str = "seq")
 def number_shuffled(rows: DataFrame, limit: int | None = None, id_column: str = "seq") -> DataFrame:
     """Add each row's ``position`` in the order of its random key, up to ``limit``."""
     blocks = _BLOCKS_PER_PARTITION * parallelism(rows.sparkSession)
-    block = random_key_range(F.col("random_key"), blocks)
+    block = (random_key_share(F.col("random_key")) * blocks).cast("int")
     return number_rows(rows, ["random_key", id_column], "position", limit, block)
 
 
@@ -83,13 +86,32 @@ def rows_of(examples: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``examples`` whose ``seq`` and ``shard`` are in ``chosen``, audio included.
 
     A choice from few shards is also stated as a filter on ``shard``, which lets the scan skip
-    every row group of the others: a small subset never reads the whole table a second time.
+    every row group of the others, so that fetching a small subset never reads the whole table.
     """
-    shards = [row.shard for row in chosen.select("shard").distinct().take(_MOST_NAMED_SHARDS + 1)]
-    if not shards:
+    per_shard = dict(chosen.groupBy("shard").count().take(_MOST_NAMED_SHARDS + 1))
+    if not per_shard:
         return examples.limit(0)
-    if len(shards) <= _MOST_NAMED_SHARDS:
-        # One SQL text instead of ``isin``, which calls the JVM for each name. Hex needs no escapes.
-        names = ", ".join(f"string(X'{shard.encode().hex()}')" for shard in shards)
-        examples = examples.where(f"shard IN ({names})")
-    return keep_ids(examples, chosen, "seq")
+    if len(per_shard) > _MOST_NAMED_SHARDS:
+        return keep_ids(examples, chosen, "seq")
+    # One SQL text instead of ``isin``, which calls the JVM for each name. Hex needs no escapes.
+    names = ", ".join(f"CAST(X'{shard.encode().hex()}' AS STRING)" for shard in per_shard)
+    return keep_ids(examples.where(f"shard IN ({names})"), chosen, "seq", sum(per_shard.values()))
+
+
+def draw_subset(
+    examples: DataFrame, candidates_of: Callable[[DataFrame], DataFrame], settings: Settings
+) -> DataFrame:
+    """The ``balanced_subset`` of ``candidates_of(examples)``, without reading needless audio.
+
+    Nothing after the clip that meets the target can change a subset, and the order follows from
+    ``seq`` alone. For a target far below the table's size, the start of the order is therefore
+    tried first. If that does not fill the target, all rows are used; the result is the same.
+    """
+    needed = _LOOK_AHEAD * settings.target_clips
+    if settings.shuffle and _WORTHWHILE_SAVING * needed < (n_examples := examples.count()):
+        share = random_key_share(random_key(settings.seed, F.col("seq")))
+        start = examples.select("seq", "shard").where(share * n_examples < needed)
+        subset = checkpoint(balanced_subset(candidates_of(rows_of(examples, start)), settings))
+        if subset.count() >= settings.target_clips:
+            return subset
+    return checkpoint(balanced_subset(candidates_of(examples), settings))

@@ -3,51 +3,35 @@
 A fault in one root is reported in a table and never stops the others.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions import paths
 from clipyard.operators import archives, audit, guards, runs, trees
 from clipyard.operators.joins import lookup, prefilter, semi_join
+from clipyard.plans import chapter_steps as steps
 from clipyard.plans.archive_reports import pending_archives
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import FILES, MANIFEST_COLUMNS
-from clipyard.settings import CHAPTER, DEFAULTS, Settings
-from clipyard.sinks.manifests import ManifestStore
+from clipyard.schemas import FILES
+from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sinks.provenance import record_once
 from clipyard.sources.stores import TableStore
 from clipyard.sources.tables import read_table
 
-AUDIT_ONLY, NO_ZIP, REUSE_TREE, EXTRACT = "audit_only", "no_zip", "reuse_tree", "extract"
 
+def ingest_audio_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the manifest of every stored chapter tree, leaving the audio as it is.
 
-def publish_chapters(classified: DataFrame, output: Output, settings: Settings) -> DataFrame:
-    """Publish the manifest of each root that passes the guards and quarantine skipped files.
-
-    Returns the manifest rows of all roots, published or not, with their root's ``outcome``.
+    Reciter and chapter come from each file's path, rate and duration from its header. Returns the
+    manifest rows with their root's ``outcome``; only roots that pass the guards are published.
     """
-    classified = checkpoint(classified)
-
-    def publish() -> DataFrame:
-        manifest = checkpoint(trees.with_outcome(trees.chapter_manifest(classified, settings), settings))
-        passed = manifest.where(F.col("outcome") == guards.OK)
-        if not passed.isEmpty():
-            ManifestStore(output).publish(passed, paths.component_order(F.col("path")))
-        return manifest.select("root", *MANIFEST_COLUMNS, "outcome")
-
-    skipped = trees.skipped_files(classified)
-    return together(output.spark, publish, lambda: output.quarantine("files", skipped))[0]
-
-
-def passed_roots(manifest: DataFrame) -> DataFrame:
-    return manifest.where(F.col("outcome") == guards.OK).select("root").distinct()
-
-
-def published_rows(roots: DataFrame, output: Output) -> DataFrame:
-    """What an audit needs of these roots' manifests, read back from the CSV files."""
-    records = ManifestStore(output).read(roots)
-    return records.select(F.col("record_no").alias("row_id"), "root", "path", "sample_rate")
+    roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
+    classified = trees.classify_trees(read_table(spark, data_dir, "stored_files"), roots)
+    output = Output.at(spark, output_dir)
+    manifest = steps.guard_manifests(classified, output, settings)
+    steps.publish(manifest, output)
+    return manifest
 
 
 def _unpack_new(landed: DataFrame, chosen: DataFrame, output: Output) -> DataFrame:
@@ -56,26 +40,16 @@ def _unpack_new(landed: DataFrame, chosen: DataFrame, output: Output) -> DataFra
     Returns that table. It includes the row that marks each damaged archive.
     """
     table = output.table("unpacked", archives.UNPACKED)
-    waiting = checkpoint(chosen.join(trees.roots_with_audio(table.read()), "root", "left_anti"))
-    if not waiting.isEmpty():
-        table.append(archives.unpack(archives.archives_at(landed, waiting)))
-    unpacked = table.replaced("root")
-    damaged = unpacked.where(archives.is_damaged())
-    output.quarantine("archives", damaged.select("root", "archive_path", F.col("status").alias("reason")))
-    return unpacked
+    if table.commits():
+        chosen = checkpoint(chosen.join(trees.roots_with_audio(table.read()), "root", "left_anti"))
+    if not chosen.isEmpty():
+        table.append(archives.unpack(archives.archives_at(landed, chosen)))
+    return table.replaced("root")
 
 
-def ingest_audio_tree(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Build the manifest of every stored chapter tree, leaving the audio as it is.
-
-    Reciter and chapter come from each file's path, rate and duration from its header. Returns the
-    manifest rows with their root's ``outcome``; only roots that pass the guards are published.
-    """
-    roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
-    classified = trees.classify_trees(read_table(spark, data_dir, "stored_files"), roots)
-    return publish_chapters(classified, Output.at(spark, output_dir), settings)
+def _report_damage(unpacked: DataFrame, output: Output) -> None:
+    damaged = unpacked.where(archives.is_damaged()).withColumnRenamed("status", "reason")
+    output.quarantine("archives", damaged.select("root", "archive_path", "reason"))
 
 
 def ingest_archives(
@@ -101,15 +75,18 @@ def ingest_archives(
     else:
         chosen = checkpoint(archives.newest_zips(landed))
     output = Output.at(spark, output_dir)
-    files = _unpack_new(landed, chosen, output).where(archives.is_file())
-    manifest = publish_chapters(trees.classify_trees(files, chosen), output, settings)
-
-    def audit_published() -> None:
-        rows = published_rows(passed_roots(manifest), output)
-        output.save("audits", audit.audit_sample(rows, TableStore(files), settings))
-
-    this_run = runs.current_run(passed_roots(manifest), CHAPTER, settings, dataset_slug)
-    together(spark, audit_published, lambda: record_once(this_run, output, settings))
+    unpacked = _unpack_new(landed, chosen, output)
+    files = unpacked.where(archives.is_file())
+    manifest = steps.guard_manifests(trees.classify_trees(files, chosen), output, settings)
+
+    candidates = steps.audit_candidates(steps.passed(manifest))
+    together(
+        spark,
+        lambda: steps.publish(manifest, output),
+        lambda: steps.record_origin(steps.passed_roots(manifest), output, settings, dataset_slug),
+        lambda: output.save("audits", audit.audit_sample(candidates, TableStore(files), settings)),
+        lambda: _report_damage(unpacked, output),
+    )
     return manifest
 
 
@@ -118,13 +95,13 @@ def _plan_resumption(spark: SparkSession, data_dir: str, settings: Settings) ->
     manifest_rows = read_table(spark, data_dir, "manifest_rows")
     listed = guards.count_chapters(manifest_rows).toDF("root", "listed_clips", "listed_reciters")
     action = (
-        F.when(F.col("listed_clips") >= settings.complete_chapter_rows, AUDIT_ONLY)
-        .when(F.col("archive_path").isNull(), NO_ZIP)
-        .when(F.col("has_audio"), REUSE_TREE)
-        .otherwise(EXTRACT)
+        F.when(F.col("listed_clips") >= settings.complete_chapter_rows, steps.AUDIT_ONLY)
+        .when(F.col("archive_path").isNull(), steps.NO_ZIP)
+        .when(F.col("has_audio"), steps.REUSE_TREE)
+        .otherwise(steps.EXTRACT)
     )
     state = pending_archives(spark, data_dir).join(listed, "root", "left")
-    return checkpoint(state.withColumn("action", action))
+    return state.withColumn("action", action)
 
 
 def resume_archive_ingest(
@@ -135,29 +112,33 @@ def resume_archive_ingest(
     A complete manifest is only audited, a tree that has audio is used as it is, and only otherwise
     is a zip opened. Returns each root's ``action``, its size and whether it was ``published``.
     """
-    stored = read_table(spark, data_dir, "stored_files")
+    stored = read_table(spark, data_dir, "stored_files").select("root", "path", "content")
     output = Output.at(spark, output_dir)
-    plan = _plan_resumption(spark, data_dir, settings)
-    complete, reused, extracted = (
-        plan.where(F.col("action") == action) for action in (AUDIT_ONLY, REUSE_TREE, EXTRACT)
-    )
+    plan = output.save("resumption_plan", _plan_resumption(spark, data_dir, settings)).latest()
+    complete = plan.where(F.col("action") == steps.AUDIT_ONLY)
+    reused = plan.where(F.col("action") == steps.REUSE_TREE)
+    extracted = plan.where(F.col("action") == steps.EXTRACT)
+
     unpacked = _unpack_new(read_table(spark, data_dir, "landed_archives"), extracted, output)
-    new_files = unpacked.where(archives.is_file())
-    classified = trees.classify_trees(stored, reused).union(trees.classify_trees(new_files, extracted))
-    manifest = publish_chapters(classified, output, settings)
+    added = unpacked.where(archives.is_file()).select(stored.columns)
+    classified = trees.classify_trees(stored, reused).union(trees.classify_trees(added, extracted))
+    manifest = steps.guard_manifests(classified, output, settings)
 
     def audit_manifests() -> None:
-        rows = published_rows(passed_roots(manifest), output)
-        old_rows = read_table(spark, data_dir, "manifest_rows").select(rows.columns)
+        new_rows = steps.audit_candidates(steps.passed(manifest))
+        old_rows = read_table(spark, data_dir, "manifest_rows").select(new_rows.columns)
         old_rows = lookup(old_rows, complete.select("root"), ["root"], "row_id", how="left_semi")
-        store = TableStore(stored.unionByName(trees.audio_files(new_files), allowMissingColumns=True))
-        output.save("audits", audit.audit_sample(rows.unionByName(old_rows), store, settings))
-
-    def record_unattributed() -> None:
-        roots = runs.without_attribution(passed_roots(manifest), stored)
-        record_once(runs.current_run(roots, CHAPTER, settings), output, settings)
-
-    together(spark, audit_manifests, record_unattributed)
+        store = TableStore(stored.union(trees.audio_files(added)))
+        output.save("audits", audit.audit_sample(new_rows.unionByName(old_rows), store, settings))
+
+    uncredited = runs.without_attribution(steps.passed_roots(manifest), stored)
+    together(
+        spark,
+        lambda: steps.publish(manifest, output),
+        lambda: steps.record_origin(uncredited, output, settings),
+        audit_manifests,
+        lambda: _report_damage(unpacked, output),
+    )
     return _resumption_report(plan, unpacked, manifest, settings)
 
 
@@ -166,24 +147,21 @@ def _resumption_report(
 ) -> DataFrame:
     damaged = unpacked.where(archives.is_damaged()).select("root", F.lit(True).alias("damaged"))
     action = F.col("action")
+    extraction_failed = (action == steps.EXTRACT) & F.col("damaged")
 
-    def size(what: str):
-        built = F.col(f"n_{what}")
-        return F.when(action == AUDIT_ONLY, F.col(f"listed_{what}")).otherwise(built).alias(f"n_{what}")
+    def listed_or_built(listed: str, built: str) -> Column:
+        return F.when(action == steps.AUDIT_ONLY, F.col(listed)).otherwise(F.col(built)).alias(built)
 
     return (
         plan.join(damaged, "root", "left")
         .join(guards.count_chapters(manifest), "root", "left")
         .fillna(0, ["n_clips", "n_reciters"])
-        .withColumn("published", guards.chapter_outcome(settings) == guards.OK)
         .select(
             "root",
-            F.when(F.col("damaged") & (action == EXTRACT), guards.BAD_ARCHIVE)
-            .otherwise(action)
-            .alias("action"),
-            size("clips"),
-            size("reciters"),
-            "published",
+            F.when(extraction_failed, guards.BAD_ARCHIVE).otherwise(action).alias("action"),
+            listed_or_built("listed_clips", "n_clips"),
+            listed_or_built("listed_reciters", "n_reciters"),
+            (guards.chapter_outcome(settings) == guards.OK).alias("published"),
         )
     )
 
@@ -211,7 +189,7 @@ def finish_extraction(
             copy.append(read_table(spark, data_dir, "stored_files"))
 
     def digest_zips() -> DataFrame:
-        newest = archives.archives_at(landed, checkpoint(archives.newest_zips(landed)))
+        newest = archives.archives_at(landed, archives.newest_zips(landed))
         files = archives.unpack(newest).where(archives.is_file())
         digest = archives.content_digest().alias("digest")
         return checkpoint(files.select("archive_path", "root", "path", "size_bytes", digest))

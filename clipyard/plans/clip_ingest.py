@@ -45,10 +45,11 @@ def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFA
     if manifests.count_one(root) >= max(settings.target_clips, 1):
         earlier = output.table("selections", _SELECTION).replaced("root", F.col("root") == root)
         run = SubsetRun(earlier, earlier.select("path").limit(0), guards.GuardResult(guards.OK))
+        published = manifests.read_one(root).withColumnRenamed("record_no", "row_id")
     else:
         run = _select_and_publish(examples, store, output, settings)
+        published = run.clips.withColumnRenamed("position", "row_id")
     if run.guard.passed:
-        published = manifests.read_one(root).withColumnRenamed("record_no", "row_id")
         verdicts = output.save("audits", audit.audit_sample(published, store, settings))
         audit.require_passed(verdicts.latest())
     return run
@@ -58,10 +59,12 @@ def _select_and_publish(
     examples: DataFrame, store: FolderStore, output: Output, settings: Settings
 ) -> SubsetRun:
     spark, root = output.spark, settings.verse_root
-    labelled = clips.label_clips(clips.valid_clips(examples, settings), settings)
-    candidates = labelled.select("seq", "shard", "slug", *MANIFEST_COLUMNS)
-    chosen = checkpoint(selection.balanced_subset(candidates, settings))
-    chosen = chosen.withColumn("root", F.lit(root))
+
+    def candidates_of(rows: DataFrame) -> DataFrame:
+        valid = clips.valid_clips(rows, settings).drop("split", "landed_at", "n_samples")
+        return clips.label_clips(valid, settings).select("seq", "shard", "slug", *MANIFEST_COLUMNS)
+
+    chosen = selection.draw_subset(examples, candidates_of, settings).withColumn("root", F.lit(root))
 
     def record_if_passed() -> guards.GuardResult:
         guard = guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters)
@@ -123,7 +126,7 @@ def _store_whole_split(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store, quarantine and publish a split. Returns its valid clips, first takes and new takes."""
     checked = clips.checked_clips(clips.flatten_examples(examples), settings)
-    labelled = checkpoint(clips.label_clips(checked, settings).drop("split", "landed_at"))
+    labelled = checkpoint(clips.label_clips(checked.drop("split", "landed_at"), settings))
     valid = labelled.where(clips.is_ok())
     takes = checkpoint(selection.first_takes(valid, selection.SOURCE_ORDER))
     written, guard, _ = together(
@@ -160,7 +163,7 @@ def resume_clip_ingest(
     """Finish an interrupted ingestion: add the missing audio and list all valid clips again.
 
     A file that is already stored is never touched, even if it is broken. Returns for each path
-    whether it was ``kept`` or ``written``, and the ``frames`` that probing it now finds.
+    whether it was ``kept`` or ``written``, and the ``frames`` that its file now has.
     """
     examples = read_table(spark, data_dir, "clip_examples")
     in_corpus = F.col("path").startswith(settings.verse_root + "/")

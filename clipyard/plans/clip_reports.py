@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.times import duration_matches, is_usable_duration
-from clipyard.functions.waveforms import fingerprint, waveform_digest
+from clipyard.functions.waveforms import waveform_digest
 from clipyard.operators import audio, clips
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
@@ -65,7 +65,8 @@ def reciter_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def shadowed_clips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the clips whose path an earlier clip takes, and tell whether any audio is lost by it."""
     valid = clips.valid_clips(_examples(spark, data_dir), settings)
-    digested = valid.withColumn("digest", waveform_digest(F.col("samples")))
+    digest = waveform_digest(F.col("samples")).alias("digest")
+    digested = valid.select("seq", "slug", "status", "source_path", "samples", digest)
     takes = checkpoint(clips.label_clips(digested, settings).select("seq", "path", "digest"))
     stored = takes.groupBy("path").agg(F.min(F.struct("seq", "digest")).alias("stored"))
     return (
@@ -87,9 +88,8 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = F.col("audio.array")
     with_audio = _examples(spark, data_dir).where(F.array_size(samples) > 0)
-    identified = with_audio.select(
-        "seq", fingerprint(samples).alias("fingerprint"), waveform_digest(samples).alias("digest")
-    )
+    digest = waveform_digest(samples).alias("digest")
+    identified = audio.fingerprint(with_audio.select("seq", samples.alias("samples"), digest))
     collisions = identified.groupBy("fingerprint").agg(
         F.count("*").alias("n_clips"),
         F.min("seq").alias("first_seq"),

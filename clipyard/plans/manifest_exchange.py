@@ -1,6 +1,6 @@
 """Manifests as CSV: checking and loading those handed in, and publishing our own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.csv_records import split_records, type_records
@@ -15,7 +15,7 @@ def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_records(split_records(read_table(spark, data_dir, "manifest_files")))
 
 
-def _lacks_columns():
+def _lacks_columns() -> Column:
     return F.col("missing_columns") != ""
 
 
@@ -49,13 +49,14 @@ def read_manifest_csv(
     Each bad record is quarantined with its text and the reason, and so is, once, each file that
     lacks a column.
     """
-    records = _typed_records(spark, data_dir)
+    is_first = F.coalesce("record_no", F.lit(1)) == 1
+    records = _typed_records(spark, data_dir).where(~_lacks_columns() | is_first)
     reason = F.when(_lacks_columns(), "missing_columns").otherwise(F.col("fault"))
     evidence = F.when(_lacks_columns(), F.col("missing_columns")).when(
         F.col("fault").isNotNull(), F.col("record")
     )
     judged = checkpoint(
-        records.where(~_lacks_columns() | (F.coalesce("record_no", F.lit(1)) == 1)).select(
+        records.select(
             "csv_path",
             F.when(~_lacks_columns(), F.col("record_no")).alias("record_no"),
             *MANIFEST_COLUMNS,

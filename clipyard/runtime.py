@@ -16,7 +16,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.clipyard.broadcastBytes"
 HOT_KEY_ROWS = "spark.clipyard.hotKeyRows"
 SALTED_TOP_ROWS = "spark.clipyard.saltedTopRows"
-TUNING_DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 25_000, SALTED_TOP_ROWS: 1_000}
+SMALL_INPUT_BYTES = "spark.clipyard.smallInputBytes"
+TUNING_DEFAULTS = {
+    BROADCAST_BYTES: 128 << 20,
+    HOT_KEY_ROWS: 25_000,
+    SALTED_TOP_ROWS: 1_000,
+    SMALL_INPUT_BYTES: 4 << 20,
+}
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -28,6 +34,16 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which it derives from the sizes of the input files. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are well within what Spark broadcasts unasked, and not worth measuring."""
+    return estimated_bytes(rows) < tuning(rows.sparkSession, SMALL_INPUT_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, visible to every executor.
 
@@ -62,7 +78,8 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     The tail of one action then overlaps with the others instead of leaving the cluster idle.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+    # Each action needs its own copy of the caller's job group, tags and other local properties.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(target) for target in targets]
         return [action.result() for action in running]

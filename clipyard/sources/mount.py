@@ -79,3 +79,6 @@ class Mount:
             stream.write(content)
         system.move(unfinished, location)
         return True
+
+
+LOCAL = Mount()

@@ -53,7 +53,7 @@ class FolderStore:
         return looked.where(~F.col("_exists")).drop("_exists")
 
     def fetch(self, rows: DataFrame) -> DataFrame:
-        return self.read(_by_path(rows.select("path")).distinct())
+        return self.read(rows.select("path").distinct())
 
     def read(self, rows: DataFrame) -> DataFrame:
         """The rows whose file exists, with its ``content``."""
@@ -64,7 +64,7 @@ class FolderStore:
                 with mount.open(path) as file:
                     yield (file.read(),)
 
-        return expand(rows, rows.columns, [F.col("path")], load, "content binary")
+        return expand(_by_path(rows), rows.columns, [F.col("path")], load, "content binary")
 
     def add(self, files: DataFrame) -> None:
         """Write each ``content`` to its ``path``. A file that exists is left as it is."""

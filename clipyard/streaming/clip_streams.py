@@ -15,7 +15,7 @@ from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.audio import WavTable, store_absent
 from clipyard.sinks.output import Output, Table
 from clipyard.sources.tables import read_table, stream_table
-from clipyard.streaming.job import REPLAY_WAVES, StreamJob
+from clipyard.streaming.job import StreamJob
 
 
 class ClipIngestStream(StreamJob):
@@ -187,7 +187,7 @@ def stream_ingest_clips(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int = REPLAY_WAVES,
+    waves: int | None = None,
 ) -> DataFrame:
     """Ingest the clip table in order of arrival, storing audio and listing each clip exactly once."""
     job = ClipIngestStream(Output.at(spark, output_dir), settings)
@@ -200,7 +200,7 @@ def stream_cap_per_reciter(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int = REPLAY_WAVES,
+    waves: int | None = None,
 ) -> DataFrame:
     """Hold each reciter to the cap across a whole stream; the earliest arrivals get the places."""
     job = QuotaStream(Output.at(spark, output_dir), settings)
@@ -213,7 +213,7 @@ def stream_take_target(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int = REPLAY_WAVES,
+    waves: int | None = None,
 ) -> DataFrame:
     """Take capped clips as they arrive, stop at the target and apply the guards."""
     job = TargetStream(Output.at(spark, output_dir), settings)
@@ -235,7 +235,7 @@ def stream_ingest_counters(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int = REPLAY_WAVES,
+    waves: int | None = None,
 ) -> DataFrame:
     """Keep daily counts of valid and rejected clips and of reciters, reading in source order."""
     job = DailyCountStream(Output.at(spark, output_dir), settings)

@@ -1,17 +1,20 @@
 """What all streaming jobs share: exactly-once output, and replaying a table in a given order."""
 
 from abc import ABC, abstractmethod
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipyard import folders
+from clipyard.runtime import estimated_bytes
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.tables import stream_reader
 
-REPLAY_WAVES = 3
+_WAVE_BYTES = 1 << 40
+_FEWEST_WAVES, _MOST_WAVES = 2, 100
 _POLL_SECONDS = 2
 
 
@@ -71,15 +74,18 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def replay(self, table: DataFrame, order: Column, waves: int = REPLAY_WAVES) -> None:
+    def replay(self, table: DataFrame, order: Column, waves: int | None = None) -> None:
         """Feed a stored table to the job in ascending ``order``, a number, as if it were arriving.
 
         A file stream takes files as they are, so the rows are first filed into consecutive waves,
         without a shuffle. Each wave is then let in by a restart of the query. Rows that tie stay
-        in one wave, and putting them in order inside a batch is up to the job.
+        in one wave, and putting them in order inside a batch is up to the job. By default there is
+        a wave for each terabyte.
         """
         staged = self.output.table(f"replay/{self.name}", table.withColumn("wave", F.lit(0)).schema)
         if not staged.commits():
+            by_size = ceil(estimated_bytes(table) / _WAVE_BYTES)
+            waves = waves or min(max(by_size, _FEWEST_WAVES), _MOST_WAVES)
             shares = [wave / waves for wave in range(1, waves + 1)]
             ends = table.agg(F.percentile_approx(order, shares)).first()[0] or []
             wave = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
