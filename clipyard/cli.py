@@ -23,7 +23,7 @@ def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
     output = Output.at(spark, arguments.output_dir)
     run = clip_ingest.ingest_subset(examples, output, settings)
     run.guard.require()
-    return f"{run.clips.count()} clips in {output.folder}, {run.written.count()} files newly written"
+    return f"{run.clips.count()} clips in {output.folder}, {run.written.count()} new files"
 
 
 def _chapters(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -52,14 +52,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings)
 
 
 def _job_list() -> str:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
-    return "jobs:\n" + "\n".join(summaries)
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
 
 
 def _add_settings(parser: argparse.ArgumentParser, defaults: Settings) -> None:
     group = parser.add_argument_group("settings")
     for field in fields(Settings):
-        kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
+        is_switch = field.type is bool
+        kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": field.type}
         group.add_argument(
             "--" + field.name.replace("_", "-"),
             default=getattr(defaults, field.name),
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_settings(added, defaults)
         return added
 
-    # Commands on real files take relative paths from the current directory, as a shell user expects.
+    # Commands on real files take relative paths from the current directory, as a shell does.
     from_here = replace(DEFAULTS, base_dir=os.getcwd())
     verses = command("verses", _verses, DEFAULTS)
     chapters = command("chapters", _chapters, from_here)
@@ -88,9 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     chapters.add_argument("--dataset-slug", help="name of the source, for the provenance record")
     verify = command("verify", _verify, from_here)
     verify.add_argument("manifest", help="a CSV file, or a folder of its parts")
-    run = command(
-        "run", _run, DEFAULTS, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    as_written = argparse.RawDescriptionHelpFormatter
+    run = command("run", _run, DEFAULTS, epilog=_job_list(), formatter_class=as_written)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     for reading in (verses, run):
         reading.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
-    settings = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
+    settings = Settings(*[getattr(arguments, field.name) for field in fields(Settings)])
     builder = session.local_builder(arguments.local) if arguments.local else session.builder()
     try:
         print(arguments.action(builder.getOrCreate(), arguments, settings))

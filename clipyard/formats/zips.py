@@ -5,7 +5,7 @@ import lzma
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from zipfile import ZIP_BZIP2, BadZipFile, ZipFile, ZipInfo
 
 OK, DAMAGED, NO_FILES = "ok", "damaged", "no_files"
 
@@ -35,14 +35,26 @@ def files_of(archive: ZipFile) -> dict[str, ZipInfo]:
     return files
 
 
+def _expanded_size(archive: ZipFile, entry: ZipInfo) -> int:
+    """The entry's real size, whatever its header claims, counted until it is too large."""
+    size = 0
+    try:
+        with archive.open(entry) as stream:
+            while size <= _LARGEST_VALUE_BYTES and (piece := stream.read(1 << 20)):
+                size += len(piece)
+    except OSError as error:
+        # Only the bzip2 decompressor reports bad data as if the storage had failed.
+        if entry.compress_type != ZIP_BZIP2:
+            raise
+        raise BadZipFile(f"{entry.filename} cannot be expanded") from error
+    return size
+
+
 def verify(archive: ZipFile, entries: Iterable[ZipInfo]) -> None:
     """Expand entries without keeping them, which raises if one is cut off or fails its CRC."""
     for entry in entries:
-        if entry.file_size > _LARGEST_VALUE_BYTES:
+        if _expanded_size(archive, entry) > _LARGEST_VALUE_BYTES:
             raise BadZipFile(f"{entry.filename} is larger than a Spark value can be")
-        with archive.open(entry) as stream:
-            while stream.read(1 << 20):
-                pass
 
 
 def unpack(content: bytes) -> Iterator[tuple[str, bytes | None, str]]:

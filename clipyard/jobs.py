@@ -53,7 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def run_job(name: str, spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Run a job with those of the options, such as ``output_dir`` or ``settings``, that it takes."""
+    """Run a job with those options, such as ``output_dir`` or ``settings``, that it takes."""
     job = JOBS[name]
     accepted = inspect.signature(job).parameters
     return job(spark, data_dir, **{key: options[key] for key in options.keys() & accepted})

@@ -23,10 +23,12 @@ def newest_zips(archives: DataFrame) -> DataFrame:
 
     Equal times go to the greatest path. No archive's content is read.
     """
-    latest = zips_of(archives).groupBy("root").agg(
-        F.max(F.struct("modified_at", "path")).alias("zip"), F.count("*").alias("n_zips")
+    return (
+        zips_of(archives)
+        .groupBy("root")
+        .agg(F.max(F.struct("modified_at", "path")).alias("zip"), F.count("*").alias("n_zips"))
+        .select("root", F.col("zip.path").alias("archive_path"), "zip.modified_at", "n_zips")
     )
-    return latest.select("root", F.col("zip.path").alias("archive_path"), "zip.modified_at", "n_zips")
 
 
 def archives_at(archives: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def encode_wav(clips: DataFrame, sample_rate: int) -> DataFrame:
 
 
 def pcm16_loss(clips: DataFrame) -> DataFrame:
-    """Replace non-empty ``samples`` by the ``clipped_samples`` and ``max_error`` of storing them."""
+    """Replace non-empty ``samples`` by the ``clipped_samples`` and ``max_error`` of encoding."""
 
     def measure(waveforms: pa.Array) -> list:
         samples = waveforms.flatten().to_numpy(zero_copy_only=False)

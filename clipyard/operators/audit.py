@@ -48,7 +48,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def judge(rows: DataFrame, facts: DataFrame) -> DataFrame:
+def with_verdicts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Give resolved rows their ``verdict`` from the facts that ``inspect_files`` found.
 
     Verdicts rest on what the container says, so they are the same on every cluster. ``decoded``
@@ -67,12 +67,12 @@ def judge(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def audit_rows(rows: DataFrame, store: FileStore, settings: Settings) -> DataFrame:
-    """Judge rows that have ``row_id``, ``path`` and ``sample_rate``.
+    """Audit rows that have ``row_id``, ``path`` and ``sample_rate``.
 
     A file is decoded once however many rows name it, and its bytes are never shuffled.
     """
     resolved = with_file_path(rows, settings)
-    return judge(resolved, inspect_files(listed_files(resolved, store)))
+    return with_verdicts(resolved, inspect_files(listed_files(resolved, store)))
 
 
 def draw_sample(manifest: DataFrame, settings: Settings) -> DataFrame:
@@ -83,7 +83,7 @@ def draw_sample(manifest: DataFrame, settings: Settings) -> DataFrame:
 
 
 def audit_sample(manifest: DataFrame, store: FileStore, settings: Settings) -> DataFrame:
-    """Judge a seeded sample of each root's rows. Only the sampled files are decoded."""
+    """Audit a seeded sample of each root's rows. Only the sampled files are decoded."""
     candidates = manifest.select("row_id", "root", "path", "sample_rate")
     return audit_rows(checkpoint(draw_sample(candidates, settings)), store, settings)
 

@@ -40,7 +40,7 @@ def _yield_at(cap: str) -> Column:
 
 
 def yield_of_caps(clips: DataFrame, caps: DataFrame) -> DataFrame:
-    """For each distinct ``cap`` of zero or more: the clips ``available`` and the ``capped_slugs``."""
+    """For each distinct ``cap`` of zero or more: the clips ``available`` and ``capped_slugs``."""
     questions = caps.select(F.col("cap").alias("point")).distinct()
     answers = _sweep(_steps(clips), questions).where("is_question")
     return answers.select(

@@ -40,7 +40,7 @@ class GuardResult:
 
 
 def check_verses(clips: DataFrame, least_clips: int, least_reciters: int) -> GuardResult:
-    """Judge one verse corpus, whose reciters are told apart by slug. Size is checked first."""
+    """Check one verse corpus, whose reciters are told apart by slug. Size comes first."""
     n_clips, n_reciters = clips.agg(F.count("*"), F.count_distinct("slug")).first()
     if n_clips < least_clips:
         return GuardResult(STREAM_EXHAUSTED, n_clips, n_reciters)
@@ -48,7 +48,7 @@ def check_verses(clips: DataFrame, least_clips: int, least_reciters: int) -> Gua
 
 
 def count_chapters(clips: DataFrame) -> DataFrame:
-    """``n_clips`` and ``n_reciters`` of each root. Chapter reciters are told apart by exact name."""
+    """``n_clips`` and ``n_reciters`` of each root, telling reciters apart by their exact name."""
     return clips.groupBy("root").agg(
         F.count("*").alias("n_clips"), F.count_distinct("reciter").alias("n_reciters")
     )

@@ -16,7 +16,7 @@ _MEASURED = ("reciter", "surah", "sample_rate", "duration_s")
 
 
 def conform(rows: DataFrame) -> DataFrame:
-    """Cast the seven manifest columns to their types. All must exist, and every row needs a rate."""
+    """Cast the seven manifest columns to their types. All must exist, and no rate may be null."""
     missing = [name for name in MANIFEST_COLUMNS if name not in rows.columns]
     if missing:
         raise ManifestError(f"the rows are missing columns of a manifest: {', '.join(missing)}")

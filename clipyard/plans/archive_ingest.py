@@ -150,7 +150,7 @@ def _resumption_report(
     extraction_failed = (action == steps.EXTRACT) & F.col("damaged")
 
     def listed_or_built(listed: str, built: str) -> Column:
-        return F.when(action == steps.AUDIT_ONLY, F.col(listed)).otherwise(F.col(built)).alias(built)
+        return F.coalesce(F.when(action == steps.AUDIT_ONLY, F.col(listed)), built).alias(built)
 
     return (
         plan.join(damaged, "root", "left")

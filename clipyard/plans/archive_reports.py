@@ -49,7 +49,8 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     zips = archives.zips_of(read_table(spark, data_dir, "landed_archives"))
     versioned = checkpoint(zips.groupBy("root").count().where(F.col("count") > 1))
     unpacked = archives.unpack(prefilter(zips, versioned, "root"), "modified_at")
-    members = checkpoint(unpacked.withColumn("digest", archives.content_digest()).drop("content", "path"))
+    digested = unpacked.withColumn("digest", archives.content_digest())
+    members = checkpoint(digested.drop("content", "path"))
 
     sound = members.where(~archives.is_damaged()).select("root", "modified_at", "archive_path")
     latest = first_per_group(
@@ -57,7 +58,7 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_versions = F.count("*").over(Window.partitionBy("root"))
     pairs = latest.withColumn("n", n_versions).where(F.col("n") == 2).select("archive_path", "age")
-    files = lookup(members.where(archives.is_file()), pairs, ["archive_path"], "member", how="inner")
+    files = lookup(members.where(archives.is_file()), pairs, ["archive_path"], "member", "inner")
 
     version = F.struct("size_bytes", "digest")
     new, old = F.col("new"), F.col("old")

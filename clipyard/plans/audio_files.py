@@ -56,7 +56,8 @@ def decode_compressed_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 def audio_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored audio by its real format, rate and channels, and count misleading names."""
     files = trees.audio_files(_files(spark, data_dir))
-    named = files.select("root", "size_bytes", "content", paths.extension(F.col("path")).alias("name"))
+    extension = paths.extension(F.col("path")).alias("name")
+    named = files.select("root", "size_bytes", "content", extension)
     return (
         audio.probe(named)
         .withColumns(
@@ -89,7 +90,7 @@ def tree_ingest_summary(
         trees.classify_trees(_files(spark, data_dir), roots)
         .groupBy("root")
         .agg(
-            *[F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items()],
+            *[F.count_if(F.col("status") == statuses[name]).alias(name) for name in statuses],
             F.count_distinct(F.when(trees.is_clip(), F.col("reciter"))).alias("n_reciters"),
         )
     )

@@ -94,7 +94,7 @@ def estimate_audit_failures(
 def manifest_duration_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find what a verdict does not cover: wrong listed durations, and verse clips that aren't mono."""
+    """Find what a verdict leaves out: wrong listed durations, and verse clips that are not mono."""
     rows = with_file_path(read_table(spark, data_dir, "manifest_rows"), settings)
     probed = audio.probe(audit.listed_files(rows, _store(spark, data_dir))).dropna(subset="format")
     measured = probed.select("file_path", audio.measured_seconds().alias("measured_s"), "channels")

@@ -18,9 +18,10 @@ AUDIT_ONLY, NO_ZIP, REUSE_TREE, EXTRACT = "audit_only", "no_zip", "reuse_tree",
 def guard_manifests(classified: DataFrame, output: Output, settings: Settings) -> DataFrame:
     """Quarantine the skipped files and return all manifest rows with their root's ``outcome``."""
     classified = checkpoint(classified)
+    rows = trees.chapter_manifest(classified, settings)
     manifest, _ = together(
         output.spark,
-        lambda: checkpoint(trees.with_outcome(trees.chapter_manifest(classified, settings), settings)),
+        lambda: checkpoint(trees.with_outcome(rows, settings)),
         lambda: output.quarantine("files", trees.skipped_files(classified)),
     )
     return manifest.select("root", *MANIFEST_COLUMNS, "outcome")

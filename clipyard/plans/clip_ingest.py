@@ -24,7 +24,7 @@ _SELECTION = f"root string, seq bigint, position bigint, {MANIFEST}"
 
 @dataclass(frozen=True)
 class SubsetRun:
-    """A subset's ``clips``, the absolute paths that this run has ``written``, and the guards' word."""
+    """A subset's ``clips``, the absolute paths that this run has ``written``, and its ``guard``."""
 
     clips: DataFrame
     written: DataFrame
@@ -64,7 +64,8 @@ def _select_and_publish(
         valid = clips.valid_clips(rows, settings).drop("split", "landed_at", "n_samples")
         return clips.label_clips(valid, settings).select("seq", "shard", "slug", *MANIFEST_COLUMNS)
 
-    chosen = selection.draw_subset(examples, candidates_of, settings).withColumn("root", F.lit(root))
+    subset = selection.draw_subset(examples, candidates_of, settings)
+    chosen = subset.withColumn("root", F.lit(root))
 
     def record_if_passed() -> guards.GuardResult:
         guard = guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters)

@@ -31,7 +31,7 @@ def validate_clips(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def clip_shard_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the rows, usable audio and reciter names of each shard, and name its commonest voice."""
+    """Count each shard's rows, usable audio and reciter names, and name its commonest voice."""
     checked = clips.checked_clips(clips.flatten_examples(_examples(spark, data_dir)), settings)
     by_name = checked.groupBy("shard", "reciter").agg(
         F.count("*").alias("rows"),
@@ -130,7 +130,7 @@ def pcm_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def approx_clip_diversity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the reciters and distinct verse recordings of each split, shuffling only sketches."""
+    """Estimate each split's reciters and distinct verse recordings, shuffling only sketches."""
     usable = clips.flatten_examples(clips.usable_examples(_examples(spark, data_dir), settings))
     labelled = clips.with_verse_numbers(clips.with_slug(usable))
     recording = F.when(F.col("surah").isNotNull(), F.concat_ws("/", "slug", "surah", "ayah"))

@@ -68,7 +68,7 @@ def clip_ingest_summary(
 
     A row is not reached if it comes after the one that meets the target, and over the cap if it
     comes after the one that fills its reciter's quota. So those two rows decide all the others,
-    and only the rest are judged on their audio.
+    and only the rest are sorted by their audio.
     """
     rows = _statuses(spark, data_dir, settings)
     order = selection.selection_order(settings)

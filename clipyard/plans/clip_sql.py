@@ -26,8 +26,9 @@ SELECT seq, slug, 44 + 2 * n_samples AS size_bytes,
            || hex('WAVEfmt ') || '1000000001000100803e0000007d000002001000'
            || hex('data') || {little_endian("printf('%08x', 2 * n_samples)")}
            || regexp_replace(array_to_string([
-                  printf('%04x', least(greatest(round_even(x::DOUBLE * 32768, 0), -32768), 32767)::INT
-                                 & 65535)
+                  printf('%04x', 65535 & least(
+                      greatest(round_even(x::DOUBLE * 32768, 0), -32768), 32767
+                  )::INT)
                   FOR x IN samples
               ], ''), '(..)(..)', '\2\1', 'g')
        )) AS sha1
@@ -106,7 +107,8 @@ FROM clips GROUP BY reciter, slug
 
 SHADOWED_CLIPS = f"""
 WITH {CLIPS}
-SELECT seq, path, first(seq) OVER takes AS stored_seq, samples = first(samples) OVER takes AS same_audio
+SELECT seq, path, first(seq) OVER takes AS stored_seq,
+       samples = first(samples) OVER takes AS same_audio
 FROM valid WINDOW takes AS (PARTITION BY path ORDER BY seq) QUALIFY seq <> stored_seq
 """
 
@@ -132,7 +134,8 @@ FROM timed GROUP BY slug
 PCM_LOSS = f"""
 WITH {CLIPS},
 steps AS (
-    SELECT seq, slug, x, round_even(x * 32768, 0) AS step, least(greatest(step, -32768), 32767) AS pcm
+    SELECT seq, slug, x, round_even(x * 32768, 0) AS step,
+           least(greatest(step, -32768), 32767) AS pcm
     FROM (SELECT seq, slug, unnest(samples)::DOUBLE AS x FROM valid)
 )
 SELECT slug, count(DISTINCT seq) AS n_clips, count(*) AS n_samples,
@@ -145,7 +148,9 @@ FROM steps GROUP BY slug
 VERSE_GAPS = f"""
 WITH {CLIPS},
 known AS (SELECT surah, list(DISTINCT ayah) AS verses FROM valid GROUP BY surah),
-own AS (SELECT slug, surah, count(*) AS n_clips, list(DISTINCT ayah) AS recorded FROM valid GROUP BY ALL)
+own AS (
+    SELECT slug, surah, count(*) AS n_clips, list(DISTINCT ayah) AS recorded FROM valid GROUP BY ALL
+)
 SELECT slug, surah, n_clips, len(recorded) AS n_verses, len(verses) - len(recorded) AS n_missing,
        list_min([v FOR v IN verses IF NOT list_contains(recorded, v)]) AS first_missing
 FROM own JOIN known USING (surah)

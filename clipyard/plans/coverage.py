@@ -21,7 +21,7 @@ def _chapter_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chapter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each reciter of a chapter corpus the chapters that others there have and they lack."""
+    """List for each reciter of a chapter corpus the chapters that only others there have."""
     recordings = _chapter_clips(spark, data_dir)
     reciters = checkpoint(
         recordings.withColumn("surah", labels.chapter_number(F.col("path")))

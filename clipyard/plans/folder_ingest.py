@@ -36,7 +36,8 @@ def verify_manifest(
 
     An empty manifest or any bad draw raises ``AuditError``.
     """
-    rows = read_manifest(spark, csv_path).withColumnsRenamed({"csv_path": "root", "record_no": "row_id"})
+    records = read_manifest(spark, csv_path)
+    rows = records.withColumnsRenamed({"csv_path": "root", "record_no": "row_id"})
     audit.require_rows(rows)
     return audit.require_passed(audit.audit_sample(rows, FolderStore(mount), settings))
 
@@ -52,8 +53,9 @@ def _plan(requests: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("archive_path").isNull(), steps.NO_ZIP)
         .otherwise(steps.EXTRACT)
     )
+    newest = downloads.select("root", F.col("archive_path").alias("newest"))
     return checkpoint(
-        requests.join(downloads.select("root", F.col("archive_path").alias("newest")), "root", "left")
+        requests.join(newest, "root", "left")
         .join(trees.roots_with_audio(files).withColumn("has_audio", F.lit(True)), "root", "left")
         .withColumn("archive_path", F.coalesce("archive_path", "newest"))
         .select("root", "archive_path", "manifest_rows", action.alias("action"))
@@ -110,8 +112,9 @@ def ingest_folders(
         .when(F.col("damaged"), guards.BAD_ARCHIVE)
         .otherwise(guards.chapter_outcome(settings))
     )
+    sizes = guards.count_chapters(manifest.drop("outcome").union(complete_rows))
     return (
-        plan.join(guards.count_chapters(manifest.drop("outcome").union(complete_rows)), "root", "left")
+        plan.join(sizes, "root", "left")
         .join(damaged.select("root", F.lit(True).alias("damaged")), "root", "left")
         .fillna(0)
         .select("root", "action", "n_clips", "n_reciters", outcome.alias("outcome"))

@@ -55,7 +55,7 @@ def read_manifest_csv(
     evidence = F.when(_lacks_columns(), F.col("missing_columns")).when(
         F.col("fault").isNotNull(), F.col("record")
     )
-    judged = checkpoint(
+    checked = checkpoint(
         records.select(
             "csv_path",
             F.when(~_lacks_columns(), F.col("record_no")).alias("record_no"),
@@ -64,9 +64,9 @@ def read_manifest_csv(
             evidence.alias("evidence"),
         )
     )
-    set_aside = judged.dropna(subset="reason").drop(*MANIFEST_COLUMNS)
+    set_aside = checked.dropna(subset="reason").drop(*MANIFEST_COLUMNS)
     Output.at(spark, output_dir).quarantine("csv_records", set_aside)
-    loaded = judged.where(F.col("reason").isNull() & F.col("record_no").isNotNull())
+    loaded = checked.where(F.col("reason").isNull() & F.col("record_no").isNotNull())
     return loaded.drop("reason", "evidence")
 
 

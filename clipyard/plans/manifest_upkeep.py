@@ -53,7 +53,7 @@ def manifest_guards(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def normalize_manifest_paths(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each manifest path in absolute form, and relative to the working directory if it can be."""
+    """Give each manifest path in absolute form and, if it lies there, relative to the base."""
     rows = manifests.with_file_path(_rows(spark, data_dir), settings)
     return rows.select(
         "row_id",
@@ -114,7 +114,8 @@ def attach_manifest_audio(
         {"size_bytes": F.octet_length("content").cast("long"), "sha1": F.sha1("content")}
     )
     # Audio can be far larger in memory than in Parquet, so it is never left to be broadcast.
-    packed = lookup(rows, described.hint("merge"), ["file_path"], "row_id", weight=_AUDIO_ROW_WEIGHT)
+    shuffled = described.hint("merge")
+    packed = lookup(rows, shuffled, ["file_path"], "row_id", weight=_AUDIO_ROW_WEIGHT)
     packed = packed.withColumn("found", F.col("sha1").isNotNull())
     table = Output.at(spark, output_dir).save("packed_clips", packed)
     return table.latest().select(

@@ -37,12 +37,13 @@ def plan_ingest_runs(
         .join(unpacked.withColumn("has_audio", F.lit(True)), "root", "full")
     )
     known = landed.select(F.col("path").alias("archive_path"), F.lit(True).alias("has_landed"))
-    requests = lookup(checkpoint(_requests(spark, data_dir, settings)), known, ["archive_path"], "run_id")
+    requests = checkpoint(_requests(spark, data_dir, settings))
+    requests = lookup(requests, known, ["archive_path"], "run_id")
     requests = lookup(requests, roots, ["root"], "run_id").fillna({"existing_rows": 0})
 
-    existing = F.col("existing_rows")
-    needed = F.when(runs.is_verse(), F.col("target_clips")).otherwise(settings.complete_chapter_rows)
-    archive = F.when(F.col("archive_path").isNull(), F.col("has_zip")).otherwise(F.col("has_landed"))
+    existing, target, given = F.col("existing_rows"), F.col("target_clips"), F.col("archive_path")
+    needed = F.when(runs.is_verse(), target).otherwise(settings.complete_chapter_rows)
+    archive = F.when(given.isNull(), F.col("has_zip")).otherwise(F.col("has_landed"))
     action = (
         F.when(runs.lacks_source(), "bad_arguments")
         .when((existing > 0) & (existing >= needed), "audit_only")
@@ -65,7 +66,8 @@ def record_provenance(
     """
     valid = _requests(spark, data_dir, settings).where(~runs.lacks_source())
     details = F.struct(*[name for name in valid.columns if name != "root"])
-    earliest = valid.groupBy("root").agg(F.min_by(details, F.struct("requested_at", "run_id")).alias("run"))
+    first_request = F.min_by(details, F.struct("requested_at", "run_id"))
+    earliest = valid.groupBy("root").agg(first_request.alias("run"))
     stored = read_table(spark, data_dir, "stored_files")
     uncredited = runs.without_attribution(earliest.select("root", "run.*"), stored)
     table = record_once(uncredited, Output.at(spark, output_dir), settings)
@@ -109,7 +111,7 @@ def sample_rows_per_run(
 def forecast_run_yield(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tell for each requested subset how many clips its cap leaves, and how far short that falls."""
+    """Tell for each requested subset how many clips its cap leaves, and any shortfall."""
     requests = _requests(spark, data_dir, settings).where(runs.is_verse())
     sizes = requests.select(
         "run_id",
@@ -126,7 +128,7 @@ def forecast_run_yield(
 def smallest_feasible_cap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find for each requested target the lowest cap that fills it, which gives the most even mix."""
+    """Find for each requested target the lowest cap that fills it, for the most even mix."""
     requests = _requests(spark, data_dir, settings).where(runs.is_verse())
     targets = requests.select(F.col("target_clips").alias("target"))
     return capacity.least_caps(_valid_clips(spark, data_dir, settings), targets)

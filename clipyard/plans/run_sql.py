@@ -5,7 +5,8 @@ from clipyard.plans.sql_parts import CLIPS, NAMED_LIKE_AUDIO, resolved
 _RUNS = f"""
 runs AS (
     SELECT DISTINCT run_id, requested_at, kind = 'verse' AS is_verse_run,
-           coalesce({resolved("nullif(output_dir, '')")}, '/srv/lab/data/raw/' || kind || 's') AS root,
+           coalesce({resolved("nullif(output_dir, '')")}, '/srv/lab/data/raw/' || kind || 's')
+               AS root,
            nullif(dataset_slug, '') AS dataset, {resolved("nullif(archive_path, '')")} AS archive,
            coalesce(target_clips, 3000) AS wanted, coalesce(per_reciter_cap, 350) AS quota,
            coalesce(shuffle_key, 42) AS seed, coalesce(verify_n, 10) AS draws
@@ -54,7 +55,8 @@ FROM runs JOIN manifest_rows USING (root) QUALIFY draw <= draws
 RUN_YIELDS = f"""
 WITH {_RUNS}, {_SLUG_SIZES},
 asked AS (
-    SELECT run_id, greatest(wanted, 0) AS target, greatest(quota, 0) AS cap FROM runs WHERE is_verse_run
+    SELECT run_id, greatest(wanted, 0) AS target, greatest(quota, 0) AS cap
+    FROM runs WHERE is_verse_run
 )
 SELECT *, greatest(target - available, 0) AS shortfall
 FROM (

@@ -18,7 +18,7 @@ RECOMMENDED = {
 
 
 def builder(name: str = "clipyard") -> SparkSession.Builder:
-    """A builder with the recommended settings, which leaves the cluster's own to ``spark-submit``."""
+    """A builder with the recommended settings. Master and sizes are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED)
 
 

@@ -29,7 +29,8 @@ class SlugTable:
 
     def append(self, rows: DataFrame) -> None:
         sized = rows.withColumn("buckets", F.lit(parallelism(rows.sparkSession)))
-        grouped = sized.withColumn("bucket", self._bucket(F.col("slug"))).hint("rebalance", "bucket")
+        bucketed = sized.withColumn("bucket", self._bucket(F.col("slug")))
+        grouped = bucketed.hint("rebalance", "bucket")
         in_order = grouped.sortWithinPartitions("buckets", "bucket", "slug")
         self.table.append(in_order, ["buckets", "bucket"])
 

@@ -1,9 +1,11 @@
 """Zip files on shared storage, of any size, read by many tasks at once."""
 
+import io
 from collections.abc import Iterator
-from zipfile import ZipFile
+from contextlib import contextmanager
+from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.formats import zips
@@ -12,13 +14,24 @@ from clipyard.runtime import checkpoint, parallelism
 from clipyard.sources.mount import Mount
 
 SLICE_BYTES = 128 << 20
+_READ_AT_ONCE_BYTES = 8 << 20
+
+
+@contextmanager
+def _opened(mount: Mount, path: str) -> Iterator[ZipFile]:
+    """Damage raises one of ``zips.DAMAGE``. A storage fault does not, so that Spark retries it."""
+    if not mount.is_file(path):
+        raise BadZipFile(f"{path} does not exist")
+    with mount.open(path) as file:
+        # ``zipfile`` probes before the start of a very short archive, which Arrow's files refuse.
+        yield ZipFile(file if file.size() > _READ_AT_ONCE_BYTES else io.BytesIO(file.read()))
 
 
 def _deal(slices: DataFrame) -> DataFrame:
     return slices.repartition(parallelism(slices.sparkSession), "archive_path", "start")
 
 
-def _bounds() -> list:
+def _bounds() -> list[Column]:
     return [F.col("archive_path"), F.col("start"), F.col("stop")]
 
 
@@ -31,8 +44,8 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
     def cut(path: str) -> Iterator[tuple[int, int]]:
         try:
-            with mount.open(path) as file:
-                sizes = [entry.file_size for entry in ZipFile(file).infolist()]
+            with _opened(mount, path) as archive:
+                sizes = [entry.file_size for entry in archive.infolist()]
         except zips.DAMAGE:
             sizes = []
         start = held = 0
@@ -45,8 +58,7 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
     def check(path: str, start: int, stop: int) -> list[tuple]:
         try:
-            with mount.open(path) as file:
-                archive = ZipFile(file)
+            with _opened(mount, path) as archive:
                 zips.verify(archive, archive.infolist()[start:stop])
         except zips.DAMAGE:
             return [(False,)]
@@ -58,11 +70,10 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
 
 def read_slices(slices: DataFrame, mount: Mount) -> DataFrame:
-    """``root``, ``path`` and ``content`` of the files of every archive whose slices are all sound."""
+    """``root``, ``path`` and ``content`` of the files of each archive with only sound slices."""
 
     def read(path: str, start: int, stop: int) -> Iterator[tuple[str, bytes]]:
-        with mount.open(path) as file:
-            archive = ZipFile(file)
+        with _opened(mount, path) as archive:
             own_entries = set(archive.infolist()[start:stop])
             for name, entry in zips.files_of(archive).items():
                 if entry in own_entries:

@@ -189,7 +189,7 @@ def stream_ingest_clips(
     settings: Settings = DEFAULTS,
     waves: int | None = None,
 ) -> DataFrame:
-    """Ingest the clip table in order of arrival, storing audio and listing each clip exactly once."""
+    """Ingest the clip table in order of arrival, storing and listing each clip exactly once."""
     job = ClipIngestStream(Output.at(spark, output_dir), settings)
     job.replay(_flat_clips(spark, data_dir), F.unix_micros("landed_at"), waves)
     return job.result()

@@ -95,7 +95,7 @@ class TreeManifestStream(StreamJob):
 
 
 class AuditStream(StreamJob):
-    """Judges manifest rows as they are published and keeps running verdict counts per root.
+    """Audits manifest rows as they are published and keeps running verdict counts per root.
 
     The store is decoded once, when the job is made. A batch then joins a few narrow facts per
     file and reads no audio.
@@ -115,8 +115,8 @@ class AuditStream(StreamJob):
         return with_file_path(stream, self.settings)
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        judged = audit.judge(batch, self._facts)
-        verdicts = checkpoint(judged.select("row_id", "root", *MANIFEST_COLUMNS, "verdict"))
+        audited = audit.with_verdicts(batch, self._facts)
+        verdicts = checkpoint(audited.select("row_id", "root", *MANIFEST_COLUMNS, "verdict"))
         table, key = self._counts(output), ["root", "verdict"]
         new_rows = verdicts.select(*key, F.lit(1), "row_id")
         counts = (

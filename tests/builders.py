@@ -24,7 +24,8 @@ def wav(
     after: bytes = b"",
 ) -> bytes:
     frame = channels * bits // 8
-    fmt = struct.pack("<HHIIHH", 0xFFFE if extensible else tag, channels, rate, rate * frame, frame, bits)
+    stated = 0xFFFE if extensible else tag
+    fmt = struct.pack("<HHIIHH", stated, channels, rate, rate * frame, frame, bits)
     if extensible:
         fmt += struct.pack("<HHIH14x", 22, bits, 0, tag)
     return chunk(b"RIFF", b"WAVE" + before + chunk(b"fmt ", fmt) + chunk(b"data", data) + after)
@@ -52,7 +53,7 @@ def box(name: bytes, *bodies: bytes) -> bytes:
 
 
 def track(handler=b"soun", rate=48000, frames=2048, channels=2, wide=False) -> bytes:
-    timing = struct.pack(">B19xIQ4x", 1, rate, frames) if wide else struct.pack(">12xII4x", rate, frames)
+    timing = struct.pack(">B19xIQ4x" if wide else ">B11xII4x", wide, rate, frames)
     entry = box(b"mp4a", struct.pack(">16xH10x", channels))
     samples = box(b"minf", box(b"stbl", box(b"stsd", struct.pack(">4xI", 1), entry)))
     role = box(b"hdlr", bytes(8), handler, bytes(13))
@@ -105,16 +106,18 @@ def with_bad_checksum(entries: dict) -> bytes:
 
 
 def tree(reciters: int, chapters=(1, 2)) -> dict[str, bytes]:
-    return {f"Reader {r}/{c:03}.wav": wav(bytes([r, c]) * c) for r in range(reciters) for c in chapters}
+    grid = [(reciter, chapter) for reciter in range(reciters) for chapter in chapters]
+    return {f"Reader {r}/{c:03}.wav": wav(bytes([r, c]) * c) for r, c in grid}
 
 
 def example(seq: int, reciter="Reader", name="001001.mp3", samples=(0.25, -0.5), **others) -> dict:
-    audio = {"path": name, "array": samples and list(samples), "sampling_rate": others.pop("rate", 16000)}
+    rate = others.pop("rate", 16000)
+    audio = {"path": name, "array": samples and list(samples), "sampling_rate": rate}
     row = {"seq": seq, "split": "train", "shard": "shard-0", "landed_at": START, "duration": 0.05}
     return row | {"audio": audio, "reciter": reciter} | others
 
 
-def round_robin(reciters: int, verses: int) -> list[dict]:
+def taking_turns(reciters: int, verses: int) -> list[dict]:
     """Every reciter's first verse, then every reciter's second, each with its own waveform."""
     return [
         example(n, f"Reader {n % reciters}", f"001{n // reciters + 1:03}.mp3", [n / 1024] * 40)

@@ -175,7 +175,9 @@ def _m4a(data: bytes) -> Audio | None:
         media = dict(_boxes(dict(_boxes(track)).get(b"mdia", b""))) if name == b"trak" else {}
         if b"soun" in media.get(b"hdlr", b""):
             timing = media[b"mdhd"]
-            rate, frames = (timing[20:24], timing[24:32]) if timing[0] else (timing[12:16], timing[16:20])
+            rate, frames = timing[12:16], timing[16:20]
+            if timing[0]:
+                rate, frames = timing[20:24], timing[24:32]
             entries = dict(_boxes(dict(_boxes(media[b"minf"]))[b"stbl"]))[b"stsd"]
             return Audio("m4a", _big(rate), _big(_boxes(entries[8:])[0][1][16:18]), _big(frames))
     return None

@@ -252,7 +252,8 @@ def reciter_catalog(tables, settings):
     for name in {*verses, *chapters}:
         short, long = verses[name], chapters[name]
         seconds, roots = math.fsum(c.duration_s for c in long), {clip.root for clip in long}
-        yield name, len(short), _length(short) / settings.sample_rate, len(long), seconds, len(roots)
+        verse_seconds = _length(short) / settings.sample_rate
+        yield name, len(short), verse_seconds, len(long), seconds, len(roots)
 
 
 def stream_ingest_clips(tables, settings):

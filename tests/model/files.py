@@ -93,7 +93,8 @@ def ingest_archives(tables, settings):
 
 def resume_archive_ingest(tables, settings):
     zips, unpacked = zips_by_root(tables), unpacked_roots(tables)
-    listed, stored = grouped(tables["manifest_rows"], "root"), grouped(tables["stored_files"], "root")
+    listed = grouped(tables["manifest_rows"], "root")
+    stored = grouped(tables["stored_files"], "root")
     for root in chapter_roots(tables):
         if len(listed[root]) >= settings.complete_chapter_rows:
             reciters = {row["reciter"] for row in listed[root]} - {None}
@@ -173,7 +174,8 @@ def decode_wav_audio(tables, settings):
 
 
 def audio_format_profile(tables, settings):
-    kinds = grouped(_audio_files(tables), lambda f: (audio_of(f["content"]) or ("unreadable", 0, 0))[:3])
+    unreadable = ("unreadable", 0, 0)
+    kinds = grouped(_audio_files(tables), lambda f: (audio_of(f["content"]) or unreadable)[:3])
     for (name, rate, channels), files in kinds.items():
         readable = files if rate else []
         seconds = math.fsum(audio_of(file["content"]).frames / rate for file in readable)

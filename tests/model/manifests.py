@@ -178,9 +178,9 @@ def _decimal(text: str) -> float:
 def _typed(record: dict | None) -> tuple | None:
     if record is None:
         return None
-    optional = {"clip_id": str, "path": str, "surah": _whole, "ayah": _whole, "duration_s": _decimal}
+    optional = dict(clip_id=str, path=str, surah=_whole, ayah=_whole, duration_s=_decimal)
     try:
-        values = {name: read(record[name]) if record[name] else None for name, read in optional.items()}
+        values = {key: read(record[key]) if record[key] else None for key, read in optional.items()}
         values |= {"reciter": record["reciter"], "sample_rate": _whole(record["sample_rate"])}
     except ValueError:
         return None
@@ -200,7 +200,8 @@ def check_manifest_files(tables, settings):
         missing, records = _records(file)
         bad = None if missing else sum(_typed(record) is None for record in records)
         outcome = "missing_columns" if missing else "bad_records" if bad else "ok"
-        yield file["csv_path"], len(records), ",".join(missing), bad, outcome if records else "empty"
+        outcome = outcome if records else "empty"
+        yield file["csv_path"], len(records), ",".join(missing), bad, outcome
 
 
 def verify_manifest_files(tables, settings):

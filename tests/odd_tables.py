@@ -22,8 +22,10 @@ SMALL = Settings(
 
 RAW = "/srv/lab/data/raw"
 VERSES, CHAPTERS, OUTSIDE = f"{RAW}/verses", f"{RAW}/chapters", "/srv/lab2/ré [50%] {a,b}"
-NAMES = [None, "", "Zoë Vex-Ka", "zoe vex ka", "Maße", "قارئ", 'A, "B"\r\nC\\', " ﬁ² ", "007", "L" * 300]
-SOURCES = [None, "", "001001.mp3", "a/001002", "0010059.mp3", "a/٠٠٢٠٠٧.wav", "114286.x", "115001.mp3"]
+NAMES = [None, "", "Zoë Vex-Ka", "zoe vex ka", "Maße", "قارئ", 'A, "B"\r\nC\\', " ﬁ² "]
+NAMES += ["007", "L" * 300]
+SOURCES = [None, "", "001001.mp3", "a/001002", "0010059.mp3", "a/٠٠٢٠٠٧.wav"]
+SOURCES += ["114286.x", "115001.mp3"]
 SOURCES += ["001000.mp3", "001001/take.mp3", "00100.1", "00100²", "+01001", "001001\n"]
 WAVEFORMS = [None, [], [0.0], [-0.0], [1.0, -1.0, 3e38], [0.5 / 32768, 1.5 / 32768], [0.125] * 1024]
 WAVEFORMS += [[0.125] * 1024 + [0.5], [0.125] * 1024 + [0.25], [0.3] * 16]
@@ -92,7 +94,8 @@ def _stored_files() -> list[dict]:
 
 
 def _archives() -> list[dict]:
-    unsafe = [("../../Up/001.wav", wav()), ("/top/./Up//002.wav", wav()), ("..", b"x"), ("Dir/", b"")]
+    unsafe = [("../../Up/001.wav", wav()), ("/top/./Up//002.wav", wav())]
+    unsafe += [("..", b"x"), ("Dir/", b"")]
     repeated = [("Twice/001.wav", b"old"), ("./Twice/001.wav", wav()), ("in.zip", zipped(TREE))]
     changed = {**TREE, "A/001.wav": wav(b"\2\0" * 8), "New/001.wav": wav(), "Empty/a": b""}
     del changed["A/notes.txt"]
@@ -117,7 +120,8 @@ def _archives() -> list[dict]:
 
 def _manifest_rows(random: Random) -> list[dict]:
     ids = count(-5, 3)
-    spellings = ["data/raw/chapters/{}", CHAPTERS + "//{}", "../../../srv/lab/./data/raw/chapters/{}/"]
+    roundabout = "../../../srv/lab/./data/raw/chapters/{}/"
+    spellings = ["data/raw/chapters/{}", CHAPTERS + "//{}", roundabout]
     rows = [
         listed(
             next(ids),
@@ -133,7 +137,8 @@ def _manifest_rows(random: Random) -> list[dict]:
     ]
     same = {"clip_id": "same", "reciter": "A"}
     rows += [listed(next(ids), OUTSIDE, f"{OUTSIDE}/A/001.wav", **same) for _ in range(28)]
-    for path in [None, "", "/", "..", "a\\..\\b", "/srv/lab2", "data/raw/verses/hot_voice/001001.wav"]:
+    stereo_verse = "data/raw/verses/hot_voice/001001.wav"
+    for path in [None, "", "/", "..", "a\\..\\b", "/srv/lab2", stereo_verse]:
         rows += [listed(next(ids), root, path, clip_id="a") for root in (VERSES, "/not a corpus")]
     return rows + [listed(next(ids), f"{RAW}/no_zip", None, sample_rate=None)]
 
@@ -148,6 +153,7 @@ def _manifest_files() -> list[dict]:
     numbers = [f"a,{path},A,{text},{text},1,16000" for text in wholes]
     numbers += [f"a,{path},A,1,1,{text},16000" for text in decimals]
     numbers += [f"a,{path},A,1,1,1,{text}" for text in rates]
+    long_name = "long, " * 40_000 + '""' * 20_000
     texts = [
         "",
         "\ufeff\n\r\n",
@@ -156,16 +162,21 @@ def _manifest_files() -> list[dict]:
         "\n".join([header, *numbers]),
         f'{header}\n"",,"",,,,1\nNA,null," a,""b""\r\n\n\\",,,,2\n5" tape,"a"b"c,x\ry,,,,3',
         f'{header}\n{good},long\nshort\n \n""\n{good}\na,"never closed\n{good}\n',
-        f'\ufeff"sample_rate",path,x,path,ayah,surah,reciter,clip_id,duration_s\n16000,{path},,b,2,1,R,c,"7',
+        '\ufeff"sample_rate",path,x,path,ayah,surah,reciter,clip_id,duration_s\n'
+        f'16000,{path},,b,2,1,R,c,"7',
         f"path,sample_rate\n{path},16000\nmissing.wav,16000\n,16000",
         f"Clip_id, path,reciter,surah,ayah,duration_s,sample_rate\n{good}\n{good}",
-        f'{header}\na,{path},"{"long, " * 40_000}{chr(34) * 40_000}",1,1,1,16000\n' + f"{good}\n" * 2_100,
+        f'{header}\na,{path},"{long_name}",1,1,1,16000\n' + f"{good}\n" * 2_100,
+    ]
+    return [
+        {"csv_path": f"/in/{number}.csv", "modified_at": START, "content": text}
+        for number, text in enumerate(texts)
     ]
-    return [{"csv_path": f"/in/{n}.csv", "modified_at": START, "content": t} for n, t in enumerate(texts)]
 
 
 def _runs(random: Random) -> list[dict]:
-    folders = [None, None, "", "data/raw/fresh/", f"{RAW}/./few", OUTSIDE, f"{OUTSIDE}/sub", "nowhere"]
+    folders = [None, None, "", "data/raw/fresh/", f"{RAW}/./few", OUTSIDE]
+    folders += [f"{OUTSIDE}/sub", "nowhere"]
     options = {
         "kind": ["verse", "chapter"],
         "requested_at": [START + timedelta(minutes=m, microseconds=999_999) for m in (0, 120, 180)],

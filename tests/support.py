@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from clipyard import runtime
 from clipyard.schemas import INPUT_TABLES
+from clipyard.sinks.output import Output
 
 ANYTHING = ANY
 
@@ -33,12 +34,13 @@ def load_tables(folder) -> dict[str, list[dict]]:
 
 
 def add_rows(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It appears whole, as a running stream needs."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
     number = len(list(table.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{number}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) -> str:
@@ -49,6 +51,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) ->
     return str(folder)
 
 
+def table(output: Output, name: str) -> DataFrame:
+    """Everything ever written to an output table, read as any Spark user would."""
+    return output.spark.read.parquet(f"{output.folder}/{name}")
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
