@@ -67,12 +67,18 @@ def decode(data: bytes) -> np.ndarray:
 
 
 def pcm16_steps(samples: np.ndarray) -> np.ndarray:
-    """Samples on the 16-bit scale, rounded half to even and not yet limited to its range."""
-    return np.rint(samples.astype(np.float64) * PCM16_SCALE)
+    """Samples on the 16-bit scale, rounded half to even and not yet limited to its range.
+
+    The scale is a power of two, so this is exact in float32; an overflow is clipped anyway.
+    """
+    with np.errstate(over="ignore"):
+        scaled = samples * np.float32(PCM16_SCALE)
+    return np.rint(scaled, out=scaled)
 
 
 def to_pcm16(steps: np.ndarray) -> np.ndarray:
-    return np.clip(steps, -PCM16_SCALE, PCM16_SCALE - 1).astype("<i2")
+    pcm = np.empty(len(steps), "<i2")
+    return np.clip(steps, -PCM16_SCALE, PCM16_SCALE - 1, out=pcm, casting="unsafe")
 
 
 def encode(pcm: np.ndarray, sample_rate: int) -> bytes:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from clipyard.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, is_small, tuning
 
 _HASH_TABLE_ROW_BYTES = 32
-_MOST_UNPACKED_IDS = 100_000
 _SIEVE_BITS = 1 << 28
 _MOST_HOT_KEYS = 2_000
 _MOST_SLICES = 4_096
@@ -45,18 +44,12 @@ def _match_bitmap(rows: DataFrame, number: Column, bitmap: DataFrame, how: str)
     return rows.join(bitmap, (F.shiftright(number, 6) == F.col("_word")) & is_set, how)
 
 
-def keep_ids(
-    rows: DataFrame, wanted: DataFrame, id_column: str, n_wanted: int | None = None
-) -> DataFrame:
-    """Exactly the rows whose unique long id is in ``wanted``, of which there are ``n_wanted``.
+def keep_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Exactly the rows whose unique long id is in ``wanted``.
 
-    Ids that are not known to be few are packed into a bitmap, in which a choice among a hundred
-    million consecutive ids is still small enough to broadcast. A bitmap that is not is joined by
-    a shuffle, in which no key has over 64 rows.
+    As a bitmap, a choice among a hundred million consecutive ids is still small enough to
+    broadcast. A bitmap that is not is joined by a shuffle, in which no key has over 64 rows.
     """
-    most_ids = tuning(rows.sparkSession, BROADCAST_BYTES) // _HASH_TABLE_ROW_BYTES
-    if n_wanted is not None and n_wanted <= min(most_ids, _MOST_UNPACKED_IDS):
-        return rows.join(F.broadcast(wanted.select(id_column)), id_column, "left_semi")
     row_id = F.col(id_column)
     return _match_bitmap(rows, row_id, broadcast_if_small(_bitmap(wanted, row_id)), "left_semi")
 
@@ -96,8 +89,11 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sieve(rows, keys, key).join(keys.hint("merge"), key, "left_semi")
 
 
-def _slices_of_hot_keys(rows: DataFrame, key: Column, weight: int) -> dict[int, int]:
-    """The commonest keys and the slices each needs. Any other key has under 0.05% of the rows."""
+def hot_keys(rows: DataFrame, key: Column, weight: int = 1) -> dict[int, int]:
+    """The values of a long ``key`` that are too common for one task, and the slices each needs.
+
+    At most 2,000 are collected, which leaves no other key with more than 0.05% of the rows.
+    """
     if weight == 1 and is_small(rows):
         return {}
     slice_rows = ceil(tuning(rows.sparkSession, HOT_KEY_ROWS) / weight)
@@ -122,16 +118,16 @@ def lookup(
     that many times smaller, for rows that each pick up audio or several matches.
     """
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
-    slices = _slices_of_hot_keys(rows, key, weight)
+    slices = hot_keys(rows, key, weight)
     if not slices:
         return rows.join(table, list(on), how)
 
     listed = pa.table({"_key": list(slices), "_slices": list(slices.values())})
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    sizes = F.broadcast(rows.sparkSession.createDataFrame(listed))
     n_slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key", key).join(hot_keys, "_key", "left")
+        sized = side.withColumn("_key", key).join(sizes, "_key", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     one_slice = salted(rows, F.pmod(F.xxhash64(spread_by), n_slices))

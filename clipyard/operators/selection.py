@@ -22,7 +22,7 @@ ARRIVAL_ORDER = ("landed_at", "seq")
 
 # Several blocks per partition even out the load when blocks are hashed to partitions.
 _BLOCKS_PER_PARTITION = 4
-_MOST_NAMED_SHARDS = 10_000
+_SMALL_CHOICE = 10_000
 # A first attempt looks at this many rows per clip wanted, if the table is this many times larger.
 _LOOK_AHEAD = 3
 _WORTHWHILE_SAVING = 10
@@ -85,17 +85,18 @@ def mark_stored(clips: DataFrame, takes: DataFrame) -> DataFrame:
 def rows_of(examples: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``examples`` whose ``seq`` and ``shard`` are in ``chosen``, audio included.
 
-    A choice from few shards is also stated as a filter on ``shard``, which lets the scan skip
-    every row group of the others, so that fetching a small subset never reads the whole table.
+    A small choice is also stated as a filter on ``shard``, which lets the scan skip every row
+    group of the other shards, so that fetching a small subset never reads the whole table.
     """
-    per_shard = dict(chosen.groupBy("shard").count().take(_MOST_NAMED_SHARDS + 1))
-    if not per_shard:
+    shards = [row.shard for row in chosen.select("shard").take(_SMALL_CHOICE + 1)]
+    if not shards:
         return examples.limit(0)
-    if len(per_shard) > _MOST_NAMED_SHARDS:
+    if len(shards) > _SMALL_CHOICE:
         return keep_ids(examples, chosen, "seq")
     # One SQL text instead of ``isin``, which calls the JVM for each name. Hex needs no escapes.
-    names = ", ".join(f"CAST(X'{shard.encode().hex()}' AS STRING)" for shard in per_shard)
-    return keep_ids(examples.where(f"shard IN ({names})"), chosen, "seq", sum(per_shard.values()))
+    names = ", ".join(f"CAST(X'{shard.encode().hex()}' AS STRING)" for shard in sorted(set(shards)))
+    in_those_shards = examples.where(f"shard IN ({names})")
+    return in_those_shards.join(F.broadcast(chosen.select("seq")), "seq", "left_semi")
 
 
 def draw_subset(

@@ -62,10 +62,10 @@ def _select_and_publish(
 
     def candidates_of(rows: DataFrame) -> DataFrame:
         valid = clips.valid_clips(rows, settings).drop("split", "landed_at", "n_samples")
-        return clips.label_clips(valid, settings).select("seq", "shard", "slug", *MANIFEST_COLUMNS)
+        labelled = clips.label_clips(valid, settings).withColumn("root", F.lit(root))
+        return labelled.select("root", "seq", "shard", "slug", *MANIFEST_COLUMNS)
 
-    subset = selection.draw_subset(examples, candidates_of, settings)
-    chosen = subset.withColumn("root", F.lit(root))
+    chosen = selection.draw_subset(examples, candidates_of, settings)
 
     def record_if_passed() -> guards.GuardResult:
         guard = guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters)

@@ -6,13 +6,17 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     # A 30 s clip is 2 MB of floats, so the default of 4,096 rows per batch would need gigabytes.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    # Smaller batches let the JVM and a Python worker work on audio at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Recording the call site of every Column operation doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and multi-step jobs come back to the same generated code after hundreds of others.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One listing task for each manifest folder costs far more to schedule than to run.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Lets Spark drop checkpoints that are no longer in use; a stream makes some for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -25,4 +29,11 @@ def builder(name: str = "clipyard") -> SparkSession.Builder:
 def local_builder(cores: int | None = None) -> SparkSession.Builder:
     """A builder for one machine, with one shuffle partition for each core."""
     cores = cores or os.cpu_count()
-    return builder().master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+    return (
+        builder()
+        .master(f"local[{cores}]")
+        .config("spark.sql.shuffle.partitions", cores)
+        # Under gigabytes of audio, loopback TCP to the Python workers can stall on some kernels.
+        .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
+        .config("spark.python.unix.domain.socket.dir", "/tmp")
+    )

@@ -1,11 +1,12 @@
 """The published CSV manifests of an output folder, one for each corpus root."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.errors import ManifestError
 from clipyard.functions import paths
-from clipyard.operators.joins import lookup
+from clipyard.operators.joins import hot_keys, lookup
 from clipyard.operators.manifests import conform
 from clipyard.runtime import parallelism
 from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
@@ -20,14 +21,14 @@ def corpus_folder(root: Column) -> Column:
 
 
 def single_root(spark: SparkSession, root: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(root).alias("root"))
+    return spark.createDataFrame(pa.table({"root": [root]}))
 
 
 class ManifestStore:
     """A manifest is the folder ``manifests/commit=<n>/corpus=<name>`` with the highest ``n``.
 
     Its part files each have a header, and in the order of their names they hold the rows in
-    order. Most manifests are one file; a very large one is written by as many tasks as it needs.
+    order. A manifest is one file, unless it is so large that several tasks have to write it.
     """
 
     def __init__(self, output: Output):
@@ -43,8 +44,8 @@ class ManifestStore:
         sortable = conformed.select(
             *MANIFEST_COLUMNS, corpus_folder(F.col("root")).alias("corpus"), order.alias("_order")
         )
-        ranges = sortable.repartitionByRange(parallelism(rows.sparkSession), "corpus", "_order")
-        self._table.append(ranges.sortWithinPartitions("corpus", "_order"), ["corpus"])
+        in_order = _deal_out(sortable).sortWithinPartitions("corpus", "_order")
+        self._table.append(in_order, ["corpus"])
 
     def read(self, roots: DataFrame) -> DataFrame:
         """The rows of the given roots' manifests, with ``root`` and ``record_no``."""
@@ -60,8 +61,7 @@ class ManifestStore:
 
     def read_one(self, root: str) -> DataFrame:
         """Like ``read``, but opens only the files of one root."""
-        records = number_records(self._records_of(root), "corpus")
-        return records.select(F.lit(root).alias("root"), "record_no", *MANIFEST_COLUMNS)
+        return number_records(self._records_of(root).withColumn("root", F.lit(root)), "root")
 
     def count_one(self, root: str) -> int:
         return self._records_of(root).count() if self._table.commits() else 0
@@ -70,5 +70,14 @@ class ManifestStore:
         return self._table.replaced("corpus", F.col("corpus") == corpus_folder(F.lit(root)))
 
 
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """Give each manifest to one task, but cut the largest into consecutive ranges of rows."""
+    tasks, key = parallelism(rows.sparkSession), F.xxhash64("corpus")
+    largest = list(hot_keys(rows, key))
+    if not largest:
+        return rows.repartition(tasks, "corpus")
+    return rows.repartitionByRange(tasks, "corpus", F.when(key.isin(largest), F.col("_order")))
+
+
 def _with_folder(roots: DataFrame) -> DataFrame:
     return roots.select("root").distinct().withColumn("corpus", corpus_folder(F.col("root")))

@@ -1,8 +1,6 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``: one file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from clipyard import folders
 from clipyard.schemas import INPUT_TABLES
@@ -16,16 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
-def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
-
-
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 10_000
 ) -> DataFrame:
-    """A table as a stream of its files, oldest first. Files added later are picked up too."""
+    """A table as a stream of its files, oldest first. Files added later are picked up too.
+
+    Without ``files_per_batch``, one batch takes all the files that are there.
+    """
     # A stream needs a folder or a pattern, so a single file is named by a pattern.
     is_file = folders.is_file(spark, f"{data_dir}/{name}.parquet")
     path = f"{folders.literal(data_dir)}/{'{' + name + '}' if is_file else name}.parquet"
-    reader = stream_reader(spark, INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

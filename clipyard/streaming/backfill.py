@@ -1,0 +1,48 @@
+"""Feeding a stored clip table to a streaming job in the order in which its shards landed."""
+
+from itertools import pairwise
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.runtime import estimated_bytes
+from clipyard.sources.tables import read_table, stream_table
+from clipyard.streaming.job import StreamJob
+
+_WAVE_BYTES = 4 << 40
+_FEWEST_WAVES = 2
+
+
+def _wave_ends(job: StreamJob, examples: DataFrame, waves: int | None) -> list[int]:
+    """The landing times, in microseconds, that cut the table into waves of similar size.
+
+    They are stored with the job's output, because a restart must cut at the same places.
+    """
+    stored = job.output.table(f"checkpoints/{job.name}-waves", "ends array<bigint>")
+    if not stored.commits():
+        waves = waves or max(ceil(estimated_bytes(examples) / _WAVE_BYTES), _FEWEST_WAVES)
+        shares = [wave / waves for wave in range(1, waves + 1)]
+        ends = F.percentile_approx(F.unix_micros("landed_at"), shares)
+        stored.append(examples.agg(ends.alias("ends")))
+    return sorted(set(stored.latest().first().ends or []))[:-1]
+
+
+def backfill(job: StreamJob, data_dir: str, waves: int | None = None) -> None:
+    """Stream the clip table through ``job`` in ascending ``landed_at``, resuming if interrupted.
+
+    A file stream goes by the age of files, which says nothing about a table that was copied. So
+    the table is streamed in consecutive waves of landing time, each as one micro-batch whose rows
+    the job puts in order. Nothing is copied, and Parquet statistics skip other waves' shards.
+    """
+    spark, landed_at = job.output.spark, F.col("landed_at")
+    ends = _wave_ends(job, read_table(spark, data_dir, "clip_examples"), waves)
+    for number, (start, end) in enumerate(pairwise([None, *ends, None])):
+        if job.is_finished():
+            break
+        wave = stream_table(spark, data_dir, "clip_examples", files_per_batch=None)
+        if start is not None:
+            wave = wave.where(landed_at > F.timestamp_micros(F.lit(start)))
+        if end is not None:
+            wave = wave.where(landed_at <= F.timestamp_micros(F.lit(end)))
+        job.catch_up(wave, feed=f"wave{number}")

@@ -1,6 +1,6 @@
 """Clip ingestion for shards that keep arriving.
 
-The jobs take a stream of flat clips, such as ``flatten_examples(stream_table(...))``.
+The jobs take any stream with the schema of the clip table, such as ``stream_table`` gives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,15 @@ from clipyard.schemas import MANIFEST
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.audio import WavTable, store_absent
 from clipyard.sinks.output import Output, Table
-from clipyard.sources.tables import read_table, stream_table
+from clipyard.sources.tables import stream_table
+from clipyard.streaming.backfill import backfill
 from clipyard.streaming.job import StreamJob
 
 
+def _checked(examples: DataFrame, settings: Settings) -> DataFrame:
+    return clips.checked_clips(clips.flatten_examples(examples), settings)
+
+
 class ClipIngestStream(StreamJob):
     """Stores each path's first arrival as a WAV and appends every valid clip to a manifest."""
 
@@ -27,7 +32,7 @@ class ClipIngestStream(StreamJob):
         return output.table("verse_manifest", f"seq bigint, {MANIFEST}, stored boolean")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clips.checked_clips(stream, self.settings)
+        return _checked(stream, self.settings)
 
     def process(self, batch: DataFrame, output: Output) -> None:
         labelled = checkpoint(clips.label_clips(batch, self.settings))
@@ -58,7 +63,7 @@ class QuotaStream(StreamJob):
         return output.table(f"{self.name}_clips", self.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = clips.checked_clips(stream, self.settings).where(clips.is_ok())
+        valid = _checked(stream, self.settings).where(clips.is_ok())
         return valid.select("seq", "landed_at", "shard", "slug")
 
     def _within_quota(self, batch: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ class BalancedSubsetStream(StreamJob):
         return output.table(self.name, "seq bigint, slug string, position bigint, reciter string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = clips.checked_clips(stream, self.settings).where(clips.is_ok())
+        valid = _checked(stream, self.settings).where(clips.is_ok())
         return valid.select("seq", "slug", "reciter")
 
     def process(self, batch: DataFrame, output: Output) -> None:
@@ -145,7 +150,7 @@ class DailyCountStream(StreamJob):
         return output.table(self.name, f"landed_day string, {counts}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        checked = clips.checked_clips(stream, self.settings)
+        checked = _checked(stream, self.settings)
         return checked.groupBy(utc_day(F.col("landed_at")).alias("landed_day"), "slug").agg(
             F.count_if(clips.is_ok()).alias("n_valid"),
             F.count_if(F.col("status") == clips.WRONG_RATE).alias("n_wrong_rate"),
@@ -174,14 +179,6 @@ class DailyCountStream(StreamJob):
         return self._days(self.output).upserted("landed_day")
 
 
-def _flat_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clips.flatten_examples(read_table(spark, data_dir, "clip_examples"))
-
-
-def _without_audio(flat_clips: DataFrame) -> DataFrame:
-    return flat_clips.drop("samples", "source_path", "duration_s")
-
-
 def stream_ingest_clips(
     spark: SparkSession,
     data_dir: str,
@@ -191,7 +188,7 @@ def stream_ingest_clips(
 ) -> DataFrame:
     """Ingest the clip table in order of arrival, storing and listing each clip exactly once."""
     job = ClipIngestStream(Output.at(spark, output_dir), settings)
-    job.replay(_flat_clips(spark, data_dir), F.unix_micros("landed_at"), waves)
+    backfill(job, data_dir, waves)
     return job.result()
 
 
@@ -204,7 +201,7 @@ def stream_cap_per_reciter(
 ) -> DataFrame:
     """Hold each reciter to the cap across a whole stream; the earliest arrivals get the places."""
     job = QuotaStream(Output.at(spark, output_dir), settings)
-    job.replay(_without_audio(_flat_clips(spark, data_dir)), F.unix_micros("landed_at"), waves)
+    backfill(job, data_dir, waves)
     return job.result()
 
 
@@ -217,7 +214,7 @@ def stream_take_target(
 ) -> DataFrame:
     """Take capped clips as they arrive, stop at the target and apply the guards."""
     job = TargetStream(Output.at(spark, output_dir), settings)
-    job.replay(_without_audio(_flat_clips(spark, data_dir)), F.unix_micros("landed_at"), waves)
+    backfill(job, data_dir, waves)
     return job.result()
 
 
@@ -226,18 +223,17 @@ def stream_balanced_subset(
 ) -> DataFrame:
     """Keep the seeded balanced subset current, so that a late shard has as good a chance as any."""
     job = BalancedSubsetStream(Output.at(spark, output_dir), settings)
-    job.catch_up(clips.flatten_examples(stream_table(spark, data_dir, "clip_examples")))
+    job.catch_up(stream_table(spark, data_dir, "clip_examples"))
     return job.result()
 
 
 def stream_ingest_counters(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    waves: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep daily counts of valid and rejected clips and of reciters, reading in source order."""
+    """Keep daily counts of valid and rejected clips and of reciters, however late a shard is.
+
+    The table is read as it is stored, so a batch can add to any earlier day.
+    """
     job = DailyCountStream(Output.at(spark, output_dir), settings)
-    job.replay(_without_audio(_flat_clips(spark, data_dir)), F.col("seq"), waves)
+    job.catch_up(stream_table(spark, data_dir, "clip_examples"))
     return job.result()

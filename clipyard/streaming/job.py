@@ -1,20 +1,13 @@
-"""What all streaming jobs share: exactly-once output, and replaying a table in a given order."""
+"""What all streaming jobs share: exactly-once output to the tables of an output folder."""
 
 from abc import ABC, abstractmethod
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard import folders
-from clipyard.runtime import estimated_bytes
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.tables import stream_reader
 
-_WAVE_BYTES = 1 << 40
-_FEWEST_WAVES, _MOST_WAVES = 2, 100
 _POLL_SECONDS = 2
 
 
@@ -50,51 +43,29 @@ class StreamJob(ABC):
         """Whether no further input could change the result."""
         return False
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the query, with the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, feed: str = "live", **trigger) -> StreamingQuery:
+        """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given.
+
+        A job may be fed by several streams one after another. Each ``feed`` has its own checkpoint.
+        """
+        query_name = f"{self.name}-{feed}"
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, self.output.for_batch(f"{self.name}-{batch_id}"))
+            self.process(batch, self.output.for_batch(f"{query_name}-{batch_id}"))
 
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output.folder}/checkpoints/{self.name}")
-            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.output.folder}/checkpoints/{query_name}")
             .foreachBatch(write_batch)
-            .start()
         )
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, feed: str = "live") -> None:
         """Process what the stream holds now, or as much of it as finishes the job, and stop."""
-        query = self.start(stream, availableNow=True)
+        query = self.start(stream, feed, availableNow=True)
         try:
             while not query.awaitTermination(_POLL_SECONDS) and not self.is_finished():
                 continue
         finally:
             query.stop()
-
-    def replay(self, table: DataFrame, order: Column, waves: int | None = None) -> None:
-        """Feed a stored table to the job in ascending ``order``, a number, as if it were arriving.
-
-        A file stream takes files as they are, so the rows are first filed into consecutive waves,
-        without a shuffle. Each wave is then let in by a restart of the query. Rows that tie stay
-        in one wave, and putting them in order inside a batch is up to the job. By default there is
-        a wave for each terabyte.
-        """
-        staged = self.output.table(f"replay/{self.name}", table.withColumn("wave", F.lit(0)).schema)
-        if not staged.commits():
-            by_size = ceil(estimated_bytes(table) / _WAVE_BYTES)
-            waves = waves or min(max(by_size, _FEWEST_WAVES), _MOST_WAVES)
-            shares = [wave / waves for wave in range(1, waves + 1)]
-            ends = table.agg(F.percentile_approx(order, shares)).first()[0] or []
-            wave = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
-            staged.append(table.withColumn("wave", wave), ["wave"])
-        folder = staged.commits()[0]
-        arrived = []
-        for name in sorted(folders.matches(table.sparkSession, folder, "wave=*"), key=len):
-            if self.is_finished():
-                break
-            arrived.append(name)
-            pattern = f"{folders.literal(folder)}/{{{','.join(arrived)}}}"
-            self.catch_up(stream_reader(table.sparkSession, table.schema).parquet(pattern))

@@ -12,7 +12,7 @@ from tests.support import LARGE_TABLE_PLANS, session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     active = (
-        session.builder("clipyard-tests")
+        session.local_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -63,12 +63,11 @@ def test_a_published_manifest_is_plain_csv(spark, output, tmp_path):
         listed(1, "/r", "a.wav", reciter=reciter),
     ]
     ManifestStore(output).publish(manifest(spark, rows), F.col("row_id"))
-    records = []
-    for part in sorted(tmp_path.glob("out/manifests/commit=*/corpus=r-*/*.csv")):
-        with part.open(newline="") as file:
-            header, *lines = csv.reader(file)
-        assert header == list(MANIFEST_COLUMNS)
-        records += [line[:5] + line[6:] for line in lines]
+    (only_file,) = tmp_path.glob("out/manifests/commit=*/corpus=r-*/*.csv")
+    with only_file.open(newline="") as file:
+        header, *records = csv.reader(file)
+    assert header == list(MANIFEST_COLUMNS)
+    assert [float(record.pop(5)) for record in records] == [0.0005, 0.0005]
     assert records == [
         ["clip_1", "a.wav", reciter, "1", "", "16000"],
         ["clip_2", "b.wav", "", "", "", "16000"],
