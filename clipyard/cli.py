@@ -2,41 +2,53 @@
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clipyard import session
 from clipyard.errors import AuditError, GuardError, ManifestError
 from clipyard.jobs import JOBS, run_job
 from clipyard.plans import clip_ingest, folder_ingest
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
+from clipyard.sources.shards import read_shards
 from clipyard.sources.tables import read_table
 
 
 def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Build a balanced corpus of WAV files from the clip table."""
-    examples = read_table(spark, arguments.data_dir, "clip_examples")
+    if arguments.shards:
+        examples = read_shards(spark, arguments.shards)
+    else:
+        examples = read_table(spark, arguments.data_dir, "clip_examples")
     output = Output.at(spark, arguments.output_dir)
     run = clip_ingest.ingest_subset(examples, output, settings)
     run.guard.require()
-    return f"{run.clips.count()} clips in {output.folder}, {run.written.count()} new files"
+    return _published(run.clips, settings.verse_root, output)
 
 
 def _chapters(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Unpack a zip into a folder if it has no audio yet, then publish and audit its manifest."""
+    root = settings.absolute(arguments.root or settings.chapter_dir)
     manifest = folder_ingest.ingest_folder(
         spark,
-        arguments.root or settings.chapter_dir,
+        root,
         arguments.output_dir,
         settings,
         arguments.archive,
         arguments.dataset_slug,
+        finish=arguments.finish,
     )
-    return f"{manifest.count()} clips listed in {arguments.output_dir}"
+    return _published(manifest, root, Output.at(spark, arguments.output_dir))
+
+
+def _published(clips: DataFrame, root: str, output: Output) -> str:
+    return f"{clips.count()} clips listed in {ManifestStore(output).location(root)}"
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -83,17 +95,20 @@ def _parser() -> argparse.ArgumentParser:
     # Commands on real files take relative paths from the current directory, as a shell does.
     from_here = replace(DEFAULTS, base_dir=os.getcwd())
     verses = command("verses", _verses, DEFAULTS)
+    source = verses.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder that holds clip_examples.parquet")
+    source.add_argument("--shards", help="folder of <split>-*.parquet files without ids")
     chapters = command("chapters", _chapters, from_here)
     chapters.add_argument("root", nargs="?", help="folder of the corpus (default: --chapter-dir)")
     chapters.add_argument("--archive", help="zip to unpack (default: the newest in ROOT/_zip)")
     chapters.add_argument("--dataset-slug", help="name of the source, for the provenance record")
+    chapters.add_argument("--finish", action="store_true", help="complete a half-unpacked tree")
     verify = command("verify", _verify, from_here)
     verify.add_argument("manifest", help="a CSV file, or a folder of its parts")
     as_written = argparse.RawDescriptionHelpFormatter
     run = command("run", _run, DEFAULTS, epilog=_job_list(), formatter_class=as_written)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    for reading in (verses, run):
-        reading.add_argument("--data-dir", required=True, help="folder of the input tables")
+    run.add_argument("--data-dir", required=True, help="folder of the input tables")
     for writing in (verses, chapters, run):
         writing.add_argument("--output-dir", required=True, help="folder to publish to")
     return parser
@@ -102,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     settings = Settings(*[getattr(arguments, field.name) for field in fields(Settings)])
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clipyard").setLevel(logging.INFO)
     builder = session.local_builder(arguments.local) if arguments.local else session.builder()
     try:
         print(arguments.action(builder.getOrCreate(), arguments, settings))

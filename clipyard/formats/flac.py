@@ -39,6 +39,12 @@ class _Bits:
         value = self.unsigned(width)
         return value - (2 * value & 1 << width)
 
+    def signed_run(self, width: int, count: int) -> list[int]:
+        digits = np.frombuffer(self.digits, np.uint8, width * count, self.position) & 1
+        self.position += width * count
+        values = digits.reshape(count, width) @ (1 << np.arange(width)[::-1])
+        return (values - (2 * values & 1 << width)).tolist()
+
     def unary(self) -> int:
         start, self.position = self.position, self.digits.index(b"1", self.position) + 1
         return self.position - start - 1
@@ -95,15 +101,15 @@ def _channel(bits: _Bits, size: int, depth: int) -> np.ndarray:
     if kind == 0:
         samples = [bits.signed(depth)] * size
     elif kind == 1:
-        samples = [bits.signed(depth) for _ in range(size)]
+        samples = bits.signed_run(depth, size)
     elif 8 <= kind <= 12 or 32 <= kind < 64:
         order = kind - 8 if kind < 32 else kind - 31
-        samples = [bits.signed(depth) for _ in range(order)]
+        samples = bits.signed_run(depth, order)
         if kind < 32:
             shift, weights = 0, _FIXED_PREDICTORS[order]
         else:
             precision, shift = bits.unsigned(4) + 1, bits.signed(5)
-            weights = [bits.signed(precision) for _ in range(order)]
+            weights = bits.signed_run(precision, order)
         for residual in _residuals(bits, size, order):
             samples.append(residual + (sum(map(mul, weights, reversed(samples))) >> shift))
             if abs(samples[-1]) >> depth:
@@ -119,8 +125,7 @@ def _residuals(bits: _Bits, size: int, order: int):
         count = size // partitions - (0 if partition else order)
         low_bits = bits.unsigned(parameter_bits)
         if low_bits == (1 << parameter_bits) - 1:
-            width = bits.unsigned(5)
-            yield from (bits.signed(width) for _ in range(count))
+            yield from bits.signed_run(bits.unsigned(5), count)
         else:
             for _ in range(count):
                 folded = bits.unary() << low_bits | bits.unsigned(low_bits)

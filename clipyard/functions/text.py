@@ -88,5 +88,6 @@ def slugify(name: Column) -> Column:
     one without any Latin letter or digit, becomes ``unknown``.
     """
     folded = fold_to_ascii(F.coalesce(name, F.lit("")))
-    words = F.btrim(F.regexp_replace(folded, "[^A-Za-z0-9]+", "_"), F.lit("_"))
+    # The JVM matches this named class several times faster than the same class written as ranges.
+    words = F.btrim(F.regexp_replace(folded, r"\P{Alnum}++", "_"), F.lit("_"))
     return F.regexp_replace(F.lower(words), "^$", UNKNOWN_SLUG)

@@ -56,15 +56,14 @@ def type_records(records: DataFrame) -> DataFrame:
 
     Empty fields become null, except that an empty reciter is a name like any other.
     """
-    numbers = {
-        "sample_rate": csv_text.whole_number(F.col("sample_rate")),
-        "surah": csv_text.whole_number(F.col("surah")),
-        "ayah": csv_text.whole_number(F.col("ayah")),
-        "duration_s": csv_text.decimal_number(F.col("duration_s")),
-    }
+    readers = dict.fromkeys(("sample_rate", "surah", "ayah"), csv_text.whole_number)
+    readers["duration_s"] = csv_text.decimal_number
+    parsed = records.withColumns({f"_{name}": read(F.col(name)) for name, read in readers.items()})
+    numbers = {name: F.col(f"_{name}") for name in readers}
     fault = F.when(~F.col("fits_header"), "field_count")
     for name, number in numbers.items():
         is_expected = F.col(name).isNotNull() if name == "sample_rate" else F.col(name) != ""
         fault = fault.when(is_expected & number.isNull(), f"bad_{name}")
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in ("clip_id", "path")}
-    return records.withColumns({"fault": fault, **numbers, **texts}).drop("fits_header")
+    typed = parsed.withColumns({"fault": fault, **numbers, **texts})
+    return typed.select(*records.columns, "fault").drop("fits_header")

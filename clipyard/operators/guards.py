@@ -32,11 +32,14 @@ class GuardResult:
     def passed(self) -> bool:
         return self.outcome == OK
 
+    @property
+    def complaint(self) -> str:
+        return f"{_COMPLAINTS[self.outcome]} ({self.n_clips} clips, {self.n_reciters} reciters)"
+
     def require(self) -> None:
         """Raise ``GuardError`` unless the corpus may be published."""
         if not self.passed:
-            counts = f"{self.n_clips} clips, {self.n_reciters} reciters"
-            raise GuardError(f"{_COMPLAINTS[self.outcome]} ({counts})")
+            raise GuardError(self.complaint)
 
 
 def check_verses(clips: DataFrame, least_clips: int, least_reciters: int) -> GuardResult:

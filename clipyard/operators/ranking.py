@@ -33,7 +33,8 @@ def _totals_before(blocked: DataFrame, amounts: Sequence[Column]) -> list[list[i
 
 
 def _for_block(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_block]")
+    """``values[block]``. As one text, thousands of values cost the planner no more than one."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")[F.col("_block")]
 
 
 def running_totals(

@@ -1,5 +1,6 @@
 """Turning the clip table into a verse corpus: WAV audio, a manifest, provenance and an audit."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from clipyard.sources.mount import Mount
 from clipyard.sources.stores import FolderStore
 from clipyard.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _SELECTION = f"root string, seq bigint, position bigint, {MANIFEST}"
 
 
@@ -43,7 +46,9 @@ def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFA
     store = FolderStore(Mount(output.folder, settings.base_dir))
     manifests = ManifestStore(output)
     if manifests.count_one(root) >= max(settings.target_clips, 1):
-        earlier = output.table("selections", _SELECTION).replaced("root", F.col("root") == root)
+        log.info("the manifest of %s already meets the target and is only audited", root)
+        selections = output.table("selections", _SELECTION).replaced("root")
+        earlier = selections.where(F.col("root") == root)
         run = SubsetRun(earlier, earlier.select("path").limit(0), guards.GuardResult(guards.OK))
         published = manifests.read_one(root).withColumnRenamed("record_no", "row_id")
     else:
@@ -55,6 +60,15 @@ def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFA
     return run
 
 
+def _publish_if_passed(
+    rows: DataFrame, order: str, guard: guards.GuardResult, output: Output
+) -> None:
+    if guard.passed:
+        ManifestStore(output).publish(rows, F.col(order))
+    else:
+        log.warning("no manifest is published in %s: %s", output.folder, guard.complaint)
+
+
 def _select_and_publish(
     examples: DataFrame, store: FolderStore, output: Output, settings: Settings
 ) -> SubsetRun:
@@ -81,8 +95,7 @@ def _select_and_publish(
         spark, lambda: store_absent(flat, takes, store, settings), record_if_passed
     )
     # The manifest comes last because a rerun takes it as proof that everything else is there.
-    if guard.passed:
-        ManifestStore(output).publish(chosen, F.col("position"))
+    _publish_if_passed(chosen, "position", guard, output)
     return SubsetRun(chosen, written.select("path"), guard)
 
 
@@ -136,9 +149,7 @@ def _store_whole_split(
         lambda: guards.check_verses(valid, 1, least_reciters),
         lambda: output.quarantine("clips", clips.rejected_clips(labelled)),
     )
-    if guard.passed:
-        in_root = valid.withColumn("root", F.lit(settings.verse_root))
-        ManifestStore(output).publish(in_root, F.col("seq"))
+    _publish_if_passed(valid.withColumn("root", F.lit(settings.verse_root)), "seq", guard, output)
     return valid, takes, written
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clipyard.formats import zips
 from clipyard.functions import paths
-from clipyard.operators import archives, audit, guards, trees
+from clipyard.operators import archives, audit, guards, runs, trees
 from clipyard.plans import chapter_steps as steps
 from clipyard.runtime import checkpoint, together
 from clipyard.settings import DEFAULTS, Settings
@@ -42,13 +42,14 @@ def verify_manifest(
     return audit.require_passed(audit.audit_sample(rows, FolderStore(mount), settings))
 
 
-def _plan(requests: DataFrame, files: DataFrame) -> DataFrame:
+def _plan(requests: DataFrame, files: DataFrame, finish: bool) -> DataFrame:
     """Each root's ``action`` and ``archive_path``: the one given, or else its newest download."""
     path = F.col("path")
     in_downloads = path == F.concat_ws("/", "root", F.lit(DOWNLOADS_FOLDER), paths.file_name(path))
     downloads = archives.newest_zips(files.where(in_downloads))
     action = (
         F.when(F.col("is_complete"), steps.AUDIT_ONLY)
+        .when(F.col("archive_path").isNotNull() & F.lit(finish), steps.EXTRACT)
         .when(F.col("has_audio"), steps.REUSE_TREE)
         .when(F.col("archive_path").isNull(), steps.NO_ZIP)
         .otherwise(steps.EXTRACT)
@@ -58,7 +59,7 @@ def _plan(requests: DataFrame, files: DataFrame) -> DataFrame:
         requests.join(newest, "root", "left")
         .join(trees.roots_with_audio(files).withColumn("has_audio", F.lit(True)), "root", "left")
         .withColumn("archive_path", F.coalesce("archive_path", "newest"))
-        .select("root", "archive_path", "manifest_rows", action.alias("action"))
+        .select("root", "archive_path", action.alias("action"))
     )
 
 
@@ -74,51 +75,58 @@ def _extract(chosen: DataFrame, store: FolderStore, output: Output) -> DataFrame
     return damaged
 
 
+def _report(plan: DataFrame, damaged: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
+    outcome = (
+        F.when(F.col("action") == steps.AUDIT_ONLY, guards.OK)
+        .when(F.col("damaged"), guards.BAD_ARCHIVE)
+        .otherwise(guards.chapter_outcome(settings))
+    )
+    return (
+        plan.join(guards.count_chapters(rows), "root", "left")
+        .join(damaged.select("root", F.lit(True).alias("damaged")), "root", "left")
+        .fillna(0)
+        .select("root", "action", "n_clips", "n_reciters", outcome.alias("outcome"))
+    )
+
+
 def ingest_folders(
     requests: DataFrame,
     output: Output,
     settings: Settings = DEFAULTS,
     mount: Mount = LOCAL,
     dataset_slug: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Unpack, list, publish and audit each ``root`` of ``requests``, skipping what is done already.
 
-    A null ``archive_path`` stands for the newest zip in the root's ``_zip`` folder. Returns each
-    root's ``action``, its ``n_clips`` and ``n_reciters`` and the guards' ``outcome``.
+    A null ``archive_path`` stands for the newest zip in the root's ``_zip`` folder. A tree with any
+    audio counts as unpacked; after an interrupted run, pass ``finish`` to add the files it lacks.
+    Returns each root's ``action``, its ``n_clips`` and ``n_reciters`` and the guards' ``outcome``.
     """
     store, manifests = FolderStore(mount), ManifestStore(output)
-    is_complete = F.col("manifest_rows") >= settings.complete_chapter_rows
+    is_complete = (F.col("manifest_rows") >= settings.complete_chapter_rows) & F.lit(not finish)
     counted = requests.join(manifests.counts(requests), "root")
     counted = checkpoint(counted.withColumn("is_complete", is_complete))
     old_files = scan_trees(counted.where(~F.col("is_complete")), mount)
-    plan = _plan(counted, old_files)
+    plan = _plan(counted, old_files, finish)
 
     extracted = plan.where(F.col("action") == steps.EXTRACT)
     damaged = _extract(extracted, store, output)
-    # A root is unpacked only if it had no audio, so no audio file is listed twice.
-    files = trees.audio_files(old_files.union(scan_trees(extracted, mount))).select("root", "path")
-    manifest = steps.guard_manifests(trees.classify_files(store.read(files)), output, settings)
+    files = old_files.union(scan_trees(extracted, mount)).select("root", "path").distinct()
+    classified = trees.classify_files(store.read(trees.audio_files(files)))
+    manifest = steps.guard_manifests(classified, output, settings)
+
     complete_rows = manifests.read(counted.where("is_complete")).drop("record_no")
     candidates = steps.audit_candidates(steps.passed(manifest).drop("outcome").union(complete_rows))
+    uncredited = runs.without_attribution(steps.passed_roots(manifest), old_files)
     together(
         output.spark,
-        lambda: steps.record_origin(steps.passed_roots(manifest), output, settings, dataset_slug),
+        lambda: steps.record_origin(uncredited, output, settings, dataset_slug),
         lambda: output.save("audits", audit.audit_sample(candidates, store, settings)),
     )
+    # The manifest comes last because a rerun takes it as proof that everything else is there.
     steps.publish(manifest, output)
-
-    outcome = (
-        F.when(F.col("action") == steps.AUDIT_ONLY, guards.OK)
-        .when(F.col("damaged"), guards.BAD_ARCHIVE)
-        .otherwise(guards.chapter_outcome(settings))
-    )
-    sizes = guards.count_chapters(manifest.drop("outcome").union(complete_rows))
-    return (
-        plan.join(sizes, "root", "left")
-        .join(damaged.select("root", F.lit(True).alias("damaged")), "root", "left")
-        .fillna(0)
-        .select("root", "action", "n_clips", "n_reciters", outcome.alias("outcome"))
-    )
+    return _report(plan, damaged, manifest.drop("outcome").union(complete_rows), settings)
 
 
 def ingest_folder(
@@ -129,6 +137,7 @@ def ingest_folder(
     archive_path: str | None = None,
     dataset_slug: str | None = None,
     mount: Mount = LOCAL,
+    finish: bool = False,
 ) -> DataFrame:
     """Ingest one chapter corpus in place and return its manifest.
 
@@ -141,7 +150,7 @@ def ingest_folder(
         raise FileNotFoundError(f"the archive {archive} does not exist")
     output = Output.at(spark, output_dir)
     request = single_root(spark, root).withColumn("archive_path", F.lit(archive).cast("string"))
-    report = ingest_folders(request, output, settings, mount, dataset_slug).first()
+    report = ingest_folders(request, output, settings, mount, dataset_slug, finish).first()
     guards.GuardResult(report.outcome, report.n_clips, report.n_reciters).require()
     audit.require_passed(output.table("audits", audit.SAMPLE_VERDICTS).latest())
     return ManifestStore(output).read_one(root)

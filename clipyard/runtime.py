@@ -21,7 +21,7 @@ TUNING_DEFAULTS = {
     BROADCAST_BYTES: 128 << 20,
     HOT_KEY_ROWS: 25_000,
     SALTED_TOP_ROWS: 1_000,
-    SMALL_INPUT_BYTES: 4 << 20,
+    SMALL_INPUT_BYTES: 2 << 20,
 }
 
 
@@ -73,6 +73,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows that can vastly outnumber their input, such as a listing.
+
+    A checkpoint inherits the size estimate of its input. Parquet files tell the real size, so
+    that the files below one root are not mistaken for something small enough to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folders.literal(folder))
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -13,14 +13,14 @@ MANIFEST_TYPES = {
 MANIFEST_COLUMNS = tuple(MANIFEST_TYPES)
 MANIFEST = ", ".join(f"{name} {kind}" for name, kind in MANIFEST_TYPES.items())
 
+EXAMPLE = (
+    "audio struct<path: string, array: array<float>, sampling_rate: int>, "
+    "reciter string, duration double"
+)
 FILES = "path string, root string, size_bytes bigint, modified_at timestamp, content binary"
 
 INPUT_TABLES = {
-    "clip_examples": (
-        "seq bigint, split string, shard string, landed_at timestamp, "
-        "audio struct<path: string, array: array<float>, sampling_rate: int>, "
-        "reciter string, duration double"
-    ),
+    "clip_examples": f"seq bigint, split string, shard string, landed_at timestamp, {EXAMPLE}",
     "corpora": "root string, kind string, created_at timestamp",
     "stored_files": FILES,
     "landed_archives": FILES,

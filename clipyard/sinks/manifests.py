@@ -1,9 +1,12 @@
 """The published CSV manifests of an output folder, one for each corpus root."""
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard import folders
 from clipyard.errors import ManifestError
 from clipyard.functions import paths
 from clipyard.operators.joins import hot_keys, lookup
@@ -11,7 +14,7 @@ from clipyard.operators.manifests import conform
 from clipyard.runtime import parallelism
 from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
 from clipyard.sinks.output import Output
-from clipyard.sources.manifest_csv import CSV_OPTIONS, number_records
+from clipyard.sources.manifest_csv import CSV_OPTIONS, number_records, scan_manifest
 
 
 def corpus_folder(root: Column) -> Column:
@@ -59,15 +62,25 @@ class ManifestStore:
         counted = _with_folder(roots).join(sizes, "corpus", "left")
         return counted.select("root", F.coalesce("count", F.lit(0)).alias("manifest_rows"))
 
+    def location(self, root: str) -> str | None:
+        """The folder of a root's current manifest, for any CSV reader; None if it has none."""
+        pattern = f"corpus=*-{hashlib.md5(root.encode()).hexdigest()}"
+        for commit in reversed(self._table.commits()):
+            for name in folders.matches(self._table.spark, commit, pattern):
+                return f"{commit}/{name}"
+        return None
+
     def read_one(self, root: str) -> DataFrame:
-        """Like ``read``, but opens only the files of one root."""
-        return number_records(self._records_of(root).withColumn("root", F.lit(root)), "root")
+        """Like ``read``, but opens only the files of one root, which must have a manifest."""
+        location = self.location(root)
+        if not location:
+            raise FileNotFoundError(f"no manifest has been published for {root}")
+        records = scan_manifest(self._table.spark, location)
+        return number_records(records.withColumn("root", F.lit(root)), "root")
 
     def count_one(self, root: str) -> int:
-        return self._records_of(root).count() if self._table.commits() else 0
-
-    def _records_of(self, root: str) -> DataFrame:
-        return self._table.replaced("corpus", F.col("corpus") == corpus_folder(F.lit(root)))
+        location = self.location(root)
+        return scan_manifest(self._table.spark, location).count() if location else 0
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:

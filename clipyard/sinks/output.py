@@ -5,10 +5,11 @@ it with ``_SUCCESS``. Readers therefore never see half a write, a crash loses no
 published, and nothing has to be overwritten or deleted. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from clipyard import folders
 from clipyard.operators.joins import broadcast_if_small, semi_join
 from clipyard.runtime import checkpoint, scratch_folder
 
+log = logging.getLogger(__name__)
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -53,6 +56,7 @@ class Table:
         folder = f"{self.path}/commit={number:010d}" + (f"-{self.batch}" if self.batch else "")
         writer = rows.select(*self.schema.names).write.partitionBy(list(partition_by))
         writer.format(self.format).options(**self.options, **_MARK_SUCCESS).save(folder)
+        log.info("wrote %s", folder)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         """The rows of some commits, with the ``commit`` and the ``file_name`` that hold each."""
@@ -85,13 +89,13 @@ class Table:
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.schema.names)
 
-    def replaced(self, key: str, where: Column | None = None) -> DataFrame:
+    def replaced(self, key: str) -> DataFrame:
         """For each key, all rows of the last write that has it, with their ``file_name``.
 
         Only the keys are grouped, so this suits large groups and rows that carry audio.
         """
         commits = self.commits()
-        rows = self._scan(commits) if where is None else self._scan(commits).where(where)
+        rows = self._scan(commits)
         if len(commits) > 1:
             versions = rows.select(key, "commit").distinct()
             dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))

@@ -37,8 +37,13 @@ def number_records(records: DataFrame, manifest: str) -> DataFrame:
     return numbered.select(manifest, "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The typed, numbered rows of one manifest: a CSV file or a folder of part files."""
+def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of a CSV file or a folder of part files, each with its ``file_name``."""
     records = spark.read.schema(MANIFEST).options(**CSV_OPTIONS).csv(folders.literal(path))
-    located = records.select("*", "_metadata.file_name", F.lit(path).alias("csv_path"))
-    return number_records(located, "csv_path")
+    return records.select("*", "_metadata.file_name")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of one manifest, with its ``csv_path`` and their ``record_no``."""
+    records = scan_manifest(spark, path).withColumn("csv_path", F.lit(path))
+    return number_records(records, "csv_path")

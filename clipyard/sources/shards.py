@@ -1,0 +1,31 @@
+"""Clip examples straight from a dataset's own Parquet shards, which carry no ids."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clipyard import folders
+from clipyard.operators.joins import broadcast_if_small
+from clipyard.operators.ranking import running_totals
+from clipyard.runtime import checkpoint
+from clipyard.schemas import EXAMPLE
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<split>-<anything>.parquet`` of one folder, with the clip table's schema.
+
+    ``seq`` is a row's position when the files are taken in the order of their names. Only row
+    counts are read to find it, and a later filter on ``shard`` or ``split`` skips whole files.
+    """
+    rows = spark.read.schema(EXAMPLE).parquet(folders.literal(folder))
+    located = rows.select(
+        F.col("_metadata.row_index").alias("row_index"),
+        F.substring_index("_metadata.file_name", "-", 1).alias("split"),
+        F.col("_metadata.file_name").alias("shard"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        *rows.columns,
+    )
+    ends = running_totals(located.groupBy("shard").count(), ["shard"], {"end": F.col("count")})
+    starts = checkpoint(ends.select("shard", (F.col("end") - F.col("count")).alias("start")))
+    seq = (F.col("start") + F.col("row_index")).alias("seq")
+    numbered = located.join(broadcast_if_small(starts), "shard")
+    return numbered.select(seq, "split", "shard", "landed_at", *rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.expand import expand
-from clipyard.runtime import checkpoint, parallelism
+from clipyard.runtime import parallelism, staged
 from clipyard.sources.mount import Mount
 
 _ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_file boolean"
@@ -32,7 +32,7 @@ def scan_trees(roots: DataFrame, mount: Mount) -> DataFrame:
     """
     folders, levels = roots.select("root", F.col("root").alias("path")).distinct(), []
     while not levels or not folders.isEmpty():
-        level = checkpoint(list_folders(folders, mount))
+        level = staged(list_folders(folders, mount))
         levels.append(level.where("is_file").select("path", "root", "size_bytes", "modified_at"))
         folders = level.where(~F.col("is_file")).select("root", "path")
     return reduce(DataFrame.unionByName, levels)

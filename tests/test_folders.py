@@ -8,8 +8,11 @@ import pytest
 from clipyard import Settings, cli
 from clipyard.errors import AuditError, GuardError
 from clipyard.plans.folder_ingest import ingest_folder, list_audio_folder, verify_manifest
+from clipyard.runtime import estimated_bytes
+from clipyard.sinks.manifests import single_root
 from clipyard.sources import zip_files
 from clipyard.sources.mount import LOCAL, Mount
+from clipyard.sources.tree import scan_trees
 from tests import builders as make
 from tests.model import files as model
 from tests.odd_tables import TREE
@@ -34,8 +37,8 @@ def settings(tmp_path) -> Settings:
     return Settings(base_dir=str(tmp_path), min_chapter_reciters=2)
 
 
-def ingest(spark, settings, archive=None):
-    return ingest_folder(spark, "corpus", f"{settings.base_dir}/out", settings, archive)
+def ingest(spark, settings, archive=None, **options):
+    return ingest_folder(spark, "corpus", f"{settings.base_dir}/out", settings, archive, **options)
 
 
 def test_a_folder_is_listed_like_a_table_of_the_same_files(spark, tmp_path):
@@ -45,6 +48,11 @@ def test_a_folder_is_listed_like_a_table_of_the_same_files(spark, tmp_path):
     assert_same_rows(list_audio_folder(spark, root), expected)
 
 
+def test_a_listing_is_not_estimated_as_small_as_its_root(spark, tmp_path):
+    root = single_root(spark, write_tree(tmp_path, make.tree(100)))
+    assert estimated_bytes(scan_trees(root, LOCAL)) > 100 * estimated_bytes(root)
+
+
 @pytest.mark.parametrize("name", ["missing", "001.wav"])
 def test_a_root_that_is_no_folder_lists_nothing(spark, tmp_path, name):
     write_tree(tmp_path, {"001.wav": make.wav()})
@@ -70,6 +78,14 @@ def test_a_tree_that_has_audio_is_used_without_opening_the_zip(spark, tmp_path,
     assert ingest(spark, settings, "given.zip").count() == 4
 
 
+def test_finishing_adds_what_a_half_unpacked_tree_lacks(spark, tmp_path, settings):
+    present = {"Reader 0/001.wav": make.wav(), "ATTRIBUTION.md": b"made up"}
+    write_tree(tmp_path / "corpus", {**present, "../given.zip": make.zipped(make.tree(2))})
+    assert ingest(spark, settings, "given.zip", finish=True).count() == 4
+    assert contents_of(tmp_path / "corpus") == make.tree(2) | present
+    assert spark.read.parquet(str(tmp_path / "out/provenance")).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("archive", "error", "complaint", "n_files"),
     [
