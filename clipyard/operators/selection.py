@@ -111,7 +111,7 @@ def draw_subset(
     needed = _LOOK_AHEAD * settings.target_clips
     if settings.shuffle and _WORTHWHILE_SAVING * needed < (n_examples := examples.count()):
         share = random_key_share(random_key(settings.seed, F.col("seq")))
-        start = examples.select("seq", "shard").where(share * n_examples < needed)
+        start = checkpoint(examples.select("seq", "shard").where(share * n_examples < needed))
         subset = checkpoint(balanced_subset(candidates_of(rows_of(examples, start)), settings))
         if subset.count() >= settings.target_clips:
             return subset

@@ -168,7 +168,7 @@ def _resumption_report(
 
 def repaired_store(output: Output) -> DataFrame:
     """The copy of the file store that ``finish_extraction`` maintains."""
-    return output.table("stored_files", FILES).replaced("path").drop("file_name")
+    return output.table("stored_files", FILES).replaced("path")
 
 
 def finish_extraction(

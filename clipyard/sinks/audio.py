@@ -21,23 +21,22 @@ class SlugTable:
     """
 
     def __init__(self, output: Output, name: str, columns: str):
-        self.table = output.table(name, f"slug string, {columns}, buckets int, bucket int")
+        self.table = output.table(name, f"slug string, {columns}, bucket string")
 
     @staticmethod
-    def _bucket(slug: Column) -> Column:
-        return F.pmod(F.xxhash64(slug), F.col("buckets")).cast("int")
+    def _bucket(slug: Column, n_buckets: Column) -> Column:
+        """A name such as ``3-of-200``, which any later session can interpret on its own."""
+        return F.concat_ws("-of-", F.pmod(F.xxhash64(slug), n_buckets), n_buckets)
 
     def append(self, rows: DataFrame) -> None:
-        sized = rows.withColumn("buckets", F.lit(parallelism(rows.sparkSession)))
-        bucketed = sized.withColumn("bucket", self._bucket(F.col("slug")))
-        grouped = bucketed.hint("rebalance", "bucket")
-        in_order = grouped.sortWithinPartitions("buckets", "bucket", "slug")
-        self.table.append(in_order, ["buckets", "bucket"])
+        bucket = self._bucket(F.col("slug"), F.lit(parallelism(rows.sparkSession)))
+        grouped = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        self.table.append(grouped.sortWithinPartitions("bucket", "slug"), ["bucket"])
 
     def read_slug(self, slug: str) -> DataFrame:
-        in_its_folder = F.col("bucket") == self._bucket(F.lit(slug))
-        rows = self.table.read().where(in_its_folder & (F.col("slug") == slug))
-        return rows.drop("buckets", "bucket")
+        n_buckets = F.substring_index("bucket", "-", -1).cast("int")
+        in_its_folder = F.col("bucket") == self._bucket(F.lit(slug), n_buckets)
+        return self.table.read().where(in_its_folder & (F.col("slug") == slug)).drop("bucket")
 
 
 class WavTable:

@@ -52,7 +52,8 @@ class ManifestStore:
 
     def read(self, roots: DataFrame) -> DataFrame:
         """The rows of the given roots' manifests, with ``root`` and ``record_no``."""
-        records = number_records(self._table.replaced("corpus"), "corpus")
+        all_versions = number_records(self._table.history(), "corpus", "commit")
+        records = self._table.drop_replaced(all_versions, "corpus")
         located = lookup(records, _with_folder(roots), ["corpus"], "record_no", how="inner")
         return located.select("root", "record_no", *MANIFEST_COLUMNS)
 

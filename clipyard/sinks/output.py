@@ -59,7 +59,6 @@ class Table:
         log.info("wrote %s", folder)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
-        """The rows of some commits, with the ``commit`` and the ``file_name`` that hold each."""
         schema = StructType(list(self.schema)).add("commit", "string")
         if not commits:
             return self.spark.createDataFrame([], schema.add("file_name", "string")).limit(0)
@@ -67,9 +66,13 @@ class Table:
         rows = reader.schema(schema).load([folders.literal(commit) for commit in commits])
         return rows.select("*", "_metadata.file_name")
 
+    def history(self) -> DataFrame:
+        """All rows ever appended, with their ``commit`` and ``file_name``."""
+        return self._scan(self.commits())
+
     def read(self) -> DataFrame:
-        """All rows ever appended."""
-        return self._scan(self.commits()).select(*self.schema.names)
+        """The rows of a table that only ever grows."""
+        return self.history().select(*self.schema.names)
 
     def latest(self) -> DataFrame:
         """The rows of the last write, for a table that each write replaces as a whole."""
@@ -90,18 +93,17 @@ class Table:
         return rows.select(*self.schema.names)
 
     def replaced(self, key: str) -> DataFrame:
-        """For each key, all rows of the last write that has it, with their ``file_name``.
-
-        Only the keys are grouped, so this suits large groups and rows that carry audio.
-        """
-        commits = self.commits()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            versions = rows.select(key, "commit").distinct()
-            dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
-            outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")).drop("_last"))
-            rows = rows.join(broadcast_if_small(outdated), [key, "commit"], "left_anti")
-        return rows.select(*self.schema.names, "file_name")
+        """For each key, all rows of the last write that has it."""
+        return self.drop_replaced(self.history(), key).select(*self.schema.names)
+
+    def drop_replaced(self, history: DataFrame, key: str) -> DataFrame:
+        """Only the keys are grouped, so this suits large groups and rows that carry audio."""
+        if len(self.commits()) < 2:
+            return history
+        versions = history.select(key, "commit").distinct()
+        dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
+        outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")).drop("_last"))
+        return history.join(broadcast_if_small(outdated), [key, "commit"], "left_anti")
 
 
 @dataclass(frozen=True)

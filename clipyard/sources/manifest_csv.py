@@ -28,13 +28,13 @@ def _file_order(name: Column) -> Column:
     return F.format_string("%020d/%020d/%s", task, within_task, name)
 
 
-def number_records(records: DataFrame, manifest: str) -> DataFrame:
-    """Add ``record_no`` to freshly scanned records that carry their ``file_name``.
+def number_records(records: DataFrame, *manifest: str) -> DataFrame:
+    """Add ``record_no`` to records that carry their ``file_name`` and have not been shuffled yet.
 
-    It counts from 1 through the part files of each value of the ``manifest`` column.
+    It counts from 1 through the part files that agree in the ``manifest`` columns.
     """
-    numbered = number_sorted(records, [manifest], _file_order(F.col("file_name")), "record_no")
-    return numbered.select(manifest, "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
+    numbered = number_sorted(records, manifest, _file_order(F.col("file_name")), "record_no")
+    return numbered.select(*manifest, "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:

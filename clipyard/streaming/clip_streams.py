@@ -85,7 +85,10 @@ class QuotaStream(StreamJob):
 
 
 class TargetStream(QuotaStream):
-    """A ``QuotaStream`` that takes only as many clips as the target still lacks, and then ends."""
+    """A ``QuotaStream`` that takes only as many clips as the target still lacks.
+
+    Once it is met, ``catch_up`` stops the query, and any further batch is skipped unread.
+    """
 
     name = "target"
     schema = "seq bigint, slug string, position bigint"

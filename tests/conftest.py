@@ -12,7 +12,7 @@ from tests.support import LARGE_TABLE_PLANS, session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     active = (
-        session.local_builder()
+        session.builder("clipyard-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # Loopback TCP to the Python workers can stall under load on some kernels.
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.python.unix.domain.socket.dir", "/tmp")
         .getOrCreate()
     )
     active.sparkContext.setLogLevel("OFF")

@@ -79,7 +79,7 @@ def run_all(spark, data_dir, settings, arguments=None) -> dict:
         own_arguments = (arguments or {}).get(name, {})
         return run_job(name, spark, data_dir, settings=settings, **own_arguments).collect()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(inheritable_thread_target(spark)(collect), name) for name in JOBS}
 
 

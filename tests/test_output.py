@@ -14,7 +14,7 @@ from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
 from clipyard.sources.manifest_csv import read_manifest
 from tests.builders import listed
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, plan_of, session_settings
 
 PAIR = "key string, value int"
 
@@ -96,6 +96,20 @@ def test_a_large_manifest_is_written_by_many_tasks_and_keeps_its_order(
     assert_same_rows(read, [(n, str(n)) for n in range(1, 301)])
 
 
+def test_replaced_manifests_keep_their_order_when_versions_are_matched_by_a_shuffle(
+    spark, output, large_table_plans
+):
+    store = ManifestStore(output)
+    rows = manifest(spark, [listed(n, f"/r{n % 3}", str(n)) for n in range(3, 903)])
+    store.publish(rows, -F.col("row_id"))
+    store.publish(rows, F.col("row_id"))
+    expected = [(f"/r{n % 3}", n // 3, str(n)) for n in range(3, 903)]
+    read = store.read(rows).select("root", "record_no", "path")
+    assert_same_rows(read, expected)
+    # A local shuffle happens to keep rows in order, so check that the join follows the numbering.
+    assert "LeftAnti" in plan_of(read)
+
+
 def test_rows_that_are_no_manifest_are_refused(spark, output):
     store, rows = ManifestStore(output), manifest(spark, [listed(1, "/r", "a", sample_rate=None)])
     with pytest.raises(ManifestError, match="empty"):
