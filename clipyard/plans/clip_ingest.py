@@ -10,7 +10,7 @@ from clipyard.functions import paths
 from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import drop_ids
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
+from clipyard.schemas import MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
 from clipyard.sinks.manifests import ManifestStore, single_root
@@ -22,7 +22,8 @@ from clipyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_SELECTION = f"root string, seq bigint, position bigint, {MANIFEST}"
+# Which source row stands behind each record of a manifest; the CSV has no column for it.
+_SELECTION = "root string, position bigint, path string, seq bigint"
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,14 @@ def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFA
     manifests = ManifestStore(output)
     if manifests.count_one(root) >= max(settings.target_clips, 1):
         log.info("the manifest of %s already meets the target and is only audited", root)
-        selections = output.table("selections", _SELECTION).replaced("root")
-        earlier = selections.where(F.col("root") == root)
-        run = SubsetRun(earlier, earlier.select("path").limit(0), guards.GuardResult(guards.OK))
-        published = manifests.read_one(root).withColumnRenamed("record_no", "row_id")
+        listed = manifests.read_one(root).withColumnRenamed("record_no", "position")
+        sources = output.table("selections", _SELECTION).replaced("root")
+        traced = listed.join(sources, ["root", "position", "path"], "left")
+        run = SubsetRun(traced, listed.select("path").limit(0), guards.GuardResult(guards.OK))
     else:
         run = _select_and_publish(examples, store, output, settings)
-        published = run.clips.withColumnRenamed("position", "row_id")
     if run.guard.passed:
+        published = run.clips.withColumnRenamed("position", "row_id")
         verdicts = output.save("audits", audit.audit_sample(published, store, settings))
         audit.require_passed(verdicts.latest())
     return run
@@ -80,20 +81,19 @@ def _select_and_publish(
         return labelled.select("root", "seq", "shard", "slug", *MANIFEST_COLUMNS)
 
     chosen = selection.draw_subset(examples, candidates_of, settings)
-
-    def record_if_passed() -> guards.GuardResult:
-        guard = guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters)
-        if guard.passed:
-            output.table("selections", _SELECTION).append(chosen)
-            this_run = runs.current_run(single_root(spark, root), VERSE, settings)
-            record_once(this_run, output, settings)
-        return guard
-
     takes = selection.first_takes(chosen, ["position"])
-    flat = clips.flatten_examples(examples)
     written, guard = together(
-        spark, lambda: store_absent(flat, takes, store, settings), record_if_passed
+        spark,
+        lambda: store_absent(clips.flatten_examples(examples), takes, store, settings),
+        lambda: guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters),
     )
+    if guard.passed:
+        this_run = runs.current_run(single_root(spark, root), VERSE, settings)
+        together(
+            spark,
+            lambda: output.table("selections", _SELECTION).append(chosen),
+            lambda: record_once(this_run, output, settings),
+        )
     # The manifest comes last because a rerun takes it as proof that everything else is there.
     _publish_if_passed(chosen, "position", guard, output)
     return SubsetRun(chosen, written.select("path"), guard)

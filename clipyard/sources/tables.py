@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
+def _stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if folders.is_file(spark, path):
+        # A stream needs a folder or a pattern, so a single file is named by a pattern.
+        return f"{folders.literal(data_dir)}/{{{name}}}.parquet"
+    if folders.literal(path) != path:
+        # Spark 4.1 silently repeats a batch once for each file whose path looks like a pattern.
+        raise ValueError(f"cannot stream {path}: its path contains one of \\*?[]{{}}")
+    return path
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 10_000
 ) -> DataFrame:
@@ -21,10 +32,7 @@ def stream_table(
 
     Without ``files_per_batch``, one batch takes all the files that are there.
     """
-    # A stream needs a folder or a pattern, so a single file is named by a pattern.
-    is_file = folders.is_file(spark, f"{data_dir}/{name}.parquet")
-    path = f"{folders.literal(data_dir)}/{'{' + name + '}' if is_file else name}.parquet"
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, data_dir, name))

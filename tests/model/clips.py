@@ -155,7 +155,7 @@ def encode_pcm16(tables, settings):
 
 
 def seeded_shuffle(tables, settings):
-    clips = _shuffled(_split(tables, settings), settings)
+    clips = sorted(_split(tables, settings), key=lambda clip: shuffle_key(settings.seed, clip.seq))
     return [(clip.seq, place, clip.shard, clip.reciter) for place, clip in enumerate(clips, 1)]
 
 

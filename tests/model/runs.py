@@ -68,7 +68,8 @@ def record_provenance(tables, settings):
             origin = source, f"https://data.example/datasets/{source}"
         terms = "Research / non-commercial", "original", None, None
         if run.is_verse:
-            terms = "CC BY 4.0", "16 kHz mono WAV (PCM_16)", run.target_clips, run.shuffle_key
+            audio = f"{settings.sample_rate // 1000} kHz mono WAV (PCM_16)"
+            terms = "CC BY 4.0", audio, run.target_clips, run.shuffle_key
         yield root, run.run_id, *origin, *terms, f"{run.requested_at:%Y-%m-%dT%H:%M:%SZ}"
 
 
