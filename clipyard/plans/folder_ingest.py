@@ -63,16 +63,16 @@ def _plan(requests: DataFrame, files: DataFrame, finish: bool) -> DataFrame:
     )
 
 
-def _extract(chosen: DataFrame, store: FolderStore, output: Output) -> DataFrame:
-    """Unpack the sound archives into their roots, and return and quarantine the damaged ones.
+def _extract(chosen: DataFrame, store: FolderStore, output: Output) -> tuple[DataFrame, DataFrame]:
+    """Unpack the sound archives into their roots. Returns their files and the damaged archives.
 
     An archive is checked in full first: half a tree would keep every rerun from unpacking it.
     """
     slices = zip_files.check_slices(chosen, store.mount)
-    store.add(zip_files.read_slices(slices, store.mount))
+    unpacked = store.add_and_list(zip_files.read_slices(slices, store.mount))
     damaged = slices.where(~F.col("is_sound")).select("root", "archive_path").distinct()
     output.quarantine("archives", damaged.withColumn("reason", F.lit(zips.DAMAGED)))
-    return damaged
+    return unpacked, damaged
 
 
 def _report(plan: DataFrame, damaged: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
@@ -110,9 +110,8 @@ def ingest_folders(
     old_files = scan_trees(counted.where(~F.col("is_complete")), mount)
     plan = _plan(counted, old_files, finish)
 
-    extracted = plan.where(F.col("action") == steps.EXTRACT)
-    damaged = _extract(extracted, store, output)
-    files = old_files.union(scan_trees(extracted, mount)).select("root", "path").distinct()
+    unpacked, damaged = _extract(plan.where(F.col("action") == steps.EXTRACT), store, output)
+    files = old_files.select(unpacked.columns).union(unpacked).distinct()
     classified = trees.classify_files(store.read(trees.audio_files(files)))
     manifest = steps.guard_manifests(classified, output, settings)
 

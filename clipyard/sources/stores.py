@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.expand import expand
 from clipyard.operators.joins import prefilter, sieve
-from clipyard.runtime import parallelism
+from clipyard.runtime import parallelism, staged
 from clipyard.sources.mount import Mount
 
 
@@ -68,13 +68,19 @@ class FolderStore:
 
     def add(self, files: DataFrame) -> None:
         """Write each ``content`` to its ``path``. A file that exists is left as it is."""
+        self._writing(files, []).write.format("noop").mode("append").save()
+
+    def add_and_list(self, files: DataFrame) -> DataFrame:
+        """Like ``add``, and return each ``root`` and ``path``, which saves walking the folders."""
+        return staged(self._writing(files, ["root", "path"])).drop("written")
+
+    def _writing(self, files: DataFrame, keep: list[str]) -> DataFrame:
         mount = self.mount
 
         def write(path: str, content: bytes) -> list[tuple]:
             return [(mount.write_new(path, content),)]
 
-        written = expand(files, [], [F.col("path"), F.col("content")], write, "written boolean")
-        written.write.format("noop").mode("append").save()
+        return expand(files, keep, [F.col("path"), F.col("content")], write, "written boolean")
 
 
 def _by_path(rows: DataFrame) -> DataFrame:
