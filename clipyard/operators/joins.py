@@ -89,19 +89,24 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sieve(rows, keys, key).join(keys.hint("merge"), key, "left_semi")
 
 
-def hot_keys(rows: DataFrame, key: Column, weight: int = 1) -> dict[int, int]:
-    """The values of a long ``key`` that are too common for one task, and the slices each needs.
+def _slices_of(counts: DataFrame, weight: int) -> dict[int, int]:
+    """From ``(key, count)``, the keys that are too common for one task and the slices each needs.
 
     At most 2,000 are collected, which leaves no other key with more than 0.05% of the rows.
     """
-    if weight == 1 and is_small(rows):
-        return {}
-    slice_rows = ceil(tuning(rows.sparkSession, HOT_KEY_ROWS) / weight)
-    oversized = rows.groupBy(key).count().where(F.col("count") > slice_rows)
+    slice_rows = ceil(tuning(counts.sparkSession, HOT_KEY_ROWS) / weight)
+    oversized = counts.where(F.col("count") > slice_rows)
     hot = oversized.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
     return {hashed: min(ceil(count / slice_rows), _MOST_SLICES) for hashed, count in hot}
 
 
+def hot_keys(rows: DataFrame, key: Column, weight: int = 1) -> dict[int, int]:
+    """The values of a long ``key`` that are too common for one task, and the slices each needs."""
+    if weight == 1 and is_small(rows):
+        return {}
+    return _slices_of(rows.groupBy(key).count(), weight)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -109,16 +114,21 @@ def lookup(
     spread_by: str,
     how: str = "left",
     weight: int = 1,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to ``table``.
 
     Keys are counted first. The rows of each hot key, null included, are cut into slices by the
     hash of ``spread_by``, and only that key's rows of ``table`` are repeated for every slice.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A ``weight`` makes the slices
-    that many times smaller, for rows that each pick up audio or several matches.
+    that many times smaller, for rows that each pick up audio or several matches. If a column of
+    ``table`` has each key's number of rows already, naming it as ``counted_in`` saves the count.
     """
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
-    slices = hot_keys(rows, key, weight)
+    if counted_in and not is_small(rows):
+        slices = _slices_of(table.select(key, F.col(counted_in).alias("count")), weight)
+    else:
+        slices = hot_keys(rows, key, weight)
     if not slices:
         return rows.join(table, list(on), how)
 
