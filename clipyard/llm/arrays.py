@@ -1,0 +1,61 @@
+"""NumPy helpers for ragged data: many rows of unequal length, stored end to end."""
+
+import numpy as np
+
+# The constants of SplitMix64 (Steele, Lea and Flood, 2014).
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit integers."""
+    mixed = values ^ (values >> 30)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def derive(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
+    """An independent hash for each pair of a hash and a small number."""
+    return mix(hashes + (np.atleast_1d(numbers).astype(np.uint64) + 1) * GOLDEN)
+
+
+def offsets_of(counts: np.ndarray) -> np.ndarray:
+    """Where each row starts, followed by where the last one ends."""
+    offsets = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, out=offsets[1:])
+    return offsets
+
+
+def owners(counts: np.ndarray) -> np.ndarray:
+    """The row of each element."""
+    return np.repeat(np.arange(len(counts)), counts)
+
+
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` with ``count`` values for each row, end to end."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's whole numbers or truth values; 0 for an empty row."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive hashes, which depends on their order."""
+    n_windows = max(len(hashes) - width + 1, 0)
+    combined = hashes[:n_windows].copy()
+    for step in range(1, width):
+        combined *= GOLDEN
+        combined += hashes[step : step + n_windows]
+    return combined
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in at least one of the half-open intervals."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(changes[:size]) > 0

@@ -1,0 +1,48 @@
+"""The input tables of the text operators, and the way that models reach the Python workers."""
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clipyard import folders
+from clipyard.runtime import estimated_bytes
+
+Built = TypeVar("Built")
+
+TEXT_TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
+
+# Spark does not cut a scan into splits smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = folders.literal(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TEXT_TABLES[name]).parquet(path)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to be read by every core. A larger one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES else rows
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Built], *sources) -> Callable[[], Built]:
+    """Broadcast ``sources``, and return a function that gives tasks ``build(*sources)``.
+
+    Each Python worker builds it once and keeps it for all its tasks. The caller bounds the size.
+    """
+    shared = spark.sparkContext.broadcast({"sources": sources})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["sources"])
+        return held["built"]
+
+    return built
