@@ -1,0 +1,54 @@
+"""Counts that quality rules are stated in. A word is a run of bytes without ASCII white space."""
+
+import numpy as np
+import pyarrow as pa
+
+from clipyard.llm.arrays import covered, derive, owners, rolled, row_sums
+from clipyard.llm.texts import NON_SPACE, WHITE_SPACE, Runs, Texts, byte_class, struct_of
+
+REPEAT_WINDOW = 8
+SYMBOLS = byte_class(b"#*$%&|<>")
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+_IN_LINE = byte_class(value for value in range(256) if value != ord("\n"))
+_STARTS_WORD_CHAR = byte_class(
+    value for value in range(256) if value not in WHITE_SPACE and not 0x80 <= value < 0xC0
+)
+
+
+def _twins(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that chain the equal hashes of each text: n equal ones give n - 1 pairs."""
+    keys = derive(hashes, text)
+    order = np.argsort(keys)
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    return order[equal], order[equal + 1]
+
+
+def duplicate_lines(words: Runs) -> np.ndarray:
+    """For each text, the lines with a word that equal an earlier line, by 64-bit hash."""
+    lines = words.texts.runs(_IN_LINE)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
+    text = owners(lines.counts)[has_word]
+    _, repeats = _twins(lines.hashes()[has_word], text)
+    return np.bincount(text[repeats], minlength=len(words.texts))
+
+
+def repeated_words(words: Runs, hashes: np.ndarray) -> np.ndarray:
+    """For each text, the words in windows of eight that it has more than once, by 64-bit hash."""
+    starts = words.window_starts(REPEAT_WINDOW)
+    twins = _twins(rolled(hashes, REPEAT_WINDOW)[starts], owners(words.counts)[starts])
+    repeated = starts[np.concatenate(twins)]
+    return row_sums(covered(repeated, repeated + REPEAT_WINDOW, len(words)), words.offsets)
+
+
+def measure(strings: pa.Array) -> pa.StructArray:
+    """The ``MEASURES`` of each text; all are 0 for a null or empty one."""
+    texts = Texts(strings)
+    words = texts.runs(NON_SPACE)
+    return struct_of(
+        n_words=words.counts,
+        word_chars=texts.count(_STARTS_WORD_CHAR),
+        n_symbols=texts.count(SYMBOLS),
+        n_dup_lines=duplicate_lines(words),
+        n_repeat_words=repeated_words(words, words.hashes()),
+    )
