@@ -1,0 +1,71 @@
+"""Multi-pattern search after Wu and Manber (1994), with words as the symbols.
+
+A cursor stands on the last block of words of a possible occurrence. That block says, through the
+shift table, how far the cursor can jump without passing one. Where it cannot jump, the block's
+hash selects a bucket of patterns, the hash of the first block narrows it, and the words themselves
+are compared. Thousands of cursors move in step, each over its own stretch of text.
+"""
+
+import numpy as np
+
+from clipyard.llm.arrays import owners, ranges, rolled
+from clipyard.llm.texts import Runs
+
+_MOST_BLOCK_WORDS = 3
+_WORDS_PER_CURSOR = 128
+_MOST_TABLE_BITS = 26
+_UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
+
+
+class WuManber:
+    """A searcher for distinct patterns of ``length`` words, found at ``starts`` in ``words``."""
+
+    def __init__(self, words: Runs, hashes: np.ndarray, starts: np.ndarray, length: int):
+        self.words, self.starts, self.length = words, starts, length
+        self.block = min(_MOST_BLOCK_WORDS, (length + 1) // 2)
+        self.last_block = length - self.block
+        blocks = rolled(hashes, self.block)
+
+        table_bits = min((16 * len(starts) * length).bit_length(), _MOST_TABLE_BITS)
+        self.unused_bits = 64 - table_bits
+        self.shifts = np.full(1 << table_bits, self.last_block + 1, np.min_scalar_type(length))
+        for place in range(self.last_block + 1):
+            self.shifts[blocks[starts + place] >> self.unused_bits] = self.last_block - place
+
+        keys = self._bucket_keys(blocks, starts)
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
+
+    def _bucket_keys(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of the suffix block, and below it that of the prefix block."""
+        return (blocks[starts + self.last_block] & _UPPER_HALF) | (blocks[starts] >> 32)
+
+    def _stops(self, blocks: np.ndarray) -> np.ndarray:
+        """The first words of the windows that the shift table cannot rule out."""
+        cursors = np.arange(self.last_block, len(blocks), _WORDS_PER_CURSOR)
+        limits = np.minimum(cursors + _WORDS_PER_CURSOR, len(blocks))
+        stops = [cursors[:0]]
+        while len(cursors):
+            shifts = self.shifts[blocks[cursors] >> self.unused_bits]
+            stops.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            moving = cursors < limits
+            cursors, limits = cursors[moving], limits[moving]
+        return np.concatenate(stops) - self.last_block
+
+    def search(self, words: Runs, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence within one text: its first word, and the number of its pattern."""
+        blocks = rolled(hashes, self.block)
+        starts = self._stops(blocks)
+        text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+        starts = starts[starts + self.length <= text_ends]
+
+        keys = self._bucket_keys(blocks, starts)
+        first = np.searchsorted(self.keys, keys)
+        n_selected = np.searchsorted(self.keys, keys, "right") - first
+        starts, patterns = starts[owners(n_selected)], self.by_key[ranges(first, n_selected)]
+
+        for place in range(self.length):
+            same = words.same_as(starts + place, self.words, self.starts[patterns] + place)
+            starts, patterns = starts[same], patterns[same]
+        return starts, patterns
