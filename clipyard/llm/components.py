@@ -1,0 +1,56 @@
+"""Connected components of a graph of any size, with a bounded number of links in each task."""
+
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.operators.joins import lookup
+from clipyard.runtime import staged
+
+LINKS = "node long, root long"
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the least node that they connect it to."""
+    links = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = nodes[parent] != nodes
+    yield pa.record_batch([nodes[below], nodes[parent][below]], ["node", "root"])
+
+
+def _is_flat(forest: DataFrame) -> bool:
+    """Whether every node has one root, and no root has another above it."""
+    as_root = forest.select("root").distinct()
+    uses = forest.select("node").union(as_root).groupBy("node").count()
+    return uses.where(F.col("count") > 1).isEmpty()
+
+
+def connected_components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
+    """From ``LINKS`` in any direction, each ``node`` with the least of its component as ``root``.
+
+    Roots have no row of their own. Each task first merges the links that it holds, which leaves
+    a node one link per task however many it had. If there are several tasks, links are then moved
+    up to their root's root, dealt out by node and merged again, until the trees are flat.
+    """
+    links = staged(links)
+    n_tasks = max(ceil(links.count() / links_per_task), 1)
+    forest = staged(links.repartition(n_tasks).mapInArrow(_contract, LINKS))
+    while n_tasks > 1 and not _is_flat(forest):
+        above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        lifted = lookup(forest, above, ["root"], "node")
+        lifted = lifted.select("node", F.coalesce("above", "root").alias("root"))
+        forest = staged(lifted.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
+    return forest

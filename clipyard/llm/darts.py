@@ -1,0 +1,113 @@
+"""Weighted word shingles and their DartMinHash signatures (Christiani, 2020).
+
+Every shingle owns a plane of weight and time, strewn with darts at places that follow from its
+hash alone. A text is hit by the darts that lie under its weight for that shingle. Each dart also
+names a coordinate, and the signature keeps the earliest dart of each. Two texts agree in a
+coordinate with the probability of their weighted Jaccard similarity.
+
+Only the darts up to a horizon are generated, about ``k ln k`` for ``k`` coordinates, so a text
+costs that plus its number of shingles rather than the product of the two.
+"""
+
+from dataclasses import dataclass
+from math import exp, factorial, log
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clipyard.llm.arrays import derive, mix, offsets_of, owners, ranges, rolled
+from clipyard.llm.texts import NON_SPACE, Texts
+
+_TEXTS_AT_ONCE = 8
+_POISSON_CDF = np.cumsum([exp(-1) / factorial(count) for count in range(10)])
+
+
+@dataclass(frozen=True)
+class Bags:
+    """The distinct shingles of each text, as sorted hashes with weights. No bag is empty."""
+
+    shingles: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, strings: pa.Array, shingle_words: int, repeat_weight: float) -> "Bags":
+        """Shingle lower-cased words; a text with too few, or none, is a single shingle.
+
+        A shingle that occurs n times weighs ``1 + repeat_weight * ln(n)``.
+        """
+        words = Texts(pc.utf8_lower(strings)).runs(NON_SPACE)
+        padded_counts = np.maximum(words.counts, shingle_words)
+        first = offsets_of(padded_counts)
+        padded = np.zeros(first[-1], np.uint64)
+        padded[ranges(first[:-1], words.counts)] = words.hashes()
+
+        counts = padded_counts - shingle_words + 1
+        shingles = mix(rolled(padded, shingle_words)[ranges(first[:-1], counts)])
+        offsets = offsets_of(counts)
+        for of_one_text in np.split(shingles, offsets[1:-1]):
+            of_one_text.sort()
+        is_new = np.ones(len(shingles) + 1, bool)
+        is_new[1:-1] = shingles[1:] != shingles[:-1]
+        is_new[offsets] = True
+        distinct = np.flatnonzero(is_new)
+        weights = 1 + repeat_weight * np.log(np.diff(distinct))
+        return cls(shingles[distinct[:-1]], weights, np.searchsorted(distinct, offsets))
+
+    def masses(self) -> np.ndarray:
+        return np.add.reduceat(self.weights, self.offsets[:-1])
+
+    def elements(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all shingles of some texts, and how many each of these texts has."""
+        counts = self.offsets[texts + 1] - self.offsets[texts]
+        return ranges(self.offsets[texts], counts), counts
+
+
+def _earliest_darts(
+    bags: Bags, texts: np.ndarray, horizons: np.ndarray, n_coordinates: int, poisson: np.ndarray
+) -> np.ndarray:
+    """By text and coordinate, the time of the first dart before the horizon, or infinity."""
+    elements, counts = bags.elements(texts)
+    weights = bags.weights[elements]
+
+    # Region r holds the weights from 2**r - 1 to 2**(r + 1) - 1.
+    n_regions = np.ceil(np.log2(weights + 1)).astype(np.int64)
+    element, level = owners(n_regions), ranges(0, n_regions)
+    text, width = owners(counts)[element], np.exp2(level)
+    share_under_weight = (weights[element] + 1) / width - 1
+    cells_to_horizon = horizons[text] * width
+
+    # Time cuts a region into cells of unit area, each with a Poisson number of darts.
+    n_cells = np.ceil(cells_to_horizon).astype(np.int64)
+    region, step = owners(n_cells), ranges(0, n_cells)
+    cells = derive(derive(bags.shingles[elements][element], level)[region], step)
+    n_darts = poisson[(cells >> 48).view(np.int64)]
+    cell = owners(n_darts)
+    darts = derive(cells[cell], ranges(0, n_darts))
+
+    # The bits of a dart: 32 for its time in the cell, 16 for its weight and 16 for its coordinate.
+    region, time = region[cell], step[cell] + (darts >> 32) * 2.0**-32
+    missed = time >= cells_to_horizon[region]
+    missed |= ((darts >> 16) & 0xFFFF) * 2.0**-16 >= share_under_weight[region]
+    time[missed] = np.inf
+    coordinate = ((darts & 0xFFFF).view(np.int64) * n_coordinates) >> 16
+
+    earliest = np.full(len(texts) * n_coordinates, np.inf)
+    np.minimum.at(earliest, (text * n_coordinates)[region] + coordinate, time / width[region])
+    return earliest.reshape(len(texts), n_coordinates)
+
+
+def signatures(bags: Bags, n_coordinates: int) -> np.ndarray:
+    """By text and coordinate, one byte that stands for the earliest dart."""
+    poisson = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16))
+    horizons = n_coordinates * (log(n_coordinates) + 2) / bags.masses()
+    earliest = np.full((len(horizons), n_coordinates), np.inf)
+    pending = np.arange(len(horizons))
+    while len(pending):
+        for first in range(0, len(pending), _TEXTS_AT_ONCE):
+            texts = pending[first : first + _TEXTS_AT_ONCE]
+            earliest[texts] = _earliest_darts(bags, texts, horizons[texts], n_coordinates, poisson)
+        pending = pending[np.isinf(earliest[pending]).any(axis=1)]
+        horizons = 2 * horizons
+    return (mix(earliest.view(np.uint64)) >> 56).astype(np.uint8)

@@ -1,0 +1,103 @@
+"""What makes two texts near duplicates, and the comparison of a bounded tile of texts."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from math import sqrt
+
+import numpy as np
+import pyarrow as pa
+
+from clipyard.llm.arrays import offsets_of
+from clipyard.llm.darts import Bags, signatures
+
+# The part that a text plays in a tile. Two guests, or two hosts, are not compared.
+GUEST, BOTH, HOST = range(3)
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if the weighted Jaccard similarity of their shingles reaches ``threshold``.
+
+    A ``repeat_weight`` of 0 gives the plain Jaccard similarity of shingle sets. The default bands
+    find a pair at 0.8 with probability 0.997, and one at 0.85 with 0.99996.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    repeat_weight: float = 1.0
+    n_bands: int = 32
+    band_size: int = 8
+
+    @property
+    def n_coordinates(self) -> int:
+        return self.n_bands * self.band_size
+
+    def bags(self, strings: pa.Array) -> Bags:
+        return Bags.of(strings, self.shingle_words, self.repeat_weight)
+
+    def sign(self, strings: pa.Array) -> pa.Array:
+        """Each text's signature, one byte per coordinate."""
+        content = pa.py_buffer(signatures(self.bags(strings), self.n_coordinates))
+        fixed = pa.Array.from_buffers(pa.binary(self.n_coordinates), len(strings), [None, content])
+        return fixed.cast(pa.binary())
+
+    def _classes(self, tile: pa.Table) -> np.ndarray:
+        """The ``root`` of each text after all links in the tile, which is sorted by ``part``."""
+        roots, parts = tile["root"].to_numpy().copy(), tile["part"].to_numpy()
+        signed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+        signed = signed.reshape(len(tile), self.n_coordinates)
+        _, bands = np.unique(signed.view(f"V{self.band_size}"), return_inverse=True)
+        bands = np.ascontiguousarray(bands.reshape(len(tile), self.n_bands).T)
+        # Four standard deviations below what a pair at the threshold is expected to show.
+        expected = self.threshold * self.n_coordinates
+        least_agreement = expected - 4 * sqrt(expected * (1 - self.threshold))
+
+        bags = self.bags(tile["text"].combine_chunks())
+        masses = bags.masses()
+        vocabulary, shingles = np.unique(bags.shingles, return_inverse=True)
+        own_weights = np.zeros(len(vocabulary))
+
+        n_guests, n_asking = np.searchsorted(parts, [BOTH, HOST])
+        for text in range(n_asking):
+            first = max(text + 1, n_guests)
+            banded = (bands[:, first:] == bands[:, text, None]).any(axis=0)
+            others = first + np.flatnonzero(banded & (roots[first:] != roots[text]))
+            others = others[(signed[others] == signed[text]).sum(axis=1) >= least_agreement]
+            if not len(others):
+                continue
+            own = slice(bags.offsets[text], bags.offsets[text + 1])
+            theirs, counts = bags.elements(others)
+            own_weights[shingles[own]] = bags.weights[own]
+            common = np.minimum(own_weights[shingles[theirs]], bags.weights[theirs])
+            own_weights[shingles[own]] = 0
+            shared = np.add.reduceat(common, offsets_of(counts)[:-1])
+            similar = shared / (masses[text] + masses[others] - shared) >= self.threshold - 1e-9
+            if similar.any():
+                merged = np.append(roots[others[similar]], roots[text])
+                roots[np.isin(roots, merged, kind="sort")] = merged.min()
+        return roots
+
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare texts tile by tile, and return just enough links between roots to join them.
+
+        A pair is compared exactly if it shares a band, its signatures are close enough, and it is
+        not known to be in one class already.
+        """
+        for tile in _tiles(batches):
+            old, first = np.unique(tile["root"].to_numpy(), return_index=True)
+            new = self._classes(tile)[first]
+            yield pa.record_batch([old[old != new], new[old != new]], ["node", "root"])
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``tile`` into one table for each."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            tiles = batch["tile"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
+                yield tiles[start], batch[start:end]
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        yield pa.Table.from_batches([part for _, part in parts])
