@@ -1,0 +1,150 @@
+"""The text operators applied, with production settings, to the tables in a folder.
+
+Each returns one narrow row per input row or piece, in which digests stand for texts and ids.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clipyard.llm.chat import format_chats, loss_texts, parse_turns
+from clipyard.llm.decontamination import find_benchmark_overlap, is_contaminated
+from clipyard.llm.expressions import as_text
+from clipyard.llm.host_rules import apply_host_rules
+from clipyard.llm.language import LanguageModel, identify_language, train_language_model
+from clipyard.llm.near_duplicates import near_duplicate_classes
+from clipyard.llm.packing import pack_best_fit
+from clipyard.llm.secret_scan import PATTERN_KINDS, find_secrets
+from clipyard.llm.sharding import assign_shards
+from clipyard.llm.tables import on_all_cores, read_table
+from clipyard.llm.tokens import tokenize_pieces
+from clipyard.llm.weak_quality import score_quality, train_quality_model
+from clipyard.sinks.output import Output
+
+N_SHARDS = 40
+SEQUENCE_TOKENS = 2048
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings: counts by kind, a digest of those found by pattern, all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("entropy"),
+    )
+
+
+def host_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, with its ``source`` as the host."""
+    return apply_host_rules(_documents(spark, data_dir), F.col("source"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, and from which items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_benchmark_overlap(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "overlap.n_words",
+        F.size("overlap.hit_words").cast("long").alias("n_hit"),
+        F.size("overlap.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.item_ids", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("overlap")).alias("contaminated"),
+    )
+
+
+def shard_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each document's ``shard``, balanced by bytes, and its place there as ``slot``.
+
+    The slot map is kept in ``output_dir``, where a later run finds and rebalances it.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sharded = assign_shards(docs, Output.at(spark, output_dir), N_SHARDS)
+    checked = sharded.records.withColumn("text_crc32", F.crc32(as_text("text")))
+    return checked.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        sharded.position("doc_id", "text_crc32").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(sharded.slot_map.version).alias("map_version"),
+    )
+
+
+def packing_index(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, and a checksum of its ids."""
+    pieces = tokenize_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_index`` of all documents."""
+    return packing_index(_documents(spark, data_dir))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and digest the turns and the loss mask read back from the result.
+
+    A digest needs its whole conversation, so conversations are not formatted in parts here.
+    """
+    read_back = format_chats(turns, turns_per_part=None).select(
+        "conv_id",
+        parse_turns(F.col("formatted")).alias("turns"),
+        F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score from a classifier that is trained on the documents' weak labels."""
+    docs = _documents(spark, data_dir)
+    return score_quality(docs, train_quality_model(docs)).select("doc_id", "score", "kept")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def language_model_of(docs: DataFrame) -> LanguageModel:
+    """Learn from three quarters of the documents, chosen by id. Those without one are not used."""
+    return train_language_model(docs.where(~_is_held_out()))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it was held out of training."""
+    model = language_model_of(read_table(spark, data_dir, "documents"))
+    held_out = F.coalesce(_is_held_out(), F.lit(False)).alias("held_out")
+    identified = identify_language(_documents(spark, data_dir), model)
+    return identified.select("doc_id", held_out, "lang_pred", "score")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named after its least ``doc_id``."""
+    return near_duplicate_classes(_documents(spark, data_dir))
