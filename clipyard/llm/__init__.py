@@ -1,5 +1,5 @@
 """Preparation of text corpora for training language models.
 
-Each operator takes DataFrames and returns one; ``queries`` applies them to a folder of tables.
-The audio jobs do not depend on this subpackage.
+Each module has one operator, as functions of DataFrames, and ends with the jobs that apply it to a
+folder of Parquet tables. The audio jobs do not depend on this subpackage.
 """

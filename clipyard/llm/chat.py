@@ -11,10 +11,10 @@ that already looks like that gets one backslash more. Line breaks in a role are
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import as_text, excerpts, let, prefix_sums
+from clipyard.llm.expressions import excerpts, let, prefix_sums
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -107,24 +107,53 @@ def _formatted(turns: Column, trained_role: str) -> Column:
 
 
 def format_chats(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = 1024
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)`` as ``(conv_id, part, formatted, loss_spans)``.
 
     A conversation is its parts joined in order. Each covers ``turns_per_part`` turn numbers, which
-    spreads a huge conversation over tasks; ``None`` makes one part, numbered 0. ``loss_spans`` are
-    the ``start`` and ``end``, in code points of ``formatted``, of each text of ``trained_role``.
+    spreads a huge conversation over tasks. ``loss_spans`` are the ``start`` and ``end``, in code
+    points of ``formatted``, of each text of ``trained_role``.
 
     A null role or text is empty. Rows are ordered by turn, nulls last and in part null, and ties
     by role and text. Repeated rows are repeated turns. Rows without ``conv_id`` form one
-    conversation. No other column is read, and texts are never cut.
+    conversation. No other column is read, texts are never cut, and no rows give no rows.
     """
-    number = F.col("turn")
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    content = _turn(*[F.make_valid_utf8(as_text(field)) for field in ("role", "text")])
-    entry = F.struct(number.isNull().alias("unnumbered"), number, content.alias("content"))
-    keyed = turns.select("conv_id", part.alias("part"), entry.alias("entry"))
-    in_order = F.sort_array(F.collect_list("entry"))["content"]
-    parts = keyed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
+    entry = F.struct(F.isnull("turn").alias("is_last"), "turn", _turn(role, text).alias("content"))
+    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
+        F.sort_array(F.collect_list(entry))["content"].alias("turns")
+    )
     result = let(F.col("turns"), lambda source: _formatted(source, trained_role))
     return parts.select("conv_id", "part", F.inline(F.array(result)))
+
+
+def digest_chats(parts: DataFrame) -> DataFrame:
+    """Read formatted parts back, and digest each conversation's turns and its text under the mask.
+
+    Equal digests from the source rows prove that nothing was lost or forged. Parts are parsed on
+    their own; only their plain texts meet in one row, because SHA-256 cannot be split.
+    """
+    read_back = parts.select(
+        "conv_id",
+        "part",
+        parse_turns(F.col("formatted")).alias("turns"),
+        F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+        F.length("formatted").alias("n_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    texts = F.struct(F.isnull("part"), "part", F.array_join(lines, "").alias("lines"), "loss")
+    in_order = F.sort_array(F.collect_list(texts))
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
+        F.sum("n_chars").alias("formatted_chars"),
+    )
+
+
+def write_formatted_chats(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Format all ``conversations`` and write them, with their loss masks, to ``output_dir``."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    format_chats(turns).write.parquet(output_dir)

@@ -1,4 +1,8 @@
-"""Find the documents that quote benchmark items, so that evaluations stay unseen in training."""
+"""Find the documents that quote benchmark items, so that evaluations stay unseen in training.
+
+All windows of all items are searched for at once, by the multi-pattern method of Wu and Manber
+(1994) with words as its symbols. The benchmark goes to the documents, which are never shuffled.
+"""
 
 from collections.abc import Callable
 from math import ceil
@@ -7,19 +11,96 @@ from string import ascii_lowercase, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import covered, derive, offsets_of, owners, ranges, rolled
-from clipyard.llm.expressions import as_text, constant
-from clipyard.llm.tables import per_worker
-from clipyard.llm.texts import Runs, Texts, byte_class, lists_of, struct_of, text_udf
-from clipyard.llm.wu_manber import WuManber
-from clipyard.runtime import staged
+from clipyard.llm.expressions import constant
+from clipyard.llm.texts import (
+    Runs,
+    Texts,
+    byte_class,
+    covered,
+    derive,
+    lists_of,
+    offsets_of,
+    on_all_cores,
+    owners,
+    per_worker,
+    ranges,
+    rolled,
+    struct_of,
+    text_udf,
+)
+from clipyard.runtime import checkpoint
 
 _IN_WORD = byte_class([*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)])
 _OVERLAP = "n_words long, hit_words array<int>, item_ids array<string>"
 
+_MOST_BLOCK_WORDS = 3
+_WORDS_PER_CURSOR = 128
+_MOST_TABLE_BITS = 26
+_UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
+
+
+class WuManber:
+    """A searcher for distinct patterns of ``length`` words, found at ``starts`` in ``words``.
+
+    A cursor stands on the last block of words of a possible occurrence. That block says, through
+    the shift table, how far the cursor can jump without passing one. Where it cannot jump, the
+    block's hash selects a bucket of patterns, the hash of the first block narrows it, and the words
+    themselves are compared. Thousands of cursors move in step, each over its own stretch of text.
+    """
+
+    def __init__(self, words: Runs, hashes: np.ndarray, starts: np.ndarray, length: int):
+        self.words, self.starts, self.length = words, starts, length
+        self.block = min(_MOST_BLOCK_WORDS, (length + 1) // 2)
+        self.last_block = length - self.block
+        blocks = rolled(hashes, self.block)
+
+        table_bits = min((16 * len(starts) * length).bit_length(), _MOST_TABLE_BITS)
+        self.unused_bits = 64 - table_bits
+        self.shifts = np.full(1 << table_bits, self.last_block + 1, np.min_scalar_type(length))
+        for place in range(self.last_block + 1):
+            self.shifts[blocks[starts + place] >> self.unused_bits] = self.last_block - place
+
+        keys = self._bucket_keys(blocks, starts)
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
+
+    def _bucket_keys(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of the suffix block, and below it that of the prefix block."""
+        return (blocks[starts + self.last_block] & _UPPER_HALF) | (blocks[starts] >> 32)
+
+    def _stops(self, blocks: np.ndarray) -> np.ndarray:
+        """The first words of the windows that the shift table cannot rule out."""
+        cursors = np.arange(self.last_block, len(blocks), _WORDS_PER_CURSOR)
+        limits = np.minimum(cursors + _WORDS_PER_CURSOR, len(blocks))
+        stops = [cursors[:0]]
+        while len(cursors):
+            shifts = self.shifts[blocks[cursors] >> self.unused_bits]
+            stops.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            moving = cursors < limits
+            cursors, limits = cursors[moving], limits[moving]
+        return np.concatenate(stops) - self.last_block
+
+    def search(self, words: Runs, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence within one text: its first word, and the number of its pattern."""
+        blocks = rolled(hashes, self.block)
+        starts = self._stops(blocks)
+        text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+        starts = starts[starts + self.length <= text_ends]
+
+        keys = self._bucket_keys(blocks, starts)
+        first = np.searchsorted(self.keys, keys)
+        n_selected = np.searchsorted(self.keys, keys, "right") - first
+        starts, patterns = starts[owners(n_selected)], self.by_key[ranges(first, n_selected)]
+
+        for place in range(self.length):
+            same = words.same_as(starts + place, self.words, self.starts[patterns] + place)
+            starts, patterns = starts[same], patterns[same]
+        return starts, patterns
+
 
 def _words_of(strings: pa.Array) -> Runs:
     return Texts(pc.ascii_lower(strings)).runs(_IN_WORD)
@@ -113,17 +194,17 @@ def find_benchmark_overlap(
 
     A null or empty text has no words, in a document or an item. Items that share an id are one
     item, and one without an id hits words but is not listed. Every row of ``docs`` stays, repeated
-    or not, and a column named ``overlap`` is replaced.
+    or not, and a column named ``overlap`` is replaced. An empty benchmark hits nothing.
     """
     item_id = F.col("item_id").cast("string").alias("item_id")
-    items = benchmark.select(item_id, as_text("text").alias("text")).distinct()
+    items = benchmark.select(item_id, F.col("text").cast("string")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     n_blocks = ceil((n_bytes or 1) / block_bytes)
 
     overlap = constant({"hit_words": [], "item_ids": []}, _OVERLAP)
     for number in range(n_blocks):
         if number:
-            docs, overlap = staged(docs), F.col("overlap")
+            docs, overlap = checkpoint(docs), F.col("overlap")
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
         docs = docs.withColumn("overlap", _merged(overlap, _searcher(block, window)("text")))
     return docs
@@ -140,3 +221,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     boxed = docs.select("text", F.struct("*").alias("row"))
     searched = find_benchmark_overlap(boxed, benchmark)
     return searched.where(~is_contaminated(F.col("overlap"))).select("row.*")
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each of the ``documents`` is quoted from ``benchmark``, and from what."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_benchmark_overlap(on_all_cores(docs), benchmark).select(
+        "doc_id",
+        "overlap.n_words",
+        F.size("overlap.hit_words").cast("long").alias("n_hit"),
+        F.size("overlap.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.item_ids", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("overlap")).alias("contaminated"),
+    )

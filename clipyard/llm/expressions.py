@@ -20,12 +20,6 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def as_text(column: Column | str) -> Column:
-    """A column as a string, in which null is the empty text."""
-    value = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(value.cast("string"), F.lit(""))
-
-
 def prefix_sums(numbers: Column) -> Column:
     """For a non-empty array of integers, the sum of each element and all before it.
 

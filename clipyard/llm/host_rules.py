@@ -9,19 +9,80 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import as_text
-from clipyard.llm.text_stats import MEASURES, measure
-from clipyard.llm.texts import text_udf
+from clipyard.llm.texts import (
+    NON_SPACE,
+    WHITE_SPACE,
+    Runs,
+    Texts,
+    byte_class,
+    covered,
+    derive,
+    on_all_cores,
+    owners,
+    rolled,
+    row_sums,
+    struct_of,
+    text_udf,
+)
 from clipyard.operators.joins import fits_broadcast, lookup
-from clipyard.runtime import staged
+from clipyard.runtime import checkpoint
+
+REPEAT_WINDOW = 8
+SYMBOLS = byte_class(b"#*$%&|<>")
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+_IN_LINE = byte_class(value for value in range(256) if value != ord("\n"))
+_STARTS_WORD_CHAR = byte_class(
+    value for value in range(256) if value not in WHITE_SPACE and not 0x80 <= value < 0xC0
+)
 
 # The prior is worth between this few and this many documents.
 _LEAST_STRENGTH, _MOST_STRENGTH = 2.0, 1e6
 
 
+def _twins(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that chain the equal hashes of each text: n equal ones give n - 1 pairs."""
+    keys = derive(hashes, text)
+    order = np.argsort(keys)
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    return order[equal], order[equal + 1]
+
+
+def duplicate_lines(words: Runs) -> np.ndarray:
+    """For each text, the lines with a word that equal an earlier line, by 64-bit hash."""
+    lines = words.texts.runs(_IN_LINE)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
+    text = owners(lines.counts)[has_word]
+    _, repeats = _twins(lines.hashes()[has_word], text)
+    return np.bincount(text[repeats], minlength=len(words.texts))
+
+
+def repeated_words(words: Runs, hashes: np.ndarray) -> np.ndarray:
+    """For each text, the words in windows of eight that it has more than once, by 64-bit hash."""
+    starts = words.window_starts(REPEAT_WINDOW)
+    twins = _twins(rolled(hashes, REPEAT_WINDOW)[starts], owners(words.counts)[starts])
+    repeated = starts[np.concatenate(twins)]
+    return row_sums(covered(repeated, repeated + REPEAT_WINDOW, len(words)), words.offsets)
+
+
+def measure(strings: pa.Array) -> pa.StructArray:
+    """The ``MEASURES`` of each text, whose words end at ASCII white space. Null gives all 0."""
+    texts = Texts(strings)
+    words = texts.runs(NON_SPACE)
+    return struct_of(
+        n_words=words.counts,
+        word_chars=texts.count(_STARTS_WORD_CHAR),
+        n_symbols=texts.count(SYMBOLS),
+        n_dup_lines=duplicate_lines(words),
+        n_repeat_words=repeated_words(words, words.hashes()),
+    )
+
+
 @dataclass(frozen=True)
 class Rules:
     """Limits for one document. The first two drop it; all four count against its host."""
@@ -63,7 +124,7 @@ def judge_hosts(
 ) -> DataFrame:
     """One row per ``host``: its failures by rule, its shrunk ``host_rate`` and ``host_blocked``."""
     failures = rules.failures()
-    hosts = staged(
+    hosts = checkpoint(
         measured.groupBy("host").agg(
             F.count("*").alias("n_docs"),
             F.count_if(reduce(operator.or_, failures.values())).alias("n_failed"),
@@ -83,13 +144,17 @@ def apply_host_rules(
 
     Returns ``doc_id``, the measures, ``base_failed`` (too short or repetitive), ``kept`` (neither
     that nor from a blocked host), ``host``, ``host_rate`` and ``host_blocked``. No other column
-    is read. A null text is empty and so too short. A null or empty host is unknown: it is
-    returned as ``""`` and never blocked. Repeated rows and rows without an id stay and count. A
-    rate equal to the limit passes.
+    is read, and no text is shuffled. A null text is empty and so too short. A null or empty host
+    is unknown: it is returned as ``""`` and never blocked. Repeated rows and rows without an id
+    stay and count. A rate equal to the limit passes. An empty table gives an empty one.
     """
-    name = F.lower(as_text(host)).alias("host")
-    measures = text_udf(measure, MEASURES)("text").alias("measures")
-    measured = staged(docs.select("doc_id", measures, name).select("doc_id", "measures.*", "host"))
+    measured = checkpoint(
+        docs.select(
+            "doc_id",
+            text_udf(measure, MEASURES)("text").alias("measures"),
+            F.lower(F.coalesce(host, F.lit(""))).alias("host"),
+        ).select("doc_id", "measures.*", "host")
+    )
 
     hosts = judge_hosts(measured, rules, most_failure_rate)
     verdicts = hosts.select("host", "n_docs", "host_rate", "host_blocked")
@@ -108,3 +173,9 @@ def apply_host_rules(
         "host_rate",
         "host_blocked",
     )
+
+
+def host_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the rules to all ``documents``, with each one's ``source`` as its host."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return apply_host_rules(on_all_cores(docs), F.col("source"))

@@ -1,7 +1,11 @@
 """Language identification by a recurrent network that labels every byte of a text.
 
-A text is read in consecutive windows, in both directions, and the probabilities of all its bytes
-are averaged. The score of a language is thus about the share of the text that is written in it.
+A text is read in consecutive windows by gated recurrent units (Cho et al., 2014), in both
+directions, and the probabilities of all its bytes are averaged. The score of a language is thus
+about the share of the text that is written in it.
+
+Windows are the columns of a ``(position, window)`` array of bytes, so one NumPy call advances
+hundreds of them by one position.
 """
 
 from dataclasses import dataclass
@@ -9,20 +13,133 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import owners, ranges
 from clipyard.llm.expressions import constant
-from clipyard.llm.gru import PADDING, ByteTagger
-from clipyard.llm.texts import Texts, struct_of, text_udf
+from clipyard.llm.learning import Adam
+from clipyard.llm.texts import Texts, on_all_cores, owners, ranges, struct_of, text_udf
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
+# Fills up short windows. UTF-8 never uses it, and its inputs stay zero, so it leaves a fresh state
+# as it is.
+PADDING = 0xFF
+
+_DIRECTIONS = slice(None), slice(None, None, -1)
+_UPDATE, _RESET, _PROPOSAL = range(3)
 _WINDOWS_AT_ONCE = 1024
 
 
+def _read(
+    windows: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray, trace: list | None = None
+) -> np.ndarray:
+    """The state after each position. A ``trace`` gets what backpropagation needs."""
+    states = np.zeros((len(windows) + 1, windows.shape[1], recurrent.shape[1]), inputs.dtype)
+    for before, after, symbols in zip(states, states[1:], windows):
+        given, carried = inputs.take(symbols, axis=1), before @ recurrent
+        update, reset = 0.5 * np.tanh(given[:_PROPOSAL] + carried[:_PROPOSAL]) + 0.5
+        proposal = np.tanh(given[_PROPOSAL] + reset * carried[_PROPOSAL])
+        np.add(before, update * (proposal - before), out=after)
+        if trace is not None:
+            trace.append((before, update, reset, proposal, carried[_PROPOSAL]))
+    return states[1:]
+
+
+def _through_time(
+    windows: np.ndarray, recurrent: np.ndarray, trace: list, state_slopes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of one direction's inputs and recurrent weights, from those of its states."""
+    n_hidden = recurrent.shape[1]
+    given_slopes = np.empty((3, *state_slopes.shape), recurrent.dtype)
+    recurrent_slope, slope = np.zeros_like(recurrent), 0
+    for position in reversed(range(len(windows))):
+        before, update, reset, proposal, carried = trace[position]
+        slope = slope + state_slopes[position]
+        gates = given_slopes[:, position]
+        gates[_PROPOSAL] = slope * update * (1 - proposal * proposal)
+        gates[_UPDATE] = slope * (proposal - before) * 2 * update * (1 - update)
+        gates[_RESET] = gates[_PROPOSAL] * carried * 2 * reset * (1 - reset)
+        carried_slopes = gates.copy()
+        carried_slopes[_PROPOSAL] *= reset
+        recurrent_slope += before.T @ carried_slopes
+        slope = slope * (1 - update) + (carried_slopes @ recurrent.transpose(0, 2, 1)).sum(axis=0)
+
+    cells = (windows.astype(np.int64)[:, :, None] * n_hidden + np.arange(n_hidden)).ravel()
+    by_byte = [np.bincount(cells, gate.ravel(), 256 * n_hidden) for gate in given_slopes]
+    input_slope = np.reshape(by_byte, (3, 256, n_hidden)).astype(recurrent.dtype)
+    input_slope[:, PADDING] = 0
+    return input_slope, recurrent_slope
+
+
+@dataclass(frozen=True)
+class ByteTagger:
+    """The weights of both directions, and of the layer that turns their states into labels."""
+
+    inputs: np.ndarray  # direction, gate, byte, unit
+    recurrent: np.ndarray  # direction, gate, unit, unit
+    outputs: np.ndarray  # direction, label, unit
+    bias: np.ndarray  # label, 1
+
+    @classmethod
+    def untrained(cls, n_hidden: int, n_labels: int, random: np.random.Generator) -> "ByteTagger":
+        def drawn(*shape: int) -> np.ndarray:
+            return random.normal(0, 0.3, shape).astype(np.float32)
+
+        inputs = drawn(2, 3, 256, n_hidden)
+        # Update gates start mostly closed, so that states remember from the first step of training.
+        inputs[:, _UPDATE] -= 0.5
+        inputs[:, :, PADDING] = 0
+        bias = np.zeros((n_labels, 1), np.float32)
+        return cls(inputs, drawn(2, 3, n_hidden, n_hidden), drawn(2, n_labels, n_hidden), bias)
+
+    @property
+    def parameters(self) -> tuple[np.ndarray, ...]:
+        return self.inputs, self.recurrent, self.outputs, self.bias
+
+    def _forward(self, windows: np.ndarray, traces=(None, None)) -> tuple[np.ndarray, list]:
+        logits, states = self.bias, []
+        for way, order in enumerate(_DIRECTIONS):
+            read = _read(windows[order], self.inputs[way], self.recurrent[way], traces[way])
+            states.append(read[order].reshape(windows.size, -1))
+            logits = logits + self.outputs[way] @ states[way].T
+        odds = np.exp(logits - logits.max(axis=0))
+        return odds * ((windows.ravel() != PADDING) / odds.sum(axis=0)), states
+
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """By label, position and window; all zero on padding."""
+        return self._forward(windows)[0].reshape(-1, *windows.shape)
+
+    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of the mean cross-entropy per byte, where every byte has the label of its window."""
+        traces = [], []
+        errors, states = self._forward(windows, traces)
+        real = np.flatnonzero(windows.ravel() != PADDING)
+        errors[labels[real % len(labels)], real] -= 1
+        errors /= max(len(real), 1)
+
+        slopes = []
+        for way, order in enumerate(_DIRECTIONS):
+            state_slopes = (errors.T @ self.outputs[way]).reshape(*windows.shape, -1)[order]
+            inner = _through_time(windows[order], self.recurrent[way], traces[way], state_slopes)
+            slopes.append((*inner, errors @ states[way]))
+        return *map(np.stack, zip(*slopes)), errors.sum(axis=1, keepdims=True)
+
+    @classmethod
+    def fit(
+        cls, windows: np.ndarray, labels: np.ndarray, n_hidden: int, n_steps: int
+    ) -> "ByteTagger":
+        """Train on random batches of 128 windows. The same input gives the same network."""
+        random = np.random.default_rng(0)
+        network = cls.untrained(n_hidden, labels.max() + 1, random)
+        descent = Adam(*network.parameters)
+        for rate in np.linspace(0.06, 0.005, n_steps).tolist():
+            batch = random.integers(len(labels), size=128)
+            descent.step(rate, *network.gradients(windows.take(batch, axis=1), labels[batch]))
+        return network
+
+
 def _windows(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     places = np.arange(WINDOW_BYTES)[:, None] + starts
     return np.where(places < ends, texts.bytes.take(places, mode="clip"), PADDING)
@@ -88,7 +205,8 @@ def train_language_model(
     """Fit the network to at most ``sample_size`` windows of the rows' ``text`` and their ``lang``.
 
     Rows without a label or a text are ignored, and copies of a text count once. The defaults
-    suit a handful of languages; more need more hidden units and steps.
+    suit a handful of languages; more need more hidden units and steps. With no usable row, the
+    model knows no language.
     """
     sample = _sample_windows(labelled, sample_size, most_languages)
     if not len(sample):
@@ -121,3 +239,17 @@ def keep_known_languages(
     prediction = _prediction(model)
     is_known = prediction["lang_pred"] != UNDETERMINED
     return docs.where(is_known & (prediction["score"] >= least_score))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the quarter kept out of training. One without an id is."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(True))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the ``documents`` that are not held out, and predict for all."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    split = docs.withColumn("held_out", is_held_out(F.col("doc_id")))
+    model = train_language_model(split.where(~F.col("held_out")))
+    identified = identify_language(on_all_cores(split), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")

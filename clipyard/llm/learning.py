@@ -5,8 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from clipyard.llm.arrays import offsets_of, owners
-from clipyard.llm.texts import lists_of, struct_of
+from clipyard.llm.texts import lists_of, offsets_of, owners, struct_of
 
 SPARSE_ROW = "features array<int>, values array<float>"
 

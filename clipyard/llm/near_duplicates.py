@@ -12,32 +12,276 @@
 Pairs never become rows: a task compares a bounded tile of texts and returns a spanning forest.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from math import ceil, exp, factorial, log, sqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.components import LINKS, connected_components
-from clipyard.llm.expressions import as_text
-from clipyard.llm.similarity import BOTH, GUEST, HOST, Similarity
-from clipyard.llm.texts import text_udf
-from clipyard.operators.joins import fits_broadcast, lookup, prefilter
+from clipyard.llm.texts import (
+    NON_SPACE,
+    Texts,
+    derive,
+    mix,
+    offsets_of,
+    on_all_cores,
+    owners,
+    ranges,
+    rolled,
+    row_sums,
+    text_udf,
+)
+from clipyard.operators.joins import broadcast_if_small, lookup, prefilter
 from clipyard.operators.ranking import running_totals
-from clipyard.runtime import staged
+from clipyard.runtime import checkpoint, scratch_folder
 
 BLOCK_BYTES = 8 << 20
+LINKS = "node long, root long"
+# The part that a text plays in a tile. Two guests, or two hosts, are not compared.
+GUEST, BOTH, HOST = range(3)
+
 # Counted for every text on top of its bytes, which bounds the number of texts in a block too.
 _TEXT_OVERHEAD_BYTES = 4096
+_TEXTS_AT_ONCE = 8
+_POISSON_CDF = np.cumsum([exp(-1) / factorial(count) for count in range(10)])
+
+
+@dataclass(frozen=True)
+class Bags:
+    """The distinct shingles of each text, as sorted hashes with weights. No bag is empty."""
+
+    shingles: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, strings: pa.Array, shingle_words: int, repeat_weight: float) -> "Bags":
+        """Shingle lower-cased words; a text with too few, or none, is a single shingle.
+
+        A shingle that occurs n times weighs ``1 + repeat_weight * ln(n)``.
+        """
+        words = Texts(pc.utf8_lower(strings)).runs(NON_SPACE)
+        padded_counts = np.maximum(words.counts, shingle_words)
+        first = offsets_of(padded_counts)
+        padded = np.zeros(first[-1], np.uint64)
+        padded[ranges(first[:-1], words.counts)] = words.hashes()
+
+        counts = padded_counts - shingle_words + 1
+        shingles = mix(rolled(padded, shingle_words)[ranges(first[:-1], counts)])
+        offsets = offsets_of(counts)
+        for of_one_text in np.split(shingles, offsets[1:-1]):
+            of_one_text.sort()
+        is_new = np.ones(len(shingles) + 1, bool)
+        is_new[1:-1] = shingles[1:] != shingles[:-1]
+        is_new[offsets] = True
+        distinct = np.flatnonzero(is_new)
+        weights = 1 + repeat_weight * np.log(np.diff(distinct))
+        return cls(shingles[distinct[:-1]], weights, np.searchsorted(distinct, offsets))
+
+    def masses(self) -> np.ndarray:
+        return np.add.reduceat(self.weights, self.offsets[:-1])
+
+    def elements(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all shingles of some texts, and how many each of these texts has."""
+        counts = self.offsets[texts + 1] - self.offsets[texts]
+        return ranges(self.offsets[texts], counts), counts
+
+
+def _earliest_darts(
+    bags: Bags, texts: np.ndarray, horizons: np.ndarray, n_coordinates: int, poisson: np.ndarray
+) -> np.ndarray:
+    """By text and coordinate, the time of the first dart before the horizon, or infinity."""
+    elements, counts = bags.elements(texts)
+    weights = bags.weights[elements]
+
+    # Region r holds the weights from 2**r - 1 to 2**(r + 1) - 1.
+    n_regions = np.ceil(np.log2(weights + 1)).astype(np.int64)
+    element, level = owners(n_regions), ranges(0, n_regions)
+    text, width = owners(counts)[element], np.exp2(level)
+    share_under_weight = (weights[element] + 1) / width - 1
+    cells_to_horizon = horizons[text] * width
+
+    # Time cuts a region into cells of unit area, each with a Poisson number of darts.
+    n_cells = np.ceil(cells_to_horizon).astype(np.int64)
+    region, step = owners(n_cells), ranges(0, n_cells)
+    cells = derive(derive(bags.shingles[elements][element], level)[region], step)
+    n_darts = poisson[(cells >> 48).view(np.int64)]
+    cell = owners(n_darts)
+    darts = derive(cells[cell], ranges(0, n_darts))
+
+    # The bits of a dart: 32 for its time in the cell, 16 for its weight and 16 for its coordinate.
+    region, time = region[cell], step[cell] + (darts >> 32) * 2.0**-32
+    missed = time >= cells_to_horizon[region]
+    missed |= ((darts >> 16) & 0xFFFF) * 2.0**-16 >= share_under_weight[region]
+    time[missed] = np.inf
+    coordinate = ((darts & 0xFFFF).view(np.int64) * n_coordinates) >> 16
+
+    earliest = np.full(len(texts) * n_coordinates, np.inf)
+    np.minimum.at(earliest, (text * n_coordinates)[region] + coordinate, time / width[region])
+    return earliest.reshape(len(texts), n_coordinates)
+
+
+def signatures(bags: Bags, n_coordinates: int) -> np.ndarray:
+    """By text and coordinate, one byte that stands for the earliest dart (Christiani, 2020).
+
+    Every shingle owns a plane of weight and time, strewn with darts at places that follow from its
+    hash alone. A text is hit by the darts that lie under its weight for that shingle. Each dart
+    also names a coordinate, and the signature keeps the earliest dart of each. Two texts agree in
+    a coordinate with the probability of their weighted Jaccard similarity.
+
+    Only the darts up to a horizon are generated, about ``k ln k`` for ``k`` coordinates, so a text
+    costs that plus its number of shingles rather than the product of the two.
+    """
+    poisson = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16))
+    horizons = n_coordinates * (log(n_coordinates) + 2) / bags.masses()
+    earliest = np.full((len(horizons), n_coordinates), np.inf)
+    pending = np.arange(len(horizons))
+    while len(pending):
+        for first in range(0, len(pending), _TEXTS_AT_ONCE):
+            texts = pending[first : first + _TEXTS_AT_ONCE]
+            earliest[texts] = _earliest_darts(bags, texts, horizons[texts], n_coordinates, poisson)
+        pending = pending[np.isinf(earliest[pending]).any(axis=1)]
+        horizons = 2 * horizons
+    return (mix(earliest.view(np.uint64)) >> 56).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if the Jaccard similarity of their shingles reaches ``threshold``.
+
+    It must do so with the weights, and also without them, lest one much repeated line outweigh all
+    that tells two texts apart. The default bands find a pair at 0.8 with probability 0.997, and
+    one at 0.85 with 0.99996.
+    """
 
-
-def _content() -> Column:
-    return F.make_valid_utf8(as_text("text"))
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5(as_text("text"))).alias("digest")
-
-
-def _with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:
-    return rows.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    threshold: float = 0.8
+    shingle_words: int = 5
+    repeat_weight: float = 1.0
+    n_bands: int = 32
+    band_size: int = 8
+
+    @property
+    def n_coordinates(self) -> int:
+        return self.n_bands * self.band_size
+
+    def bags(self, strings: pa.Array) -> Bags:
+        return Bags.of(strings, self.shingle_words, self.repeat_weight)
+
+    def sign(self, strings: pa.Array) -> pa.Array:
+        """Each text's signature, one byte per coordinate."""
+        content = pa.py_buffer(signatures(self.bags(strings), self.n_coordinates))
+        fixed = pa.Array.from_buffers(pa.binary(self.n_coordinates), len(strings), [None, content])
+        return fixed.cast(pa.binary())
+
+    def _classes(self, tile: pa.Table) -> np.ndarray:
+        """The ``root`` of each text after all links in the tile, which is sorted by ``part``."""
+        roots, parts = tile["root"].to_numpy().copy(), tile["part"].to_numpy()
+        signed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+        signed = signed.reshape(len(tile), self.n_coordinates)
+        _, bands = np.unique(signed.view(f"V{self.band_size}"), return_inverse=True)
+        bands = np.ascontiguousarray(bands.reshape(len(tile), self.n_bands).T)
+        # Four standard deviations below what a pair at the threshold is expected to show.
+        expected = self.threshold * self.n_coordinates
+        least_agreement = expected - 4 * sqrt(expected * (1 - self.threshold))
+
+        bags = self.bags(tile["text"].combine_chunks())
+        masses = bags.masses()
+        vocabulary, shingles = np.unique(bags.shingles, return_inverse=True)
+        own_weights = np.zeros(len(vocabulary))
+
+        n_guests, n_asking = np.searchsorted(parts, [BOTH, HOST])
+        for text in range(n_asking):
+            first = max(text + 1, n_guests)
+            banded = (bands[:, first:] == bands[:, text, None]).any(axis=0)
+            others = first + np.flatnonzero(banded & (roots[first:] != roots[text]))
+            others = others[(signed[others] == signed[text]).sum(axis=1) >= least_agreement]
+            if not len(others):
+                continue
+            own = slice(bags.offsets[text], bags.offsets[text + 1])
+            theirs, counts = bags.elements(others)
+            own_weights[shingles[own]] = bags.weights[own]
+            common = np.minimum(own_weights[shingles[theirs]], bags.weights[theirs])
+            own_weights[shingles[own]] = 0
+            mass = np.add.reduceat(common, offsets_of(counts)[:-1])
+            n_common = row_sums(common > 0, offsets_of(counts))
+            weighted = mass / (masses[text] + masses[others] - mass)
+            plain = n_common / (own.stop - own.start + counts - n_common)
+            similar = np.minimum(weighted, plain) >= self.threshold - 1e-9
+            if similar.any():
+                merged = np.append(roots[others[similar]], roots[text])
+                roots[np.isin(roots, merged, kind="sort")] = merged.min()
+        return roots
+
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare texts tile by tile, and return just enough links between roots to join them.
+
+        A pair is compared exactly if it shares a band, its signatures are close enough, and it is
+        not known to be in one class already.
+        """
+        for tile in _tiles(batches):
+            old, first = np.unique(tile["root"].to_numpy(), return_index=True)
+            new = self._classes(tile)[first]
+            yield pa.record_batch([old[old != new], new[old != new]], ["node", "root"])
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``tile`` into one table for each."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            tiles = batch["tile"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
+                yield tiles[start], batch[start:end]
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        yield pa.Table.from_batches([part for _, part in parts])
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the least node that they connect it to."""
+    links = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = nodes[parent] != nodes
+    yield pa.record_batch([nodes[below], nodes[parent][below]], ["node", "root"])
+
+
+def _is_flat(forest: DataFrame) -> bool:
+    """Whether every node has one root, and no root has another above it."""
+    as_root = forest.select("root").distinct()
+    uses = forest.select("node").union(as_root).groupBy("node").count()
+    return uses.where(F.col("count") > 1).isEmpty()
+
+
+def connected_components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
+    """From ``LINKS`` in any direction, each ``node`` with the least of its component as ``root``.
+
+    Roots have no row of their own. Each task first merges the links that it holds, which leaves
+    a node one link per task however many it had. If there are several tasks, links are then moved
+    up to their root's root, dealt out by node and merged again, until the trees are flat.
+    """
+    links = checkpoint(links)
+    n_tasks = max(ceil(links.count() / links_per_task), 1)
+    forest = checkpoint(links.repartition(n_tasks).mapInArrow(_contract, LINKS))
+    while n_tasks > 1 and not _is_flat(forest):
+        above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        lifted = lookup(forest, above, ["root"], "node")
+        lifted = lifted.select("node", F.coalesce("above", "root").alias("root"))
+        forest = checkpoint(lifted.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
+    return forest
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -49,58 +293,65 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     banded = nodes.select(F.explode(F.array(*keys)).alias("bucket"), "node")
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"))
-    crowded = staged(sizes.where(F.col("n") > 1))
-    return staged(lookup(banded, crowded, ["bucket"], "node", "inner", counted_in="n").drop("n"))
+    crowded = checkpoint(sizes.where(F.col("n") > 1))
+    return lookup(banded, crowded, ["bucket"], "node", "inner", counted_in="n").drop("n")
 
 
-def _lay_out(docs: DataFrame, nodes: DataFrame, shared: DataFrame, block_bytes: int) -> DataFrame:
+def _lay_out(texts: DataFrame, nodes: DataFrame, shared: DataFrame, block_bytes: int) -> DataFrame:
     """``(node, home, block, signature, text)``, where ``home`` is the least bucket-mate."""
-    homes = staged(shared.groupBy("node").agg(F.min("least").alias("home")))
-    families = connected_components(homes.toDF("node", "root"))
-    sized = _with_root(homes, families).join(nodes.drop("first_id", "n_rows"), "node")
+    homes = checkpoint(shared.groupBy("node").agg(F.min("least").alias("home")))
+    families = connected_components(homes.withColumnRenamed("home", "root"))
+    sized = checkpoint(
+        homes.join(families, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(nodes.select("node", "digest", "n_bytes", "signature"), "node")
+    )
     cost = F.col("n_bytes") + _TEXT_OVERHEAD_BYTES
-    lined_up = running_totals(staged(sized), ["root", "home", "node"], {"end": cost})
+    lined_up = running_totals(sized, ["root", "home", "node"], {"end": cost})
     blocks = lined_up.withColumn("block", F.floor((F.col("end") - cost) / block_bytes))
 
-    texts = prefilter(docs.select(_digest(), _content().alias("text")), blocks, "digest")
-    members = blocks.join(texts.dropDuplicates(["digest"]), "digest")
-    return staged(members.select("node", "home", "block", "signature", "text"))
+    wanted = prefilter(texts.select("digest", "text"), sized, "digest").dropDuplicates(["digest"])
+    return blocks.join(wanted, "digest").select("node", "home", "block", "signature", "text")
 
 
-def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = seats.select("tile", "part", "root", "signature", "text").repartition("tile")
-    return tiles.sortWithinPartitions("tile", "part").mapInArrow(similarity.link, LINKS)
-
-
-def _with_text(seats: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup(seats, members.select("node", "signature", "text"), ["node"], "tile", "inner")
+def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    return (
+        seats.select("tile", "part", "root", "signature", "text")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "part")
+        .mapInArrow(similarity.link, LINKS)
+    )
 
 
 def _block_seats(members: DataFrame) -> DataFrame:
     """One tile for each block: its own nodes, and their homes as guests."""
     own = members.select(F.col("block").alias("tile"), "node", "signature", "text")
     homes = members.select(F.col("block").alias("tile"), F.col("home").alias("node"))
-    guests = _with_text(staged(homes.distinct().subtract(own.select("tile", "node"))), members)
+    invited = checkpoint(homes.distinct().join(own, ["tile", "node"], "left_anti"))
+    guests = lookup(invited, own.drop("tile"), ["node"], "tile", "inner")
     seats = own.withColumn("part", F.lit(BOTH)).unionByName(guests.withColumn("part", F.lit(GUEST)))
     return seats.withColumn("root", F.col("node"))
 
 
-def _visits(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+def _visits(shared: DataFrame, members: DataFrame, forest: DataFrame) -> DataFrame:
     """``(tile, part, node, root)``, with a tile for two blocks whose nodes may still be linked.
 
     A bucket's main class is that with the least root, which a large class is likely to have. Its
     nodes visit only the blocks that hold others, so a few outliers cause no quadratic work.
     """
-    placed = _with_root(members.select("node", "block"), classes)
-    entries = staged(shared.drop("least").join(placed, "node"))
+    entries = checkpoint(
+        shared.join(members.select("node", "block"), "node")
+        .join(forest, "node", "left")
+        .select("bucket", "node", "block", F.coalesce("root", "node").alias("root"))
+    )
     spans = entries.groupBy("bucket").agg(
         F.count("*").alias("n"),
         F.min("root").alias("main"),
         ((F.min("root") < F.max("root")) & (F.min("block") < F.max("block"))).alias("is_open"),
     )
-    unsettled = staged(spans.where("is_open"))
+    unsettled = checkpoint(spans.where(F.col("is_open")))
     askers = lookup(entries, unsettled, ["bucket"], "node", "inner", counted_in="n")
-    askers = staged(askers.withColumn("is_main", F.col("root") == F.col("main")))
+    askers = checkpoint(askers.withColumn("is_main", F.col("root") == F.col("main")))
 
     of_interest_to = F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
     offers = askers.select(
@@ -112,39 +363,56 @@ def _visits(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFr
     block, other = F.col("block"), F.col("other")
     tile = (F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)).alias("tile")
     part = F.when(block < other, GUEST).otherwise(HOST).alias("part")
-    return staged(trips.where(block != other).select(tile, part, "node", "root").distinct())
-
-
-def _classify(
-    docs: DataFrame, similarity: Similarity, block_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``(doc_id, digest)``, and for each digest what is known of its class."""
-    signature = text_udf(similarity.sign, "binary")(_content()).alias("signature")
-    n_bytes = F.octet_length(as_text("text")).cast("long").alias("n_bytes")
-    signed = staged(docs.select("doc_id", _digest(), n_bytes, signature))
-    texts = signed.groupBy("digest", "n_bytes", "signature").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+    return trips.where(block != other).select(tile, part, "node", "root").distinct()
+
+
+def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Each row's ``doc_id``, ``digest`` and ``class_size``, and the first two of its ``leader``."""
+    spark = docs.sparkSession
+    work_dir = scratch_folder(spark, "near-duplicates")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(
+        "doc_id", F.unhex(F.md5(text)).alias("digest"), F.make_valid_utf8(text).alias("text")
     )
-    nodes = staged(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    shared = _shared_buckets(nodes, similarity)
-    members = _lay_out(docs, nodes, shared, block_bytes)
-    forest = connected_components(_links(_block_seats(members), similarity))
-    visits = _visits(shared, members, forest)
+    texts.select(
+        "doc_id",
+        "digest",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        text_udf(similarity.sign, "binary")("text").alias("signature"),
+    ).write.parquet(f"{work_dir}/signatures")
+    signed = spark.read.parquet(f"{work_dir}/signatures")
+    nodes = checkpoint(
+        signed.groupBy("digest", "n_bytes", "signature")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+    shared = checkpoint(_shared_buckets(nodes, similarity))
+    _lay_out(texts, nodes, shared, block_bytes).write.parquet(f"{work_dir}/members")
+    members = spark.read.parquet(f"{work_dir}/members")
+
+    forest = connected_components(_link_tiles(_block_seats(members), similarity))
+    visits = checkpoint(_visits(shared, members, forest))
     if not visits.isEmpty():
-        forest = connected_components(forest.union(_links(_with_text(visits, members), similarity)))
-
-    rooted = staged(_with_root(nodes.select("node", "digest", "first_id", "n_rows"), forest))
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
-    classes = rooted.groupBy("root").agg(
-        first["first_id"].alias("class_id"),
-        first["digest"].alias("first_digest"),
-        F.sum("n_rows").alias("class_size"),
+        visitors = lookup(visits, members.drop("home", "block"), ["node"], "tile", "inner")
+        forest = connected_components(forest.union(_link_tiles(visitors, similarity)))
+
+    rooted = checkpoint(
+        nodes.join(forest, "node", "left").select(
+            "digest", "doc_id", "n_rows", F.coalesce("root", "node").alias("root")
+        )
+    )
+    least = F.min(F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "digest"))
+    classes = checkpoint(
+        rooted.groupBy("root").agg(
+            least.dropFields("is_last").alias("leader"), F.sum("n_rows").alias("class_size")
+        )
     )
-    known = lookup(rooted, staged(classes), ["root"], "node", "inner", counted_in="class_size")
-    is_first = (F.col("digest") == F.col("first_digest")).alias("is_first")
-    known = known.select("digest", "n_rows", "class_id", "class_size", is_first)
-    return signed.select("doc_id", "digest"), staged(known)
+    known = lookup(rooted, classes, ["root"], "digest", "inner", counted_in="class_size")
+    known = checkpoint(known.select("digest", "n_rows", "leader", "class_size"))
+    rows = signed.select("doc_id", "digest")
+    return lookup(rows, known, ["digest"], "doc_id", "inner", counted_in="n_rows")
 
 
 def near_duplicate_classes(
@@ -155,11 +423,10 @@ def near_duplicate_classes(
     Whole texts are compared, by lower-cased words. ``class_id`` is the least ``doc_id`` of the
     class, or null if it has none. Only the text decides, so repeated rows share a class and rows
     that merely share an id need not. Texts that are null or have no word form one class. No
-    other column is read, and ``block_bytes`` does not change the result.
+    other column is read, no rows give no rows, and ``block_bytes`` does not change the result.
     """
-    rows, known = _classify(docs, similarity, block_bytes)
-    classified = lookup(rows, known, ["digest"], "doc_id", "inner", counted_in="n_rows")
-    return classified.select("doc_id", "class_id", "class_size")
+    classified = _classify(docs, similarity, block_bytes)
+    return classified.select("doc_id", F.col("leader.doc_id").alias("class_id"), "class_size")
 
 
 def drop_near_duplicates(
@@ -167,17 +434,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_classes``, with all its columns.
 
-    It is a row with the least ``doc_id``, nulls last. Rows that are alone in their class are not
-    shuffled if the digests of the others are few enough to broadcast.
+    It is a row with the least ``doc_id``, nulls last; of rows equal in id and text, any one. The
+    documents are not shuffled if the keys of those that go are few enough to broadcast.
     """
-    _, known = _classify(docs, similarity, block_bytes)
-    contested = known.where(F.col("class_size") > 1).select("digest", "n_rows", "is_first")
-    boxed = docs.select(_digest(), "doc_id", F.struct("*").alias("row"))
-    if fits_broadcast(contested):
-        marked = boxed.join(F.broadcast(contested), "digest", "left")
-    else:
-        marked = lookup(boxed, contested, ["digest"], "doc_id", counted_in="n_rows")
-
-    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")
-    winners = marked.where("is_first").groupBy("digest").agg(first)
-    return marked.where(F.col("is_first").isNull()).select("row.*").union(winners.select("row.*"))
+    marked = checkpoint(
+        _classify(docs, similarity, block_bytes)
+        .where(F.col("class_size") > 1)
+        .groupBy(F.struct("doc_id", "digest").alias("key"), "leader")
+        .count()
+        .where((F.col("key") != F.col("leader")) | (F.col("count") > 1))
+    )
+    repeated_leaders = marked.where(F.col("key") == F.col("leader"))
+
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+    keyed = docs.select(F.struct("doc_id", digest).alias("key"), F.struct("*").alias("row"))
+    single = keyed.join(broadcast_if_small(marked.select("key")), "key", "left_anti")
+    repeated = keyed.join(broadcast_if_small(repeated_leaders.select("key")), "key", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["key"])).select("row.*")
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each of the ``documents`` its class of near duplicates, named after its least id."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_classes(on_all_cores(docs))

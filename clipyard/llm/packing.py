@@ -1,4 +1,4 @@
-"""Best-fit packing of document pieces into training sequences, in bulk-synchronous steps.
+"""Tokenize documents and pack them into training sequences by bulk-synchronous best fit.
 
 Every step range-sorts the waiting pieces together with the gaps of the open sequences, largest
 first. Sweeping that line, a piece takes its successor, the smallest free gap that holds it; pieces
@@ -9,16 +9,170 @@ the gaps shrink and the next step begins, until nothing waits.
 Only counts by size are collected. They say how many sequences must be opened.
 """
 
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
+from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from tokenizers import Tokenizer, pre_tokenizers
 
+from clipyard.llm.texts import (
+    Texts,
+    byte_class,
+    chunks,
+    offsets_of,
+    on_all_cores,
+    owners,
+    per_worker,
+    ranges,
+)
+from clipyard.operators.joins import fits_broadcast
 from clipyard.operators.ranking import running_totals
-from clipyard.runtime import staged
+from clipyard.runtime import checkpoint, scratch_folder
+
+SEQUENCE_TOKENS = 2048
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+ID_BYTES = 4
+
+_MOST_KNOWN_BYTES = 64 << 20
+_WORDS_PER_CALL = 2_000
+_CHUNK_BYTES = 4 << 20
+_PIECE_FIELDS = "piece int, start long, length long, ids binary"
+
+_LETTERS = byte_class(ascii_letters.encode())
+_PUNCTUATION = byte_class(punctuation.encode())
+# First bytes of characters that cannot be white space; beyond ASCII, that starts with C2 or E1-E3.
+_STARTS_VISIBLE = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
+
+class WordwiseEncoder:
+    """Gives a tokenizer's ids for whole texts, but asks it only once for each distinct word.
+
+    Byte-level BPE never merges across the pieces of its split pattern. Texts are therefore cut at
+    places where that pattern always splits, and the ids of the parts are remembered. Any other
+    kind of tokenizer gets the texts uncut.
+    """
+
+    def __init__(self, definition: str):
+        # Spark already runs one worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        splitter = self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content.encode() for token in added]
+        self.can_cut = (
+            self.tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        )
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Before the space or line feed that precedes a word, after that line feed, and between a
+        letter and a punctuation mark; but never at or inside an added token."""
+        if not self.can_cut:
+            return np.unique(texts.offsets)
+        before_visible = texts.marks(_STARTS_VISIBLE)[1:]
+        ends_line = (texts.bytes[:-1] == ord("\n")) & before_visible
+        ends_word = texts.marks(_LETTERS)[:-1] & texts.marks(_PUNCTUATION)[1:]
+
+        cut = np.zeros(len(texts.bytes) + 1, bool)
+        cut[:-2] = ends_line | ((texts.bytes[:-1] == ord(" ")) & before_visible)
+        # What follows the last byte of a text belongs to the next one.
+        cut[texts.offsets[1:] - 1] = False
+        cut[1:-1] |= ends_line | ends_word
+        for token in self.added:
+            place = texts.raw.find(token)
+            while place >= 0:
+                cut[max(place - 1, 0) : place + len(token)] = False
+                place = texts.raw.find(token, place + 1)
+        cut[texts.offsets] = True
+        return np.flatnonzero(cut)
+
+    def _learn(self, words: pa.Array) -> None:
+        learnt = [self.known_ids]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            batch = words[start : start + _WORDS_PER_CALL].cast(pa.large_string())
+            strings = batch.to_numpy(zero_copy_only=False).tolist()
+            encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            learnt.append(pa.array([encoding.ids for encoding in encoded], self.known_ids.type))
+        self.known = pa.concat_arrays([self.known, words])
+        self.known_ids = pa.concat_arrays(learnt)
+
+    def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids start."""
+        if self.known.nbytes + self.known_ids.nbytes > _MOST_KNOWN_BYTES:
+            self._forget()
+        texts = Texts(strings)
+        cuts = self._cuts(texts)
+        words = texts.between(cuts).dictionary_encode()
+
+        # Probing the chunk's few words with the many known ones saves hashing those into a table.
+        seen = pc.fill_null(pc.index_in(self.known, words.dictionary), -1).to_numpy()
+        entries = np.full(len(words.dictionary), -1)
+        entries[seen[seen >= 0]] = np.flatnonzero(seen >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self.known) + np.arange(len(new))
+        self._learn(words.dictionary.take(new))
+
+        ids = self.known_ids.take(entries).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, most: int) -> pa.RecordBatch:
+    n_pieces = -(-lengths // most)
+    doc, piece = owners(n_pieces), ranges(0, n_pieces)
+    end = lengths[doc] - most * (n_pieces[doc] - 1 - piece)
+    start = np.maximum(end - most, 0)
+    buffers = [None, pa.py_buffer(ID_BYTES * offsets_of(end - start)), pa.py_buffer(ids)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary())
+    columns = [doc_ids.take(doc), piece.astype(np.int32), start, end - start, packed]
+    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+
+
+def tokenize_pieces(
+    docs: DataFrame, most_tokens: int, tokenizer_path: str | None = None, end_id: int = 0
+) -> DataFrame:
+    """Encode every whole ``text``, add ``end_id``, and return one row per piece.
+
+    Only a document of over ``most_tokens`` ids is cut, into pieces of that many, of which the
+    first may be shorter. The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the ids before
+    it), ``length`` and ``ids`` (little-endian 32-bit integers); no others are read.
+
+    ``tokenizer_path`` is a ``tokenizers`` JSON file that only the submitting machine needs, by
+    default in the folder ``TOKENIZER_DIR``. A null or empty text is ``end_id`` alone. Repeated
+    rows and rows without an id are documents like any other.
+    """
+    path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    encoder = per_worker(docs.sparkSession, WordwiseEncoder, path.read_text(encoding="utf-8"))
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"], _CHUNK_BYTES):
+                ids, offsets = encoder().encode(batch["text"][part])
+                ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, most_tokens)
+
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])
+    return texts.mapInArrow(cut_up, schema)
 
 
 @dataclass(frozen=True)
@@ -56,7 +210,7 @@ def _plan_step(waiting: np.ndarray, gaps: np.ndarray) -> _Step:
 def _line(state: DataFrame) -> DataFrame:
     """The pieces that wait and the gap of every open sequence, as ``(id, size, is_gap)``."""
     is_gap = F.col("sequence_id").isNotNull()
-    return state.where("is_last").select(
+    return state.where(F.col("is_last")).select(
         F.coalesce("sequence_id", "id").alias("id"),
         F.when(is_gap, F.col("room")).otherwise(F.col("size")).alias("size"),
         is_gap.alias("is_gap"),
@@ -112,10 +266,13 @@ def _placements(sizes: DataFrame, capacity: int) -> DataFrame:
             break
         step = _plan_step(*counts)
         opened = spark.range(n_opened, n_opened + step.n_opened).select(
-            2 * F.col("id") + 1, F.lit(capacity), F.lit(True)
+            (2 * F.col("id") + 1).alias("id"),
+            F.lit(capacity).alias("size"),
+            F.lit(True).alias("is_gap"),
         )
         n_opened += step.n_opened
-        states.append(staged(_fill(_sweep(line.where(size >= step.shortest).union(opened), step))))
+        matched = _sweep(line.where(size >= step.shortest).unionByName(opened), step)
+        states.append(checkpoint(_fill(matched)))
 
     entries = reduce(DataFrame.unionByName, states)
     placed = entries.where(~F.col("is_gap") & F.col("sequence_id").isNotNull())
@@ -130,16 +287,22 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     A row whose length is null, below 1 or above ``capacity`` gets null for both. Other columns
     are carried along, except that ones named ``sequence_id`` or ``offset`` are replaced.
     """
-    even_id = 2 * F.monotonically_increasing_id()
-    size, row = F.col("length").cast("long"), F.struct("*")
-    numbered = staged(
-        pieces.drop("sequence_id", "offset").select(
-            even_id.alias("id"), size.alias("size"), row.alias("row")
-        )
+    spark, size = pieces.sparkSession, F.col("size")
+    numbered = pieces.drop("sequence_id", "offset").select(
+        (2 * F.monotonically_increasing_id()).alias("id"),
+        F.col("length").cast("long").alias("size"),
+        F.struct("*").alias("row"),
     )
-    sizes = numbered.where(F.col("size").between(1, capacity)).select("id", "size")
-    packed = numbered.join(_placements(sizes, capacity), "id", "left")
-    return packed.select("row.*", "sequence_id", "offset")
+    # Writing fixes the ids, and lets the steps read sizes without whatever else the rows carry.
+    path = scratch_folder(spark, "pieces")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+
+    sizes = numbered.where(size.between(1, capacity)).select("id", "size")
+    placements = _placements(sizes, capacity)
+    if fits_broadcast(sizes):
+        placements = F.broadcast(placements)
+    return numbered.join(placements, "id", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -153,3 +316,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(
         joined(parts["ids"]).alias("ids"), parts["offset"].alias("offsets")
     )
+
+
+def packing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all ``documents``, and tell where each piece lies, with a checksum in place of its ids.
+
+    Every row is packed, repeated or not, and a null text is an empty one. No rows give no rows.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = tokenize_pieces(on_all_cores(docs), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(checked, SEQUENCE_TOKENS)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Pack all ``documents``, and write the token ids of each sequence to ``output_dir``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = tokenize_pieces(on_all_cores(docs), SEQUENCE_TOKENS)
+    assemble_sequences(pack_best_fit(pieces, SEQUENCE_TOKENS)).write.parquet(output_dir)

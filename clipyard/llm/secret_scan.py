@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import as_text, constant, excerpts, let, prefix_sums
+from clipyard.llm.expressions import constant, excerpts, let, prefix_sums
+from clipyard.llm.texts import on_all_cores
 
 # Kinds of findings, in the order in which those with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -127,7 +128,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def secret_spans(
-    text: Column | str,
+    text: Column,
     allow_list: Sequence[str] = ALLOW_LIST,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     window: int = 20,
@@ -140,7 +141,7 @@ def secret_spans(
     ``allow_list`` is found in it. Findings of different kinds may overlap. They are ordered by
     start and then as in ``KINDS``. A null or empty text has none.
     """
-    text = as_text(text)
+    text = F.coalesce(text, F.lit(""))
 
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= LEAST_ASSIGNED_CHARS
@@ -197,12 +198,36 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
     Every row stays, repeated or not, and no other column is read.
     """
-    return docs.withColumn("secrets", secret_spans("text", allow_list))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), allow_list))
 
 
 def redact_secrets(
     docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, placeholder: str = "[SECRET]"
 ) -> DataFrame:
     """Replace all findings in ``text``. Every row stays, and a null text stays null."""
-    spans = secret_spans("text", allow_list)
+    spans = secret_spans(F.col("text"), allow_list)
     return docs.withColumn("text", redacted(F.col("text"), spans, placeholder))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in each of the ``documents``, as ``kind:start:end`` and never as text.
+
+    ``base_sha256`` digests only the findings by pattern, which no threshold or allow list affects.
+    Every row is reported, repeated or not; a null text has no findings.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return find_secrets(on_all_cores(docs)).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kind("entropy")).cast("long").alias("n_entropy"),
+    )

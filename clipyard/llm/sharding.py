@@ -9,14 +9,14 @@ import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import as_text, constant
-from clipyard.sinks.output import Output, Table
+from clipyard import folders
+from clipyard.llm.expressions import constant
+from clipyard.runtime import scratch_folder
 
 RECORD_OVERHEAD_BYTES = 16
-_MAP_SCHEMA = "version int, n_shards int, virtual_slot int, shard int"
 
 
 @dataclass(frozen=True)
@@ -27,25 +27,16 @@ class SlotMap:
     n_shards: int
     shards: tuple[int, ...]
 
-    @classmethod
-    def latest(cls, stored: Table) -> "SlotMap | None":
-        if not stored.commits():
-            return None
-        rows = sorted(stored.latest().collect(), key=lambda row: row.virtual_slot)
-        return cls(rows[0].version, rows[0].n_shards, tuple(row.shard for row in rows))
-
-    def append_to(self, stored: Table) -> None:
-        slots = stored.spark.range(len(self.shards), numPartitions=1)
-        fields = {
-            "version": F.lit(self.version),
-            "n_shards": F.lit(self.n_shards),
-            "virtual_slot": F.col("id").cast("int"),
-            "shard": self.shard_of(F.col("id")),
-        }
-        stored.append(slots.withColumns(fields))
 
-    def shard_of(self, virtual_slot: Column) -> Column:
-        return constant(list(self.shards), "array<int>")[virtual_slot]
+def latest_slot_map(spark: SparkSession, map_dir: str) -> SlotMap | None:
+    """The highest version that is stored in ``map_dir``, if there is any."""
+    stored = folders.matches(spark, map_dir, "version=*")
+    if not stored:
+        return None
+    version = max(int(name.removeprefix("version=")) for name in stored)
+    slots = spark.read.parquet(folders.literal(f"{map_dir}/version={version}"))
+    rows = sorted(slots.select("virtual_slot", "shard", "n_shards").collect())
+    return SlotMap(version, rows[0].n_shards, tuple(row.shard for row in rows))
 
 
 def rebalance(
@@ -87,57 +78,32 @@ def rebalance(
     return SlotMap(current.version + 1 if current else 1, n_shards, tuple(shards))
 
 
-@dataclass(frozen=True)
-class Sharded:
-    """Records with ``size``, ``virtual_slot`` and ``shard``, and the map that placed them."""
-
-    records: DataFrame
-    slot_map: SlotMap
-    slot_rows: tuple[int, ...]
-
-    def position(self, *order: str) -> Column:
-        """A record's place in its shard, gapless from 0: by virtual slot, then by ``order``.
-
-        Only one slot's records are sorted together, never a whole shard's. Select it from
-        ``records`` or from a projection of them that keeps all rows.
-        """
-        filled, starts = [0] * self.slot_map.n_shards, []
-        for shard, n_rows in zip(self.slot_map.shards, self.slot_rows):
-            starts.append(filled[shard])
-            filled[shard] += n_rows
-        in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order))
-        return constant(starts, "array<long>")[F.col("virtual_slot")] + in_slot - 1
-
-    def write(self, output: Output) -> Table:
-        """Store the records in one folder per shard, each written by many tasks."""
-        table = output.table("shards", self.records.schema)
-        table.append(self.records.repartitionByRange("shard", "virtual_slot"), ["shard"])
-        return table
-
-
 def assign_shards(
     records: DataFrame,
-    output: Output,
+    map_dir: str,
     n_shards: int,
     n_slots: int = 8192,
     tolerance: float = 0.02,
     key: Sequence[str] = ("doc_id", "text"),
-) -> Sharded:
-    """Place all records by the map in ``output``, which is first made or rebalanced if need be.
+) -> DataFrame:
+    """Place all records by the map in ``map_dir``, which is first made or rebalanced if need be.
+
+    Adds ``size``, ``virtual_slot``, ``shard``, ``map_version`` and ``position``, the record's
+    place in its shard, gapless from 0. Columns with these names are replaced. A record's size is
+    the UTF-8 bytes of its whole ``text``, none if null, plus a fixed overhead.
 
-    A record's size is the UTF-8 bytes of its whole ``text``, none if null, plus a fixed overhead.
-    Records with an equal ``key`` share a slot, and so repeated rows stay together. The default
-    key spreads both the copies of a text and the rows with one id or none. Columns named
-    ``size``, ``virtual_slot`` or ``shard`` are replaced. An empty table gets a map too.
+    Records with an equal ``key`` share a slot, so repeated rows lie next to each other. The
+    default key spreads both the copies of a text and the rows with one id or none. An empty table
+    gets a map too.
     """
-    stored = output.table("slot_map", _MAP_SCHEMA)
-    current = SlotMap.latest(stored)
+    spark = records.sparkSession
+    current = latest_slot_map(spark, map_dir)
     if current and len(current.shards) != n_slots:
         raise ValueError(f"the stored map has {len(current.shards)} slots, not {n_slots}")
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"cannot make {n_shards} shards from {n_slots} slots")
 
-    size = F.octet_length(as_text("text")).cast("long") + RECORD_OVERHEAD_BYTES
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     virtual_slot = F.pmod(F.xxhash64(*key), F.lit(n_slots)).cast("int")
     slotted = records.withColumns({"size": size, "virtual_slot": virtual_slot})
     slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
@@ -146,7 +112,57 @@ def assign_shards(
         slot_bytes[slot], slot_rows[slot] = n_bytes, n_rows
 
     slot_map = rebalance(current, slot_bytes, n_shards, tolerance)
+    shard_of_slot = constant(list(slot_map.shards), "array<int>")
     if slot_map != current:
-        slot_map.append_to(stored)
-    placed = slotted.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
-    return Sharded(placed, slot_map, tuple(slot_rows))
+        entries = spark.range(1, numPartitions=1).select(
+            F.posexplode(shard_of_slot).alias("virtual_slot", "shard"),
+            F.lit(n_shards).alias("n_shards"),
+            F.lit(slot_map.version).alias("version"),
+        )
+        entries.write.mode("append").partitionBy("version").parquet(map_dir)
+
+    # A shard is its slots in order, so only one slot's records are ever sorted together.
+    filled, slot_starts = [0] * n_shards, []
+    for shard, n_rows in zip(slot_map.shards, slot_rows):
+        slot_starts.append(filled[shard])
+        filled[shard] += n_rows
+    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(F.xxhash64(*key)))
+    return slotted.withColumns(
+        {
+            "shard": shard_of_slot[F.col("virtual_slot")],
+            "map_version": F.lit(slot_map.version),
+            "position": constant(slot_starts, "array<long>")[F.col("virtual_slot")] + in_slot - 1,
+        }
+    )
+
+
+def shard_index(
+    spark: SparkSession, data_dir: str, map_dir: str | None = None, n_shards: int = 40
+) -> DataFrame:
+    """Tell for each of the ``documents`` its ``shard``, balanced by bytes, and its ``slot`` there.
+
+    A later run with the same ``map_dir`` finds the slot map and rebalances it.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    checked = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    sharded = assign_shards(checked, map_dir or scratch_folder(spark, "slot-map"), n_shards)
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def write_shards(
+    spark: SparkSession, data_dir: str, output_dir: str, map_dir: str, n_shards: int = 40
+) -> None:
+    """Write the ``documents`` to one folder per shard. A large shard is written by many tasks."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    sharded = assign_shards(docs, map_dir, n_shards).drop("position")
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(output_dir)

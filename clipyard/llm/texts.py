@@ -1,22 +1,86 @@
-"""Arrow batches of texts as flat bytes, and their words as positions in those bytes.
+"""How the operators handle texts inside Python workers: as flat bytes, a bounded chunk at a time.
 
-No Python object is made for a text or a word. A null text has no bytes.
+Texts, and their words, lines and shingles, are ragged data: rows of unequal length, stored end to
+end in one NumPy array. No Python object is made for a text or a word. A null text has no bytes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import derive, mix, offsets_of, owners, ranges, row_sums
+from clipyard.runtime import estimated_bytes
+
+Built = TypeVar("Built")
+
+# The constants of SplitMix64 (Steele, Lea and Flood, 2014).
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ROW_OVERHEAD_BYTES = 64
+# Spark does not cut a scan into splits smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit integers."""
+    mixed = values ^ (values >> 30)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def derive(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
+    """An independent hash for each pair of a hash and a small number."""
+    return mix(hashes + (np.atleast_1d(numbers).astype(np.uint64) + 1) * _GOLDEN)
+
+
+def offsets_of(counts: np.ndarray) -> np.ndarray:
+    """Where each row starts, followed by where the last one ends."""
+    offsets = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, out=offsets[1:])
+    return offsets
+
+
+def owners(counts: np.ndarray) -> np.ndarray:
+    """The row of each element."""
+    return np.repeat(np.arange(len(counts)), counts)
+
+
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` with ``count`` values for each row, end to end."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's whole numbers or truth values; 0 for an empty row."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive hashes, which depends on their order."""
+    n_windows = max(len(hashes) - width + 1, 0)
+    combined = hashes[:n_windows].copy()
+    for step in range(1, width):
+        combined *= _GOLDEN
+        combined += hashes[step : step + n_windows]
+    return combined
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in at least one of the half-open intervals."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(changes[:size]) > 0
 
 
 def byte_class(members: Iterable[int]) -> bytes:
@@ -138,3 +202,25 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Built], *sources) -> Callable[[], Built]:
+    """Broadcast ``sources``, and return a function that gives tasks ``build(*sources)``.
+
+    Each Python worker builds it once and keeps it for all its tasks. The caller bounds the size.
+    """
+    shared = spark.sparkContext.broadcast({"sources": sources})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["sources"])
+        return held["built"]
+
+    return built
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to be read by every core. A larger one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES else rows

@@ -7,14 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import derive, mix, owners, ranges, rolled
-from clipyard.llm.expressions import as_text, constant
+from clipyard.llm.expressions import constant
 from clipyard.llm.learning import SPARSE_ROW, LinearScorer, SparseRows
-from clipyard.llm.tables import per_worker
-from clipyard.llm.texts import Texts, text_udf
+from clipyard.llm.texts import Texts, derive, mix, owners, per_worker, ranges, rolled, text_udf
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -33,13 +31,13 @@ class Rule(NamedTuple):
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
-    host = F.regexp_extract(as_text(url), _HOST_AND_PATH, 1)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column | str) -> Column:
     """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(as_text(url), _HOST_AND_PATH, 2)
+    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
 def _grams(paths: pa.Array, hosts: pa.Array) -> SparseRows:
@@ -65,7 +63,8 @@ def _grams(paths: pa.Array, hosts: pa.Array) -> SparseRows:
 def train_url_classifier(labelled: DataFrame, sample_size: int = 20_000) -> LinearScorer:
     """Fit a logistic regression to at most ``sample_size`` distinct rows of ``(url, verdict)``.
 
-    Rows whose verdict is neither ``allow`` nor ``block`` are ignored.
+    Rows whose verdict is neither ``allow`` nor ``block`` are ignored. With none left, every score
+    is one half, which the default threshold allows.
     """
     rows = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     chosen = rows.orderBy(F.xxhash64("url"), "verdict").limit(sample_size)
@@ -111,3 +110,13 @@ def judge_urls(
             "block_score": score,
         }
     )
+
+
+def write_allowed_pages(
+    spark: SparkSession, data_dir: str, output_dir: str, rules: Sequence[Rule] = ()
+) -> None:
+    """Train on the table ``labelled_urls``, and write the allowed ``pages`` to ``output_dir``."""
+    labelled = spark.read.parquet(f"{data_dir}/labelled_urls.parquet")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    judged = judge_urls(pages, train_url_classifier(labelled), rules)
+    judged.where(F.col("verdict") == ALLOW).write.parquet(output_dir)

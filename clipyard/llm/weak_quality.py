@@ -13,14 +13,24 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import derive, offsets_of, owners, row_sums
+from clipyard.llm.host_rules import SYMBOLS, repeated_words
 from clipyard.llm.learning import SPARSE_ROW, LinearScorer, SparseRows
-from clipyard.llm.tables import per_worker
-from clipyard.llm.text_stats import SYMBOLS, repeated_words
-from clipyard.llm.texts import NON_SPACE, Runs, Texts, byte_class, text_udf
+from clipyard.llm.texts import (
+    NON_SPACE,
+    Runs,
+    Texts,
+    byte_class,
+    derive,
+    offsets_of,
+    on_all_cores,
+    owners,
+    per_worker,
+    row_sums,
+    text_udf,
+)
 
 BAD, GOOD, ABSTAIN = range(3)
 FEATURE_BITS = 18
@@ -188,6 +198,7 @@ def train_quality_model(
     One count per distinct row of votes is collected: at most 3 to the power of the number of
     labellers. The sample is drawn by content, so copies count once in it. It has at most
     ``sample_size`` texts, and fewer if so many would be expected to exceed ``sample_bytes``.
+    A null text is an empty one, and an empty table gives a scorer that is undecided on every text.
     """
     ballot = _ballot(F.col("text"), labellers).alias("ballot")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
@@ -222,3 +233,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     scored = docs.withColumn("score", text_udf(score, "double")("text"))
     return scored.withColumn("kept", F.col("score") >= threshold)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier on the weak labels of the ``documents``, and score them all with it."""
+    docs = on_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    model = train_quality_model(docs)
+    return score_quality(docs, model).select("doc_id", "score", "kept")
