@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm.expressions import excerpts, let, prefix_sums
+from clipyard.operators.joins import broadcast_if_small
+from clipyard.runtime import checkpoint
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -109,11 +111,11 @@ def _formatted(turns: Column, trained_role: str) -> Column:
 def format_chats(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """Format rows of ``(conv_id, turn, role, text)`` as ``(conv_id, part, formatted, loss_spans)``.
+    """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, formatted, loss_spans)``.
 
-    A conversation is its parts joined in order. Each covers ``turns_per_part`` turn numbers, which
-    spreads a huge conversation over tasks. ``loss_spans`` are the ``start`` and ``end``, in code
-    points of ``formatted``, of each text of ``trained_role``.
+    A conversation is its parts joined in order, and ``n_parts`` says how many it has. Each covers
+    ``turns_per_part`` turn numbers, which spreads a huge conversation over tasks. ``loss_spans``
+    are the ``start`` and ``end``, in code points of ``formatted``, of the ``trained_role``'s texts.
 
     A null role or text is empty. Rows are ordered by turn, nulls last and in part null, and ties
     by role and text. Repeated rows are repeated turns. Rows without ``conv_id`` form one
@@ -121,36 +123,57 @@ def format_chats(
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn").alias("is_last"), "turn", _turn(role, text).alias("content"))
-    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    parts = turns.groupBy("conv_id", part).agg(
         F.sort_array(F.collect_list(entry))["content"].alias("turns")
     )
+
+    in_several_parts = checkpoint(
+        turns.select(F.col("conv_id").alias("long_id"), part)
+        .distinct()
+        .groupBy("long_id")
+        .agg(F.count("*").alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+    )
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    counted = parts.join(broadcast_if_small(in_several_parts), is_long, "left")
+
     result = let(F.col("turns"), lambda source: _formatted(source, trained_role))
-    return parts.select("conv_id", "part", F.inline(F.array(result)))
+    n_parts = F.coalesce("n_parts", F.lit(1)).alias("n_parts")
+    return counted.select("conv_id", "part", n_parts, F.inline(F.array(result)))
 
 
 def digest_chats(parts: DataFrame) -> DataFrame:
     """Read formatted parts back, and digest each conversation's turns and its text under the mask.
 
-    Equal digests from the source rows prove that nothing was lost or forged. Parts are parsed on
-    their own; only their plain texts meet in one row, because SHA-256 cannot be split.
+    Equal digests from the source rows prove that nothing was lost or forged. A conversation of one
+    part is digested where it is parsed. Only the plain texts of longer ones are shuffled to meet
+    in one row, because SHA-256 cannot be split.
     """
     read_back = parts.select(
         "conv_id",
         "part",
+        (F.col("n_parts") == 1).alias("is_whole"),
         parse_turns(F.col("formatted")).alias("turns"),
         F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
         F.length("formatted").alias("n_chars"),
     )
+
+    def digest(text: Column) -> Column:
+        sent = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text).alias("sent")
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", sent)))
+        joined = F.array_join(in_order["sent"], "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    texts = F.struct(F.isnull("part"), "part", F.array_join(lines, "").alias("lines"), "loss")
-    in_order = F.sort_array(F.collect_list(texts))
-    return read_back.groupBy("conv_id").agg(
+    digested = read_back.groupBy("conv_id", "is_whole").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
+        digest(F.col("loss")).alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )
+    return digested.drop("is_whole")
 
 
 def write_formatted_chats(spark: SparkSession, data_dir: str, output_dir: str) -> None:

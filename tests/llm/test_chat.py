@@ -61,6 +61,7 @@ def test_written_chats_parse_back_to_their_turns_and_mask_the_answers(spark, tmp
     written = spark.read.parquet(str(tmp_path / "out"))
     parts = grouped(written.orderBy(written.part.asc_nulls_last()).collect(), "conv_id")
     assert [part.part for part in parts[-1]] == [-1, 0, 1]
+    assert all(part.n_parts == len(own) for own in parts.values() for part in own)
     for conv_id, turns in conversations(ROWS).items():
         assert [turn for part in parts[conv_id] for turn in parsed(part.formatted)] == turns
         masked = [part.formatted[a:b] for part in parts[conv_id] for a, b in part.loss_spans]
