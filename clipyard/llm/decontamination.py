@@ -235,3 +235,37 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("overlap.item_ids", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("overlap")).alias("contaminated"),
     )
+
+
+# The same report in DuckDB SQL, by looking up every window of every document.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND words <> []),
+windows AS (
+    SELECT is_item, id, width, unnest(range(len(words) - width + 1)) AS place,
+           unnest([array_to_string(words[n + 1 : n + width], ' ')
+                   FOR n IN range(len(words) - width + 1)]) AS phrase
+    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 13)
+),
+hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS word
+    FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item
+),
+totals AS (
+    SELECT id, count(DISTINCT word) AS hit, count(DISTINCT item_id) AS items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit,
+       coalesce(items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
+"""

@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -59,6 +60,16 @@ def test_the_sample_report_equals_brute_force(spark, sample_dir):
     assert_same_rows(decontamination.contamination_report(spark, sample_dir), expected)
 
 
+def test_the_sample_report_equals_the_sql(spark, sample_dir):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+    stated = database.sql(decontamination.BENCHMARK_OVERLAP_SQL)
+    report = decontamination.contamination_report(spark, sample_dir)
+    assert report.columns == stated.columns
+    assert_same_rows(report, stated.fetchall())
+
+
 @pytest.mark.parametrize(("rows", "items"), [(ROWS, ITEMS), (ROWS, []), ([], ITEMS)])
 def test_odd_and_empty_tables_equal_brute_force(spark, tmp_path, rows, items):
     write_table(tmp_path, "benchmark", BENCHMARK, items)
