@@ -35,7 +35,6 @@ from clipyard.llm.texts import (
     per_worker,
     ranges,
 )
-from clipyard.operators.joins import fits_broadcast
 from clipyard.operators.ranking import running_totals
 from clipyard.runtime import checkpoint, scratch_folder
 
@@ -299,9 +298,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = spark.read.schema(numbered.schema).parquet(path)
 
     sizes = numbered.where(size.between(1, capacity)).select("id", "size")
-    placements = _placements(sizes, capacity)
-    if fits_broadcast(sizes):
-        placements = F.broadcast(placements)
+    # There is a placement for every piece, which is too many to broadcast. A hash join at least
+    # spares sorting the rows, whose token ids make them wide.
+    placements = _placements(sizes, capacity).hint("shuffle_hash")
     return numbered.join(placements, "id", "left").select("row.*", "sequence_id", "offset")
 
 
