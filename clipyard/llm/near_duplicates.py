@@ -32,6 +32,7 @@ from clipyard.llm.texts import (
     on_all_cores,
     owners,
     ranges,
+    release_memory,
     rolled,
     row_sums,
     text_udf,
@@ -227,6 +228,7 @@ class Similarity:
             old, first = np.unique(tile["root"].to_numpy(), return_index=True)
             new = self._classes(tile)[first]
             yield pa.record_batch([old[old != new], new[old != new]], ["node", "root"])
+        release_memory()
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -34,6 +34,7 @@ from clipyard.llm.texts import (
     owners,
     per_worker,
     ranges,
+    release_memory,
 )
 from clipyard.operators.ranking import running_totals
 from clipyard.runtime import checkpoint, scratch_folder
@@ -42,7 +43,7 @@ SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_MOST_KNOWN_BYTES = 64 << 20
+_MOST_KNOWN_BYTES = 24 << 20
 _WORDS_PER_CALL = 2_000
 _CHUNK_BYTES = 4 << 20
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
@@ -77,11 +78,8 @@ class WordwiseEncoder:
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = pa.array([], pa.large_binary())
-        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         """Before the space or line feed that precedes a word, after that line feed, and between a
@@ -117,8 +115,10 @@ class WordwiseEncoder:
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
-        if self.known.nbytes + self.known_ids.nbytes > _MOST_KNOWN_BYTES:
-            self._forget()
+        while self.known.nbytes + self.known_ids.nbytes > _MOST_KNOWN_BYTES:
+            # Common words are met early, so the latest are the ones to forget.
+            n_kept = len(self.known) * 3 // 4
+            self.known, self.known_ids = self.known[:n_kept], self.known_ids[:n_kept]
         texts = Texts(strings)
         cuts = self._cuts(texts)
         words = texts.between(cuts).dictionary_encode()
@@ -168,6 +168,7 @@ def tokenize_pieces(
                 ids, offsets = encoder().encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, most_tokens)
+                release_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])

@@ -183,6 +183,15 @@ def chunks(strings: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(strings)]))
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Spark reuses a worker for all the stages of a job, and would see each stage's peak add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF of a text column, and perhaps of more, that calls ``compute`` chunk by chunk.
 
@@ -190,8 +199,9 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     """
 
     def per_batch(*columns: pa.Array) -> pa.Array:
-        parts = chunks(columns[0])
-        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
+        results = [compute(*[column[part] for column in columns]) for part in chunks(columns[0])]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(per_batch, result_type)
 
