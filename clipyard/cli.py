@@ -10,8 +10,10 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clipyard import session
-from clipyard.errors import AuditError, GuardError, ManifestError
 from clipyard.jobs import JOBS, run_job
+from clipyard.operators.audit import AuditError
+from clipyard.operators.guards import GuardError
+from clipyard.operators.manifests import ManifestError
 from clipyard.plans import clip_ingest, folder_ingest
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore

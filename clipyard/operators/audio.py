@@ -1,5 +1,6 @@
 """Probing, decoding and encoding audio where it is scanned. A bad file never fails a task."""
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,12 +12,17 @@ from pyspark.sql.types import StructType
 from clipyard.formats import wav
 from clipyard.formats.decoding import Decoder
 from clipyard.formats.headers import FLAC_HEADER_BYTES, Header, read_header
-from clipyard.functions.waveforms import fingerprint_batch, opening
+from clipyard.operators.audio import fingerprint_batch
 from clipyard.operators.expand import expand
 
 _HEADER = "format string, sample_rate bigint, channels int, frames bigint"
 _NO_HEADER = (None,) * len(Header._fields)
 
+# A fingerprint names a clip that has no verse numbers. It is this many hex digits of the SHA-1 of
+# this many opening samples as little-endian float32, so recordings that open alike share one.
+FINGERPRINT_DIGITS = 12
+FINGERPRINT_SAMPLES = 1024
+
 
 def measured_seconds() -> Column:
     """The length of a probed file."""
@@ -91,6 +97,24 @@ def trial_decode(files: DataFrame) -> DataFrame:
     return _decoding(files, summarize, "n_samples bigint")
 
 
+def waveform_digest(samples: Column) -> Column:
+    """The length and a 128-bit hash of all sample values, computed inside the JVM."""
+    hashes = [F.hex(F.xxhash64(F.lit(seed), samples)) for seed in (1, 2)]
+    return F.concat_ws(":", F.size(samples).cast("string"), *hashes)
+
+
+def fingerprint_batch(waveforms: pa.Array) -> pa.Array:
+    """The fingerprint of each waveform in an Arrow list array; null where there are no samples."""
+    samples = waveforms.values.to_numpy(zero_copy_only=False).astype("<f4", copy=False)
+    bounds = waveforms.offsets.to_pylist()
+
+    def digest(start: int, end: int) -> str | None:
+        hashed = samples[start : min(end, start + FINGERPRINT_SAMPLES)]
+        return hashlib.sha1(hashed).hexdigest()[:FINGERPRINT_DIGITS] if end > start else None
+
+    return pa.array(map(digest, bounds, bounds[1:]), pa.string())
+
+
 def _map_waveforms(clips: DataFrame, convert: Callable[[pa.Array], list], made: str) -> DataFrame:
     """Replace ``samples`` by the columns that ``convert`` computes for a whole Arrow batch."""
     projected = clips.select(*_other_columns(clips, "samples"), "samples")
@@ -110,7 +134,7 @@ def fingerprint(clips: DataFrame) -> DataFrame:
 
     A scalar UDF would make Spark queue every whole waveform while it waits for the answer.
     """
-    openings = clips.withColumn("samples", opening(F.col("samples")))
+    openings = clips.withColumn("samples", F.slice("samples", 1, FINGERPRINT_SAMPLES))
     return _map_waveforms(openings, lambda batch: [fingerprint_batch(batch)], "fingerprint string")
 
 

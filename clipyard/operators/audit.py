@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.errors import AuditError
 from clipyard.formats.decoding import CORRUPT, DECODED
 from clipyard.operators import audio
+from clipyard.operators.audit import AuditError
 from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import with_file_path
 from clipyard.operators.ranking import first_per_group
@@ -31,6 +31,10 @@ _COMPLAINTS = {
 }
 
 
+class AuditError(AssertionError):
+    """A manifest does not match the audio it lists."""
+
+
 def listed_files(rows: DataFrame, store: FileStore) -> DataFrame:
     """``file_path`` and ``content`` of the stored files that resolved rows name, once each."""
     wanted = rows.select(F.col("file_path").alias("path")).dropna()

@@ -42,7 +42,7 @@ def _yield_at(cap: str) -> Column:
 def yield_of_caps(clips: DataFrame, caps: DataFrame) -> DataFrame:
     """For each distinct ``cap`` of zero or more: the clips ``available`` and ``capped_slugs``."""
     questions = caps.select(F.col("cap").alias("point")).distinct()
-    answers = _sweep(_steps(clips), questions).where("is_question")
+    answers = _sweep(_steps(clips), questions).where(F.col("is_question"))
     return answers.select(
         F.col("point").alias("cap"), _yield_at("point").alias("available"), "capped_slugs"
     )
@@ -57,8 +57,9 @@ def least_caps(clips: DataFrame, targets: DataFrame) -> DataFrame:
     # The same steps on the axis of targets: each applies to every target above its own yield.
     steps = by_cap.withColumn("point", _yield_at("point") + 1).drop(*_TERMS)
     questions = targets.select("target", F.greatest("target", F.lit(1)).alias("point")).distinct()
-    shared_evenly = F.expr("(point - exhausted_clips - 1) div capped_slugs + 1")
+    to_share = F.col("point") - F.col("exhausted_clips")
+    shared_evenly = F.call_function("div", to_share - 1, F.col("capped_slugs")) + 1
     cap = F.when(F.col("capped_slugs") > 0, shared_evenly).when(F.col("target") <= 0, 1)
-    answers = _sweep(steps, questions).where("is_question").withColumn("cap", cap)
+    answers = _sweep(steps, questions).where(F.col("is_question")).withColumn("cap", cap)
     available = F.coalesce(_yield_at("cap"), "exhausted_clips")
     return answers.select("target", "cap", available.alias("available"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.errors import GuardError
+from clipyard.operators.guards import GuardError
 from clipyard.settings import Settings
 
 OK = "ok"
@@ -22,6 +22,10 @@ _COMPLAINTS = {
 }
 
 
+class GuardError(RuntimeError):
+    """A corpus is too small, has too few reciters or has no usable archive."""
+
+
 @dataclass(frozen=True)
 class GuardResult:
     outcome: str

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.errors import ManifestError
 from clipyard.functions import paths
 from clipyard.functions.times import duration_matches
+from clipyard.operators.manifests import ManifestError
 from clipyard.operators.ranking import number_rows
 from clipyard.schemas import MANIFEST_COLUMNS, MANIFEST_TYPES
 from clipyard.settings import Settings
@@ -15,6 +15,10 @@ INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
 _MEASURED = ("reciter", "surah", "sample_rate", "duration_s")
 
 
+class ManifestError(ValueError):
+    """Rows cannot be published as a manifest."""
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Cast the seven manifest columns to their types. All must exist, and no rate may be null."""
     missing = [name for name in MANIFEST_COLUMNS if name not in rows.columns]

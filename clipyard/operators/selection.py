@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.ordering import random_key, random_key_share
 from clipyard.operators.joins import keep_ids
 from clipyard.operators.ranking import first_per_group, number_rows
+from clipyard.operators.selection import random_key, random_key_share
 from clipyard.runtime import checkpoint, parallelism
 from clipyard.settings import Settings
 
@@ -28,6 +28,16 @@ _LOOK_AHEAD = 3
 _WORTHWHILE_SAVING = 10
 
 
+def random_key(seed: int | Column, row_id: Column) -> Column:
+    """The hex MD5 of ``<seed>:<row id>``. Sorting by it shuffles rows reproducibly."""
+    return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), row_id.cast("string")))
+
+
+def random_key_share(key: Column) -> Column:
+    """How far into the order a key lies: from 0 up to but not including 1, evenly spread."""
+    return F.conv(F.substring(key, 1, 12), 16, 10).cast("long") / 16**12
+
+
 def with_random_key(rows: DataFrame, seed: int | Column, id_column: str = "seq") -> DataFrame:
     return rows.withColumn("random_key", random_key(seed, F.col(id_column)))
 
@@ -93,9 +103,7 @@ def rows_of(examples: DataFrame, chosen: DataFrame) -> DataFrame:
         return examples.limit(0)
     if len(shards) > _SMALL_CHOICE:
         return keep_ids(examples, chosen, "seq")
-    # One SQL text instead of ``isin``, which calls the JVM for each name. Hex needs no escapes.
-    names = ", ".join(f"CAST(X'{shard.encode().hex()}' AS STRING)" for shard in sorted(set(shards)))
-    in_those_shards = examples.where(f"shard IN ({names})")
+    in_those_shards = examples.where(F.col("shard").isin(sorted(set(shards))))
     return in_those_shards.join(F.broadcast(chosen.select("seq")), "seq", "left_semi")
 
 

@@ -11,11 +11,10 @@ from clipyard.operators.joins import lookup, prefilter, semi_join
 from clipyard.plans import chapter_steps as steps
 from clipyard.plans.archive_reports import pending_archives
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import FILES
+from clipyard.schemas import CORPORA, FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.stores import TableStore
-from clipyard.sources.tables import read_table
 
 
 def ingest_audio_tree(
@@ -26,8 +25,10 @@ def ingest_audio_tree(
     Reciter and chapter come from each file's path, rate and duration from its header. Returns the
     manifest rows with their root's ``outcome``; only roots that pass the guards are published.
     """
-    roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
-    classified = trees.classify_trees(read_table(spark, data_dir, "stored_files"), roots)
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    roots = trees.chapter_roots(corpora)
+    classified = trees.classify_trees(stored, roots)
     output = Output.at(spark, output_dir)
     manifest = steps.guard_manifests(classified, output, settings)
     steps.publish(manifest, output)
@@ -66,7 +67,7 @@ def ingest_archives(
     has audio there. ``dataset_slug`` names the source in the provenance record. Returns the same
     columns as ``ingest_audio_tree``.
     """
-    landed = read_table(spark, data_dir, "landed_archives")
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     if archive_path:
         given = landed.where(F.col("path") == settings.absolute(archive_path))
         chosen = given.select("root", F.col("path").alias("archive_path"))
@@ -92,7 +93,7 @@ def ingest_archives(
 
 def _plan_resumption(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Each chapter root's ``action``, as far as it can be told without opening any file."""
-    manifest_rows = read_table(spark, data_dir, "manifest_rows")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     listed = guards.count_chapters(manifest_rows).toDF("root", "listed_clips", "listed_reciters")
     action = (
         F.when(F.col("listed_clips") >= settings.complete_chapter_rows, steps.AUDIT_ONLY)
@@ -112,21 +113,24 @@ def resume_archive_ingest(
     A complete manifest is only audited, a tree that has audio is used as it is, and only otherwise
     is a zip opened. Returns each root's ``action``, its size and whether it was ``published``.
     """
-    stored = read_table(spark, data_dir, "stored_files").select("root", "path", "content")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = stored.select("root", "path", "content")
     output = Output.at(spark, output_dir)
     plan = output.save("resumption_plan", _plan_resumption(spark, data_dir, settings)).latest()
     complete = plan.where(F.col("action") == steps.AUDIT_ONLY)
     reused = plan.where(F.col("action") == steps.REUSE_TREE)
     extracted = plan.where(F.col("action") == steps.EXTRACT)
 
-    unpacked = _unpack_new(read_table(spark, data_dir, "landed_archives"), extracted, output)
+    unpacked = _unpack_new(landed, extracted, output)
     added = unpacked.where(archives.is_file()).select(stored.columns)
     classified = trees.classify_trees(stored, reused).union(trees.classify_trees(added, extracted))
     manifest = steps.guard_manifests(classified, output, settings)
 
     def audit_manifests() -> None:
         new_rows = steps.audit_candidates(steps.passed(manifest))
-        old_rows = read_table(spark, data_dir, "manifest_rows").select(new_rows.columns)
+        old_rows = manifest_rows.select(new_rows.columns)
         old_rows = lookup(old_rows, complete.select("root"), ["root"], "row_id", how="left_semi")
         store = TableStore(stored.union(trees.audio_files(added)))
         output.save("audits", audit.audit_sample(new_rows.unionByName(old_rows), store, settings))
@@ -180,13 +184,14 @@ def finish_extraction(
     absent or differ are upserted into a copy of the store in ``output_dir``. Later runs compare
     with that copy. Returns the ``state`` in which each file was found.
     """
-    landed = read_table(spark, data_dir, "landed_archives")
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     output = Output.at(spark, output_dir)
     copy = output.table("stored_files", FILES)
 
     def start_copy() -> None:
         if not copy.commits():
-            copy.append(read_table(spark, data_dir, "stored_files"))
+            copy.append(stored)
 
     def digest_zips() -> DataFrame:
         newest = archives.archives_at(landed, archives.newest_zips(landed))

@@ -7,8 +7,8 @@ from clipyard.operators import archives, trees
 from clipyard.operators.joins import lookup, prefilter
 from clipyard.operators.ranking import first_per_group
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CORPORA, FILES
 from clipyard.sinks.output import Output
-from clipyard.sources.tables import read_table
 
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,13 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only paths and times are read, so this is cheap however large the archives are.
     """
-    newest = archives.newest_zips(read_table(spark, data_dir, "landed_archives"))
-    unpacked = trees.roots_with_audio(read_table(spark, data_dir, "stored_files"))
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    newest = archives.newest_zips(landed)
+    unpacked = trees.roots_with_audio(stored)
     return (
-        trees.chapter_roots(read_table(spark, data_dir, "corpora"))
+        trees.chapter_roots(corpora)
         .join(newest.drop("modified_at"), "root", "left")
         .join(unpacked.withColumn("has_audio", F.lit(True)), "root", "left")
         .fillna({"n_zips": 0, "has_audio": False})
@@ -34,7 +37,8 @@ def explode_archives(
 
     Returns each file's name, size and SHA-1. A damaged archive gives one row that says so.
     """
-    unpacked = archives.unpack(read_table(spark, data_dir, "landed_archives"))
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    unpacked = archives.unpack(landed)
     members = unpacked.where(archives.is_file() | archives.is_damaged()).select(
         "archive_path", "member", "size_bytes", F.sha1("content").alias("sha1"), "status", "content"
     )
@@ -46,7 +50,8 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An unpacked tree is not refreshed when a new zip lands, so this is what it may be missing.
     """
-    zips = archives.zips_of(read_table(spark, data_dir, "landed_archives"))
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    zips = archives.zips_of(landed)
     versioned = checkpoint(zips.groupBy("root").count().where(F.col("count") > 1))
     unpacked = archives.unpack(prefilter(zips, versioned, "root"), "modified_at")
     digested = unpacked.withColumn("digest", archives.content_digest())

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import paths
 from clipyard.operators import audio, guards, trees
+from clipyard.schemas import CORPORA, FILES
 from clipyard.settings import DEFAULTS, Settings
-from clipyard.sources.tables import read_table
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_files")
 
 
 def list_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +14,14 @@ def list_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For a real folder, see ``clipyard.plans.folder_ingest.list_audio_folder``.
     """
-    return trees.list_in_order(_files(spark, data_dir))
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    return trees.list_in_order(stored)
 
 
 def probe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the real format, rate, channels and length of every stored audio file."""
-    probed = audio.probe(trees.audio_files(_files(spark, data_dir)).select("path", "content"))
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    probed = audio.probe(trees.audio_files(stored).select("path", "content"))
     return probed.select(
         "path",
         F.when(F.col("format").isNull(), trees.UNDECODABLE).otherwise("ok").alias("status"),
@@ -37,7 +35,8 @@ def probe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_wav_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file that is a WAV, whatever its name, to mono floats at its own rate."""
-    riff_files = _files(spark, data_dir).where(audio.is_riff(F.col("content")))
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    riff_files = stored.where(audio.is_riff(F.col("content")))
     decoded = audio.decode(riff_files.select("path", "content")).dropna(subset="format")
     return decoded.select("path", "sample_rate", "channels", "n_samples", "peak", "samples")
 
@@ -49,13 +48,15 @@ def decode_compressed_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     a row, whose ``decode_status`` is ``decoded``, ``corrupt`` (sound header, broken stream) or
     ``no_decoder``. Only decoded files have ``samples``.
     """
-    other_files = _files(spark, data_dir).where(~audio.is_riff(F.col("content")))
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    other_files = stored.where(~audio.is_riff(F.col("content")))
     return audio.decode(other_files.select("path", "content")).dropna(subset="format")
 
 
 def audio_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored audio by its real format, rate and channels, and count misleading names."""
-    files = trees.audio_files(_files(spark, data_dir))
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    files = trees.audio_files(stored)
     extension = paths.extension(F.col("path")).alias("name")
     named = files.select("root", "size_bytes", "content", extension)
     return (
@@ -79,7 +80,9 @@ def tree_ingest_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Preview tree ingestion: what becomes of each chapter corpus's files, and the guards' word."""
-    roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    roots = trees.chapter_roots(corpora)
     statuses = {
         "n_ignored": trees.IGNORED,
         "n_orphans": trees.ORPHAN,
@@ -87,7 +90,7 @@ def tree_ingest_summary(
         "n_clips": trees.CLIP,
     }
     counts = (
-        trees.classify_trees(_files(spark, data_dir), roots)
+        trees.classify_trees(stored, roots)
         .groupBy("root")
         .agg(
             *[F.count_if(F.col("status") == statuses[name]).alias(name) for name in statuses],

@@ -11,14 +11,10 @@ from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import with_file_path
 from clipyard.operators.selection import sample_n
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CORPORA, FILES, MANIFEST_FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.stores import TableStore
-from clipyard.sources.tables import read_table
-
-
-def _store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore(read_table(spark, data_dir, "stored_files"))
 
 
 def verify_manifest_sample(
@@ -28,8 +24,9 @@ def verify_manifest_sample(
 
     With ``strict``, having no rows or any bad draw raises ``AuditError``.
     """
-    manifest = read_table(spark, data_dir, "manifest_rows")
-    verdicts = audit.audit_sample(manifest, _store(spark, data_dir), settings)
+    manifest = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    verdicts = audit.audit_sample(manifest, TableStore(stored), settings)
     if strict:
         audit.require_rows(manifest)
         verdicts = checkpoint(verdicts)
@@ -41,8 +38,9 @@ def verify_manifest_full(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check every manifest row against its file, and quarantine the rows that fail."""
-    manifest = read_table(spark, data_dir, "manifest_rows")
-    verdicts = checkpoint(audit.audit_rows(manifest, _store(spark, data_dir), settings))
+    manifest = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    verdicts = checkpoint(audit.audit_rows(manifest, TableStore(stored), settings))
     failures = verdicts.where(audit.is_failure()).select(*manifest.columns, "verdict")
     Output.at(spark, output_dir).quarantine("manifest_rows", failures)
     return verdicts.select("row_id", "root", "verdict", "file_rate", "frames", "decoded")
@@ -55,14 +53,16 @@ def verify_manifest_files(
 
     A record that is malformed, or whose file lacks the path or the rate column, fails too.
     """
-    records = split_records(read_table(spark, data_dir, "manifest_files")).select(
+    csv_files = spark.read.schema(MANIFEST_FILES).parquet(f"{data_dir}/manifest_files.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    records = split_records(csv_files).select(
         "csv_path",
         "record_no",
         F.xxhash64("csv_path", "record_no").alias("row_id"),
         F.when(F.col("fits_header"), F.col("path")).alias("path"),
         csv_text.unsigned_number(F.col("sample_rate")).alias("sample_rate"),
     )
-    verdicts = audit.audit_rows(checkpoint(records), _store(spark, data_dir), settings)
+    verdicts = audit.audit_rows(checkpoint(records), TableStore(stored), settings)
     failed_record = F.when(audit.is_failure(), F.col("record_no"))
     totals = verdicts.groupBy("csv_path").agg(
         F.count("record_no").alias("n_records"),
@@ -80,9 +80,11 @@ def estimate_audit_failures(
 
     With the default size, the standard error of a share is at most 0.005.
     """
-    manifest = read_table(spark, data_dir, "manifest_rows").select("row_id", "path", "sample_rate")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    manifest = manifest_rows.select("row_id", "path", "sample_rate")
     sample = checkpoint(sample_n(manifest, sample_size, settings.seed, "row_id"))
-    verdicts = audit.audit_rows(sample, _store(spark, data_dir), settings)
+    verdicts = audit.audit_rows(sample, TableStore(stored), settings)
     shares = verdicts.agg(
         F.count("*").alias("n_sampled"),
         *[F.avg((F.col("verdict") == name).cast("int")).alias(name) for name in audit.VERDICTS],
@@ -95,10 +97,13 @@ def manifest_duration_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find what a verdict leaves out: wrong listed durations, and verse clips that are not mono."""
-    rows = with_file_path(read_table(spark, data_dir, "manifest_rows"), settings)
-    probed = audio.probe(audit.listed_files(rows, _store(spark, data_dir))).dropna(subset="format")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    rows = with_file_path(manifest_rows, settings)
+    probed = audio.probe(audit.listed_files(rows, TableStore(stored))).dropna(subset="format")
     measured = probed.select("file_path", audio.measured_seconds().alias("measured_s"), "channels")
-    kinds = read_table(spark, data_dir, "corpora").select("root", "kind")
+    kinds = corpora.select("root", "kind")
     with_kind = lookup(rows, kinds, ["root"], spread_by="row_id")
     return (
         lookup(with_kind, measured, ["file_path"], spread_by="row_id", how="inner")

@@ -10,7 +10,6 @@ from clipyard.schemas import MANIFEST_COLUMNS
 from clipyard.settings import CHAPTER, Settings
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
-from clipyard.sinks.provenance import record_once
 
 AUDIT_ONLY, NO_ZIP, REUSE_TREE, EXTRACT = "audit_only", "no_zip", "reuse_tree", "extract"
 
@@ -45,7 +44,7 @@ def passed_roots(manifest: DataFrame) -> DataFrame:
 def record_origin(
     roots: DataFrame, output: Output, settings: Settings, dataset_slug: str | None = None
 ) -> None:
-    record_once(runs.current_run(roots, CHAPTER, settings, dataset_slug), output, settings)
+    runs.record_once(runs.current_run(roots, CHAPTER, settings, dataset_slug), output, settings)
 
 
 def audit_candidates(rows: DataFrame) -> DataFrame:

@@ -10,15 +10,13 @@ from clipyard.functions import paths
 from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import drop_ids
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import MANIFEST_COLUMNS
+from clipyard.schemas import CLIP_EXAMPLES, FILES, MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
 from clipyard.sinks.manifests import ManifestStore, single_root
 from clipyard.sinks.output import Output
-from clipyard.sinks.provenance import record_once
 from clipyard.sources.mount import Mount
 from clipyard.sources.stores import FolderStore
-from clipyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +90,7 @@ def _select_and_publish(
         together(
             spark,
             lambda: output.table("selections", _SELECTION).append(chosen),
-            lambda: record_once(this_run, output, settings),
+            lambda: runs.record_once(this_run, output, settings),
         )
     # The manifest comes last because a rerun takes it as proof that everything else is there.
     _publish_if_passed(chosen, "position", guard, output)
@@ -107,7 +105,7 @@ def ingest_clip_table(
     ``settings`` gives the target, the cap, the seed and the audit size. Returns the manifest row
     of each selected ``seq``, with the guards' ``outcome``; see ``ingest_subset``.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     run = ingest_subset(examples, Output.at(spark, output_dir), settings)
     return run.clips.select("seq", *MANIFEST_COLUMNS, F.lit(run.guard.outcome).alias("outcome"))
 
@@ -124,7 +122,7 @@ def grow_clip_subset(
     A smaller subset is always the start of a larger one with the same seed and cap. Returns the
     clips of the larger one; ``written_in`` is 2 where the second run stored the file, else 1.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     output = Output.at(spark, output_dir)
     ingest_subset(examples, output, replace(settings, target_clips=first_target))
     grown = ingest_subset(examples, output, settings)
@@ -161,7 +159,7 @@ def ingest_all_clips(
     Audio goes to the ``verse_audio`` table, since a whole split is too many files for a folder.
     Returns each clip's manifest row; ``stored`` marks the clip whose audio its path holds.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     output = Output.at(spark, output_dir)
     valid, takes, _ = _store_whole_split(
         examples, WavTable(output), output, settings, settings.min_verse_reciters
@@ -177,10 +175,11 @@ def resume_clip_ingest(
     A file that is already stored is never touched, even if it is broken. Returns for each path
     whether it was ``kept`` or ``written``, and the ``frames`` that its file now has.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     in_corpus = F.col("path").startswith(settings.verse_root + "/")
     output = Output.at(spark, output_dir)
-    store = WavTable(output, existing=read_table(spark, data_dir, "stored_files").where(in_corpus))
+    store = WavTable(output, existing=stored.where(in_corpus))
     _, takes, written = _store_whole_split(examples, store, output, settings, least_reciters=1)
 
     listed_path = paths.portable(F.col("path"), settings.base_dir).alias("path")
@@ -207,8 +206,9 @@ def encode_pcm16(
 
     Clips that the table already has are skipped. Returns the size and SHA-1 of each WAV.
     """
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     by_slug = encoded_clips(Output.at(spark, output_dir))
-    valid = clips.valid_clips(read_table(spark, data_dir, "clip_examples"), settings)
+    valid = clips.valid_clips(examples, settings)
     new_clips = valid.select("seq", "slug", "samples")
     if by_slug.table.commits():
         new_clips = drop_ids(new_clips, by_slug.table.read(), "seq")

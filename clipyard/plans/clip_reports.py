@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.times import duration_matches, is_usable_duration
-from clipyard.functions.waveforms import waveform_digest
 from clipyard.operators import audio, clips
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CLIP_EXAMPLES
 from clipyard.settings import DEFAULTS, Settings
-from clipyard.sources.tables import read_table
 
 # Sketches of 2**16 registers have a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -17,13 +16,10 @@ _SKETCH_BITS = 16
 _QUANTILE_ACCURACY = 1_000
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "clip_examples")
-
-
 def validate_clips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flatten the examples of all splits, read their verse numbers and say which are unusable."""
-    flat = clips.with_verse_numbers(clips.flatten_examples(_examples(spark, data_dir)))
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    flat = clips.with_verse_numbers(clips.flatten_examples(examples))
     checked = flat.withColumn("status", clips.clip_status(settings))
     return checked.drop("shard", "landed_at", "samples")
 
@@ -32,7 +28,8 @@ def clip_shard_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count each shard's rows, usable audio and reciter names, and name its commonest voice."""
-    checked = clips.checked_clips(clips.flatten_examples(_examples(spark, data_dir)), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    checked = clips.checked_clips(clips.flatten_examples(examples), settings)
     by_name = checked.groupBy("shard", "reciter").agg(
         F.count("*").alias("rows"),
         F.min("seq").alias("first"),
@@ -52,7 +49,8 @@ def clip_shard_profile(
 
 def reciter_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each reciter name to its slug, showing which names will share a quota and a folder."""
-    flat = clips.flatten_examples(_examples(spark, data_dir))
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    flat = clips.flatten_examples(examples)
     names = checkpoint(clips.with_slug(flat.groupBy("reciter").agg(F.count("*").alias("n_rows"))))
     slugs = names.groupBy("slug").agg(
         F.count("*").alias("n_spellings"), F.sum("n_rows").alias("slug_rows")
@@ -64,8 +62,9 @@ def reciter_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadowed_clips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the clips whose path an earlier clip takes, and tell whether any audio is lost by it."""
-    valid = clips.valid_clips(_examples(spark, data_dir), settings)
-    digest = waveform_digest(F.col("samples")).alias("digest")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    valid = clips.valid_clips(examples, settings)
+    digest = audio.waveform_digest(F.col("samples")).alias("digest")
     digested = valid.select("seq", "slug", "status", "source_path", "samples", digest)
     takes = checkpoint(clips.label_clips(digested, settings).select("seq", "path", "digest"))
     stored = takes.groupBy("path").agg(F.min(F.struct("seq", "digest")).alias("stored"))
@@ -86,9 +85,10 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fingerprint covers only a clip's opening, so ``n_waveforms`` above 1 is a real collision.
     """
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     samples = F.col("audio.array")
-    with_audio = _examples(spark, data_dir).where(F.array_size(samples) > 0)
-    digest = waveform_digest(samples).alias("digest")
+    with_audio = examples.where(F.array_size(samples) > 0)
+    digest = audio.waveform_digest(samples).alias("digest")
     identified = audio.fingerprint(with_audio.select("seq", samples.alias("samples"), digest))
     collisions = identified.groupBy("fingerprint").agg(
         F.count("*").alias("n_clips"),
@@ -102,7 +102,8 @@ def clip_duration_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare per reciter the claimed durations, which manifests copy, with the real lengths."""
-    valid = clips.valid_clips(_examples(spark, data_dir), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    valid = clips.valid_clips(examples, settings)
     claimed, measured = F.col("duration_s"), F.col("n_samples") / settings.sample_rate
     usable = is_usable_duration(claimed)
     return valid.groupBy("slug").agg(
@@ -116,7 +117,8 @@ def clip_duration_check(
 
 def pcm_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per reciter how much clipping and rounding the 16-bit encoding causes."""
-    valid = clips.valid_clips(_examples(spark, data_dir), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    valid = clips.valid_clips(examples, settings)
     losses = audio.pcm16_loss(valid.select("slug", "n_samples", "samples"))
     return losses.groupBy("slug").agg(
         F.count("*").alias("n_clips"),
@@ -131,7 +133,8 @@ def approx_clip_diversity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate each split's reciters and distinct verse recordings, shuffling only sketches."""
-    usable = clips.flatten_examples(clips.usable_examples(_examples(spark, data_dir), settings))
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    usable = clips.flatten_examples(clips.usable_examples(examples, settings))
     labelled = clips.with_verse_numbers(clips.with_slug(usable))
     recording = F.when(F.col("surah").isNotNull(), F.concat_ws("/", "slug", "surah", "ayah"))
     return labelled.groupBy("split").agg(
@@ -143,7 +146,8 @@ def approx_clip_diversity(
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each reciter's 5th, 50th and 95th percentile of duration without reading audio."""
-    timed = _examples(spark, data_dir).where(is_usable_duration(F.col("duration")))
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    timed = examples.where(is_usable_duration(F.col("duration")))
     shares = {"p05_s": 0.05, "p50_s": 0.5, "p95_s": 0.95}
     quantiles = F.percentile_approx("duration", list(shares.values()), _QUANTILE_ACCURACY)
     return (

@@ -9,14 +9,14 @@ from clipyard.operators import clips, selection
 from clipyard.operators.joins import lookup
 from clipyard.operators.ranking import running_totals
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CLIP_EXAMPLES
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.tables import read_table
 
 
-def _statuses(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+def _statuses(examples: DataFrame, settings: Settings) -> DataFrame:
     """``seq``, ``slug`` and ``status`` of the split's clips, from a single pass over the audio."""
-    flat = clips.flatten_examples(read_table(spark, data_dir, "clip_examples"))
+    flat = clips.flatten_examples(examples)
     return checkpoint(clips.checked_clips(flat, settings).select("seq", "slug", "status"))
 
 
@@ -25,7 +25,7 @@ def seeded_shuffle(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Shards come in runs by reciter, so taking rows from the top would favour a few voices.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     rows = examples.where(F.col("split") == settings.split).select("seq", "shard", "reciter")
     shuffled = selection.number_shuffled(selection.with_random_key(rows, settings.seed))
     return shuffled.select("seq", "position", "shard", "reciter")
@@ -33,7 +33,8 @@ def seeded_shuffle(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def cap_per_reciter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the first valid clips of each reciter, up to the cap. Rejected clips use no quota."""
-    valid = clips.valid_clips(read_table(spark, data_dir, "clip_examples"), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    valid = clips.valid_clips(examples, settings)
     narrow = valid.select("seq", "slug", "reciter", "n_samples")
     capped = selection.cap_per_slug(narrow, selection.SOURCE_ORDER, settings.per_reciter_cap)
     return capped.select("seq", "slug", "slug_rank", "reciter", "n_samples")
@@ -51,7 +52,7 @@ def select_large_subset(
     The chosen examples, audio included, go to the ``subset_examples`` table and their order to
     ``subset_order``, which is returned.
     """
-    examples = read_table(spark, data_dir, "clip_examples")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     valid = checkpoint(clips.valid_clips(examples, settings).select("seq", "shard", "slug"))
     sized = replace(settings, target_clips=int(valid.count() * share))
     output = Output.at(spark, output_dir)
@@ -70,7 +71,8 @@ def clip_ingest_summary(
     comes after the one that fills its reciter's quota. So those two rows decide all the others,
     and only the rest are sorted by their audio.
     """
-    rows = _statuses(spark, data_dir, settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    rows = _statuses(examples, settings)
     order = selection.selection_order(settings)
     place = F.struct(*order)
     meets_target = F.col("position") == settings.target_clips
@@ -107,7 +109,8 @@ def ingest_progress(
 
     Gives the rows read and the reciters reached after ``every`` accepted clips, and at the end.
     """
-    rows = _statuses(spark, data_dir, settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    rows = _statuses(examples, settings)
     valid = rows.where(clips.is_ok()).drop("status")
     accepted = selection.cap_per_slug(valid, selection.SOURCE_ORDER, settings.per_reciter_cap)
     ranks = checkpoint(accepted.select("seq", "slug_rank"))

@@ -10,19 +10,15 @@ from clipyard.functions import labels
 from clipyard.operators import audio, clips, trees
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CLIP_EXAMPLES, CORPORA, FILES
 from clipyard.settings import DEFAULTS, Settings
-from clipyard.sources.tables import read_table
-
-
-def _chapter_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
-    classified = trees.classify_trees(read_table(spark, data_dir, "stored_files"), roots)
-    return classified.where(trees.is_clip())
 
 
 def chapter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each reciter of a chapter corpus the chapters that only others there have."""
-    recordings = _chapter_clips(spark, data_dir)
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    recordings = trees.classify_trees(stored, trees.chapter_roots(corpora)).where(trees.is_clip())
     reciters = checkpoint(
         recordings.withColumn("surah", labels.chapter_number(F.col("path")))
         .groupBy("root", "reciter")
@@ -46,7 +42,8 @@ def chapter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verse_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per reciter and chapter the verses recorded, and those that only others have."""
-    valid = clips.valid_clips(read_table(spark, data_dir, "clip_examples"), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    valid = clips.valid_clips(examples, settings)
     recorded = checkpoint(
         clips.with_verse_numbers(valid)
         .groupBy("slug", "surah")
@@ -67,12 +64,16 @@ def verse_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def reciter_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each reciter's usable audio in the clip table and in the chapter corpora, by slug."""
-    valid = clips.valid_clips(read_table(spark, data_dir, "clip_examples"), settings)
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    valid = clips.valid_clips(examples, settings)
     verses = valid.groupBy("slug").agg(
         F.count("*").alias("verse_clips"),
         (F.sum("n_samples") / settings.sample_rate).alias("verse_s"),
     )
-    chapters = clips.with_slug(_chapter_clips(spark, data_dir)).groupBy("slug").agg(
+    recordings = trees.classify_trees(stored, trees.chapter_roots(corpora)).where(trees.is_clip())
+    chapters = clips.with_slug(recordings).groupBy("slug").agg(
         F.count("*").alias("chapter_clips"),
         F.sum(audio.measured_seconds()).alias("chapter_s"),
         F.count_distinct("root").alias("n_roots"),

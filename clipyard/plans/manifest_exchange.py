@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.csv_records import split_records, type_records
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import MANIFEST_COLUMNS
+from clipyard.schemas import MANIFEST_COLUMNS, MANIFEST_FILES, MANIFEST_ROWS
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
-from clipyard.sources.tables import read_table
-
-
-def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_records(split_records(read_table(spark, data_dir, "manifest_files")))
 
 
 def _lacks_columns() -> Column:
@@ -21,8 +16,9 @@ def _lacks_columns() -> Column:
 
 def check_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each handed-in CSV whether it has all seven columns and only well-typed records."""
+    csv_files = spark.read.schema(MANIFEST_FILES).parquet(f"{data_dir}/manifest_files.parquet")
     files = (
-        _typed_records(spark, data_dir)
+        type_records(split_records(csv_files))
         .groupBy("csv_path", "missing_columns")
         .agg(F.count("record_no").alias("n_records"), F.count("fault").alias("n_faults"))
     )
@@ -49,8 +45,9 @@ def read_manifest_csv(
     Each bad record is quarantined with its text and the reason, and so is, once, each file that
     lacks a column.
     """
+    csv_files = spark.read.schema(MANIFEST_FILES).parquet(f"{data_dir}/manifest_files.parquet")
     is_first = F.coalesce("record_no", F.lit(1)) == 1
-    records = _typed_records(spark, data_dir).where(~_lacks_columns() | is_first)
+    records = type_records(split_records(csv_files)).where(~_lacks_columns() | is_first)
     reason = F.when(_lacks_columns(), "missing_columns").otherwise(F.col("fault"))
     evidence = F.when(_lacks_columns(), F.col("missing_columns")).when(
         F.col("fault").isNotNull(), F.col("record")
@@ -78,7 +75,7 @@ def write_manifest_csv(
     Rows without a sample rate cannot be published and are quarantined. If no row is left,
     ``ManifestError`` is raised.
     """
-    rows = read_table(spark, data_dir, "manifest_rows")
+    rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     has_rate = F.col("sample_rate").isNotNull()
     unrated = rows.where(~has_rate).withColumn("reason", F.lit("no_sample_rate"))
     output = Output.at(spark, output_dir)

@@ -7,26 +7,23 @@ from clipyard.functions import paths
 from clipyard.operators import audit, clips, manifests, runs, trees
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
-from clipyard.schemas import INPUT_TABLES, MANIFEST_COLUMNS
+from clipyard.schemas import CORPORA, FILES, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
 from clipyard.sources.stores import TableStore
-from clipyard.sources.tables import read_table
 
 # How many times heavier than a narrow row one is that picks up a whole audio file in a join.
 _AUDIO_ROW_WEIGHT = 25
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "manifest_rows")
-
-
 def manifest_guards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for every corpus whether its manifest has enough rows and enough reciters.
 
     Verse corpora count reciters by slug, as their quotas do; chapter corpora by exact name.
     """
-    names = _rows(spark, data_dir).fillna({"reciter": ""}).groupBy("root", "reciter").count()
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    names = manifest_rows.fillna({"reciter": ""}).groupBy("root", "reciter").count()
     counts = clips.with_slug(names).groupBy("root").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_names"),
@@ -39,8 +36,8 @@ def manifest_guards(spark: SparkSession, data_dir: str, settings: Settings = DEF
     n_rows, n_reciters = F.col("n_rows"), by_kind(F.col("n_slugs"), F.col("n_names"))
     least_rows = by_kind(settings.target_clips, settings.complete_chapter_rows)
     least_reciters = by_kind(settings.min_verse_reciters, settings.min_chapter_reciters)
-    corpora = read_table(spark, data_dir, "corpora").join(counts, "root", "left").fillna(0)
-    return corpora.select(
+    counted = corpora.join(counts, "root", "left").fillna(0)
+    return counted.select(
         "root",
         "kind",
         n_rows,
@@ -54,7 +51,8 @@ def normalize_manifest_paths(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each manifest path in absolute form and, if it lies there, relative to the base."""
-    rows = manifests.with_file_path(_rows(spark, data_dir), settings)
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    rows = manifests.with_file_path(manifest_rows, settings)
     return rows.select(
         "row_id",
         F.col("file_path").alias("absolute_path"),
@@ -66,9 +64,9 @@ def duplicate_clip_ids(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the clip ids that a manifest repeats, and tell harmless copies from conflicting rows."""
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     variants = (
-        _rows(spark, data_dir)
-        .dropna(subset="clip_id")
+        manifest_rows.dropna(subset="clip_id")
         .groupBy("root", *MANIFEST_COLUMNS)
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("row_id"))
     )
@@ -89,10 +87,12 @@ def unlisted_audio_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find stored audio that its own root's manifest does not list, such as a failed run leaves."""
-    rows = manifests.with_file_path(_rows(spark, data_dir), settings)
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    rows = manifests.with_file_path(manifest_rows, settings)
     listed = rows.select("root", F.col("file_path").alias("path")).distinct()
     with_manifest = rows.select("root", F.lit(True).alias("root_has_manifest")).distinct()
-    files = trees.audio_files(read_table(spark, data_dir, "stored_files"))
+    files = trees.audio_files(stored)
     return (
         lookup(files.select("path", "root", "size_bytes"), with_manifest, ["root"], "path")
         .join(listed, ["root", "path"], "left_anti")
@@ -108,8 +108,10 @@ def attach_manifest_audio(
 
     A row whose file is missing stays, with ``found`` false. Returns each file's size and SHA-1.
     """
-    rows = manifests.with_file_path(_rows(spark, data_dir), settings)
-    files = audit.listed_files(rows, TableStore(read_table(spark, data_dir, "stored_files")))
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    rows = manifests.with_file_path(manifest_rows, settings)
+    files = audit.listed_files(rows, TableStore(stored))
     described = files.withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha1": F.sha1("content")}
     )
@@ -125,7 +127,7 @@ def attach_manifest_audio(
 
 def refreshed_manifests(output: Output) -> Table:
     """The manifest table that ``refresh_manifests`` maintains; its latest write is current."""
-    return output.table("manifest_rows", INPUT_TABLES["manifest_rows"])
+    return output.table("manifest_rows", MANIFEST_ROWS)
 
 
 def refresh_manifests(
@@ -136,16 +138,19 @@ def refresh_manifests(
     The merged table, with one row per clip and all other roots untouched, is written to
     ``output_dir``, and later runs start from it. Returns the ``change`` made for each file.
     """
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     table = refreshed_manifests(Output.at(spark, output_dir))
     is_first_run = not table.commits()
-    current = _rows(spark, data_dir) if is_first_run else table.latest()
-    chapter_roots = trees.chapter_roots(read_table(spark, data_dir, "corpora"))
+    current = manifest_rows if is_first_run else table.latest()
+    chapter_roots = trees.chapter_roots(corpora)
     roots = checkpoint(current.select("root").distinct().join(chapter_roots, "root", "left_semi"))
 
-    classified = trees.classify_trees(read_table(spark, data_dir, "stored_files"), roots)
+    classified = trees.classify_trees(stored, roots)
     marked = lookup(current, roots.withColumn("refresh", F.lit(True)), ["root"], "row_id")
     measured = trees.chapter_manifest(classified, settings)
-    changes = checkpoint(manifests.compare(marked.where("refresh"), measured, settings))
+    changes = checkpoint(manifests.compare(marked.where(F.col("refresh")), measured, settings))
 
     if is_first_run or not changes.where(F.col("change") != manifests.KEEP).isEmpty():
         last_row_id = current.agg(F.max("row_id")).first()[0] or 0

@@ -8,36 +8,29 @@ from clipyard.operators.joins import lookup
 from clipyard.operators.ranking import first_per_group
 from clipyard.operators.selection import with_random_key
 from clipyard.runtime import checkpoint
+from clipyard.schemas import CLIP_EXAMPLES, FILES, INGEST_RUNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sinks.provenance import record_once
-from clipyard.sources.tables import read_table
-
-
-def _requests(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return runs.requests(read_table(spark, data_dir, "ingest_runs"), settings)
-
-
-def _valid_clips(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clips.valid_clips(read_table(spark, data_dir, "clip_examples"), settings)
 
 
 def plan_ingest_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide for each logged request what work is left, judging it alone against today's tables."""
-    landed = read_table(spark, data_dir, "landed_archives")
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
     zipped = archives.zips_of(landed).select("root", F.lit(True).alias("has_zip")).distinct()
-    unpacked = trees.roots_with_audio(read_table(spark, data_dir, "stored_files"))
+    unpacked = trees.roots_with_audio(stored)
     roots = (
-        read_table(spark, data_dir, "manifest_rows")
-        .groupBy("root")
+        manifest_rows.groupBy("root")
         .agg(F.count("*").alias("existing_rows"))
         .join(zipped, "root", "full")
         .join(unpacked.withColumn("has_audio", F.lit(True)), "root", "full")
     )
     known = landed.select(F.col("path").alias("archive_path"), F.lit(True).alias("has_landed"))
-    requests = checkpoint(_requests(spark, data_dir, settings))
+    requests = checkpoint(runs.requests(run_log, settings))
     requests = lookup(requests, known, ["archive_path"], "run_id")
     requests = lookup(requests, roots, ["root"], "run_id").fillna({"existing_rows": 0})
 
@@ -64,13 +57,14 @@ def record_provenance(
 
     A corpus is credited to the earliest valid request for its root. Returns the table.
     """
-    valid = _requests(spark, data_dir, settings).where(~runs.lacks_source())
+    run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
+    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    valid = runs.requests(run_log, settings).where(~runs.lacks_source())
     details = F.struct(*[name for name in valid.columns if name != "root"])
     first_request = F.min_by(details, F.struct("requested_at", "run_id"))
     earliest = valid.groupBy("root").agg(first_request.alias("run"))
-    stored = read_table(spark, data_dir, "stored_files")
     uncredited = runs.without_attribution(earliest.select("root", "run.*"), stored)
-    table = record_once(uncredited, Output.at(spark, output_dir), settings)
+    table = runs.record_once(uncredited, Output.at(spark, output_dir), settings)
     return table.read().drop("per_reciter_cap")
 
 
@@ -86,14 +80,16 @@ def sample_rows_per_run(
     Every seed orders a manifest differently, so each row is hashed once per seed used on its root.
     Requests with the same root and seed share that work: each takes the start of the same draw.
     """
-    asking = _requests(spark, data_dir, settings).where(F.col("verify_n") > 0)
+    run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
+    manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
+    asking = runs.requests(run_log, settings).where(F.col("verify_n") > 0)
     requests = checkpoint(asking.select("run_id", "root", "shuffle_key", "verify_n"))
     order = ["root", "shuffle_key"]
     draws = requests.groupBy(order).agg(F.max("verify_n").alias("longest"))
     per_root = draws.groupBy("root").agg(F.max("longest").alias("n"), F.count("*").alias("seeds"))
     longest, most_seeds = per_root.agg(F.max("n"), F.max("seeds")).first()
 
-    rows = read_table(spark, data_dir, "manifest_rows").select("row_id", "root")
+    rows = manifest_rows.select("row_id", "root")
     candidates = lookup(rows, draws, ["root"], "row_id", how="inner", weight=most_seeds or 1)
     keyed = with_random_key(candidates, F.col("shuffle_key"), "row_id")
     drawn = first_per_group(keyed, order, ["random_key", "row_id"], longest or 0, "draw")
@@ -112,13 +108,15 @@ def forecast_run_yield(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell for each requested subset how many clips its cap leaves, and any shortfall."""
-    requests = _requests(spark, data_dir, settings).where(runs.is_verse())
+    run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    requests = runs.requests(run_log, settings).where(runs.is_verse())
     sizes = requests.select(
         "run_id",
         F.greatest("target_clips", F.lit(0)).alias("target"),
         F.greatest("per_reciter_cap", F.lit(0)).alias("cap"),
     )
-    yields = capacity.yield_of_caps(_valid_clips(spark, data_dir, settings), sizes)
+    yields = capacity.yield_of_caps(clips.valid_clips(examples, settings), sizes)
     shortfall = F.greatest(F.col("target") - F.col("available"), F.lit(0))
     return lookup(sizes, yields, ["cap"], spread_by="run_id").select(
         "run_id", "target", "cap", "available", "capped_slugs", shortfall.alias("shortfall")
@@ -129,6 +127,8 @@ def smallest_feasible_cap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find for each requested target the lowest cap that fills it, for the most even mix."""
-    requests = _requests(spark, data_dir, settings).where(runs.is_verse())
+    run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
+    examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
+    requests = runs.requests(run_log, settings).where(runs.is_verse())
     targets = requests.select(F.col("target_clips").alias("target"))
-    return capacity.least_caps(_valid_clips(spark, data_dir, settings), targets)
+    return capacity.least_caps(clips.valid_clips(examples, settings), targets)

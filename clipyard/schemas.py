@@ -18,17 +18,22 @@ EXAMPLE = (
     "reciter string, duration double"
 )
 FILES = "path string, root string, size_bytes bigint, modified_at timestamp, content binary"
+CLIP_EXAMPLES = f"seq bigint, split string, shard string, landed_at timestamp, {EXAMPLE}"
+CORPORA = "root string, kind string, created_at timestamp"
+MANIFEST_ROWS = f"row_id bigint, root string, {MANIFEST}"
+MANIFEST_FILES = "csv_path string, modified_at timestamp, content string"
+INGEST_RUNS = (
+    "run_id bigint, kind string, requested_at timestamp, output_dir string, "
+    "dataset_slug string, archive_path string, target_clips bigint, "
+    "per_reciter_cap bigint, shuffle_key bigint, verify_n bigint"
+)
 
 INPUT_TABLES = {
-    "clip_examples": f"seq bigint, split string, shard string, landed_at timestamp, {EXAMPLE}",
-    "corpora": "root string, kind string, created_at timestamp",
+    "clip_examples": CLIP_EXAMPLES,
+    "corpora": CORPORA,
     "stored_files": FILES,
     "landed_archives": FILES,
-    "manifest_rows": f"row_id bigint, root string, {MANIFEST}",
-    "manifest_files": "csv_path string, modified_at timestamp, content string",
-    "ingest_runs": (
-        "run_id bigint, kind string, requested_at timestamp, output_dir string, "
-        "dataset_slug string, archive_path string, target_clips bigint, "
-        "per_reciter_cap bigint, shuffle_key bigint, verify_n bigint"
-    ),
+    "manifest_rows": MANIFEST_ROWS,
+    "manifest_files": MANIFEST_FILES,
+    "ingest_runs": INGEST_RUNS,
 }

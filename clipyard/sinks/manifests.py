@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard import folders
-from clipyard.errors import ManifestError
 from clipyard.functions import paths
 from clipyard.operators.joins import hot_keys, lookup
-from clipyard.operators.manifests import conform
+from clipyard.operators.manifests import ManifestError, conform
 from clipyard.runtime import parallelism
 from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
 from clipyard.sinks.output import Output

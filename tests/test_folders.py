@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from clipyard import Settings, cli
-from clipyard.errors import AuditError, GuardError
+from clipyard.operators.audit import AuditError
+from clipyard.operators.guards import GuardError
 from clipyard.plans.folder_ingest import ingest_folder, list_audio_folder, verify_manifest
 from clipyard.runtime import estimated_bytes
 from clipyard.sinks.manifests import single_root

@@ -7,13 +7,13 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from clipyard import DEFAULTS
-from clipyard.errors import ManifestError
 from clipyard.jobs import JOBS, run_job
+from clipyard.operators.manifests import ManifestError
 from clipyard.plans import clip_sql, corpus_sql, run_sql
 from clipyard.schemas import INPUT_TABLES
 from clipyard.streaming import clip_streams_sql
-from tests.model import clips as clip_model
 from tests.model import model_of
+from tests.model import clips as clip_model
 from tests.model.basics import audio_of
 from tests.odd_tables import SMALL
 from tests.support import (

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clipyard import runtime
-from clipyard.errors import ManifestError
+from clipyard.operators.manifests import ManifestError
 from clipyard.schemas import INPUT_TABLES, MANIFEST_COLUMNS
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
