@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from clipyard.formats import wav
 from clipyard.formats.decoding import Decoder
 from clipyard.formats.headers import FLAC_HEADER_BYTES, Header, read_header
-from clipyard.operators.audio import fingerprint_batch
 from clipyard.operators.expand import expand
 
 _HEADER = "format string, sample_rate bigint, channels int, frames bigint"

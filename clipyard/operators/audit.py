@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clipyard.formats.decoding import CORRUPT, DECODED
 from clipyard.operators import audio
-from clipyard.operators.audit import AuditError
 from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import with_file_path
 from clipyard.operators.ranking import first_per_group

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.guards import GuardError
 from clipyard.settings import Settings
 
 OK = "ok"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import paths
 from clipyard.functions.times import duration_matches
-from clipyard.operators.manifests import ManifestError
 from clipyard.operators.ranking import number_rows
 from clipyard.schemas import MANIFEST_COLUMNS, MANIFEST_TYPES
 from clipyard.settings import Settings

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.joins import keep_ids
 from clipyard.operators.ranking import first_per_group, number_rows
-from clipyard.operators.selection import random_key, random_key_share
 from clipyard.runtime import checkpoint, parallelism
 from clipyard.settings import Settings
 
