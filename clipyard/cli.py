@@ -7,19 +7,21 @@ import os
 import sys
 from dataclasses import fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from clipyard import session
+from clipyard import folders, session
 from clipyard.jobs import JOBS, run_job
+from clipyard.operators import guards
 from clipyard.operators.audit import AuditError
 from clipyard.operators.guards import GuardError
 from clipyard.operators.manifests import ManifestError
 from clipyard.plans import clip_ingest, folder_ingest
+from clipyard.schemas import CLIP_EXAMPLES, CORPORA
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
+from clipyard.sources.manifest_csv import MANIFEST_FILE
 from clipyard.sources.shards import read_shards
-from clipyard.sources.tables import read_table
 
 
 def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -27,11 +29,21 @@ def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
     if arguments.shards:
         examples = read_shards(spark, arguments.shards)
     else:
-        examples = read_table(spark, arguments.data_dir, "clip_examples")
-    output = Output.at(spark, arguments.output_dir)
-    run = clip_ingest.ingest_subset(examples, output, settings)
+        table = folders.literal(f"{arguments.data_dir}/clip_examples.parquet")
+        examples = spark.read.schema(CLIP_EXAMPLES).parquet(table)
+    run = clip_ingest.ingest_subset(examples, Output.at(spark, arguments.output_dir), settings)
     run.guard.require()
-    return _published(run.clips, settings.verse_root, output)
+    root = settings.verse_root.removeprefix(settings.base_dir.rstrip("/") + "/").lstrip("/")
+    return f"{run.clips.count()} clips listed in {arguments.output_dir}/{root}/{MANIFEST_FILE}"
+
+
+def _shards(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
+    """Ingest a whole split from a folder of raw shards, with no quota."""
+    clips = clip_ingest.ingest_shards(spark, arguments.folder, arguments.output_dir, settings)
+    guard = guards.check_verses(clips, 1, settings.min_verse_reciters)
+    guard.require()
+    manifests = ManifestStore(Output.at(spark, arguments.output_dir))
+    return f"{guard.n_clips} clips listed in {manifests.location(settings.verse_root)}"
 
 
 def _chapters(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -46,22 +58,28 @@ def _chapters(spark: SparkSession, arguments: argparse.Namespace, settings: Sett
         arguments.dataset_slug,
         finish=arguments.finish,
     )
-    return _published(manifest, root, Output.at(spark, arguments.output_dir))
+    return f"{manifest.count()} clips listed in {root}/{MANIFEST_FILE}"
 
 
-def _published(clips: DataFrame, root: str, output: Output) -> str:
-    return f"{clips.count()} clips listed in {ManifestStore(output).location(root)}"
+def _adopt(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
+    """Take over the corpus folders that a table lists: keep, rebuild and audit their manifests."""
+    corpora = spark.read.schema(CORPORA).parquet(folders.literal(arguments.corpora))
+    output = Output.at(spark, arguments.output_dir)
+    report = folder_ingest.adopt_folders(corpora, output, settings, strict=arguments.strict)
+    return f"report in {output.save('results/adopted', report).commits()[-1]}"
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
-    """Decode a seeded sample of the files that a CSV manifest lists."""
-    return f"{folder_ingest.verify_manifest(spark, arguments.manifest, settings)} clips passed"
+    """Check a seeded sample of the files that a CSV manifest lists."""
+    passes = folder_ingest.verify_manifest(spark, os.path.abspath(arguments.manifest), settings)
+    return f"{passes.n_decoded} clips passed decoding, {passes.n_header_only} only a header check"
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Run a job on a folder of input tables and store its result as Parquet."""
     name, output_dir = arguments.job, arguments.output_dir
-    result = run_job(name, spark, arguments.data_dir, output_dir=output_dir, settings=settings)
+    options = {"output_dir": output_dir, "settings": settings, "strict": arguments.strict}
+    result = run_job(name, spark, folders.literal(arguments.data_dir), **options)
     return f"result in {Output.at(spark, output_dir).save(f'results/{name}', result).commits()[-1]}"
 
 
@@ -100,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     source = verses.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder that holds clip_examples.parquet")
     source.add_argument("--shards", help="folder of <split>-*.parquet files without ids")
+    shards = command("shards", _shards, DEFAULTS)
+    shards.add_argument("folder", help="folder of <split>-*.parquet files without ids")
+    adopt = command("adopt", _adopt, from_here)
+    adopt.add_argument("corpora", help="Parquet table with the root and the kind of each corpus")
     chapters = command("chapters", _chapters, from_here)
     chapters.add_argument("root", nargs="?", help="folder of the corpus (default: --chapter-dir)")
     chapters.add_argument("--archive", help="zip to unpack (default: the newest in ROOT/_zip)")
@@ -111,7 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, DEFAULTS, epilog=_job_list(), formatter_class=as_written)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of the input tables")
-    for writing in (verses, chapters, run):
+    for auditing in (adopt, run):
+        auditing.add_argument("--strict", action="store_true", help="fail if an audit does")
+    for writing in (verses, shards, adopt, chapters, run):
         writing.add_argument("--output-dir", required=True, help="folder to publish to")
     return parser
 

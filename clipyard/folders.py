@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +26,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    return bool(system.globStatus(location))
+
+
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern inside ``folder``, relative to that folder."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")

@@ -2,12 +2,16 @@
 
 import struct
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 from clipyard.formats import wav
 
+HEADER = "format string, sample_rate bigint, channels int, frames bigint"
+NO_HEADER = (None, None, None, None)
 FLAC_HEADER_BYTES = 42
 
+_PAGE_BYTES = 64 << 10
+
 # Layer III of MPEG-1 and MPEG-2 by the version bits of a block header: frames per block, sample
 # rates in Hz and bit rates in kbit/s (ISO/IEC 11172-3 and 13818-3).
 _MPEG1_BIT_RATES = (32, 40, 48, 56, 64, 80, 96, 112, 128, 160, 192, 224, 256, 320)
@@ -25,7 +29,27 @@ class Header(NamedTuple):
     frames: int
 
 
-def read_header(data: bytes, size: int) -> Header | None:
+class FileBytes:
+    """An open file that can be sliced like bytes. Only the pages that are touched are read."""
+
+    def __init__(self, file: BinaryIO, size: int):
+        self._file, self._size = file, size
+        self._start, self._page = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start < self._start or stop > self._start + len(self._page):
+            # Stepping back in a compressed stream means starting over, so the overlap is kept.
+            kept = self._page[start - self._start :] if start >= self._start else b""
+            self._file.seek(start + len(kept))
+            self._start, self._page = start, kept + self._file.read(max(stop - start, _PAGE_BYTES))
+        return self._page[start - self._start : stop - self._start]
+
+
+def read_header(data: bytes | FileBytes, size: int) -> Header | None:
     """Describe a file of ``size`` bytes, or return None if it is not readable audio.
 
     The bytes decide the format, never the name. ``data`` is the whole file, except that the
@@ -40,7 +64,7 @@ def read_header(data: bytes, size: int) -> Header | None:
         elif data[:4] == b"OggS":
             header = _ogg(data)
         elif data[4:8] == b"ftyp":
-            header = _m4a(memoryview(data))
+            header = _m4a(data)
         else:
             header = _mp3(data)
     except struct.error:
@@ -51,7 +75,7 @@ def read_header(data: bytes, size: int) -> Header | None:
 
 
 def _flac(data: bytes) -> Header | None:
-    block, packed = struct.unpack_from(">I10xQ16x", data, 4)
+    block, packed = struct.unpack(">I10xQ16x", data[4:FLAC_HEADER_BYTES])
     if block & 0x7FFFFFFF != FLAC_HEADER_BYTES - 8:
         return None
     return Header("flac", packed >> 44, (packed >> 41 & 7) + 1, packed & (2**36 - 1))
@@ -61,7 +85,7 @@ def _ogg_pages(data: bytes) -> Iterator[tuple[int, int, int]]:
     """The granule position, start and end of the body of each whole page."""
     position = 0
     while data[position : position + 4] == b"OggS" and position + 27 <= len(data):
-        granule, segments = struct.unpack_from("<q12xB", data, position + 6)
+        granule, segments = struct.unpack("<q12xB", data[position + 6 : position + 27])
         body = position + 27 + segments
         position = body + sum(data[body - segments : body])
         if position <= len(data):
@@ -81,29 +105,31 @@ def _ogg(data: bytes) -> Header | None:
     return Header("ogg", rate, channels, max(frames, 0))
 
 
-def _boxes(data: memoryview, name: bytes, *inner: bytes) -> Iterator[memoryview]:
-    """The bodies of the whole MP4 boxes reached by following the given box names inwards."""
-    position = 0
-    while position + 8 <= len(data):
-        length, found = struct.unpack_from(">I4s", data, position)
+def _boxes(data: bytes, position: int, end: int, *names: bytes) -> Iterator[tuple[int, int]]:
+    """Where the bodies lie of the whole MP4 boxes reached by following the names inwards."""
+    while position + 8 <= end:
+        length, found = struct.unpack(">I4s", data[position : position + 8])
         body = position + 8
         if length == 1:
-            (length,) = struct.unpack_from(">Q", data, body)
+            (length,) = struct.unpack(">Q", data[body : body + 8])
             body += 8
-        position = position + length if length else len(data)
-        if not body <= position <= len(data):
+        position = position + length if length else end
+        if not body <= position <= end:
             return
-        if found == name:
-            yield from _boxes(data[body:position], *inner) if inner else [data[body:position]]
+        if found == names[0]:
+            yield from _boxes(data, body, position, *names[1:]) if names[1:] else [(body, position)]
+
 
+def _m4a(data: bytes) -> Header | None:
+    def opening(media: tuple[int, int], *names: bytes) -> bytes:
+        start, end = next(_boxes(data, *media, *names), (0, 0))
+        return data[start : min(start + 64, end)]
 
-def _m4a(data: memoryview) -> Header | None:
-    for media in _boxes(data, b"moov", b"trak", b"mdia"):
-        if next(_boxes(media, b"hdlr"), b"")[8:12] == b"soun":
-            timing = next(_boxes(media, b"mdhd"), b"")
-            entries = next(_boxes(media, b"minf", b"stbl", b"stsd"), b"")
+    for media in _boxes(data, 0, len(data), b"moov", b"trak", b"mdia"):
+        if opening(media, b"hdlr")[8:12] == b"soun":
+            timing = opening(media, b"mdhd")
             rate, frames = struct.unpack_from(">20xIQ" if timing[:1] == b"\1" else ">12xII", timing)
-            (channels,) = struct.unpack_from(">32xH", entries)
+            (channels,) = struct.unpack_from(">32xH", opening(media, b"minf", b"stbl", b"stsd"))
             return Header("m4a", rate, channels, frames)
     return None
 
@@ -123,7 +149,7 @@ def _mp3_block(opening: bytes) -> tuple[int, int, int] | None:
 def _id3_bytes(data: bytes) -> int:
     if data[:3] != b"ID3":
         return 0
-    flags, *digits = struct.unpack_from("5B", data, 5)
+    flags, *digits = struct.unpack("5B", data[5:10])
     length = sum((digit & 0x7F) << shift for digit, shift in zip(digits, (21, 14, 7, 0)))
     return 10 + length + (10 if flags & 0x10 else 0)
 
@@ -141,5 +167,5 @@ def _mp3(data: bytes) -> Header | None:
         frames += block[1]
     if not frames:
         return None
-    channels = 1 if data[start + 3] >> 6 == 3 else 2
-    return Header("mp3", blocks[data[start : start + 3]][2], channels, frames)
+    first = data[start : start + 4]
+    return Header("mp3", blocks[first[:3]][2], 1 if first[3] >> 6 == 3 else 2, frames)

@@ -1,6 +1,7 @@
 """Reading and writing uncompressed RIFF/WAVE audio."""
 
 import struct
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ PCM16_SCALE = 32768
 
 _PCM, _FLOAT, _EXTENSIBLE = 1, 3, 0xFFFE
 _ENCODINGS = {(_PCM, 8), (_PCM, 16), (_PCM, 24), (_PCM, 32), (_FLOAT, 32)}
+_SAMPLES_AT_ONCE = 1 << 20
 
 
 class Layout(NamedTuple):
@@ -30,14 +32,14 @@ def layout(data: bytes, size: int) -> Layout | None:
         return None
     position, frame_bytes = 12, 0
     while position + 8 <= len(data):
-        name, length = struct.unpack_from("<4sI", data, position)
+        name, length = struct.unpack("<4sI", data[position : position + 8])
         body = position + 8
         if name == b"fmt " and not frame_bytes:
             if length < 16 or body + length > len(data):
                 return None
-            encoding, channels, rate, bits = struct.unpack_from("<HHI6xH", data, body)
+            encoding, channels, rate, bits = struct.unpack("<HHI6xH", data[body : body + 16])
             if encoding == _EXTENSIBLE and length >= 26:
-                (encoding,) = struct.unpack_from("<H", data, body + 24)
+                (encoding,) = struct.unpack("<H", data[body + 24 : body + 26])
             if (encoding, bits) not in _ENCODINGS or not rate or not channels:
                 return None
             frame_bytes = channels * bits // 8
@@ -48,22 +50,30 @@ def layout(data: bytes, size: int) -> Layout | None:
     return None
 
 
-def decode(data: bytes) -> np.ndarray:
-    """The samples of a readable WAV, one row per frame, with full scale at 1."""
-    found = layout(data, len(data))
-    width = found.bits // 8
-    stored = np.frombuffer(data, np.uint8, found.frames * found.channels * width, found.start)
+def _scaled(stored: np.ndarray, found: Layout) -> np.ndarray:
     if found.encoding == _FLOAT:
-        samples = stored.view("<f4")
-    elif width == 1:
-        samples = stored / 128 - 1
-    elif width == 3:
+        return stored.view("<f4")
+    if found.bits == 8:
+        return stored / 128 - 1
+    if found.bits == 24:
         widened = np.zeros((len(stored) // 3, 4), np.uint8)
         widened[:, 1:] = stored.reshape(-1, 3)
-        samples = widened.view("<i4") / 2**31
-    else:
-        samples = stored.view(f"<i{width}") / 2 ** (found.bits - 1)
-    return samples.reshape(found.frames, found.channels)
+        return widened.view("<i4") / 2**31
+    return stored.view(f"<i{found.bits // 8}") / 2 ** (found.bits - 1)
+
+
+def decode(data: bytes) -> Iterator[np.ndarray]:
+    """A readable WAV in pieces, as the mean of its channels in float32 with full scale at 1."""
+    found = layout(data, len(data))
+    frame_bytes = found.channels * found.bits // 8
+    end = found.start + found.frames * frame_bytes
+    step = _SAMPLES_AT_ONCE // found.channels * frame_bytes
+    for start in range(found.start, end, step):
+        stored = np.frombuffer(data[start : min(start + step, end)], np.uint8)
+        frames = _scaled(stored, found).reshape(-1, found.channels)
+        if found.channels > 1:
+            frames = frames.sum(axis=1, dtype=np.float64, keepdims=True) / found.channels
+        yield frames[:, 0].astype(np.float32)
 
 
 def pcm16_steps(samples: np.ndarray) -> np.ndarray:

@@ -1,12 +1,17 @@
 """The files that a zip archive unpacks to, with names that cannot leave its root."""
 
+import hashlib
 import io
 import lzma
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
 from zipfile import ZIP_BZIP2, BadZipFile, ZipFile, ZipInfo
 
+from clipyard.formats.headers import HEADER, NO_HEADER, FileBytes, read_header
+
 OK, DAMAGED, NO_FILES = "ok", "damaged", "no_files"
 
 # What the standard library raises for broken, encrypted or unsupported archives.
@@ -21,8 +26,32 @@ DAMAGE = (
     zlib.error,
 )
 
-_LARGEST_VALUE_BYTES = 2**31 - 2**20
+MEMBER = (
+    f"member string, status string, size_bytes bigint, sha1 string, sha256 string, {HEADER}, "
+    "content binary, stored_at string"
+)
+
+_LARGEST_CELL_BYTES = 64 << 20
 _BUFFER_BYTES = 64 << 20
+_PIECE_BYTES = 1 << 20
+
+
+class Member(NamedTuple):
+    member: str
+    status: str
+    size_bytes: int | None = None
+    sha1: str | None = None
+    sha256: str | None = None
+    format: str | None = None
+    sample_rate: int | None = None
+    channels: int | None = None
+    frames: int | None = None
+    content: bytes | None = None
+    stored_at: str | None = None
+
+
+# Stores the pieces of a file under its SHA-256, and returns the URL.
+PutAside = Callable[[str, Iterable[bytes]], str]
 
 
 def files_of(archive: ZipFile) -> dict[str, ZipInfo]:
@@ -35,46 +64,66 @@ def files_of(archive: ZipFile) -> dict[str, ZipInfo]:
     return files
 
 
-def _expanded_size(archive: ZipFile, entry: ZipInfo) -> int:
-    """The entry's real size, whatever its header claims, counted until it is too large."""
-    size = 0
+def pieces(archive: ZipFile, entry: ZipInfo) -> Iterator[bytes]:
+    """An entry's bytes, a little at a time. Raises if it is cut off or fails its CRC."""
     try:
         with archive.open(entry) as stream:
-            while size <= _LARGEST_VALUE_BYTES and (piece := stream.read(1 << 20)):
-                size += len(piece)
+            yield from iter(partial(stream.read, _PIECE_BYTES), b"")
     except OSError as error:
         # Only the bzip2 decompressor reports bad data as if the storage had failed.
         if entry.compress_type != ZIP_BZIP2:
             raise
         raise BadZipFile(f"{entry.filename} cannot be expanded") from error
-    return size
 
 
 def verify(archive: ZipFile, entries: Iterable[ZipInfo]) -> None:
-    """Expand entries without keeping them, which raises if one is cut off or fails its CRC."""
+    """Expand entries of any size without keeping them, which raises if one is damaged."""
     for entry in entries:
-        if _expanded_size(archive, entry) > _LARGEST_VALUE_BYTES:
-            raise BadZipFile(f"{entry.filename} is larger than a Spark value can be")
+        for _ in pieces(archive, entry):
+            continue
+
 
+def _member(name: str, stream: BinaryIO, put_aside: PutAside | None) -> Member:
+    size, sha1, sha256 = 0, hashlib.sha1(), hashlib.sha256()
+    while piece := stream.read(_PIECE_BYTES):
+        size += len(piece)
+        sha1.update(piece)
+        sha256.update(piece)
+    header = read_header(FileBytes(stream, size), size) or NO_HEADER
+    member = Member(name, OK, size, sha1.hexdigest(), sha256.hexdigest(), *header)
+    if not put_aside:
+        return member
+    stream.seek(0)
+    if size <= _LARGEST_CELL_BYTES:
+        return member._replace(content=stream.read(size))
+    stored_at = put_aside(member.sha256, iter(partial(stream.read, _PIECE_BYTES), b""))
+    return member._replace(stored_at=stored_at)
 
-def unpack(content: bytes) -> Iterator[tuple[str, bytes | None, str]]:
-    """The name, bytes and status of each file, or one nameless row that says why there is none.
 
-    One bad entry condemns the archive, so nothing is yielded until all have been checked. An
-    archive that expands to more than the buffer is read twice instead of being held in memory.
+def unpack(content: bytes, put_aside: PutAside | None = None) -> Iterator[Member]:
+    """Describe each file, or give one nameless member that says why there is none.
+
+    With ``put_aside``, a member also has its ``content`` or, if that is too large for a table,
+    the place that it is ``stored_at``. One bad entry condemns the archive, so nothing is yielded
+    until all have been checked. An archive that outgrows the buffer is read again for that.
     """
     try:
         archive = ZipFile(io.BytesIO(content))
         entries, held = archive.infolist(), {}
         if sum(entry.file_size for entry in entries) <= _BUFFER_BYTES:
-            held = {entry: archive.read(entry) for entry in entries}
+            held = {entry: b"".join(pieces(archive, entry)) for entry in entries}
         else:
             verify(archive, entries)
     except (*DAMAGE, OSError):
-        yield "", None, DAMAGED
+        yield Member("", DAMAGED)
         return
     files = files_of(archive)
     if not files:
-        yield "", None, NO_FILES
+        yield Member("", NO_FILES)
     for name, entry in files.items():
-        yield name, held[entry] if held else archive.read(entry), OK
+        if entry.file_size <= _LARGEST_CELL_BYTES:
+            stream = io.BytesIO(held[entry] if held else b"".join(pieces(archive, entry)))
+        else:
+            stream = archive.open(entry)
+        with stream:
+            yield _member(name, stream, put_aside)

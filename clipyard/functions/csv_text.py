@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_QUOTED_TEXT}"?+'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
-_LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _BYTE_ORDER_MARK = "\ufeff"
 
 _WHOLE_NUMBER = r"\A(-?[0-9]{1,18})(?:\.0)?\z"
@@ -22,7 +22,7 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 def lines(text: Column) -> Column:
     """The header and the records of a CSV text, without blank lines or a byte-order mark."""
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(unmarked, F.lit(_LINE), 0)
+    return F.regexp_extract_all(unmarked, F.lit(LINE), 0)
 
 
 def raw_fields(line: Column) -> Column:

@@ -1,16 +1,17 @@
 """Choosing and opening zip archives that are held as rows of a table."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.formats import zips
 from clipyard.operators.expand import expand
 from clipyard.operators.joins import semi_join
+from clipyard.sources.files import Mount
 
-UNPACKED = (
-    "archive_path string, root string, member string, path string, size_bytes bigint, "
-    "content binary, status string"
-)
+UNPACKED = f"archive_path string, root string, path string, {zips.MEMBER}"
 
 
 def zips_of(archives: DataFrame) -> DataFrame:
@@ -36,28 +37,27 @@ def archives_at(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return semi_join(archives, chosen.select(F.col("archive_path").alias("path")), "path")
 
 
-def unpack(archives: DataFrame, *keep: str) -> DataFrame:
+def unpack(archives: DataFrame, output_folder: str | None = None) -> DataFrame:
     """One row with status ``ok`` for each file that an archive unpacks to below its root.
 
-    An archive that is ``damaged`` or has ``no_files`` gives one row that says so, without a path.
+    A row has the file's size, digests and audio header. Its bytes leave the Python worker only if
+    there is an ``output_folder``: as ``content`` or, above 64 MiB, as a file there whose URL is
+    ``stored_at``. An archive that is ``damaged`` or has ``no_files`` gives one row that says so,
+    without a path.
     """
+
+    def put_aside(digest: str, pieces: Iterable[bytes]) -> str:
+        Mount(output_folder).write_new(f"/large_files/{digest}", pieces)
+        return f"{output_folder}/large_files/{digest}"
+
     members = expand(
         archives.withColumnRenamed("path", "archive_path"),
-        [*keep, "archive_path", "root"],
+        ["archive_path", "root", "modified_at"],
         [F.col("content")],
-        zips.unpack,
-        "member string, content binary, status string",
-    )
-    return members.select(
-        *keep,
-        "archive_path",
-        "root",
-        "member",
-        F.when(is_file(), F.concat_ws("/", "root", "member")).alias("path"),
-        F.octet_length("content").cast("long").alias("size_bytes"),
-        "content",
-        "status",
+        partial(zips.unpack, put_aside=put_aside if output_folder else None),
+        zips.MEMBER,
     )
+    return members.withColumn("path", F.when(is_file(), F.concat_ws("/", "root", "member")))
 
 
 def is_file() -> Column:
@@ -66,8 +66,3 @@ def is_file() -> Column:
 
 def is_damaged() -> Column:
     return F.col("status") == zips.DAMAGED
-
-
-def content_digest() -> Column:
-    """A SHA-256 that stands in for ``content``, so that comparing files shuffles no audio."""
-    return F.sha2("content", 256)

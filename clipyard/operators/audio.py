@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipyard.formats import wav
-from clipyard.formats.decoding import Decoder
-from clipyard.formats.headers import FLAC_HEADER_BYTES, Header, read_header
+from clipyard.formats.headers import FLAC_HEADER_BYTES, HEADER, NO_HEADER, read_header
 from clipyard.operators.expand import expand
 
-_HEADER = "format string, sample_rate bigint, channels int, frames bigint"
-_NO_HEADER = (None,) * len(Header._fields)
-
 # A fingerprint names a clip that has no verse numbers. It is this many hex digits of the SHA-1 of
 # this many opening samples as little-endian float32, so recordings that open alike share one.
 FINGERPRINT_DIGITS = 12
@@ -57,43 +53,26 @@ def probe(files: DataFrame) -> DataFrame:
     """
 
     def describe(data: bytes | None, size: int | None) -> list[tuple]:
-        return [(data and read_header(data, size)) or _NO_HEADER]
+        return [(data and read_header(data, size)) or NO_HEADER]
 
     content = F.col("content")
     inputs = [_bytes_that_describe(content), F.octet_length(content)]
-    return expand(files, _other_columns(files, "content"), inputs, describe, _HEADER)
-
-
-def _decoding(files: DataFrame, summarize: Callable[..., tuple], summary: str) -> DataFrame:
-    decoder = Decoder()
-
-    def decode_file(content: bytes | None) -> list[tuple]:
-        header = content and read_header(content, len(content))
-        status, samples = decoder.mono(content, header) if header else (None, None)
-        return [(*(header or _NO_HEADER), status, *summarize(samples))]
-
-    schema = f"{_HEADER}, decode_status string, {summary}"
-    return expand(files, _other_columns(files, "content"), [F.col("content")], decode_file, schema)
-
-
-def decode(files: DataFrame) -> DataFrame:
-    """Like ``probe``, and add ``decode_status``, ``n_samples``, ``peak`` and mono ``samples``."""
-
-    def summarize(samples: np.ndarray | None) -> tuple:
-        if samples is None:
-            return None, None, None
-        return len(samples), float(np.abs(samples).max()) if len(samples) else None, samples
-
-    return _decoding(files, summarize, "n_samples bigint, peak double, samples array<float>")
+    return expand(files, _other_columns(files, "content"), inputs, describe, HEADER)
 
 
-def trial_decode(files: DataFrame) -> DataFrame:
-    """Like ``decode``, but the samples are only counted and never leave the Python worker."""
+def decode_wav(files: DataFrame) -> DataFrame:
+    """Like ``probe`` for the readable WAVs alone, with ``n_samples``, ``peak`` and ``samples``."""
 
-    def summarize(samples: np.ndarray | None) -> tuple:
-        return (None if samples is None else len(samples),)
+    def decode(content: bytes) -> Iterator[tuple]:
+        header = read_header(content, len(content))
+        if header:
+            samples = np.concatenate([np.empty(0, np.float32), *wav.decode(content)])
+            peak = float(np.abs(samples).max()) if len(samples) else None
+            yield *header, len(samples), peak, samples
 
-    return _decoding(files, summarize, "n_samples bigint")
+    riff_files = files.where(is_riff(F.col("content")))
+    schema = f"{HEADER}, n_samples bigint, peak double, samples array<float>"
+    return expand(riff_files, _other_columns(files, "content"), [F.col("content")], decode, schema)
 
 
 def waveform_digest(samples: Column) -> Column:

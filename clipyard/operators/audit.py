@@ -1,27 +1,25 @@
 """Checking manifest rows against the audio that they point to."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.formats.decoding import CORRUPT, DECODED
-from clipyard.operators import audio
-from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import with_file_path
 from clipyard.operators.ranking import first_per_group
-from clipyard.operators.selection import with_random_key
-from clipyard.runtime import checkpoint
+from clipyard.operators.selection import number_shuffled, with_random_key
+from clipyard.runtime import checkpoint, together
 from clipyard.settings import Settings
-from clipyard.sources.stores import FileStore
+from clipyard.sinks.output import Output
+from clipyard.sources.files import FolderStore, TableStore
+
+log = logging.getLogger(__name__)
 
-OK = "ok"
+OK, AUDIT_FAILED = "ok", "audit_failed"
 MISSING, UNDECODABLE, EMPTY, RATE_MISMATCH = "missing", "undecodable", "empty", "rate_mismatch"
 VERDICTS = (MISSING, UNDECODABLE, EMPTY, RATE_MISMATCH, OK)
 
-SAMPLE_VERDICTS = (
-    "root string, draw bigint, row_id bigint, path string, sample_rate bigint, file_rate bigint, "
-    "frames bigint, decode_status string, verdict string, decoded boolean"
-)
-
 _COMPLAINTS = {
     MISSING: "missing file",
     UNDECODABLE: "undecodable file",
@@ -34,83 +32,94 @@ class AuditError(AssertionError):
     """A manifest does not match the audio it lists."""
 
 
-def listed_files(rows: DataFrame, store: FileStore) -> DataFrame:
-    """``file_path`` and ``content`` of the stored files that resolved rows name, once each."""
-    wanted = rows.select(F.col("file_path").alias("path")).dropna()
-    return store.fetch(wanted).select(F.col("path").alias("file_path"), "content")
+class Passes(NamedTuple):
+    """The draws that passed. Only WAV is decoded; other formats pass on their header alone."""
 
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Decode each file and keep the few facts that a verdict needs."""
-    return audio.trial_decode(files.select("file_path", "content")).select(
-        "file_path",
-        F.lit(True).alias("found"),
-        F.col("sample_rate").alias("file_rate"),
-        "frames",
-        "decode_status",
-    )
+    n_decoded: int
+    n_header_only: int
 
 
-def with_verdicts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Give resolved rows their ``verdict`` from the facts that ``inspect_files`` found.
-
-    Verdicts rest on what the container says, so they are the same on every cluster. ``decoded``
-    tells whether the samples were really read too, which depends on the installed decoders.
-    """
-    verdict = (
+def verdict() -> Column:
+    """The verdict on a row with a listed ``sample_rate``, from the facts of its file."""
+    return (
         F.when(F.col("found").isNull(), MISSING)
         .when(F.col("frames").isNull(), UNDECODABLE)
         .when(F.col("frames") == 0, EMPTY)
         .when(~F.col("sample_rate").eqNullSafe(F.col("file_rate")), RATE_MISMATCH)
         .otherwise(OK)
     )
-    decoded = F.col("decode_status").eqNullSafe(DECODED) & (F.col("frames") > 0)
-    matched = lookup(rows, facts, ["file_path"], spread_by="row_id")
-    return matched.withColumns({"verdict": verdict, "decoded": decoded}).drop("found")
 
 
-def audit_rows(rows: DataFrame, store: FileStore, settings: Settings) -> DataFrame:
-    """Audit rows that have ``row_id``, ``path`` and ``sample_rate``.
+def is_failure() -> Column:
+    return F.col("verdict") != OK
+
+
+def audit_rows(rows: DataFrame, store: TableStore | FolderStore, settings: Settings) -> DataFrame:
+    """Give rows that have ``row_id``, ``path`` and ``sample_rate`` their ``verdict``.
 
-    A file is decoded once however many rows name it, and its bytes are never shuffled.
+    ``decoded`` tells whether the file's samples were read too, and not just its header.
     """
-    resolved = with_file_path(rows, settings)
-    return with_verdicts(resolved, inspect_files(listed_files(resolved, store)))
+    inspected = store.inspect(with_file_path(rows, settings))
+    return inspected.withColumn("verdict", verdict()).fillna({"decoded": False}).drop("found")
+
 
+def audit_sample(
+    manifest: DataFrame, store: TableStore | FolderStore, settings: Settings
+) -> DataFrame:
+    """Audit ``audit_size`` seeded rows of each root, numbered by ``draw``. Only those are opened.
 
-def draw_sample(manifest: DataFrame, settings: Settings) -> DataFrame:
-    """Exactly ``audit_size`` seeded rows of each root, or all it has, numbered by ``draw``."""
-    keyed = with_random_key(manifest, settings.seed, "row_id")
+    The records of a CSV manifest are drawn by their ``record_no``, which becomes the ``row_id``.
+    """
+    rows = manifest.withColumnRenamed("record_no", "row_id")
+    candidates = rows.select("row_id", "root", "path", "sample_rate")
+    keyed = with_random_key(candidates, settings.seed, "row_id")
     drawn = first_per_group(keyed, ["root"], ["random_key", "row_id"], settings.audit_size, "draw")
-    return drawn.drop("random_key")
+    return audit_rows(checkpoint(drawn.drop("random_key")), store, settings)
 
 
-def audit_sample(manifest: DataFrame, store: FileStore, settings: Settings) -> DataFrame:
-    """Audit a seeded sample of each root's rows. Only the sampled files are decoded."""
-    candidates = manifest.select("row_id", "root", "path", "sample_rate")
-    return audit_rows(checkpoint(draw_sample(candidates, settings)), store, settings)
+def audit_one_manifest(records: DataFrame, store: FolderStore, settings: Settings) -> DataFrame:
+    """What ``audit_sample`` gives for the records of a single root, without grouping them."""
+    candidates = records.select(F.col("record_no").alias("row_id"), "root", "path", "sample_rate")
+    keyed = with_random_key(candidates, settings.seed, "row_id")
+    drawn = number_shuffled(keyed, settings.audit_size, "row_id").drop("random_key")
+    return audit_rows(drawn.withColumnRenamed("position", "draw"), store, settings)
 
 
-def is_failure() -> Column:
-    return F.col("verdict") != OK
+def first_complaint(draws: DataFrame) -> str | None:
+    """What is wrong with the first bad draw, if there is one."""
+    bad = draws.where(is_failure()).orderBy("draw", "root").first()
+    return bad and (
+        f"{_COMPLAINTS[bad.verdict]} at {bad.path} in draw {bad.draw} of {bad.root} "
+        f"(listed rate {bad.sample_rate}, file rate {bad.file_rate})"
+    )
 
 
-def require_rows(manifest: DataFrame) -> None:
-    if manifest.isEmpty():
-        raise AuditError("the manifest is empty")
+def require_passed(draws: DataFrame) -> None:
+    """Raise ``AuditError`` for the first bad draw."""
+    if complaint := first_complaint(draws):
+        raise AuditError(complaint)
 
 
-def require_passed(verdicts: DataFrame) -> int:
-    """Return the size of an audited sample, or raise ``AuditError`` for its first bad draw.
+def record_audit(draws: DataFrame, output: Output, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Write and return ``audits``, the draws, and ``audit_summary``, with one row for each root.
 
-    A file with a sound header that a decoder went on to reject is a bad draw as well.
+    A bad draw is then logged as a warning or, if ``strict``, raised as ``AuditError``.
     """
-    is_bad = is_failure() | F.col("decode_status").eqNullSafe(CORRUPT)
-    details = F.struct("draw", "root", "verdict", "path", "sample_rate", "file_rate")
-    n_draws, bad = verdicts.agg(F.count("*"), F.min(F.when(is_bad, details))).first()
-    if bad:
-        raise AuditError(
-            f"{_COMPLAINTS.get(bad.verdict, 'corrupt audio')} at {bad.path} in draw {bad.draw} of "
-            f"{bad.root} (listed rate {bad.sample_rate}, file rate {bad.file_rate})"
-        )
-    return n_draws
+    draws = output.save("audits", draws).latest()
+    passed, decoded = ~is_failure(), F.col("decoded")
+    by_root = draws.groupBy("root").agg(
+        F.count_if(passed & decoded).alias("n_decoded"),
+        F.count_if(passed & ~decoded).alias("n_header_only"),
+        F.count_if(~passed).alias("n_failed"),
+        F.when(F.bool_and(passed), OK).otherwise(AUDIT_FAILED).alias("outcome"),
+    )
+    summary, complaint = together(
+        output.spark,
+        lambda: output.save("audit_summary", by_root).latest(),
+        lambda: first_complaint(draws),
+    )
+    if complaint and strict:
+        raise AuditError(complaint)
+    if complaint:
+        log.warning("%s; %s/audit_summary lists the failed roots", complaint, output.folder)
+    return draws, summary

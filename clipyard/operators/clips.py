@@ -14,10 +14,7 @@ OK, WRONG_RATE, EMPTY = "ok", "wrong_rate", "empty"
 def flatten_examples(examples: DataFrame) -> DataFrame:
     """Unnest ``audio`` and fill what is missing: texts with ``''`` and numbers with zero."""
     return examples.select(
-        "seq",
-        "split",
-        "shard",
-        "landed_at",
+        *[name for name in examples.columns if name not in ("audio", "reciter", "duration")],
         F.coalesce("reciter", F.lit("")).alias("reciter"),
         F.coalesce("audio.path", F.lit("")).alias("source_path"),
         F.coalesce("audio.sampling_rate", F.lit(0)).cast("long").alias("sample_rate"),
@@ -93,8 +90,7 @@ def label_clips(clips: DataFrame, settings: Settings) -> DataFrame:
 def rejected_clips(clips: DataFrame) -> DataFrame:
     """What is set aside about each rejected clip: enough to find it in its shard, and why."""
     return clips.where(~is_ok()).select(
-        "seq",
-        "shard",
+        *[name for name in ("seq", "shard", "row_no") if name in clips.columns],
         "reciter",
         "source_path",
         "sample_rate",

@@ -12,12 +12,14 @@ STREAM_EXHAUSTED = "stream_exhausted"
 NO_DECODABLE_AUDIO = "no_decodable_audio"
 TOO_FEW_RECITERS = "too_few_reciters"
 BAD_ARCHIVE = "bad_archive"
+UNWRITABLE = "unwritable"
 
 _COMPLAINTS = {
     STREAM_EXHAUSTED: "stream exhausted before the target number of clips was reached",
     NO_DECODABLE_AUDIO: "no decodable audio was found",
     TOO_FEW_RECITERS: "too few distinct reciters",
-    BAD_ARCHIVE: "the archive is damaged",
+    BAD_ARCHIVE: "the archive is damaged, or uses one name for a file and a folder",
+    UNWRITABLE: "the root cannot be written to",
 }
 
 

@@ -89,6 +89,18 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sieve(rows, keys, key).join(keys.hint("merge"), key, "left_semi")
 
 
+def anti_join(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is not in ``unwanted``. Only likely matches are ever shuffled."""
+    keys = unwanted.select(*on)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_anti")
+    hashed = F.xxhash64(*on).bitwiseAND(_SIEVE_BITS - 1)
+    bitmap = F.broadcast(_bitmap(keys, hashed))
+    suspects = _match_bitmap(rows, hashed, bitmap, "left_semi")
+    cleared = suspects.join(keys.hint("merge"), list(on), "left_anti")
+    return _match_bitmap(rows, hashed, bitmap, "left_anti").unionByName(cleared)
+
+
 def _slices_of(counts: DataFrame, weight: int) -> dict[int, int]:
     """From ``(key, count)``, the keys that are too common for one task and the slices each needs.
 

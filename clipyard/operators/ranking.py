@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.runtime import SALTED_TOP_ROWS, checkpoint, parallelism, tuning
+from clipyard.runtime import SALTED_TOP_ROWS, TOP_ROWS, checkpoint, parallelism, tuning
 
 _MOST_SALTS = 1_024
 
@@ -66,7 +66,11 @@ def number_rows(
 
     If the spread of the order is known, as for a hash, pass a ``block``: a small integer that
     never falls as the order rises. That saves sampling and a shuffle, but reads ``rows`` twice.
+    A small ``limit`` needs no blocks: every task keeps its own first rows, and only those meet.
     """
+    if limit is not None and limit <= tuning(rows.sparkSession, TOP_ROWS):
+        first = rows.orderBy(*order).limit(max(limit, 0))
+        return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     blocked = _in_blocks(rows, order, block)
     (starts,) = _totals_before(blocked, [F.lit(1)])
     if limit is not None:

@@ -104,6 +104,6 @@ def record_once(runs: DataFrame, output: Output, settings: Settings) -> Table:
     records = provenance_of(runs, settings)
     table = output.table("provenance", records.schema)
     new_records = records.join(table.read(), "root", "left_anti")
-    if not table.commits() or not new_records.isEmpty():
+    if not table.exists() or not new_records.isEmpty():
         table.append(new_records)
     return table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.joins import keep_ids
 from clipyard.operators.ranking import first_per_group, number_rows
-from clipyard.runtime import checkpoint, parallelism
+from clipyard.runtime import TOP_ROWS, checkpoint, parallelism, tuning
 from clipyard.settings import Settings
 
 SOURCE_ORDER = ("seq",)
@@ -69,7 +69,9 @@ def balanced_subset(clips: DataFrame, settings: Settings) -> DataFrame:
     Pass narrow rows: every column given is shuffled. Fewer rows come back if the clips run out.
     """
     keyed = with_random_key(clips, settings.seed)
-    capped = checkpoint(cap_per_slug(keyed, selection_order(settings), settings.per_reciter_cap))
+    capped = cap_per_slug(keyed, selection_order(settings), settings.per_reciter_cap)
+    if settings.target_clips > tuning(clips.sparkSession, TOP_ROWS):
+        capped = checkpoint(capped)
     if settings.shuffle:
         return number_shuffled(capped, settings.target_clips)
     return number_rows(capped, SOURCE_ORDER, "position", settings.target_clips)
@@ -91,19 +93,24 @@ def mark_stored(clips: DataFrame, takes: DataFrame) -> DataFrame:
     return clips.join(marks, "seq", "left").fillna({"stored": False})
 
 
-def rows_of(examples: DataFrame, chosen: DataFrame) -> DataFrame:
+def rows_of(examples: DataFrame, chosen: DataFrame, is_chosen: Column | None = None) -> DataFrame:
     """The rows of ``examples`` whose ``seq`` and ``shard`` are in ``chosen``, audio included.
 
     A small choice is also stated as a filter on ``shard``, which lets the scan skip every row
-    group of the other shards, so that fetching a small subset never reads the whole table.
+    group of the other shards, so that fetching a small subset never reads the whole table. If a
+    condition ``is_chosen`` picks the same rows, it saves the join.
     """
     shards = [row.shard for row in chosen.select("shard").take(_SMALL_CHOICE + 1)]
     if not shards:
         return examples.limit(0)
-    if len(shards) > _SMALL_CHOICE:
-        return keep_ids(examples, chosen, "seq")
-    in_those_shards = examples.where(F.col("shard").isin(sorted(set(shards))))
-    return in_those_shards.join(F.broadcast(chosen.select("seq")), "seq", "left_semi")
+    is_small_choice = len(shards) <= _SMALL_CHOICE
+    if is_small_choice:
+        examples = examples.where(F.col("shard").isin(sorted(set(shards))))
+    if is_chosen is not None:
+        return examples.where(is_chosen)
+    if is_small_choice:
+        return examples.join(F.broadcast(chosen.select("seq")), "seq", "left_semi")
+    return keep_ids(examples, chosen, "seq")
 
 
 def draw_subset(
@@ -117,9 +124,9 @@ def draw_subset(
     """
     needed = _LOOK_AHEAD * settings.target_clips
     if settings.shuffle and _WORTHWHILE_SAVING * needed < (n_examples := examples.count()):
-        share = random_key_share(random_key(settings.seed, F.col("seq")))
-        start = checkpoint(examples.select("seq", "shard").where(share * n_examples < needed))
-        subset = checkpoint(balanced_subset(candidates_of(rows_of(examples, start)), settings))
+        is_early = random_key_share(random_key(settings.seed, F.col("seq"))) * n_examples < needed
+        start = rows_of(examples, examples.where(is_early), is_early)
+        subset = checkpoint(balanced_subset(candidates_of(start), settings))
         if subset.count() >= settings.target_clips:
             return subset
     return checkpoint(balanced_subset(candidates_of(examples), settings))

@@ -41,21 +41,23 @@ def list_in_order(files: DataFrame) -> DataFrame:
     return number_within(sortable, ["root"], ["_order"], "position").drop("_order")
 
 
-def classify_files(files: DataFrame, *keep: str) -> DataFrame:
-    """Probe files and give each a ``status``: ignored, orphan, undecodable or clip.
-
-    An orphan lies directly in its root and so has no reciter. Files that their name already rules
-    out send no bytes to the probe.
-    """
-    path, by_name = F.col("path"), F.col("status")
+def _status_by_name() -> Column:
+    """Why a file's name rules it out, if it does. An orphan has no folder, and so no reciter."""
+    path = F.col("path")
     in_folder = paths.below_root(path, F.col("root")).contains("/")
-    status = F.when(~paths.is_audio_file(path), IGNORED).when(~in_folder, ORPHAN)
-    named = files.select(*keep, "root", "path", "content", status.alias("status"))
-    probed = audio.probe(named.withColumn("content", F.when(by_name.isNull(), F.col("content"))))
-    by_content = F.when(F.col("format").isNull(), UNDECODABLE).otherwise(CLIP)
-    return probed.withColumns(
-        {"status": F.coalesce(by_name, by_content), "reciter": paths.parent_name(path)}
-    )
+    return F.when(~paths.is_audio_file(path), IGNORED).when(~in_folder, ORPHAN)
+
+
+def classify_probed(probed: DataFrame) -> DataFrame:
+    """Give files whose header has been read a ``status``: ignored, orphan, undecodable or clip."""
+    status = _status_by_name().when(F.col("format").isNull(), UNDECODABLE).otherwise(CLIP)
+    return probed.withColumns({"status": status, "reciter": paths.parent_name(F.col("path"))})
+
+
+def classify_files(files: DataFrame) -> DataFrame:
+    """Probe and classify files. Those that their name rules out send no bytes to the probe."""
+    content = F.when(_status_by_name().isNull(), F.col("content")).alias("content")
+    return classify_probed(audio.probe(files.select("root", "path", content)))
 
 
 def classify_trees(files: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
+As in any path that Spark reads, glob characters in ``data_dir`` must be escaped with a backslash.
 Jobs that write take an ``output_dir``; without one they write to a new folder in the session's
 shared scratch space. The ``*_sql`` modules state the same results in plain DuckDB SQL.
 """

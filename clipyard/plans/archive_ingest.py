@@ -6,15 +6,19 @@ A fault in one root is reported in a table and never stops the others.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.formats.headers import Header
 from clipyard.operators import archives, audit, guards, runs, trees
-from clipyard.operators.joins import lookup, prefilter, semi_join
+from clipyard.operators.joins import lookup, semi_join
 from clipyard.plans import chapter_steps as steps
 from clipyard.plans.archive_reports import pending_archives
-from clipyard.runtime import checkpoint, together
+from clipyard.runtime import checkpoint, staged, together
 from clipyard.schemas import CORPORA, FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
-from clipyard.sources.stores import TableStore
+from clipyard.sources.files import TableStore
+
+_DIGESTED_FILES = f"{FILES}, sha256 string, stored_at string"
 
 
 def ingest_audio_tree(
@@ -31,7 +35,7 @@ def ingest_audio_tree(
     classified = trees.classify_trees(stored, roots)
     output = Output.at(spark, output_dir)
     manifest = steps.guard_manifests(classified, output, settings)
-    steps.publish(manifest, output)
+    steps.publish(manifest, output, settings)
     return manifest
 
 
@@ -41,18 +45,80 @@ def _unpack_new(landed: DataFrame, chosen: DataFrame, output: Output) -> DataFra
     Returns that table. It includes the row that marks each damaged archive.
     """
     table = output.table("unpacked", archives.UNPACKED)
-    if table.commits():
+    if table.exists():
         chosen = checkpoint(chosen.join(trees.roots_with_audio(table.read()), "root", "left_anti"))
     if not chosen.isEmpty():
-        table.append(archives.unpack(archives.archives_at(landed, chosen)))
+        table.append(archives.unpack(archives.archives_at(landed, chosen), output.folder))
     return table.replaced("root")
 
 
+def _classify_unpacked(unpacked: DataFrame, roots: DataFrame) -> DataFrame:
+    """Classify the given roots' files by the headers that were read as they were unpacked."""
+    probed = unpacked.where(archives.is_file()).select("root", "path", *Header._fields)
+    wanted = lookup(probed, roots.select("root"), ["root"], "path", how="left_semi")
+    return trees.classify_probed(wanted)
+
+
 def _report_damage(unpacked: DataFrame, output: Output) -> None:
     damaged = unpacked.where(archives.is_damaged()).withColumnRenamed("status", "reason")
     output.quarantine("archives", damaged.select("root", "archive_path", "reason"))
 
 
+def _report_unpublished(
+    chosen: DataFrame, unpacked: DataFrame, manifest: DataFrame, output: Output, settings: Settings
+) -> None:
+    damaged = unpacked.where(archives.is_damaged()).select("root", F.lit(True).alias("damaged"))
+    reason = (
+        F.when(F.col("archive_path").isNull(), steps.NO_ZIP)
+        .when(F.col("damaged"), guards.BAD_ARCHIVE)
+        .otherwise(guards.chapter_outcome(settings))
+    )
+    roots = (
+        chosen.join(damaged, "root", "left")
+        .join(guards.count_chapters(manifest), "root", "left")
+        .fillna(0, ["n_clips", "n_reciters"])
+        .select("root", "archive_path", "n_clips", "n_reciters", reason.alias("reason"))
+    )
+    output.quarantine("roots", roots.where(F.col("reason") != guards.OK))
+
+
+def _ingest_zips(
+    landed: DataFrame,
+    output: Output,
+    settings: Settings,
+    archive_path: str | None,
+    dataset_slug: str | None,
+    strict: bool,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Unpack, publish and audit. Returns the manifest rows, the audit's draws and its summary."""
+    if archive_path:
+        landed = landed.where(F.col("path") == settings.absolute(archive_path))
+        chosen = landed.select("root", F.col("path").alias("archive_path"))
+        if chosen.isEmpty():
+            raise FileNotFoundError(f"no landed archive has the path {archive_path}")
+    else:
+        chosen = checkpoint(archives.newest_zips(landed))
+    unpacked = _unpack_new(landed, chosen, output)
+    manifest = steps.guard_manifests(_classify_unpacked(unpacked, chosen), output, settings)
+    published = steps.passed_roots(manifest)
+
+    def publish_and_audit() -> tuple[DataFrame, DataFrame]:
+        steps.publish(manifest, output, settings)
+        records = ManifestStore(output).read_back(published)
+        store = TableStore(unpacked.where(archives.is_file()))
+        return audit.record_audit(audit.audit_sample(records, store, settings), output, strict)
+
+    all_roots = landed.select("root").distinct().join(chosen, "root", "left")
+    (draws, summary), *_ = together(
+        output.spark,
+        publish_and_audit,
+        lambda: steps.record_origin(published, output, settings, dataset_slug),
+        lambda: _report_damage(unpacked, output),
+        lambda: _report_unpublished(all_roots, unpacked, manifest, output, settings),
+    )
+    return manifest, draws, summary
+
+
 def ingest_archives(
     spark: SparkSession,
     data_dir: str,
@@ -60,35 +126,45 @@ def ingest_archives(
     settings: Settings = DEFAULTS,
     archive_path: str | None = None,
     dataset_slug: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Unpack each root's newest zip, or just ``archive_path``, then publish and audit its manifest.
 
     Files are kept byte for byte in the ``unpacked`` table, and a rerun does not unpack a root that
-    has audio there. ``dataset_slug`` names the source in the provenance record. Returns the same
-    columns as ``ingest_audio_tree``.
+    has audio there. ``dataset_slug`` names the source in the provenance record. Roots that are not
+    published are listed with the reason in ``quarantine/roots``. A failed audit leaves the
+    manifests in place, and logs a warning or, if ``strict``, raises ``AuditError``. Returns the
+    same columns as ``ingest_audio_tree``.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    if archive_path:
-        given = landed.where(F.col("path") == settings.absolute(archive_path))
-        chosen = given.select("root", F.col("path").alias("archive_path"))
-        if chosen.isEmpty():
-            raise FileNotFoundError(f"no landed archive has the path {archive_path}")
-    else:
-        chosen = checkpoint(archives.newest_zips(landed))
     output = Output.at(spark, output_dir)
-    unpacked = _unpack_new(landed, chosen, output)
-    files = unpacked.where(archives.is_file())
-    manifest = steps.guard_manifests(trees.classify_trees(files, chosen), output, settings)
+    manifest, _, _ = _ingest_zips(landed, output, settings, archive_path, dataset_slug, strict)
+    return manifest
 
-    candidates = steps.audit_candidates(steps.passed(manifest))
-    together(
-        spark,
-        lambda: steps.publish(manifest, output),
-        lambda: steps.record_origin(steps.passed_roots(manifest), output, settings, dataset_slug),
-        lambda: output.save("audits", audit.audit_sample(candidates, TableStore(files), settings)),
-        lambda: _report_damage(unpacked, output),
+
+def audit_archive_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+) -> DataFrame:
+    """Do what ``ingest_archives`` does, and return its audit instead of its manifest rows.
+
+    There is one row for each record drawn from a published CSV manifest, with the ``verdict`` on
+    its stored file and the ``outcome`` for its whole root.
+    """
+    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    output = Output.at(spark, output_dir)
+    _, draws, summary = _ingest_zips(landed, output, settings, None, None, strict)
+    return draws.join(summary, "root").select(
+        "root",
+        F.col("draw").cast("int"),
+        F.col("row_id").alias("record_no"),
+        "path",
+        "verdict",
+        "outcome",
     )
-    return manifest
 
 
 def _plan_resumption(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -106,41 +182,46 @@ def _plan_resumption(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 
 def resume_archive_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Bring every chapter corpus to completion from whatever state it is in, redoing no work.
 
     A complete manifest is only audited, a tree that has audio is used as it is, and only otherwise
-    is a zip opened. Returns each root's ``action``, its size and whether it was ``published``.
+    is a zip opened. A failed audit is recorded in ``audit_summary``, and logs a warning or, if
+    ``strict``, raises ``AuditError``. Returns each root's ``action``, its size and whether it was
+    ``published``.
     """
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = stored.select("root", "path", "content")
     output = Output.at(spark, output_dir)
     plan = output.save("resumption_plan", _plan_resumption(spark, data_dir, settings)).latest()
-    complete = plan.where(F.col("action") == steps.AUDIT_ONLY)
+    complete = plan.where(F.col("action") == steps.AUDIT_ONLY).select("root")
     reused = plan.where(F.col("action") == steps.REUSE_TREE)
     extracted = plan.where(F.col("action") == steps.EXTRACT)
 
     unpacked = _unpack_new(landed, extracted, output)
-    added = unpacked.where(archives.is_file()).select(stored.columns)
-    classified = trees.classify_trees(stored, reused).union(trees.classify_trees(added, extracted))
+    added = _classify_unpacked(unpacked, extracted)
+    classified = trees.classify_trees(stored, reused).unionByName(added)
     manifest = steps.guard_manifests(classified, output, settings)
+    published = steps.passed_roots(manifest)
 
-    def audit_manifests() -> None:
-        new_rows = steps.audit_candidates(steps.passed(manifest))
-        old_rows = manifest_rows.select(new_rows.columns)
-        old_rows = lookup(old_rows, complete.select("root"), ["root"], "row_id", how="left_semi")
-        store = TableStore(stored.union(trees.audio_files(added)))
-        output.save("audits", audit.audit_sample(new_rows.unionByName(old_rows), store, settings))
+    def publish_and_audit() -> None:
+        steps.publish(manifest, output, settings)
+        records = ManifestStore(output).read_back(published)
+        old_rows = lookup(manifest_rows, complete, ["root"], "row_id", how="left_semi")
+        rows = records.withColumnRenamed("record_no", "row_id").unionByName(old_rows)
+        files = stored.unionByName(trees.audio_files(unpacked), allowMissingColumns=True)
+        audit.record_audit(audit.audit_sample(rows, TableStore(files), settings), output, strict)
 
-    uncredited = runs.without_attribution(steps.passed_roots(manifest), stored)
     together(
         spark,
-        lambda: steps.publish(manifest, output),
-        lambda: steps.record_origin(uncredited, output, settings),
-        audit_manifests,
+        publish_and_audit,
+        lambda: steps.record_origin(runs.without_attribution(published, stored), output, settings),
         lambda: _report_damage(unpacked, output),
     )
     return _resumption_report(plan, unpacked, manifest, settings)
@@ -172,7 +253,7 @@ def _resumption_report(
 
 def repaired_store(output: Output) -> DataFrame:
     """The copy of the file store that ``finish_extraction`` maintains."""
-    return output.table("stored_files", FILES).replaced("path")
+    return output.table("stored_files", _DIGESTED_FILES).replaced("path")
 
 
 def finish_extraction(
@@ -181,37 +262,37 @@ def finish_extraction(
     """Complete half-unpacked trees, which a plain rerun skips because they already hold audio.
 
     Each file of a root's newest zip is compared with the store by digest, and those that are
-    absent or differ are upserted into a copy of the store in ``output_dir``. Later runs compare
-    with that copy. Returns the ``state`` in which each file was found.
+    absent or differ are upserted into a copy of the store in ``output_dir``. That copy keeps the
+    digests, so later runs read none of its audio. Returns the ``state`` in which each file was
+    found.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     output = Output.at(spark, output_dir)
-    copy = output.table("stored_files", FILES)
+    copy = output.table("stored_files", _DIGESTED_FILES)
 
     def start_copy() -> None:
-        if not copy.commits():
-            copy.append(stored)
+        if not copy.exists():
+            added = {"sha256": F.sha2("content", 256), "stored_at": F.lit(None).cast("string")}
+            copy.append(stored.withColumns(added))
 
     def digest_zips() -> DataFrame:
         newest = archives.archives_at(landed, archives.newest_zips(landed))
         files = archives.unpack(newest).where(archives.is_file())
-        digest = archives.content_digest().alias("digest")
-        return checkpoint(files.select("archive_path", "root", "path", "size_bytes", digest))
+        return staged(files.select("archive_path", "root", "path", "size_bytes", "sha256"))
 
     _, wanted = together(spark, start_copy, digest_zips)
-    found = prefilter(repaired_store(output), wanted, "path")
+    current = copy.history().groupBy("path").agg(F.max_by("sha256", "commit").alias("current"))
     state = (
-        F.when(F.col("stored_digest").isNull(), "absent")
-        .when(F.col("stored_digest") == F.col("digest"), "present")
+        F.when(F.col("current").isNull(), "absent")
+        .when(F.col("current") == F.col("sha256"), "present")
         .otherwise("differs")
     )
-    stored_digests = found.select("path", archives.content_digest().alias("stored_digest"))
-    compared = checkpoint(wanted.join(stored_digests, "path", "left").withColumn("state", state))
+    compared = staged(wanted.join(current, "path", "left").withColumn("state", state))
 
     repairs = compared.where(F.col("state") != "present")
     if not repairs.isEmpty():
         affected = archives.archives_at(landed, repairs.select("archive_path").distinct())
-        files = semi_join(archives.unpack(affected), repairs, "path")
+        files = semi_join(archives.unpack(affected, output.folder), repairs, "path")
         copy.append(files.withColumn("modified_at", F.current_timestamp()))
     return compared.select("root", "path", "size_bytes", "state")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators import archives, trees
-from clipyard.operators.joins import lookup, prefilter
+from clipyard.operators.joins import lookup, semi_join
 from clipyard.operators.ranking import first_per_group
-from clipyard.runtime import checkpoint
+from clipyard.runtime import checkpoint, staged
 from clipyard.schemas import CORPORA, FILES
 from clipyard.sinks.output import Output
 
@@ -35,37 +35,48 @@ def explode_archives(
 ) -> DataFrame:
     """Expand every landed archive into the ``archive_members`` table, one row per file.
 
-    Returns each file's name, size and SHA-1. A damaged archive gives one row that says so.
+    Returns each file's name, size and SHA-1. A damaged archive gives one row that says so. In the
+    table, a file that is too large for a row has no ``content`` but the URL it is ``stored_at``.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    unpacked = archives.unpack(landed)
-    members = unpacked.where(archives.is_file() | archives.is_damaged()).select(
-        "archive_path", "member", "size_bytes", F.sha1("content").alias("sha1"), "status", "content"
-    )
-    return Output.at(spark, output_dir).save("archive_members", members).latest().drop("content")
+    output = Output.at(spark, output_dir)
+    listed = ["archive_path", "member", "size_bytes", "sha1", "status"]
+    unpacked = archives.unpack(landed, output.folder).select(*listed, "content", "stored_at")
+    members = unpacked.where(archives.is_file() | archives.is_damaged())
+    return output.save("archive_members", members).latest().select(listed)
 
 
 def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that differ between each root's two latest sound zips.
 
     An unpacked tree is not refreshed when a new zip lands, so this is what it may be missing.
+    Older zips are opened only for a root where one of the latest two is damaged.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     zips = archives.zips_of(landed)
-    versioned = checkpoint(zips.groupBy("root").count().where(F.col("count") > 1))
-    unpacked = archives.unpack(prefilter(zips, versioned, "root"), "modified_at")
-    digested = unpacked.withColumn("digest", archives.content_digest())
-    members = checkpoint(digested.drop("content", "path"))
-
-    sound = members.where(~archives.is_damaged()).select("root", "modified_at", "archive_path")
-    latest = first_per_group(
-        sound.distinct(), ["root"], ["modified_at", "archive_path"], 2, "age", descending=True
-    )
-    n_versions = F.count("*").over(Window.partitionBy("root"))
-    pairs = latest.withColumn("n", n_versions).where(F.col("n") == 2).select("archive_path", "age")
+    versions = zips.select("root", "modified_at", F.col("path").alias("archive_path"))
+
+    def last_two(rows: DataFrame) -> DataFrame:
+        order = ["modified_at", "archive_path"]
+        ranked = first_per_group(rows, ["root"], order, 2, "age", descending=True)
+        counted = ranked.withColumn("n", F.count("*").over(Window.partitionBy("root")))
+        return counted.where(F.col("n") == 2).select("archive_path", "age")
+
+    def digested(chosen: DataFrame) -> DataFrame:
+        members = archives.unpack(archives.archives_at(zips, chosen))
+        return staged(members.select(*versions.columns, "member", "status", "size_bytes", "sha256"))
+
+    newest = checkpoint(last_two(versions))
+    members = digested(newest)
+    spoiled = members.where(archives.is_damaged())
+    if not spoiled.isEmpty():
+        older = semi_join(versions, spoiled, "root").join(newest, "archive_path", "left_anti")
+        members = members.union(digested(older))
+
+    pairs = last_two(members.where(~archives.is_damaged()).select(versions.columns).distinct())
     files = lookup(members.where(archives.is_file()), pairs, ["archive_path"], "member", "inner")
 
-    version = F.struct("size_bytes", "digest")
+    version = F.struct("size_bytes", "sha256")
     new, old = F.col("new"), F.col("old")
     return (
         files.groupBy("root", "member")

@@ -36,23 +36,10 @@ def probe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_wav_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file that is a WAV, whatever its name, to mono floats at its own rate."""
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    riff_files = stored.where(audio.is_riff(F.col("content")))
-    decoded = audio.decode(riff_files.select("path", "content")).dropna(subset="format")
+    decoded = audio.decode_wav(stored.select("path", "content"))
     return decoded.select("path", "sample_rate", "channels", "n_samples", "peak", "samples")
 
 
-def decode_compressed_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every stored FLAC, MP3, Ogg and M4A file for which the executors have a decoder.
-
-    FLAC needs nothing extra; the lossy formats need the ``codecs`` extra. Each readable file gets
-    a row, whose ``decode_status`` is ``decoded``, ``corrupt`` (sound header, broken stream) or
-    ``no_decoder``. Only decoded files have ``samples``.
-    """
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    other_files = stored.where(~audio.is_riff(F.col("content")))
-    return audio.decode(other_files.select("path", "content")).dropna(subset="format")
-
-
 def audio_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored audio by its real format, rate and channels, and count misleading names."""
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clipyard.functions import csv_text
 from clipyard.functions.times import duration_matches
 from clipyard.operators import audio, audit
-from clipyard.operators.csv_records import split_records
 from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import with_file_path
 from clipyard.operators.selection import sample_n
@@ -14,7 +13,8 @@ from clipyard.runtime import checkpoint
 from clipyard.schemas import CORPORA, FILES, MANIFEST_FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.stores import TableStore
+from clipyard.sources.files import TableStore
+from clipyard.sources.manifest_csv import split_records
 
 
 def verify_manifest_sample(
@@ -28,7 +28,8 @@ def verify_manifest_sample(
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     verdicts = audit.audit_sample(manifest, TableStore(stored), settings)
     if strict:
-        audit.require_rows(manifest)
+        if manifest.isEmpty():
+            raise audit.AuditError("the manifest is empty")
         verdicts = checkpoint(verdicts)
         audit.require_passed(verdicts)
     return verdicts.select("row_id", "root", F.col("draw").cast("int"), "verdict", "decoded")
@@ -100,20 +101,22 @@ def manifest_duration_check(
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
-    rows = with_file_path(manifest_rows, settings)
-    probed = audio.probe(audit.listed_files(rows, TableStore(stored))).dropna(subset="format")
+    rows = with_file_path(manifest_rows.select("row_id", "root", "path", "duration_s"), settings)
+    probed = audio.probe(TableStore(stored).fetch(rows)).dropna(subset="format")
     measured = probed.select("file_path", audio.measured_seconds().alias("measured_s"), "channels")
-    kinds = corpora.select("root", "kind")
-    with_kind = lookup(rows, kinds, ["root"], spread_by="row_id")
+    compared = lookup(rows, measured, ["file_path"], spread_by="row_id", how="inner").withColumn(
+        "bad_duration", ~duration_matches(F.col("duration_s"), F.col("measured_s"))
+    )
+    suspects = checkpoint(compared.where(F.col("bad_duration") | (F.col("channels") != 1)))
     return (
-        lookup(with_kind, measured, ["file_path"], spread_by="row_id", how="inner")
+        lookup(suspects, corpora.select("root", "kind"), ["root"], spread_by="row_id")
         .select(
             "row_id",
             "root",
             "duration_s",
             "measured_s",
             "channels",
-            (~duration_matches(F.col("duration_s"), F.col("measured_s"))).alias("bad_duration"),
+            "bad_duration",
             (F.col("kind").eqNullSafe(VERSE) & (F.col("channels") != 1)).alias("not_mono"),
         )
         .where(F.col("bad_duration") | F.col("not_mono"))

@@ -30,11 +30,10 @@ def passed(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("outcome") == guards.OK)
 
 
-def publish(manifest: DataFrame, output: Output) -> None:
-    """Replace the CSV manifest of each root that passed the guards, if any did."""
-    rows = passed(manifest)
-    if not rows.isEmpty():
-        ManifestStore(output).publish(rows, paths.component_order(F.col("path")))
+def publish(manifest: DataFrame, output: Output, settings: Settings) -> bool:
+    """Replace the CSV manifest of each root that passed the guards, and tell whether any did."""
+    order = paths.component_order(F.col("path"))
+    return ManifestStore(output, settings).write(passed(manifest), order)
 
 
 def passed_roots(manifest: DataFrame) -> DataFrame:
@@ -45,8 +44,3 @@ def record_origin(
     roots: DataFrame, output: Output, settings: Settings, dataset_slug: str | None = None
 ) -> None:
     runs.record_once(runs.current_run(roots, CHAPTER, settings, dataset_slug), output, settings)
-
-
-def audit_candidates(rows: DataFrame) -> DataFrame:
-    """Chapter rows as an audit takes them. Paths are unique in a root, so they seed the draw."""
-    return rows.select(F.xxhash64("path").alias("row_id"), "root", "path", "sample_rate")

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from clipyard.functions import paths
 from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import drop_ids
-from clipyard.runtime import checkpoint, together
+from clipyard.operators.manifests import ManifestError
+from clipyard.operators.ranking import number_rows
+from clipyard.runtime import TOP_ROWS, checkpoint, staged, together, tuning
 from clipyard.schemas import CLIP_EXAMPLES, FILES, MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
-from clipyard.sinks.manifests import ManifestStore, single_root
+from clipyard.sinks.manifests import ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
-from clipyard.sources.mount import Mount
-from clipyard.sources.stores import FolderStore
+from clipyard.sources.files import FolderStore, Mount
+from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, read_manifests
+from clipyard.sources.shards import read_shards
 
 log = logging.getLogger(__name__)
 
@@ -36,65 +39,84 @@ class SubsetRun:
 def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFAULTS) -> SubsetRun:
     """Build a balanced subset of any DataFrame of clip examples below ``output``.
 
-    The output folder stands for the working directory, so the manifest's relative paths lead to
-    the WAV files in it. Audio is kept even if a guard fails, for the next attempt to reuse, but
-    nothing else is published then. A manifest that already meets the target is only audited.
-    A failed audit raises ``AuditError``.
+    The output folder stands for the working directory, so the relative paths in the corpus's
+    ``manifest.csv`` lead to the WAV files in it. Where a name is too long for a file system,
+    ``relocated_files.csv`` beside the manifest gives the real place. Audio is kept even if a guard
+    fails, for the next attempt to reuse, but nothing else is published then. A manifest that
+    already meets the target, whoever wrote it, is only audited. A failed audit raises
+    ``AuditError``.
     """
-    root = settings.verse_root
-    store = FolderStore(Mount(output.folder, settings.base_dir))
-    manifests = ManifestStore(output)
-    if manifests.count_one(root) >= max(settings.target_clips, 1):
-        log.info("the manifest of %s already meets the target and is only audited", root)
-        listed = manifests.read_one(root).withColumnRenamed("record_no", "position")
+    root = single_root(output.spark, settings.verse_root)
+    store = FolderStore(Mount(output.folder, settings.base_dir), settings.base_dir)
+    records = read_manifests(root, store.mount)
+    has_manifest = store.mount.exists(f"{settings.verse_root}/{MANIFEST_FILE}")
+    listed = has_manifest and count_records(root, store.mount).first()
+    if listed and listed.n_records >= settings.target_clips:
+        log.info("the manifest of %s meets the target and is only audited", settings.verse_root)
+        records = checkpoint(records.fillna({"reciter": ""}))
         sources = output.table("selections", _SELECTION).replaced("root")
-        traced = listed.join(sources, ["root", "position", "path"], "left")
-        run = SubsetRun(traced, listed.select("path").limit(0), guards.GuardResult(guards.OK))
+        placed = records.withColumnRenamed("record_no", "position")
+        traced = placed.join(sources, ["root", "position", "path"], "left")
+        run = SubsetRun(traced, records.select("path").limit(0), guards.GuardResult(guards.OK))
     else:
-        run = _select_and_publish(examples, store, output, settings)
+        run = _select_and_store(examples, store, output, settings)
     if run.guard.passed:
-        published = run.clips.withColumnRenamed("position", "row_id")
-        verdicts = output.save("audits", audit.audit_sample(published, store, settings))
-        audit.require_passed(verdicts.latest())
+        draws = output.save("audits", audit.audit_one_manifest(records, store, settings))
+        audit.require_passed(draws.latest())
     return run
 
 
-def _publish_if_passed(
-    rows: DataFrame, order: str, guard: guards.GuardResult, output: Output
-) -> None:
-    if guard.passed:
-        ManifestStore(output).publish(rows, F.col(order))
-    else:
-        log.warning("no manifest is published in %s: %s", output.folder, guard.complaint)
-
-
-def _select_and_publish(
+def _select_and_store(
     examples: DataFrame, store: FolderStore, output: Output, settings: Settings
 ) -> SubsetRun:
-    spark, root = output.spark, settings.verse_root
+    """Rank narrow rows, then read, label and encode the winners alone, in one pass."""
+    spark, root = output.spark, single_root(output.spark, settings.verse_root)
 
     def candidates_of(rows: DataFrame) -> DataFrame:
-        valid = clips.valid_clips(rows, settings).drop("split", "landed_at", "n_samples")
-        labelled = clips.label_clips(valid, settings).withColumn("root", F.lit(root))
-        return labelled.select("root", "seq", "shard", "slug", *MANIFEST_COLUMNS)
+        return clips.valid_clips(rows, settings).select("seq", "shard", "slug")
 
     chosen = selection.draw_subset(examples, candidates_of, settings)
-    takes = selection.first_takes(chosen, ["position"])
-    written, guard = together(
+    winners = selection.rows_of(clips.flatten_examples(examples), chosen)
+    encoded = staged(audio.encode_wav(winners.drop("split", "landed_at"), settings.sample_rate))
+    placed = encoded.drop("content").join(chosen.select("seq", "slug", "position"), "seq")
+    labelled = clips.with_destination(clips.with_verse_numbers(placed), settings)
+    manifest = checkpoint(labelled.withColumn("root", F.lit(settings.verse_root)))
+    is_small = settings.target_clips <= tuning(spark, TOP_ROWS)
+    if is_small:
+        # So few narrow rows are counted and grouped faster without a shuffle.
+        manifest = manifest.coalesce(1)
+
+    def store_first_takes() -> DataFrame:
+        takes = selection.first_takes(manifest, ["position"]).select(
+            "seq",
+            F.lit(settings.verse_root).alias("root"),
+            paths.anchor(F.col("path"), settings.base_dir).alias("path"),
+        )
+        files = checkpoint(store.locate(takes))
+        absent = files.where(~F.col("exists")).select("seq", "stored_at")
+        store.add(encoded.join(absent.hint("broadcast" if is_small else "shuffle_hash"), "seq"))
+        return files
+
+    files, guard = together(
         spark,
-        lambda: store_absent(clips.flatten_examples(examples), takes, store, settings),
-        lambda: guards.check_verses(chosen, settings.target_clips, settings.min_verse_reciters),
+        store_first_takes,
+        lambda: guards.check_verses(manifest, settings.target_clips, settings.min_verse_reciters),
     )
     if guard.passed:
-        this_run = runs.current_run(single_root(spark, root), VERSE, settings)
+        manifests = ManifestStore(output, settings)
         together(
             spark,
-            lambda: output.table("selections", _SELECTION).append(chosen),
-            lambda: runs.record_once(this_run, output, settings),
+            lambda: manifests.publish(manifest, F.col("position")),
+            lambda: output.table("selections", _SELECTION).append(manifest),
+            lambda: runs.record_once(runs.current_run(root, VERSE, settings), output, settings),
+            lambda: publish_relocations(files, output, store),
         )
-    # The manifest comes last because a rerun takes it as proof that everything else is there.
-    _publish_if_passed(chosen, "position", guard, output)
-    return SubsetRun(chosen, written.select("path"), guard)
+        # This file comes last because a rerun takes it as proof that everything else is there.
+        if manifests.install(root, store.mount, MANIFEST_FILE).isEmpty():
+            raise ManifestError(f"{MANIFEST_FILE} cannot be written in {settings.verse_root}")
+    else:
+        log.warning("no manifest is published in %s: %s", output.folder, guard.complaint)
+    return SubsetRun(manifest, files.where(~F.col("exists")).select("path"), guard)
 
 
 def ingest_clip_table(
@@ -143,11 +165,15 @@ def _store_whole_split(
     takes = checkpoint(selection.first_takes(valid, selection.SOURCE_ORDER))
     written, guard, _ = together(
         output.spark,
-        lambda: store_absent(checked, takes, store, settings),
+        lambda: store_absent(checked, takes, store.paths(), store, settings),
         lambda: guards.check_verses(valid, 1, least_reciters),
         lambda: output.quarantine("clips", clips.rejected_clips(labelled)),
     )
-    _publish_if_passed(valid.withColumn("root", F.lit(settings.verse_root)), "seq", guard, output)
+    if guard.passed:
+        rooted = valid.withColumn("root", F.lit(settings.verse_root))
+        ManifestStore(output, settings).publish(rooted, F.col("seq"))
+    else:
+        log.warning("no manifest is published in %s: %s", output.folder, guard.complaint)
     return valid, takes, written
 
 
@@ -167,6 +193,25 @@ def ingest_all_clips(
     return selection.mark_stored(valid, takes).select("seq", *MANIFEST_COLUMNS, "stored")
 
 
+def ingest_shards(
+    spark: SparkSession, folder: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Like ``ingest_all_clips``, from a dataset's own shard files, whose rows have no id.
+
+    See ``read_shards`` for how ``folder`` may be laid out. Every clip, quarantined or not, is
+    traced to its ``shard`` and ``row_no``. Returns the valid ones with their manifest ``position``.
+    """
+    examples = read_shards(spark, folder, settings.split)
+    output = Output.at(spark, output_dir)
+    valid, takes, _ = _store_whole_split(
+        examples, WavTable(output), output, settings, settings.min_verse_reciters
+    )
+    labels = ["slug", "surah", "ayah", "path"]
+    numbered = number_rows(valid.select("seq", "shard", "row_no", *labels), ["seq"], "position")
+    marked = selection.mark_stored(numbered, takes)
+    return marked.select("shard", "row_no", "position", *labels, "stored")
+
+
 def resume_clip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -210,7 +255,7 @@ def encode_pcm16(
     by_slug = encoded_clips(Output.at(spark, output_dir))
     valid = clips.valid_clips(examples, settings)
     new_clips = valid.select("seq", "slug", "samples")
-    if by_slug.table.commits():
+    if by_slug.table.exists():
         new_clips = drop_ids(new_clips, by_slug.table.read(), "seq")
     encoded = audio.encode_wav(new_clips, settings.sample_rate)
     size = F.octet_length("content").cast("long")

@@ -1,45 +1,129 @@
 """Ingesting and auditing corpora that are real folders, zip files and CSV files on shared storage.
 
 Paths are absolute paths of a ``Mount``: by default those of a file system that every executor
-has mounted in the same place, or, with ``Mount("s3a://bucket")``, keys in an object store.
+has mounted in the same place, or, with ``Mount("s3a://bucket")``, keys in an object store. A
+corpus keeps its manifest at ``<root>/manifest.csv``. A fault in one root never stops the others.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.formats import zips
 from clipyard.functions import paths
 from clipyard.operators import archives, audit, guards, runs, trees
+from clipyard.operators.joins import lookup
 from clipyard.plans import chapter_steps as steps
-from clipyard.runtime import checkpoint, together
+from clipyard.runtime import checkpoint, parallelism, staged
 from clipyard.settings import DEFAULTS, Settings
-from clipyard.sinks.manifests import ManifestStore, single_root
+from clipyard.sinks.manifests import ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
 from clipyard.sources import zip_files
-from clipyard.sources.manifest_csv import read_manifest
-from clipyard.sources.mount import LOCAL, Mount
-from clipyard.sources.stores import FolderStore
-from clipyard.sources.tree import scan_trees
+from clipyard.sources.files import LOCAL, FolderStore, Mount
+from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, read_manifests
 
 DOWNLOADS_FOLDER = "_zip"
+REBUILT, UNFINISHED = "rebuilt", "unfinished"
 
 
-def list_audio_folder(spark: SparkSession, root: str, mount: Mount = LOCAL) -> DataFrame:
+def list_audio_folder(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS, mount: Mount = LOCAL
+) -> DataFrame:
     """What ``list_audio_files`` gives, for a real folder; no rows if ``root`` is not a folder."""
-    return trees.list_in_order(scan_trees(single_root(spark, root.rstrip("/")), mount))
+    store = FolderStore(mount, settings.base_dir)
+    return trees.list_in_order(store.scan(single_root(spark, settings.absolute(root))))
 
 
 def verify_manifest(
     spark: SparkSession, csv_path: str, settings: Settings = DEFAULTS, mount: Mount = LOCAL
-) -> int:
-    """Decode a seeded sample of the files that a CSV manifest lists, and return how many passed.
+) -> audit.Passes:
+    """Check a seeded sample of the files that a CSV manifest lists, with columns in any order.
+
+    ``csv_path`` is a file or a folder of parts. An empty manifest or any bad draw raises
+    ``AuditError``.
+    """
+    folder, name = posixpath.split(settings.absolute(csv_path))
+    if not mount.exists(posixpath.join(folder, name)):
+        raise FileNotFoundError(f"the manifest {csv_path} does not exist")
+    records = read_manifests(single_root(spark, folder), mount, name)
+    store = FolderStore(mount, settings.base_dir)
+    draws = checkpoint(audit.audit_one_manifest(records, store, settings))
+    audit.require_passed(draws)
+    passes = audit.Passes(*draws.agg(F.count_if("decoded"), F.count_if(~F.col("decoded"))).first())
+    if not any(passes) and records.isEmpty():
+        raise audit.AuditError("the manifest is empty")
+    return passes
+
+
+def _with_record_counts(roots: DataFrame, mount: Mount, needed: Column) -> DataFrame:
+    """Add the ``n_records`` of each root's manifest, if any, and whether it ``is_complete``."""
+    dealt = roots.repartition(parallelism(roots.sparkSession), "root")
+    counted = roots.join(count_records(dealt, mount), "root", "left").fillna({"n_records": 0})
+    n_records = F.col("n_records")
+    return checkpoint(counted.withColumn("is_complete", (n_records > 0) & (n_records >= needed)))
+
+
+def _publish_and_audit(
+    manifest: DataFrame,
+    complete: DataFrame,
+    store: FolderStore,
+    output: Output,
+    settings: Settings,
+    strict: bool,
+) -> DataFrame:
+    """Publish the roots that passed the guards, then audit them and the ``complete`` ones.
+
+    Returns one row for each audited root, with the size and the audit of its manifest on storage.
+    """
+    tasks, roots = parallelism(output.spark), complete.select("root")
+    if steps.publish(manifest, output, settings):
+        passed = steps.passed_roots(manifest).repartition(tasks, "root")
+        roots = roots.union(ManifestStore(output).install(passed, store.mount, MANIFEST_FILE))
+    records = read_manifests(roots.repartition(tasks, "root"), store.mount)
+    records = staged(records.select("root", "record_no", "path", "reciter", "sample_rate"))
+    _, summary = audit.record_audit(audit.audit_sample(records, store, settings), output, strict)
+    sizes = guards.count_chapters(records).toDF("root", "listed_clips", "listed_reciters")
+    return sizes.join(summary.drop("outcome"), "root", "left").fillna(0)
+
+
+def adopt_folders(
+    corpora: DataFrame,
+    output: Output,
+    settings: Settings = DEFAULTS,
+    mount: Mount = LOCAL,
+    strict: bool = False,
+) -> DataFrame:
+    """Take over corpus folders that were made elsewhere, each given as a ``root`` and its ``kind``.
 
-    An empty manifest or any bad draw raises ``AuditError``.
+    A complete ``manifest.csv`` stays as it is (``audit_only``). A chapter corpus with a short one
+    or none gets a new one from its files, if they pass the guards (``rebuilt``). Any other root is
+    ``unfinished``. No audio is changed. Returns each root's ``action``, the ``n_records`` that its
+    manifest has now and, unless it is unfinished, how many of its audit's draws failed.
     """
-    records = read_manifest(spark, csv_path)
-    rows = records.withColumnsRenamed({"csv_path": "root", "record_no": "row_id"})
-    audit.require_rows(rows)
-    return audit.require_passed(audit.audit_sample(rows, FolderStore(mount), settings))
+    store = FolderStore(mount, settings.base_dir)
+    is_verse = runs.is_verse()
+    needed = F.when(is_verse, settings.target_clips).otherwise(settings.complete_chapter_rows)
+    counted = _with_record_counts(corpora.select("root", "kind"), mount, needed)
+    is_complete = F.col("is_complete")
+
+    listing = store.scan(counted.where(~is_complete & ~is_verse))
+    manifest = steps.guard_manifests(trees.classify_probed(store.probe(listing)), output, settings)
+    uncredited = runs.without_attribution(steps.passed_roots(manifest), listing)
+    steps.record_origin(uncredited, output, settings)
+    complete = counted.where(is_complete)
+    audited = _publish_and_audit(manifest, complete, store, output, settings, strict)
+
+    action = (
+        F.when(is_complete, steps.AUDIT_ONLY)
+        .when(F.col("listed_clips").isNotNull(), REBUILT)
+        .otherwise(UNFINISHED)
+    )
+    return counted.join(audited, "root", "left").select(
+        "root",
+        action.alias("action"),
+        F.coalesce("listed_clips", "n_records").alias("n_records"),
+        "n_failed",
+    )
 
 
 def _plan(requests: DataFrame, files: DataFrame, finish: bool) -> DataFrame:
@@ -63,30 +147,19 @@ def _plan(requests: DataFrame, files: DataFrame, finish: bool) -> DataFrame:
     )
 
 
-def _extract(chosen: DataFrame, store: FolderStore, output: Output) -> tuple[DataFrame, DataFrame]:
-    """Unpack the sound archives into their roots. Returns their files and the damaged archives.
+def _extract(chosen: DataFrame, mount: Mount, output: Output) -> tuple[DataFrame, DataFrame]:
+    """Unpack archives into their roots. Returns the probed files and the quarantined archives.
 
     An archive is checked in full first: half a tree would keep every rerun from unpacking it.
     """
-    slices = zip_files.check_slices(chosen, store.mount)
-    unpacked = store.add_and_list(zip_files.read_slices(slices, store.mount))
-    damaged = slices.where(~F.col("is_sound")).select("root", "archive_path").distinct()
-    output.quarantine("archives", damaged.withColumn("reason", F.lit(zips.DAMAGED)))
-    return unpacked, damaged
-
-
-def _report(plan: DataFrame, damaged: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
-    outcome = (
-        F.when(F.col("action") == steps.AUDIT_ONLY, guards.OK)
-        .when(F.col("damaged"), guards.BAD_ARCHIVE)
-        .otherwise(guards.chapter_outcome(settings))
-    )
-    return (
-        plan.join(guards.count_chapters(rows), "root", "left")
-        .join(damaged.select("root", F.lit(True).alias("damaged")), "root", "left")
-        .fillna(0)
-        .select("root", "action", "n_clips", "n_reciters", outcome.alias("outcome"))
+    slices = zip_files.check_slices(chosen, mount)
+    extracted = zip_files.extract_slices(slices, mount)
+    unwritable = chosen.join(extracted.where(F.col("stored_at").isNull()), "root", "left_semi")
+    faults = slices.dropna(subset="fault").unionByName(
+        unwritable.withColumn("fault", F.lit(guards.UNWRITABLE)), allowMissingColumns=True
     )
+    refused = faults.groupBy("root", "archive_path").agg(F.min("fault").alias("reason"))
+    return extracted, output.save("quarantine/archives", refused).latest()
 
 
 def ingest_folders(
@@ -96,36 +169,61 @@ def ingest_folders(
     mount: Mount = LOCAL,
     dataset_slug: str | None = None,
     finish: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Unpack, list, publish and audit each ``root`` of ``requests``, skipping what is done already.
 
-    A null ``archive_path`` stands for the newest zip in the root's ``_zip`` folder. A tree with any
-    audio counts as unpacked; after an interrupted run, pass ``finish`` to add the files it lacks.
-    Returns each root's ``action``, its ``n_clips`` and ``n_reciters`` and the guards' ``outcome``.
+    A null ``archive_path`` stands for the newest zip in the root's ``_zip`` folder. A root with a
+    complete ``manifest.csv`` is only audited. A tree with any audio counts as unpacked; after an
+    interrupted run, pass ``finish`` to add the files it lacks.
+
+    Returns each root's ``action``, its size, its ``outcome`` and the counts of its audit. The
+    outcome is ``ok`` only if the root has a manifest and no draw from it failed. With ``strict``,
+    a failed draw raises ``AuditError`` once everything is published.
     """
-    store, manifests = FolderStore(mount), ManifestStore(output)
-    is_complete = (F.col("manifest_rows") >= settings.complete_chapter_rows) & F.lit(not finish)
-    counted = requests.join(manifests.counts(requests), "root")
-    counted = checkpoint(counted.withColumn("is_complete", is_complete))
-    old_files = scan_trees(counted.where(~F.col("is_complete")), mount)
-    plan = _plan(counted, old_files, finish)
-
-    unpacked, damaged = _extract(plan.where(F.col("action") == steps.EXTRACT), store, output)
-    files = old_files.select(unpacked.columns).union(unpacked).distinct()
-    classified = trees.classify_files(store.read(trees.audio_files(files)))
-    manifest = steps.guard_manifests(classified, output, settings)
-
-    complete_rows = manifests.read(counted.where("is_complete")).drop("record_no")
-    candidates = steps.audit_candidates(steps.passed(manifest).drop("outcome").union(complete_rows))
-    uncredited = runs.without_attribution(steps.passed_roots(manifest), old_files)
-    together(
-        output.spark,
-        lambda: steps.record_origin(uncredited, output, settings, dataset_slug),
-        lambda: output.save("audits", audit.audit_sample(candidates, store, settings)),
-    )
+    store, needed = FolderStore(mount, settings.base_dir), F.lit(settings.complete_chapter_rows)
+    counted = _with_record_counts(requests, mount, needed)
+    if finish:
+        counted = counted.withColumn("is_complete", F.lit(False))
+    listing = store.scan(counted.where(~F.col("is_complete")))
+    plan = _plan(counted, listing, finish)
+
+    extracted, refused = _extract(plan.where(F.col("action") == steps.EXTRACT), mount, output)
+    probed = staged(store.probe(listing).union(extracted).dropDuplicates(["root", "path"]))
+    places = ["root", "path", "stored_at"]
+    publish_relocations(listing.select(places).union(extracted.select(places)), output, store)
+    usable = lookup(probed, refused.select("root"), ["root"], "path", how="left_anti")
+    manifest = steps.guard_manifests(trees.classify_probed(usable), output, settings)
+    uncredited = runs.without_attribution(steps.passed_roots(manifest), listing)
+    steps.record_origin(uncredited, output, settings, dataset_slug)
     # The manifest comes last because a rerun takes it as proof that everything else is there.
-    steps.publish(manifest, output)
-    return _report(plan, damaged, manifest.drop("outcome").union(complete_rows), settings)
+    complete = counted.where(F.col("is_complete"))
+    audited = _publish_and_audit(manifest, complete, store, output, settings, strict)
+
+    by_guards = guards.chapter_outcome(settings)
+    outcome = (
+        F.when(F.col("n_failed") > 0, audit.AUDIT_FAILED)
+        .when(F.col("n_failed") == 0, guards.OK)
+        .when(F.col("reason") == guards.UNWRITABLE, guards.UNWRITABLE)
+        .when(F.col("reason").isNotNull(), guards.BAD_ARCHIVE)
+        .when(by_guards == guards.OK, guards.UNWRITABLE)
+        .otherwise(by_guards)
+    )
+    return (
+        plan.join(guards.count_chapters(manifest), "root", "left")
+        .fillna(0, ["n_clips", "n_reciters"])
+        .join(refused.select("root", "reason"), "root", "left")
+        .join(audited, "root", "left")
+        .select(
+            "root",
+            "action",
+            F.coalesce("listed_clips", "n_clips").alias("n_clips"),
+            F.coalesce("listed_reciters", "n_reciters").alias("n_reciters"),
+            outcome.alias("outcome"),
+            *audit.Passes._fields,
+            "n_failed",
+        )
+    )
 
 
 def ingest_folder(
@@ -143,13 +241,11 @@ def ingest_folder(
     Raises ``FileNotFoundError`` if the given archive does not exist, ``GuardError`` if the corpus
     cannot be published and ``AuditError`` if a sampled file is bad.
     """
-    root = settings.absolute(root)
     archive = settings.absolute(archive_path) if archive_path else None
     if archive and not mount.is_file(archive):
         raise FileNotFoundError(f"the archive {archive} does not exist")
-    output = Output.at(spark, output_dir)
-    request = single_root(spark, root).withColumn("archive_path", F.lit(archive).cast("string"))
-    report = ingest_folders(request, output, settings, mount, dataset_slug, finish).first()
-    guards.GuardResult(report.outcome, report.n_clips, report.n_reciters).require()
-    audit.require_passed(output.table("audits", audit.SAMPLE_VERDICTS).latest())
-    return ManifestStore(output).read_one(root)
+    corpus, output = single_root(spark, settings.absolute(root)), Output.at(spark, output_dir)
+    request = corpus.withColumn("archive_path", F.lit(archive).cast("string"))
+    reports = ingest_folders(request, output, settings, mount, dataset_slug, finish, strict=True)
+    guards.GuardResult(*reports.select("outcome", "n_clips", "n_reciters").first()).require()
+    return read_manifests(corpus, mount)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.operators.csv_records import split_records, type_records
 from clipyard.runtime import checkpoint, together
 from clipyard.schemas import MANIFEST_COLUMNS, MANIFEST_FILES, MANIFEST_ROWS
+from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
+from clipyard.sources.manifest_csv import split_records, type_records
 
 
 def _lacks_columns() -> Column:
@@ -68,7 +69,7 @@ def read_manifest_csv(
 
 
 def write_manifest_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish each root's manifest rows as canonical CSV, and return what reading it back gives.
 
@@ -79,10 +80,10 @@ def write_manifest_csv(
     has_rate = F.col("sample_rate").isNotNull()
     unrated = rows.where(~has_rate).withColumn("reason", F.lit("no_sample_rate"))
     output = Output.at(spark, output_dir)
-    store = ManifestStore(output)
+    store = ManifestStore(output, settings)
     together(
         spark,
         lambda: store.publish(rows.where(has_rate), F.col("row_id")),
         lambda: output.quarantine("unpublished_rows", unrated),
     )
-    return store.read(rows.where(has_rate))
+    return store.read_back(rows.where(has_rate))

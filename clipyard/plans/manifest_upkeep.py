@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions import paths
-from clipyard.operators import audit, clips, manifests, runs, trees
+from clipyard.operators import clips, manifests, runs, trees
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
 from clipyard.schemas import CORPORA, FILES, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
-from clipyard.sources.stores import TableStore
+from clipyard.sources.files import TableStore
 
 # How many times heavier than a narrow row one is that picks up a whole audio file in a join.
 _AUDIO_ROW_WEIGHT = 25
@@ -111,7 +111,7 @@ def attach_manifest_audio(
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     rows = manifests.with_file_path(manifest_rows, settings)
-    files = audit.listed_files(rows, TableStore(stored))
+    files = TableStore(stored).fetch(rows).select("file_path", "content")
     described = files.withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha1": F.sha1("content")}
     )
@@ -142,7 +142,7 @@ def refresh_manifests(
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     table = refreshed_manifests(Output.at(spark, output_dir))
-    is_first_run = not table.commits()
+    is_first_run = not table.exists()
     current = manifest_rows if is_first_run else table.latest()
     chapter_roots = trees.chapter_roots(corpora)
     roots = checkpoint(current.select("root").distinct().join(chapter_roots, "root", "left_semi"))

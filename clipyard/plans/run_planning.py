@@ -1,13 +1,15 @@
 """Answers about logged ingestion requests that need no audio to be written."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators import archives, capacity, clips, runs, trees
-from clipyard.operators.joins import lookup
-from clipyard.operators.ranking import first_per_group
-from clipyard.operators.selection import with_random_key
-from clipyard.runtime import checkpoint
+from clipyard.operators.joins import fits_broadcast, lookup
+from clipyard.operators.ranking import number_within
+from clipyard.operators.selection import random_key_share, with_random_key
+from clipyard.runtime import checkpoint, staged
 from clipyard.schemas import CLIP_EXAMPLES, FILES, INGEST_RUNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
@@ -30,8 +32,8 @@ def plan_ingest_runs(
         .join(unpacked.withColumn("has_audio", F.lit(True)), "root", "full")
     )
     known = landed.select(F.col("path").alias("archive_path"), F.lit(True).alias("has_landed"))
-    requests = checkpoint(runs.requests(run_log, settings))
-    requests = lookup(requests, known, ["archive_path"], "run_id")
+    requests = runs.requests(run_log, settings)
+    requests = checkpoint(lookup(requests, known, ["archive_path"], "run_id"))
     requests = lookup(requests, roots, ["root"], "run_id").fillna({"existing_rows": 0})
 
     existing, target, given = F.col("existing_rows"), F.col("target_clips"), F.col("archive_path")
@@ -72,27 +74,55 @@ def _bit_length(number: str) -> Column:
     return F.length(F.bin(number))
 
 
+def _early_rows(rows: DataFrame, draws: DataFrame, margin: float) -> DataFrame:
+    """For each ``root`` and ``shuffle_key``, a start of its order with at least ``longest`` rows.
+
+    Random keys are spread evenly, so the number of rows below a threshold is known in advance to
+    within a few standard deviations, the ``margin``. All other rows are dropped where they are
+    hashed. A draw that still comes up short takes the next, wider band of keys, until it is full.
+    """
+    order, longest = ["root", "shuffle_key"], F.col("longest")
+    first_band = (longest + margin * (F.sqrt(longest) + 2)) / F.col("n_rows")
+    pending = staged(draws.withColumns({"lacking": longest, "low": F.lit(0.0), "high": first_band}))
+    bands = []
+    while not bands or not pending.isEmpty():
+        if fits_broadcast(pending):
+            paired = rows.join(F.broadcast(pending), "root")
+        else:
+            most_seeds = pending.groupBy("root").count().agg(F.max("count")).first()[0]
+            paired = lookup(rows, pending, ["root"], "row_id", "inner", weight=most_seeds or 1)
+        keyed = with_random_key(paired, F.col("shuffle_key"), "row_id")
+        share = random_key_share(F.col("random_key"))
+        in_band = keyed.where((share < F.col("high")) & (share >= F.col("low")))
+        bands.append(checkpoint(in_band.select(*order, "longest", "random_key", "row_id")))
+
+        found = pending.join(bands[-1].groupBy(order).count(), order, "left").fillna({"count": 0})
+        high = F.col("high")
+        wider = {"lacking": F.col("lacking") - F.col("count"), "low": high, "high": 4 * high}
+        pending = staged(found.withColumns(wider).where(F.col("lacking") > 0).drop("count"))
+    return reduce(DataFrame.union, bands)
+
+
 def sample_rows_per_run(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, margin: float = 4.0
 ) -> DataFrame:
     """Draw the manifest rows that each logged request's audit would decode.
 
-    Every seed orders a manifest differently, so each row is hashed once per seed used on its root.
-    Requests with the same root and seed share that work: each takes the start of the same draw.
+    Every seed orders a manifest differently, so each row is hashed once per seed used on its root,
+    but only rows near the start of an order are shuffled. Requests with the same root and seed
+    share that work: each takes the start of the same draw. ``margin`` never changes the result.
     """
     run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     asking = runs.requests(run_log, settings).where(F.col("verify_n") > 0)
     requests = checkpoint(asking.select("run_id", "root", "shuffle_key", "verify_n"))
-    order = ["root", "shuffle_key"]
-    draws = requests.groupBy(order).agg(F.max("verify_n").alias("longest"))
-    per_root = draws.groupBy("root").agg(F.max("longest").alias("n"), F.count("*").alias("seeds"))
-    longest, most_seeds = per_root.agg(F.max("n"), F.max("seeds")).first()
-
-    rows = manifest_rows.select("row_id", "root")
-    candidates = lookup(rows, draws, ["root"], "row_id", how="inner", weight=most_seeds or 1)
-    keyed = with_random_key(candidates, F.col("shuffle_key"), "row_id")
-    drawn = first_per_group(keyed, order, ["random_key", "row_id"], longest or 0, "draw")
+    rows, order = manifest_rows.select("row_id", "root"), ["root", "shuffle_key"]
+
+    sizes = rows.groupBy("root").agg(F.count("*").alias("n_rows"))
+    wanted = requests.groupBy(order).agg(F.max("verify_n").alias("longest"))
+    draws = lookup(wanted, sizes, ["root"], "shuffle_key", how="inner")
+    early = _early_rows(rows, draws.withColumn("longest", F.least("longest", "n_rows")), margin)
+    drawn = number_within(early, order, ["random_key", "row_id"], "draw")
 
     # Requests meet draws in pages that double in size, so none sees over twice the rows it keeps.
     pages = drawn.where(F.col("draw") <= F.col("longest")).withColumn("page", _bit_length("draw"))

@@ -17,11 +17,13 @@ BROADCAST_BYTES = "spark.clipyard.broadcastBytes"
 HOT_KEY_ROWS = "spark.clipyard.hotKeyRows"
 SALTED_TOP_ROWS = "spark.clipyard.saltedTopRows"
 SMALL_INPUT_BYTES = "spark.clipyard.smallInputBytes"
+TOP_ROWS = "spark.clipyard.topRows"
 TUNING_DEFAULTS = {
     BROADCAST_BYTES: 128 << 20,
     HOT_KEY_ROWS: 25_000,
     SALTED_TOP_ROWS: 1_000,
     SMALL_INPUT_BYTES: 2 << 20,
+    TOP_ROWS: 10_000,
 }
 
 

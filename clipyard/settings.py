@@ -30,6 +30,7 @@ class Settings:
     min_verse_reciters: int = _setting(8, "distinct reciter slugs a verse corpus needs")
     min_chapter_reciters: int = _setting(25, "distinct reciter names a chapter corpus needs")
     complete_chapter_rows: int = _setting(1_000, "rows that make a chapter manifest complete")
+    manifest_part_rows: int = _setting(1_000_000, "records in each part file of a manifest")
 
     def absolute(self, path: str) -> str:
         """``path`` anchored at the working directory, without ``.``, ``..`` or empty parts."""

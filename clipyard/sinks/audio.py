@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import paths
 from clipyard.operators import audio, clips, selection
+from clipyard.operators.joins import sieve
 from clipyard.runtime import checkpoint, parallelism
 from clipyard.settings import Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.stores import FolderStore, TableStore
 
 
 class SlugTable:
@@ -47,20 +47,9 @@ class WavTable:
         self.by_slug = SlugTable(output, "verse_audio", columns)
         self._existing = existing
 
-    def _all_files(self) -> TableStore:
-        own = self.by_slug.table.read().select("path", "content")
-        if self._existing is None:
-            return TableStore(own)
-        return TableStore(own.union(self._existing.select(own.columns)))
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        return self._all_files().absent(rows)
-
-    def fetch(self, rows: DataFrame) -> DataFrame:
-        return self._all_files().fetch(rows)
-
-    def add(self, files: DataFrame) -> None:
-        self.by_slug.append(files)
+    def paths(self) -> DataFrame:
+        own = self.by_slug.table.read().select("path")
+        return own if self._existing is None else own.union(self._existing.select("path"))
 
     def frames(self) -> DataFrame:
         """The ``frames`` at each ``path``. Only files that others wrote have to be probed."""
@@ -71,20 +60,21 @@ class WavTable:
 
 
 def store_absent(
-    flat_clips: DataFrame, takes: DataFrame, store: WavTable | FolderStore, settings: Settings
+    flat_clips: DataFrame, takes: DataFrame, taken: DataFrame, store: WavTable, settings: Settings
 ) -> DataFrame:
-    """Store the audio of those first takes whose path is still free, and return those takes.
+    """Store the audio of those first takes whose path is not ``taken``, and return those takes.
 
     Which takes these are is settled on narrow rows. Only then are their waveforms read and
     encoded, so a rerun with nothing to add reads no audio here.
     """
     absolute = paths.anchor(F.col("path"), settings.base_dir)
-    pending = checkpoint(store.absent(takes.select(absolute.alias("path"), "seq", "shard")))
+    wanted = takes.select(absolute.alias("path"), "seq", "shard")
+    pending = checkpoint(wanted.join(sieve(taken, wanted, "path"), "path", "left_anti"))
     if not pending.isEmpty():
         waveforms = selection.rows_of(flat_clips, pending).select(
             "seq", "reciter", "source_path", F.col("n_samples").alias("frames"), "samples"
         )
         encoded = audio.encode_wav(waveforms, settings.sample_rate)
         named = clips.with_destination(clips.with_verse_numbers(clips.with_slug(encoded)), settings)
-        store.add(named.select("slug", absolute.alias("path"), "seq", "frames", "content"))
+        store.by_slug.append(named.withColumn("path", absolute))
     return pending

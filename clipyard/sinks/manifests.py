@@ -1,19 +1,42 @@
-"""The published CSV manifests of an output folder, one for each corpus root."""
+"""Publishing CSV manifests, one for each corpus root.
+
+Every version is kept in the output folder as ordered parts, which many tasks write. A corpus that
+is a real folder also gets the current version as the one file ``<root>/manifest.csv``.
+"""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import suppress
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard import folders
 from clipyard.functions import paths
-from clipyard.operators.joins import hot_keys, lookup
+from clipyard.operators.expand import expand
+from clipyard.operators.joins import lookup
 from clipyard.operators.manifests import ManifestError, conform
-from clipyard.runtime import parallelism
+from clipyard.operators.ranking import number_sorted, number_within
+from clipyard.runtime import checkpoint, parallelism
 from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
+from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.manifest_csv import CSV_OPTIONS, number_records, scan_manifest
+from clipyard.sources.files import BAD_PATH, RELOCATIONS_FILE, FolderStore, Mount
+from clipyard.sources.manifest_csv import part_files
+
+# Spark's defaults trim spaces, escape with a backslash and quote empty texts. With these options
+# a value comes back as it was written.
+_CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def corpus_folder(root: Column) -> Column:
@@ -23,74 +46,110 @@ def corpus_folder(root: Column) -> Column:
 
 
 def single_root(spark: SparkSession, root: str) -> DataFrame:
-    return spark.createDataFrame(pa.table({"root": [root]}))
+    return spark.range(1, numPartitions=1).select(F.lit(root).alias("root"))
+
+
+def _file_order(name: Column) -> Column:
+    """Sorts Spark's part files by task and then by their number within that task."""
+    task = F.regexp_extract(name, r"^part-([0-9]+)", 1).try_cast("long")
+    within_task = F.regexp_extract(name, r"c([0-9]+)\.csv$", 1).try_cast("long")
+    return F.format_string("%020d/%020d/%s", task, within_task, name)
 
 
-class ManifestStore:
-    """A manifest is the folder ``manifests/commit=<n>/corpus=<name>`` with the highest ``n``.
+class CsvStore:
+    """A root's CSV is the folder ``<name>/commit=<n>/corpus=<root>`` with the highest ``n``.
 
     Its part files each have a header, and in the order of their names they hold the rows in
-    order. A manifest is one file, unless it is so large that several tasks have to write it.
+    order: exactly ``part_rows`` in each but the last, whatever the session's settings.
     """
 
-    def __init__(self, output: Output):
-        options = {**CSV_OPTIONS, "lineSep": "\n"}
-        schema = f"{MANIFEST}, corpus string"
-        self._table = output.table("manifests", schema, format="csv", options=options)
+    def __init__(self, output: Output, name: str, columns: str, part_rows: int):
+        options = {**_CSV_OPTIONS, "maxRecordsPerFile": str(part_rows)}
+        self._table = output.table(name, f"{columns}, corpus string", format="csv", options=options)
+        self._part_rows = part_rows
+
+    def write(self, rows: DataFrame, order: Column) -> bool:
+        """Replace the CSV of each ``root`` in ``rows``, and tell whether there was any."""
+        n_rows, tasks = rows.count(), parallelism(rows.sparkSession)
+        if not n_rows:
+            return False
+        sortable = rows.withColumns({"corpus": corpus_folder(F.col("root")), "_order": order})
+        if n_rows <= self._part_rows:
+            dealt = sortable.repartition(tasks, "corpus")
+        else:
+            numbered = number_within(sortable, ["corpus"], ["_order"], "_number")
+            part = F.floor((F.col("_number") - 1) / self._part_rows)
+            dealt = numbered.repartitionByRange(tasks, "corpus", part)
+        self._table.append(dealt.sortWithinPartitions("corpus", "_order"), ["corpus"])
+        return True
+
+    def install(self, roots: DataFrame, mount: Mount, file_name: str) -> DataFrame:
+        """Join the parts last written for each distinct ``root`` into one file in that root.
+
+        That only copies bytes. Returns the roots that have the file now, which leaves out any
+        where it cannot be written.
+        """
+        parts = Mount(next(self._table.newest_first()))
+        header_bytes = len(",".join(self._table.schema.names[:-1])) + 1
+
+        def pieces(corpus: str) -> Iterator[bytes]:
+            for number, part in enumerate(part_files(parts, f"/corpus={corpus}")):
+                yield from parts.pieces(part, header_bytes if number else 0)
+
+        def join_parts(root: str, corpus: str) -> Iterator[tuple]:
+            with suppress(*BAD_PATH):
+                mount.write_version(f"{root}/{file_name}", pieces(corpus))
+                yield (root,)
+
+        root = F.col("root")
+        return checkpoint(expand(roots, [], [root, corpus_folder(root)], join_parts, "root string"))
+
+
+class ManifestStore(CsvStore):
+    """The manifests of an output folder. Reading never opens a version that has been replaced."""
+
+    def __init__(self, output: Output, settings: Settings = DEFAULTS):
+        super().__init__(output, "manifests", MANIFEST, settings.manifest_part_rows)
 
     def publish(self, rows: DataFrame, order: Column) -> None:
         """Replace the manifest of each ``root`` in ``rows`` and leave all others as they are."""
-        conformed = conform(rows)
-        if rows.isEmpty():
+        if not self.write(conform(rows), order):
             raise ManifestError("an empty manifest is never published")
-        sortable = conformed.select(
-            *MANIFEST_COLUMNS, corpus_folder(F.col("root")).alias("corpus"), order.alias("_order")
-        )
-        in_order = _deal_out(sortable).sortWithinPartitions("corpus", "_order")
-        self._table.append(in_order, ["corpus"])
-
-    def read(self, roots: DataFrame) -> DataFrame:
-        """The rows of the given roots' manifests, with ``root`` and ``record_no``."""
-        all_versions = number_records(self._table.history(), "corpus", "commit")
-        records = self._table.drop_replaced(all_versions, "corpus")
-        located = lookup(records, _with_folder(roots), ["corpus"], "record_no", how="inner")
-        return located.select("root", "record_no", *MANIFEST_COLUMNS)
-
-    def counts(self, roots: DataFrame) -> DataFrame:
-        """``manifest_rows`` of each of the given roots; zero if it has no manifest."""
-        sizes = self._table.replaced("corpus").groupBy("corpus").count()
-        counted = _with_folder(roots).join(sizes, "corpus", "left")
-        return counted.select("root", F.coalesce("count", F.lit(0)).alias("manifest_rows"))
+
+    def read_back(self, roots: DataFrame) -> DataFrame:
+        """What the last ``publish`` wrote for the given roots, with ``root`` and ``record_no``."""
+        in_order = _file_order(F.col("file_name"))
+        records = number_sorted(self._table.history(1), ["corpus"], in_order, "record_no")
+        named = roots.select("root", corpus_folder(F.col("root")).alias("corpus")).distinct()
+        located = lookup(records, named, ["corpus"], "record_no", how="inner")
+        return located.select("root", "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
 
     def location(self, root: str) -> str | None:
         """The folder of a root's current manifest, for any CSV reader; None if it has none."""
         pattern = f"corpus=*-{hashlib.md5(root.encode()).hexdigest()}"
-        for commit in reversed(self._table.commits()):
+        for commit in self._table.newest_first():
             for name in folders.matches(self._table.spark, commit, pattern):
                 return f"{commit}/{name}"
         return None
 
-    def read_one(self, root: str) -> DataFrame:
-        """Like ``read``, but opens only the files of one root, which must have a manifest."""
-        location = self.location(root)
+    def read(self, root: str) -> DataFrame:
+        """The current manifest of one root, with ``record_no``; no rows if it has none."""
+        spark, location = self._table.spark, self.location(root)
         if not location:
-            raise FileNotFoundError(f"no manifest has been published for {root}")
-        records = scan_manifest(self._table.spark, location)
-        return number_records(records.withColumn("root", F.lit(root)), "root")
-
-    def count_one(self, root: str) -> int:
-        location = self.location(root)
-        return scan_manifest(self._table.spark, location).count() if location else 0
-
-
-def _deal_out(rows: DataFrame) -> DataFrame:
-    """Give each manifest to one task, but cut the largest into consecutive ranges of rows."""
-    tasks, key = parallelism(rows.sparkSession), F.xxhash64("corpus")
-    largest = list(hot_keys(rows, key))
-    if not largest:
-        return rows.repartition(tasks, "corpus")
-    return rows.repartitionByRange(tasks, "corpus", F.when(key.isin(largest), F.col("_order")))
-
-
-def _with_folder(roots: DataFrame) -> DataFrame:
-    return roots.select("root").distinct().withColumn("corpus", corpus_folder(F.col("root")))
+            return spark.createDataFrame([], f"root string, record_no bigint, {MANIFEST}").limit(0)
+        rows = spark.read.schema(MANIFEST).options(**_CSV_OPTIONS).csv(folders.literal(location))
+        named = rows.select("*", "_metadata.file_name", F.lit(root).alias("root"))
+        records = number_sorted(named, ["root"], _file_order(F.col("file_name")), "record_no")
+        return records.select("root", "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
+
+
+def publish_relocations(files: DataFrame, output: Output, store: FolderStore) -> None:
+    """List beside each root's manifest its files that are not ``stored_at`` their ``path``."""
+    relocated = files.where(F.col("stored_at") != F.col("path"))
+    if relocated.isEmpty():
+        return
+    listed = {name: paths.portable(F.col(name), store.base_dir) for name in ("path", "stored_at")}
+    columns = "path string, stored_at string"
+    table = CsvStore(output, "relocated_files", columns, DEFAULTS.manifest_part_rows)
+    table.write(relocated.select("root", *listed).distinct().withColumns(listed), F.col("path"))
+    table.install(relocated.select("root").distinct(), store.mount, RELOCATIONS_FILE)

@@ -3,30 +3,34 @@
 Every write goes to a new partition, ``<table>/commit=<number>``, and counts once Spark has marked
 it with ``_SUCCESS``. Readers therefore never see half a write, a crash loses nothing that was
 published, and nothing has to be overwritten or deleted. A table has one writer at a time.
+Commits are numbered without gaps, so the latest are found without listing the others.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import dropwhile, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipyard import folders
-from clipyard.operators.joins import broadcast_if_small, semi_join
+from clipyard.operators.joins import anti_join, semi_join
 from clipyard.runtime import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_COMMITS_PER_SNAPSHOT = 8
 
 
 @dataclass(frozen=True)
 class Table:
     """Files in any of Spark's formats, partitioned by the write that made them.
 
-    A table opened for a micro-batch names its commit after that ``batch``. It is written at most
+    A table opened for a micro-batch marks its commit with that ``batch``. It is written at most
     once and reads as it was before that batch, so a batch that is run again decides the same.
     """
 
@@ -37,25 +41,48 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _finished(self) -> list[str]:
-        markers = folders.matches(self.spark, self.path, "commit=*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={number:010d}"
+
+    def _n_attempts(self) -> int:
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self._folder(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _finished(self) -> Iterator[str]:
+        attempts = map(self._folder, range(self._n_attempts(), 0, -1))
+        return (commit for commit in attempts if folders.exists(self.spark, f"{commit}/_SUCCESS"))
 
     def _is_own(self, commit: str) -> bool:
-        return commit.partition("-")[2] == self.batch
+        return bool(self.batch) and folders.exists(self.spark, f"{commit}/_BATCH-{self.batch}")
+
+    def newest_first(self) -> Iterator[str]:
+        """The folders that a read covers. Each is looked for only when it is asked for."""
+        return dropwhile(self._is_own, self._finished())
 
     def commits(self) -> list[str]:
-        """The folders that a read covers, oldest first."""
-        return [f"{self.path}/{name}" for name in self._finished() if not self._is_own(name)]
+        """All the folders that a read covers, oldest first."""
+        return list(self.newest_first())[::-1]
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if self.batch and any(map(self._is_own, self._finished())):
+    def exists(self) -> bool:
+        return any(self.newest_first())
+
+    def append(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), is_snapshot: bool = False
+    ) -> None:
+        if self.batch and any(map(self._is_own, islice(self._finished(), 1))):
             return
-        attempts = folders.matches(self.spark, self.path, "commit=*")
-        number = int(attempts[-1].removeprefix("commit=").partition("-")[0]) + 1 if attempts else 1
-        folder = f"{self.path}/commit={number:010d}" + (f"-{self.batch}" if self.batch else "")
+        folder = self._folder(self._n_attempts() + 1)
+        if self.batch:
+            folders.touch(self.spark, f"{folder}/_BATCH-{self.batch}")
+        if is_snapshot:
+            folders.touch(self.spark, f"{folder}/_SNAPSHOT")
         writer = rows.select(*self.schema.names).write.partitionBy(list(partition_by))
-        writer.format(self.format).options(**self.options, **_MARK_SUCCESS).save(folder)
+        writer.options(**self.options, **_MARK_SUCCESS).save(folder, self.format, mode="append")
         log.info("wrote %s", folder)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
@@ -66,9 +93,9 @@ class Table:
         rows = reader.schema(schema).load([folders.literal(commit) for commit in commits])
         return rows.select("*", "_metadata.file_name")
 
-    def history(self) -> DataFrame:
-        """All rows ever appended, with their ``commit`` and ``file_name``."""
-        return self._scan(self.commits())
+    def history(self, n_commits: int | None = None) -> DataFrame:
+        """The rows of the last ``n_commits`` or of all, with their ``commit`` and ``file_name``."""
+        return self._scan(list(islice(self.newest_first(), n_commits)))
 
     def read(self) -> DataFrame:
         """The rows of a table that only ever grows."""
@@ -76,14 +103,35 @@ class Table:
 
     def latest(self) -> DataFrame:
         """The rows of the last write, for a table that each write replaces as a whole."""
-        return self._scan(self.commits()[-1:]).select(*self.schema.names)
+        return self.history(1).select(*self.schema.names)
+
+    def _since_snapshot(self) -> list[str]:
+        commits = []
+        for commit in self.newest_first():
+            commits.append(commit)
+            if folders.exists(self.spark, f"{commit}/_SNAPSHOT"):
+                break
+        return commits
+
+    def upsert(self, changes: DataFrame, *key: str) -> None:
+        """Write one narrow row for each changed key.
+
+        Every few commits, the unchanged rows are written along with them, so that ``upserted``
+        opens only a few folders however long a stream has run.
+        """
+        if len(self._since_snapshot()) < _COMMITS_PER_SNAPSHOT:
+            self.append(changes)
+        else:
+            changed = checkpoint(changes.select(*self.schema.names))
+            unchanged = self.upserted(*key).join(changed, list(key), "left_anti")
+            self.append(unchanged.unionByName(changed), is_snapshot=True)
 
     def upserted(self, *key: str, among: DataFrame | None = None) -> DataFrame:
-        """The last row written for each key, where a write has at most one narrow row per key.
+        """The last row written for each key.
 
         With ``among``, only keys whose first column has one of its values there are looked at.
         """
-        commits = self.commits()
+        commits = self._since_snapshot()
         rows = self._scan(commits)
         if commits and among is not None:
             rows = semi_join(rows, among.select(key[0]).distinct(), key[0])
@@ -93,17 +141,18 @@ class Table:
         return rows.select(*self.schema.names)
 
     def replaced(self, key: str) -> DataFrame:
-        """For each key, all rows of the last write that has it."""
-        return self.drop_replaced(self.history(), key).select(*self.schema.names)
-
-    def drop_replaced(self, history: DataFrame, key: str) -> DataFrame:
-        """Only the keys are grouped, so this suits large groups and rows that carry audio."""
-        if len(self.commits()) < 2:
-            return history
-        versions = history.select(key, "commit").distinct()
-        dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
-        outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")).drop("_last"))
-        return history.join(broadcast_if_small(outdated), [key, "commit"], "left_anti")
+        """For each key, all rows of the last write that has it.
+
+        Versions are settled on the keys alone, so this suits large groups and rows with audio.
+        """
+        commits = self.commits()
+        rows = self._scan(commits)
+        if len(commits) > 1:
+            versions = rows.select(key, "commit").distinct()
+            dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
+            outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")))
+            rows = anti_join(rows, outdated, [key, "commit"])
+        return rows.select(*self.schema.names)
 
 
 @dataclass(frozen=True)

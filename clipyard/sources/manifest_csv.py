@@ -1,49 +1,150 @@
-"""Manifests that exist as CSV files in the canonical layout."""
+"""The records of CSV manifests made anywhere, as texts in a table or as files on storage.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each has its own header, so columns are found by name, and a malformed record fails nothing.
+"""
+
+import io
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from itertools import islice
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard import folders
-from clipyard.operators.ranking import number_sorted
-from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
+from clipyard.functions import csv_text
+from clipyard.operators.expand import expand
+from clipyard.runtime import parallelism
+from clipyard.schemas import MANIFEST_COLUMNS
+from clipyard.sources.files import BAD_PATH, Mount
+
+# A corpus that is a real folder has its current manifest under this name in its root.
+MANIFEST_FILE = "manifest.csv"
 
-# Spark's defaults trim spaces, escape with a backslash and quote empty texts. With these options
-# a value comes back as it was written, and a header in another order is an error.
-CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-    "escape": '"',
-    "multiLine": "true",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_PIECE_CHARS = 1 << 20
+# Finding lines is cheap and reading their fields is not, so lines are dealt out in runs of this
+# length in between, and one huge file does not hold up a single task.
+_RUN_LENGTH = 1_000
 
 
-def _file_order(name: Column) -> Column:
-    """Sorts Spark's part files by task and then by their number within that task."""
-    task = F.regexp_extract(name, r"^part-([0-9]+)", 1).try_cast("long")
-    within_task = F.regexp_extract(name, r"c([0-9]+)\.csv$", 1).try_cast("long")
-    return F.format_string("%020d/%020d/%s", task, within_task, name)
+def split_records(files: DataFrame, key: Sequence[str] = ("csv_path",)) -> DataFrame:
+    """One row per record of each ``content``, with the text of the seven manifest columns.
+
+    Columns are found by name. ``missing_columns`` lists those that the header lacks, whose text
+    is null, and ``fits_header`` tells whether the record has as many fields as the header. A file
+    without records still gives one row, with a null ``record_no``.
+    """
+    lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
+    names = F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote)
+    canonical = F.array(*map(F.lit, MANIFEST_COLUMNS))
+    run_of_records = F.floor(F.col("index") / _RUN_LENGTH)
+    records = (
+        files.select(*key, csv_text.lines(F.col("content")).alias("lines"))
+        .withColumn("header", F.coalesce(names, F.array()))
+        .select(
+            *key,
+            "lines",
+            F.size(header).alias("n_columns"),
+            F.array_join(F.array_except(canonical, header), ",").alias("missing_columns"),
+            *[(F.array_position(header, name) - 1).alias(name) for name in MANIFEST_COLUMNS],
+        )
+        .select("*", F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "record"))
+        .drop("lines")
+        .repartition(parallelism(files.sparkSession), *key, run_of_records)
+        .withColumn("fields", csv_text.raw_fields(F.col("record")))
+    )
+    return records.select(
+        *key,
+        "missing_columns",
+        (F.col("index") + 1).cast("long").alias("record_no"),
+        (F.array_size(fields) == F.col("n_columns")).alias("fits_header"),
+        *[
+            csv_text.unquote(F.get(fields, F.col(name).cast("int"))).alias(name)
+            for name in MANIFEST_COLUMNS
+        ],
+        "record",
+    )
 
 
-def number_records(records: DataFrame, *manifest: str) -> DataFrame:
-    """Add ``record_no`` to records that carry their ``file_name`` and have not been shuffled yet.
+def type_records(records: DataFrame) -> DataFrame:
+    """Convert split records to the manifest's types and name the first ``fault`` of each bad one.
 
-    It counts from 1 through the part files that agree in the ``manifest`` columns.
+    Empty fields become null, except that an empty reciter is a name like any other.
     """
-    numbered = number_sorted(records, manifest, _file_order(F.col("file_name")), "record_no")
-    return numbered.select(*manifest, "record_no", *MANIFEST_COLUMNS).fillna({"reciter": ""})
+    readers = dict.fromkeys(("sample_rate", "surah", "ayah"), csv_text.whole_number)
+    readers["duration_s"] = csv_text.decimal_number
+    parsed = records.withColumns({f"_{name}": read(F.col(name)) for name, read in readers.items()})
+    numbers = {name: F.col(f"_{name}") for name in readers}
+    fault = F.when(~F.col("fits_header"), "field_count")
+    for name, number in numbers.items():
+        is_expected = F.col(name).isNotNull() if name == "sample_rate" else F.col(name) != ""
+        fault = fault.when(is_expected & number.isNull(), f"bad_{name}")
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name in ("clip_id", "path")}
+    typed = parsed.withColumns({"fault": fault, **numbers, **texts})
+    return typed.select(*records.columns, "fault")
+
+
+def part_files(mount: Mount, path: str) -> list[str]:
+    """A CSV file itself or, for a folder, its part files in the order in which Spark wrote them."""
+
+    def order(part: str) -> tuple:
+        numbers = re.search(r"/part-([0-9]+)[^/]*c([0-9]+)\.csv$", part)
+        return [int(number) for number in numbers.groups()] if numbers else [], part
+
+    if mount.is_file(path):
+        return [path]
+    names = (child for child, *_, is_file in mount.children(path) if is_file)
+    return sorted((name for name in names if re.search(r"/[^/._][^/]*\.csv$", name)), key=order)
+
 
+def _lines(mount: Mount, path: str) -> Iterator[str]:
+    """The header and the records of a file. The last line of a piece may go on in the next."""
+    line, rest = re.compile(csv_text.LINE), ""
+    with suppress(*BAD_PATH), mount.open(path) as file:
+        text = io.TextIOWrapper(file, "utf-8-sig", "replace", newline="")
+        while piece := text.read(max(_PIECE_CHARS, len(rest))):
+            found = list(line.finditer(rest + piece))
+            yield from (match[0] for match in found[:-1])
+            rest = (rest + piece)[found[-1].start() :] if found else ""
+    yield from line.findall(rest)
 
-def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The typed rows of a CSV file or a folder of part files, each with its ``file_name``."""
-    records = spark.read.schema(MANIFEST).options(**CSV_OPTIONS).csv(folders.literal(path))
-    return records.select("*", "_metadata.file_name")
 
+def _runs_of_records(roots: DataFrame, mount: Mount, name: str) -> DataFrame:
+    """Cut each root's manifest into short CSV texts that each repeat its header.
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The typed rows of one manifest, with its ``csv_path`` and their ``record_no``."""
-    records = scan_manifest(spark, path).withColumn("csv_path", F.lit(path))
-    return number_records(records, "csv_path")
+    A line break may be quoted, so only a pass from the start of a file can tell where records end.
+    """
+
+    def cut(root: str) -> Iterator[tuple[int, int, str]]:
+        n_before = 0
+        for part in part_files(mount, posixpath.join(root, name)):
+            lines = _lines(mount, part)
+            header = next(lines, None)
+            while records := list(islice(lines, _RUN_LENGTH)):
+                yield n_before, len(records), "\r\n".join([header, *records])
+                n_before += len(records)
+
+    schema = "n_before bigint, n_records bigint, content string"
+    return expand(roots, ["root"], [F.col("root")], cut, schema)
+
+
+def count_records(roots: DataFrame, mount: Mount) -> DataFrame:
+    """The ``n_records`` in the manifest file of each distinct ``root`` that has any."""
+    counted = _runs_of_records(roots, mount, MANIFEST_FILE)
+    return counted.groupBy("root").agg(F.sum("n_records").alias("n_records"))
+
+
+def read_manifests(roots: DataFrame, mount: Mount, name: str = MANIFEST_FILE) -> DataFrame:
+    """``root``, ``record_no`` and the manifest columns from the file ``name`` in each ``root``.
+
+    That may also be a folder of ordered parts, or be absent. A value that is missing or is not of
+    its column's type is null, and so are all those of a record with the wrong number of fields.
+    """
+    texts = _runs_of_records(roots, mount, name)
+    records = type_records(split_records(texts, ["root", "n_before"]))
+    return records.select(
+        "root",
+        (F.col("n_before") + F.col("record_no")).alias("record_no"),
+        *[F.when(F.col("fits_header"), F.col(name)).alias(name) for name in MANIFEST_COLUMNS],
+    )

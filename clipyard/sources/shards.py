@@ -2,30 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipyard import folders
 from clipyard.operators.joins import broadcast_if_small
 from clipyard.operators.ranking import running_totals
 from clipyard.runtime import checkpoint
-from clipyard.schemas import EXAMPLE
+from clipyard.schemas import CLIP_EXAMPLES, EXAMPLE
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<split>-<anything>.parquet`` of one folder, with the clip table's schema.
+def read_shards(spark: SparkSession, folder: str, split: str = "*") -> DataFrame:
+    """The shards of one ``split``, or of all, with the clip table's columns and ``row_no``.
 
-    ``seq`` is a row's position when the files are taken in the order of their names. Only row
-    counts are read to find it, and a later filter on ``shard`` or ``split`` skips whole files.
+    A shard is one file: ``<split>-<anything>.parquet``, which is also its name, or the file in
+    ``split=<split>/shard=<name>``. Files of other splits are not opened. ``row_no`` is a row's
+    place in its shard, from 1, and ``seq`` its place, from 0, when the shards are taken in the
+    order of their names. Only row counts are read to find it.
     """
-    rows = spark.read.schema(EXAMPLE).parquet(folders.literal(folder))
+    reader, location = spark.read.schema(EXAMPLE), folders.literal(folder)
+    if folders.has_match(spark, folder, f"split={split}"):
+        reader = spark.read.schema(f"{EXAMPLE}, split string, shard string")
+        rows = reader.option("basePath", folder).parquet(f"{location}/split={split}")
+        # Spark writes an empty partition value as null.
+        in_split, shard = F.col("split"), F.coalesce("shard", F.lit(""))
+    elif folders.has_match(spark, folder, f"{split}-*.parquet"):
+        rows = reader.option("pathGlobFilter", f"{split}-*.parquet").parquet(location)
+        # Spark gives file names percent-encoded, and a plus sign in them is no space.
+        shard = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        in_split = F.substring_index(shard, "-", 1)
+    elif folders.exists(spark, folder):
+        return spark.createDataFrame([], f"{CLIP_EXAMPLES}, row_no bigint")
+    else:
+        raise FileNotFoundError(f"the folder of shards {folder} does not exist")
+
     located = rows.select(
-        F.col("_metadata.row_index").alias("row_index"),
-        F.substring_index("_metadata.file_name", "-", 1).alias("split"),
-        F.col("_metadata.file_name").alias("shard"),
+        in_split.alias("split"),
+        shard.alias("shard"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        *rows.columns,
+        *StructType.fromDDL(EXAMPLE).names,
+        (F.col("_metadata.row_index") + 1).alias("row_no"),
     )
     ends = running_totals(located.groupBy("shard").count(), ["shard"], {"end": F.col("count")})
     starts = checkpoint(ends.select("shard", (F.col("end") - F.col("count")).alias("start")))
-    seq = (F.col("start") + F.col("row_index")).alias("seq")
-    numbered = located.join(broadcast_if_small(starts), "shard")
-    return numbered.select(seq, "split", "shard", "landed_at", *rows.columns)
+    seq = (F.col("start") + F.col("row_no") - 1).alias("seq")
+    return located.join(broadcast_if_small(starts), "shard").select(seq, *located.columns)

@@ -1,18 +1,22 @@
 """Zip files on shared storage, of any size, read by many tasks at once."""
 
 import io
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.formats import zips
+from clipyard.formats.headers import NO_HEADER
 from clipyard.operators.expand import expand
-from clipyard.runtime import checkpoint, parallelism
-from clipyard.sources.mount import Mount
+from clipyard.runtime import checkpoint, parallelism, staged
+from clipyard.sources.files import BAD_PATH, PROBED_FILE, Mount, header_at, storable_path
+from clipyard.sources.manifest_csv import MANIFEST_FILE
 
+NAME_CLASH = "name_clash"
 SLICE_BYTES = 128 << 20
 _READ_AT_ONCE_BYTES = 8 << 20
 
@@ -27,26 +31,28 @@ def _opened(mount: Mount, path: str) -> Iterator[ZipFile]:
         yield ZipFile(file if file.size() > _READ_AT_ONCE_BYTES else io.BytesIO(file.read()))
 
 
-def _deal(slices: DataFrame) -> DataFrame:
-    return slices.repartition(parallelism(slices.sparkSession), "archive_path", "start")
-
-
-def _bounds() -> list[Column]:
-    return [F.col("archive_path"), F.col("start"), F.col("stop")]
+def _has_name_clash(archive: ZipFile, root: str, mount: Mount) -> bool:
+    """Whether the archive needs a folder where it has a file itself, or the root has one."""
+    names, needed = zips.files_of(archive), set()
+    for name in names:
+        while (name := posixpath.dirname(name)) and name not in needed:
+            needed.add(name)
+    taken = (folder in names or mount.is_file(f"{root}/{folder}") for folder in needed)
+    return MANIFEST_FILE in needed or any(taken)
 
 
 def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Cut each ``archive_path`` into runs of entries and tell whether each run ``is_sound``.
+    """Cut each ``archive_path`` into runs of entries and give each run's ``fault``, if it has one.
 
-    Only the central directory is read by a single task. The runs are dealt out before any entry
-    is expanded.
+    That is ``damaged``, or ``name_clash`` if the entries cannot be a tree in ``root``. Only the
+    central directory is read by a single task. Runs are dealt out before any entry is expanded.
     """
 
     def cut(path: str) -> Iterator[tuple[int, int]]:
         try:
             with _opened(mount, path) as archive:
                 sizes = [entry.file_size for entry in archive.infolist()]
-        except zips.DAMAGE:
+        except (*zips.DAMAGE, *BAD_PATH):
             sizes = []
         start = held = 0
         for index, size in enumerate(sizes):
@@ -56,30 +62,46 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
             held += size
         yield start, len(sizes)
 
-    def check(path: str, start: int, stop: int) -> list[tuple]:
+    def check(root: str, path: str, start: int, stop: int) -> list[tuple]:
         try:
             with _opened(mount, path) as archive:
+                if start == 0 and _has_name_clash(archive, root, mount):
+                    return [(NAME_CLASH,)]
                 zips.verify(archive, archive.infolist()[start:stop])
-        except zips.DAMAGE:
-            return [(False,)]
-        return [(True,)]
+        except (*zips.DAMAGE, *BAD_PATH):
+            return [(zips.DAMAGED,)]
+        return [(None,)]
 
     keys = ["root", "archive_path"]
     slices = expand(archives, keys, [F.col("archive_path")], cut, "start bigint, stop bigint")
-    return checkpoint(expand(_deal(slices), slices.columns, _bounds(), check, "is_sound boolean"))
+    dealt = slices.repartition(parallelism(archives.sparkSession), "archive_path", "start")
+    inputs = [F.col(name) for name in slices.columns]
+    return checkpoint(expand(dealt, slices.columns, inputs, check, "fault string"))
 
 
-def read_slices(slices: DataFrame, mount: Mount) -> DataFrame:
-    """``root``, ``path`` and ``content`` of the files of each archive with only sound slices."""
+def extract_slices(slices: DataFrame, mount: Mount) -> DataFrame:
+    """Unpack the archives without a faulty slice, and return ``root`` and each ``PROBED_FILE``.
 
-    def read(path: str, start: int, stop: int) -> Iterator[tuple[str, bytes]]:
-        with _opened(mount, path) as archive:
+    The task that holds a slice copies its entries in pieces and reads their headers. A file that
+    exists is left as it is. One that cannot be written is returned without ``stored_at``.
+    """
+
+    def extract(root: str, archive_path: str, start: int, stop: int) -> Iterator[tuple]:
+        with _opened(mount, archive_path) as archive:
             own_entries = set(archive.infolist()[start:stop])
             for name, entry in zips.files_of(archive).items():
                 if entry in own_entries:
-                    yield name, archive.read(entry)
-
-    damaged = slices.where(~F.col("is_sound")).select("archive_path")
-    sound = _deal(slices.join(damaged, "archive_path", "left_anti"))
-    members = expand(sound, ["root"], _bounds(), read, "member string, content binary")
-    return members.select("root", F.concat_ws("/", "root", "member").alias("path"), "content")
+                    path = f"{root}/{name}"
+                    stored_at = storable_path(root, path)
+                    try:
+                        mount.write_new(stored_at, zips.pieces(archive, entry))
+                    except BAD_PATH:
+                        yield path, None, *NO_HEADER
+                    else:
+                        yield path, stored_at, *header_at(mount, stored_at)
+
+    faulty = slices.where(F.col("fault").isNotNull())
+    sound = slices.join(faulty, ["root", "archive_path"], "left_anti").drop("fault")
+    dealt = sound.repartition(parallelism(slices.sparkSession), "archive_path", "start")
+    inputs = [F.col(name) for name in sound.columns]
+    return staged(expand(dealt, ["root"], inputs, extract, PROBED_FILE))

@@ -1,6 +1,6 @@
 """Clip ingestion for shards that keep arriving.
 
-The jobs take any stream with the schema of the clip table, such as ``stream_table`` gives.
+Each class is a job that can follow the clip table for good; each function catches up and stops.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,41 +10,35 @@ from clipyard.functions.times import utc_day
 from clipyard.operators import clips, guards, selection
 from clipyard.operators.ranking import number_rows
 from clipyard.runtime import checkpoint, together
-from clipyard.schemas import MANIFEST
+from clipyard.schemas import CLIP_EXAMPLES, MANIFEST
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.audio import WavTable, store_absent
 from clipyard.sinks.output import Output, Table
-from clipyard.sources.tables import stream_table
-from clipyard.streaming.backfill import backfill
-from clipyard.streaming.job import StreamJob
-
-
-def _checked(examples: DataFrame, settings: Settings) -> DataFrame:
-    return clips.checked_clips(clips.flatten_examples(examples), settings)
+from clipyard.streaming.job import ROWS_PER_RUN, StreamJob
 
 
 class ClipIngestStream(StreamJob):
     """Stores each path's first arrival as a WAV and appends every valid clip to a manifest."""
 
-    name = "clip_ingest"
+    name, schema, order = "clip_ingest", CLIP_EXAMPLES, selection.ARRIVAL_ORDER
 
     def _manifest(self, output: Output) -> Table:
         return output.table("verse_manifest", f"seq bigint, {MANIFEST}, stored boolean")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _checked(stream, self.settings)
-
     def process(self, batch: DataFrame, output: Output) -> None:
-        labelled = checkpoint(clips.label_clips(batch, self.settings))
+        checked = clips.checked_clips(clips.flatten_examples(batch), self.settings)
+        labelled = checkpoint(clips.label_clips(checked, self.settings))
         valid = labelled.where(clips.is_ok())
-
-        def store_then_list() -> None:
-            takes = selection.first_takes(valid, selection.ARRIVAL_ORDER)
-            stored = store_absent(batch, takes, WavTable(output), self.settings)
-            self._manifest(output).append(selection.mark_stored(valid, stored))
-
-        rejected = clips.rejected_clips(labelled)
-        together(output.spark, store_then_list, lambda: output.quarantine("clips", rejected))
+        takes = selection.first_takes(valid, self.order)
+        # This narrow index spares each batch a visit to the audio of all earlier ones.
+        index = output.table("stored_paths", "path string")
+        new = store_absent(checked, takes, index.upserted("path"), WavTable(output), self.settings)
+        together(
+            output.spark,
+            lambda: self._manifest(output).append(selection.mark_stored(valid, new)),
+            lambda: index.upsert(new, "path"),
+            lambda: output.quarantine("clips", clips.rejected_clips(labelled)),
+        )
 
     def result(self) -> DataFrame:
         return self._manifest(self.output).read()
@@ -53,32 +47,33 @@ class ClipIngestStream(StreamJob):
 class QuotaStream(StreamJob):
     """Accepts valid clips in order of arrival while their reciter is below the cap.
 
-    The quotas used are counted from the accepted table itself, so the two cannot drift apart.
+    Its state is one count for each reciter, so a batch never reads what earlier ones accepted.
     """
 
-    name = "quota"
-    schema = "seq bigint, slug string, slug_rank bigint, shard string"
+    name, schema, order = "quota", CLIP_EXAMPLES, selection.ARRIVAL_ORDER
+    accepted_columns = "seq bigint, slug string, slug_rank bigint, shard string"
 
     def _accepted(self, output: Output) -> Table:
-        return output.table(f"{self.name}_clips", self.schema)
+        return output.table(f"{self.name}_clips", self.accepted_columns)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = _checked(stream, self.settings).where(clips.is_ok())
-        return valid.select("seq", "landed_at", "shard", "slug")
+    def _quotas(self, output: Output) -> Table:
+        return output.table(f"{self.name}_used", "slug string, used bigint")
 
-    def _within_quota(self, batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    def _admit(self, batch: DataFrame, output: Output) -> DataFrame:
         cap = self.settings.per_reciter_cap
-        used = accepted.groupBy("slug").agg(F.count("*").alias("used"))
+        valid = clips.valid_clips(batch, self.settings).select("seq", "landed_at", "shard", "slug")
         return (
-            selection.cap_per_slug(batch, selection.ARRIVAL_ORDER, cap)
-            .join(used, "slug", "left")
+            selection.cap_per_slug(valid, self.order, cap)
+            .join(self._quotas(output).upserted("slug"), "slug", "left")
             .withColumn("slug_rank", F.col("slug_rank") + F.coalesce("used", F.lit(0)))
             .where(F.col("slug_rank") <= cap)
         )
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        table = self._accepted(output)
-        table.append(self._within_quota(batch, table.read()))
+        admitted = checkpoint(self._admit(batch, output))
+        self._accepted(output).append(admitted)
+        used = admitted.groupBy("slug").agg(F.max("slug_rank").alias("used"))
+        self._quotas(output).upsert(used, "slug")
 
     def result(self) -> DataFrame:
         return self._accepted(self.output).read()
@@ -87,24 +82,27 @@ class QuotaStream(StreamJob):
 class TargetStream(QuotaStream):
     """A ``QuotaStream`` that takes only as many clips as the target still lacks.
 
-    Once it is met, ``catch_up`` stops the query, and any further batch is skipped unread.
+    It starts with a run little larger than the target, and reads no audio once that is met.
     """
 
     name = "target"
-    schema = "seq bigint, slug string, position bigint"
+    accepted_columns = "seq bigint, slug string, position bigint"
 
-    def process(self, batch: DataFrame, output: Output) -> None:
-        table = self._accepted(output)
-        accepted = table.read()
-        taken = accepted.count()
-        if taken < self.settings.target_clips:
-            room = self.settings.target_clips - taken
-            admitted = self._within_quota(batch, accepted)
-            numbered = number_rows(admitted, selection.ARRIVAL_ORDER, "position", limit=room)
-            table.append(numbered.withColumn("position", F.col("position") + taken))
+    def first_run_rows(self) -> int:
+        return 2 * self.settings.target_clips
+
+    def _n_taken(self, output: Output) -> int:
+        quotas = self._quotas(output)
+        return (quotas.exists() and quotas.upserted("slug").agg(F.sum("used")).first()[0]) or 0
+
+    def _admit(self, batch: DataFrame, output: Output) -> DataFrame:
+        taken = self._n_taken(output)
+        room = self.settings.target_clips - taken
+        numbered = number_rows(super()._admit(batch, output), self.order, "position", limit=room)
+        return numbered.withColumn("position", F.col("position") + taken)
 
     def is_finished(self) -> bool:
-        return super().result().count() >= self.settings.target_clips
+        return self._n_taken(self.output) >= self.settings.target_clips
 
     def result(self) -> DataFrame:
         accepted, settings = super().result(), self.settings
@@ -119,18 +117,15 @@ class BalancedSubsetStream(StreamJob):
     The subset itself is therefore all the state there is, however long the stream runs.
     """
 
-    name = "balanced_subset"
+    name, schema = "balanced_subset", CLIP_EXAMPLES
 
     def _subset(self, output: Output) -> Table:
         return output.table(self.name, "seq bigint, slug string, position bigint, reciter string")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = _checked(stream, self.settings).where(clips.is_ok())
-        return valid.select("seq", "slug", "reciter")
-
     def process(self, batch: DataFrame, output: Output) -> None:
         table = self._subset(output)
-        candidates = batch.unionByName(table.latest().drop("position"))
+        valid = clips.valid_clips(batch, self.settings).select("seq", "slug", "reciter")
+        candidates = valid.unionByName(table.latest().drop("position"))
         table.append(selection.balanced_subset(candidates, self.settings))
 
     def result(self) -> DataFrame:
@@ -138,44 +133,38 @@ class BalancedSubsetStream(StreamJob):
 
 
 class DailyCountStream(StreamJob):
-    """Counts clips by landing day, with no watermark, since shards can be months late.
+    """Counts clips by landing day, in source order and with no watermark, as shards can be late.
 
-    Spark's state holds the counts of each day and slug, so that reciters are counted exactly
-    without keeping a set per day. Days that a batch touches are summed up again and upserted.
+    Its state is the counts of each day and slug, so that reciters are counted exactly without
+    keeping a set per day. Days that a batch touches are summed up again and upserted.
     """
 
-    name = "daily_counts"
-    output_mode = "update"
+    name, schema, order = "daily_counts", CLIP_EXAMPLES, selection.SOURCE_ORDER
     counters = ("n_valid", "n_wrong_rate", "n_empty", "n_samples")
 
     def _days(self, output: Output) -> Table:
         counts = ", ".join(f"{name} bigint" for name in (*self.counters, "n_slugs"))
         return output.table(self.name, f"landed_day string, {counts}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        checked = _checked(stream, self.settings)
-        return checked.groupBy(utc_day(F.col("landed_at")).alias("landed_day"), "slug").agg(
-            F.count_if(clips.is_ok()).alias("n_valid"),
-            F.count_if(F.col("status") == clips.WRONG_RATE).alias("n_wrong_rate"),
-            F.count_if(F.col("status") == clips.EMPTY).alias("n_empty"),
-            F.sum(F.when(clips.is_ok(), F.col("n_samples")).otherwise(0)).alias("n_samples"),
-        )
-
     def process(self, batch: DataFrame, output: Output) -> None:
-        changed = checkpoint(batch)
-        by_slug = output.table("daily_slug_counts", changed.schema)
-        key = ["landed_day", "slug"]
-        unchanged = by_slug.upserted(*key, among=changed).join(changed, key, "left_anti")
-        days = (
-            unchanged.unionByName(changed)
-            .groupBy("landed_day")
-            .agg(
-                *[F.sum(name).alias(name) for name in self.counters],
-                F.count_if(F.col("n_valid") > 0).alias("n_slugs"),
+        checked = clips.checked_clips(clips.flatten_examples(batch), self.settings)
+        arrived = checkpoint(
+            checked.groupBy(utc_day(F.col("landed_at")).alias("landed_day"), "slug").agg(
+                F.count_if(clips.is_ok()).alias("n_valid"),
+                F.count_if(F.col("status") == clips.WRONG_RATE).alias("n_wrong_rate"),
+                F.count_if(F.col("status") == clips.EMPTY).alias("n_empty"),
+                F.sum(F.when(clips.is_ok(), F.col("n_samples")).otherwise(0)).alias("n_samples"),
             )
         )
+        by_slug, key = output.table("daily_slug_counts", arrived.schema), ["landed_day", "slug"]
+        sums = [F.sum(name).alias(name) for name in self.counters]
+        totals = by_slug.upserted(*key, among=arrived).unionByName(arrived).groupBy(key).agg(*sums)
+        n_slugs = F.count_if(F.col("n_valid") > 0).alias("n_slugs")
+        days = totals.groupBy("landed_day").agg(*sums, n_slugs)
         together(
-            output.spark, lambda: by_slug.append(changed), lambda: self._days(output).append(days)
+            output.spark,
+            lambda: by_slug.upsert(totals, *key),
+            lambda: self._days(output).upsert(days, "landed_day"),
         )
 
     def result(self) -> DataFrame:
@@ -187,12 +176,11 @@ def stream_ingest_clips(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int | None = None,
+    rows_per_run: int = ROWS_PER_RUN,
 ) -> DataFrame:
     """Ingest the clip table in order of arrival, storing and listing each clip exactly once."""
-    job = ClipIngestStream(Output.at(spark, output_dir), settings)
-    backfill(job, data_dir, waves)
-    return job.result()
+    job = ClipIngestStream(Output.at(spark, output_dir), settings, rows_per_run)
+    return job.catch_up(f"{data_dir}/clip_examples.parquet")
 
 
 def stream_cap_per_reciter(
@@ -200,12 +188,11 @@ def stream_cap_per_reciter(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int | None = None,
+    rows_per_run: int = ROWS_PER_RUN,
 ) -> DataFrame:
     """Hold each reciter to the cap across a whole stream; the earliest arrivals get the places."""
-    job = QuotaStream(Output.at(spark, output_dir), settings)
-    backfill(job, data_dir, waves)
-    return job.result()
+    job = QuotaStream(Output.at(spark, output_dir), settings, rows_per_run)
+    return job.catch_up(f"{data_dir}/clip_examples.parquet")
 
 
 def stream_take_target(
@@ -213,30 +200,28 @@ def stream_take_target(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    waves: int | None = None,
+    rows_per_run: int = ROWS_PER_RUN,
 ) -> DataFrame:
     """Take capped clips as they arrive, stop at the target and apply the guards."""
-    job = TargetStream(Output.at(spark, output_dir), settings)
-    backfill(job, data_dir, waves)
-    return job.result()
+    job = TargetStream(Output.at(spark, output_dir), settings, rows_per_run)
+    return job.catch_up(f"{data_dir}/clip_examples.parquet")
 
 
-def stream_balanced_subset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+def stream_ingest_counters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    rows_per_run: int = ROWS_PER_RUN,
 ) -> DataFrame:
-    """Keep the seeded balanced subset current, so that a late shard has as good a chance as any."""
-    job = BalancedSubsetStream(Output.at(spark, output_dir), settings)
-    job.catch_up(stream_table(spark, data_dir, "clip_examples"))
-    return job.result()
+    """Keep daily counts of valid and rejected clips and of reciters, however late a shard is."""
+    job = DailyCountStream(Output.at(spark, output_dir), settings, rows_per_run)
+    return job.catch_up(f"{data_dir}/clip_examples.parquet")
 
 
-def stream_ingest_counters(
+def stream_balanced_subset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep daily counts of valid and rejected clips and of reciters, however late a shard is.
-
-    The table is read as it is stored, so a batch can add to any earlier day.
-    """
-    job = DailyCountStream(Output.at(spark, output_dir), settings)
-    job.catch_up(stream_table(spark, data_dir, "clip_examples"))
-    return job.result()
+    """Keep the seeded balanced subset current, so that a late shard has as good a chance as any."""
+    job = BalancedSubsetStream(Output.at(spark, output_dir), settings)
+    return job.catch_up(f"{data_dir}/clip_examples.parquet")

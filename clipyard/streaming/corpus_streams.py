@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.operators import archives, audit, guards, trees
-from clipyard.operators.joins import lookup
+from clipyard.operators import archives, audio, audit, guards, trees
+from clipyard.operators.joins import lookup, prefilter
 from clipyard.operators.manifests import with_file_path
-from clipyard.runtime import checkpoint, together
-from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
+from clipyard.runtime import checkpoint, staged, together
+from clipyard.schemas import CORPORA, FILES, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
-from clipyard.sources.tables import read_table, stream_table
 from clipyard.streaming.job import StreamJob
 
+# Up to this many Parquet files are picked by name. Beyond that, all are scanned.
+_MOST_HOLDERS = 10_000
+
 
 class ArchiveManifestStream(StreamJob):
     """Rebuilds a root's manifest when a newer zip lands. An older one is not even opened."""
 
-    name = "archive_manifests"
+    name, schema = "archive_manifests", FILES
 
     def _status(self, output: Output) -> Table:
         archive = "root string, archive_path string, modified_at timestamp"
@@ -27,9 +29,6 @@ class ArchiveManifestStream(StreamJob):
     def _rows(self, output: Output) -> Table:
         return output.table("archive_clips", f"archive_path string, root string, {MANIFEST}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return archives.zips_of(stream).drop("size_bytes")
-
     def process(self, batch: DataFrame, output: Output) -> None:
         version = F.struct("modified_at", "archive_path")
         arrivals = checkpoint(archives.newest_zips(batch))
@@ -41,7 +40,7 @@ class ArchiveManifestStream(StreamJob):
         )
         members = archives.unpack(archives.archives_at(batch, newer))
         flagged = members.withColumn("damaged", archives.is_damaged())
-        classified = checkpoint(trees.classify_files(flagged, "archive_path", "damaged"))
+        classified = staged(trees.classify_probed(flagged.drop("modified_at", "sha1", "sha256")))
 
         counts = classified.groupBy("root").agg(
             F.bool_or("damaged").alias("damaged"),
@@ -54,7 +53,7 @@ class ArchiveManifestStream(StreamJob):
         rows = trees.chapter_manifest(classified, self.settings, "archive_path")
         # Rows come first: they count only once the status names their archive.
         self._rows(output).append(rows)
-        self._status(output).append(status)
+        self._status(output).upsert(status, "root")
 
     def result(self) -> DataFrame:
         return self._status(self.output).upserted("root").drop("modified_at")
@@ -69,7 +68,7 @@ class ArchiveManifestStream(StreamJob):
 class TreeManifestStream(StreamJob):
     """Probes and labels the files that appear in chapter trees. No guard applies to a stream."""
 
-    name = "tree_manifest"
+    name, schema = "tree_manifest", FILES
 
     def __init__(self, corpora: DataFrame, output: Output, settings: Settings = DEFAULTS):
         super().__init__(output, settings)
@@ -78,11 +77,8 @@ class TreeManifestStream(StreamJob):
     def _manifest(self, output: Output) -> Table:
         return output.table(self.name, f"root string, {MANIFEST}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return trees.audio_files(stream).select("root", "path", "content")
-
     def process(self, batch: DataFrame, output: Output) -> None:
-        classified = checkpoint(trees.classify_trees(batch, self._roots))
+        classified = checkpoint(trees.classify_trees(trees.audio_files(batch), self._roots))
         rows = trees.chapter_manifest(classified, self.settings)
         together(
             output.spark,
@@ -97,26 +93,42 @@ class TreeManifestStream(StreamJob):
 class AuditStream(StreamJob):
     """Audits manifest rows as they are published and keeps running verdict counts per root.
 
-    The store is decoded once, when the job is made. A batch then joins a few narrow facts per
-    file and reads no audio.
+    A file's header is read when a row first names it, and kept in the ``probed_files`` table. Files
+    that no row names are never probed, and a restart reads no audio again. ``files`` must come
+    straight from Parquet, so that only the Parquet files that hold new paths have to be read.
     """
 
-    name = "verdict_counts"
+    name, schema = "verdict_counts", MANIFEST_ROWS
 
     def __init__(self, files: DataFrame, output: Output, settings: Settings = DEFAULTS):
         super().__init__(output, settings)
-        self._facts = checkpoint(audit.inspect_files(files.withColumnRenamed("path", "file_path")))
+        self._files = files.select("path", "content", F.col("_metadata.file_path").alias("holder"))
 
     def _counts(self, output: Output) -> Table:
         schema = "root string, verdict string, n_rows bigint, first_row_id bigint"
         return output.table(self.name, schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_file_path(stream, self.settings)
+    def _probe(self, unseen: DataFrame) -> DataFrame:
+        located = checkpoint(self._files.drop("content").join(unseen, "path", "left_semi"))
+        holders = located.select("holder").distinct().take(_MOST_HOLDERS + 1)
+        files = self._files
+        if len(holders) <= _MOST_HOLDERS:
+            files = files.where(F.col("holder").isin([row.holder for row in holders]))
+        probed = audio.probe(prefilter(files.drop("holder"), located, "path"))
+        return probed.join(located, "path", "left_semi").select(
+            F.col("path").alias("file_path"), F.col("sample_rate").alias("file_rate"), "frames"
+        )
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        audited = audit.with_verdicts(batch, self._facts)
-        verdicts = checkpoint(audited.select("row_id", "root", *MANIFEST_COLUMNS, "verdict"))
+        rows = checkpoint(with_file_path(batch, self.settings))
+        probed = output.table("probed_files", "file_path string, file_rate bigint, frames bigint")
+        known = probed.upserted("file_path", among=rows)
+        unseen = rows.select("file_path").distinct().join(known, "file_path", "left_anti")
+        learnt = checkpoint(self._probe(unseen.toDF("path")))
+
+        facts = known.unionByName(learnt).withColumn("found", F.lit(True))
+        matched = lookup(rows, facts, ["file_path"], spread_by="row_id")
+        verdicts = checkpoint(matched.select(*batch.columns, audit.verdict().alias("verdict")))
         table, key = self._counts(output), ["root", "verdict"]
         new_rows = verdicts.select(*key, F.lit(1), "row_id")
         counts = (
@@ -127,7 +139,8 @@ class AuditStream(StreamJob):
         )
         together(
             output.spark,
-            lambda: table.append(counts),
+            lambda: table.upsert(counts, *key),
+            lambda: probed.upsert(learnt, "file_path"),
             lambda: output.quarantine("manifest_rows", verdicts.where(audit.is_failure())),
         )
 
@@ -140,25 +153,22 @@ def stream_archive_manifests(
 ) -> DataFrame:
     """Keep each root's manifest built from its newest zip, in whatever order the zips land."""
     job = ArchiveManifestStream(Output.at(spark, output_dir), settings)
-    job.catch_up(stream_table(spark, data_dir, "landed_archives"))
-    return job.result()
+    return job.catch_up(f"{data_dir}/landed_archives.parquet")
 
 
 def stream_tree_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append a manifest row for each clip that appears in a chapter tree; quarantine bad audio."""
-    corpora = read_table(spark, data_dir, "corpora")
+    corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     job = TreeManifestStream(corpora, Output.at(spark, output_dir), settings)
-    job.catch_up(stream_table(spark, data_dir, "stored_files"))
-    return job.result()
+    return job.catch_up(f"{data_dir}/stored_files.parquet")
 
 
 def stream_verify_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Audit manifest rows as they arrive, quarantine the failures and count verdicts per root."""
-    files = read_table(spark, data_dir, "stored_files")
+    files = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     job = AuditStream(files, Output.at(spark, output_dir), settings)
-    job.catch_up(stream_table(spark, data_dir, "manifest_rows"))
-    return job.result()
+    return job.catch_up(f"{data_dir}/manifest_rows.parquet")

@@ -1,71 +1,147 @@
-"""What all streaming jobs share: exactly-once output to the tables of an output folder."""
+"""What all streaming jobs share: following a growing table, with exactly-once output."""
 
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clipyard import folders
+from clipyard.operators.ranking import number_rows
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 
-_POLL_SECONDS = 2
+ROWS_PER_RUN = 1_000_000
+_FILES_PER_BATCH = 10_000
+# Spark ignores files over a week older than the newest it has seen, but shards land months late.
+_ANY_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are written to the tables of an output folder.
+    """A stream of Parquet files whose micro-batches are written to the tables of an output folder.
+
+    The stream tracks which files are new, and each batch then reads those by name. So every step
+    prunes columns and shards for itself, and no row comes twice, as it does from a Spark 4.1 file
+    stream when a name such as ``train[0].parquet`` looks like a pattern.
+
+    A job with an ``order`` gets each batch in runs of rows that follow that order. The age of files
+    says nothing about a table that was copied, so all files that are waiting form one batch.
 
     Spark runs a batch again if it was stopped in the middle. ``process`` therefore gets a view of
-    the output in which that batch's own writes are hidden and are not made a second time. The
-    checkpoint lies in the same folder, so a new job on that folder carries on where the last one
-    stopped.
+    the output in which its own writes are hidden and are not made a second time. The checkpoint
+    lies in the same folder, so a new job on that folder carries on where the last one stopped.
     """
 
     name: str
-    output_mode = "append"
+    schema: str
+    order: tuple[str, ...] = ()
 
-    def __init__(self, output: Output, settings: Settings = DEFAULTS):
+    def __init__(
+        self, output: Output, settings: Settings = DEFAULTS, rows_per_run: int = ROWS_PER_RUN
+    ):
         self.output = output
         self.settings = settings
-
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan. Columns that it drops are never read."""
+        self.rows_per_run = rows_per_run
 
     @abstractmethod
     def process(self, batch: DataFrame, output: Output) -> None:
-        """Write what follows from one micro-batch of prepared rows."""
+        """Write what follows from some new rows of the table."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer for all batches so far."""
 
     def is_finished(self) -> bool:
-        """Whether no further input could change the result."""
+        """Whether no further input could change the result. It is then skipped unread."""
         return False
 
-    def start(self, stream: DataFrame, feed: str = "live", **trigger) -> StreamingQuery:
-        """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given.
-
-        A job may be fed by several streams one after another. Each ``feed`` has its own checkpoint.
-        """
-        query_name = f"{self.name}-{feed}"
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, self.output.for_batch(f"{query_name}-{batch_id}"))
+    def first_run_rows(self) -> int:
+        """Runs start at this size, and double until they reach ``rows_per_run``."""
+        return self.rows_per_run
+
+    def start(self, path: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
+        """Follow the table at ``path``, with the arguments of ``DataStreamWriter.trigger``."""
+        spark = self.output.spark
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
+        if files_per_batch or not self.order:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
+        if folders.is_file(spark, path):
+            # A stream needs a folder or a pattern, so a single file is named by a pattern.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+
+        def write_batch(arrivals: DataFrame, batch_id: int) -> None:
+            # The stream has these names in memory already; there is one for each file.
+            files = [] if self.is_finished() else arrivals.distinct().collect()
+            batch = f"{self.name}-{batch_id}"
+            if files and self.order:
+                self._process_in_order(self._read(files), batch)
+            elif files:
+                self.process(self._read(files), self.output.for_batch(batch))
 
         writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output.folder}/checkpoints/{query_name}")
-            .foreachBatch(write_batch)
+            reader.parquet(path)
+            .select("_metadata.file_path")
+            .writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", f"{self.output.folder}/checkpoints/{self.name}")
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame, feed: str = "live") -> None:
-        """Process what the stream holds now, or as much of it as finishes the job, and stop."""
-        query = self.start(stream, feed, availableNow=True)
+    def catch_up(self, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process what the table at ``path`` holds now, stop, and return the ``result``."""
+        query = self.start(path, files_per_batch, availableNow=True)
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and not self.is_finished():
-                continue
+            query.awaitTermination()
         finally:
             query.stop()
+        return self.result()
+
+    def _read(self, files: list[Row]) -> DataFrame:
+        names = [folders.literal(unquote(row.file_path)) for row in files]
+        return self.output.spark.read.schema(self.schema).parquet(*names)
+
+    def _plan_runs(self, rows: DataFrame, progress: Output) -> DataFrame:
+        """By ``run`` and file, the ``first`` and ``last`` place in the order that it covers.
+
+        Only the order's columns are read. The plan is stored, as a restart must cut the same runs.
+        """
+        keys, place = rows.select("_metadata.file_path", *self.order), F.struct(*self.order)
+        ends = F.min(place).alias("first"), F.max(place).alias("last")
+        plan = keys.groupBy(F.lit(1).cast("long").alias("run"), "file_path").agg(*ends)
+        stored = progress.table("runs", plan.schema)
+        if not stored.exists():
+            first_rows = min(max(self.first_run_rows(), 1), self.rows_per_run)
+            if keys.count() > first_rows:
+                before = F.col("position") - 1
+                doublings = F.length(F.bin(F.floor(before / first_rows) + 1))
+                run = (doublings + F.floor(before / self.rows_per_run)).alias("run")
+                numbered = number_rows(keys, self.order, "position")
+                plan = numbered.groupBy(run, "file_path").agg(*ends)
+            stored.append(plan)
+        return stored.latest()
+
+    def _process_in_order(self, rows: DataFrame, batch: str) -> None:
+        spark = self.output.spark
+        progress = Output(spark, f"{self.output.folder}/checkpoints/{batch}")
+        plan = self._plan_runs(rows, progress)
+        ends = plan.groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        # Arrow keeps the time zone, without which an hour of every year would be ambiguous.
+        for run in ends.toArrow().sort_by("run").to_pylist():
+            done = f"{progress.folder}/_DONE-{run['run']}"
+            if folders.exists(spark, done):
+                continue
+            if self.is_finished():
+                break
+            first, last = (
+                F.struct(*[F.lit(value).alias(name) for name, value in run[end].items()])
+                for end in ("first", "last")
+            )
+            leading = self.order[0]
+            # The first condition adds nothing, but Parquet can skip row groups by it.
+            in_run = F.col(leading).between(first[leading], last[leading])
+            in_run &= F.struct(*self.order).between(first, last)
+            files = plan.where(F.col("run") == run["run"]).select("file_path").collect()
+            output = self.output.for_batch(f"{batch}-{run['run']}")
+            self.process(self._read(files).where(in_run), output)
+            folders.touch(spark, done)

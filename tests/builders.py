@@ -68,27 +68,10 @@ def bits_of(value: int, width: int) -> str:
     return format(value & (1 << width) - 1, f"0{width}b") if width else ""
 
 
-def flac(subframes: str, size: int, channels: int = 1, stereo: int | None = None) -> bytes:
-    """A 16-bit, 8 kHz FLAC of one block, whose subframes are given as binary digits."""
-
-    def packed(digits: str) -> bytes:
-        return int(digits + "0" * (-len(digits) % 8), 2).to_bytes((len(digits) + 7) // 8)
-
-    def with_crc(data: bytes, width: int, polynomial: int) -> bytes:
-        rest = int.from_bytes(data) << width
-        while rest >> width:
-            rest ^= polynomial << rest.bit_length() - width - 1
-        return data + rest.to_bytes(width // 8)
-
-    stream = bits_of(8000, 20) + bits_of(channels - 1, 3) + bits_of(15, 5) + bits_of(size, 36)
-    info = b"fLaC\x80\0\0\x22" + bytes(10) + packed(stream) + bytes(16)
-    layout = (stereo or channels - 1) << 4
-    header = with_crc(bytes([0xFF, 0xF8, 0x70, layout, 0]) + (size - 1).to_bytes(2), 8, 0x107)
-    return info + with_crc(header + packed(subframes), 16, 0x18005)
-
-
-def verbatim(samples: list[int], depth: int = 16) -> str:
-    return "00000010" + "".join(bits_of(sample, depth) for sample in samples)
+def flac(frames: int) -> bytes:
+    """The header of a mono 16-bit FLAC at 8 kHz, followed by made-up bytes."""
+    stream = bits_of(8000, 20) + bits_of(0, 3) + bits_of(15, 5) + bits_of(frames, 36)
+    return b"fLaC\x80\0\0\x22" + bytes(10) + int(stream, 2).to_bytes(8) + bytes(16) + b"made up"
 
 
 def zipped(entries, method: int = zipfile.ZIP_DEFLATED) -> bytes:

@@ -137,6 +137,17 @@ def ingest_all_clips(tables, settings):
     return _marking_stored(valid_clips(tables, settings))
 
 
+def ingest_shards(tables, settings):
+    position, paths = 0, set()
+    for shard, own in sorted(grouped(_split(tables, settings), lambda clip: clip.shard).items()):
+        for row_no, clip in enumerate(own, 1):
+            if clip.status == "ok":
+                position += 1
+                labels = clip.slug, clip.surah, clip.ayah, clip.path
+                yield shard, row_no, position, *labels, clip.path not in paths
+                paths.add(clip.path)
+
+
 def resume_clip_ingest(tables, settings):
     stored = {file["path"]: file["content"] for file in tables["stored_files"]}
     for path, takes in _by_path(valid_clips(tables, settings)):

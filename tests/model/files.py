@@ -11,8 +11,10 @@ from tests.model.basics import (
     mono_samples,
     named_like_audio,
     portable,
+    resolve,
     runs_of,
     sha1,
+    shuffle_key,
     slug,
     unzip,
 )
@@ -91,6 +93,44 @@ def ingest_archives(tables, settings):
     return _with_outcomes(_clips(files), settings)
 
 
+def _drawn(records: list, settings) -> list[tuple]:
+    """The record numbers and records that an audit draws."""
+    in_order = sorted(enumerate(records, 1), key=lambda pair: shuffle_key(settings.seed, pair[0]))
+    return in_order[: settings.audit_size]
+
+
+def audit_archive_ingest(tables, settings):
+    for root, zips in zips_by_root(tables).items():
+        clips = sorted(_clips(_files_in(zips[-1])), key=lambda clip: clip.path.split("/"))
+        drawn = _drawn(clips, settings) if _guard(clips, settings)[2] == "ok" else []
+        outcome = "ok" if all(clip.duration_s for _, clip in drawn) else "audit_failed"
+        for draw, (number, clip) in enumerate(drawn, 1):
+            yield root, draw, number, clip.path, "ok" if clip.duration_s else "empty", outcome
+
+
+def adopt_folders(tables, settings):
+    stored = {file["path"]: audio_of(file["content"]) for file in tables["stored_files"]}
+    listed = grouped(sorted(tables["manifest_rows"], key=lambda row: row["row_id"]), "root")
+    in_order = sorted(stored_chapter_clips(tables), key=lambda clip: clip.path.split("/"))
+    clips = grouped(in_order, lambda clip: clip.root)
+    needed = {"verse": settings.target_clips, "chapter": settings.complete_chapter_rows}
+
+    def fails(record: dict) -> bool:
+        audio = stored.get(resolve(record["path"]))
+        return not (audio and audio.frames and audio.rate == record["sample_rate"])
+
+    for corpus in tables["corpora"]:
+        root = corpus["root"]
+        if len(listed[root]) >= needed[corpus["kind"]]:
+            action, records = "audit_only", listed[root]
+        elif _guard(clips[root], settings)[2] == "ok":
+            action, records = "rebuilt", [clip._asdict() for clip in clips[root]]
+        else:
+            yield root, "unfinished", len(listed[root]), None
+            continue
+        yield root, action, len(records), sum(fails(row) for _, row in _drawn(records, settings))
+
+
 def resume_archive_ingest(tables, settings):
     zips, unpacked = zips_by_root(tables), unpacked_roots(tables)
     listed = grouped(tables["manifest_rows"], "root")

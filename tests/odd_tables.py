@@ -36,7 +36,7 @@ TREE = {
     "A/001.mp3": make.ID3_TAG + make.MPEG1_BLOCK + make.MPEG1_PADDED_BLOCK + b"TAG",
     "A B/track_12_v3.OGG": make.ogg(),
     "A/٠٣٦.m4a": make.m4a(),
-    "A/001005.flac": make.flac(make.verbatim([1, -2, 3]), 3),
+    "A/001005.flac": make.flac(3),
     "A/0000000000000000000000051.wav": wav(bytes(range(12)), 44100, channels=2, bits=24),
     "A/9999999999999999999999999.wav": wav(bytes(range(9)), bits=8)[:-3],
     "deep/er/a/My Intro.final.wav": make.MPEG2_BLOCK,

@@ -24,6 +24,7 @@ LARGE_TABLE_PLANS = {
     runtime.BROADCAST_BYTES: 0,
     runtime.HOT_KEY_ROWS: 3,
     runtime.SALTED_TOP_ROWS: 0,
+    runtime.TOP_ROWS: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -34,13 +35,16 @@ def load_tables(folder) -> dict[str, list[dict]]:
 
 
 def add_rows(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to an input table. It appears whole, as a running stream needs."""
+    """Add one more file to an input table. It appears whole, as a running stream needs.
+
+    Its name looks like a glob pattern and needs escapes in a URL, which no job may mind.
+    """
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
     number = len(list(table.iterdir()))
     pq.write_table(pa.Table.from_pylist(rows, schema), table / "_unfinished")
-    (table / "_unfinished").rename(table / f"part-{number}.parquet")
+    (table / "_unfinished").rename(table / f"part [{number}] 5%.parquet")
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) -> str:

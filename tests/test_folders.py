@@ -4,20 +4,26 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clipyard import Settings, cli
 from clipyard.operators.audit import AuditError
 from clipyard.operators.guards import GuardError
-from clipyard.plans.folder_ingest import ingest_folder, list_audio_folder, verify_manifest
+from clipyard.plans.folder_ingest import (
+    adopt_folders,
+    ingest_folder,
+    ingest_folders,
+    list_audio_folder,
+    verify_manifest,
+)
 from clipyard.runtime import estimated_bytes
 from clipyard.sinks.manifests import single_root
 from clipyard.sources import zip_files
-from clipyard.sources.mount import LOCAL, Mount
-from clipyard.sources.tree import scan_trees
+from clipyard.sources.files import LOCAL, FolderStore, Mount
 from tests import builders as make
 from tests.model import files as model
 from tests.odd_tables import TREE
-from tests.support import assert_same_rows, snapshot, write_tables
+from tests.support import ANYTHING, assert_same_rows, snapshot, table, write_tables
 
 HEADER = "clip_id,path,reciter,surah,ayah,duration_s,sample_rate"
 
@@ -51,7 +57,7 @@ def test_a_folder_is_listed_like_a_table_of_the_same_files(spark, tmp_path):
 
 def test_a_listing_is_not_estimated_as_small_as_its_root(spark, tmp_path):
     root = single_root(spark, write_tree(tmp_path, make.tree(100)))
-    assert estimated_bytes(scan_trees(root, LOCAL)) > 100 * estimated_bytes(root)
+    assert estimated_bytes(FolderStore(LOCAL).scan(root)) > 100 * estimated_bytes(root)
 
 
 @pytest.mark.parametrize("name", ["missing", "001.wav"])
@@ -83,7 +89,7 @@ def test_finishing_adds_what_a_half_unpacked_tree_lacks(spark, tmp_path, setting
     present = {"Reader 0/001.wav": make.wav(), "ATTRIBUTION.md": b"made up"}
     write_tree(tmp_path / "corpus", {**present, "../given.zip": make.zipped(make.tree(2))})
     assert ingest(spark, settings, "given.zip", finish=True).count() == 4
-    assert contents_of(tmp_path / "corpus") == make.tree(2) | present
+    assert contents_of(tmp_path / "corpus") == make.tree(2) | present | {"manifest.csv": ANYTHING}
     assert spark.read.parquet(str(tmp_path / "out/provenance")).isEmpty()
 
 
@@ -104,19 +110,91 @@ def test_a_bad_archive_is_refused(spark, tmp_path, settings, archive, error, com
     assert len(snapshot(tmp_path, "*.wav")) == n_files
 
 
+def test_a_bad_root_is_reported_and_never_stops_the_others(spark, output, tmp_path, settings):
+    long_name = "L" * 300 + "/001.wav"
+    entries = {
+        "good": {**make.tree(2), long_name: make.wav(), "B/2.ogg": make.ogg()},
+        "clash": {**make.tree(2), "A": b"made up", "A/1.wav": make.wav()},
+        "occupied": make.tree(2),
+        "locked": make.tree(2),
+    }
+    write_tree(tmp_path, {f"{name}/_zip/a.zip": make.zipped(own) for name, own in entries.items()})
+    write_tree(tmp_path, {"occupied/Reader 0": b"made up", "locked/manifest.csv/note": b"made up"})
+    roots = [(f"{tmp_path}/{name}", None) for name in entries]
+    requests = spark.createDataFrame(roots, "root string, archive_path string")
+
+    def report() -> dict[str, tuple]:
+        rows = ingest_folders(requests, output, replace(settings, complete_chapter_rows=6))
+        return {Path(row.root).name: row[1:] for row in rows.collect()}
+
+    assert report() == {
+        "good": ("extract", 6, 4, "ok", 5, 1, 0),
+        "clash": ("extract", 0, 0, "bad_archive", None, None, None),
+        "occupied": ("extract", 0, 0, "bad_archive", None, None, None),
+        "locked": ("extract", 4, 2, "unwritable", None, None, None),
+    }
+    assert_same_rows(table(output, "quarantine/archives").select("reason"), [("name_clash",)] * 2)
+    assert list(contents_of(tmp_path / "clash")) == ["_zip/a.zip"]
+    path, stored_at = (tmp_path / "good/relocated_files.csv").read_text().split()[1].split(",")
+    assert path == f"good/{long_name}" and (tmp_path / stored_at).read_bytes() == make.wav()
+
+    for file in (tmp_path / "good").rglob("*.wav"):
+        file.write_text("deliberately broken for the test")
+    assert report()["good"] == ("audit_only", 6, 4, "audit_failed", 0, 1, 5)
+
+
+def test_folders_from_elsewhere_are_adopted_and_nothing_of_theirs_is_lost(
+    spark, output, tmp_path, settings
+):
+    listed = "sample_rate,path\n8000,kept/Reader 0/001.wav\n16000,kept/Reader 1/001.wav\n"
+    trees = {
+        "kept": {**make.tree(2), "manifest.csv": (listed + "too,many,fields").encode()},
+        "short": {**make.tree(3), "manifest.csv": listed.encode()},
+        "credited": {**make.tree(2), "ATTRIBUTION.md": b"made up"},
+        "few": {**make.tree(1), "manifest.csv": listed.encode()},
+        "verses": make.tree(2),
+        "absent": {},
+    }
+    kinds = [
+        (write_tree(tmp_path / "in" / name, own), "verse" if name == "verses" else "chapter")
+        for name, own in trees.items()
+    ]
+    corpora, before = spark.createDataFrame(kinds, "root string, kind string"), snapshot(tmp_path)
+    settings = replace(settings, base_dir=f"{tmp_path}/in", complete_chapter_rows=3)
+    report = adopt_folders(corpora, output, settings).collect()
+    assert {Path(row.root).name: row[1:] for row in report} == {
+        "kept": ("audit_only", 3, 2),
+        "short": ("rebuilt", 6, 0),
+        "credited": ("rebuilt", 4, 0),
+        "few": ("unfinished", 2, None),
+        "verses": ("unfinished", 0, None),
+        "absent": ("unfinished", 0, None),
+    }
+    changed = before.items() - snapshot(tmp_path).items()
+    assert [name for name, _ in changed] == ["in/short/manifest.csv"]
+    assert list(contents_of(tmp_path, "*.old").values()) == [listed.encode()]
+    header, *records = (tmp_path / "in/short/manifest.csv").read_text().splitlines()
+    assert header == HEADER
+    assert [record.split(",")[1] for record in records] == [f"short/{n}" for n in make.tree(3)]
+    assert_same_rows(table(output, "provenance").select("root"), [(f"{tmp_path}/in/short",)])
+
+
 def slices_of(spark, folder: Path):
-    requests = [("/r", str(path)) for path in [*folder.iterdir(), folder / "missing.zip"]]
+    requests = [(f"{folder}/r", str(path)) for path in [*folder.iterdir(), folder / "missing.zip"]]
     archives = spark.createDataFrame(requests, "root string, archive_path string")
     return zip_files.check_slices(archives, LOCAL, slice_bytes=60)
 
 
-def test_one_zip_file_is_read_in_slices(spark, tmp_path):
+def test_one_zip_file_is_unpacked_in_slices_and_no_audio_reaches_spark(spark, tmp_path):
     entries = [("Reader 0/001.wav", b"replaced by a later slice" * 3), *make.tree(6).items()]
     write_tree(tmp_path, {"a.zip": make.zipped(entries)})
     slices = slices_of(spark, tmp_path)
     assert slices.count() > 4
-    expected = [(f"/r/{name}", content) for name, content in make.tree(6).items()]
-    assert_same_rows(zip_files.read_slices(slices, LOCAL).select("path", "content"), expected)
+    extracted = zip_files.extract_slices(slices, LOCAL)
+    assert "binary" not in dict(extracted.dtypes).values()
+    expected = [(f"{tmp_path}/r/{name}", int(name[-5])) for name in make.tree(6)]
+    assert_same_rows(extracted.select("path", "frames"), expected)
+    assert contents_of(tmp_path / "r") == make.tree(6)
 
 
 def test_no_damage_to_a_zip_file_fails_a_task(spark, tmp_path):
@@ -125,28 +203,31 @@ def test_no_damage_to_a_zip_file_fails_a_task(spark, tmp_path):
     flipped = [sound[:n] + bytes([sound[n] ^ 0xFF]) + sound[n + 1 :] for n in range(len(sound))]
     variants = flipped + [sound[:n] for n in range(len(sound))]
     write_tree(tmp_path, {f"{n}.zip": content for n, content in enumerate(variants)})
-    still_sound = slices_of(spark, tmp_path).where("is_sound").count()
+    still_sound = slices_of(spark, tmp_path).where(F.col("fault").isNull()).count()
     assert still_sound == sum(model.unzip(content) is not None for content in variants)
 
 
 def test_a_mount_keeps_every_path_inside_its_folder_and_never_overwrites(tmp_path):
-    mount, too_long = Mount(f"file:{tmp_path}", "/srv/lab"), "/srv/lab/" + "x" * 300
-    assert mount.write_new("/srv/lab/a/1.wav", b"1") and mount.write_new("/srv/lab2/2.wav", b"2")
-    assert not mount.write_new("/srv/lab/a/1.wav", b"other")
+    mount = Mount(f"file:{tmp_path}", "/srv/lab")
+    assert mount.write_new("/srv/lab/a/1.wav", [b"1"])
+    assert mount.write_new("/srv/lab2/2.wav", [b"2"])
+    assert not mount.write_new("/srv/lab/a/1.wav", [b"other"])
     assert contents_of(tmp_path) == {"a/1.wav": b"1", "srv/lab2/2.wav": b"2"}
-    assert mount.write_new(too_long, b"3") and mount.open(too_long).read() == b"3"
+    assert not mount.is_file("/srv/lab/" + "x" * 300)
     assert not mount.is_file("/srv/lab/a/1.wav/below") and not mount.is_file("/srv/lab/a\0")
 
 
 def test_a_manifest_file_from_elsewhere_is_audited(spark, tmp_path, settings):
-    write_tree(tmp_path, {**make.tree(6), "bad.wav": b"made-up text"})
+    write_tree(tmp_path, {**make.tree(6), "bad.wav": b"made-up text", "a.ogg": make.ogg()})
 
-    def verify(*records: str) -> int:
-        (tmp_path / "manifest.csv").write_text("\r\n".join([HEADER, *records, ""]))
+    def verify(*records: str) -> tuple[int, int]:
+        reversed_columns = [",".join(line.split(",")[::-1]) for line in [HEADER, *records, ""]]
+        (tmp_path / "manifest.csv").write_text("\r\n".join(reversed_columns))
         return verify_manifest(spark, str(tmp_path / "manifest.csv"), settings)
 
     records = [f"id,{name},Reader,1,,0.5,16000" for name in make.tree(6)]
-    assert verify(*records) == 10
+    assert verify(*records) == (10, 0)
+    assert verify(*records[:2], "id,a.ogg,,,,0.5,22050") == (2, 1)
     failures = {
         "manifest is empty": [],
         "undecodable": [*records[:2], f"id,{tmp_path}/bad.wav,,,,0.5,16000"],
@@ -161,9 +242,10 @@ def test_the_command_line_builds_a_corpus_that_it_can_then_verify(spark, tmp_pat
     data_dir = write_tables(tmp_path / "in", {"clip_examples": make.taking_turns(8, 2)})
     folders = ["--data-dir", data_dir, "--output-dir", str(tmp_path / "out")]
     assert cli.main(["verses", *folders, "--target-clips", "12", "--no-shuffle"]) == 0
-    (manifest,) = tmp_path.glob("out/manifests/commit=*/corpus=verses-*")
-    assert cli.main(["verify", str(manifest), "--base-dir", str(tmp_path / "out")]) == 0
-    assert "10 clips passed" in capsys.readouterr().out
+    printed = capsys.readouterr().out.strip().removeprefix("12 clips listed in ")
+    for manifest in [printed, *tmp_path.glob("out/manifests/commit=*/corpus=verses-*")]:
+        assert cli.main(["verify", str(manifest), "--base-dir", str(tmp_path / "out")]) == 0
+        assert "10 clips passed decoding" in capsys.readouterr().out
 
     assert cli.main(["run", "cap_per_reciter", *folders, "--per-reciter-cap", "1"]) == 0
     assert spark.read.parquet(str(tmp_path / "out/results/cap_per_reciter")).count() == 8

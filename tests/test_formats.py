@@ -1,27 +1,23 @@
 """The byte-level helpers, on made-up files whose facts are known by construction."""
 
-import hashlib
 import io
 import struct
-import sys
 import wave
-from importlib.machinery import ModuleSpec
-from types import SimpleNamespace
+import zipfile
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clipyard.formats import flac, wav, zips
-from clipyard.formats.decoding import Decoder
-from clipyard.formats.headers import read_header
+from clipyard.formats import headers, wav, zips
+from clipyard.formats.headers import FileBytes, read_header
 from tests import builders as make
-from tests.builders import bits_of, chunk, track
+from tests.builders import chunk, track
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
-FLAC = make.flac(make.verbatim([1, -2, 3]), 3)
+FLAC = make.flac(3)
 READABLE = {
     make.wav(): ("wav", 16000, 1, 8),
     make.wav(b""): ("wav", 16000, 1, 0),
@@ -65,20 +61,8 @@ def header_of(content: bytes):
     return read_header(content, len(content))
 
 
-def decode_without_libraries(content: bytes) -> tuple:
-    decoder = Decoder()
-    decoder._installed = {"soundfile": False, "av": False}
-    return decoder.mono(content, header_of(content))
-
-
 def decoded(content: bytes) -> list[float]:
-    status, samples = decode_without_libraries(content)
-    assert status == "decoded"
-    return samples.tolist()
-
-
-def flac_samples(content: bytes) -> list:
-    return (flac.decode(content, header_of(content)) * 32768).T.tolist()
+    return [sample for piece in wav.decode(content) for sample in piece.tolist()]
 
 
 def test_readable_files():
@@ -96,8 +80,22 @@ def test_no_corruption_makes_probing_or_decoding_raise(content, data):
     for _ in range(data.draw(st.integers(0, 4))):
         damaged[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
     damaged = bytes(damaged[: data.draw(st.none() | st.integers(0, len(content)))])
-    if header_of(damaged):
-        decode_without_libraries(damaged)
+    header = header_of(damaged)
+    assert header_of(FileBytes(io.BytesIO(damaged), len(damaged))) == header
+    if header and header.format == "wav":
+        assert len(decoded(damaged)) == header.frames
+
+
+@pytest.mark.parametrize("page_bytes", [1, 7, 50])
+def test_an_open_file_is_probed_and_decoded_like_its_bytes(monkeypatch, page_bytes):
+    monkeypatch.setattr(headers, "_PAGE_BYTES", page_bytes)
+    monkeypatch.setattr(wav, "_SAMPLES_AT_ONCE", 4)
+    for content, header in READABLE.items():
+        assert header_of(FileBytes(io.BytesIO(content), len(content))) == header
+    long = make.wav(np.arange(1_000, dtype="<i2").tobytes())
+    file = io.BytesIO(long)
+    assert header_of(FileBytes(file, len(long))).frames == 1_000 and file.tell() < 100
+    assert decoded(FileBytes(file, len(long))) == [n / 32768 for n in range(1_000)]
 
 
 def test_every_wav_encoding_is_scaled_to_one():
@@ -116,72 +114,28 @@ def test_encoding_loses_at_most_half_a_step(samples):
     assert decoded(content) == pytest.approx(samples, rel=0, abs=1 / 65536)
 
 
-# The first and third example files of RFC 9639, which carry the MD5 of their own samples.
-RFC_EXAMPLES = {
-    "<i2": "664c6143 80000022 10001000 00000f00 000f0ac4 42f00000 00013e84 b41807dc 69030758"
-    "6a3dad1a 2e0ffff8 69180000 bf0358fd 03128baa 9a",
-    "<i1": "664c6143 80000022 10001000 00001f00 001f07d0 00700000 0018f8f9 e396f5cb cfc6dc80"
-    "7f997790 6b32fff8 68020017 e944004f 6f313d10 47d227cb 6d090831 452bdc28 22228057 a3",
-}
-
-
-@pytest.mark.parametrize("sample_type", RFC_EXAMPLES)
-def test_published_flac_examples_decode_to_their_checksum(sample_type):
-    content = bytes.fromhex(RFC_EXAMPLES[sample_type])
-    samples = flac.decode(content, header_of(content)) * -float(np.iinfo(sample_type).min)
-    assert hashlib.md5(samples.astype(sample_type).tobytes()).digest() == content[26:42]
-
-
-def rice(values, low_bits: int) -> str:
-    folded = [2 * value if value >= 0 else -2 * value - 1 for value in values]
-    codes = ["0" * (value >> low_bits) + "1" + bits_of(value, low_bits) for value in folded]
-    return bits_of(low_bits, 4) + "".join(codes)
-
-
-@repeatable
-@given(st.lists(st.integers(-2000, 2000), min_size=10, max_size=10), st.integers(0, 4))
-def test_flac_fixed_prediction_with_coded_and_escaped_residuals(samples, order):
-    residuals = np.diff(np.array(samples), order).tolist()
-    warm_up = bits_of(8 + order, 7) + "0" + "".join(bits_of(s, 16) for s in samples[:order])
-    escaped = "1111" + bits_of(18, 5) + "".join(bits_of(r, 18) for r in residuals[-5:])
-    content = make.flac(warm_up + "000001" + rice(residuals[:-5], 9) + escaped, 10)
-    assert flac_samples(content) == [samples]
-
-
-def test_flac_stereo_modes_and_constants():
-    left, right = [5, -32768, 32767], [-2, 32767, 4]
-    side = make.verbatim([a - b for a, b in zip(left, right)], 17)
-    mid = make.verbatim([(a + b) // 2 for a, b in zip(left, right)])
-    modes = {8: make.verbatim(left) + side, 9: side + make.verbatim(right), 10: mid + side}
-    for mode, subframes in modes.items():
-        assert flac_samples(make.flac(subframes, 3, 2, mode)) == [left, right]
-    assert flac_samples(make.flac("0" * 8 + bits_of(-7, 16), 4)) == [[-7] * 4]
-
-
-def test_a_sound_header_does_not_hide_a_broken_stream_or_a_missing_decoder():
-    assert decode_without_libraries(FLAC[:-1]) == ("corrupt", None)
-    assert decode_without_libraries(FLAC[:-4] + b"\x55" + FLAC[-3:]) == ("corrupt", None)
-    assert decode_without_libraries(make.ogg()) == ("no_decoder", None)
-
-
-def test_an_installed_library_is_used_for_lossy_formats(monkeypatch):
-    stand_in = SimpleNamespace(
-        __spec__=ModuleSpec("soundfile", None),
-        read=lambda file, **options: (np.array([[0.5, 0.25]], np.float32), 22050),
-    )
-    monkeypatch.setitem(sys.modules, "soundfile", stand_in)
-    status, samples = Decoder().mono(make.ogg(), header_of(make.ogg()))
-    assert (status, samples.tolist()) == ("decoded", [0.375])
-
-
 @pytest.mark.parametrize("buffer_bytes", [0, 1 << 20])
 def test_unpacking_with_and_without_buffering(monkeypatch, buffer_bytes):
+    def unpacked(content: bytes) -> list[tuple]:
+        return [(m.member, m.content, m.status) for m in zips.unpack(content, pytest.fail)]
+
     monkeypatch.setattr(zips, "_BUFFER_BYTES", buffer_bytes)
     entries = [("../a", b"old"), ("d/", b""), ("/./a", b"new"), ("..", b"x"), ("b//c\\d", b"")]
-    assert list(zips.unpack(make.zipped(entries))) == [("a", b"new", "ok"), ("b/c\\d", b"", "ok")]
-    assert list(zips.unpack(make.zipped({"d/": b""}))) == [("", None, "no_files")]
+    assert unpacked(make.zipped(entries)) == [("a", b"new", "ok"), ("b/c\\d", b"", "ok")]
+    assert unpacked(make.zipped({"d/": b""})) == [("", None, "no_files")]
     for damaged in (b"", make.zipped(entries)[:-9], make.with_bad_checksum({"a": b"fine"})):
-        assert list(zips.unpack(damaged)) == [("", None, "damaged")]
+        assert unpacked(damaged) == [("", None, "damaged")]
+
+
+def test_an_entry_larger_than_any_spark_value_is_no_damage():
+    file, piece = io.BytesIO(make.zipped(make.tree(2))), bytes(1 << 24)
+    with zipfile.ZipFile(file, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("huge.bin", "w", force_zip64=True) as entry:
+            for _ in range(129):
+                entry.write(piece)
+    sizes = {member.member: member.size_bytes for member in zips.unpack(file.getvalue())}
+    assert sizes.pop("huge.bin") == 129 << 24
+    assert sizes == {name: len(data) for name, data in make.tree(2).items()}
 
 
 def test_no_flipped_byte_makes_unpacking_raise():

@@ -14,7 +14,6 @@ from clipyard.schemas import INPUT_TABLES
 from clipyard.streaming import clip_streams_sql
 from tests.model import model_of
 from tests.model import clips as clip_model
-from tests.model.basics import audio_of
 from tests.odd_tables import SMALL
 from tests.support import (
     LARGE_TABLE_PLANS,
@@ -152,18 +151,10 @@ def check_open_ended_jobs(tables, results):
             places = [place for place, d in enumerate(durations[slug], 1) if d == value]
             assert any(abs(place - share * n) <= 0.01 * n + 1 for place in places)
 
-    readable = {file["path"]: audio_of(file["content"]) for file in tables["stored_files"]}
-    compressed = {path: a[:4] for path, a in readable.items() if a and a.format != "wav"}
-    rows = results["decode_compressed_audio"].result()
-    assert {row.path: row[1:5] for row in rows} == compressed
-    assert all((row.samples is not None) == (row.decode_status == "decoded") for row in rows)
-    lossless = [row for row in rows if row.format == "flac" and row.decode_status != "corrupt"]
-    assert lossless and all(len(row.samples) == row.n_samples == row.frames for row in lossless)
 
-
-def test_estimates_and_decoding_on_sample_tables(sample):
+def test_estimates_on_sample_tables(sample):
     check_open_ended_jobs(*sample)
 
 
-def test_estimates_and_decoding_on_odd_tables(odd):
+def test_estimates_on_odd_tables(odd):
     check_open_ended_jobs(*odd)

@@ -85,6 +85,7 @@ def test_a_crowded_sieve_lets_extra_rows_through_but_loses_none(
     wanted = spark.createDataFrame(ROWS[:100], rows.schema)
     assert set(ROWS[:100]) < set(joins.prefilter(rows, wanted, "id").collect()) < set(ROWS)
     assert_same_rows(joins.semi_join(rows, wanted, "id"), ROWS[:100])
+    assert_same_rows(joins.anti_join(rows, wanted, ["id", "key"]), ROWS[100:])
 
 
 def test_expand_keeps_rows_aligned_when_it_flushes_often(rows, monkeypatch):

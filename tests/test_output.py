@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from clipyard import runtime
 from clipyard.operators.manifests import ManifestError
 from clipyard.schemas import INPUT_TABLES, MANIFEST_COLUMNS
-from clipyard.sinks.manifests import ManifestStore
+from clipyard.settings import Settings
+from clipyard.sinks.manifests import ManifestStore, single_root
 from clipyard.sinks.output import Output
-from clipyard.sources.manifest_csv import read_manifest
+from clipyard.sources import manifest_csv
+from clipyard.sources.files import LOCAL, Mount
 from tests.builders import listed
-from tests.support import assert_same_rows, plan_of, session_settings
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, session_settings
 
 PAIR = "key string, value int"
 
@@ -35,6 +37,17 @@ def test_the_ways_of_reading_a_table(spark, tmp_path):
     assert_same_rows(table.replaced("key").select("key", "value"), [("a", 1), *second])
 
 
+def test_upserts_are_read_from_the_last_snapshot_on(spark, output, monkeypatch):
+    monkeypatch.setattr("clipyard.sinks.output._COMMITS_PER_SNAPSHOT", 2)
+    table, expected = output.table("pairs", PAIR), {}
+    for value, key in enumerate("abacb"):
+        table.upsert(spark.range(1).select(F.lit(key), F.lit(value)).toDF("key", "value"), "key")
+        expected[key] = value
+        current = table.upserted("key")
+        assert_same_rows(current, expected.items())
+        assert len({name.split("/")[-2] for name in current.inputFiles()}) <= 2
+
+
 def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, output):
     table = output.table("pairs", PAIR)
     rows = spark.createDataFrame([("a", 1)], PAIR)
@@ -80,34 +93,45 @@ def test_publishing_replaces_only_the_given_roots(spark, output):
     store.publish(old, F.col("row_id"))
     store.publish(manifest(spark, [listed(9, "/a", "new")]), F.col("row_id"))
     expected = [("/a", 1, "new"), (long_root, 1, "old1"), (long_root, 2, "old2")]
-    assert_same_rows(store.read(old).select("root", "record_no", "path"), expected)
-    assert [store.count_one(root) for root in ("/a", long_root, "/none")] == [1, 2, 0]
+    current = store.read("/a").union(store.read(long_root)).union(store.read("/none"))
+    assert_same_rows(current.select("root", "record_no", "path"), expected)
 
 
-def test_a_large_manifest_is_written_by_many_tasks_and_keeps_its_order(
-    spark, output, tmp_path, large_table_plans
-):
-    rows = manifest(spark, [listed(n, "/r", str(n)) for n in range(300, 0, -1)])
-    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 15}):
-        ManifestStore(output).publish(rows, F.col("row_id"))
-    (folder,) = tmp_path.glob("out/manifests/commit=*/corpus=*")
-    assert len({part.name.split("-")[1] for part in folder.glob("*.csv")}) == 8
-    read = read_manifest(spark, str(folder)).select("record_no", "path")
-    assert_same_rows(read, [(n, str(n)) for n in range(1, 301)])
+@pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS], ids=["small", "large"])
+def test_only_the_part_size_decides_the_layout_of_a_manifest(spark, output, tmp_path, plans):
+    rows = manifest(spark, [listed(n, "/r", str(n)) for n in range(310, 0, -1)])
+    store, mount = ManifestStore(output, Settings(manifest_part_rows=25)), Mount(f"file:{tmp_path}")
+    with session_settings(spark, plans | {"spark.sql.files.maxRecordsPerFile": 7}):
+        store.publish(rows, F.col("row_id"))
+    parts = sorted(tmp_path.glob("out/manifests/commit=*/corpus=*/*.csv"))
+    assert [len(part.read_text().splitlines()) - 1 for part in parts] == [25] * 12 + [10]
+    assert len({part.name.split("-")[1] for part in parts}) > 4
+    expected = [(n, str(n)) for n in range(1, 311)]
+    assert_same_rows(store.read("/r").select("record_no", "path"), expected)
 
+    store.install(single_root(spark, "/r"), mount, "manifest.csv")
+    with (tmp_path / "r/manifest.csv").open(newline="") as file:
+        assert [(n, row["path"]) for n, row in enumerate(csv.DictReader(file), 1)] == expected
 
-def test_replaced_manifests_keep_their_order_when_versions_are_matched_by_a_shuffle(
-    spark, output, large_table_plans
+
+def test_reading_back_keeps_the_order_and_opens_no_replaced_version(
+    spark, output, tmp_path, large_table_plans
 ):
     store = ManifestStore(output)
     rows = manifest(spark, [listed(n, f"/r{n % 3}", str(n)) for n in range(3, 903)])
     store.publish(rows, -F.col("row_id"))
+    for part in tmp_path.glob("out/manifests/**/*.csv"):
+        part.write_text("deliberately broken for the test")
     store.publish(rows, F.col("row_id"))
     expected = [(f"/r{n % 3}", n // 3, str(n)) for n in range(3, 903)]
-    read = store.read(rows).select("root", "record_no", "path")
-    assert_same_rows(read, expected)
-    # A local shuffle happens to keep rows in order, so check that the join follows the numbering.
-    assert "LeftAnti" in plan_of(read)
+    assert_same_rows(store.read_back(rows).select("root", "record_no", "path"), expected)
+
+
+def test_a_manifest_file_is_cut_only_between_records(tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_csv, "_PIECE_CHARS", 3)
+    lines = ["a,b", '"x\r\ny",""""', "lone\rreturn,5\" tape", '"never closed\n,']
+    (tmp_path / "m.csv").write_bytes(("\ufeff" + "\r\n\n".join(lines)).encode())
+    assert list(manifest_csv._lines(LOCAL, f"{tmp_path}/m.csv")) == lines
 
 
 def test_rows_that_are_no_manifest_are_refused(spark, output):
@@ -118,7 +142,7 @@ def test_rows_that_are_no_manifest_are_refused(spark, output):
         store.publish(rows.drop("sample_rate", "ayah"), F.col("row_id"))
     with pytest.raises(SparkRuntimeException, match="no sample_rate"):
         store.publish(rows, F.col("row_id"))
-    assert store.count_one("/r") == 0
+    assert store.location("/r") is None
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

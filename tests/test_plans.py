@@ -6,7 +6,7 @@ import pytest
 
 from clipyard.jobs import run_job
 from clipyard.operators import selection
-from clipyard.sources.tables import read_table
+from clipyard.settings import Settings
 from tests.support import plan_of, session_settings
 
 
@@ -44,8 +44,21 @@ def test_capping_is_salted_trimmed_before_each_shuffle_and_free_of_python(spark,
 
 
 def test_fetching_chosen_clips_prunes_shards_and_shuffles_no_audio(spark, sample_dir):
-    examples = read_table(spark, sample_dir, "clip_examples")
+    examples = spark.read.parquet(f"{sample_dir}/clip_examples.parquet")
     chosen = spark.createDataFrame([(1, "a.parquet"), (2, "b.parquet")], "seq long, shard string")
     plan = plan_of(selection.rows_of(examples, chosen))
     assert "In(shard, [a.parquet,b.parquet])" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_choosing_a_subset_needs_no_python(spark, sample_dir, monkeypatch):
+    plans, draw_subset = [], selection.draw_subset
+
+    def watched(examples, candidates_of, settings):
+        plans.append(plan_of(selection.balanced_subset(candidates_of(examples), settings)))
+        return draw_subset(examples, candidates_of, settings)
+
+    monkeypatch.setattr(selection, "draw_subset", watched)
+    run_job("ingest_clip_table", spark, sample_dir, settings=Settings(target_clips=3))
+    (plan,) = plans
+    assert "WindowGroupLimit" in plan and not re.search("Python|Arrow", plan)
