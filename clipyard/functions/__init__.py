@@ -1 +1 @@
-"""Column expressions: names, paths, labels, orders and times."""
+"""Column expressions: names, paths, labels, times and CSV text."""

@@ -1 +1 @@
-"""What jobs publish below their output folder: tables, manifests, audio and provenance."""
+"""What jobs publish below their output folder: tables, manifests and audio."""
