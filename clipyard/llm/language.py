@@ -4,6 +4,10 @@ A text is read in consecutive windows by gated recurrent units (Cho et al., 2014
 directions, and the probabilities of all its bytes are averaged. The score of a language is thus
 about the share of the text that is written in it.
 
+A classifier that has only seen its own languages would give any text one of them, often with great
+confidence. The network therefore has one more label, *foreign*, which it learns from the training
+windows respelled in random alphabets.
+
 Windows are the columns of a ``(position, window)`` array of bytes, so one NumPy call advances
 hundreds of them by one position.
 """
@@ -27,6 +31,27 @@ WINDOW_BYTES = 64
 # as it is.
 PADDING = 0xFF
 
+# First and last letters of the scripts that foreign text is spelled in: Latin, accented Latin,
+# Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic, Thai, Georgian, Ethiopic, kana, Han and Hangul.
+_SCRIPTS = (
+    (0x61, 0x7A),
+    (0xE0, 0x17F),
+    (0x3B1, 0x3C9),
+    (0x430, 0x45F),
+    (0x561, 0x586),
+    (0x5D0, 0x5EA),
+    (0x621, 0x64A),
+    (0x905, 0xD39),
+    (0xE01, 0xE2E),
+    (0x10D0, 0x10F0),
+    (0x1200, 0x135A),
+    (0x3041, 0x30FA),
+    (0x4E00, 0x9FFF),
+    (0xAC00, 0xD7A3),
+)
+# A text counts as having this many more bytes that are not foreign, so a word or two cannot be.
+_BENEFIT_OF_DOUBT_BYTES = 16
+
 _DIRECTIONS = slice(None), slice(None, None, -1)
 _UPDATE, _RESET, _PROPOSAL = range(3)
 _WINDOWS_AT_ONCE = 1024
@@ -128,11 +153,11 @@ class ByteTagger:
 
     @classmethod
     def fit(
-        cls, windows: np.ndarray, labels: np.ndarray, n_hidden: int, n_steps: int
+        cls, windows: np.ndarray, labels: np.ndarray, n_labels: int, n_hidden: int, n_steps: int
     ) -> "ByteTagger":
         """Train on random batches of 128 windows. The same input gives the same network."""
         random = np.random.default_rng(0)
-        network = cls.untrained(n_hidden, labels.max() + 1, random)
+        network = cls.untrained(n_hidden, n_labels, random)
         descent = Adam(*network.parameters)
         for rate in np.linspace(0.06, 0.005, n_steps).tolist():
             batch = random.integers(len(labels), size=128)
@@ -147,24 +172,29 @@ def _windows(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Without ``languages`` there is no ``network``, and every text is undetermined."""
+    """The ``network`` has a label for each of the ``languages``, and a last one for foreign text.
+
+    Without languages there is no network, and every text is undetermined.
+    """
 
     languages: tuple[str, ...]
     network: ByteTagger | None
 
     def shares(self, strings: pa.Array) -> np.ndarray:
-        """By text and language, the mean probability over the text's bytes."""
+        """By text and language, its bytes' pooled probability. The rest up to 1 is foreign."""
         texts = Texts(strings)
         sizes = np.diff(texts.offsets)
         n_windows = -(-sizes // WINDOW_BYTES)
         text = owners(n_windows)
         starts = texts.offsets[text] + WINDOW_BYTES * ranges(0, n_windows)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), len(self.languages) + 1))
         for first in range(0, len(text) if self.network else 0, _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(texts, starts[part], texts.offsets[text[part] + 1])
             np.add.at(totals, text[part], self.network.probabilities(windows).sum(axis=1).T)
-        return np.minimum(totals / np.maximum(sizes, 1)[:, None], 1)
+        known, foreign = totals[:, :-1] + 1e-12, totals[:, -1]
+        known_share = 1 - foreign / (sizes + _BENEFIT_OF_DOUBT_BYTES)
+        return known / known.sum(axis=1, keepdims=True) * known_share.clip(1e-12)[:, None]
 
     def predict(self, strings: pa.Array) -> pa.StructArray:
         has_letter = pc.fill_null(pc.match_substring_regex(strings, r"\pL"), False)
@@ -195,11 +225,21 @@ def _sample_windows(labelled: DataFrame, sample_size: int, most_languages: int)
     return drawn.distinct().orderBy(F.xxhash64("draw"), "lang").limit(sample_size).toArrow()
 
 
+def _respelled(window: bytes, random: np.random.Generator) -> bytes:
+    """The window with each letter swapped for another: of a to z, or as often of some script."""
+    text = window.decode(errors="ignore")
+    letters = sorted({letter for letter in text.lower() if letter.isalpha()})
+    first, last = _SCRIPTS[random.integers(1, len(_SCRIPTS)) if random.random() < 0.5 else 0]
+    swaps = dict(zip(letters, map(chr, random.integers(first, last + 1, len(letters)))))
+    swaps |= {old.upper(): new.upper() for old, new in swaps.items() if old.upper() != old}
+    return "".join(swaps.get(character, character) for character in text).encode()
+
+
 def train_language_model(
     labelled: DataFrame,
     sample_size: int = 16_384,
     n_hidden: int = 8,
-    n_steps: int = 200,
+    n_steps: int = 300,
     most_languages: int = 512,
 ) -> LanguageModel:
     """Fit the network to at most ``sample_size`` windows of the rows' ``text`` and their ``lang``.
@@ -212,9 +252,17 @@ def train_language_model(
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    texts = Texts(sample["window"].combine_chunks())
+    known = sample["window"].to_pylist()
+
+    # As many foreign windows as one language has. One without letters is the same in any script.
+    random, originals = np.random.default_rng(0), known[:: len(languages)]
+    foreign = [new for old in originals if (new := _respelled(old, random)) != old]
+    labels = np.append(labels, np.full(len(foreign), len(languages)))
+
+    texts = Texts(pa.array(known + foreign, pa.binary()))
     windows = _windows(texts, texts.offsets[:-1], texts.offsets[1:])
-    return LanguageModel(tuple(languages), ByteTagger.fit(windows, labels, n_hidden, n_steps))
+    network = ByteTagger.fit(windows, labels, len(languages) + 1, n_hidden, n_steps)
+    return LanguageModel(tuple(languages), network)
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -224,9 +272,9 @@ def _prediction(model: LanguageModel) -> Column:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from the whole ``text`` and nothing else.
 
-    A text that is null or has no letter is ``und`` with score 0. Of languages with equal scores,
-    the first in the alphabet wins. Every row stays, repeated or not, and columns with these two
-    names are replaced.
+    A text that is null or has no letter is ``und`` with score 0. One in a foreign language gets the
+    nearest learned one, with a low score. Of languages with equal scores, the first in the alphabet
+    wins. Every row stays, repeated or not, and columns with these two names are replaced.
     """
     prediction = _prediction(model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
@@ -235,7 +283,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_known_languages(
     docs: DataFrame, model: LanguageModel, least_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, in which one learned language scores ``least_score`` or more."""
+    """The rows, unchanged, in which one learned language scores ``least_score`` or more.
+
+    Foreign texts go, as do mixtures that no language leads and texts without a letter.
+    """
     prediction = _prediction(model)
     is_known = prediction["lang_pred"] != UNDETERMINED
     return docs.where(is_known & (prediction["score"] >= least_score))

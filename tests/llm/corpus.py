@@ -18,6 +18,15 @@ SYLLABLES = {
     "vo": "vol ber gün dach lopp wex für zim öl bry".split(),
 }
 
+# Sentences in languages that no test trains on.
+FOREIGN_TEXTS = [
+    "Это предложение написано на русском языке, и оно довольно длинное.",
+    "これは日本語で書かれた文章で、少し長いです。",
+    "هذه جملة مكتوبة باللغة العربية وهي طويلة بعض الشيء",
+    "यह वाक्य हिंदी में लिखा गया है और थोड़ा लंबा है।",
+    "Szczebrzeszyn jest miastem w województwie lubelskim, przy którym płynie Wieprz.",
+]
+
 # Names that the operators use for their own columns.
 CLASHING = """
     row key id size digest node root host score kept overlap secrets shard position length ids draw

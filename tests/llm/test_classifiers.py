@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import language, url_filter, weak_quality
 from clipyard.llm.url_filter import ALLOW, BLOCK, Rule
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, SYLLABLES, prose, sample_rows, write_table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    FOREIGN_TEXTS,
+    ODD_ROWS,
+    SYLLABLES,
+    prose,
+    sample_rows,
+    write_table,
+)
 from tests.support import assert_same_rows, plan_of
 
 LABELLED = [(n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 40)]
@@ -108,6 +116,20 @@ def test_probabilities_are_pooled_over_the_whole_text(spark):
     assert_same_rows(kept, [(prose(102),)])
 
 
+def test_languages_that_were_never_learned_are_rejected(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    held_out = language.is_held_out(F.col("doc_id"))
+    model = language.train_language_model(docs.where(~held_out))
+
+    foreign = spark.createDataFrame([(f"{text} " * 5,) for text in FOREIGN_TEXTS], "text string")
+    identified = language.identify_language(foreign, model).collect()
+    assert all(row.lang_pred in model.languages and row.score < 0.2 for row in identified)
+    assert language.keep_known_languages(foreign, model).isEmpty()
+
+    unseen = docs.where(held_out & (F.col("n_chars") >= 200))
+    assert language.keep_known_languages(unseen, model).count() == unseen.count()
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["unlabelled", "empty"])
 def test_without_labels_every_language_is_undetermined(spark, tmp_path, rows):
     report = language.language_report(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))
