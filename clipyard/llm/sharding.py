@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from clipyard import folders
 from clipyard.llm.expressions import constant
-from clipyard.runtime import scratch_folder
+from clipyard.operators.ranking import number_within
+from clipyard.runtime import checkpoint, scratch_folder
 
 RECORD_OVERHEAD_BYTES = 16
 
+# A slot is crowded with this many times the mean number of rows, or this share of a shard's bytes.
+_CROWDED_ROWS, _CROWDED_SHARE = 8, 0.25
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -78,6 +82,27 @@ def rebalance(
     return SlotMap(current.version + 1 if current else 1, n_shards, tuple(shards))
 
 
+def _slot_totals(slotted: DataFrame, n_slots: int) -> tuple[list[int], list[int]]:
+    """The bytes and the rows of every slot."""
+    slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
+    totals = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
+    for slot, n_bytes, n_rows in totals.collect():
+        slot_bytes[slot], slot_rows[slot] = n_bytes, n_rows
+    return slot_bytes, slot_rows
+
+
+def _spread_repeats(slotted: DataFrame, key: Sequence[str], n_slots: int) -> DataFrame:
+    """Leave one record of each key in its slot, and deal its repeats to the slots that follow."""
+    boxed = slotted.select(
+        F.xxhash64(*key).alias("hash"),
+        F.monotonically_increasing_id().alias("id"),
+        F.struct("*").alias("row"),
+    )
+    numbered = number_within(checkpoint(boxed), ["hash"], ["id"], "repeat")
+    slot = ((F.col("row.virtual_slot") + F.col("repeat") - 1) % n_slots).cast("int")
+    return numbered.withColumn("row", F.col("row").withField("virtual_slot", slot)).select("row.*")
+
+
 def assign_shards(
     records: DataFrame,
     map_dir: str,
@@ -92,9 +117,9 @@ def assign_shards(
     place in its shard, gapless from 0. Columns with these names are replaced. A record's size is
     the UTF-8 bytes of its whole ``text``, none if null, plus a fixed overhead.
 
-    Records with an equal ``key`` share a slot, so repeated rows lie next to each other. The
-    default key spreads both the copies of a text and the rows with one id or none. An empty table
-    gets a map too.
+    The default ``key`` spreads both the copies of a text and the rows with one id or none. Rows
+    that repeat a whole key share a slot unless they crowd it; then all but one are dealt out over
+    the other slots, so that no shard and no task gets them all. An empty table gets a map too.
     """
     spark = records.sparkSession
     current = latest_slot_map(spark, map_dir)
@@ -106,10 +131,20 @@ def assign_shards(
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     virtual_slot = F.pmod(F.xxhash64(*key), F.lit(n_slots)).cast("int")
     slotted = records.withColumns({"size": size, "virtual_slot": virtual_slot})
-    slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
-    totals = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
-    for slot, n_bytes, n_rows in totals.collect():
-        slot_bytes[slot], slot_rows[slot] = n_bytes, n_rows
+    slot_bytes, slot_rows = _slot_totals(slotted, n_slots)
+
+    most_rows = _CROWDED_ROWS * (sum(slot_rows) / n_slots + 1)
+    most_bytes = _CROWDED_SHARE * sum(slot_bytes) / n_shards
+    crowded = [
+        slot
+        for slot, (n_bytes, n_rows) in enumerate(zip(slot_bytes, slot_rows))
+        if n_rows > most_rows or (n_rows > 1 and n_bytes > most_bytes)
+    ]
+    if crowded:
+        is_crowded = F.col("virtual_slot").isin(crowded)
+        spread = _spread_repeats(slotted.where(is_crowded), key, n_slots)
+        slotted = slotted.where(~is_crowded).unionByName(spread)
+        slot_bytes, slot_rows = _slot_totals(slotted, n_slots)
 
     slot_map = rebalance(current, slot_bytes, n_shards, tolerance)
     shard_of_slot = constant(list(slot_map.shards), "array<int>")

@@ -31,6 +31,22 @@ def test_every_row_gets_one_place_in_an_even_shard(spark, tmp_path, rows):
         assert len(loads_of(index)) == 40 and max(loads_of(index)) < 1.002 * min(loads_of(index))
 
 
+@pytest.mark.parametrize(
+    "repeats", [[(None, "copy" * 50)] * 6_000, [(7, "long" * 2_000)] * 15], ids=["many", "large"]
+)
+def test_repeats_of_one_row_are_spread_and_move_no_other(spark, tmp_path, repeats):
+    without_dir = write_table(tmp_path / "without", "documents", TEXTS, ROWS)
+    with_dir = write_table(tmp_path / "with", "documents", TEXTS, ROWS + repeats)
+    alone = sharding.shard_index(spark, without_dir).collect()
+    index = sharding.shard_index(spark, with_dir).collect()
+    assert len(index) == len(ROWS + repeats)
+    assert max(loads_of(index)) < 1.01 * min(loads_of(index))
+    for own in grouped(index, "shard").values():
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+    slots = {(row.doc_id, row.virtual_slot) for row in index}
+    assert slots > {(row.doc_id, row.virtual_slot) for row in alone}
+
+
 def test_the_stored_map_is_reused_and_one_more_shard_moves_few_rows(spark, tmp_path):
     data_dir, map_dir = write_table(tmp_path, "documents", TEXTS, ROWS), str(tmp_path / "map [1]")
     first, again, grown = (
