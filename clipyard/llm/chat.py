@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.expressions import excerpts, let, prefix_sums
 from clipyard.operators.joins import broadcast_if_small
+from clipyard.operators.ranking import number_within
 from clipyard.runtime import checkpoint
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -114,33 +115,57 @@ def format_chats(
     """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, formatted, loss_spans)``.
 
     A conversation is its parts joined in order, and ``n_parts`` says how many it has. Each covers
-    ``turns_per_part`` turn numbers, which spreads a huge conversation over tasks. ``loss_spans``
-    are the ``start`` and ``end``, in code points of ``formatted``, of the ``trained_role``'s texts.
+    ``turns_per_part`` turn numbers, which spreads a huge conversation over tasks. No part has more
+    rows than that: where repeated numbers would overfill one, the conversation is numbered anew.
+    ``loss_spans`` are the ``start`` and ``end``, in code points of ``formatted``, of the
+    ``trained_role``'s texts.
 
     A null role or text is empty. Rows are ordered by turn, nulls last and in part null, and ties
     by role and text. Repeated rows are repeated turns. Rows without ``conv_id`` form one
     conversation. No other column is read, texts are never cut, and no rows give no rows.
     """
-    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    entry = F.struct(F.isnull("turn").alias("is_last"), "turn", _turn(role, text).alias("content"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(
-        F.sort_array(F.collect_list(entry))["content"].alias("turns")
+    # Inside a struct, a null id is joined and ranked like any other.
+    turns = turns.select(
+        F.struct("conv_id").alias("chat"),
+        "turn",
+        *[F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")],
     )
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
 
-    in_several_parts = checkpoint(
-        turns.select(F.col("conv_id").alias("long_id"), part)
-        .distinct()
-        .groupBy("long_id")
-        .agg(F.count("*").alias("n_parts"))
+    is_crowded = F.max("count") > turns_per_part
+    n_parts = F.when(is_crowded, F.ceil(F.sum("count") / turns_per_part)).otherwise(F.count("*"))
+    long_chats = checkpoint(
+        turns.groupBy("chat", part)
+        .count()
+        .groupBy("chat")
+        .agg(n_parts.alias("n_parts"), is_crowded.alias("is_crowded"))
         .where(F.col("n_parts") > 1)
     )
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    counted = parts.join(broadcast_if_small(in_several_parts), is_long, "left")
 
+    crowded = long_chats.where(F.col("is_crowded")).select("chat")
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        repeating = turns.join(crowded, "chat", "left_semi")
+        # The id lets the range sort split even rows that are equal in every column.
+        told_apart = checkpoint(repeating.withColumn("id", F.monotonically_increasing_id()))
+        order = [F.asc_nulls_last("turn"), "role", "text", "id"]
+        renumbered = number_within(told_apart, ["chat"], order, "rank").select(
+            "chat", (F.col("rank") - 1).alias("turn"), "role", "text"
+        )
+        turns = turns.join(crowded, "chat", "left_anti").unionByName(renumbered)
+
+    content = F.struct("role", "text").alias("content")
+    entry = F.struct(F.isnull("turn").alias("is_last"), "turn", content)
+    parts = turns.groupBy("chat", part).agg(
+        F.sort_array(F.collect_list(entry))["content"].alias("turns")
+    )
     result = let(F.col("turns"), lambda source: _formatted(source, trained_role))
-    n_parts = F.coalesce("n_parts", F.lit(1)).alias("n_parts")
-    return counted.select("conv_id", "part", n_parts, F.inline(F.array(result)))
+    return parts.join(broadcast_if_small(long_chats), "chat", "left").select(
+        "chat.conv_id",
+        "part",
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+        F.inline(F.array(result)),
+    )
 
 
 def digest_chats(parts: DataFrame) -> DataFrame:

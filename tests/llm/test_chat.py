@@ -74,6 +74,16 @@ def test_digests_read_back_equal_those_of_the_source(spark, rows):
     assert_same_rows(digests.drop("formatted_chars"), digests_of(rows))
 
 
+def test_repeated_turn_numbers_never_overfill_a_part(spark):
+    rows = [(None, n % 3 or None, "assistant", f"answer {n % 50}") for n in range(700)]
+    rows += [(1, 0, "user", "again")] * 450 + [(2, n, "user", f"turn {n}") for n in range(150)]
+    parts = chat.format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=100)
+    sizes = [(row.conv_id, len(parsed(row.formatted)), row.n_parts) for row in parts.collect()]
+    full = [(None, 100, 7)] * 7 + [(1, 100, 5)] * 4 + [(2, 100, 2)]
+    assert_same_rows(sizes, [*full, (1, 50, 5), (2, 50, 2)])
+    assert_same_rows(chat.digest_chats(parts).drop("formatted_chars"), digests_of(rows))
+
+
 def test_sample_conversations_round_trip_without_python(spark, sample_dir):
     turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
     digests = chat.digest_chats(chat.format_chats(turns))
