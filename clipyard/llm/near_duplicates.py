@@ -3,11 +3,13 @@
 1. Equal texts become one *node*, so a group of exact copies costs as much as one text.
 2. Nodes that agree in a band of their signature share a *bucket*. Only those are looked at again.
 3. They are laid out in *blocks* of bounded bytes, with nodes that share buckets side by side. Each
-   block is compared within itself and with the least bucket-mate of each of its nodes. That joins
-   up even a huge group of near copies, with linear work.
-4. Where a bucket still has several classes in several blocks, its nodes visit the blocks that hold
-   other classes. No candidate is skipped, so this step is quadratic in a group of texts that all
-   resemble each other without being near duplicates, and empty for most data.
+   block is compared within itself and with the most central bucket-mate of each of its nodes. That
+   joins up even a huge group of near copies of one original, with linear work.
+4. Some buckets still have several classes in several blocks. An exact bound clears them of texts
+   with too many shingles of their own, such as those that merely share boilerplate.
+5. The *strays* that remain outside a bucket's largest class are packed into blocks of their own,
+   and meet every block that has a bucket-mate. No candidate is skipped, so this step costs a
+   group's strays times its size. Most data has few.
 
 Pairs never become rows: a task compares a bounded tile of texts and returns a spanning forest.
 """
@@ -20,12 +22,13 @@ from math import ceil, exp, factorial, log, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.llm.texts import (
     NON_SPACE,
     Texts,
+    chunks,
     derive,
     mix,
     offsets_of,
@@ -43,6 +46,7 @@ from clipyard.runtime import checkpoint, scratch_folder
 
 BLOCK_BYTES = 8 << 20
 LINKS = "node long, root long"
+HOLDERS = "shingle long, n_holders long, node long, n_shingles long"
 # The part that a text plays in a tile. Two guests, or two hosts, are not compared.
 GUEST, BOTH, HOST = range(3)
 
@@ -179,6 +183,24 @@ class Similarity:
         fixed = pa.Array.from_buffers(pa.binary(self.n_coordinates), len(strings), [None, content])
         return fixed.cast(pa.binary())
 
+    def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each shingle in a chunk of texts, how many have it, and one of them with its size."""
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                bags = self.bags(batch["text"][part])
+                sizes = np.diff(bags.offsets)
+                found = np.unique_all(bags.shingles.view(np.int64))
+                holder = owners(sizes)[found.indices]
+                yield pa.record_batch(
+                    {
+                        "shingle": found.values,
+                        "n_holders": found.counts,
+                        "node": batch["node"][part].take(holder),
+                        "n_shingles": sizes[holder],
+                    }
+                )
+        release_memory()
+
     def _classes(self, tile: pa.Table) -> np.ndarray:
         """The ``root`` of each text after all links in the tile, which is sorted by ``part``."""
         roots, parts = tile["root"].to_numpy().copy(), tile["part"].to_numpy()
@@ -287,39 +309,57 @@ def connected_components(links: DataFrame, links_per_task: int = 2_000_000) -> D
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(bucket, node, least)`` for the buckets with several nodes, the least of which is named."""
+    """``(bucket, node, n)`` for the buckets whose number of nodes, ``n``, is two or more."""
     size = similarity.band_size
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size))
         for band in range(similarity.n_bands)
     ]
     banded = nodes.select(F.explode(F.array(*keys)).alias("bucket"), "node")
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n"))
     crowded = checkpoint(sizes.where(F.col("n") > 1))
-    return lookup(banded, crowded, ["bucket"], "node", "inner", counted_in="n").drop("n")
+    return lookup(banded, crowded, ["bucket"], "node", "inner", counted_in="n")
+
+
+def _homes(shared: DataFrame) -> DataFrame:
+    """``(node, home)``, where ``home`` is the most central of a node and its bucket-mates.
+
+    Copies that were edited independently resemble their original more than each other, and may be
+    linked through it alone. It shows as the node whose buckets are the fullest.
+    """
+    reach = F.sum("n").over(Window.partitionBy("node"))
+    hubs = checkpoint(
+        shared.withColumn("reach", reach)
+        .groupBy("bucket", "n")
+        .agg(F.max(F.struct("reach", "node")).alias("hub"))
+    )
+    mates = lookup(shared.drop("n"), hubs, ["bucket"], "node", "inner", counted_in="n")
+    return mates.groupBy("node").agg(F.max("hub")["node"].alias("home"))
 
 
 def _lay_out(texts: DataFrame, nodes: DataFrame, shared: DataFrame, block_bytes: int) -> DataFrame:
-    """``(node, home, block, signature, text)``, where ``home`` is the least bucket-mate."""
-    homes = checkpoint(shared.groupBy("node").agg(F.min("least").alias("home")))
+    """``(node, home, cost, block, signature, text)`` for every node that shares a bucket."""
+    homes = checkpoint(_homes(shared))
     families = connected_components(homes.withColumnRenamed("home", "root"))
+    cost = (F.col("n_bytes") + _TEXT_OVERHEAD_BYTES).alias("cost")
     sized = checkpoint(
         homes.join(families, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .join(nodes.select("node", "digest", "n_bytes", "signature"), "node")
+        .join(nodes.select("node", "digest", cost, "signature"), "node")
     )
-    cost = F.col("n_bytes") + _TEXT_OVERHEAD_BYTES
-    lined_up = running_totals(sized, ["root", "home", "node"], {"end": cost})
-    blocks = lined_up.withColumn("block", F.floor((F.col("end") - cost) / block_bytes))
+    lined_up = running_totals(sized, ["root", "home", "node"], {"end": F.col("cost")})
+    blocks = lined_up.withColumn("block", F.floor((F.col("end") - F.col("cost")) / block_bytes))
 
     wanted = prefilter(texts.select("digest", "text"), sized, "digest").dropDuplicates(["digest"])
-    return blocks.join(wanted, "digest").select("node", "home", "block", "signature", "text")
+    with_texts = blocks.join(wanted, "digest")
+    return with_texts.select("node", "home", "cost", "block", "signature", "text")
 
 
 def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    # Tiles differ in size. Ranges give the tasks equally many texts, which hashing would not.
     return (
         seats.select("tile", "part", "root", "signature", "text")
-        .repartition("tile")
+        .repartitionByRange("tile")
         .sortWithinPartitions("tile", "part")
         .mapInArrow(similarity.link, LINKS)
     )
@@ -335,37 +375,77 @@ def _block_seats(members: DataFrame) -> DataFrame:
     return seats.withColumn("root", F.col("node"))
 
 
-def _visits(shared: DataFrame, members: DataFrame, forest: DataFrame) -> DataFrame:
-    """``(tile, part, node, root)``, with a tile for two blocks whose nodes may still be linked.
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets that have several classes and lie in several blocks.
 
-    A bucket's main class is that with the least root, which a large class is likely to have. Its
-    nodes visit only the blocks that hold others, so a few outliers cause no quadratic work.
+    ``is_stray`` tells whether an entry's node is outside the largest class of its bucket.
     """
-    entries = checkpoint(
-        shared.join(members.select("node", "block"), "node")
-        .join(forest, "node", "left")
-        .select("bucket", "node", "block", F.coalesce("root", "node").alias("root"))
+    entries = checkpoint(entries.select("bucket", "node", "cost", "block", "root"))
+    classes = entries.groupBy("bucket", "root").agg(
+        F.count("*").alias("size"), F.min("block").alias("first"), F.max("block").alias("last")
     )
-    spans = entries.groupBy("bucket").agg(
-        F.count("*").alias("n"),
-        F.min("root").alias("main"),
-        ((F.min("root") < F.max("root")) & (F.min("block") < F.max("block"))).alias("is_open"),
+    buckets = classes.groupBy("bucket").agg(
+        F.sum("size").alias("n"),
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        ((F.count("*") > 1) & (F.min("first") < F.max("last"))).alias("is_open"),
     )
-    unsettled = checkpoint(spans.where(F.col("is_open")))
-    askers = lookup(entries, unsettled, ["bucket"], "node", "inner", counted_in="n")
-    askers = checkpoint(askers.withColumn("is_main", F.col("root") == F.col("main")))
+    still_open = checkpoint(buckets.where(F.col("is_open")).drop("is_open"))
+    unsettled = lookup(entries, still_open, ["bucket"], "node", "inner", counted_in="n")
+    is_stray = F.col("root") != F.col("largest")
+    return checkpoint(unsettled.withColumn("is_stray", is_stray).drop("largest"))
+
 
-    of_interest_to = F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
+def _linkable(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries whose node might reach the threshold with some other node of the bucket.
+
+    A shingle is private if only one of these nodes has it. Two texts have at most the rest of
+    either in common, and their union holds all of one and the private shingles of the other.
+    """
+    texts = prefilter(members.select("node", "text"), entries.select("node").distinct(), "node")
+    private = (
+        texts.mapInArrow(similarity.holders, HOLDERS)
+        .groupBy("shingle")
+        .agg(
+            F.sum("n_holders").alias("n_holders"),
+            F.first("node").alias("node"),
+            F.first("n_shingles").alias("n_shingles"),
+        )
+        .where(F.col("n_holders") == 1)
+        .groupBy("node", "n_shingles")
+        .agg(F.count("*").alias("n_private"))
+    )
+    sized = checkpoint(entries.join(private, "node", "left").fillna(0, ["n_shingles", "n_private"]))
+    least = sized.groupBy("bucket", "n").agg(F.min("n_private").alias("least_private"))
+    bounded = lookup(sized.drop("n"), least, ["bucket"], "node", "inner", counted_in="n")
+    most_common = F.col("n_shingles") - F.col("n_private")
+    least_union = F.col("n_shingles") + F.col("least_private")
+    return bounded.where(most_common >= (similarity.threshold - 1e-9) * least_union)
+
+
+def _visits(unsettled: DataFrame, block_bytes: int) -> DataFrame:
+    """``(tile, part, node, root)``, with a tile for every two blocks whose nodes may be linked.
+
+    Blocks are cut anew with the strays together. Left where they were, one stray in each block of
+    a large class would make all of its nodes visit all of its blocks.
+    """
+    cost, is_stray = F.col("cost"), F.col("is_stray")
+    nodes = unsettled.groupBy("block", "node", "cost").agg(F.max(is_stray).alias("is_stray"))
+    lined_up = running_totals(nodes, ["is_stray", "block", "node"], {"end": cost})
+    blocks = lined_up.select("node", F.floor((F.col("end") - cost) / block_bytes).alias("block"))
+    askers = checkpoint(unsettled.drop("block", "cost").join(blocks, "node"))
+
+    # A stray must meet all its bucket-mates. The others need only meet the strays.
+    sought_by = F.when(is_stray, F.lit([False, True])).otherwise(F.lit([True]))
     offers = askers.select(
-        "bucket", F.explode(of_interest_to).alias("is_main"), F.col("block").alias("other"), "n"
+        "bucket", F.explode(sought_by).alias("is_stray"), F.col("block").alias("other"), "n"
     )
     trips = lookup(
-        askers.drop("n"), offers.distinct(), ["bucket", "is_main"], "node", "inner", counted_in="n"
+        askers.drop("n"), offers.distinct(), ["bucket", "is_stray"], "node", "inner", counted_in="n"
     )
     block, other = F.col("block"), F.col("other")
     tile = (F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)).alias("tile")
-    part = F.when(block < other, GUEST).otherwise(HOST).alias("part")
-    return trips.where(block != other).select(tile, part, "node", "root").distinct()
+    part = F.when(block < other, GUEST).when(block > other, HOST).otherwise(BOTH).alias("part")
+    return trips.select(tile, part, "node", "root").distinct()
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -395,9 +475,14 @@ def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Data
     members = spark.read.parquet(f"{work_dir}/members")
 
     forest = connected_components(_link_tiles(_block_seats(members), similarity))
-    visits = checkpoint(_visits(shared, members, forest))
-    if not visits.isEmpty():
-        visitors = lookup(visits, members.drop("home", "block"), ["node"], "tile", "inner")
+    placed = members.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unsettled = _unsettled(shared.join(placed, "node"))
+    if not unsettled.isEmpty():
+        unsettled = _unsettled(_linkable(unsettled, members, similarity))
+    if not unsettled.isEmpty():
+        visits = checkpoint(_visits(unsettled, block_bytes))
+        contents = members.select("node", "signature", "text")
+        visitors = lookup(visits, contents, ["node"], "tile", "inner")
         forest = connected_components(forest.union(_link_tiles(visitors, similarity)))
 
     rooted = checkpoint(

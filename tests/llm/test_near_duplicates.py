@@ -97,6 +97,42 @@ def test_no_link_is_lost_when_buckets_span_many_blocks(spark, large_table_plans)
     assert_same_rows(classes, report_of(ROWS))
 
 
+def classify_and_count_visits(spark, monkeypatch, texts: list[str]) -> int:
+    """Check the classes found in blocks of ten texts, and count those that the last step moves."""
+    counts, plan_visits = [], near_duplicates._visits
+
+    def counted(*arguments):
+        visits = plan_visits(*arguments)
+        counts.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(near_duplicates, "_visits", counted)
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, TEXTS)
+    classes = near_duplicates.near_duplicate_classes(docs, block_bytes=60_000)
+    assert_same_rows(classes, report_of(rows))
+    return sum(counts)
+
+
+def test_copies_linked_only_through_their_original_take_linear_work(spark, monkeypatch):
+    original = prose(20, 300)
+    texts = [edited(original, 5, n) for n in range(300)] + [original]
+    assert max(similarities(bag_of(texts[0]), bag_of(texts[1]))) < 0.8
+    assert classify_and_count_visits(spark, monkeypatch, texts) == 0
+
+
+def test_texts_that_only_share_boilerplate_take_linear_work(spark, monkeypatch):
+    texts = [f"{prose(22, 220)} {prose(n, 40)}" for n in range(1_000, 1_300)]
+    assert 0.7 < min(similarities(bag_of(texts[0]), bag_of(texts[1]))) < 0.8
+    assert classify_and_count_visits(spark, monkeypatch, texts) == 0
+
+
+def test_scattered_strays_do_not_make_a_large_class_visit_all_its_blocks(spark, monkeypatch):
+    original = prose(21, 300)
+    texts = [edited(original, 9 if n % 20 == 0 else 1, n) for n in range(400)]
+    assert 0 < classify_and_count_visits(spark, monkeypatch, texts) < 6 * len(texts)
+
+
 @pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS], ids=["broadcast", "shuffled"])
 def test_one_whole_row_of_each_class_stays(spark, plans):
     docs = spark.createDataFrame(ROWS, TEXTS).withColumns({"row": F.lit(1), "key": F.lit(2)})
