@@ -21,13 +21,12 @@ from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output
 from clipyard.sources.manifest_csv import MANIFEST_FILE
-from clipyard.sources.shards import read_shards
 
 
 def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Build a balanced corpus of WAV files from the clip table."""
     if arguments.shards:
-        examples = read_shards(spark, arguments.shards)
+        examples = clip_ingest.read_shards(spark, arguments.shards)
     else:
         table = folders.literal(f"{arguments.data_dir}/clip_examples.parquet")
         examples = spark.read.schema(CLIP_EXAMPLES).parquet(table)

@@ -7,8 +7,8 @@ DURATION_TOLERANCE = 0.01
 
 
 def _utc_clock(instant: Column) -> Column:
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def utc_day(instant: Column) -> Column:

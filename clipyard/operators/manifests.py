@@ -1,18 +1,12 @@
-"""Giving rows the manifest's shape, and bringing a stale manifest in line with its files."""
+"""Giving rows the manifest's shape, and finding the file that each names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions import paths
-from clipyard.functions.times import duration_matches
-from clipyard.operators.ranking import number_rows
 from clipyard.schemas import MANIFEST_COLUMNS, MANIFEST_TYPES
 from clipyard.settings import Settings
 
-INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
-
-_MEASURED = ("reciter", "surah", "sample_rate", "duration_s")
-
 
 class ManifestError(ValueError):
     """Rows cannot be published as a manifest."""
@@ -31,51 +25,3 @@ def conform(rows: DataFrame) -> DataFrame:
 def with_file_path(rows: DataFrame, settings: Settings) -> DataFrame:
     """Add ``file_path``: the row's ``path`` resolved, as a store knows it."""
     return rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
-
-
-def compare(listed: DataFrame, measured: DataFrame, settings: Settings) -> DataFrame:
-    """For each ``root`` and ``file_path``: the ``old`` row, the ``new`` row and the ``change``.
-
-    Where a manifest lists a file more than once, its first row speaks for all.
-    """
-    old = (
-        with_file_path(listed.dropna(subset="path"), settings)
-        .groupBy("root", "file_path")
-        .agg(F.min(F.struct("row_id", *MANIFEST_COLUMNS)).alias("old"))
-    )
-    new = measured.select(
-        "root",
-        paths.anchor(F.col("path"), settings.base_dir).alias("file_path"),
-        F.struct(*MANIFEST_COLUMNS).alias("new"),
-    )
-    is_current = duration_matches(F.col("old.duration_s"), F.col("new.duration_s"))
-    for name in ("reciter", "surah", "sample_rate"):
-        is_current &= F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
-    change = (
-        F.when(F.col("old").isNull(), INSERT)
-        .when(F.col("new").isNull(), DELETE)
-        .when(is_current, KEEP)
-        .otherwise(UPDATE)
-    )
-    return old.join(new, ["root", "file_path"], "full").withColumn("change", change)
-
-
-def rows_after(changes: DataFrame, last_row_id: int) -> DataFrame:
-    """The manifest rows that compared roots have once the changes are made: one per clip.
-
-    Surviving rows keep their ids, and inserted ones are numbered on from ``last_row_id``.
-    """
-    change = F.col("change")
-    corrections = {
-        name: F.when(change == UPDATE, F.col(f"new.{name}")).otherwise(F.col(name))
-        for name in _MEASURED
-    }
-    surviving = changes.where(change.isin(KEEP, UPDATE)).select("root", "change", "new", "old.*")
-    inserted = changes.where(change == INSERT).select(
-        "root", "new.*", paths.component_order(F.col("file_path")).alias("_order")
-    )
-    numbered = number_rows(inserted, ["root", "_order"], "row_id")
-    columns = ["row_id", "root", *MANIFEST_COLUMNS]
-    return surviving.withColumns(corrections).select(columns).unionByName(
-        numbered.withColumn("row_id", F.col("row_id") + last_row_id).select(columns)
-    )

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions import paths
+from clipyard.functions.times import duration_matches
 from clipyard.operators import clips, manifests, runs, trees
 from clipyard.operators.joins import lookup
+from clipyard.operators.ranking import number_rows
 from clipyard.runtime import checkpoint
 from clipyard.schemas import CORPORA, FILES, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
 from clipyard.sources.files import TableStore
 
+INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
+
+_MEASURED = ("reciter", "surah", "sample_rate", "duration_s")
 # How many times heavier than a narrow row one is that picks up a whole audio file in a join.
 _AUDIO_ROW_WEIGHT = 25
 
@@ -130,6 +135,54 @@ def refreshed_manifests(output: Output) -> Table:
     return output.table("manifest_rows", MANIFEST_ROWS)
 
 
+def _compare(listed: DataFrame, measured: DataFrame, settings: Settings) -> DataFrame:
+    """For each ``root`` and ``file_path``: the ``old`` row, the ``new`` row and the ``change``.
+
+    Where a manifest lists a file more than once, its first row speaks for all.
+    """
+    old = (
+        manifests.with_file_path(listed.dropna(subset="path"), settings)
+        .groupBy("root", "file_path")
+        .agg(F.min(F.struct("row_id", *MANIFEST_COLUMNS)).alias("old"))
+    )
+    new = measured.select(
+        "root",
+        paths.anchor(F.col("path"), settings.base_dir).alias("file_path"),
+        F.struct(*MANIFEST_COLUMNS).alias("new"),
+    )
+    is_current = duration_matches(F.col("old.duration_s"), F.col("new.duration_s"))
+    for name in ("reciter", "surah", "sample_rate"):
+        is_current &= F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    change = (
+        F.when(F.col("old").isNull(), INSERT)
+        .when(F.col("new").isNull(), DELETE)
+        .when(is_current, KEEP)
+        .otherwise(UPDATE)
+    )
+    return old.join(new, ["root", "file_path"], "full").withColumn("change", change)
+
+
+def _rows_after(changes: DataFrame, last_row_id: int) -> DataFrame:
+    """The manifest rows that compared roots have once the changes are made: one per clip.
+
+    Surviving rows keep their ids, and inserted ones are numbered on from ``last_row_id``.
+    """
+    change = F.col("change")
+    corrections = {
+        name: F.when(change == UPDATE, F.col(f"new.{name}")).otherwise(F.col(name))
+        for name in _MEASURED
+    }
+    surviving = changes.where(change.isin(KEEP, UPDATE)).select("root", "change", "new", "old.*")
+    inserted = changes.where(change == INSERT).select(
+        "root", "new.*", paths.component_order(F.col("file_path")).alias("_order")
+    )
+    numbered = number_rows(inserted, ["root", "_order"], "row_id")
+    columns = ["row_id", "root", *MANIFEST_COLUMNS]
+    return surviving.withColumns(corrections).select(columns).unionByName(
+        numbered.withColumn("row_id", F.col("row_id") + last_row_id).select(columns)
+    )
+
+
 def refresh_manifests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -150,12 +203,12 @@ def refresh_manifests(
     classified = trees.classify_trees(stored, roots)
     marked = lookup(current, roots.withColumn("refresh", F.lit(True)), ["root"], "row_id")
     measured = trees.chapter_manifest(classified, settings)
-    changes = checkpoint(manifests.compare(marked.where(F.col("refresh")), measured, settings))
+    changes = checkpoint(_compare(marked.where(F.col("refresh")), measured, settings))
 
-    if is_first_run or not changes.where(F.col("change") != manifests.KEEP).isEmpty():
+    if is_first_run or not changes.where(F.col("change") != KEEP).isEmpty():
         last_row_id = current.agg(F.max("row_id")).first()[0] or 0
         untouched = marked.where(F.col("refresh").isNull()).drop("refresh")
-        table.append(untouched.unionByName(manifests.rows_after(changes, last_row_id)))
+        table.append(untouched.unionByName(_rows_after(changes, last_row_id)))
     return changes.select(
         "root",
         F.col("file_path").alias("path"),

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.operators import archives, capacity, clips, runs, trees
+from clipyard.operators import archives, clips, runs, trees
 from clipyard.operators.joins import fits_broadcast, lookup
-from clipyard.operators.ranking import number_within
+from clipyard.operators.ranking import number_within, running_totals
 from clipyard.operators.selection import random_key_share, with_random_key
 from clipyard.runtime import checkpoint, staged
 from clipyard.schemas import CLIP_EXAMPLES, FILES, INGEST_RUNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 
+_YIELD_TERMS = ("capped_slugs", "exhausted_clips")
+
 
 def plan_ingest_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -134,6 +136,34 @@ def sample_rows_per_run(
     )
 
 
+def _yield_steps(valid: DataFrame) -> DataFrame:
+    """By how much each of the two ``_YIELD_TERMS`` changes when the cap rises to ``point``.
+
+    A cap yields ``exhausted_clips + cap * capped_slugs``: all the clips of the slugs that stay
+    within it, and the cap for each of the others. Both terms change only where the cap passes the
+    size of a slug.
+    """
+    size, slugs = F.col("size"), F.col("count")
+    histogram = valid.groupBy("slug").agg(F.count("*").alias("size")).groupBy("size").count()
+    zero = F.lit(0).cast("long")
+    enter_then_leave = F.stack(F.lit(2), zero, slugs, zero, size, -slugs, size * slugs)
+    steps = histogram.select(enter_then_leave.alias("point", *_YIELD_TERMS))
+    return steps.groupBy("point").agg(*[F.sum(term).alias(f"{term}_step") for term in _YIELD_TERMS])
+
+
+def _sweep(steps: DataFrame, questions: DataFrame) -> DataFrame:
+    """Give each question the value of both terms at its ``point``.
+
+    Questions are sorted in among the steps, and one running total answers them all. No request is
+    ever paired with a reciter.
+    """
+    events = steps.withColumn("is_question", F.lit(False)).unionByName(
+        questions.withColumn("is_question", F.lit(True)), allowMissingColumns=True
+    )
+    changes = {term: F.coalesce(f"{term}_step", F.lit(0)) for term in _YIELD_TERMS}
+    return running_totals(events, ["point", "is_question"], changes).where(F.col("is_question"))
+
+
 def forecast_run_yield(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -146,7 +176,13 @@ def forecast_run_yield(
         F.greatest("target_clips", F.lit(0)).alias("target"),
         F.greatest("per_reciter_cap", F.lit(0)).alias("cap"),
     )
-    yields = capacity.yield_of_caps(clips.valid_clips(examples, settings), sizes)
+
+    steps = _yield_steps(clips.valid_clips(examples, settings))
+    yields = _sweep(steps, sizes.select(F.col("cap").alias("point")).distinct()).select(
+        F.col("point").alias("cap"),
+        (F.col("exhausted_clips") + F.col("point") * F.col("capped_slugs")).alias("available"),
+        "capped_slugs",
+    )
     shortfall = F.greatest(F.col("target") - F.col("available"), F.lit(0))
     return lookup(sizes, yields, ["cap"], spread_by="run_id").select(
         "run_id", "target", "cap", "available", "capped_slugs", shortfall.alias("shortfall")
@@ -156,9 +192,25 @@ def forecast_run_yield(
 def smallest_feasible_cap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find for each requested target the lowest cap that fills it, for the most even mix."""
+    """Find for each requested target the lowest cap that fills it, for the most even mix.
+
+    Where no cap does, the cap is null and all clips are ``available``.
+    """
     run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
     examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
     requests = runs.requests(run_log, settings).where(runs.is_verse())
-    targets = requests.select(F.col("target_clips").alias("target"))
-    return capacity.least_caps(clips.valid_clips(examples, settings), targets)
+    targets = requests.select(
+        F.col("target_clips").alias("target"), F.greatest("target_clips", F.lit(1)).alias("point")
+    )
+
+    capped, exhausted = F.col("capped_slugs"), F.col("exhausted_clips")
+    changes = {term: F.col(f"{term}_step") for term in _YIELD_TERMS}
+    by_cap = running_totals(_yield_steps(clips.valid_clips(examples, settings)), ["point"], changes)
+    # The same steps on the axis of targets: each applies to every target above its own yield.
+    steps = by_cap.withColumn("point", exhausted + F.col("point") * capped + 1).drop(*_YIELD_TERMS)
+
+    shared_evenly = F.call_function("div", F.col("point") - exhausted - 1, capped) + 1
+    cap = F.when(capped > 0, shared_evenly).when(F.col("target") <= 0, 1)
+    available = F.coalesce(exhausted + cap * capped, exhausted)
+    answers = _sweep(steps, targets.distinct())
+    return answers.select("target", cap.alias("cap"), available.alias("available"))

@@ -1 +1 @@
-"""Input that is no plain table: raw shards, folders of loose files, zip files and CSV files."""
+"""Input that is no plain table: folders of loose files, zip files and CSV files."""

@@ -42,7 +42,7 @@ def test_running_totals(rows, large_table_plans):
 def test_number_within_spreads_a_hot_group(rows, large_table_plans):
     numbered = ranking.number_within(rows, ["key"], ["id"], "rank")
     assert_same_rows(numbered, RANKED)
-    tasks = numbered.select("key", F.spark_partition_id()).distinct().where("key = 'hot'")
+    tasks = numbered.select("key", F.spark_partition_id()).distinct().where(F.col("key") == "hot")
     assert tasks.count() > 1
 
 
