@@ -18,6 +18,7 @@ from clipyard.sources.manifest_csv import MANIFEST_FILE
 
 NAME_CLASH = "name_clash"
 SLICE_BYTES = 128 << 20
+_MOST_SLICES_PER_TASK = 4
 _READ_AT_ONCE_BYTES = 8 << 20
 
 
@@ -46,7 +47,11 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
     That is ``damaged``, or ``name_clash`` if the entries cannot be a tree in ``root``. Only the
     central directory is read by a single task. Runs are dealt out before any entry is expanded.
+
+    Each run has to read that directory again. The runs of a huge archive therefore grow beyond
+    ``slice_bytes`` once every task has a few, or the work would grow with the square of its size.
     """
+    n_tasks = parallelism(archives.sparkSession)
 
     def cut(path: str) -> Iterator[tuple[int, int]]:
         try:
@@ -54,9 +59,10 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
                 sizes = [entry.file_size for entry in archive.infolist()]
         except (*zips.DAMAGE, *BAD_PATH):
             sizes = []
+        full = max(slice_bytes, sum(sizes) / (_MOST_SLICES_PER_TASK * n_tasks))
         start = held = 0
         for index, size in enumerate(sizes):
-            if held >= slice_bytes:
+            if held >= full:
                 yield start, index
                 start, held = index, 0
             held += size
@@ -74,7 +80,7 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
     keys = ["root", "archive_path"]
     slices = expand(archives, keys, [F.col("archive_path")], cut, "start bigint, stop bigint")
-    dealt = slices.repartition(parallelism(archives.sparkSession), "archive_path", "start")
+    dealt = slices.repartition(n_tasks, "archive_path", "start")
     inputs = [F.col(name) for name in slices.columns]
     return checkpoint(expand(dealt, slices.columns, inputs, check, "fault string"))
 

@@ -16,7 +16,7 @@ from clipyard.plans.folder_ingest import (
     list_audio_folder,
     verify_manifest,
 )
-from clipyard.runtime import estimated_bytes
+from clipyard.runtime import estimated_bytes, parallelism
 from clipyard.sinks.manifests import single_root
 from clipyard.sources import zip_files
 from clipyard.sources.files import LOCAL, FolderStore, Mount
@@ -197,6 +197,16 @@ def test_one_zip_file_is_unpacked_in_slices_and_no_audio_reaches_spark(spark, tm
     assert contents_of(tmp_path / "r") == make.tree(6)
 
 
+def test_a_zip_file_of_many_entries_gets_only_a_few_slices_for_each_task(spark, tmp_path):
+    entries = make.tree(200)
+    write_tree(tmp_path, {"a.zip": make.zipped(entries)})
+    slices = slices_of(spark, tmp_path)
+    n_sound = slices.where(F.col("fault").isNull()).count()
+    assert parallelism(spark) <= n_sound <= 4 * parallelism(spark)
+    assert zip_files.extract_slices(slices, LOCAL).count() == len(entries)
+    assert contents_of(tmp_path / "r") == entries
+
+
 def test_no_damage_to_a_zip_file_fails_a_task(spark, tmp_path):
     # Every byte of a made-up archive is flipped in turn, and it is cut off at every byte.
     sound = make.zipped({"é/1.wav": make.wav()})
