@@ -14,11 +14,10 @@ from clipyard.jobs import JOBS, run_job
 from clipyard.operators import guards
 from clipyard.operators.audit import AuditError
 from clipyard.operators.guards import GuardError
-from clipyard.operators.manifests import ManifestError
 from clipyard.plans import clip_ingest, folder_ingest
 from clipyard.schemas import CLIP_EXAMPLES, CORPORA
 from clipyard.settings import DEFAULTS, Settings
-from clipyard.sinks.manifests import ManifestStore
+from clipyard.sinks.manifests import ManifestError, ManifestStore
 from clipyard.sinks.output import Output
 from clipyard.sources.manifest_csv import MANIFEST_FILE
 

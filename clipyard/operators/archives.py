@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clipyard.formats import zips
 from clipyard.operators.expand import expand
-from clipyard.operators.joins import semi_join
 from clipyard.sources.files import Mount
 
 UNPACKED = f"archive_path string, root string, path string, {zips.MEMBER}"
@@ -32,11 +31,6 @@ def newest_zips(archives: DataFrame) -> DataFrame:
     )
 
 
-def archives_at(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The archives, with content, whose path is an ``archive_path`` of ``chosen``."""
-    return semi_join(archives, chosen.select(F.col("archive_path").alias("path")), "path")
-
-
 def unpack(archives: DataFrame, output_folder: str | None = None) -> DataFrame:
     """One row with status ``ok`` for each file that an archive unpacks to below its root.
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.manifests import with_file_path
+from clipyard.functions import paths
 from clipyard.operators.ranking import first_per_group
 from clipyard.operators.selection import number_shuffled, with_random_key
 from clipyard.runtime import checkpoint, together
@@ -59,7 +59,8 @@ def audit_rows(rows: DataFrame, store: TableStore | FolderStore, settings: Setti
 
     ``decoded`` tells whether the file's samples were read too, and not just its header.
     """
-    inspected = store.inspect(with_file_path(rows, settings))
+    file_path = paths.resolve(F.col("path"), settings.base_dir)
+    inspected = store.inspect(rows.withColumn("file_path", file_path))
     return inspected.withColumn("verdict", verdict()).fillna({"decoded": False}).drop("found")
 
 

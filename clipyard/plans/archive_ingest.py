@@ -48,7 +48,8 @@ def _unpack_new(landed: DataFrame, chosen: DataFrame, output: Output) -> DataFra
     if table.exists():
         chosen = checkpoint(chosen.join(trees.roots_with_audio(table.read()), "root", "left_anti"))
     if not chosen.isEmpty():
-        table.append(archives.unpack(archives.archives_at(landed, chosen), output.folder))
+        opened = semi_join(landed, chosen.select(F.col("archive_path").alias("path")), "path")
+        table.append(archives.unpack(opened, output.folder))
     return table.replaced("root")
 
 
@@ -277,8 +278,9 @@ def finish_extraction(
             copy.append(stored.withColumns(added))
 
     def digest_zips() -> DataFrame:
-        newest = archives.archives_at(landed, archives.newest_zips(landed))
-        files = archives.unpack(newest).where(archives.is_file())
+        newest = archives.newest_zips(landed).select(F.col("archive_path").alias("path"))
+        opened = semi_join(landed, newest, "path")
+        files = archives.unpack(opened).where(archives.is_file())
         return staged(files.select("archive_path", "root", "path", "size_bytes", "sha256"))
 
     _, wanted = together(spark, start_copy, digest_zips)
@@ -292,7 +294,8 @@ def finish_extraction(
 
     repairs = compared.where(F.col("state") != "present")
     if not repairs.isEmpty():
-        affected = archives.archives_at(landed, repairs.select("archive_path").distinct())
-        files = semi_join(archives.unpack(affected, output.folder), repairs, "path")
+        affected = repairs.select(F.col("archive_path").alias("path")).distinct()
+        members = archives.unpack(semi_join(landed, affected, "path"), output.folder)
+        files = semi_join(members, repairs, "path")
         copy.append(files.withColumn("modified_at", F.current_timestamp()))
     return compared.select("root", "path", "size_bytes", "state")

@@ -63,7 +63,8 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         return counted.where(F.col("n") == 2).select("archive_path", "age")
 
     def digested(chosen: DataFrame) -> DataFrame:
-        members = archives.unpack(archives.archives_at(zips, chosen))
+        opened = semi_join(zips, chosen.select(F.col("archive_path").alias("path")), "path")
+        members = archives.unpack(opened)
         return staged(members.select(*versions.columns, "member", "status", "size_bytes", "sha256"))
 
     newest = checkpoint(last_two(versions))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions import csv_text
+from clipyard.functions import csv_text, paths
 from clipyard.functions.times import duration_matches
 from clipyard.operators import audio, audit
 from clipyard.operators.joins import lookup
-from clipyard.operators.manifests import with_file_path
 from clipyard.operators.selection import sample_n
 from clipyard.runtime import checkpoint
 from clipyard.schemas import CORPORA, FILES, MANIFEST_FILES, MANIFEST_ROWS
@@ -101,7 +100,8 @@ def manifest_duration_check(
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
-    rows = with_file_path(manifest_rows.select("row_id", "root", "path", "duration_s"), settings)
+    file_path = paths.resolve(F.col("path"), settings.base_dir).alias("file_path")
+    rows = manifest_rows.select("row_id", "root", "path", "duration_s", file_path)
     probed = audio.probe(TableStore(stored).fetch(rows)).dropna(subset="format")
     measured = probed.select("file_path", audio.measured_seconds().alias("measured_s"), "channels")
     compared = lookup(rows, measured, ["file_path"], spread_by="row_id", how="inner").withColumn(

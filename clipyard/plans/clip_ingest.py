@@ -11,13 +11,12 @@ from clipyard import folders
 from clipyard.functions import paths
 from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import broadcast_if_small, drop_ids
-from clipyard.operators.manifests import ManifestError
 from clipyard.operators.ranking import number_rows, running_totals
 from clipyard.runtime import TOP_ROWS, checkpoint, staged, together, tuning
 from clipyard.schemas import CLIP_EXAMPLES, EXAMPLE, FILES, MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
-from clipyard.sinks.manifests import ManifestStore, publish_relocations, single_root
+from clipyard.sinks.manifests import ManifestError, ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
 from clipyard.sources.files import FolderStore, Mount
 from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, read_manifests

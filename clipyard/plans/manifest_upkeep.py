@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import paths
 from clipyard.functions.times import duration_matches
-from clipyard.operators import clips, manifests, runs, trees
+from clipyard.operators import clips, runs, trees
 from clipyard.operators.joins import lookup
 from clipyard.operators.ranking import number_rows
 from clipyard.runtime import checkpoint
@@ -57,7 +57,7 @@ def normalize_manifest_paths(
 ) -> DataFrame:
     """Give each manifest path in absolute form and, if it lies there, relative to the base."""
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    rows = manifests.with_file_path(manifest_rows, settings)
+    rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
     return rows.select(
         "row_id",
         F.col("file_path").alias("absolute_path"),
@@ -76,7 +76,7 @@ def duplicate_clip_ids(
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("row_id"))
     )
     return (
-        manifests.with_file_path(variants, settings)
+        variants.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
         .groupBy("root", "clip_id")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -94,7 +94,7 @@ def unlisted_audio_files(
     """Find stored audio that its own root's manifest does not list, such as a failed run leaves."""
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    rows = manifests.with_file_path(manifest_rows, settings)
+    rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
     listed = rows.select("root", F.col("file_path").alias("path")).distinct()
     with_manifest = rows.select("root", F.lit(True).alias("root_has_manifest")).distinct()
     files = trees.audio_files(stored)
@@ -115,7 +115,7 @@ def attach_manifest_audio(
     """
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    rows = manifests.with_file_path(manifest_rows, settings)
+    rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
     files = TableStore(stored).fetch(rows).select("file_path", "content")
     described = files.withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha1": F.sha1("content")}
@@ -141,7 +141,8 @@ def _compare(listed: DataFrame, measured: DataFrame, settings: Settings) -> Data
     Where a manifest lists a file more than once, its first row speaks for all.
     """
     old = (
-        manifests.with_file_path(listed.dropna(subset="path"), settings)
+        listed.dropna(subset="path")
+        .withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
         .groupBy("root", "file_path")
         .agg(F.min(F.struct("row_id", *MANIFEST_COLUMNS)).alias("old"))
     )

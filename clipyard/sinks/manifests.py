@@ -15,10 +15,9 @@ from clipyard import folders
 from clipyard.functions import paths
 from clipyard.operators.expand import expand
 from clipyard.operators.joins import lookup
-from clipyard.operators.manifests import ManifestError, conform
 from clipyard.operators.ranking import number_sorted, number_within
 from clipyard.runtime import checkpoint, parallelism
-from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS
+from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS, MANIFEST_TYPES
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.files import BAD_PATH, RELOCATIONS_FILE, FolderStore, Mount
@@ -39,6 +38,20 @@ _CSV_OPTIONS = {
 }
 
 
+class ManifestError(ValueError):
+    """Rows cannot be published as a manifest."""
+
+
+def conform(rows: DataFrame) -> DataFrame:
+    """Cast the seven manifest columns to their types. All must exist, and no rate may be null."""
+    missing = [name for name in MANIFEST_COLUMNS if name not in rows.columns]
+    if missing:
+        raise ManifestError(f"the rows are missing columns of a manifest: {', '.join(missing)}")
+    typed = {name: F.col(name).cast(kind) for name, kind in MANIFEST_TYPES.items()}
+    no_rate = F.raise_error("a manifest row has no sample_rate")
+    return rows.withColumns(typed | {"sample_rate": F.coalesce(typed["sample_rate"], no_rate)})
+
+
 def corpus_folder(root: Column) -> Column:
     """A root as a folder name that is short, ASCII and unique, yet still recognisable."""
     readable = F.regexp_extract(paths.file_name(root), "[A-Za-z0-9_]{1,40}", 0)

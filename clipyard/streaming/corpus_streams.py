@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.functions import paths
 from clipyard.operators import archives, audio, audit, guards, trees
-from clipyard.operators.joins import lookup, prefilter
-from clipyard.operators.manifests import with_file_path
+from clipyard.operators.joins import lookup, prefilter, semi_join
 from clipyard.runtime import checkpoint, staged, together
 from clipyard.schemas import CORPORA, FILES, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
@@ -38,7 +38,8 @@ class ArchiveManifestStream(StreamJob):
                 F.col("current").isNull() | (version > F.col("current"))
             )
         )
-        members = archives.unpack(archives.archives_at(batch, newer))
+        opened = semi_join(batch, newer.select(F.col("archive_path").alias("path")), "path")
+        members = archives.unpack(opened)
         flagged = members.withColumn("damaged", archives.is_damaged())
         classified = staged(trees.classify_probed(flagged.drop("modified_at", "sha1", "sha256")))
 
@@ -120,7 +121,8 @@ class AuditStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        rows = checkpoint(with_file_path(batch, self.settings))
+        file_path = paths.resolve(F.col("path"), self.settings.base_dir)
+        rows = checkpoint(batch.withColumn("file_path", file_path))
         probed = output.table("probed_files", "file_path string, file_rate bigint, frames bigint")
         known = probed.upserted("file_path", among=rows)
         unseen = rows.select("file_path").distinct().join(known, "file_path", "left_anti")

@@ -8,9 +8,9 @@ from pyspark import inheritable_thread_target
 
 from clipyard import DEFAULTS
 from clipyard.jobs import JOBS, run_job
-from clipyard.operators.manifests import ManifestError
 from clipyard.plans import clip_sql, corpus_sql, run_sql
 from clipyard.schemas import INPUT_TABLES
+from clipyard.sinks.manifests import ManifestError
 from clipyard.streaming import clip_streams_sql
 from tests.model import model_of
 from tests.model import clips as clip_model

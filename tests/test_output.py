@@ -8,10 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clipyard import runtime
-from clipyard.operators.manifests import ManifestError
 from clipyard.schemas import INPUT_TABLES, MANIFEST_COLUMNS
 from clipyard.settings import Settings
-from clipyard.sinks.manifests import ManifestStore, single_root
+from clipyard.sinks.manifests import ManifestError, ManifestStore, single_root
 from clipyard.sinks.output import Output
 from clipyard.sources import manifest_csv
 from clipyard.sources.files import LOCAL, Mount
