@@ -5,12 +5,12 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 from zipfile import ZIP_BZIP2, BadZipFile, ZipFile, ZipInfo
 
-from clipyard.formats.headers import HEADER, NO_HEADER, FileBytes, read_header
+from clipyard.formats.headers import HEADER, FileBytes, read_header
 
 OK, DAMAGED, NO_FILES = "ok", "damaged", "no_files"
 
@@ -31,6 +31,10 @@ MEMBER = (
     "content binary, stored_at string"
 )
 
+# What can be found out about a file. Each may cost a pass over all its bytes.
+DIGESTS = ("sha1", "sha256")
+FACTS = (*DIGESTS, "header")
+
 _LARGEST_CELL_BYTES = 64 << 20
 _BUFFER_BYTES = 64 << 20
 _PIECE_BYTES = 1 << 20
@@ -83,14 +87,18 @@ def verify(archive: ZipFile, entries: Iterable[ZipInfo]) -> None:
             continue
 
 
-def _member(name: str, stream: BinaryIO, put_aside: PutAside | None) -> Member:
-    size, sha1, sha256 = 0, hashlib.sha1(), hashlib.sha256()
+def _member(
+    name: str, stream: BinaryIO, put_aside: PutAside | None, facts: Collection[str]
+) -> Member:
+    size, digests = 0, {kind: hashlib.new(kind) for kind in DIGESTS if kind in facts}
     while piece := stream.read(_PIECE_BYTES):
         size += len(piece)
-        sha1.update(piece)
-        sha256.update(piece)
-    header = read_header(FileBytes(stream, size), size) or NO_HEADER
-    member = Member(name, OK, size, sha1.hexdigest(), sha256.hexdigest(), *header)
+        for digest in digests.values():
+            digest.update(piece)
+    found = {kind: digest.hexdigest() for kind, digest in digests.items()}
+    if "header" in facts and (header := read_header(FileBytes(stream, size), size)):
+        found |= header._asdict()
+    member = Member(name, OK, size, **found)
     if not put_aside:
         return member
     stream.seek(0)
@@ -100,8 +108,10 @@ def _member(name: str, stream: BinaryIO, put_aside: PutAside | None) -> Member:
     return member._replace(stored_at=stored_at)
 
 
-def unpack(content: bytes, put_aside: PutAside | None = None) -> Iterator[Member]:
-    """Describe each file, or give one nameless member that says why there is none.
+def unpack(
+    content: bytes, put_aside: PutAside | None = None, facts: Collection[str] = FACTS
+) -> Iterator[Member]:
+    """Give each file's size and ``facts``, or one nameless member that says why there is none.
 
     With ``put_aside``, a member also has its ``content`` or, if that is too large for a table,
     the place that it is ``stored_at``. One bad entry condemns the archive, so nothing is yielded
@@ -123,7 +133,8 @@ def unpack(content: bytes, put_aside: PutAside | None = None) -> Iterator[Member
     for name, entry in files.items():
         if entry.file_size <= _LARGEST_CELL_BYTES:
             stream = io.BytesIO(held[entry] if held else b"".join(pieces(archive, entry)))
+            yield _member(name, stream, put_aside, facts)
         else:
-            stream = archive.open(entry)
-        with stream:
-            yield _member(name, stream, put_aside)
+            with archive.open(entry) as stream:
+                # A file that is put aside is named after its SHA-256.
+                yield _member(name, stream, put_aside, {*facts, "sha256"} if put_aside else facts)

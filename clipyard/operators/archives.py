@@ -1,6 +1,6 @@
 """Choosing and opening zip archives that are held as rows of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +31,18 @@ def newest_zips(archives: DataFrame) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame, output_folder: str | None = None) -> DataFrame:
+def unpack(
+    archives: DataFrame, output_folder: str | None = None, facts: Collection[str] = zips.FACTS
+) -> DataFrame:
     """One row with status ``ok`` for each file that an archive unpacks to below its root.
 
     A row has the file's size, digests and audio header. Its bytes leave the Python worker only if
     there is an ``output_folder``: as ``content`` or, above 64 MiB, as a file there whose URL is
     ``stored_at``. An archive that is ``damaged`` or has ``no_files`` gives one row that says so,
     without a path.
+
+    Spark cannot prune what a Python worker computes, so a job names the ``facts`` that it reads.
+    The columns of the others may be null.
     """
 
     def put_aside(digest: str, pieces: Iterable[bytes]) -> str:
@@ -48,7 +53,7 @@ def unpack(archives: DataFrame, output_folder: str | None = None) -> DataFrame:
         archives.withColumnRenamed("path", "archive_path"),
         ["archive_path", "root", "modified_at"],
         [F.col("content")],
-        partial(zips.unpack, put_aside=put_aside if output_folder else None),
+        partial(zips.unpack, put_aside=put_aside if output_folder else None, facts=facts),
         zips.MEMBER,
     )
     return members.withColumn("path", F.when(is_file(), F.concat_ws("/", "root", "member")))

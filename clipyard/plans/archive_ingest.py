@@ -280,7 +280,7 @@ def finish_extraction(
     def digest_zips() -> DataFrame:
         newest = archives.newest_zips(landed).select(F.col("archive_path").alias("path"))
         opened = semi_join(landed, newest, "path")
-        files = archives.unpack(opened).where(archives.is_file())
+        files = archives.unpack(opened, facts=["sha256"]).where(archives.is_file())
         return staged(files.select("archive_path", "root", "path", "size_bytes", "sha256"))
 
     _, wanted = together(spark, start_copy, digest_zips)
@@ -295,7 +295,7 @@ def finish_extraction(
     repairs = compared.where(F.col("state") != "present")
     if not repairs.isEmpty():
         affected = repairs.select(F.col("archive_path").alias("path")).distinct()
-        members = archives.unpack(semi_join(landed, affected, "path"), output.folder)
-        files = semi_join(members, repairs, "path")
+        opened = semi_join(landed, affected, "path")
+        files = semi_join(archives.unpack(opened, output.folder, facts=["sha256"]), repairs, "path")
         copy.append(files.withColumn("modified_at", F.current_timestamp()))
     return compared.select("root", "path", "size_bytes", "state")

@@ -41,8 +41,11 @@ def explode_archives(
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     output = Output.at(spark, output_dir)
     listed = ["archive_path", "member", "size_bytes", "sha1", "status"]
-    unpacked = archives.unpack(landed, output.folder).select(*listed, "content", "stored_at")
-    members = unpacked.where(archives.is_file() | archives.is_damaged())
+    members = (
+        archives.unpack(landed, output.folder, facts=["sha1"])
+        .where(archives.is_file() | archives.is_damaged())
+        .select(*listed, "content", "stored_at")
+    )
     return output.save("archive_members", members).latest().select(listed)
 
 
@@ -64,7 +67,7 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def digested(chosen: DataFrame) -> DataFrame:
         opened = semi_join(zips, chosen.select(F.col("archive_path").alias("path")), "path")
-        members = archives.unpack(opened)
+        members = archives.unpack(opened, facts=["sha256"])
         return staged(members.select(*versions.columns, "member", "status", "size_bytes", "sha256"))
 
     newest = checkpoint(last_two(versions))

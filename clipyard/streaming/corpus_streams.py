@@ -39,7 +39,7 @@ class ArchiveManifestStream(StreamJob):
             )
         )
         opened = semi_join(batch, newer.select(F.col("archive_path").alias("path")), "path")
-        members = archives.unpack(opened)
+        members = archives.unpack(opened, facts=["header"])
         flagged = members.withColumn("damaged", archives.is_damaged())
         classified = staged(trees.classify_probed(flagged.drop("modified_at", "sha1", "sha256")))
 

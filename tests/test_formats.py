@@ -1,5 +1,6 @@
 """The byte-level helpers, on made-up files whose facts are known by construction."""
 
+import hashlib
 import io
 import struct
 import wave
@@ -127,6 +128,26 @@ def test_unpacking_with_and_without_buffering(monkeypatch, buffer_bytes):
         assert unpacked(damaged) == [("", None, "damaged")]
 
 
+def test_unpacking_finds_out_only_what_is_asked_for():
+    content = make.zipped({"1.wav": make.wav()})
+    (whole,) = zips.unpack(content)
+    (digested,) = zips.unpack(content, facts=["sha1"])
+    (probed,) = zips.unpack(content, facts=["header"])
+    assert whole.format == "wav" and whole.sha1 == hashlib.sha1(make.wav()).hexdigest()
+    assert digested == zips.Member("1.wav", "ok", len(make.wav()), whole.sha1)
+    assert probed == whole._replace(sha1=None, sha256=None)
+
+
+def test_a_file_put_aside_is_named_by_its_digest_whatever_is_asked_for(monkeypatch):
+    def put_aside(digest: str, pieces) -> str:
+        assert digest == hashlib.sha256(b"".join(pieces)).hexdigest()
+        return digest
+
+    monkeypatch.setattr(zips, "_LARGEST_CELL_BYTES", 10)
+    (member,) = zips.unpack(make.zipped({"1.wav": make.wav()}), put_aside, facts=["sha1"])
+    assert (member.content, member.stored_at) == (None, hashlib.sha256(make.wav()).hexdigest())
+
+
 def test_an_entry_larger_than_any_spark_value_is_no_damage():
     file, piece = io.BytesIO(make.zipped(make.tree(2))), bytes(1 << 24)
     with zipfile.ZipFile(file, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
