@@ -62,9 +62,12 @@ def _scaled(stored: np.ndarray, found: Layout) -> np.ndarray:
     return stored.view(f"<i{found.bits // 8}") / 2 ** (found.bits - 1)
 
 
-def decode(data: bytes) -> Iterator[np.ndarray]:
-    """A readable WAV in pieces, as the mean of its channels in float32 with full scale at 1."""
-    found = layout(data, len(data))
+def decode(data: bytes, found: Layout | None = None) -> Iterator[np.ndarray]:
+    """A readable WAV in pieces, as the mean of its channels in float32 with full scale at 1.
+
+    ``found`` may be the layout of any range of its frames.
+    """
+    found = found or layout(data, len(data))
     frame_bytes = found.channels * found.bits // 8
     end = found.start + found.frames * frame_bytes
     step = _SAMPLES_AT_ONCE // found.channels * frame_bytes

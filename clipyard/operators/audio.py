@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from clipyard.formats import wav
 from clipyard.formats.headers import FLAC_HEADER_BYTES, HEADER, NO_HEADER, read_header
-from clipyard.operators.expand import expand
+from clipyard.sources.chunks import holds_bytes, read_each
 
 # A fingerprint names a clip that has no verse numbers. It is this many hex digits of the SHA-1 of
 # this many opening samples as little-endian float32, so recordings that open alike share one.
@@ -28,6 +28,11 @@ def is_riff(content: Column) -> Column:
     return _holds(content, 0, b"RIFF")
 
 
+def likely_wavs(files: DataFrame) -> DataFrame:
+    """Leave out what the JVM can tell is no WAV, so that it is not sent to Python."""
+    return files.where(is_riff(F.col("content"))) if holds_bytes(files) else files
+
+
 def _holds(content: Column, offset: int, expected: bytes) -> Column:
     return F.substring(content, offset + 1, len(expected)) == F.lit(expected)
 
@@ -52,12 +57,14 @@ def probe(files: DataFrame) -> DataFrame:
     All four are null where the content is null or is not readable audio.
     """
 
-    def describe(data: bytes | None, size: int | None) -> list[tuple]:
-        return [(data and read_header(data, size)) or NO_HEADER]
+    def describe(data: bytes | None, size: int | None = None) -> list[tuple]:
+        return [(data and read_header(data, size or len(data))) or NO_HEADER]
 
-    content = F.col("content")
-    inputs = [_bytes_that_describe(content), F.octet_length(content)]
-    return expand(files, _other_columns(files, "content"), inputs, describe, HEADER)
+    keep, content = _other_columns(files, "content"), F.col("content")
+    if not holds_bytes(files):
+        return read_each(files, keep, describe, HEADER)
+    openings = {"content": _bytes_that_describe(content), "_size": F.octet_length(content)}
+    return read_each(files.withColumns(openings), keep, describe, HEADER, [F.col("_size")])
 
 
 def decode_wav(files: DataFrame) -> DataFrame:
@@ -65,14 +72,13 @@ def decode_wav(files: DataFrame) -> DataFrame:
 
     def decode(content: bytes) -> Iterator[tuple]:
         header = read_header(content, len(content))
-        if header:
+        if header and header.format == "wav":
             samples = np.concatenate([np.empty(0, np.float32), *wav.decode(content)])
             peak = float(np.abs(samples).max()) if len(samples) else None
             yield *header, len(samples), peak, samples
 
-    riff_files = files.where(is_riff(F.col("content")))
     schema = f"{HEADER}, n_samples bigint, peak double, samples array<float>"
-    return expand(riff_files, _other_columns(files, "content"), [F.col("content")], decode, schema)
+    return read_each(likely_wavs(files), _other_columns(files, "content"), decode, schema)
 
 
 def waveform_digest(samples: Column) -> Column:

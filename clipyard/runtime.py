@@ -14,16 +14,26 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Session settings that choose between equivalent plans. None of them changes a result.
 BROADCAST_BYTES = "spark.clipyard.broadcastBytes"
+CSV_RANGE_BYTES = "spark.clipyard.csvRangeBytes"
+FILE_RANGE_BYTES = "spark.clipyard.fileRangeBytes"
 HOT_KEY_ROWS = "spark.clipyard.hotKeyRows"
+INDEX_BUCKET_ROWS = "spark.clipyard.indexBucketRows"
 SALTED_TOP_ROWS = "spark.clipyard.saltedTopRows"
+SMALL_ARCHIVE_BYTES = "spark.clipyard.smallArchiveBytes"
 SMALL_INPUT_BYTES = "spark.clipyard.smallInputBytes"
 TOP_ROWS = "spark.clipyard.topRows"
+WALK_ENTRIES = "spark.clipyard.walkEntries"
 TUNING_DEFAULTS = {
     BROADCAST_BYTES: 128 << 20,
+    CSV_RANGE_BYTES: 8 << 20,
+    FILE_RANGE_BYTES: 32 << 20,
     HOT_KEY_ROWS: 25_000,
+    INDEX_BUCKET_ROWS: 16_384,
     SALTED_TOP_ROWS: 1_000,
+    SMALL_ARCHIVE_BYTES: 4 << 20,
     SMALL_INPUT_BYTES: 2 << 20,
     TOP_ROWS: 10_000,
+    WALK_ENTRIES: 50_000,
 }
 
 

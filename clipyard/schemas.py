@@ -18,6 +18,8 @@ EXAMPLE = (
     "reciter string, duration double"
 )
 FILES = "path string, root string, size_bytes bigint, modified_at timestamp, content binary"
+FILE_CHUNKS = f"{FILES}, chunk_no bigint"
+FLAC_FILES = "file_id bigint, modified_at timestamp, content binary"
 CLIP_EXAMPLES = f"seq bigint, split string, shard string, landed_at timestamp, {EXAMPLE}"
 CORPORA = "root string, kind string, created_at timestamp"
 MANIFEST_ROWS = f"row_id bigint, root string, {MANIFEST}"
@@ -36,4 +38,5 @@ INPUT_TABLES = {
     "manifest_rows": MANIFEST_ROWS,
     "manifest_files": MANIFEST_FILES,
     "ingest_runs": INGEST_RUNS,
+    "flac_files": FLAC_FILES,
 }

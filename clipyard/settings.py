@@ -31,6 +31,12 @@ class Settings:
     min_chapter_reciters: int = _setting(25, "distinct reciter names a chapter corpus needs")
     complete_chapter_rows: int = _setting(1_000, "rows that make a chapter manifest complete")
     manifest_part_rows: int = _setting(1_000_000, "records in each part file of a manifest")
+    chunk_bytes: int = _setting(65_536, "bytes of a file in each row of a written table")
+    segment_frames: int = _setting(1_024, "samples in each row of a recording decoded in segments")
+
+    def __post_init__(self) -> None:
+        if min(self.chunk_bytes, self.segment_frames) < 1:
+            raise ValueError("chunk_bytes and segment_frames must be at least 1")
 
     def absolute(self, path: str) -> str:
         """``path`` anchored at the working directory, without ``.``, ``..`` or empty parts."""

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from clipyard import folders
 from clipyard.operators.joins import anti_join, semi_join
 from clipyard.runtime import checkpoint, scratch_folder
+from clipyard.sources.chunks import as_files
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +72,21 @@ class Table:
     def exists(self) -> bool:
         return any(self.newest_first())
 
-    def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), is_snapshot: bool = False
-    ) -> None:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: str = "") -> None:
+        """Write a new commit. ``mark`` names an empty file to put in it, and starts with ``_``."""
         if self.batch and any(map(self._is_own, islice(self._finished(), 1))):
             return
         folder = self._folder(self._n_attempts() + 1)
         if self.batch:
             folders.touch(self.spark, f"{folder}/_BATCH-{self.batch}")
-        if is_snapshot:
-            folders.touch(self.spark, f"{folder}/_SNAPSHOT")
+        if mark:
+            folders.touch(self.spark, f"{folder}/{mark}")
         writer = rows.select(*self.schema.names).write.partitionBy(list(partition_by))
         writer.options(**self.options, **_MARK_SUCCESS).save(folder, self.format, mode="append")
         log.info("wrote %s", folder)
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
+    def scan(self, commits: Sequence[str]) -> DataFrame:
+        """The rows in these commits, or in these partitions of commits, as ``history`` has them."""
         schema = StructType(list(self.schema)).add("commit", "string")
         if not commits:
             return self.spark.createDataFrame([], schema.add("file_name", "string")).limit(0)
@@ -95,7 +96,7 @@ class Table:
 
     def history(self, n_commits: int | None = None) -> DataFrame:
         """The rows of the last ``n_commits`` or of all, with their ``commit`` and ``file_name``."""
-        return self._scan(list(islice(self.newest_first(), n_commits)))
+        return self.scan(list(islice(self.newest_first(), n_commits)))
 
     def read(self) -> DataFrame:
         """The rows of a table that only ever grows."""
@@ -124,7 +125,7 @@ class Table:
         else:
             changed = checkpoint(changes.select(*self.schema.names))
             unchanged = self.upserted(*key).join(changed, list(key), "left_anti")
-            self.append(unchanged.unionByName(changed), is_snapshot=True)
+            self.append(unchanged.unionByName(changed), mark="_SNAPSHOT")
 
     def upserted(self, *key: str, among: DataFrame | None = None) -> DataFrame:
         """The last row written for each key.
@@ -132,7 +133,7 @@ class Table:
         With ``among``, only keys whose first column has one of its values there are looked at.
         """
         commits = self._since_snapshot()
-        rows = self._scan(commits)
+        rows = self.scan(commits)
         if commits and among is not None:
             rows = semi_join(rows, among.select(key[0]).distinct(), key[0])
         if len(commits) > 1:
@@ -140,19 +141,26 @@ class Table:
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.schema.names)
 
+    def _without_outdated(self, rows: DataFrame, key: str) -> DataFrame:
+        commits = self.commits()
+        if len(commits) < 2:
+            return rows
+        versions = self.scan(commits).select(key, "commit").distinct()
+        dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
+        outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")))
+        return anti_join(rows, outdated, [key, "commit"])
+
     def replaced(self, key: str) -> DataFrame:
         """For each key, all rows of the last write that has it.
 
         Versions are settled on the keys alone, so this suits large groups and rows with audio.
         """
-        commits = self.commits()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            versions = rows.select(key, "commit").distinct()
-            dated = versions.withColumn("_last", F.max("commit").over(Window.partitionBy(key)))
-            outdated = checkpoint(dated.where(F.col("commit") < F.col("_last")))
-            rows = anti_join(rows, outdated, [key, "commit"])
-        return rows.select(*self.schema.names)
+        return self._without_outdated(self.history(), key).select(*self.schema.names)
+
+    def files(self, key: str) -> DataFrame:
+        """Like ``replaced`` for a table of chunks, with one row for each file."""
+        versions = as_files(self.history(), sorted({key, "path", "commit"}))
+        return self._without_outdated(versions, key)
 
 
 @dataclass(frozen=True)
@@ -174,8 +182,8 @@ class Output:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.folder}/{name}", declared, self.batch, **storage)
 
-    def save(self, name: str, rows: DataFrame) -> Table:
-        table = self.table(name, rows.schema)
+    def save(self, name: str, rows: DataFrame, **storage) -> Table:
+        table = self.table(name, rows.schema, **storage)
         table.append(rows)
         return table
 
