@@ -1,16 +1,13 @@
 """The files that a zip archive unpacks to, with names that cannot leave its root."""
 
-import hashlib
 import io
 import lzma
 import struct
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import BinaryIO, NamedTuple
-from zipfile import ZIP_BZIP2, BadZipFile, ZipFile, ZipInfo
-
-from clipyard.formats.headers import HEADER, FileBytes, read_header
+from typing import NamedTuple
+from zipfile import ZIP_BZIP2, BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 OK, DAMAGED, NO_FILES = "ok", "damaged", "no_files"
 
@@ -26,36 +23,31 @@ DAMAGE = (
     zlib.error,
 )
 
-MEMBER = (
-    f"member string, status string, size_bytes bigint, sha1 string, sha256 string, {HEADER}, "
-    "content binary, stored_at string"
-)
+_PIECE_BYTES = 1 << 20
+# A local header ends with the lengths of the name and the extra field that follow it.
+_LOCAL_HEADER = "<26xHH"
 
-# What can be found out about a file. Each may cost a pass over all its bytes.
-DIGESTS = ("sha1", "sha256")
-FACTS = (*DIGESTS, "header")
+ENTRY = "member string, method int, crc bigint, file_size bigint, packed binary"
 
-_LARGEST_CELL_BYTES = 64 << 20
-_BUFFER_BYTES = 64 << 20
-_PIECE_BYTES = 1 << 20
 
+class Entry(NamedTuple):
+    """A line of the central directory with its compressed bytes: all that inflating it takes.
 
-class Member(NamedTuple):
-    member: str
-    status: str
-    size_bytes: int | None = None
-    sha1: str | None = None
-    sha256: str | None = None
-    format: str | None = None
-    sample_rate: int | None = None
-    channels: int | None = None
-    frames: int | None = None
-    content: bytes | None = None
-    stored_at: str | None = None
+    An entry that unpacks to no file has no ``member`` name, but has to pass its CRC all the same.
+    """
 
+    member: str | None
+    method: int
+    crc: int
+    file_size: int
+    packed: bytes
 
-# Stores the pieces of a file under its SHA-256, and returns the URL.
-PutAside = Callable[[str, Iterable[bytes]], str]
+    def open(self) -> ZipExtFile:
+        """The expanded bytes. Reading them to the end raises if they are damaged."""
+        info = ZipInfo()
+        info.compress_type, info.compress_size = self.method, len(self.packed)
+        info.CRC, info.file_size = self.crc, self.file_size
+        return ZipExtFile(io.BytesIO(self.packed), "rb", info)
 
 
 def files_of(archive: ZipFile) -> dict[str, ZipInfo]:
@@ -87,54 +79,14 @@ def verify(archive: ZipFile, entries: Iterable[ZipInfo]) -> None:
             continue
 
 
-def _member(
-    name: str, stream: BinaryIO, put_aside: PutAside | None, facts: Collection[str]
-) -> Member:
-    size, digests = 0, {kind: hashlib.new(kind) for kind in DIGESTS if kind in facts}
-    while piece := stream.read(_PIECE_BYTES):
-        size += len(piece)
-        for digest in digests.values():
-            digest.update(piece)
-    found = {kind: digest.hexdigest() for kind, digest in digests.items()}
-    if "header" in facts and (header := read_header(FileBytes(stream, size), size)):
-        found |= header._asdict()
-    member = Member(name, OK, size, **found)
-    if not put_aside:
-        return member
-    stream.seek(0)
-    if size <= _LARGEST_CELL_BYTES:
-        return member._replace(content=stream.read(size))
-    stored_at = put_aside(member.sha256, iter(partial(stream.read, _PIECE_BYTES), b""))
-    return member._replace(stored_at=stored_at)
-
-
-def unpack(
-    content: bytes, put_aside: PutAside | None = None, facts: Collection[str] = FACTS
-) -> Iterator[Member]:
-    """Give each file's size and ``facts``, or one nameless member that says why there is none.
-
-    With ``put_aside``, a member also has its ``content`` or, if that is too large for a table,
-    the place that it is ``stored_at``. One bad entry condemns the archive, so nothing is yielded
-    until all have been checked. An archive that outgrows the buffer is read again for that.
-    """
-    try:
-        archive = ZipFile(io.BytesIO(content))
-        entries, held = archive.infolist(), {}
-        if sum(entry.file_size for entry in entries) <= _BUFFER_BYTES:
-            held = {entry: b"".join(pieces(archive, entry)) for entry in entries}
-        else:
-            verify(archive, entries)
-    except (*DAMAGE, OSError):
-        yield Member("", DAMAGED)
-        return
-    files = files_of(archive)
-    if not files:
-        yield Member("", NO_FILES)
-    for name, entry in files.items():
-        if entry.file_size <= _LARGEST_CELL_BYTES:
-            stream = io.BytesIO(held[entry] if held else b"".join(pieces(archive, entry)))
-            yield _member(name, stream, put_aside, facts)
-        else:
-            with archive.open(entry) as stream:
-                # A file that is put aside is named after its SHA-256.
-                yield _member(name, stream, put_aside, {*facts, "sha256"} if put_aside else facts)
+def entries_of(content: bytes) -> Iterator[Entry]:
+    """Slice an archive into its entries without inflating any. Raises if its layout is damaged."""
+    archive = ZipFile(io.BytesIO(content))
+    members = {info: name for name, info in files_of(archive).items()}
+    for info in archive.infolist():
+        # This checks the local header, and that the entry is neither encrypted nor overlapping.
+        archive.open(info).close()
+        start = info.header_offset + struct.calcsize(_LOCAL_HEADER)
+        start += sum(struct.unpack_from(_LOCAL_HEADER, content, info.header_offset))
+        packed, file_size = content[start : start + info.compress_size], min(info.file_size, 2**62)
+        yield Entry(members.get(info), info.compress_type, info.CRC, file_size, packed)

@@ -13,6 +13,7 @@ from clipyard.plans import (
     clip_ingest,
     clip_reports,
     clip_selection,
+    corpus_store,
     coverage,
     manifest_exchange,
     manifest_upkeep,
@@ -26,6 +27,7 @@ _MODULES = (
     clip_reports,
     archive_ingest,
     archive_reports,
+    corpus_store,
     audio_files,
     audits,
     manifest_exchange,

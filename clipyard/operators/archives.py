@@ -1,16 +1,102 @@
 """Choosing and opening zip archives that are held as rows of a table."""
 
-from collections.abc import Collection, Iterable
+import io
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.formats import zips
+from clipyard.formats.headers import HEADER, FileBytes, read_header
 from clipyard.operators.expand import expand
-from clipyard.sources.files import Mount
-
-UNPACKED = f"archive_path string, root string, path string, {zips.MEMBER}"
+from clipyard.operators.joins import anti_join
+from clipyard.runtime import SMALL_ARCHIVE_BYTES, parallelism, staged, tuning
+from clipyard.sources.chunks import PIECE_BYTES, chunk_rows
+
+MEMBER = (
+    "member string, status string, chunk_no bigint, content binary, size_bytes bigint, "
+    f"sha1 string, sha256 string, {HEADER}"
+)
+UNPACKED = f"archive_path string, root string, path string, {MEMBER}"
+
+# What can be found out about a file as it is inflated.
+DIGESTS = ("sha1", "sha256")
+FACTS = (*DIGESTS, "header")
+
+_ARCHIVE = ["archive_path", "root", "modified_at"]
+_BUFFER_BYTES = 64 << 20
+# The bytes are in memory, so even an error of the operating system's kind is about them.
+_DAMAGE = (*zips.DAMAGE, OSError)
+
+
+class Member(NamedTuple):
+    member: str
+    status: str
+    chunk_no: int | None = None
+    content: bytes | None = None
+    size_bytes: int | None = None
+    sha1: str | None = None
+    sha256: str | None = None
+    format: str | None = None
+    sample_rate: int | None = None
+    channels: int | None = None
+    frames: int | None = None
+
+
+@dataclass(frozen=True)
+class Inflater:
+    """Turns entries into the rows of their chunks or, without ``chunk_bytes``, one row each."""
+
+    chunk_bytes: int | None = None
+    facts: Collection[str] = FACTS
+
+    def _rows(self, entry: zips.Entry) -> Iterator[Member]:
+        stream, header = entry.open(), None
+        if entry.file_size <= _BUFFER_BYTES:
+            data = stream.read(entry.file_size + 1)
+            stream = io.BytesIO(data)
+            header = read_header(data, len(data)) if "header" in self.facts else None
+        elif "header" in self.facts:
+            header = read_header(FileBytes(entry.open(), entry.file_size), entry.file_size)
+
+        digests = [kind for kind in DIGESTS if kind in self.facts]
+        pieces = iter(partial(stream.read, self.chunk_bytes or PIECE_BYTES), b"")
+        for number, piece, size, *digested in chunk_rows(pieces, digests):
+            chunk = (number, piece) if self.chunk_bytes else (None, None)
+            if entry.member and size is not None:
+                facts = dict(zip(digests, digested)) | (header._asdict() if header else {})
+                yield Member(entry.member, zips.OK, *chunk, size, **facts)
+            elif entry.member and self.chunk_bytes:
+                yield Member(entry.member, zips.OK, *chunk)
+
+    def whole(self, content: bytes) -> Iterator[Member]:
+        """The rows of a small archive, of which none is given before all have passed their CRC.
+
+        One that expands beyond the buffer is checked first, and is inflated again for its rows.
+        """
+        try:
+            entries = list(zips.entries_of(content))
+            rows = (row for entry in entries for row in self._rows(entry))
+            if self.chunk_bytes and sum(entry.file_size for entry in entries) > _BUFFER_BYTES:
+                for entry in entries:
+                    list(Inflater(facts=())._rows(entry))
+            else:
+                rows = list(rows)
+        except _DAMAGE:
+            yield Member("", zips.DAMAGED)
+        else:
+            has_files = any(entry.member for entry in entries)
+            yield from rows if has_files else [Member("", zips.NO_FILES)]
+
+    def one_entry(self, status: str, *entry) -> Iterator[Member]:
+        """The rows of one line of ``_directory``. Damage shows as a last row that says so."""
+        try:
+            yield from self._rows(zips.Entry(*entry)) if status == zips.OK else [Member("", status)]
+        except _DAMAGE:
+            yield Member("", zips.DAMAGED)
 
 
 def zips_of(archives: DataFrame) -> DataFrame:
@@ -31,31 +117,52 @@ def newest_zips(archives: DataFrame) -> DataFrame:
     )
 
 
+def _directory(content: bytes) -> Iterator[tuple]:
+    """A status and a ``zips.ENTRY`` for each entry, and one more row if there is no sound file."""
+    status = zips.NO_FILES
+    try:
+        for entry in zips.entries_of(content):
+            status = zips.OK if entry.member else status
+            yield zips.OK, *entry
+    except _DAMAGE:
+        status = zips.DAMAGED
+    if status != zips.OK:
+        yield status, *[None] * len(zips.Entry._fields)
+
+
+def _unpack_by_entry(archives: DataFrame, inflater: Inflater) -> DataFrame:
+    """Deal out the compressed entries, inflate each once, and then withdraw damaged archives."""
+    line = f"status string, {zips.ENTRY}"
+    entries = expand(archives, _ARCHIVE, [F.col("content")], _directory, line)
+    dealt = entries.repartition(parallelism(archives.sparkSession), "archive_path", "member", "crc")
+    inputs = [F.col(name) for name in ("status", *zips.Entry._fields)]
+    rows = staged(expand(dealt, _ARCHIVE, inputs, inflater.one_entry, MEMBER))
+    damaged = rows.where(is_damaged())
+    if damaged.isEmpty():
+        return rows
+    verdicts = damaged.select(*_ARCHIVE, "member", "status").distinct()
+    sound = anti_join(rows, verdicts, ["archive_path"])
+    return sound.unionByName(verdicts, allowMissingColumns=True)
+
+
 def unpack(
-    archives: DataFrame, output_folder: str | None = None, facts: Collection[str] = zips.FACTS
+    archives: DataFrame, chunk_bytes: int | None = None, facts: Collection[str] = FACTS
 ) -> DataFrame:
-    """One row with status ``ok`` for each file that an archive unpacks to below its root.
+    """Rows with status ``ok`` for each file that an archive unpacks to below its root.
 
-    A row has the file's size, digests and audio header. Its bytes leave the Python worker only if
-    there is an ``output_folder``: as ``content`` or, above 64 MiB, as a file there whose URL is
-    ``stored_at``. An archive that is ``damaged`` or has ``no_files`` gives one row that says so,
-    without a path.
+    With ``chunk_bytes``, these are the file's chunks, of which the last has its size, digests and
+    audio header. Without, there is just that row, and no bytes leave the Python worker. An archive
+    that is ``damaged`` or has ``no_files`` gives one row that says so, without a path.
 
-    Spark cannot prune what a Python worker computes, so a job names the ``facts`` that it reads.
-    The columns of the others may be null.
+    A small archive is unpacked where it is scanned, and a large one by many tasks. Spark cannot
+    prune what a Python worker computes, so a job names the ``facts`` that it reads.
     """
-
-    def put_aside(digest: str, pieces: Iterable[bytes]) -> str:
-        Mount(output_folder).write_new(f"/large_files/{digest}", pieces)
-        return f"{output_folder}/large_files/{digest}"
-
-    members = expand(
-        archives.withColumnRenamed("path", "archive_path"),
-        ["archive_path", "root", "modified_at"],
-        [F.col("content")],
-        partial(zips.unpack, put_aside=put_aside if output_folder else None, facts=facts),
-        zips.MEMBER,
-    )
+    named = archives.withColumnRenamed("path", "archive_path")
+    inflater = Inflater(chunk_bytes, facts)
+    is_small = F.col("size_bytes") <= tuning(archives.sparkSession, SMALL_ARCHIVE_BYTES)
+    members = expand(named.where(is_small), _ARCHIVE, [F.col("content")], inflater.whole, MEMBER)
+    if not named.where(~is_small).isEmpty():
+        members = members.unionByName(_unpack_by_entry(named.where(~is_small), inflater))
     return members.withColumn("path", F.when(is_file(), F.concat_ws("/", "root", "member")))
 
 
@@ -65,3 +172,9 @@ def is_file() -> Column:
 
 def is_damaged() -> Column:
     return F.col("status") == zips.DAMAGED
+
+
+def damage_report(unpacked: DataFrame) -> DataFrame:
+    """The damaged archives, as they are quarantined."""
+    reason = F.col("status").alias("reason")
+    return unpacked.where(is_damaged()).select("root", "archive_path", reason)

@@ -12,14 +12,13 @@ from clipyard.operators.joins import lookup, semi_join
 from clipyard.plans import chapter_steps as steps
 from clipyard.plans.archive_reports import pending_archives
 from clipyard.runtime import checkpoint, staged, together
-from clipyard.schemas import CORPORA, FILES, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, FILE_CHUNKS, FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore
-from clipyard.sinks.output import Output
+from clipyard.sinks.output import Output, Table
+from clipyard.sources.chunks import CHUNK_TABLE_OPTIONS, is_last_chunk, read_files, to_chunks
 from clipyard.sources.files import TableStore
 
-_DIGESTED_FILES = f"{FILES}, sha256 string, stored_at string"
-
 
 def ingest_audio_tree(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -30,7 +29,7 @@ def ingest_audio_tree(
     manifest rows with their root's ``outcome``; only roots that pass the guards are published.
     """
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     roots = trees.chapter_roots(corpora)
     classified = trees.classify_trees(stored, roots)
     output = Output.at(spark, output_dir)
@@ -39,32 +38,33 @@ def ingest_audio_tree(
     return manifest
 
 
-def _unpack_new(landed: DataFrame, chosen: DataFrame, output: Output) -> DataFrame:
+def _unpacked(output: Output) -> Table:
+    return output.table("unpacked", archives.UNPACKED, options=CHUNK_TABLE_OPTIONS)
+
+
+def _unpack_new(
+    landed: DataFrame, chosen: DataFrame, output: Output, settings: Settings
+) -> DataFrame:
     """Unpack each root's chosen archive into the ``unpacked`` table, unless it has audio there.
 
     Returns that table. It includes the row that marks each damaged archive.
     """
-    table = output.table("unpacked", archives.UNPACKED)
+    table = _unpacked(output)
     if table.exists():
         chosen = checkpoint(chosen.join(trees.roots_with_audio(table.read()), "root", "left_anti"))
     if not chosen.isEmpty():
         opened = semi_join(landed, chosen.select(F.col("archive_path").alias("path")), "path")
-        table.append(archives.unpack(opened, output.folder))
+        table.append(archives.unpack(opened, settings.chunk_bytes))
     return table.replaced("root")
 
 
 def _classify_unpacked(unpacked: DataFrame, roots: DataFrame) -> DataFrame:
     """Classify the given roots' files by the headers that were read as they were unpacked."""
-    probed = unpacked.where(archives.is_file()).select("root", "path", *Header._fields)
+    probed = unpacked.where(is_last_chunk()).select("root", "path", *Header._fields)
     wanted = lookup(probed, roots.select("root"), ["root"], "path", how="left_semi")
     return trees.classify_probed(wanted)
 
 
-def _report_damage(unpacked: DataFrame, output: Output) -> None:
-    damaged = unpacked.where(archives.is_damaged()).withColumnRenamed("status", "reason")
-    output.quarantine("archives", damaged.select("root", "archive_path", "reason"))
-
-
 def _report_unpublished(
     chosen: DataFrame, unpacked: DataFrame, manifest: DataFrame, output: Output, settings: Settings
 ) -> None:
@@ -99,14 +99,14 @@ def _ingest_zips(
             raise FileNotFoundError(f"no landed archive has the path {archive_path}")
     else:
         chosen = checkpoint(archives.newest_zips(landed))
-    unpacked = _unpack_new(landed, chosen, output)
+    unpacked = _unpack_new(landed, chosen, output, settings)
     manifest = steps.guard_manifests(_classify_unpacked(unpacked, chosen), output, settings)
     published = steps.passed_roots(manifest)
 
     def publish_and_audit() -> tuple[DataFrame, DataFrame]:
         steps.publish(manifest, output, settings)
         records = ManifestStore(output).read_back(published)
-        store = TableStore(unpacked.where(archives.is_file()))
+        store = TableStore(_unpacked(output).files("root"))
         return audit.record_audit(audit.audit_sample(records, store, settings), output, strict)
 
     all_roots = landed.select("root").distinct().join(chosen, "root", "left")
@@ -114,7 +114,7 @@ def _ingest_zips(
         output.spark,
         publish_and_audit,
         lambda: steps.record_origin(published, output, settings, dataset_slug),
-        lambda: _report_damage(unpacked, output),
+        lambda: output.quarantine("archives", archives.damage_report(unpacked)),
         lambda: _report_unpublished(all_roots, unpacked, manifest, output, settings),
     )
     return manifest, draws, summary
@@ -131,7 +131,7 @@ def ingest_archives(
 ) -> DataFrame:
     """Unpack each root's newest zip, or just ``archive_path``, then publish and audit its manifest.
 
-    Files are kept byte for byte in the ``unpacked`` table, and a rerun does not unpack a root that
+    Files are kept as chunks in the ``unpacked`` table, and a rerun does not unpack a root that
     has audio there. ``dataset_slug`` names the source in the provenance record. Roots that are not
     published are listed with the reason in ``quarantine/roots``. A failed audit leaves the
     manifests in place, and logs a warning or, if ``strict``, raises ``AuditError``. Returns the
@@ -196,7 +196,7 @@ def resume_archive_ingest(
     ``strict``, raises ``AuditError``. Returns each root's ``action``, its size and whether it was
     ``published``.
     """
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     output = Output.at(spark, output_dir)
@@ -205,7 +205,7 @@ def resume_archive_ingest(
     reused = plan.where(F.col("action") == steps.REUSE_TREE)
     extracted = plan.where(F.col("action") == steps.EXTRACT)
 
-    unpacked = _unpack_new(landed, extracted, output)
+    unpacked = _unpack_new(landed, extracted, output, settings)
     added = _classify_unpacked(unpacked, extracted)
     classified = trees.classify_trees(stored, reused).unionByName(added)
     manifest = steps.guard_manifests(classified, output, settings)
@@ -216,14 +216,14 @@ def resume_archive_ingest(
         records = ManifestStore(output).read_back(published)
         old_rows = lookup(manifest_rows, complete, ["root"], "row_id", how="left_semi")
         rows = records.withColumnRenamed("record_no", "row_id").unionByName(old_rows)
-        files = stored.unionByName(trees.audio_files(unpacked), allowMissingColumns=True)
-        audit.record_audit(audit.audit_sample(rows, TableStore(files), settings), output, strict)
+        store = TableStore(stored, trees.audio_files(_unpacked(output).files("root")))
+        audit.record_audit(audit.audit_sample(rows, store, settings), output, strict)
 
     together(
         spark,
         publish_and_audit,
         lambda: steps.record_origin(runs.without_attribution(published, stored), output, settings),
-        lambda: _report_damage(unpacked, output),
+        lambda: output.quarantine("archives", archives.damage_report(unpacked)),
     )
     return _resumption_report(plan, unpacked, manifest, settings)
 
@@ -252,13 +252,18 @@ def _resumption_report(
     )
 
 
+def _store_copy(output: Output) -> Table:
+    schema = f"{FILE_CHUNKS}, sha256 string"
+    return output.table("stored_files", schema, options=CHUNK_TABLE_OPTIONS)
+
+
 def repaired_store(output: Output) -> DataFrame:
-    """The copy of the file store that ``finish_extraction`` maintains."""
-    return output.table("stored_files", _DIGESTED_FILES).replaced("path")
+    """The chunks of the store that ``finish_extraction`` maintains, fit to be ``stored_files``."""
+    return _store_copy(output).replaced("path")
 
 
 def finish_extraction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Complete half-unpacked trees, which a plain rerun skips because they already hold audio.
 
@@ -268,14 +273,12 @@ def finish_extraction(
     found.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    output = Output.at(spark, output_dir)
-    copy = output.table("stored_files", _DIGESTED_FILES)
+    copy = _store_copy(Output.at(spark, output_dir))
 
     def start_copy() -> None:
         if not copy.exists():
-            added = {"sha256": F.sha2("content", 256), "stored_at": F.lit(None).cast("string")}
-            copy.append(stored.withColumns(added))
+            stored = read_files(spark, f"{data_dir}/stored_files.parquet")
+            copy.append(to_chunks(stored, settings.chunk_bytes, ["sha256"]))
 
     def digest_zips() -> DataFrame:
         newest = archives.newest_zips(landed).select(F.col("archive_path").alias("path"))
@@ -284,7 +287,8 @@ def finish_extraction(
         return staged(files.select("archive_path", "root", "path", "size_bytes", "sha256"))
 
     _, wanted = together(spark, start_copy, digest_zips)
-    current = copy.history().groupBy("path").agg(F.max_by("sha256", "commit").alias("current"))
+    versions = copy.history().where(is_last_chunk())
+    current = versions.groupBy("path").agg(F.max_by("sha256", "commit").alias("current"))
     state = (
         F.when(F.col("current").isNull(), "absent")
         .when(F.col("current") == F.col("sha256"), "present")
@@ -296,6 +300,7 @@ def finish_extraction(
     if not repairs.isEmpty():
         affected = repairs.select(F.col("archive_path").alias("path")).distinct()
         opened = semi_join(landed, affected, "path")
-        files = semi_join(archives.unpack(opened, output.folder, facts=["sha256"]), repairs, "path")
-        copy.append(files.withColumn("modified_at", F.current_timestamp()))
+        chunks = archives.unpack(opened, settings.chunk_bytes, facts=["sha256"])
+        needed = semi_join(chunks, repairs, "path")
+        copy.append(needed.withColumn("modified_at", F.current_timestamp()))
     return compared.select("root", "path", "size_bytes", "state")

@@ -8,7 +8,9 @@ from clipyard.operators.joins import lookup, semi_join
 from clipyard.operators.ranking import first_per_group
 from clipyard.runtime import checkpoint, staged
 from clipyard.schemas import CORPORA, FILES
+from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
+from clipyard.sources.chunks import CHUNK_TABLE_OPTIONS, is_last_chunk, read_listing
 
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +19,7 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     Only paths and times are read, so this is cheap however large the archives are.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     newest = archives.newest_zips(landed)
     unpacked = trees.roots_with_audio(stored)
@@ -31,22 +33,22 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Expand every landed archive into the ``archive_members`` table, one row per file.
+    """Expand every landed archive into the ``archive_members`` table, which holds files in chunks.
 
-    Returns each file's name, size and SHA-1. A damaged archive gives one row that says so. In the
-    table, a file that is too large for a row has no ``content`` but the URL it is ``stored_at``.
+    Returns each file's name, size and SHA-1. A damaged archive gives one row that says so.
     """
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    output = Output.at(spark, output_dir)
     listed = ["archive_path", "member", "size_bytes", "sha1", "status"]
-    members = (
-        archives.unpack(landed, output.folder, facts=["sha1"])
+    chunks = (
+        archives.unpack(landed, settings.chunk_bytes, facts=["sha1"])
         .where(archives.is_file() | archives.is_damaged())
-        .select(*listed, "content", "stored_at")
+        .select(*listed, "chunk_no", "content")
     )
-    return output.save("archive_members", members).latest().select(listed)
+    output = Output.at(spark, output_dir)
+    table = output.save("archive_members", chunks, options=CHUNK_TABLE_OPTIONS)
+    return table.latest().where(is_last_chunk() | archives.is_damaged()).select(listed)
 
 
 def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:

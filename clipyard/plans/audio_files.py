@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import paths
 from clipyard.operators import audio, guards, trees
-from clipyard.schemas import CORPORA, FILES
+from clipyard.operators.segments import decode_segments
+from clipyard.schemas import CORPORA
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sources.chunks import read_files, read_listing
 
 
 def list_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,13 +16,13 @@ def list_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For a real folder, see ``clipyard.plans.folder_ingest.list_audio_folder``.
     """
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     return trees.list_in_order(stored)
 
 
 def probe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the real format, rate, channels and length of every stored audio file."""
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     probed = audio.probe(trees.audio_files(stored).select("path", "content"))
     return probed.select(
         "path",
@@ -35,14 +37,28 @@ def probe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_wav_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file that is a WAV, whatever its name, to mono floats at its own rate."""
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     decoded = audio.decode_wav(stored.select("path", "content"))
     return decoded.select("path", "sample_rate", "channels", "n_samples", "peak", "samples")
 
 
+def decode_wav_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Decode every stored WAV, however long, into rows of ``segment_frames`` mono samples.
+
+    In the order of ``first_frame``, a file's rows make up the waveform that ``decode_wav_audio``
+    gives in one. Each also has the length and the peak of that whole waveform.
+    """
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
+    return decode_segments(stored, settings.segment_frames).select(
+        "path", "first_frame", "sample_rate", "file_frames", "file_peak", "samples"
+    )
+
+
 def audio_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored audio by its real format, rate and channels, and count misleading names."""
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     files = trees.audio_files(stored)
     extension = paths.extension(F.col("path")).alias("name")
     named = files.select("root", "size_bytes", "content", extension)
@@ -68,7 +84,7 @@ def tree_ingest_summary(
 ) -> DataFrame:
     """Preview tree ingestion: what becomes of each chapter corpus's files, and the guards' word."""
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     roots = trees.chapter_roots(corpora)
     statuses = {
         "n_ignored": trees.IGNORED,

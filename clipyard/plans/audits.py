@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from clipyard.functions import csv_text, paths
 from clipyard.functions.times import duration_matches
 from clipyard.operators import audio, audit
+from clipyard.operators.flac import audit_flac
 from clipyard.operators.joins import lookup
 from clipyard.operators.selection import sample_n
 from clipyard.runtime import checkpoint
-from clipyard.schemas import CORPORA, FILES, MANIFEST_FILES, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, FLAC_FILES, MANIFEST_FILES, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.files import TableStore
+from clipyard.sources.chunks import read_files
+from clipyard.sources.files import TableStore, fetch
 from clipyard.sources.manifest_csv import split_records
 
 
@@ -24,7 +26,7 @@ def verify_manifest_sample(
     With ``strict``, having no rows or any bad draw raises ``AuditError``.
     """
     manifest = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     verdicts = audit.audit_sample(manifest, TableStore(stored), settings)
     if strict:
         if manifest.isEmpty():
@@ -39,7 +41,7 @@ def verify_manifest_full(
 ) -> DataFrame:
     """Check every manifest row against its file, and quarantine the rows that fail."""
     manifest = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     verdicts = checkpoint(audit.audit_rows(manifest, TableStore(stored), settings))
     failures = verdicts.where(audit.is_failure()).select(*manifest.columns, "verdict")
     Output.at(spark, output_dir).quarantine("manifest_rows", failures)
@@ -54,7 +56,7 @@ def verify_manifest_files(
     A record that is malformed, or whose file lacks the path or the rate column, fails too.
     """
     csv_files = spark.read.schema(MANIFEST_FILES).parquet(f"{data_dir}/manifest_files.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     records = split_records(csv_files).select(
         "csv_path",
         "record_no",
@@ -73,6 +75,25 @@ def verify_manifest_files(
     return totals.withColumn("outcome", outcome.otherwise("passed"))
 
 
+def audit_flac_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check every block of every FLAC recording, so that cut-off and corrupted files fail.
+
+    Returns each file's ``verdict``, what its header states and how much of it is sound. Files that
+    are not ``ok`` are quarantined, and with ``strict`` any of them then raises ``AuditError``.
+    """
+    recordings = spark.read.schema(FLAC_FILES).parquet(f"{data_dir}/flac_files.parquet")
+    verdicts = checkpoint(audit_flac(recordings, "file_id"))
+    failures = verdicts.where(audit.is_failure())
+    Output.at(spark, output_dir).quarantine("flac_files", failures)
+    if strict and (first := failures.orderBy("file_id").first()):
+        raise audit.AuditError(
+            f"{failures.count()} FLAC files failed; file {first.file_id} is {first.verdict}"
+        )
+    return verdicts
+
+
 def estimate_audit_failures(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, sample_size: int = 10_000
 ) -> DataFrame:
@@ -81,7 +102,7 @@ def estimate_audit_failures(
     With the default size, the standard error of a share is at most 0.005.
     """
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     manifest = manifest_rows.select("row_id", "path", "sample_rate")
     sample = checkpoint(sample_n(manifest, sample_size, settings.seed, "row_id"))
     verdicts = audit.audit_rows(sample, TableStore(stored), settings)
@@ -98,11 +119,11 @@ def manifest_duration_check(
 ) -> DataFrame:
     """Find what a verdict leaves out: wrong listed durations, and verse clips that are not mono."""
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     file_path = paths.resolve(F.col("path"), settings.base_dir).alias("file_path")
     rows = manifest_rows.select("row_id", "root", "path", "duration_s", file_path)
-    probed = audio.probe(TableStore(stored).fetch(rows)).dropna(subset="format")
+    probed = audio.probe(fetch(stored, rows)).dropna(subset="format")
     measured = probed.select("file_path", audio.measured_seconds().alias("measured_s"), "channels")
     compared = lookup(rows, measured, ["file_path"], spread_by="row_id", how="inner").withColumn(
         "bad_duration", ~duration_matches(F.col("duration_s"), F.col("measured_s"))

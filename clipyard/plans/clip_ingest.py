@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,13 +13,15 @@ from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import broadcast_if_small, drop_ids
 from clipyard.operators.ranking import number_rows, running_totals
 from clipyard.runtime import TOP_ROWS, checkpoint, staged, together, tuning
-from clipyard.schemas import CLIP_EXAMPLES, EXAMPLE, FILES, MANIFEST_COLUMNS
+from clipyard.schemas import CLIP_EXAMPLES, EXAMPLE, MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
 from clipyard.sinks.manifests import ManifestError, ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
-from clipyard.sources.files import FolderStore, Mount
-from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, read_manifests
+from clipyard.sources.chunks import read_files
+from clipyard.sources.files import FolderStore
+from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, plan_manifests, read_records
+from clipyard.sources.mounts import Mount
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +50,10 @@ def ingest_subset(examples: DataFrame, output: Output, settings: Settings = DEFA
     """
     root = single_root(output.spark, settings.verse_root)
     store = FolderStore(Mount(output.folder, settings.base_dir), settings.base_dir)
-    records = read_manifests(root, store.mount)
+    ranges = plan_manifests(root, store.mount)
+    records = read_records(ranges, store.mount)
     has_manifest = store.mount.exists(f"{settings.verse_root}/{MANIFEST_FILE}")
-    listed = has_manifest and count_records(root, store.mount).first()
+    listed = has_manifest and count_records(ranges).first()
     if listed and listed.n_records >= settings.target_clips:
         log.info("the manifest of %s meets the target and is only audited", settings.verse_root)
         records = checkpoint(records.fillna({"reciter": ""}))
@@ -196,10 +199,10 @@ def ingest_all_clips(
 def read_shards(spark: SparkSession, folder: str, split: str = "*") -> DataFrame:
     """The shards of one ``split``, or of all, with the clip table's columns and ``row_no``.
 
-    A shard is one file: ``<split>-<anything>.parquet``, which is also its name, or the file in
-    ``split=<split>/shard=<name>``. Files of other splits are not opened. ``row_no`` is a row's
-    place in its shard, from 1, and ``seq`` its place, from 0, when the shards are taken in the
-    order of their names. Only row counts are read to find it.
+    A shard is a file ``<split>-<anything>.parquet``, which is also its name, or the files in
+    ``split=<split>/shard=<name>`` in the order of their names. Files of other splits are not
+    opened. ``row_no`` is a row's place in its shard, from 1, and ``seq`` its place, from 0, when
+    the shards are taken in the order of their names. Only row counts are read to find them.
     """
     reader, location = spark.read.schema(EXAMPLE), folders.literal(folder)
     if folders.has_match(spark, folder, f"split={split}"):
@@ -222,12 +225,21 @@ def read_shards(spark: SparkSession, folder: str, split: str = "*") -> DataFrame
         shard.alias("shard"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         *StructType.fromDDL(EXAMPLE).names,
-        (F.col("_metadata.row_index") + 1).alias("row_no"),
+        "_metadata.file_path",
+        "_metadata.row_index",
+    )
+    order, start, index = ["shard", "split", "file_path"], F.col("start"), F.col("row_index")
+    ends = running_totals(located.groupBy(order).count(), order, {"end": F.col("count")})
+    starts = checkpoint(
+        ends.withColumn("start", F.col("end") - F.col("count"))
+        .withColumn("shard_start", F.min(start).over(Window.partitionBy("shard", "split")))
+        .select("file_path", "start", "shard_start")
+    )
+    return located.join(broadcast_if_small(starts), "file_path").select(
+        (start + index).alias("seq"),
+        *located.columns[:-2],
+        (start - F.col("shard_start") + index + 1).alias("row_no"),
     )
-    ends = running_totals(located.groupBy("shard").count(), ["shard"], {"end": F.col("count")})
-    starts = checkpoint(ends.select("shard", (F.col("end") - F.col("count")).alias("start")))
-    seq = (F.col("start") + F.col("row_no") - 1).alias("seq")
-    return located.join(broadcast_if_small(starts), "shard").select(seq, *located.columns)
 
 
 def ingest_shards(
@@ -258,7 +270,7 @@ def resume_clip_ingest(
     whether it was ``kept`` or ``written``, and the ``frames`` that its file now has.
     """
     examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     in_corpus = F.col("path").startswith(settings.verse_root + "/")
     output = Output.at(spark, output_dir)
     store = WavTable(output, existing=stored.where(in_corpus))

@@ -10,13 +10,14 @@ from clipyard.functions import labels
 from clipyard.operators import audio, clips, trees
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
-from clipyard.schemas import CLIP_EXAMPLES, CORPORA, FILES
+from clipyard.schemas import CLIP_EXAMPLES, CORPORA
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sources.chunks import read_files
 
 
 def chapter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each reciter of a chapter corpus the chapters that only others there have."""
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     recordings = trees.classify_trees(stored, trees.chapter_roots(corpora)).where(trees.is_clip())
     reciters = checkpoint(
@@ -65,7 +66,7 @@ def verse_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def reciter_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each reciter's usable audio in the clip table and in the chapter corpora, by slug."""
     examples = spark.read.schema(CLIP_EXAMPLES).parquet(f"{data_dir}/clip_examples.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     valid = clips.valid_clips(examples, settings)
     verses = valid.groupBy("slug").agg(

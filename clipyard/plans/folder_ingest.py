@@ -18,9 +18,11 @@ from clipyard.runtime import checkpoint, parallelism, staged
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
-from clipyard.sources import zip_files
-from clipyard.sources.files import LOCAL, FolderStore, Mount
-from clipyard.sources.manifest_csv import MANIFEST_FILE, count_records, read_manifests
+from clipyard.sources import manifest_csv, zip_files
+from clipyard.sources.files import FolderStore, without_errors
+from clipyard.sources.folder_tree import read_tree
+from clipyard.sources.manifest_csv import MANIFEST_FILE, read_manifests
+from clipyard.sources.mounts import LOCAL, Mount
 
 DOWNLOADS_FOLDER = "_zip"
 REBUILT, UNFINISHED = "rebuilt", "unfinished"
@@ -30,8 +32,27 @@ def list_audio_folder(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, mount: Mount = LOCAL
 ) -> DataFrame:
     """What ``list_audio_files`` gives, for a real folder; no rows if ``root`` is not a folder."""
-    store = FolderStore(mount, settings.base_dir)
-    return trees.list_in_order(store.scan(single_root(spark, settings.absolute(root))))
+    entries = staged(read_tree(spark, settings.absolute(root), mount, settings.base_dir))
+    return trees.list_in_order(without_errors(entries))
+
+
+def folder_inventory(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS, mount: Mount = LOCAL
+) -> DataFrame:
+    """Take stock of a real tree before ingesting it, without opening any audio.
+
+    Returns for each ``folder`` that directly holds anything but folders its ``n_files``, how many
+    of them are audio and how many empty, their ``total_bytes``, and the entries that were skipped.
+    """
+    entries = read_tree(spark, settings.absolute(root), mount, settings.base_dir)
+    path, is_file = F.col("path"), F.col("error").isNull()
+    return entries.groupBy(F.regexp_replace(path, r"/[^/]*\z", "").alias("folder")).agg(
+        F.count_if(is_file).alias("n_files"),
+        F.count_if(is_file & paths.is_audio_file(path)).alias("n_audio"),
+        F.count_if(F.col("size_bytes") == 0).alias("n_empty"),
+        F.zeroifnull(F.sum("size_bytes")).alias("total_bytes"),
+        F.count("error").alias("n_skipped"),
+    )
 
 
 def verify_manifest(
@@ -55,17 +76,30 @@ def verify_manifest(
     return passes
 
 
-def _with_record_counts(roots: DataFrame, mount: Mount, needed: Column) -> DataFrame:
-    """Add the ``n_records`` of each root's manifest, if any, and whether it ``is_complete``."""
+def _count_records(roots: DataFrame, mount: Mount, needed: Column) -> tuple[DataFrame, DataFrame]:
+    """Add the ``n_records`` of each root's manifest, if any, and whether it ``is_complete``.
+
+    Also returns the manifests' ranges, so that they can be read without being scanned again.
+    """
     dealt = roots.repartition(parallelism(roots.sparkSession), "root")
-    counted = roots.join(count_records(dealt, mount), "root", "left").fillna({"n_records": 0})
-    n_records = F.col("n_records")
-    return checkpoint(counted.withColumn("is_complete", (n_records > 0) & (n_records >= needed)))
+    ranges, n_records = checkpoint(manifest_csv.plan_manifests(dealt, mount)), F.col("n_records")
+    counted = roots.join(manifest_csv.count_records(ranges), "root", "left").fillna(0, "n_records")
+    is_complete = (n_records > 0) & (n_records >= needed)
+    return checkpoint(counted.withColumn("is_complete", is_complete)), ranges
+
+
+def _list_files(roots: DataFrame, store: FolderStore, output: Output) -> DataFrame:
+    """The files below the roots. What the walk has to step over goes to ``quarantine/entries``."""
+    entries = store.walk(roots)
+    skipped = entries.dropna(subset="error").select("root", "path", F.col("error").alias("reason"))
+    output.quarantine("entries", skipped)
+    return without_errors(entries)
 
 
 def _publish_and_audit(
     manifest: DataFrame,
     complete: DataFrame,
+    ranges: DataFrame,
     store: FolderStore,
     output: Output,
     settings: Settings,
@@ -75,11 +109,12 @@ def _publish_and_audit(
 
     Returns one row for each audited root, with the size and the audit of its manifest on storage.
     """
-    tasks, roots = parallelism(output.spark), complete.select("root")
+    tasks, ranges = parallelism(output.spark), ranges.join(complete, "root", "left_semi")
     if steps.publish(manifest, output, settings):
         passed = steps.passed_roots(manifest).repartition(tasks, "root")
-        roots = roots.union(ManifestStore(output).install(passed, store.mount, MANIFEST_FILE))
-    records = read_manifests(roots.repartition(tasks, "root"), store.mount)
+        installed = ManifestStore(output).install(passed, store.mount, MANIFEST_FILE)
+        ranges = ranges.union(manifest_csv.plan_manifests(installed, store.mount))
+    records = manifest_csv.read_records(ranges, store.mount)
     records = staged(records.select("root", "record_no", "path", "reciter", "sample_rate"))
     _, summary = audit.record_audit(audit.audit_sample(records, store, settings), output, strict)
     sizes = guards.count_chapters(records).toDF("root", "listed_clips", "listed_reciters")
@@ -103,15 +138,15 @@ def adopt_folders(
     store = FolderStore(mount, settings.base_dir)
     is_verse = runs.is_verse()
     needed = F.when(is_verse, settings.target_clips).otherwise(settings.complete_chapter_rows)
-    counted = _with_record_counts(corpora.select("root", "kind"), mount, needed)
+    counted, ranges = _count_records(corpora.select("root", "kind"), mount, needed)
     is_complete = F.col("is_complete")
 
-    listing = store.scan(counted.where(~is_complete & ~is_verse))
+    listing = _list_files(counted.where(~is_complete & ~is_verse), store, output)
     manifest = steps.guard_manifests(trees.classify_probed(store.probe(listing)), output, settings)
     uncredited = runs.without_attribution(steps.passed_roots(manifest), listing)
     steps.record_origin(uncredited, output, settings)
     complete = counted.where(is_complete)
-    audited = _publish_and_audit(manifest, complete, store, output, settings, strict)
+    audited = _publish_and_audit(manifest, complete, ranges, store, output, settings, strict)
 
     action = (
         F.when(is_complete, steps.AUDIT_ONLY)
@@ -182,10 +217,10 @@ def ingest_folders(
     a failed draw raises ``AuditError`` once everything is published.
     """
     store, needed = FolderStore(mount, settings.base_dir), F.lit(settings.complete_chapter_rows)
-    counted = _with_record_counts(requests, mount, needed)
+    counted, ranges = _count_records(requests, mount, needed)
     if finish:
         counted = counted.withColumn("is_complete", F.lit(False))
-    listing = store.scan(counted.where(~F.col("is_complete")))
+    listing = _list_files(counted.where(~F.col("is_complete")), store, output)
     plan = _plan(counted, listing, finish)
 
     extracted, refused = _extract(plan.where(F.col("action") == steps.EXTRACT), mount, output)
@@ -198,7 +233,7 @@ def ingest_folders(
     steps.record_origin(uncredited, output, settings, dataset_slug)
     # The manifest comes last because a rerun takes it as proof that everything else is there.
     complete = counted.where(F.col("is_complete"))
-    audited = _publish_and_audit(manifest, complete, store, output, settings, strict)
+    audited = _publish_and_audit(manifest, complete, ranges, store, output, settings, strict)
 
     by_guards = guards.chapter_outcome(settings)
     outcome = (

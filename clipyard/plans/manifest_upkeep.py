@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from clipyard.functions import paths
 from clipyard.functions.times import duration_matches
 from clipyard.operators import clips, runs, trees
+from clipyard.operators.attach import attach_audio
 from clipyard.operators.joins import lookup
 from clipyard.operators.ranking import number_rows
 from clipyard.runtime import checkpoint
-from clipyard.schemas import CORPORA, FILES, MANIFEST_COLUMNS, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
-from clipyard.sources.files import TableStore
+from clipyard.sources.chunks import CHUNK_TABLE_OPTIONS, read_files, read_listing
 
 INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
 
 _MEASURED = ("reciter", "surah", "sample_rate", "duration_s")
-# How many times heavier than a narrow row one is that picks up a whole audio file in a join.
-_AUDIO_ROW_WEIGHT = 25
 
 
 def manifest_guards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,7 +92,7 @@ def unlisted_audio_files(
 ) -> DataFrame:
     """Find stored audio that its own root's manifest does not list, such as a failed run leaves."""
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
     listed = rows.select("root", F.col("file_path").alias("path")).distinct()
     with_manifest = rows.select("root", F.lit(True).alias("root_has_manifest")).distinct()
@@ -106,6 +105,20 @@ def unlisted_audio_files(
     )
 
 
+def pack_clips(
+    manifest_rows: DataFrame, files: DataFrame, output: Output, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write ``packed_clips``, where a manifest row is repeated for each chunk of its file.
+
+    Returns each row once, with its file's size and SHA-1.
+    """
+    rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
+    packed = attach_audio(rows, files, settings.chunk_bytes)
+    table = output.save("packed_clips", packed, options=CHUNK_TABLE_OPTIONS)
+    once_each = table.latest().where(F.col("sha1").isNotNull() | ~F.col("found"))
+    return once_each.select("row_id", "root", "clip_id", "file_path", "found", "size_bytes", "sha1")
+
+
 def attach_manifest_audio(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -114,20 +127,8 @@ def attach_manifest_audio(
     A row whose file is missing stays, with ``found`` false. Returns each file's size and SHA-1.
     """
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
-    rows = manifest_rows.withColumn("file_path", paths.resolve(F.col("path"), settings.base_dir))
-    files = TableStore(stored).fetch(rows).select("file_path", "content")
-    described = files.withColumns(
-        {"size_bytes": F.octet_length("content").cast("long"), "sha1": F.sha1("content")}
-    )
-    # Audio can be far larger in memory than in Parquet, so it is never left to be broadcast.
-    shuffled = described.hint("merge")
-    packed = lookup(rows, shuffled, ["file_path"], "row_id", weight=_AUDIO_ROW_WEIGHT)
-    packed = packed.withColumn("found", F.col("sha1").isNotNull())
-    table = Output.at(spark, output_dir).save("packed_clips", packed)
-    return table.latest().select(
-        "row_id", "root", "clip_id", "file_path", "found", "size_bytes", "sha1"
-    )
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
+    return pack_clips(manifest_rows, stored, Output.at(spark, output_dir), settings)
 
 
 def refreshed_manifests(output: Output) -> Table:
@@ -194,7 +195,7 @@ def refresh_manifests(
     """
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
     table = refreshed_manifests(Output.at(spark, output_dir))
     is_first_run = not table.exists()
     current = manifest_rows if is_first_run else table.latest()

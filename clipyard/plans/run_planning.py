@@ -13,6 +13,7 @@ from clipyard.runtime import checkpoint, staged
 from clipyard.schemas import CLIP_EXAMPLES, FILES, INGEST_RUNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
+from clipyard.sources.chunks import read_listing
 
 _YIELD_TERMS = ("capped_slugs", "exhausted_clips")
 
@@ -22,7 +23,7 @@ def plan_ingest_runs(
 ) -> DataFrame:
     """Decide for each logged request what work is left, judging it alone against today's tables."""
     landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
     zipped = archives.zips_of(landed).select("root", F.lit(True).alias("has_zip")).distinct()
@@ -62,7 +63,7 @@ def record_provenance(
     A corpus is credited to the earliest valid request for its root. Returns the table.
     """
     run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")
-    stored = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     valid = runs.requests(run_log, settings).where(~runs.lacks_source())
     details = F.struct(*[name for name in valid.columns if name != "root"])
     first_request = F.min_by(details, F.struct("requested_at", "run_id"))

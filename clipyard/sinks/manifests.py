@@ -20,8 +20,10 @@ from clipyard.runtime import checkpoint, parallelism
 from clipyard.schemas import MANIFEST, MANIFEST_COLUMNS, MANIFEST_TYPES
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.files import BAD_PATH, RELOCATIONS_FILE, FolderStore, Mount
-from clipyard.sources.manifest_csv import part_files
+from clipyard.sources.csv_ranges import part_files
+from clipyard.sources.files import FolderStore
+from clipyard.sources.folder_tree import RELOCATIONS_FILE
+from clipyard.sources.mounts import BAD_PATH, Mount
 
 # Spark's defaults trim spaces, escape with a backslash and quote empty texts. With these options
 # a value comes back as it was written.

@@ -4,20 +4,12 @@ Loose files are listed, probed, decoded and written inside tasks, by their path
 they may have any size and their bytes never pass through the JVM on the way in.
 """
 
-import csv
-import hashlib
-import io
-import os
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import partial, reduce
-from urllib.parse import quote
+from functools import reduce
 
-from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,138 +18,13 @@ from clipyard.formats.headers import HEADER, NO_HEADER, FileBytes, read_header
 from clipyard.functions import paths
 from clipyard.operators.expand import expand
 from clipyard.operators.joins import lookup, prefilter
-from clipyard.runtime import parallelism, staged
-
-# File systems refuse names of over 255 bytes and paths of over 4 KiB. Such a file keeps its path
-# in the manifest, and this CSV file beside the manifest says where it is ``stored_at``.
-RELOCATIONS_FILE = "relocated_files.csv"
-_LONGEST_NAME_BYTES, _LONGEST_PATH_BYTES = 255, 3_500
-
-# Faults of one path, which no retry would mend. Any other error is left for Spark to retry.
-BAD_PATH = (FileExistsError, IsADirectoryError, NotADirectoryError, PermissionError)
+from clipyard.runtime import WALK_ENTRIES, parallelism, staged, tuning
+from clipyard.sources.chunks import read_each
+from clipyard.sources.folder_tree import ENTRY, TreeWalker, relocated_path, storable_path
+from clipyard.sources.mounts import BAD_PATH, Mount
 
 PROBED_FILE = f"path string, stored_at string, {HEADER}"
 _FILE_FACTS = "found boolean, file_rate bigint, frames bigint, decoded boolean"
-_ENTRY = "path string, stored_at string, size_bytes bigint, modified_at timestamp, is_file boolean"
-_PIECE_BYTES = 1 << 20
-
-
-def _is_storable(path: str) -> bool:
-    encoded = path.encode()
-    longest_name = max(map(len, encoded.split(b"/")))
-    return longest_name <= _LONGEST_NAME_BYTES and len(encoded) <= _LONGEST_PATH_BYTES
-
-
-def storable_path(root: str, path: str) -> str:
-    """``path`` if a file system takes it. Otherwise a short one, hidden from lists of clips."""
-    if _is_storable(path):
-        return path
-    extension = posixpath.splitext(path)[1][:8]
-    return f"{root}/_relocated/.{hashlib.sha1(path.encode()).hexdigest()}{extension}"
-
-
-class Mount:
-    """Maps the absolute paths that manifests speak of to a folder that all executors share.
-
-    ``url`` stands for ``base_dir``. A path outside ``base_dir`` is placed below ``url`` in full,
-    so nothing is ever read or written elsewhere. The default is the executors' own file system.
-    """
-
-    def __init__(self, url: str = "file:/", base_dir: str = "/"):
-        self.url = url
-        self._base = base_dir.rstrip("/") + "/"
-        self._opened: tuple[fs.FileSystem, str] | None = None
-
-    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        if self._opened is None:
-            scheme, _, location = self.url.partition(":")
-            if scheme == "file":
-                self._opened = fs.LocalFileSystem(), "/" + location.lstrip("/")
-            else:
-                arrow_scheme = "s3" if scheme == "s3a" else scheme
-                self._opened = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, '/:@')}")
-        system, folder = self._opened
-        return system, posixpath.join(folder, f"{path}/".removeprefix(self._base).strip("/"))
-
-    def _kind(self, path: str) -> fs.FileType:
-        system, location = self._locate(path)
-        if "\0" not in path and _is_storable(path):
-            with suppress(*BAD_PATH):
-                return system.get_file_info(location).type
-        return fs.FileType.NotFound
-
-    def exists(self, path: str) -> bool:
-        return self._kind(path) != fs.FileType.NotFound
-
-    def is_file(self, path: str) -> bool:
-        return self._kind(path) == fs.FileType.File
-
-    def open(self, path: str) -> NativeFile:
-        system, location = self._locate(path)
-        return system.open_input_file(location)
-
-    def pieces(self, path: str, start: int = 0) -> Iterator[bytes]:
-        with self.open(path) as file:
-            file.seek(start)
-            yield from iter(partial(file.read, _PIECE_BYTES), b"")
-
-    def children(self, path: str) -> Iterator[tuple[str, int | None, datetime | None, bool]]:
-        """The path, size and time of what lies directly in a folder, and whether it is a file.
-
-        Links to folders are not followed. A mounted folder is never held in memory as a whole.
-        """
-        system, location = self._locate(path)
-        if self._kind(path) != fs.FileType.Directory:
-            return
-        if not isinstance(system, fs.LocalFileSystem):
-            for child in system.get_file_info(fs.FileSelector(location)):
-                yield posixpath.join(path, child.base_name), child.size, child.mtime, child.is_file
-            return
-        with suppress(*BAD_PATH), os.scandir(location) as entries:
-            for entry in entries:
-                if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                    name, facts = entry.name.encode(errors="replace").decode(), entry.stat()
-                    modified_at = datetime.fromtimestamp(facts.st_mtime, UTC)
-                    yield posixpath.join(path, name), facts.st_size, modified_at, entry.is_file()
-
-    def _write_beside(self, path: str, pieces: Iterable[bytes]) -> str:
-        """Write under a hidden name, so that a lost executor leaves no half file at ``path``."""
-        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
-        system, location = self._locate(unfinished)
-        system.create_dir(posixpath.dirname(location))
-        with system.open_output_stream(location, compression=None) as stream:
-            for piece in pieces:
-                stream.write(piece)
-        return unfinished
-
-    def _finish(self, unfinished: str, path: str) -> None:
-        system, location = self._locate(unfinished)
-        system.move(location, self._locate(path)[1])
-
-    def _digest(self, path: str) -> str:
-        digest = hashlib.sha256()
-        for piece in self.pieces(path):
-            digest.update(piece)
-        return digest.hexdigest()
-
-    def write_new(self, path: str, pieces: Iterable[bytes]) -> bool:
-        """Write a file unless it exists, and tell whether it was written."""
-        if self.exists(path):
-            return False
-        self._finish(self._write_beside(path, pieces), path)
-        return True
-
-    def write_version(self, path: str, pieces: Iterable[bytes]) -> None:
-        """Give a file new content in one step. What it held stays as ``<path>.<digest>.old``."""
-        if self._kind(path) == fs.FileType.Directory:
-            raise IsADirectoryError(path)
-        unfinished = self._write_beside(path, pieces)
-        if self.exists(path) and (old := self._digest(path)) != self._digest(unfinished):
-            self.write_new(f"{path}.{old[:16]}.old", self.pieces(path))
-        self._finish(unfinished, path)
-
-
-LOCAL = Mount()
 
 
 def header_at(mount: Mount, path: str) -> tuple:
@@ -168,46 +35,34 @@ def header_at(mount: Mount, path: str) -> tuple:
     return NO_HEADER
 
 
-def _facts_of(data: bytes | FileBytes) -> tuple:
+def _facts_of(data: bytes | FileBytes) -> list[tuple]:
     """What an audit needs to know of a file. A WAV is decoded to the end to make sure of it."""
     header = read_header(data, len(data))
     if not header:
-        return True, None, None, False
+        return [(True, None, None, False)]
     n_decoded = sum(map(len, wav.decode(data))) if header.format == "wav" else 0
-    return True, header.sample_rate, header.frames, n_decoded > 0
+    return [(True, header.sample_rate, header.frames, n_decoded > 0)]
 
 
-def _facts_at(mount: Mount, path: str | None) -> tuple:
-    if path and mount.is_file(path):
-        with suppress(*BAD_PATH), mount.open(path) as file:
-            return _facts_of(FileBytes(file, file.size()))
-    return None, None, None, False
+def fetch(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """``file_path`` and ``content`` of at least the files that ``rows`` name by it, once each."""
+    wanted = rows.select(F.col("file_path").alias("path")).dropna()
+    return prefilter(files.select("path", "content"), wanted, "path").toDF("file_path", "content")
 
 
 class TableStore:
-    """Files held as rows: a unique ``path``, and the ``content`` or where it is ``stored_at``."""
-
-    def __init__(self, files: DataFrame):
-        stored_at = F.col("stored_at") if "stored_at" in files.columns else F.lit(None)
-        self.files = files.select("path", "content", stored_at.cast("string").alias("stored_at"))
+    """Files held in tables, whole or in chunks. No ``path`` occurs twice among them."""
 
-    def fetch(self, rows: DataFrame) -> DataFrame:
-        """At least the files that ``rows`` name as their ``file_path``, once each."""
-        wanted = rows.select(F.col("file_path").alias("path")).dropna()
-        return prefilter(self.files, wanted, "path").withColumnRenamed("path", "file_path")
+    def __init__(self, *tables: DataFrame):
+        self._tables = tables
 
     def inspect(self, rows: DataFrame) -> DataFrame:
         """Add the facts of each ``file_path``. A file is decoded once and is never shuffled."""
-
-        def facts(content: bytes | None, stored_at: str | None) -> list[tuple]:
-            if stored_at:
-                folder, name = posixpath.split(stored_at)
-                return [_facts_at(Mount(folder), f"/{name}")]
-            return [_facts_of(content)]
-
-        inputs = [F.col("content"), F.col("stored_at")]
-        inspected = expand(self.fetch(rows), ["file_path"], inputs, facts, _FILE_FACTS)
-        return lookup(rows, inspected, ["file_path"], spread_by="row_id")
+        facts = [
+            read_each(fetch(files, rows), ["file_path"], _facts_of, _FILE_FACTS)
+            for files in self._tables
+        ]
+        return lookup(rows, reduce(DataFrame.union, facts), ["file_path"], spread_by="row_id")
 
 
 @dataclass(frozen=True)
@@ -220,39 +75,33 @@ class FolderStore:
     mount: Mount
     base_dir: str = "/"
 
-    def _relocations(self, root: str) -> Iterator[tuple[str, str]]:
-        table = f"{root}/{RELOCATIONS_FILE}"
-        if self.mount.is_file(table):
-            with suppress(csv.Error, *BAD_PATH), self.mount.open(table) as file:
-                for row in csv.DictReader(io.TextIOWrapper(file, "utf-8", "replace", newline="")):
-                    names = row.get("path"), row.get("stored_at")
-                    if all(names):
-                        yield tuple(posixpath.join(self.base_dir, name) for name in names)
-
-    def _entries(self, root: str, folder: str) -> Iterator[tuple]:
-        for path, size, modified_at, is_file in self.mount.children(folder):
-            yield path, path, size, modified_at, is_file
-            if path == f"{root}/{RELOCATIONS_FILE}":
-                for listed, stored_at in self._relocations(root):
-                    if self.mount.is_file(stored_at):
-                        with self.mount.open(stored_at) as file:
-                            yield listed, stored_at, file.size(), modified_at, True
+    def walk(self, roots: DataFrame) -> DataFrame:
+        """What the ``folder_tree`` source gives for one root, for a whole table of them.
 
-    def scan(self, roots: DataFrame) -> DataFrame:
-        """Every file below each ``root``: its ``path``, size, time and where it is ``stored_at``.
-
-        The walk goes level by level and deals out each level's folders afresh, so one large tree
-        keeps many tasks busy. Unlike Spark's ``binaryFile`` source, it keeps empty files and names
-        that start with ``_`` or ``.``, and a root that is missing or is a file simply has no rows.
+        A task follows a folder to any depth. Only if the tree turns out to be large does it hand
+        back the folders that it has not reached, which are dealt out with a higher limit. The
+        number of passes thus grows with the logarithm of a tree's size, and not with its depth.
         """
-        root, path = F.col("root"), F.col("path")
-        pending, levels = roots.select(root, root.alias("path")).distinct(), []
-        while not levels or not pending.isEmpty():
-            dealt = pending.repartition(parallelism(roots.sparkSession), path)
-            level = staged(expand(dealt, ["root"], [root, path], self._entries, _ENTRY))
-            levels.append(level.where(F.col("is_file")).drop("is_file"))
-            pending = level.where(~F.col("is_file")).select(root, path)
-        return reduce(DataFrame.union, levels)
+        spark, walker = roots.sparkSession, TreeWalker(self.mount, self.base_dir)
+
+        def visit(root: str, folder: str, effort: int) -> Iterator[tuple]:
+            unopened = deque([folder])
+            yield from ((*entry, False) for entry in walker.walk(root, unopened, effort))
+            yield from ((path, None, None, None, None, True) for path in unopened)
+
+        root, path, is_unopened = F.col("root"), F.col("path"), F.col("is_unopened")
+        pending, passes = roots.select(root, root.alias("path")).distinct(), []
+        while not passes or not pending.isEmpty():
+            inputs = [root, path, F.lit(tuning(spark, WALK_ENTRIES) * 8 ** len(passes))]
+            dealt = pending.repartition(parallelism(spark), path)
+            found = staged(expand(dealt, ["root"], inputs, visit, f"{ENTRY}, is_unopened boolean"))
+            passes.append(found.where(~is_unopened).drop(is_unopened))
+            pending = found.where(is_unopened).select(root, path)
+        return reduce(DataFrame.union, passes)
+
+    def scan(self, roots: DataFrame) -> DataFrame:
+        """Every file below each ``root``: its ``path``, size, time and ``stored_at``."""
+        return without_errors(self.walk(roots))
 
     def probe(self, listing: DataFrame) -> DataFrame:
         """``root`` and ``PROBED_FILE`` of the audio files in a listing, from their headers."""
@@ -268,9 +117,11 @@ class FolderStore:
         """Add the facts of each ``file_path``, for rows that also name their manifest's root."""
 
         def facts(root: str, path: str | None) -> list[tuple]:
-            if path and not _is_storable(path):
-                path = next((at for listed, at in self._relocations(root) if listed == path), None)
-            return [_facts_at(self.mount, path)]
+            for stored_at in (path, relocated_path(root, path)) if path else ():
+                if self.mount.is_file(stored_at):
+                    with suppress(*BAD_PATH), self.mount.open(stored_at) as file:
+                        return _facts_of(FileBytes(file, file.size()))
+            return [(None, None, None, False)]
 
         dealt = rows.repartition(parallelism(rows.sparkSession), "root", "row_id")
         return expand(dealt, rows.columns, [F.col("root"), F.col("file_path")], facts, _FILE_FACTS)
@@ -294,3 +145,8 @@ class FolderStore:
         dealt = rows.repartition(parallelism(rows.sparkSession), "path")
         inputs = [F.col("root"), F.col("path")]
         return expand(dealt, rows.columns, inputs, look, "stored_at string, exists boolean")
+
+
+def without_errors(entries: DataFrame) -> DataFrame:
+    """The files among the entries of a walk."""
+    return entries.where(F.col("error").isNull()).drop("error")

@@ -3,43 +3,31 @@
 Each has its own header, so columns are found by name, and a malformed record fails nothing.
 """
 
-import io
-import posixpath
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import suppress
-from itertools import islice
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions import csv_text
-from clipyard.operators.expand import expand
 from clipyard.runtime import parallelism
 from clipyard.schemas import MANIFEST_COLUMNS
-from clipyard.sources.files import BAD_PATH, Mount
+from clipyard.sources.csv_ranges import plan_ranges, read_ranges
+from clipyard.sources.mounts import Mount
 
 # A corpus that is a real folder has its current manifest under this name in its root.
 MANIFEST_FILE = "manifest.csv"
 
-_PIECE_CHARS = 1 << 20
 # Finding lines is cheap and reading their fields is not, so lines are dealt out in runs of this
 # length in between, and one huge file does not hold up a single task.
 _RUN_LENGTH = 1_000
 
 
-def split_records(files: DataFrame, key: Sequence[str] = ("csv_path",)) -> DataFrame:
-    """One row per record of each ``content``, with the text of the seven manifest columns.
-
-    Columns are found by name. ``missing_columns`` lists those that the header lacks, whose text
-    is null, and ``fits_header`` tells whether the record has as many fields as the header. A file
-    without records still gives one row, with a null ``record_no``.
-    """
-    lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
+def _record_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``record`` with its ``index``, and where its header has the manifest's columns."""
+    lines, header = F.col("lines"), F.col("header")
     names = F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote)
     canonical = F.array(*map(F.lit, MANIFEST_COLUMNS))
-    run_of_records = F.floor(F.col("index") / _RUN_LENGTH)
-    records = (
+    return (
         files.select(*key, csv_text.lines(F.col("content")).alias("lines"))
         .withColumn("header", F.coalesce(names, F.array()))
         .select(
@@ -51,9 +39,12 @@ def split_records(files: DataFrame, key: Sequence[str] = ("csv_path",)) -> DataF
         )
         .select("*", F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "record"))
         .drop("lines")
-        .repartition(parallelism(files.sparkSession), *key, run_of_records)
-        .withColumn("fields", csv_text.raw_fields(F.col("record")))
     )
+
+
+def _record_fields(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    records = lines.withColumn("fields", csv_text.raw_fields(F.col("record")))
+    fields = F.col("fields")
     return records.select(
         *key,
         "missing_columns",
@@ -67,6 +58,18 @@ def split_records(files: DataFrame, key: Sequence[str] = ("csv_path",)) -> DataF
     )
 
 
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each ``content``, with the text of the seven manifest columns.
+
+    Columns are found by name. ``missing_columns`` lists those that the header lacks, whose text
+    is null, and ``fits_header`` tells whether the record has as many fields as the header. A file
+    without records still gives one row, with a null ``record_no``.
+    """
+    lines, run = _record_lines(files, ["csv_path"]), F.floor(F.col("index") / _RUN_LENGTH)
+    dealt = lines.repartition(parallelism(files.sparkSession), "csv_path", run)
+    return _record_fields(dealt, ["csv_path"])
+
+
 def type_records(records: DataFrame) -> DataFrame:
     """Convert split records to the manifest's types and name the first ``fault`` of each bad one.
 
@@ -85,66 +88,31 @@ def type_records(records: DataFrame) -> DataFrame:
     return typed.select(*records.columns, "fault")
 
 
-def part_files(mount: Mount, path: str) -> list[str]:
-    """A CSV file itself or, for a folder, its part files in the order in which Spark wrote them."""
-
-    def order(part: str) -> tuple:
-        numbers = re.search(r"/part-([0-9]+)[^/]*c([0-9]+)\.csv$", part)
-        return [int(number) for number in numbers.groups()] if numbers else [], part
+def plan_manifests(roots: DataFrame, mount: Mount) -> DataFrame:
+    """The ranges of each distinct ``root``'s manifest file, by which it is counted and read."""
+    return plan_ranges(roots, mount, MANIFEST_FILE)
 
-    if mount.is_file(path):
-        return [path]
-    names = (child for child, *_, is_file in mount.children(path) if is_file)
-    return sorted((name for name in names if re.search(r"/[^/._][^/]*\.csv$", name)), key=order)
 
+def count_records(ranges: DataFrame) -> DataFrame:
+    """The ``n_records`` in the manifest of each ``root`` that has any."""
+    return ranges.groupBy("root").agg(F.sum("n_records").alias("n_records"))
 
-def _lines(mount: Mount, path: str) -> Iterator[str]:
-    """The header and the records of a file. The last line of a piece may go on in the next."""
-    line, rest = re.compile(csv_text.LINE), ""
-    with suppress(*BAD_PATH), mount.open(path) as file:
-        text = io.TextIOWrapper(file, "utf-8-sig", "replace", newline="")
-        while piece := text.read(max(_PIECE_CHARS, len(rest))):
-            found = list(line.finditer(rest + piece))
-            yield from (match[0] for match in found[:-1])
-            rest = (rest + piece)[found[-1].start() :] if found else ""
-    yield from line.findall(rest)
 
+def read_records(ranges: DataFrame, mount: Mount) -> DataFrame:
+    """``root``, ``record_no`` and the manifest columns of the records in planned ranges.
 
-def _runs_of_records(roots: DataFrame, mount: Mount, name: str) -> DataFrame:
-    """Cut each root's manifest into short CSV texts that each repeat its header.
-
-    A line break may be quoted, so only a pass from the start of a file can tell where records end.
+    A value that is missing or is not of its column's type is null, and so are all those of a
+    record with the wrong number of fields.
     """
-
-    def cut(root: str) -> Iterator[tuple[int, int, str]]:
-        n_before = 0
-        for part in part_files(mount, posixpath.join(root, name)):
-            lines = _lines(mount, part)
-            header = next(lines, None)
-            while records := list(islice(lines, _RUN_LENGTH)):
-                yield n_before, len(records), "\r\n".join([header, *records])
-                n_before += len(records)
-
-    schema = "n_before bigint, n_records bigint, content string"
-    return expand(roots, ["root"], [F.col("root")], cut, schema)
-
-
-def count_records(roots: DataFrame, mount: Mount) -> DataFrame:
-    """The ``n_records`` in the manifest file of each distinct ``root`` that has any."""
-    counted = _runs_of_records(roots, mount, MANIFEST_FILE)
-    return counted.groupBy("root").agg(F.sum("n_records").alias("n_records"))
-
-
-def read_manifests(roots: DataFrame, mount: Mount, name: str = MANIFEST_FILE) -> DataFrame:
-    """``root``, ``record_no`` and the manifest columns from the file ``name`` in each ``root``.
-
-    That may also be a folder of ordered parts, or be absent. A value that is missing or is not of
-    its column's type is null, and so are all those of a record with the wrong number of fields.
-    """
-    texts = _runs_of_records(roots, mount, name)
-    records = type_records(split_records(texts, ["root", "n_before"]))
+    key = ["root", "n_before"]
+    records = type_records(_record_fields(_record_lines(read_ranges(ranges, mount), key), key))
     return records.select(
         "root",
         (F.col("n_before") + F.col("record_no")).alias("record_no"),
         *[F.when(F.col("fits_header"), F.col(name)).alias(name) for name in MANIFEST_COLUMNS],
     )
+
+
+def read_manifests(roots: DataFrame, mount: Mount, name: str = MANIFEST_FILE) -> DataFrame:
+    """``read_records`` of the file, or the folder of ordered parts, ``name`` in each ``root``."""
+    return read_records(plan_ranges(roots, mount, name), mount)

@@ -13,8 +13,10 @@ from clipyard.formats import zips
 from clipyard.formats.headers import NO_HEADER
 from clipyard.operators.expand import expand
 from clipyard.runtime import checkpoint, parallelism, staged
-from clipyard.sources.files import BAD_PATH, PROBED_FILE, Mount, header_at, storable_path
+from clipyard.sources.files import PROBED_FILE, header_at
+from clipyard.sources.folder_tree import storable_path
 from clipyard.sources.manifest_csv import MANIFEST_FILE
+from clipyard.sources.mounts import BAD_PATH, Mount
 
 NAME_CLASH = "name_clash"
 SLICE_BYTES = 128 << 20
