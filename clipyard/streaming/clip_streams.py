@@ -6,6 +6,7 @@ Each class is a job that can follow the clip table for good; each function catch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.functions import paths
 from clipyard.functions.times import utc_day
 from clipyard.operators import clips, guards, selection
 from clipyard.operators.ranking import number_rows
@@ -13,6 +14,7 @@ from clipyard.runtime import checkpoint, together
 from clipyard.schemas import CLIP_EXAMPLES, MANIFEST
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.audio import WavTable, store_absent
+from clipyard.sinks.key_index import KeyIndex
 from clipyard.sinks.output import Output, Table
 from clipyard.streaming.job import ROWS_PER_RUN, StreamJob
 
@@ -30,13 +32,15 @@ class ClipIngestStream(StreamJob):
         labelled = checkpoint(clips.label_clips(checked, self.settings))
         valid = labelled.where(clips.is_ok())
         takes = selection.first_takes(valid, self.order)
-        # This narrow index spares each batch a visit to the audio of all earlier ones.
-        index = output.table("stored_paths", "path string")
-        new = store_absent(checked, takes, index.upserted("path"), WavTable(output), self.settings)
+        # The index keeps a batch's cost level, however many paths earlier ones have stored.
+        index = KeyIndex(output, "stored_paths", "path string")
+        path = paths.anchor(F.col("path"), self.settings.base_dir)
+        taken = index.get(valid.select(path.alias("path")))
+        new = store_absent(checked, takes, taken, WavTable(output), self.settings)
         together(
             output.spark,
             lambda: self._manifest(output).append(selection.mark_stored(valid, new)),
-            lambda: index.upsert(new, "path"),
+            lambda: index.add(new),
             lambda: output.quarantine("clips", clips.rejected_clips(labelled)),
         )
 
@@ -85,7 +89,7 @@ class TargetStream(QuotaStream):
     It starts with a run little larger than the target, and reads no audio once that is met.
     """
 
-    name = "target"
+    name, stops_early = "target", True
     accepted_columns = "seq bigint, slug string, position bigint"
 
     def first_run_rows(self) -> int:

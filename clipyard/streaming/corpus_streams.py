@@ -7,13 +7,17 @@ from clipyard.functions import paths
 from clipyard.operators import archives, audio, audit, guards, trees
 from clipyard.operators.joins import lookup, prefilter, semi_join
 from clipyard.runtime import checkpoint, staged, together
-from clipyard.schemas import CORPORA, FILES, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, FILE_CHUNKS, FILES, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sinks.key_index import KeyIndex
 from clipyard.sinks.output import Output, Table
+from clipyard.sources.chunks import as_files
 from clipyard.streaming.job import StreamJob
 
 # Up to this many Parquet files are picked by name. Beyond that, all are scanned.
 _MOST_HOLDERS = 10_000
+_HOLDERS = "path string, holders array<string>"
+_PROBED = "file_path string, file_rate bigint, frames bigint"
 
 
 class ArchiveManifestStream(StreamJob):
@@ -67,9 +71,12 @@ class ArchiveManifestStream(StreamJob):
 
 
 class TreeManifestStream(StreamJob):
-    """Probes and labels the files that appear in chapter trees. No guard applies to a stream."""
+    """Probes and labels the files that appear in chapter trees. No guard applies to a stream.
 
-    name, schema = "tree_manifest", FILES
+    All chunks of a file have to arrive in one Parquet file, as this library writes them.
+    """
+
+    name, schema = "tree_manifest", FILE_CHUNKS
 
     def __init__(self, corpora: DataFrame, output: Output, settings: Settings = DEFAULTS):
         super().__init__(output, settings)
@@ -79,7 +86,8 @@ class TreeManifestStream(StreamJob):
         return output.table(self.name, f"root string, {MANIFEST}")
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        classified = checkpoint(trees.classify_trees(trees.audio_files(batch), self._roots))
+        files = trees.audio_files(as_files(batch))
+        classified = checkpoint(trees.classify_trees(files, self._roots))
         rows = trees.chapter_manifest(classified, self.settings)
         together(
             output.spark,
@@ -94,7 +102,7 @@ class TreeManifestStream(StreamJob):
 class AuditStream(StreamJob):
     """Audits manifest rows as they are published and keeps running verdict counts per root.
 
-    A file's header is read when a row first names it, and kept in the ``probed_files`` table. Files
+    A file's header is read when a row first names it, and kept in the ``probed_files`` index. Files
     that no row names are never probed, and a restart reads no audio again. ``files`` must come
     straight from Parquet, so that only the Parquet files that hold new paths have to be read.
     """
@@ -103,19 +111,33 @@ class AuditStream(StreamJob):
 
     def __init__(self, files: DataFrame, output: Output, settings: Settings = DEFAULTS):
         super().__init__(output, settings)
-        self._files = files.select("path", "content", F.col("_metadata.file_path").alias("holder"))
+        self._chunks = files.withColumn("holder", F.col("_metadata.file_path"))
+        self._holders = KeyIndex(Output.at(output.spark, None), "holders", _HOLDERS)
+        self._is_first_batch = True
 
     def _counts(self, output: Output) -> Table:
         schema = "root string, verdict string, n_rows bigint, first_row_id bigint"
         return output.table(self.name, schema)
 
+    def _locate(self, unseen: DataFrame) -> DataFrame:
+        """The Parquet files that hold each path. A stream that goes on indexes them, once."""
+
+        def holders_of(chunks: DataFrame) -> DataFrame:
+            return chunks.groupBy("path").agg(F.collect_set("holder").alias("holders"))
+
+        if self._is_first_batch:
+            self._is_first_batch = False
+            return holders_of(self._chunks.join(unseen, "path", "left_semi"))
+        if not self._holders.runs():
+            self._holders.add(holders_of(self._chunks))
+        return self._holders.get(unseen)
+
     def _probe(self, unseen: DataFrame) -> DataFrame:
-        located = checkpoint(self._files.drop("content").join(unseen, "path", "left_semi"))
-        holders = located.select("holder").distinct().take(_MOST_HOLDERS + 1)
-        files = self._files
+        located, chunks = checkpoint(self._locate(unseen)), self._chunks
+        holders = located.select(F.explode("holders")).distinct().take(_MOST_HOLDERS + 1)
         if len(holders) <= _MOST_HOLDERS:
-            files = files.where(F.col("holder").isin([row.holder for row in holders]))
-        probed = audio.probe(prefilter(files.drop("holder"), located, "path"))
+            chunks = chunks.where(F.col("holder").isin([holder for (holder,) in holders]))
+        probed = audio.probe(prefilter(as_files(chunks).select("path", "content"), located, "path"))
         return probed.join(located, "path", "left_semi").select(
             F.col("path").alias("file_path"), F.col("sample_rate").alias("file_rate"), "frames"
         )
@@ -123,8 +145,8 @@ class AuditStream(StreamJob):
     def process(self, batch: DataFrame, output: Output) -> None:
         file_path = paths.resolve(F.col("path"), self.settings.base_dir)
         rows = checkpoint(batch.withColumn("file_path", file_path))
-        probed = output.table("probed_files", "file_path string, file_rate bigint, frames bigint")
-        known = probed.upserted("file_path", among=rows)
+        probed = KeyIndex(output, "probed_files", _PROBED)
+        known = probed.get(rows)
         unseen = rows.select("file_path").distinct().join(known, "file_path", "left_anti")
         learnt = checkpoint(self._probe(unseen.toDF("path")))
 
@@ -142,7 +164,7 @@ class AuditStream(StreamJob):
         together(
             output.spark,
             lambda: table.upsert(counts, *key),
-            lambda: probed.upsert(learnt, "file_path"),
+            lambda: probed.add(learnt),
             lambda: output.quarantine("manifest_rows", verdicts.where(audit.is_failure())),
         )
 
@@ -171,6 +193,6 @@ def stream_verify_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Audit manifest rows as they arrive, quarantine the failures and count verdicts per root."""
-    files = spark.read.schema(FILES).parquet(f"{data_dir}/stored_files.parquet")
+    files = spark.read.schema(FILE_CHUNKS).parquet(f"{data_dir}/stored_files.parquet")
     job = AuditStream(files, Output.at(spark, output_dir), settings)
     return job.catch_up(f"{data_dir}/manifest_rows.parquet")

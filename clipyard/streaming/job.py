@@ -1,16 +1,17 @@
 """What all streaming jobs share: following a growing table, with exactly-once output."""
 
 from abc import ABC, abstractmethod
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipyard import folders
-from clipyard.operators.ranking import number_rows
+from clipyard.operators.ranking import number_rows, running_totals
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
+from clipyard.sources.footers import key_ranges, place_type, read_by_name
 
 ROWS_PER_RUN = 1_000_000
 _FILES_PER_BATCH = 10_000
@@ -18,6 +19,27 @@ _FILES_PER_BATCH = 10_000
 _ANY_FILE_AGE = "36500d"
 
 
+def _file_names(rows: DataFrame) -> list[str]:
+    return sorted(row.file_path for row in rows.select("file_path").distinct().collect())
+
+
+def _doublings(n_before: Column, first_rows: int) -> Column:
+    """The number, from 1, of the stretch that a row is in, if each is twice the one before."""
+    return F.length(F.bin(F.floor(n_before / first_rows) + 1))
+
+
+def _spans(plan: DataFrame, name: str) -> Iterator[tuple[int, Column, Column]]:
+    """The numbers in a plan's column ``name`` in order, each with its first and its last place."""
+    ends = plan.groupBy(name).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Arrow keeps the time zone, without which an hour of every year would be ambiguous.
+    for span in ends.toArrow().sort_by(name).to_pylist():
+        first, last = (
+            F.struct(*[F.lit(value).alias(column) for column, value in span[end].items()])
+            for end in ("first", "last")
+        )
+        yield span[name], first, last
+
+
 class StreamJob(ABC):
     """A stream of Parquet files whose micro-batches are written to the tables of an output folder.
 
@@ -26,7 +48,9 @@ class StreamJob(ABC):
     stream when a name such as ``train[0].parquet`` looks like a pattern.
 
     A job with an ``order`` gets each batch in runs of rows that follow that order. The age of files
-    says nothing about a table that was copied, so all files that are waiting form one batch.
+    says nothing about a table that was copied, so all files that are waiting form one batch. A
+    job that may stop early takes it in waves, which are planned from the files' footers, so that
+    not even the keys are read of files that hold only later rows.
 
     Spark runs a batch again if it was stopped in the middle. ``process`` therefore gets a view of
     the output in which its own writes are hidden and are not made a second time. The checkpoint
@@ -36,6 +60,7 @@ class StreamJob(ABC):
     name: str
     schema: str
     order: tuple[str, ...] = ()
+    stops_early = False
 
     def __init__(
         self, output: Output, settings: Settings = DEFAULTS, rows_per_run: int = ROWS_PER_RUN
@@ -73,10 +98,10 @@ class StreamJob(ABC):
 
         def write_batch(arrivals: DataFrame, batch_id: int) -> None:
             # The stream has these names in memory already; there is one for each file.
-            files = [] if self.is_finished() else arrivals.distinct().collect()
+            files = [] if self.is_finished() else _file_names(arrivals)
             batch = f"{self.name}-{batch_id}"
             if files and self.order:
-                self._process_in_order(self._read(files), batch)
+                self._process_in_order(files, batch)
             elif files:
                 self.process(self._read(files), self.output.for_batch(batch))
 
@@ -97,51 +122,79 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def _read(self, files: list[Row]) -> DataFrame:
-        names = [folders.literal(unquote(row.file_path)) for row in files]
-        return self.output.spark.read.schema(self.schema).parquet(*names)
+    def _read(self, files: list[str]) -> DataFrame:
+        return read_by_name(self.output.spark, self.schema, files)
+
+    def _between(self, first: Column, last: Column) -> Column:
+        leading = self.order[0]
+        # The first condition adds nothing, but Parquet can skip row groups by it.
+        in_range = F.col(leading).between(first[leading], last[leading])
+        return in_range & F.struct(*self.order).between(first, last)
+
+    def _progress(self, batch: str) -> Output:
+        """Where a batch keeps its plans, as a restart must cut it in the same places."""
+        return Output(self.output.spark, f"{self.output.folder}/checkpoints/{batch}")
 
-    def _plan_runs(self, rows: DataFrame, progress: Output) -> DataFrame:
+    def _plan_waves(self, files: list[str], first_rows: int, progress: Output) -> DataFrame:
+        """The row groups' ``key_ranges``, each with the ``wave`` by the end of which it is done.
+
+        A wave ends where enough groups have ended to hold twice the rows of the one before.
+        """
+        place = place_type(self.schema, self.order)
+        stored = progress.table("waves", f"wave int, file_path string, first {place}, last {place}")
+        if not stored.exists():
+            ranges = key_ranges(self.output.spark, self.schema, files, self.order)
+            by_end = ["last", "file_path", "row_group"]
+            ended = running_totals(ranges, by_end, {"end": F.col("n_rows")})
+            wave = _doublings(F.col("end") - F.col("n_rows"), first_rows)
+            stored.append(ended.withColumn("wave", wave))
+        return stored.latest()
+
+    def _plan_runs(self, rows: DataFrame, first_rows: int, progress: Output) -> DataFrame:
         """By ``run`` and file, the ``first`` and ``last`` place in the order that it covers.
 
-        Only the order's columns are read. The plan is stored, as a restart must cut the same runs.
+        Only the order's columns are read.
         """
         keys, place = rows.select("_metadata.file_path", *self.order), F.struct(*self.order)
         ends = F.min(place).alias("first"), F.max(place).alias("last")
         plan = keys.groupBy(F.lit(1).cast("long").alias("run"), "file_path").agg(*ends)
         stored = progress.table("runs", plan.schema)
         if not stored.exists():
-            first_rows = min(max(self.first_run_rows(), 1), self.rows_per_run)
             if keys.count() > first_rows:
                 before = F.col("position") - 1
-                doublings = F.length(F.bin(F.floor(before / first_rows) + 1))
-                run = (doublings + F.floor(before / self.rows_per_run)).alias("run")
+                run = _doublings(before, first_rows) + F.floor(before / self.rows_per_run)
                 numbered = number_rows(keys, self.order, "position")
-                plan = numbered.groupBy(run, "file_path").agg(*ends)
+                plan = numbered.groupBy(run.alias("run"), "file_path").agg(*ends)
             stored.append(plan)
         return stored.latest()
 
-    def _process_in_order(self, rows: DataFrame, batch: str) -> None:
-        spark = self.output.spark
-        progress = Output(spark, f"{self.output.folder}/checkpoints/{batch}")
-        plan = self._plan_runs(rows, progress)
-        ends = plan.groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        # Arrow keeps the time zone, without which an hour of every year would be ambiguous.
-        for run in ends.toArrow().sort_by("run").to_pylist():
-            done = f"{progress.folder}/_DONE-{run['run']}"
+    def _process_runs(self, rows: DataFrame, first_rows: int, batch: str) -> None:
+        spark, progress = self.output.spark, self._progress(batch)
+        plan = self._plan_runs(rows, min(first_rows, self.rows_per_run), progress)
+        for run, first, last in _spans(plan, "run"):
+            done = f"{progress.folder}/_DONE-{run}"
             if folders.exists(spark, done):
                 continue
             if self.is_finished():
                 break
-            first, last = (
-                F.struct(*[F.lit(value).alias(name) for name, value in run[end].items()])
-                for end in ("first", "last")
-            )
-            leading = self.order[0]
-            # The first condition adds nothing, but Parquet can skip row groups by it.
-            in_run = F.col(leading).between(first[leading], last[leading])
-            in_run &= F.struct(*self.order).between(first, last)
-            files = plan.where(F.col("run") == run["run"]).select("file_path").collect()
-            output = self.output.for_batch(f"{batch}-{run['run']}")
-            self.process(self._read(files).where(in_run), output)
+            holding = self._read(_file_names(plan.where(F.col("run") == run)))
+            output = self.output.for_batch(f"{batch}-{run}")
+            self.process(holding.where(self._between(first, last)), output)
             folders.touch(spark, done)
+
+    def _process_in_order(self, files: list[str], batch: str) -> None:
+        first_rows = max(self.first_run_rows(), 1)
+        if len(files) == 1 or not self.stops_early:
+            self._process_runs(self._read(files), first_rows, batch)
+            return
+        plan, reached = self._plan_waves(files, first_rows, self._progress(batch)), None
+        for wave, _, last in _spans(plan, "wave"):
+            holders = plan.where((F.col("wave") >= wave) & (F.col("first") <= last))
+            rows, place = self._read(_file_names(holders)), F.struct(*self.order)
+            is_due = place <= last
+            if reached is not None:
+                is_due = self._between(reached, last) & (place > reached)
+            self._process_runs(rows.where(is_due), first_rows << wave - 1, f"{batch}-wave{wave}")
+            if self.is_finished():
+                break
+            reached = last
