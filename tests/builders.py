@@ -74,6 +74,32 @@ def flac(frames: int) -> bytes:
     return b"fLaC\x80\0\0\x22" + bytes(10) + int(stream, 2).to_bytes(8) + bytes(16) + b"made up"
 
 
+def crc(data: bytes, polynomial: int, remainder: int = 0) -> int:
+    """A CRC of as many bits as the polynomial's degree, one bit at a time."""
+    width = polynomial.bit_length() - 1
+    for byte in data:
+        remainder ^= byte << width - 8
+        for _ in range(8):
+            remainder = remainder << 1 ^ (polynomial if remainder >> width - 1 else 0)
+    return remainder
+
+
+def flac_header(number: int | bytes, codes: str = "f8 10 08", uncommon: bytes = b"") -> bytes:
+    """``codes`` are the three bytes after the first; by default for 192 mono 16-bit frames."""
+    coded = number if isinstance(number, bytes) else chr(number).encode(errors="surrogatepass")
+    header = bytes.fromhex(f"ff {codes}") + coded + uncommon
+    return header + bytes([crc(header, 0x107)])
+
+
+def flac_block(*header, body: bytes = b"made up") -> bytes:
+    block = flac_header(*header) + body
+    return block + crc(block, 0x18005).to_bytes(2)
+
+
+def flac_of(frames: int, *blocks: bytes) -> bytes:
+    return flac(frames)[:42] + b"".join(blocks)
+
+
 def zipped(entries, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip of a dict or, to repeat a name, of a list of pairs."""
     file = io.BytesIO()

@@ -213,6 +213,29 @@ def decode_wav_audio(tables, settings):
             yield file["path"], audio.rate, audio.channels, len(samples), peak, samples
 
 
+def decode_wav_segments(tables, settings):
+    length = settings.segment_frames
+    for path, rate, _, n_frames, peak, samples in decode_wav_audio(tables, settings):
+        for first in range(0, n_frames or 1, length):
+            yield path, first, rate, n_frames, peak, samples[first : first + length]
+
+
+def packed_files(tables) -> dict[str, bytes]:
+    outermost_first = sorted(zips_by_root(tables).items(), key=lambda item: len(item[0]))
+    zipped = [file for _, zips in outermost_first for file in _files_in(zips[-1])]
+    return {file["path"]: file["content"] for file in tables["stored_files"] + zipped}
+
+
+def pack_corpus_store(tables, settings):
+    listed = grouped(tables["manifest_rows"], lambda row: resolve(row["path"]))
+    for path, content in packed_files(tables).items():
+        audio, n_chunks = audio_of(content), math.ceil(len(content) / settings.chunk_bytes) or 1
+        rate, frames = (audio.rate, audio.frames) if audio else (None, None)
+        passed = [row for row in listed[path] if frames and row["sample_rate"] == rate]
+        counts = len(listed[path]), len(passed)
+        yield path, n_chunks, len(content), sha1(content), rate, frames, *counts
+
+
 def audio_format_profile(tables, settings):
     unreadable = ("unreadable", 0, 0)
     kinds = grouped(_audio_files(tables), lambda f: (audio_of(f["content"]) or unreadable)[:3])

@@ -18,6 +18,8 @@ SMALL = Settings(
     min_verse_reciters=3,
     min_chapter_reciters=3,
     complete_chapter_rows=30,
+    chunk_bytes=20,
+    segment_frames=3,
 )
 
 RAW = "/srv/lab/data/raw"
@@ -174,6 +176,14 @@ def _manifest_files() -> list[dict]:
     ]
 
 
+def _flac_files() -> list[dict]:
+    blocks = [make.flac_block(number) for number in range(3)]
+    sound = make.flac_of(576, *blocks)
+    contents = [sound, sound, sound[:-1], sound[:42], sound[:41], sound.replace(b"up", b"uq", 2)]
+    contents += [make.flac_of(0), make.flac_of(0, *blocks[::2]), make.flac(3), wav(), b""]
+    return [{"file_id": -n, "modified_at": START, "content": c} for n, c in enumerate(contents)]
+
+
 def _runs(random: Random) -> list[dict]:
     folders = [None, None, "", "data/raw/fresh/", f"{RAW}/./few", OUTSIDE]
     folders += [f"{OUTSIDE}/sub", "nowhere"]
@@ -204,4 +214,5 @@ def odd_tables() -> dict[str, list[dict]]:
         "manifest_rows": _manifest_rows(random),
         "manifest_files": _manifest_files(),
         "ingest_runs": _runs(random),
+        "flac_files": _flac_files(),
     }

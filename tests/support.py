@@ -22,6 +22,10 @@ ANYTHING = ANY
 LARGE_TABLE_PLANS = {
     runtime.SMALL_INPUT_BYTES: 0,
     runtime.BROADCAST_BYTES: 0,
+    runtime.CSV_RANGE_BYTES: 150,
+    runtime.FILE_RANGE_BYTES: 50,
+    runtime.SMALL_ARCHIVE_BYTES: 0,
+    runtime.WALK_ENTRIES: 10,
     runtime.HOT_KEY_ROWS: 3,
     runtime.SALTED_TOP_ROWS: 0,
     runtime.TOP_ROWS: 0,
@@ -60,6 +64,28 @@ def table(output: Output, name: str) -> DataFrame:
     return output.spark.read.parquet(f"{output.folder}/{name}")
 
 
+def joined_chunks(chunks: DataFrame, *key: str) -> list[tuple]:
+    """The ``key`` and the whole content of each file in a table of chunks."""
+    pieces = {}
+    for *name, content in chunks.orderBy("chunk_no").select(*key, "content").collect():
+        pieces.setdefault(tuple(name), []).append(content)
+    return [(*name, None if own == [None] else b"".join(own)) for name, own in pieces.items()]
+
+
+def exchanged_columns(rows: DataFrame) -> set[str]:
+    """``name:type`` of each column that some shuffle or broadcast in the plan carries."""
+    pending, columns = [rows._jdf.queryExecution().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        node = node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if "Exchange" in node.nodeName():
+            fields = node.schema().fields()
+            columns |= {f"{field.name()}:{field.dataType().catalogString()}" for field in fields}
+    # The half-built lists of an aggregation travel in this form, whatever they hold.
+    return columns - {"buf:binary"}
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

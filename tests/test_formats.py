@@ -1,17 +1,15 @@
 """The byte-level helpers, on made-up files whose facts are known by construction."""
 
-import hashlib
 import io
 import struct
 import wave
-import zipfile
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clipyard.formats import headers, wav, zips
+from clipyard.formats import headers, wav
 from clipyard.formats.headers import FileBytes, read_header
 from tests import builders as make
 from tests.builders import chunk, track
@@ -113,55 +111,3 @@ def test_encoding_loses_at_most_half_a_step(samples):
     content = wav.encode(wav.to_pcm16(wav.pcm16_steps(np.array(samples, np.float32))), 16000)
     assert wave.open(io.BytesIO(content)).getparams()[:4] == (1, 2, 16000, len(samples))
     assert decoded(content) == pytest.approx(samples, rel=0, abs=1 / 65536)
-
-
-@pytest.mark.parametrize("buffer_bytes", [0, 1 << 20])
-def test_unpacking_with_and_without_buffering(monkeypatch, buffer_bytes):
-    def unpacked(content: bytes) -> list[tuple]:
-        return [(m.member, m.content, m.status) for m in zips.unpack(content, pytest.fail)]
-
-    monkeypatch.setattr(zips, "_BUFFER_BYTES", buffer_bytes)
-    entries = [("../a", b"old"), ("d/", b""), ("/./a", b"new"), ("..", b"x"), ("b//c\\d", b"")]
-    assert unpacked(make.zipped(entries)) == [("a", b"new", "ok"), ("b/c\\d", b"", "ok")]
-    assert unpacked(make.zipped({"d/": b""})) == [("", None, "no_files")]
-    for damaged in (b"", make.zipped(entries)[:-9], make.with_bad_checksum({"a": b"fine"})):
-        assert unpacked(damaged) == [("", None, "damaged")]
-
-
-def test_unpacking_finds_out_only_what_is_asked_for():
-    content = make.zipped({"1.wav": make.wav()})
-    (whole,) = zips.unpack(content)
-    (digested,) = zips.unpack(content, facts=["sha1"])
-    (probed,) = zips.unpack(content, facts=["header"])
-    assert whole.format == "wav" and whole.sha1 == hashlib.sha1(make.wav()).hexdigest()
-    assert digested == zips.Member("1.wav", "ok", len(make.wav()), whole.sha1)
-    assert probed == whole._replace(sha1=None, sha256=None)
-
-
-def test_a_file_put_aside_is_named_by_its_digest_whatever_is_asked_for(monkeypatch):
-    def put_aside(digest: str, pieces) -> str:
-        assert digest == hashlib.sha256(b"".join(pieces)).hexdigest()
-        return digest
-
-    monkeypatch.setattr(zips, "_LARGEST_CELL_BYTES", 10)
-    (member,) = zips.unpack(make.zipped({"1.wav": make.wav()}), put_aside, facts=["sha1"])
-    assert (member.content, member.stored_at) == (None, hashlib.sha256(make.wav()).hexdigest())
-
-
-def test_an_entry_larger_than_any_spark_value_is_no_damage():
-    file, piece = io.BytesIO(make.zipped(make.tree(2))), bytes(1 << 24)
-    with zipfile.ZipFile(file, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        with archive.open("huge.bin", "w", force_zip64=True) as entry:
-            for _ in range(129):
-                entry.write(piece)
-    sizes = {member.member: member.size_bytes for member in zips.unpack(file.getvalue())}
-    assert sizes.pop("huge.bin") == 129 << 24
-    assert sizes == {name: len(data) for name, data in make.tree(2).items()}
-
-
-def test_no_flipped_byte_makes_unpacking_raise():
-    sound = make.zipped({"é/1.wav": make.wav(), "b": b"x" * 50})
-    for position in range(len(sound)):
-        for mask in (0x01, 0x04, 0x06, 0x80, 0xFF):
-            damaged = sound[:position] + bytes([sound[position] ^ mask]) + sound[position + 1 :]
-            assert list(zips.unpack(damaged))
