@@ -70,7 +70,7 @@ def _adopt(spark: SparkSession, arguments: argparse.Namespace, settings: Setting
 def _verify(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Check a seeded sample of the files that a CSV manifest lists."""
     passes = folder_ingest.verify_manifest(spark, os.path.abspath(arguments.manifest), settings)
-    return f"{passes.n_decoded} clips passed decoding, {passes.n_header_only} only a header check"
+    return f"{passes.n_decoded} clips passed decoding, {passes.n_header_only} passed undecoded"
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     # Commands on real files take relative paths from the current directory, as a shell does.
-    from_here = replace(DEFAULTS, base_dir=os.getcwd())
+    from_here = replace(DEFAULTS, base_dir=os.getcwd(), check_flac_blocks=True)
     verses = command("verses", _verses, DEFAULTS)
     source = verses.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder that holds clip_examples.parquet")

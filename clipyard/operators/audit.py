@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions import paths
+from clipyard.operators.flac import DAMAGED
+from clipyard.operators.joins import lookup
 from clipyard.operators.ranking import first_per_group
 from clipyard.operators.selection import number_shuffled, with_random_key
 from clipyard.runtime import checkpoint, together
@@ -23,6 +25,7 @@ VERDICTS = (MISSING, UNDECODABLE, EMPTY, RATE_MISMATCH, OK)
 _COMPLAINTS = {
     MISSING: "missing file",
     UNDECODABLE: "undecodable file",
+    DAMAGED: "damaged file",
     EMPTY: "empty waveform",
     RATE_MISMATCH: "sample-rate mismatch",
 }
@@ -33,7 +36,7 @@ class AuditError(AssertionError):
 
 
 class Passes(NamedTuple):
-    """The draws that passed. Only WAV is decoded; other formats pass on their header alone."""
+    """The draws that passed. Only WAV is decoded; other formats count as passed by header."""
 
     n_decoded: int
     n_header_only: int
@@ -57,11 +60,19 @@ def is_failure() -> Column:
 def audit_rows(rows: DataFrame, store: TableStore | FolderStore, settings: Settings) -> DataFrame:
     """Give rows that have ``row_id``, ``path`` and ``sample_rate`` their ``verdict``.
 
-    ``decoded`` tells whether the file's samples were read too, and not just its header.
+    ``decoded`` tells whether the file's samples were read too, and not just its header. With
+    ``settings.check_flac_blocks``, a FLAC file that is cut off or corrupted is ``damaged``.
     """
     file_path = paths.resolve(F.col("path"), settings.base_dir)
     inspected = store.inspect(rows.withColumn("file_path", file_path))
-    return inspected.withColumn("verdict", verdict()).fillna({"decoded": False}).drop("found")
+    judged = inspected.withColumn("verdict", verdict()).fillna({"decoded": False}).drop("found")
+    if not settings.check_flac_blocks:
+        return judged
+    judged = checkpoint(judged)
+    checked = store.check_blocks(judged.where(F.col("frames").isNotNull() & ~F.col("decoded")))
+    damaged = checked.where(F.col("verdict") == DAMAGED).select("file_path", "verdict")
+    marked = lookup(judged, damaged.toDF("file_path", "damage"), ["file_path"], spread_by="row_id")
+    return marked.withColumn("verdict", F.coalesce("damage", "verdict")).drop("damage")
 
 
 def audit_sample(

@@ -11,7 +11,7 @@ run of sound blocks cancel. Any range of a file can therefore be scanned on its
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from itertools import accumulate
 
@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.formats.headers import read_header
-from clipyard.operators.audit import EMPTY, OK, UNDECODABLE
 from clipyard.runtime import FILE_RANGE_BYTES, tuning
 from clipyard.sources.chunks import read_parts
 
-DAMAGED = "damaged"
+OK, EMPTY, DAMAGED, UNDECODABLE = "ok", "empty", "damaged", "undecodable"
 
 # The generator polynomials of a block header's CRC and of a whole block's.
 _CRC8, _CRC16 = 0x107, 0x18005
@@ -172,14 +171,14 @@ def _follows(block: Column, before: Column) -> Column:
     return is_numbered_alike & is_next
 
 
-def block_boundaries(files: DataFrame, key: str) -> DataFrame:
+def block_boundaries(files: DataFrame, key: str, read: Callable = read_parts) -> DataFrame:
     """A row for each ``block`` that starts where all before it close, and one for each file's end.
 
     The last has no ``block``, and ``closes`` if the CRC-16 is right there too. A block is
     ``in_step`` if it and all before it are numbered as due.
     """
     ranges = partial(_ranges, range_bytes=tuning(files.sparkSession, FILE_RANGE_BYTES))
-    marks = read_parts(files, [key], ranges, _RANGE, _Scanner().marks, _MARK)
+    marks = read(files, [key], ranges, _RANGE, _Scanner().marks, _MARK)
     so_far, block = Window.partitionBy(key).orderBy("offset"), F.col("block")
     is_end = F.col("offset") == F.col("size_bytes")
 
@@ -195,14 +194,14 @@ def block_boundaries(files: DataFrame, key: str) -> DataFrame:
     )
 
 
-def audit_flac(files: DataFrame, key: str = "path") -> DataFrame:
+def audit_flac(files: DataFrame, key: str = "path", read: Callable = read_parts) -> DataFrame:
     """The ``verdict`` on each file, by its unique ``key``, and how much of it is sound.
 
     A block is sound if its header is due, and it closes with the right CRC-16 where the file ends
     or the next due header begins. ``sound_blocks`` and ``sound_frames`` count up to the first that
     is not. ``sample_rate`` and ``frames`` are what the file states. It is ``undecodable`` if it is
     no FLAC, ``damaged`` if its metadata is cut off, bytes follow the sound blocks or it states
-    another length, and ``empty`` if it has no blocks.
+    another length, and ``empty`` if it has no blocks. For loose files, pass their store's ``read``.
     """
     block, in_step, is_end = F.col("block"), F.col("in_step"), F.col("block").isNull()
     stated = ["audio_start", "size_bytes", "sample_rate", "frames"]
@@ -224,7 +223,7 @@ def audit_flac(files: DataFrame, key: str = "path") -> DataFrame:
     # repeated, dropped or swapped has any, and the due one may then still come among the rest.
     strays = F.sort_array(F.collect_list(F.when(~in_step, block)))
     chains = (
-        block_boundaries(files, key)
+        block_boundaries(files, key, read)
         .groupBy(key, *stated)
         .agg(
             F.aggregate(strays, chained, extended).alias("chain"),

@@ -1,5 +1,7 @@
 """Audits of manifests against the stored audio: sampled, complete, or estimated."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,14 @@ def verify_manifest_full(
     return verdicts.select("row_id", "root", "verdict", "file_rate", "frames", "decoded")
 
 
+def verify_manifest_deep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Like ``verify_manifest_full``, but a FLAC that is cut off or corrupted fails as damaged."""
+    thorough = replace(settings, check_flac_blocks=True)
+    return verify_manifest_full(spark, data_dir, output_dir, thorough)
+
+
 def verify_manifest_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -106,11 +116,12 @@ def estimate_audit_failures(
     manifest = manifest_rows.select("row_id", "path", "sample_rate")
     sample = checkpoint(sample_n(manifest, sample_size, settings.seed, "row_id"))
     verdicts = audit.audit_rows(sample, TableStore(stored), settings)
+    names = [*audit.VERDICTS, *[audit.DAMAGED] * settings.check_flac_blocks]
     shares = verdicts.agg(
         F.count("*").alias("n_sampled"),
-        *[F.avg((F.col("verdict") == name).cast("int")).alias(name) for name in audit.VERDICTS],
+        *[F.avg((F.col("verdict") == name).cast("int")).alias(name) for name in names],
     )
-    by_verdict = shares.fillna(0.0).unpivot("n_sampled", list(audit.VERDICTS), "verdict", "share")
+    by_verdict = shares.fillna(0.0).unpivot("n_sampled", names, "verdict", "share")
     return by_verdict.select("verdict", "n_sampled", "share")
 
 

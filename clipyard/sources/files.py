@@ -5,18 +5,20 @@ they may have any size and their bytes never pass through the JVM on the way in.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipyard.formats import wav
 from clipyard.formats.headers import HEADER, NO_HEADER, FileBytes, read_header
 from clipyard.functions import paths
 from clipyard.operators.expand import expand
+from clipyard.operators.flac import audit_flac
 from clipyard.operators.joins import lookup, prefilter
 from clipyard.runtime import WALK_ENTRIES, parallelism, staged, tuning
 from clipyard.sources.chunks import read_each
@@ -64,6 +66,11 @@ class TableStore:
         ]
         return lookup(rows, reduce(DataFrame.union, facts), ["file_path"], spread_by="row_id")
 
+    def check_blocks(self, rows: DataFrame) -> DataFrame:
+        """``audit_flac`` of at least the files that ``rows`` name as their ``file_path``."""
+        audits = [audit_flac(fetch(files, rows), "file_path") for files in self._tables]
+        return reduce(DataFrame.union, audits)
+
 
 @dataclass(frozen=True)
 class FolderStore:
@@ -113,19 +120,50 @@ class FolderStore:
         dealt = wanted.repartition(parallelism(listing.sparkSession), "path")
         return expand(dealt, ["root", "path", "stored_at"], [F.col("stored_at")], header, HEADER)
 
+    def _read(self, root: str, path: str | None, produce: Callable, *arguments) -> Iterator[tuple]:
+        """What ``produce`` yields for a listed file's bytes; nothing if it cannot be opened."""
+        for stored_at in (path, relocated_path(root, path)) if path else ():
+            if self.mount.is_file(stored_at):
+                with suppress(*BAD_PATH), self.mount.open(stored_at) as file:
+                    yield from produce(FileBytes(file, file.size()), *arguments)
+                return
+
     def inspect(self, rows: DataFrame) -> DataFrame:
         """Add the facts of each ``file_path``, for rows that also name their manifest's root."""
 
         def facts(root: str, path: str | None) -> list[tuple]:
-            for stored_at in (path, relocated_path(root, path)) if path else ():
-                if self.mount.is_file(stored_at):
-                    with suppress(*BAD_PATH), self.mount.open(stored_at) as file:
-                        return _facts_of(FileBytes(file, file.size()))
-            return [(None, None, None, False)]
+            return list(self._read(root, path, _facts_of)) or [(None, None, None, False)]
 
         dealt = rows.repartition(parallelism(rows.sparkSession), "root", "row_id")
         return expand(dealt, rows.columns, [F.col("root"), F.col("file_path")], facts, _FILE_FACTS)
 
+    def read_parts(
+        self,
+        files: DataFrame,
+        keep: Sequence[str],
+        plan: Callable[..., Iterable[tuple]],
+        planned: str,
+        produce: Callable[..., Iterable[tuple]],
+        produced: str,
+    ) -> DataFrame:
+        """What ``chunks.read_parts`` does, for the loose file at each ``root``'s ``file_path``."""
+
+        def step(rows: DataFrame, kept: list[str], action: Callable, schema: str) -> DataFrame:
+            def read(root: str, path: str, *part) -> Iterator[tuple]:
+                return self._read(root, path, action, *part)
+
+            inputs = [F.col(name) for name in ("root", "file_path", *names) if name in rows.columns]
+            dealt = rows.repartition(parallelism(rows.sparkSession), *inputs)
+            return expand(dealt, kept, inputs, read, schema)
+
+        names = StructType.fromDDL(planned).names
+        return step(step(files, files.columns, plan, planned), [*keep, *names], produce, produced)
+
+    def check_blocks(self, rows: DataFrame) -> DataFrame:
+        """``audit_flac`` of the files that ``rows`` name as their ``file_path``."""
+        files = rows.groupBy("file_path").agg(F.min("root").alias("root"))
+        return audit_flac(files, "file_path", self.read_parts)
+
     def add(self, files: DataFrame) -> None:
         """Write each ``content`` to where it is to be ``stored_at``, unless a file is there."""
 

@@ -17,6 +17,7 @@ from tests.model.basics import (
     slug,
 )
 from tests.model.files import chapter_roots, stored_chapter_clips
+from tests.model.flac import audit_of
 from tests.support import ANYTHING
 
 
@@ -57,6 +58,12 @@ def verify_manifest_full(tables, settings):
     return [(row["row_id"], row["root"], *_audit(row, stored)) for row in tables["manifest_rows"]]
 
 
+def verify_manifest_deep(tables, settings):
+    damaged = {path for path, data in _stored(tables).items() if audit_of(data)[0] == "damaged"}
+    for row, audit in zip(tables["manifest_rows"], verify_manifest_full(tables, settings)):
+        yield (*audit[:2], "damaged", *audit[3:]) if resolve(row["path"]) in damaged else audit
+
+
 def estimate_audit_failures(tables, settings, sample_size=10_000):
     stored, sample = _stored(tables), draw(tables["manifest_rows"], settings.seed, sample_size)
     counts = Counter(_audit(row, stored)[0] for row in sample)

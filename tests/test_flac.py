@@ -4,10 +4,11 @@ from random import Random
 
 import pytest
 
-from clipyard import runtime
+from clipyard import Settings, cli, runtime
 from clipyard.operators.audit import AuditError
 from clipyard.operators.flac import audit_flac
 from clipyard.plans.audits import audit_flac_files
+from clipyard.plans.folder_ingest import verify_manifest
 from clipyard.sources.chunks import as_files, to_chunks
 from tests.builders import flac_block as block
 from tests.builders import flac_header, flac_of
@@ -97,3 +98,14 @@ def test_a_strict_audit_fails_after_quarantining(spark, odd_dir, output):
         audit_flac_files(spark, odd_dir, output.folder, strict=True)
     failures = [row for row in model.audit_flac_files(odd_tables(), None) if row[1] != "ok"]
     assert_same_rows(table(output, "quarantine/flac_files").drop("commit"), failures)
+
+
+def test_a_manifest_of_loose_files_fails_on_a_cut_off_flac(spark, tmp_path, capsys):
+    manifest, recording = tmp_path / "manifest.csv", tmp_path / "1.flac"
+    manifest.write_text(f"path,sample_rate\n{recording},8000\n")
+    recording.write_bytes(flac_of(768, A, B, C, D))
+    with session_settings(spark, {runtime.FILE_RANGE_BYTES: 7}):
+        assert verify_manifest(spark, str(manifest), Settings(check_flac_blocks=True)) == (0, 1)
+    recording.write_bytes(flac_of(768))
+    assert cli.main(["verify", str(manifest)]) == 1
+    assert f"damaged file at {recording}" in capsys.readouterr().err
