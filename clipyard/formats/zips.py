@@ -1,12 +1,11 @@
 """The files that a zip archive unpacks to, with names that cannot leave its root."""
 
-import io
 import lzma
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from zipfile import ZIP_BZIP2, BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 OK, DAMAGED, NO_FILES = "ok", "damaged", "no_files"
@@ -24,14 +23,15 @@ DAMAGE = (
 )
 
 _PIECE_BYTES = 1 << 20
+_MOST_RUNS_PER_TASK = 4
 # A local header ends with the lengths of the name and the extra field that follow it.
 _LOCAL_HEADER = "<26xHH"
 
-ENTRY = "member string, method int, crc bigint, file_size bigint, packed binary"
+ENTRY = "member string, method int, crc bigint, file_size bigint, start bigint, length bigint"
 
 
 class Entry(NamedTuple):
-    """A line of the central directory with its compressed bytes: all that inflating it takes.
+    """A line of the central directory, with the place of its compressed bytes.
 
     An entry that unpacks to no file has no ``member`` name, but has to pass its CRC all the same.
     """
@@ -40,14 +40,16 @@ class Entry(NamedTuple):
     method: int
     crc: int
     file_size: int
-    packed: bytes
+    start: int
+    length: int
 
-    def open(self) -> ZipExtFile:
+    def open(self, file: BinaryIO) -> ZipExtFile:
         """The expanded bytes. Reading them to the end raises if they are damaged."""
         info = ZipInfo()
-        info.compress_type, info.compress_size = self.method, len(self.packed)
+        info.compress_type, info.compress_size = self.method, self.length
         info.CRC, info.file_size = self.crc, self.file_size
-        return ZipExtFile(io.BytesIO(self.packed), "rb", info)
+        file.seek(self.start)
+        return ZipExtFile(file, "rb", info)
 
 
 def files_of(archive: ZipFile) -> dict[str, ZipInfo]:
@@ -79,14 +81,30 @@ def verify(archive: ZipFile, entries: Iterable[ZipInfo]) -> None:
             continue
 
 
-def entries_of(content: bytes) -> Iterator[Entry]:
-    """Slice an archive into its entries without inflating any. Raises if its layout is damaged."""
-    archive = ZipFile(io.BytesIO(content))
+def entries_of(file: BinaryIO, chosen: slice = slice(None)) -> Iterator[Entry]:
+    """Find an archive's entries without inflating any. Raises if its layout is damaged."""
+    archive = ZipFile(file)
     members = {info: name for name, info in files_of(archive).items()}
-    for info in archive.infolist():
+    for info in archive.infolist()[chosen]:
         # This checks the local header, and that the entry is neither encrypted nor overlapping.
         archive.open(info).close()
-        start = info.header_offset + struct.calcsize(_LOCAL_HEADER)
-        start += sum(struct.unpack_from(_LOCAL_HEADER, content, info.header_offset))
-        packed, file_size = content[start : start + info.compress_size], min(info.file_size, 2**62)
-        yield Entry(members.get(info), info.compress_type, info.CRC, file_size, packed)
+        file.seek(info.header_offset)
+        n_skipped = sum(struct.unpack(_LOCAL_HEADER, file.read(struct.calcsize(_LOCAL_HEADER))))
+        stated = info.compress_type, info.CRC, min(info.file_size, 2**62)
+        yield Entry(members.get(info), *stated, file.tell() + n_skipped, info.compress_size)
+
+
+def runs_of(sizes: list[int], run_bytes: int, n_tasks: int) -> Iterator[tuple[int, int]]:
+    """Cut entries of these sizes into runs for several tasks. There is always one at least.
+
+    Each run has to read the directory again. The runs of a huge archive therefore grow beyond
+    ``run_bytes`` once every task has a few, or the work would grow with the square of its size.
+    """
+    full = max(run_bytes, sum(sizes) / (_MOST_RUNS_PER_TASK * n_tasks))
+    start = held = 0
+    for index, size in enumerate(sizes):
+        if held >= full:
+            yield start, index
+            start, held = index, 0
+        held += size
+    yield start, len(sizes)

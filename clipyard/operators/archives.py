@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from clipyard.formats import zips
 from clipyard.formats.headers import HEADER, FileBytes, read_header
 from clipyard.operators.expand import expand
 from clipyard.operators.joins import anti_join
-from clipyard.runtime import SMALL_ARCHIVE_BYTES, parallelism, staged, tuning
-from clipyard.sources.chunks import PIECE_BYTES, chunk_rows
+from clipyard.runtime import FILE_RANGE_BYTES, SMALL_ARCHIVE_BYTES, parallelism, staged, tuning
+from clipyard.sources.chunks import PIECE_BYTES, as_stream, chunk_rows, holds_bytes, read_parts
 
 MEMBER = (
     "member string, status string, chunk_no bigint, content binary, size_bytes bigint, "
@@ -53,14 +54,15 @@ class Inflater:
     chunk_bytes: int | None = None
     facts: Collection[str] = FACTS
 
-    def _rows(self, entry: zips.Entry) -> Iterator[Member]:
-        stream, header = entry.open(), None
+    def _rows(self, data: bytes, entry: zips.Entry) -> Iterator[Member]:
+        stream, header = entry.open(as_stream(data)), None
         if entry.file_size <= _BUFFER_BYTES:
-            data = stream.read(entry.file_size + 1)
-            stream = io.BytesIO(data)
-            header = read_header(data, len(data)) if "header" in self.facts else None
+            whole = stream.read(entry.file_size + 1)
+            stream = io.BytesIO(whole)
+            header = read_header(whole, len(whole)) if "header" in self.facts else None
         elif "header" in self.facts:
-            header = read_header(FileBytes(entry.open(), entry.file_size), entry.file_size)
+            opened_again = FileBytes(entry.open(as_stream(data)), entry.file_size)
+            header = read_header(opened_again, entry.file_size)
 
         digests = [kind for kind in DIGESTS if kind in self.facts]
         pieces = iter(partial(stream.read, self.chunk_bytes or PIECE_BYTES), b"")
@@ -78,11 +80,11 @@ class Inflater:
         One that expands beyond the buffer is checked first, and is inflated again for its rows.
         """
         try:
-            entries = list(zips.entries_of(content))
-            rows = (row for entry in entries for row in self._rows(entry))
+            entries = list(zips.entries_of(as_stream(content)))
+            rows = (row for entry in entries for row in self._rows(content, entry))
             if self.chunk_bytes and sum(entry.file_size for entry in entries) > _BUFFER_BYTES:
                 for entry in entries:
-                    list(Inflater(facts=())._rows(entry))
+                    list(Inflater(facts=())._rows(content, entry))
             else:
                 rows = list(rows)
         except _DAMAGE:
@@ -91,10 +93,23 @@ class Inflater:
             has_files = any(entry.member for entry in entries)
             yield from rows if has_files else [Member("", zips.NO_FILES)]
 
-    def one_entry(self, status: str, *entry) -> Iterator[Member]:
+    def one_entry(self, status: str, packed: bytes, *entry) -> Iterator[Member]:
         """The rows of one line of ``_directory``. Damage shows as a last row that says so."""
         try:
-            yield from self._rows(zips.Entry(*entry)) if status == zips.OK else [Member("", status)]
+            if status == zips.OK:
+                yield from self._rows(packed, zips.Entry(*entry))
+        except _DAMAGE:
+            status = zips.DAMAGED
+        if status != zips.OK:
+            yield Member("", status)
+
+    def one_run(self, data: bytes, start: int, stop: int, has_files: bool) -> Iterator[Member]:
+        """Like ``one_entry``, for the entries from ``start`` to ``stop`` of a whole archive."""
+        try:
+            for entry in zips.entries_of(as_stream(data), slice(start, stop)):
+                yield from self._rows(data, entry)
+            if not (start or has_files):
+                yield Member("", zips.NO_FILES)
         except _DAMAGE:
             yield Member("", zips.DAMAGED)
 
@@ -118,29 +133,49 @@ def newest_zips(archives: DataFrame) -> DataFrame:
 
 
 def _directory(content: bytes) -> Iterator[tuple]:
-    """A status and a ``zips.ENTRY`` for each entry, and one more row if there is no sound file."""
+    """Each entry's status, compressed bytes and ``zips.ENTRY``, and a row if no file is sound."""
     status = zips.NO_FILES
     try:
-        for entry in zips.entries_of(content):
+        for entry in zips.entries_of(as_stream(content)):
             status = zips.OK if entry.member else status
-            yield zips.OK, *entry
+            packed = content[entry.start : entry.start + entry.length]
+            yield zips.OK, packed, *entry._replace(start=0, length=len(packed))
     except _DAMAGE:
         status = zips.DAMAGED
     if status != zips.OK:
-        yield status, *[None] * len(zips.Entry._fields)
+        yield status, None, *[None] * len(zips.Entry._fields)
 
 
-def _unpack_by_entry(archives: DataFrame, inflater: Inflater) -> DataFrame:
-    """Deal out the compressed entries, inflate each once, and then withdraw damaged archives."""
-    line = f"status string, {zips.ENTRY}"
+def _by_entry(archives: DataFrame, inflater: Inflater) -> DataFrame:
+    """Slice archives that are single cells into their compressed entries, and deal those out."""
+    line = f"status string, packed binary, {zips.ENTRY}"
     entries = expand(archives, _ARCHIVE, [F.col("content")], _directory, line)
     dealt = entries.repartition(parallelism(archives.sparkSession), "archive_path", "member", "crc")
-    inputs = [F.col(name) for name in ("status", *zips.Entry._fields)]
-    rows = staged(expand(dealt, _ARCHIVE, inputs, inflater.one_entry, MEMBER))
-    damaged = rows.where(is_damaged())
-    if damaged.isEmpty():
-        return rows
-    verdicts = damaged.select(*_ARCHIVE, "member", "status").distinct()
+    inputs = [F.col(name) for name in ("status", "packed", *zips.Entry._fields)]
+    return expand(dealt, _ARCHIVE, inputs, inflater.one_entry, MEMBER)
+
+
+def _by_run(archives: DataFrame, inflater: Inflater) -> DataFrame:
+    """Deal out runs of entries of archives in chunks. Each task fetches its own run's bytes."""
+    spark = archives.sparkSession
+    run_bytes, n_tasks = tuning(spark, FILE_RANGE_BYTES), parallelism(spark)
+
+    def runs(data: bytes) -> list[tuple]:
+        try:
+            archive = ZipFile(as_stream(data))
+        except _DAMAGE:
+            return [(0, 0, False)]
+        sizes, files = [info.file_size for info in archive.infolist()], zips.files_of(archive)
+        return [(*run, bool(files)) for run in zips.runs_of(sizes, run_bytes, n_tasks)]
+
+    run = "start bigint, stop bigint, has_files boolean"
+    return read_parts(archives, _ARCHIVE, runs, run, inflater.one_run, MEMBER)
+
+
+def _without_condemned(inflated: DataFrame) -> DataFrame:
+    """Once all tasks have inflated their entries, leave one row of an archive with a bad one."""
+    rows = staged(inflated)
+    verdicts = rows.where(is_damaged()).select(*_ARCHIVE, "member", "status").distinct()
     sound = anti_join(rows, verdicts, ["archive_path"])
     return sound.unionByName(verdicts, allowMissingColumns=True)
 
@@ -160,9 +195,13 @@ def unpack(
     named = archives.withColumnRenamed("path", "archive_path")
     inflater = Inflater(chunk_bytes, facts)
     is_small = F.col("size_bytes") <= tuning(archives.sparkSession, SMALL_ARCHIVE_BYTES)
-    members = expand(named.where(is_small), _ARCHIVE, [F.col("content")], inflater.whole, MEMBER)
-    if not named.where(~is_small).isEmpty():
-        members = members.unionByName(_unpack_by_entry(named.where(~is_small), inflater))
+    if holds_bytes(archives):
+        small, large = named.where(is_small), named.where(~is_small)
+        members = expand(small, _ARCHIVE, [F.col("content")], inflater.whole, MEMBER)
+        if not large.isEmpty():
+            members = members.unionByName(_without_condemned(_by_entry(large, inflater)))
+    else:
+        members = _without_condemned(_by_run(named, inflater).select(*_ARCHIVE, *Member._fields))
     return members.withColumn("path", F.when(is_file(), F.concat_ws("/", "root", "member")))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.joins import fits_broadcast, hot_keys, lookup
-from clipyard.runtime import FILE_RANGE_BYTES, checkpoint, tuning
+from clipyard.runtime import FILE_RANGE_BYTES, tuning
 from clipyard.sources.chunks import holds_bytes, locate, to_chunks
 
 # How many times heavier than a narrow row one is that picks up a whole audio file.
@@ -21,11 +21,11 @@ def _by_storage_partition(rows: DataFrame, files: DataFrame, chunk_bytes: int) -
 
     The rows of a file that is listed very often get as many lanes as their bytes need.
     """
-    places = locate(files).select("path", "content").toDF("file_path", "place")
+    places = locate(files).select("path", "size_bytes", "content")
     demand = rows.groupBy("file_path").agg(F.count("*").alias("_n_rows"))
-    wanted = checkpoint(places.join(demand, "file_path"))
-    placed = lookup(rows, wanted, ["file_path"], "row_id", "inner", counted_in="_n_rows")
-    n_bytes = F.col("_n_rows") * (F.col("place.size_bytes") + 1)
+    wanted = places.toDF("file_path", "size_bytes", "place").hint("merge").join(demand, "file_path")
+    placed = lookup(rows, wanted.hint("merge"), ["file_path"], "row_id", "inner", _AUDIO_ROW_WEIGHT)
+    n_bytes = F.col("_n_rows") * (F.col("size_bytes") + 1)
     n_lanes = F.ceil(n_bytes / tuning(rows.sparkSession, FILE_RANGE_BYTES))
     lane = F.pmod(F.xxhash64("row_id"), n_lanes).alias("_lane")
     in_lanes = placed.select(*rows.columns, lane, F.col("place").alias("content"))

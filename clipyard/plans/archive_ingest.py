@@ -12,7 +12,7 @@ from clipyard.operators.joins import lookup, semi_join
 from clipyard.plans import chapter_steps as steps
 from clipyard.plans.archive_reports import pending_archives
 from clipyard.runtime import checkpoint, staged, together
-from clipyard.schemas import CORPORA, FILE_CHUNKS, FILES, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, FILE_CHUNKS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore
 from clipyard.sinks.output import Output, Table
@@ -137,7 +137,7 @@ def ingest_archives(
     manifests in place, and logs a warning or, if ``strict``, raises ``AuditError``. Returns the
     same columns as ``ingest_audio_tree``.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     output = Output.at(spark, output_dir)
     manifest, _, _ = _ingest_zips(landed, output, settings, archive_path, dataset_slug, strict)
     return manifest
@@ -155,7 +155,7 @@ def audit_archive_ingest(
     There is one row for each record drawn from a published CSV manifest, with the ``verdict`` on
     its stored file and the ``outcome`` for its whole root.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     output = Output.at(spark, output_dir)
     _, draws, summary = _ingest_zips(landed, output, settings, None, None, strict)
     return draws.join(summary, "root").select(
@@ -197,7 +197,7 @@ def resume_archive_ingest(
     ``published``.
     """
     stored = read_files(spark, f"{data_dir}/stored_files.parquet")
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     output = Output.at(spark, output_dir)
     plan = output.save("resumption_plan", _plan_resumption(spark, data_dir, settings)).latest()
@@ -272,7 +272,7 @@ def finish_extraction(
     digests, so later runs read none of its audio. Returns the ``state`` in which each file was
     found.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     copy = _store_copy(Output.at(spark, output_dir))
 
     def start_copy() -> None:

@@ -7,10 +7,10 @@ from clipyard.operators import archives, trees
 from clipyard.operators.joins import lookup, semi_join
 from clipyard.operators.ranking import first_per_group
 from clipyard.runtime import checkpoint, staged
-from clipyard.schemas import CORPORA, FILES
+from clipyard.schemas import CORPORA
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.chunks import CHUNK_TABLE_OPTIONS, is_last_chunk, read_listing
+from clipyard.sources.chunks import CHUNK_TABLE_OPTIONS, is_last_chunk, read_files, read_listing
 
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only paths and times are read, so this is cheap however large the archives are.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_listing(spark, f"{data_dir}/landed_archives.parquet")
     stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     corpora = spark.read.schema(CORPORA).parquet(f"{data_dir}/corpora.parquet")
     newest = archives.newest_zips(landed)
@@ -39,7 +39,7 @@ def explode_archives(
 
     Returns each file's name, size and SHA-1. A damaged archive gives one row that says so.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     listed = ["archive_path", "member", "size_bytes", "sha1", "status"]
     chunks = (
         archives.unpack(landed, settings.chunk_bytes, facts=["sha1"])
@@ -57,7 +57,7 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     An unpacked tree is not refreshed when a new zip lands, so this is what it may be missing.
     Older zips are opened only for a root where one of the latest two is damaged.
     """
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_files(spark, f"{data_dir}/landed_archives.parquet")
     zips = archives.zips_of(landed)
     versions = zips.select("root", "modified_at", F.col("path").alias("archive_path"))
 

@@ -10,7 +10,7 @@ from clipyard.functions import paths
 from clipyard.operators import archives, audit
 from clipyard.operators.joins import anti_join, fits_broadcast, lookup, semi_join
 from clipyard.runtime import checkpoint, staged, together
-from clipyard.schemas import FILE_CHUNKS, FILES, MANIFEST_ROWS
+from clipyard.schemas import FILE_CHUNKS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output, Table
 from clipyard.sources import chunks
@@ -63,7 +63,7 @@ def pack_corpus_store(
     fail are quarantined.
     """
     stored = chunks.read_files(spark, f"{data_dir}/stored_files.parquet")
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = chunks.read_files(spark, f"{data_dir}/landed_archives.parquet")
     manifest = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     output = Output.at(spark, output_dir)
 

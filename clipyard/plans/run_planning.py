@@ -10,7 +10,7 @@ from clipyard.operators.joins import fits_broadcast, lookup
 from clipyard.operators.ranking import number_within, running_totals
 from clipyard.operators.selection import random_key_share, with_random_key
 from clipyard.runtime import checkpoint, staged
-from clipyard.schemas import CLIP_EXAMPLES, FILES, INGEST_RUNS, MANIFEST_ROWS
+from clipyard.schemas import CLIP_EXAMPLES, INGEST_RUNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.chunks import read_listing
@@ -22,7 +22,7 @@ def plan_ingest_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide for each logged request what work is left, judging it alone against today's tables."""
-    landed = spark.read.schema(FILES).parquet(f"{data_dir}/landed_archives.parquet")
+    landed = read_listing(spark, f"{data_dir}/landed_archives.parquet")
     stored = read_listing(spark, f"{data_dir}/stored_files.parquet")
     manifest_rows = spark.read.schema(MANIFEST_ROWS).parquet(f"{data_dir}/manifest_rows.parquet")
     run_log = spark.read.schema(INGEST_RUNS).parquet(f"{data_dir}/ingest_runs.parquet")

@@ -12,9 +12,12 @@ the task that needs them, a piece at a time.
 """
 
 import hashlib
+import io
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import accumulate, chain, pairwise
+from typing import BinaryIO
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,18 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from clipyard.operators.expand import expand
-from clipyard.runtime import parallelism
+from clipyard.runtime import parallelism, staged
 from clipyard.schemas import FILE_CHUNKS
-from clipyard.sources.mounts import open_scanned
+from clipyard.sources.mounts import STORAGE_ERRORS, open_scanned
 
 # Fetching one file decodes up to one row group, so tables of chunks are written with small ones.
 CHUNK_TABLE_OPTIONS = {"parquet.block.size": str(16 << 20)}
 PIECE_BYTES = 1 << 20
 
 _MOST_ROWS_AT_ONCE = 256
+_BATCHES_KEPT = 24
 _SPARK_DIGESTS = {"sha1": F.sha1, "sha256": lambda content: F.sha2(content, 256)}
 
 
+class ChunkReadError(Exception):
+    """The storage failed. Unlike an ``OSError``, no parser can take this for a damaged file."""
+
+
 def is_last_chunk() -> Column:
     return F.col("size_bytes").isNotNull()
 
@@ -48,19 +56,21 @@ def _chunk_no(chunks: DataFrame) -> Column:
     return F.coalesce(number, F.lit(0)).cast("long")
 
 
-def locate(chunks: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
-    """The files in rows that come straight from Parquet, with their place as their ``content``.
+def _can_open(chunks: DataFrame) -> bool:
+    try:
+        for (holder,) in chunks.select("_metadata.file_path").take(1):
+            open_scanned(holder).close()
+    except STORAGE_ERRORS:
+        return False
+    return True
 
-    No bytes are read. An *extent* is a run of chunks that follow each other in one Parquet file,
-    so a file usually has one. A file that lacks a chunk is not there.
-    """
-    if not holds_bytes(chunks):
-        return chunks
-    numbered = chunks.withColumn("chunk_no", _chunk_no(chunks))
+
+def _places(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A file's *extents*, usually one, are its runs of chunks that are consecutive Parquet rows."""
     holder, row = F.col("_metadata.file_path").alias("holder"), F.col("_metadata.row_index")
-    extent = F.struct("chunk_no", "holder", "split", "row")
-    places = (
-        numbered.select(*key, "chunk_no", holder, row, "_metadata.file_block_start")
+    extents = F.sort_array(F.collect_list(F.struct("chunk_no", "holder", "split", "row")))
+    return (
+        chunks.select(*key, "chunk_no", holder, row, "_metadata.file_block_start")
         .groupBy(*key, "holder", F.col("row_index") - F.col("chunk_no"))
         .agg(
             F.min("chunk_no").alias("chunk_no"),
@@ -69,13 +79,26 @@ def locate(chunks: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
             F.count("*").alias("length"),
         )
         .groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_list(extent)).alias("extents"),
-            F.sum("length").alias("n_chunks"),
-        )
+        .agg(extents.alias("extents"), F.sum("length").alias("n_chunks"))
     )
-    files = _last_rows(numbered).drop("content").join(places, [*key, "n_chunks"])
-    return files.withColumn("content", F.struct("size_bytes", "extents")).drop("extents")
+
+
+def locate(chunks: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
+    """The files in rows that come straight from Parquet, with their place as their ``content``.
+
+    No bytes are read, and a file that lacks a chunk is not there. A store that Spark can read but
+    Arrow cannot has no places to go to. Its chunks are shuffled and joined into whole files.
+    """
+    if not holds_bytes(chunks):
+        return chunks
+    numbered, on = chunks.withColumn("chunk_no", _chunk_no(chunks)), [*key, "n_chunks"]
+    files = _last_rows(numbered).drop("content")
+    if _can_open(chunks):
+        located = files.join(_places(numbered, key), on)
+        return located.withColumn("content", F.struct("size_bytes", "extents")).drop("extents")
+    whole = F.expr("listagg(content) WITHIN GROUP (ORDER BY chunk_no)").alias("content")
+    gathered = numbered.groupBy(*key).agg(whole, F.count("*").alias("n_chunks"))
+    return staged(files.join(gathered.hint("merge"), on))
 
 
 def _last_rows(chunks: DataFrame) -> DataFrame:
@@ -100,7 +123,10 @@ def read_listing(spark: SparkSession, table: str) -> DataFrame:
 
 
 class _ParquetCells:
-    """The ``content`` of any row of any Parquet file. Going forward, each page is read once."""
+    """The ``content`` of any row of any Parquet file. Going forward, each page is read once.
+
+    Parsers also step back a little, so the last few batches of about a megabyte are kept.
+    """
 
     def __init__(self):
         self._holder = None
@@ -115,21 +141,30 @@ class _ParquetCells:
         group = self._groups[number]
         n_rows = min(PIECE_BYTES * group.num_rows // group.total_byte_size + 1, _MOST_ROWS_AT_ONCE)
         self._batches = self._file.iter_batches(n_rows, [number], ["content"], use_threads=False)
-        self._group, self._first, self._cells = number, self._starts[number], []
+        self._group = number
+        self._recent = deque([(self._starts[number], [])], _BATCHES_KEPT if n_rows > 1 else 1)
 
-    def read(self, holder: str, row: int) -> bytes:
+    def _read(self, holder: str, row: int) -> bytes:
         if holder != self._holder:
             self._open(holder)
         group = bisect_right(self._starts, row) - 1
-        if group != self._group or row < self._first:
+        if group != self._group or row < self._recent[0][0]:
             self._enter(group)
-        while row >= self._first + len(self._cells):
-            self._first, self._cells = self._first + len(self._cells), next(self._batches)[0]
-        return self._cells[row - self._first].as_py()
+        first, cells = next(batch for batch in reversed(self._recent) if batch[0] <= row)
+        while row >= first + len(cells):
+            first, cells = first + len(cells), next(self._batches)[0]
+            self._recent.append((first, cells))
+        return cells[row - first].as_py()
+
+    def read(self, holder: str, row: int) -> bytes:
+        try:
+            return self._read(holder, row)
+        except STORAGE_ERRORS as error:
+            raise ChunkReadError(f"cannot read row {row} of {holder}") from error
 
 
 class ChunkedBytes:
-    """A located file that can be sliced like bytes. One of its chunks is in memory at a time."""
+    """A located file that can be sliced like bytes. It is never in memory as a whole."""
 
     def __init__(self):
         self._cells, self._place = _ParquetCells(), None
@@ -158,6 +193,30 @@ class ChunkedBytes:
         return b"".join([self._chunk(at // size)[max(start - at, 0) : stop - at] for at in starts])
 
 
+class _SliceStream(io.RawIOBase):
+    def __init__(self, data: ChunkedBytes):
+        self._data, self._position = data, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"cannot seek to {offset}")
+        self._position = max(offset + (0, self._position, len(self._data))[whence], 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        piece = self._data[self._position : None if size < 0 else self._position + size]
+        self._position += len(piece)
+        return piece
+
+
+def as_stream(data: bytes | ChunkedBytes) -> BinaryIO:
+    """A file's bytes for code that wants to seek and read."""
+    return io.BytesIO(data) if isinstance(data, bytes) else _SliceStream(data)
+
+
 def read_each(
     files: DataFrame,
     keep: Sequence[str],

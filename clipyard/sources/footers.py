@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from clipyard import folders
 from clipyard.operators.expand import expand
 from clipyard.runtime import checkpoint, parallelism
-from clipyard.sources.mounts import open_scanned
+from clipyard.sources.mounts import STORAGE_ERRORS, open_scanned
 
 
 def read_by_name(spark: SparkSession, schema: str, files: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def _stated_ranges(file_path: str, order: Sequence[str]) -> list[tuple]:
     try:
         with open_scanned(file_path) as file:
             footer = pq.read_metadata(file)
-    except (OSError, pa.ArrowException):
+    except STORAGE_ERRORS:
         return unknown
     ranges = []
     for number, group in enumerate(map(footer.row_group, range(footer.num_row_groups))):

@@ -19,7 +19,7 @@ from stat import S_ISDIR, S_ISREG
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyarrow import NativeFile, fs
+from pyarrow import ArrowException, NativeFile, fs
 
 
 class BadPathError(OSError):
@@ -28,6 +28,8 @@ class BadPathError(OSError):
 
 # Faults of one path, which no retry would mend. Any other error is left for Spark to retry.
 BAD_PATH = (BadPathError, FileExistsError, IsADirectoryError, NotADirectoryError, PermissionError)
+# What Arrow raises for a store that fails, or that it has no client for.
+STORAGE_ERRORS = (OSError, ArrowException)
 
 # Why a listing steps over an entry.
 FOLDER_LINK, NOT_A_FILE = "folder_link", "not_a_file"

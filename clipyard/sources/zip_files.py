@@ -20,7 +20,6 @@ from clipyard.sources.mounts import BAD_PATH, Mount
 
 NAME_CLASH = "name_clash"
 SLICE_BYTES = 128 << 20
-_MOST_SLICES_PER_TASK = 4
 _READ_AT_ONCE_BYTES = 8 << 20
 
 
@@ -49,9 +48,6 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
 
     That is ``damaged``, or ``name_clash`` if the entries cannot be a tree in ``root``. Only the
     central directory is read by a single task. Runs are dealt out before any entry is expanded.
-
-    Each run has to read that directory again. The runs of a huge archive therefore grow beyond
-    ``slice_bytes`` once every task has a few, or the work would grow with the square of its size.
     """
     n_tasks = parallelism(archives.sparkSession)
 
@@ -61,14 +57,7 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
                 sizes = [entry.file_size for entry in archive.infolist()]
         except (*zips.DAMAGE, *BAD_PATH):
             sizes = []
-        full = max(slice_bytes, sum(sizes) / (_MOST_SLICES_PER_TASK * n_tasks))
-        start = held = 0
-        for index, size in enumerate(sizes):
-            if held >= full:
-                yield start, index
-                start, held = index, 0
-            held += size
-        yield start, len(sizes)
+        return zips.runs_of(sizes, slice_bytes, n_tasks)
 
     def check(root: str, path: str, start: int, stop: int) -> list[tuple]:
         try:

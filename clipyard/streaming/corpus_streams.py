@@ -1,4 +1,7 @@
-"""Chapter manifests and audits that keep up with arriving archives, files and manifest rows."""
+"""Chapter manifests and audits that keep up with arriving archives, files and manifest rows.
+
+A file that is held in chunks has to arrive in one Parquet file, as this library writes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from clipyard.functions import paths
 from clipyard.operators import archives, audio, audit, guards, trees
 from clipyard.operators.joins import lookup, prefilter, semi_join
 from clipyard.runtime import checkpoint, staged, together
-from clipyard.schemas import CORPORA, FILE_CHUNKS, FILES, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
+from clipyard.schemas import CORPORA, FILE_CHUNKS, MANIFEST, MANIFEST_COLUMNS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.key_index import KeyIndex
 from clipyard.sinks.output import Output, Table
@@ -23,7 +26,7 @@ _PROBED = "file_path string, file_rate bigint, frames bigint"
 class ArchiveManifestStream(StreamJob):
     """Rebuilds a root's manifest when a newer zip lands. An older one is not even opened."""
 
-    name, schema = "archive_manifests", FILES
+    name, schema = "archive_manifests", FILE_CHUNKS
 
     def _status(self, output: Output) -> Table:
         archive = "root string, archive_path string, modified_at timestamp"
@@ -34,15 +37,15 @@ class ArchiveManifestStream(StreamJob):
         return output.table("archive_clips", f"archive_path string, root string, {MANIFEST}")
 
     def process(self, batch: DataFrame, output: Output) -> None:
-        version = F.struct("modified_at", "archive_path")
-        arrivals = checkpoint(archives.newest_zips(batch))
+        landed, version = as_files(batch), F.struct("modified_at", "archive_path")
+        arrivals = checkpoint(archives.newest_zips(landed))
         known = self._status(output).upserted("root", among=arrivals)
         newer = checkpoint(
             arrivals.join(known.select("root", version.alias("current")), "root", "left").where(
                 F.col("current").isNull() | (version > F.col("current"))
             )
         )
-        opened = semi_join(batch, newer.select(F.col("archive_path").alias("path")), "path")
+        opened = semi_join(landed, newer.select(F.col("archive_path").alias("path")), "path")
         members = archives.unpack(opened, facts=["header"])
         flagged = members.withColumn("damaged", archives.is_damaged())
         classified = staged(trees.classify_probed(flagged.drop("modified_at", "sha1", "sha256")))
@@ -71,10 +74,7 @@ class ArchiveManifestStream(StreamJob):
 
 
 class TreeManifestStream(StreamJob):
-    """Probes and labels the files that appear in chapter trees. No guard applies to a stream.
-
-    All chunks of a file have to arrive in one Parquet file, as this library writes them.
-    """
+    """Probes and labels the files that appear in chapter trees. No guard applies to a stream."""
 
     name, schema = "tree_manifest", FILE_CHUNKS
 

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 import struct
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -34,22 +35,27 @@ from tests.support import (
 )
 
 TABLES = odd_tables()
-READERS = [name for name, job in JOBS.items() if "stored_files.parquet" in inspect.getsource(job)]
+FILE_TABLE = re.compile(r"(stored_files|landed_archives)\.parquet|verify_manifest_full\(")
+READERS = [name for name, job in JOBS.items() if FILE_TABLE.search(inspect.getsource(job))]
 PLANS = pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS], ids=["small", "large"])
 
 
-def with_store(folder, stored_chunks, tables: dict) -> str:
-    """A folder of input tables whose ``stored_files`` are the given chunks."""
-    for name in INPUT_TABLES.keys() - {"stored_files"}:
+def with_chunks(folder, tables: dict, **chunked) -> str:
+    """A folder of input tables, of which the named ones are replaced by the given chunks."""
+    for name in INPUT_TABLES.keys() - chunked.keys():
         add_rows(folder, name, tables.get(name, []))
-    stored_chunks.write.parquet(f"{folder}/stored_files.parquet")
+    for name, rows in chunked.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def chunked_dir(spark, odd_dir, tmp_path_factory) -> str:
-    stored = chunks.read_files(spark, f"{odd_dir}/stored_files.parquet")
-    return with_store(tmp_path_factory.mktemp("chunked"), chunks.to_chunks(stored, 7), TABLES)
+    chunked = {
+        name: chunks.to_chunks(chunks.read_files(spark, f"{odd_dir}/{name}.parquet"), 7)
+        for name in ("stored_files", "landed_archives")
+    }
+    return with_chunks(tmp_path_factory.mktemp("chunked"), TABLES, **chunked)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +94,8 @@ def test_probe_audit_attach_and_digest_agree_on_a_kilobyte_and_on_an_hour(spark,
     }
     zipped_dir = write_tables(tmp_path / "zipped", tables)
     archive_ingest.finish_extraction(spark, zipped_dir, output.folder)
-    data_dir = with_store(tmp_path / "repaired", archive_ingest.repaired_store(output), tables)
+    repaired = archive_ingest.repaired_store(output)
+    data_dir = with_chunks(tmp_path / "repaired", tables, stored_files=repaired)
 
     digests = [(len(data), sha1(data)) for data in contents.values()]
     lengths = [("ok", 500), ("ok", len(pcm))]
@@ -115,7 +122,7 @@ def test_nan_is_the_greatest_peak_in_any_layout(spark, tmp_path, plans):
     content = make.wav(struct.pack("<40f", *[0.5] * 20, math.nan, *[-9.0] * 19), bits=32, tag=3)
     whole_dir = write_tables(tmp_path / "whole", {"stored_files": make.files("/r", {"a": content})})
     cut = chunks.to_chunks(chunks.read_files(spark, f"{whole_dir}/stored_files.parquet"), 10)
-    for data_dir in (whole_dir, with_store(tmp_path / "cut", cut, {})):
+    for data_dir in (whole_dir, with_chunks(tmp_path / "cut", {}, stored_files=cut)):
         with session_settings(spark, plans):
             rows = audio_files.decode_wav_segments(spark, data_dir, SMALL).collect()
         assert len(rows) == 14 and all(math.isnan(row.file_peak) for row in rows)
@@ -158,7 +165,6 @@ def test_attaching_sends_no_audio_through_any_exchange(spark, request, monkeypat
         return attached
 
     monkeypatch.setattr(manifest_upkeep, "attach_audio", watched)
-    monkeypatch.setattr("clipyard.operators.attach.checkpoint", lambda rows: rows)
     with session_settings(spark, plans):
         manifest_upkeep.attach_manifest_audio(spark, data_dir)
     assert exchanged and not any("binary" in name or "content" in name for name in exchanged)
@@ -171,3 +177,13 @@ def test_the_rows_of_one_much_listed_file_are_attached_by_many_tasks(spark, tmp_
     rows = spark.range(2_000).toDF("row_id").withColumn("file_path", F.lit("/r/hot.wav"))
     by_task = attach_audio(rows, files, 1 << 20).groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in by_task) == 2_000 and len(by_task) > 2
+
+
+@pytest.mark.parametrize(
+    "name", ["attach_manifest_audio", "pack_corpus_store", "stream_take_target"]
+)
+def test_tables_in_a_store_that_only_spark_can_open(spark, chunked_dir, large_table_plans, name):
+    link = "fs.viewfs.mounttable.test.link./in"
+    spark._jsc.hadoopConfiguration().set(link, f"file://{chunked_dir}")
+    result = run_job(name, spark, "viewfs://test/in", settings=SMALL)
+    assert_same_rows(result, model_of(name)(TABLES, SMALL))
