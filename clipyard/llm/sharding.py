@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes that can be rebalanced without moving most records.
 
-A record's hash fixes its virtual slot for good. A small stored map says which shard holds each
-slot, and rebalancing edits that map and stores it as a new version. Records are only touched by
-built-in Spark functions; the map is planned from one total per slot.
+A record's key, and which copy of that key it is, fix its virtual slot for good. A small stored map
+says which shard holds each slot, and rebalancing edits that map and stores it as a new version.
+Records are only touched by built-in Spark functions; the map is planned from one total per slot.
 """
 
 import heapq
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from clipyard import folders
 from clipyard.llm.expressions import constant
+from clipyard.operators.joins import anti_join, semi_join
 from clipyard.operators.ranking import number_within
 from clipyard.runtime import checkpoint, scratch_folder
 
 RECORD_OVERHEAD_BYTES = 16
 
-# A slot is crowded with this many times the mean number of rows, or this share of a shard's bytes.
-_CROWDED_ROWS, _CROWDED_SHARE = 8, 0.25
-
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -91,16 +89,17 @@ def _slot_totals(slotted: DataFrame, n_slots: int) -> tuple[list[int], list[int]
     return slot_bytes, slot_rows
 
 
-def _spread_repeats(slotted: DataFrame, key: Sequence[str], n_slots: int) -> DataFrame:
-    """Leave one record of each key in its slot, and deal its repeats to the slots that follow."""
-    boxed = slotted.select(
-        F.xxhash64(*key).alias("hash"),
-        F.monotonically_increasing_id().alias("id"),
-        F.struct("*").alias("row"),
-    )
-    numbered = number_within(checkpoint(boxed), ["hash"], ["id"], "repeat")
-    slot = ((F.col("row.virtual_slot") + F.col("repeat") - 1) % n_slots).cast("int")
-    return numbered.withColumn("row", F.col("row").withField("virtual_slot", slot)).select("row.*")
+def _spread_repeats(
+    slotted: DataFrame, repeated: DataFrame, key: Sequence[str], n_slots: int
+) -> DataFrame:
+    """Move each copy of a ``repeated`` key on by its number. Other records are left unshuffled."""
+    boxed = slotted.select(F.xxhash64(*key).alias("hash"), "size", F.struct("*").alias("row"))
+    # The id lets the range sort split even rows that are equal in every column.
+    copies = semi_join(boxed, repeated, "hash").withColumn("id", F.monotonically_increasing_id())
+    numbered = number_within(checkpoint(copies), ["hash"], ["size", "id"], "copy")
+    slot = ((F.col("row.virtual_slot") + F.col("copy") - 1) % n_slots).cast("int")
+    moved = numbered.select(F.col("row").withField("virtual_slot", slot).alias("row"))
+    return anti_join(boxed, repeated, ["hash"]).select("row.*").union(moved.select("row.*"))
 
 
 def assign_shards(
@@ -117,9 +116,9 @@ def assign_shards(
     place in its shard, gapless from 0. Columns with these names are replaced. A record's size is
     the UTF-8 bytes of its whole ``text``, none if null, plus a fixed overhead.
 
-    The default ``key`` spreads both the copies of a text and the rows with one id or none. Rows
-    that repeat a whole key share a slot unless they crowd it; then all but one are dealt out over
-    the other slots, so that no shard and no task gets them all. An empty table gets a map too.
+    The default ``key`` spreads both the copies of a text and the rows with one id or none. The
+    n-th repeat of a whole key lies n slots further on, whatever else the table holds, so that no
+    shard and no task gets them all. An empty table gets a map too.
     """
     spark = records.sparkSession
     current = latest_slot_map(spark, map_dir)
@@ -131,20 +130,11 @@ def assign_shards(
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     virtual_slot = F.pmod(F.xxhash64(*key), F.lit(n_slots)).cast("int")
     slotted = records.withColumns({"size": size, "virtual_slot": virtual_slot})
-    slot_bytes, slot_rows = _slot_totals(slotted, n_slots)
-
-    most_rows = _CROWDED_ROWS * (sum(slot_rows) / n_slots + 1)
-    most_bytes = _CROWDED_SHARE * sum(slot_bytes) / n_shards
-    crowded = [
-        slot
-        for slot, (n_bytes, n_rows) in enumerate(zip(slot_bytes, slot_rows))
-        if n_rows > most_rows or (n_rows > 1 and n_bytes > most_bytes)
-    ]
-    if crowded:
-        is_crowded = F.col("virtual_slot").isin(crowded)
-        spread = _spread_repeats(slotted.where(is_crowded), key, n_slots)
-        slotted = slotted.where(~is_crowded).unionByName(spread)
-        slot_bytes, slot_rows = _slot_totals(slotted, n_slots)
+    narrow = checkpoint(slotted.select(F.xxhash64(*key).alias("hash"), "virtual_slot", "size"))
+    repeated = checkpoint(narrow.groupBy("hash").count().where(F.col("count") > 1))
+    if not repeated.isEmpty():
+        narrow = slotted = _spread_repeats(slotted, repeated, key, n_slots)
+    slot_bytes, slot_rows = _slot_totals(narrow, n_slots)
 
     slot_map = rebalance(current, slot_bytes, n_shards, tolerance)
     shard_of_slot = constant(list(slot_map.shards), "array<int>")
@@ -197,7 +187,10 @@ def shard_index(
 def write_shards(
     spark: SparkSession, data_dir: str, output_dir: str, map_dir: str, n_shards: int = 40
 ) -> None:
-    """Write the ``documents`` to one folder per shard. A large shard is written by many tasks."""
+    """Write the ``documents`` to one folder per shard. A large shard is written by many tasks.
+
+    A record's ``position`` there is the ``slot`` that ``shard_index`` gives it.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sharded = assign_shards(docs, map_dir, n_shards).drop("position")
+    sharded = assign_shards(docs, map_dir, n_shards)
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(output_dir)

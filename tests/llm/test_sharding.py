@@ -5,6 +5,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from clipyard.llm import sharding
 from tests.llm.corpus import ODD_ROWS, TEXTS, write_table
@@ -47,6 +48,23 @@ def test_repeats_of_one_row_are_spread_and_move_no_other(spark, tmp_path, repeat
     assert slots > {(row.doc_id, row.virtual_slot) for row in alone}
 
 
+@pytest.mark.parametrize("n_others", [100, 12_000])
+def test_slots_and_their_map_equal_a_plain_model_beside_any_other_rows(spark, tmp_path, n_others):
+    rows, slots, seen, slot_bytes = [(7, "again")] * 12 + ROWS[:n_others], [], Counter(), Counter()
+    for doc_id, text in rows:
+        hashed = xxh64_intdigest(text.encode(), xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        slots.append((hashed + seen[hashed]) % 8192)
+        seen[hashed] += 1
+        slot_bytes[slots[-1]] += len(text.encode()) + 16
+    shards, loads = {}, [0] * 40
+    for slot in sorted(slot_bytes, key=lambda slot: (-slot_bytes[slot], slot)):
+        shards[slot] = loads.index(min(loads))
+        loads[shards[slot]] += slot_bytes[slot]
+    index = sharding.shard_index(spark, write_table(tmp_path, "documents", TEXTS, rows))
+    expected = [(doc_id, slot, shards[slot]) for (doc_id, _), slot in zip(rows, slots)]
+    assert_same_rows(index.select("doc_id", "virtual_slot", "shard"), expected)
+
+
 def test_the_stored_map_is_reused_and_one_more_shard_moves_few_rows(spark, tmp_path):
     data_dir, map_dir = write_table(tmp_path, "documents", TEXTS, ROWS), str(tmp_path / "map [1]")
     first, again, grown = (
@@ -78,9 +96,10 @@ def test_rebalancing_follows_growth_and_empties_shards_that_are_gone():
 def test_written_shards_hold_what_the_index_says(spark, tmp_path):
     data_dir, map_dir = write_table(tmp_path, "documents", TEXTS, ROWS), str(tmp_path / "map")
     sharding.write_shards(spark, data_dir, str(tmp_path / "out"), map_dir, 5)
-    written = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "text", "shard")
+    written = spark.read.parquet(str(tmp_path / "out"))
     index = sharding.shard_index(spark, data_dir, map_dir, 5).collect()
-    assert_same_rows(written, [(*ROWS[row.doc_id], row.shard) for row in index])
+    expected = [(*ROWS[row.doc_id], row.shard, row.slot) for row in index]
+    assert_same_rows(written.select("doc_id", "text", "shard", "position"), expected)
 
 
 def test_the_index_needs_no_python_and_shuffles_no_text(spark, sample_dir):
