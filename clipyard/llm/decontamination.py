@@ -4,7 +4,8 @@ All windows of all items are searched for at once, by the multi-pattern method o
 (1994) with words as its symbols. The benchmark goes to the documents, which are never shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, digits
 
@@ -14,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import constant
 from clipyard.llm.texts import (
     Runs,
     Texts,
@@ -31,11 +31,14 @@ from clipyard.llm.texts import (
     struct_of,
     text_udf,
 )
+from clipyard.operators.joins import anti_join, broadcast_if_small
 from clipyard.runtime import checkpoint
 
 _IN_WORD = byte_class([*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)])
 _OVERLAP = "n_words long, hit_words array<int>, item_ids array<string>"
 
+BLOCK_BYTES = 16 << 20
+
 _MOST_BLOCK_WORDS = 3
 _WORDS_PER_CURSOR = 128
 _MOST_TABLE_BITS = 26
@@ -168,19 +171,42 @@ def _searcher(items: DataFrame, window: int) -> Callable[..., Column]:
     return text_udf(lambda strings: block().overlap(strings), _OVERLAP)
 
 
-def _merged(earlier: Column, found: Column) -> Column:
+def _merged(overlaps: Column) -> Column:
+    """One overlap for an array of those that several blocks have with the same text."""
+
     def union(field: str) -> Column:
-        return F.sort_array(F.array_compact(F.array_union(earlier[field], found[field])))
+        distinct = F.array_distinct(F.flatten(F.array_compact(overlaps[field])))
+        return F.sort_array(F.array_compact(distinct)).alias(field)
 
-    return F.struct(
-        found["n_words"].alias("n_words"),
-        union("hit_words").alias("hit_words"),
-        union("item_ids").alias("item_ids"),
-    )
+    n_words = F.array_max(overlaps["n_words"]).alias("n_words")
+    return F.struct(n_words, union("hit_words"), union("item_ids"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text"))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    item_id = F.col("item_id").cast("string").alias("item_id")
+    items = benchmark.select(item_id, F.col("text").cast("string")).distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
+    n_blocks = ceil((n_bytes or 1) / block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _hits(docs: DataFrame, blocks: Iterable[DataFrame], window: int) -> DataFrame:
+    """The ``digest`` and the ``overlap`` of each distinct text that quotes any of the blocks."""
+    passes = []
+    for items in blocks:
+        found = docs.select(_digest(), _searcher(items, window)("text")).toDF("digest", "overlap")
+        passes.append(checkpoint(found.where(F.size("overlap.hit_words") > 0)))
+    by_text = reduce(DataFrame.union, passes).groupBy("digest")
+    return by_text.agg(_merged(F.collect_set("overlap")).alias("overlap"))
 
 
 def find_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``overlap``: the ``n_words`` of the whole ``text``, its ``hit_words`` and ``item_ids``.
 
@@ -190,24 +216,24 @@ def find_benchmark_overlap(
     items with an occurring window, sorted as strings.
 
     The benchmark is broadcast in blocks of about ``block_bytes`` of text, which take some twenty
-    times that in a worker, with one pass over the documents for each. Documents are not shuffled.
+    times that in a worker, with one pass over the documents for each. Between passes, only the
+    hits are kept, under the digest of their text.
 
     A null or empty text has no words, in a document or an item. Items that share an id are one
     item, and one without an id hits words but is not listed. Every row of ``docs`` stays, repeated
     or not, and a column named ``overlap`` is replaced. An empty benchmark hits nothing.
     """
-    item_id = F.col("item_id").cast("string").alias("item_id")
-    items = benchmark.select(item_id, F.col("text").cast("string")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
-    n_blocks = ceil((n_bytes or 1) / block_bytes)
-
-    overlap = constant({"hit_words": [], "item_ids": []}, _OVERLAP)
-    for number in range(n_blocks):
-        if number:
-            docs, overlap = checkpoint(docs), F.col("overlap")
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        docs = docs.withColumn("overlap", _merged(overlap, _searcher(block, window)("text")))
-    return docs
+    *earlier, last = _blocks(benchmark, block_bytes)
+    found = _searcher(last, window)("text")
+    if not earlier:
+        return docs.withColumn("overlap", _merged(F.array(found)))
+    hits = broadcast_if_small(checkpoint(_hits(docs, earlier, window)))
+    # The last pass comes before the join, so that no text enters it unless the caller keeps it.
+    searched = docs.withColumn("overlap", F.struct(_digest().alias("digest"), found.alias("last")))
+    own, others = F.col("docs.overlap"), [name for name in docs.columns if name != "overlap"]
+    joined = searched.alias("docs").join(hits.alias("hits"), own.digest == hits.digest, "left")
+    overlap = _merged(F.array(own["last"], F.col("hits.overlap"))).alias("overlap")
+    return joined.select(*[searched[name] for name in others], overlap)
 
 
 def is_contaminated(overlap: Column, least_hit_percent: int = 5) -> Column:
@@ -216,11 +242,16 @@ def is_contaminated(overlap: Column, least_hit_percent: int = 5) -> Column:
     return (n_hit > 0) & (100 * n_hit >= least_hit_percent * overlap["n_words"])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The rows that are not contaminated, with all their columns as they were."""
-    boxed = docs.select("text", F.struct("*").alias("row"))
-    searched = find_benchmark_overlap(boxed, benchmark)
-    return searched.where(~is_contaminated(F.col("overlap"))).select("row.*")
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return docs.where(~is_contaminated(_searcher(blocks[0], window)("text")))
+    quoting = checkpoint(_hits(docs, blocks, window).where(is_contaminated(F.col("overlap"))))
+    boxed = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
+    return anti_join(boxed, quoting, ["digest"]).select("row.*")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,13 @@ import pytest
 from clipyard.llm import decontamination
 from clipyard.llm.texts import NON_SPACE, Texts, rolled
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, TEXTS, prose, sample_rows, write_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import (
+    LARGE_TABLE_PLANS,
+    assert_same_rows,
+    exchanged_columns,
+    plan_of,
+    session_settings,
+)
 
 RANDOM = Random(6)
 FEW_WORDS = ["a ", "A, ", "b-", "É ", "é\n"]
@@ -77,10 +83,28 @@ def test_odd_and_empty_tables_equal_brute_force(spark, tmp_path, rows, items):
     assert_same_rows(decontamination.contamination_report(spark, data_dir), report_of(rows, items))
 
 
-def test_a_benchmark_in_several_blocks_gives_the_same_hits(spark):
-    docs, items = spark.createDataFrame(ROWS, TEXTS), spark.createDataFrame(ITEMS, BENCHMARK)
-    found = decontamination.find_benchmark_overlap(docs, items, block_bytes=1_300)
-    assert_same_rows(found.select("doc_id", "overlap.*"), overlaps(ROWS, ITEMS))
+@pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS], ids=["small", "large"])
+def test_a_benchmark_in_several_blocks_gives_the_same_hits_and_copies_no_text(
+    spark, monkeypatch, plans
+):
+    saved, checkpoint = [], decontamination.checkpoint
+
+    def watched(rows):
+        saved.append(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(decontamination, "checkpoint", watched)
+    docs = spark.createDataFrame(ROWS, TEXTS).selectExpr("*", "0 AS digest", "0 AS overlap")
+    items = spark.createDataFrame(ITEMS, BENCHMARK)
+    with session_settings(spark, plans):
+        found = decontamination.find_benchmark_overlap(docs, items, block_bytes=1_300)
+        report = found.select("doc_id", "overlap.*")
+        assert "text:string" not in exchanged_columns(report)
+        assert_same_rows(report, overlaps(ROWS, ITEMS))
+        kept = decontamination.drop_contaminated(docs, items, block_bytes=1_300)
+        clean = [(*row, 0, 0) for row, line in zip(ROWS, report_of(ROWS, ITEMS)) if not line[-1]]
+        assert_same_rows(kept, clean)
+    assert len(saved) > 4 and all(columns == ["digest", "overlap"] for columns in saved)
 
 
 def test_five_percent_is_contaminated_and_dropping_shuffles_nothing(spark):
