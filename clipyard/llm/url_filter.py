@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from clipyard.llm.expressions import constant
 from clipyard.llm.learning import SPARSE_ROW, LinearScorer, SparseRows
 from clipyard.llm.texts import Texts, derive, mix, owners, per_worker, ranges, rolled, text_udf
+from clipyard.operators.joins import broadcast_if_small, lookup
+from clipyard.runtime import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 FEATURE_BITS = 18
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_RULE = "verdict string, host string, path string"
+# Up to this many rules are tried one by one on each url, which needs no shuffle.
+_MOST_INLINE_RULES = 100
 
 
 class Rule(NamedTuple):
@@ -84,26 +89,68 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         return in_domain & path.startswith(rule["path"])
 
     ordered = [rule._asdict() for rule in sorted(rules, key=precedence, reverse=True)]
-    listed = constant(ordered, "array<struct<verdict: string, host: string, path: string>>")
+    listed = constant(ordered, f"array<struct<{_RULE}>>")
     return F.get(F.filter(listed, fits), 0)
 
 
+def _joined_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding ``rule`` for each distinct ``(host, path)`` that has one, by equi-joins alone.
+
+    Each suffix of a host finds the lengths of the paths that it has rules for, and each prefix of
+    such a length finds its rule. The work for a url thus does not grow with the number of rules.
+    """
+    rules = rules.select("verdict", "host", "path").dropna().toDF("verdict", "suffix", "prefix")
+    suffix, prefix, verdict = F.col("suffix"), F.col("prefix"), F.col("verdict")
+    lengths = rules.groupBy(suffix).agg(F.collect_set(F.length(prefix)).alias("lengths"))
+    most_labels = rules.agg(F.max(F.size(F.split(suffix, r"\.")))).first()[0] or 1
+
+    n_labels = F.least(F.size(F.split("host", r"\.")), F.lit(most_labels))
+    suffixes = F.transform(
+        F.sequence(F.lit(1), n_labels),
+        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
+    )
+    distinct = checkpoint(addresses.distinct()).withColumn("salt", F.xxhash64("host", "path"))
+    hosts = distinct.withColumn("suffix", F.explode(suffixes))
+    prefixes = F.explode(F.transform("lengths", lambda n: F.left("path", n)))
+    tries = lookup(hosts, lengths, ["suffix"], "salt", "inner").withColumn("prefix", prefixes)
+    fitting = lookup(tries, rules.distinct(), ["suffix", "prefix"], "salt", "inner")
+
+    precedence = F.struct(F.length(suffix) + F.length(prefix), F.length(suffix), verdict == BLOCK)
+    rule = F.struct(verdict, suffix.alias("host"), prefix.alias("path"))
+    return checkpoint(fitting.groupBy("host", "path").agg(F.max_by(rule, precedence).alias("rule")))
+
+
+def _with_rule(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    if not isinstance(rules, DataFrame):
+        if len(rules) <= _MOST_INLINE_RULES:
+            return pages.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
+        rules = pages.sparkSession.createDataFrame(rules, _RULE)
+    decided = broadcast_if_small(_joined_rules(pages.select("host", "path"), rules))
+    unruled = pages.drop("rule")
+    return unruled.join(decided, ["host", "path"], "left").select(*unruled.columns, "rule")
+
+
 def judge_urls(
-    pages: DataFrame, classifier: LinearScorer, rules: Sequence[Rule] = (), threshold: float = 0.5
+    pages: DataFrame,
+    classifier: LinearScorer,
+    rules: Sequence[Rule] | DataFrame = (),
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of each whole ``url``.
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then
     the one that blocks. Without one, ``rule`` is null and a score above ``threshold`` blocks. A
     url that is null or has no ``://`` has an empty host and path. Every row stays, repeated or
-    not, columns with these five names are replaced, and nothing is shuffled.
+    not, and columns with these five names are replaced. ``rules`` may be a table of any size
+    with the columns of ``Rule``. With a short list of them, nothing is shuffled.
     """
     scorer = per_worker(pages.sparkSession, LinearScorer, classifier.weights, classifier.intercept)
     score_of = text_udf(lambda *fields: pa.array(scorer().probabilities(_grams(*fields))), "double")
 
-    score, rule = score_of("path", "host"), _longest_rule(F.col("host"), F.col("path"), rules)
+    score, rule = score_of("path", "host"), F.col("rule")
     learned = F.when(score > threshold, BLOCK).otherwise(ALLOW)
-    return pages.withColumns({"host": host_of("url"), "path": path_of("url")}).withColumns(
+    split = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
+    return _with_rule(split, rules).withColumns(
         {
             "rule": F.concat(rule["host"], rule["path"]),
             "verdict": F.coalesce(rule["verdict"], learned),
@@ -113,7 +160,7 @@ def judge_urls(
 
 
 def write_allowed_pages(
-    spark: SparkSession, data_dir: str, output_dir: str, rules: Sequence[Rule] = ()
+    spark: SparkSession, data_dir: str, output_dir: str, rules: Sequence[Rule] | DataFrame = ()
 ) -> None:
     """Train on the table ``labelled_urls``, and write the allowed ``pages`` to ``output_dir``."""
     labelled = spark.read.parquet(f"{data_dir}/labelled_urls.parquet")
