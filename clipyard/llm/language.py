@@ -13,6 +13,7 @@ hundreds of them by one position.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.expressions import constant
 from clipyard.llm.learning import Adam
 from clipyard.llm.texts import Texts, on_all_cores, owners, ranges, struct_of, text_udf
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
+LEAST_SCORE = 0.4
 
 # Fills up short windows. UTF-8 never uses it, and its inputs stay zero, so it leaves a fresh state
 # as it is.
@@ -55,6 +56,8 @@ _BENEFIT_OF_DOUBT_BYTES = 16
 _DIRECTIONS = slice(None), slice(None, None, -1)
 _UPDATE, _RESET, _PROPOSAL = range(3)
 _WINDOWS_AT_ONCE = 1024
+# The network grows by this many units and training steps for every fourfold of the languages.
+_UNITS_PER_LEVEL, _STEPS_PER_LEVEL = 8, 300
 
 
 def _read(
@@ -188,8 +191,9 @@ class LanguageModel:
         text = owners(n_windows)
         starts = texts.offsets[text] + WINDOW_BYTES * ranges(0, n_windows)
         totals = np.zeros((len(texts), len(self.languages) + 1))
-        for first in range(0, len(text) if self.network else 0, _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = ceil(_WINDOWS_AT_ONCE / ceil(totals.shape[1] / 32))
+        for first in range(0, len(text) if self.network else 0, at_once):
+            part = slice(first, first + at_once)
             windows = _windows(texts, starts[part], texts.offsets[text[part] + 1])
             np.add.at(totals, text[part], self.network.probabilities(windows).sum(axis=1).T)
         known, foreign = totals[:, :-1] + 1e-12, totals[:, -1]
@@ -204,17 +208,23 @@ class LanguageModel:
         return struct_of(lang_pred=names.take(shares.argmax(axis=1)), score=shares.max(axis=1))
 
 
-def _sample_windows(labelled: DataFrame, sample_size: int, most_languages: int) -> pa.Table:
-    """About equally many windows of each language, from places that the texts' hashes choose."""
+def _sample_windows(labelled: DataFrame, sample_size: int) -> pa.Table:
+    """Windows from places that the texts' hashes choose, for as many labels as there are windows.
+
+    Half are shared out equally, so that rare languages are learned. The other half follow the
+    number of texts, so that a host of stray labels cannot crowd out the real ones.
+    """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
     size = F.length("text")
     rows = rows.where(F.col("lang").isNotNull() & (size > 0))
-    counts = rows.groupBy("lang").count().take(most_languages + 1)
-    if len(counts) > most_languages:
-        raise ValueError(f"the labels name more than {most_languages} languages")
-    per_text = {lang: sample_size / len(counts) / n_texts for lang, n_texts in counts}
-
-    rate = constant(per_text, "map<string, double>")[F.col("lang")]
+    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_size)
+    labels, counts = commonest.toArrow().columns
+    n_texts = counts.to_numpy()
+    mean = sample_size / max(n_texts.sum(), 1)
+    per_text = np.minimum((mean + sample_size / (len(labels) * n_texts)) / 2, 2 * max(mean, 1))
+    rates = labelled.sparkSession.createDataFrame(pa.table({"lang": labels, "rate": per_text}))
+
+    rows, rate = rows.join(F.broadcast(rates), "lang"), F.col("rate")
     n_tries = F.least(F.ceil(rate), F.ceil(size / WINDOW_BYTES))
     tries = rows.withColumn("try", F.explode(F.sequence(F.lit(1), n_tries)))
     draw = F.xxhash64("text", "try")
@@ -235,24 +245,30 @@ def _respelled(window: bytes, random: np.random.Generator) -> bytes:
     return "".join(swaps.get(character, character) for character in text).encode()
 
 
+def _level(labels: np.ndarray) -> int:
+    """How often the languages have grown fourfold. By their entropy, rare labels count little."""
+    shares = np.bincount(labels) / len(labels)
+    return max(round(-(shares * np.log2(shares)).sum() / 2), 1)
+
+
 def train_language_model(
     labelled: DataFrame,
     sample_size: int = 16_384,
-    n_hidden: int = 8,
-    n_steps: int = 300,
-    most_languages: int = 512,
+    n_hidden: int | None = None,
+    n_steps: int | None = None,
 ) -> LanguageModel:
     """Fit the network to at most ``sample_size`` windows of the rows' ``text`` and their ``lang``.
 
-    Rows without a label or a text are ignored, and copies of a text count once. The defaults
-    suit a handful of languages; more need more hidden units and steps. With no usable row, the
-    model knows no language.
+    Rows without a label or a text are ignored, and copies of a text count once. There may be any
+    number of labels: the model knows those in its sample, and unless ``n_hidden`` and ``n_steps``
+    are given, it is sized for them. With no usable row, it knows no language.
     """
-    sample = _sample_windows(labelled, sample_size, most_languages)
+    sample = _sample_windows(labelled, sample_size)
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    known = sample["window"].to_pylist()
+    known, level = sample["window"].to_pylist(), _level(labels)
+    n_hidden, n_steps = n_hidden or level * _UNITS_PER_LEVEL, n_steps or level * _STEPS_PER_LEVEL
 
     # As many foreign windows as one language has. One without letters is the same in any script.
     random, originals = np.random.default_rng(0), known[:: len(languages)]
@@ -280,8 +296,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
+def least_score_for(model: LanguageModel, held_out: DataFrame, sample_size: int = 1_000) -> float:
+    """A limit that clean text passes, from about ``sample_size`` labelled rows not trained on.
+
+    Languages that resemble each other share their score, so with many of them ``LEAST_SCORE`` would
+    reject clean text. The limit then falls to half of what nineteen texts in twenty reach.
+    """
+    labelled = held_out.dropna(subset="lang").select("text")
+    is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= sample_size / max(labelled.count(), 1)
+    scored = identify_language(labelled.where(is_drawn).distinct(), model)
+    usual = scored.agg(F.percentile(F.nullif("score", F.lit(0.0)), 0.05)).first()[0]
+    return min(LEAST_SCORE, (usual or 1) / 2)
+
+
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, least_score: float = 0.4
+    docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE
 ) -> DataFrame:
     """The rows, unchanged, in which one learned language scores ``least_score`` or more.
 

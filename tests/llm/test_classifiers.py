@@ -1,5 +1,7 @@
 """The quality, language and URL classifiers, on rows that they were not trained on."""
 
+import math
+import re
 from collections import Counter
 from random import Random
 from zlib import crc32
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.llm import language, url_filter, weak_quality
+from clipyard.llm.learning import LinearScorer
 from clipyard.llm.url_filter import ALLOW, BLOCK, Rule
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -46,6 +49,21 @@ def test_the_label_model_finds_each_labellers_accuracy_without_true_labels():
     assert np.mean(weighed == is_good[:, 0]) > np.mean(majority == is_good[:, 0]) + 0.02
 
 
+def test_the_label_model_equals_expectation_maximisation_row_by_row():
+    votes = np.random.default_rng(2).integers(3, size=(200, 3))
+    good = [0.5 ** row.count(weak_quality.BAD) for row in votes.tolist()]
+
+    def joint(row, weights: list[float]) -> float:
+        alike = [sum(w for w, other in zip(weights, votes) if other[n] == row[n]) for n in range(3)]
+        return (sum(weights) + 1) * math.prod((n + 1) / (sum(weights) + 3) for n in alike)
+
+    for _ in range(5):
+        bad = [1 - chance for chance in good]
+        good = [1 / (1 + joint(row, bad) / joint(row, good)) for row in votes]
+    model = weak_quality.LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), most_steps=5)
+    assert model.posterior(votes) == pytest.approx(good)
+
+
 def test_quality_scores_agree_with_true_labels_that_training_never_sees(spark, sample_dir):
     kept = dict(weak_quality.quality_scores(spark, sample_dir).select("doc_id", "kept").collect())
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
@@ -85,6 +103,32 @@ def test_backpropagation_through_time_gives_the_numerical_gradient():
         values -= step
 
 
+def test_the_network_equals_recurrent_units_that_read_byte_by_byte():
+    network, text = language.ByteTagger.untrained(3, 4, np.random.default_rng(3)), "gün".encode()
+
+    def states(symbols: bytes, inputs, recurrent) -> list:
+        read = [np.zeros(3)]
+        for symbol in symbols:
+            given, carried = inputs[:, symbol], [read[-1] @ weights for weights in recurrent]
+            update, reset = (1 / (1 + np.exp(-2 * (given[n] + carried[n]))) for n in (0, 1))
+            read.append((1 - update) * read[-1] + update * np.tanh(given[2] + reset * carried[2]))
+        return read[1:]
+
+    forward = states(text, network.inputs[0], network.recurrent[0])
+    backward = states(text[::-1], network.inputs[1], network.recurrent[1])[::-1]
+    odds = np.exp(forward @ network.outputs[0].T + backward @ network.outputs[1].T)
+    window = np.array([[*text, language.PADDING, language.PADDING]], np.uint8).T
+    found = network.probabilities(window)[:, : len(text), 0].T
+    assert found == pytest.approx(odds / odds.sum(axis=1, keepdims=True), abs=1e-6)
+
+
+def test_nine_hundred_stray_labels_do_not_hide_the_real_languages(spark, tmp_path):
+    truth = [*SYLLABLES] * 2_000
+    rows = [(n, prose(n, 30, lang), lang if n >= 900 else f"x{n}") for n, lang in enumerate(truth)]
+    report = language.language_report(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))
+    assert_same_rows(report.select("doc_id", "lang_pred"), enumerate(truth))
+
+
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     report = language.language_report(spark, sample_dir).collect()
@@ -157,7 +201,8 @@ def test_unseen_pages_are_filtered_by_the_words_in_their_address(spark, tmp_path
     assert written[BLOCK] == 0 and written[ALLOW] >= 0.98 * len(pages) / 2
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("n_more_rules", [0, 100_000])
+def test_the_longest_fitting_rule_decides(spark, n_more_rules):
     long_path = "/" + "x" * 200_000
     expected = [
         ("http://SHOP.test/en/a?b/c#d", "shop.test", "/en/a", "shop.test/en/", BLOCK),
@@ -174,6 +219,32 @@ def test_the_longest_fitting_rule_decides(spark):
     pages = spark.createDataFrame([row[:1] for row in expected], "url string")
     clashing = pages.withColumns(dict.fromkeys(["host", "path", "rule", "verdict"], F.lit(0)))
     undecided = url_filter.train_url_classifier(spark.createDataFrame([], URLS))
-    judged = url_filter.judge_urls(clashing, undecided, RULES)
-    assert_same_rows(judged.drop("block_score"), expected)
-    assert url_filter.judge_urls(pages.limit(0), undecided).isEmpty()
+    # Half of the further rules are for other hosts, and half for other paths of one host.
+    more = spark.range(n_more_rules).selectExpr(
+        "'block'", "if(id % 2 = 0, id || '.test', 'shop.test')", "if(id % 2 = 0, '', '/en/' || id)"
+    )
+    rules = spark.createDataFrame(RULES).union(more) if n_more_rules else RULES
+    judged = url_filter.judge_urls(clashing, undecided, rules)
+    assert_same_rows(judged.select(clashing.columns), expected)
+    assert url_filter.judge_urls(pages.limit(0), undecided, rules).isEmpty()
+
+
+def test_hashed_url_features_are_as_alike_as_plain_n_grams():
+    def grams(*fields: str) -> dict:
+        weights = {}
+        for field, text in enumerate(fields):
+            marked = "." + re.sub("[0-9]+", "0", re.sub("[-_/]", ".", text.lower())) + "."
+            found = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+            weights |= {(field, gram): n / len(found) ** 0.5 for gram, n in Counter(found).items()}
+        return weights
+
+    urls = [("/Casino_77/", "a.test"), ("/casino-5", "casino.test"), ("", "aaaaaa"), ("", "")]
+    rows = url_filter._grams(*map(pa.array, zip(*urls)))
+    dense = np.zeros((len(urls), 1 << url_filter.FEATURE_BITS))
+    np.add.at(dense, (rows.rows, rows.features), rows.values)
+    plain = [grams(*url) for url in urls]
+    expected = [[sum(a[gram] * b.get(gram, 0) for gram in a) for b in plain] for a in plain]
+    assert dense @ dense.T == pytest.approx(np.array(expected))
+    weights = np.random.default_rng(0).normal(size=dense.shape[1])
+    scores = LinearScorer(weights, np.ones(1)).probabilities(rows)
+    assert scores == pytest.approx(1 / (1 + np.exp(-1 - dense @ weights)))
