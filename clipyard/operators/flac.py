@@ -12,7 +12,7 @@ run of sound blocks cancel. Any range of a file can therefore be scanned on its
 
 import struct
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -44,10 +44,14 @@ def _times_x(remainder: int, polynomial: int) -> int:
     return min(remainder << 1, remainder << 1 ^ polynomial)
 
 
-@cache
-def _crc16_powers() -> np.ndarray:
-    powers = accumulate(range(_PERIOD - 1), lambda power, _: _times_x(power, _CRC16), initial=1)
-    return np.fromiter(powers, np.uint16)
+def _crc16_terms() -> np.ndarray:
+    """By half of a byte, offset and value ``b``, the polynomial ``b * x ** (-8 * offset)``."""
+    doubling = accumulate(range(_PERIOD - 1), lambda power, _: _times_x(power, _CRC16), initial=1)
+    powers, terms = np.fromiter(doubling, np.uint16), np.zeros((2, _PERIOD, 16), np.uint16)
+    for bit in range(8):
+        is_set = np.arange(16, dtype=np.uint16) >> bit % 4 & 1
+        terms[bit // 4] ^= np.outer(powers[(bit - 8 * np.arange(_PERIOD)) % _PERIOD], is_set)
+    return terms
 
 
 def _crc8_table() -> Column:
@@ -76,19 +80,15 @@ def _ranges(data: bytes, range_bytes: int) -> Iterator[tuple]:
 
 
 class _Scanner:
-    """The term of the byte ``b`` at ``offset`` is the polynomial ``b * x ** (-8 * offset)``."""
+    """Builds its table of terms in the task that first uses it."""
 
-    def __init__(self):
-        self._powers, self._by_nibble = _crc16_powers(), None
+    _by_half: np.ndarray | None = None
 
     def _terms(self, piece: np.ndarray, offset: int) -> np.ndarray:
-        if self._by_nibble is None:
-            self._by_nibble = np.zeros((2, _PERIOD, 16), np.uint16)
-            for bit in range(8):
-                power = self._powers[(bit - 8 * np.arange(_PERIOD)) % _PERIOD]
-                self._by_nibble[bit // 4][:, np.arange(16) >> bit % 4 & 1 == 1] ^= power[:, None]
+        if self._by_half is None:
+            self._by_half = _crc16_terms()
         rows = np.arange(offset, offset + len(piece)) % _PERIOD * 16
-        low, high = self._by_nibble
+        low, high = self._by_half
         return low.take(rows + (piece & 15)) ^ high.take(rows + (piece >> 4))
 
     def marks(self, data: bytes, start: int, stop: int, *_) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,19 @@ def _facts_of(data: bytes | FileBytes) -> list[tuple]:
     return [(True, header.sample_rate, header.frames, n_decoded > 0)]
 
 
+def _read_listed(mount: Mount, produce: Callable, root: str, path: str | None, *part) -> Iterator:
+    """What ``produce`` yields for the file at a manifest's path; nothing if it cannot be opened."""
+    for stored_at in (path, relocated_path(root, path)) if path else ():
+        if mount.is_file(stored_at):
+            with suppress(*BAD_PATH), mount.open(stored_at) as file:
+                yield from produce(FileBytes(file, file.size()), *part)
+            return
+
+
+def _facts_at(mount: Mount, root: str, path: str | None) -> list[tuple]:
+    return list(_read_listed(mount, _facts_of, root, path)) or [(None, None, None, False)]
+
+
 def fetch(files: DataFrame, rows: DataFrame) -> DataFrame:
     """``file_path`` and ``content`` of at least the files that ``rows`` name by it, once each."""
     wanted = rows.select(F.col("file_path").alias("path")).dropna()
@@ -112,28 +125,18 @@ class FolderStore:
 
     def probe(self, listing: DataFrame) -> DataFrame:
         """``root`` and ``PROBED_FILE`` of the audio files in a listing, from their headers."""
+        mount = self.mount
 
         def header(path: str) -> list[tuple]:
-            return [header_at(self.mount, path)]
+            return [header_at(mount, path)]
 
         wanted = listing.where(paths.is_audio_file(F.col("path")))
         dealt = wanted.repartition(parallelism(listing.sparkSession), "path")
         return expand(dealt, ["root", "path", "stored_at"], [F.col("stored_at")], header, HEADER)
 
-    def _read(self, root: str, path: str | None, produce: Callable, *arguments) -> Iterator[tuple]:
-        """What ``produce`` yields for a listed file's bytes; nothing if it cannot be opened."""
-        for stored_at in (path, relocated_path(root, path)) if path else ():
-            if self.mount.is_file(stored_at):
-                with suppress(*BAD_PATH), self.mount.open(stored_at) as file:
-                    yield from produce(FileBytes(file, file.size()), *arguments)
-                return
-
     def inspect(self, rows: DataFrame) -> DataFrame:
         """Add the facts of each ``file_path``, for rows that also name their manifest's root."""
-
-        def facts(root: str, path: str | None) -> list[tuple]:
-            return list(self._read(root, path, _facts_of)) or [(None, None, None, False)]
-
+        facts = partial(_facts_at, self.mount)
         dealt = rows.repartition(parallelism(rows.sparkSession), "root", "row_id")
         return expand(dealt, rows.columns, [F.col("root"), F.col("file_path")], facts, _FILE_FACTS)
 
@@ -149,12 +152,9 @@ class FolderStore:
         """What ``chunks.read_parts`` does, for the loose file at each ``root``'s ``file_path``."""
 
         def step(rows: DataFrame, kept: list[str], action: Callable, schema: str) -> DataFrame:
-            def read(root: str, path: str, *part) -> Iterator[tuple]:
-                return self._read(root, path, action, *part)
-
             inputs = [F.col(name) for name in ("root", "file_path", *names) if name in rows.columns]
             dealt = rows.repartition(parallelism(rows.sparkSession), *inputs)
-            return expand(dealt, kept, inputs, read, schema)
+            return expand(dealt, kept, inputs, partial(_read_listed, self.mount, action), schema)
 
         names = StructType.fromDDL(planned).names
         return step(step(files, files.columns, plan, planned), [*keep, *names], produce, produced)
@@ -166,19 +166,21 @@ class FolderStore:
 
     def add(self, files: DataFrame) -> None:
         """Write each ``content`` to where it is to be ``stored_at``, unless a file is there."""
+        mount = self.mount
 
         def write(path: str, content: bytes) -> list[tuple]:
-            return [(self.mount.write_new(path, [content]),)]
+            return [(mount.write_new(path, [content]),)]
 
         written = expand(files, [], [F.col("stored_at"), F.col("content")], write, "new boolean")
         written.write.format("noop").mode("append").save()
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add where each ``path`` below ``root`` is to be ``stored_at``, and if it ``exists``."""
+        mount = self.mount
 
         def look(root: str, path: str) -> list[tuple]:
             stored_at = storable_path(root, path)
-            return [(stored_at, self.mount.exists(stored_at))]
+            return [(stored_at, mount.exists(stored_at))]
 
         dealt = rows.repartition(parallelism(rows.sparkSession), "path")
         inputs = [F.col("root"), F.col("path")]

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # Workers must not find the package in the working directory; on a cluster it is not there.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         # Loopback TCP to the Python workers can stall under load on some kernels.
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.unix.domain.socket.dir", "/tmp")
