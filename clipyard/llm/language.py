@@ -60,6 +60,11 @@ _WINDOWS_AT_ONCE = 1024
 _UNITS_PER_LEVEL, _STEPS_PER_LEVEL = 8, 300
 
 
+def _windows_at_once(n_labels: int) -> int:
+    """Every byte has a probability for each label, so with many labels fewer windows fit."""
+    return ceil(_WINDOWS_AT_ONCE / ceil(n_labels / 32))
+
+
 def _read(
     windows: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray, trace: list | None = None
 ) -> np.ndarray:
@@ -158,12 +163,12 @@ class ByteTagger:
     def fit(
         cls, windows: np.ndarray, labels: np.ndarray, n_labels: int, n_hidden: int, n_steps: int
     ) -> "ByteTagger":
-        """Train on random batches of 128 windows. The same input gives the same network."""
-        random = np.random.default_rng(0)
+        """Train on random batches of windows. The same input gives the same network."""
+        random, batch_size = np.random.default_rng(0), min(_windows_at_once(n_labels), 128)
         network = cls.untrained(n_hidden, n_labels, random)
         descent = Adam(*network.parameters)
         for rate in np.linspace(0.06, 0.005, n_steps).tolist():
-            batch = random.integers(len(labels), size=128)
+            batch = random.integers(len(labels), size=batch_size)
             descent.step(rate, *network.gradients(windows.take(batch, axis=1), labels[batch]))
         return network
 
@@ -191,7 +196,7 @@ class LanguageModel:
         text = owners(n_windows)
         starts = texts.offsets[text] + WINDOW_BYTES * ranges(0, n_windows)
         totals = np.zeros((len(texts), len(self.languages) + 1))
-        at_once = ceil(_WINDOWS_AT_ONCE / ceil(totals.shape[1] / 32))
+        at_once = _windows_at_once(totals.shape[1])
         for first in range(0, len(text) if self.network else 0, at_once):
             part = slice(first, first + at_once)
             windows = _windows(texts, starts[part], texts.offsets[text[part] + 1])
