@@ -239,7 +239,7 @@ def read_each(
         return produce(place and file.at(place), *values)
 
     # Rows without content have no place, and would otherwise all meet in one task.
-    split = F.coalesce(start["split"], F.xxhash64(*keep))
+    split = F.coalesce(start["split"], F.xxhash64(*[name for name in keep if name != "content"]))
     lanes = [] if lane is None else [lane]
     in_order = (
         files.withColumnRenamed("content", "place")

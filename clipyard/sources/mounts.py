@@ -87,6 +87,19 @@ def _faulty(path: str, error: OSError) -> Child:
     return Child(path, error=_LASTING_ERRORS[error.errno])
 
 
+def _local_kind(location: bytes) -> fs.FileType:
+    """``Unknown`` is whatever takes up a name and is neither a file nor a folder."""
+    try:
+        mode = os.stat(location).st_mode
+    except OSError as error:
+        if error.errno not in _LASTING_ERRORS:
+            raise
+        return fs.FileType.Unknown if os.path.islink(location) else fs.FileType.NotFound
+    if S_ISREG(mode):
+        return fs.FileType.File
+    return fs.FileType.Directory if S_ISDIR(mode) else fs.FileType.Unknown
+
+
 def _local_child(folder: str, entry: os.DirEntry) -> Child:
     path = posixpath.join(folder, as_text(entry.name))
     try:
@@ -129,13 +142,12 @@ class Mount:
 
     def _kind(self, path: str) -> fs.FileType:
         system, location = self._locate(path)
-        if isinstance(location, str):
-            with suppress(*BAD_PATH, ValueError):
-                return system.get_file_info(location).type
-        elif os.path.isfile(location):
-            return fs.FileType.File
-        elif os.path.lexists(location):
-            return fs.FileType.Directory if os.path.isdir(location) else fs.FileType.Unknown
+        if "\0" in path:
+            return fs.FileType.NotFound
+        if isinstance(location, bytes):
+            return _local_kind(location)
+        with suppress(*BAD_PATH):
+            return system.get_file_info(location).type
         return fs.FileType.NotFound
 
     def exists(self, path: str) -> bool:
