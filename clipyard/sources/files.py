@@ -22,7 +22,7 @@ from clipyard.operators.flac import audit_flac
 from clipyard.operators.joins import lookup, prefilter
 from clipyard.runtime import WALK_ENTRIES, parallelism, staged, tuning
 from clipyard.sources.chunks import read_each
-from clipyard.sources.folder_tree import ENTRY, TreeWalker, relocated_path, storable_path
+from clipyard.sources.folder_tree import ENTRY, TreeWalker, storable_path
 from clipyard.sources.mounts import BAD_PATH, Mount
 
 PROBED_FILE = f"path string, stored_at string, {HEADER}"
@@ -46,17 +46,15 @@ def _facts_of(data: bytes | FileBytes) -> list[tuple]:
     return [(True, header.sample_rate, header.frames, n_decoded > 0)]
 
 
-def _read_listed(mount: Mount, produce: Callable, root: str, path: str | None, *part) -> Iterator:
+def _read_listed(tree: TreeWalker, produce: Callable, root: str, path: str | None, *part):
     """What ``produce`` yields for the file at a manifest's path; nothing if it cannot be opened."""
-    for stored_at in (path, relocated_path(root, path)) if path else ():
-        if mount.is_file(stored_at):
-            with suppress(*BAD_PATH), mount.open(stored_at) as file:
-                yield from produce(FileBytes(file, file.size()), *part)
-            return
+    if stored_at := path and tree.stored_at(root, path):
+        with suppress(*BAD_PATH), tree.mount.open(stored_at) as file:
+            yield from produce(FileBytes(file, file.size()), *part)
 
 
-def _facts_at(mount: Mount, root: str, path: str | None) -> list[tuple]:
-    return list(_read_listed(mount, _facts_of, root, path)) or [(None, None, None, False)]
+def _facts_at(tree: TreeWalker, root: str, path: str | None) -> list[tuple]:
+    return list(_read_listed(tree, _facts_of, root, path)) or [(None, None, None, False)]
 
 
 def fetch(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -95,6 +93,10 @@ class FolderStore:
     mount: Mount
     base_dir: str = "/"
 
+    @property
+    def _walker(self) -> TreeWalker:
+        return TreeWalker(self.mount, self.base_dir)
+
     def walk(self, roots: DataFrame) -> DataFrame:
         """What the ``folder_tree`` source gives for one root, for a whole table of them.
 
@@ -102,7 +104,7 @@ class FolderStore:
         back the folders that it has not reached, which are dealt out with a higher limit. The
         number of passes thus grows with the logarithm of a tree's size, and not with its depth.
         """
-        spark, walker = roots.sparkSession, TreeWalker(self.mount, self.base_dir)
+        spark, walker = roots.sparkSession, self._walker
 
         def visit(root: str, folder: str, effort: int) -> Iterator[tuple]:
             unopened = deque([folder])
@@ -136,7 +138,7 @@ class FolderStore:
 
     def inspect(self, rows: DataFrame) -> DataFrame:
         """Add the facts of each ``file_path``, for rows that also name their manifest's root."""
-        facts = partial(_facts_at, self.mount)
+        facts = partial(_facts_at, self._walker)
         dealt = rows.repartition(parallelism(rows.sparkSession), "root", "row_id")
         return expand(dealt, rows.columns, [F.col("root"), F.col("file_path")], facts, _FILE_FACTS)
 
@@ -154,7 +156,7 @@ class FolderStore:
         def step(rows: DataFrame, kept: list[str], action: Callable, schema: str) -> DataFrame:
             inputs = [F.col(name) for name in ("root", "file_path", *names) if name in rows.columns]
             dealt = rows.repartition(parallelism(rows.sparkSession), *inputs)
-            return expand(dealt, kept, inputs, partial(_read_listed, self.mount, action), schema)
+            return expand(dealt, kept, inputs, partial(_read_listed, self._walker, action), schema)
 
         names = StructType.fromDDL(planned).names
         return step(step(files, files.columns, plan, planned), [*keep, *names], produce, produced)

@@ -74,6 +74,14 @@ class TreeWalker:
                 else:
                     yield path, None, None, None, BAD_RELOCATION
 
+    def stored_at(self, root: str, path: str) -> str | None:
+        """Where the file is that a manifest of ``root`` lists as ``path``, if there is one."""
+        if self.mount.is_file(path):
+            return path
+        table = Child(f"{root}/{RELOCATIONS_FILE}")
+        relocated = self._relocated(root, table) if self.mount.is_file(table.path) else ()
+        return next((place for listed, place, *_ in relocated if listed == path and place), None)
+
     def entries(self, root: str, folder: str, unopened: deque) -> Iterator[tuple]:
         """An ``ENTRY`` for all that lies directly in ``folder``. Subfolders go to ``unopened``."""
         for child in self.mount.children(folder):
