@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     # Commands on real files take relative paths from the current directory, as a shell does.
-    from_here = replace(DEFAULTS, base_dir=os.getcwd(), check_flac_blocks=True)
+    from_here = replace(DEFAULTS, base_dir=os.getcwd(), check_blocks=True)
     verses = command("verses", _verses, DEFAULTS)
     source = verses.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder that holds clip_examples.parquet")

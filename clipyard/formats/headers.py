@@ -81,9 +81,8 @@ def _flac(data: bytes) -> Header | None:
     return Header("flac", packed >> 44, (packed >> 41 & 7) + 1, packed & (2**36 - 1))
 
 
-def _ogg_pages(data: bytes) -> Iterator[tuple[int, int, int]]:
+def ogg_pages(data: bytes, position: int = 0) -> Iterator[tuple[int, int, int]]:
     """The granule position, start and end of the body of each whole page."""
-    position = 0
     while data[position : position + 4] == b"OggS" and position + 27 <= len(data):
         granule, segments = struct.unpack("<q12xB", data[position + 6 : position + 27])
         body = position + 27 + segments
@@ -93,7 +92,7 @@ def _ogg_pages(data: bytes) -> Iterator[tuple[int, int, int]]:
 
 
 def _ogg(data: bytes) -> Header | None:
-    pages = _ogg_pages(data)
+    pages = ogg_pages(data)
     frames, start, end = next(pages, (0, 0, 0))
     signature, channels, rate = struct.unpack_from("<7s4xBI", data[start:end])
     if signature != b"\x01vorbis":
@@ -105,8 +104,8 @@ def _ogg(data: bytes) -> Header | None:
     return Header("ogg", rate, channels, max(frames, 0))
 
 
-def _boxes(data: bytes, position: int, end: int, *names: bytes) -> Iterator[tuple[int, int]]:
-    """Where the bodies lie of the whole MP4 boxes reached by following the names inwards."""
+def boxes(data: bytes, position: int, end: int, *names: bytes | None) -> Iterator[tuple[int, int]]:
+    """The bodies of the whole MP4 boxes reached by following the names inwards; None is any."""
     while position + 8 <= end:
         length, found = struct.unpack(">I4s", data[position : position + 8])
         body = position + 8
@@ -116,22 +115,28 @@ def _boxes(data: bytes, position: int, end: int, *names: bytes) -> Iterator[tupl
         position = position + length if length else end
         if not body <= position <= end:
             return
-        if found == names[0]:
-            yield from _boxes(data, body, position, *names[1:]) if names[1:] else [(body, position)]
+        if names[0] in (found, None):
+            yield from boxes(data, body, position, *names[1:]) if names[1:] else [(body, position)]
+
+
+def _box_opening(data: bytes, media: tuple[int, int], *names: bytes) -> bytes:
+    start, end = next(boxes(data, *media, *names), (0, 0))
+    return data[start : min(start + 64, end)]
+
+
+def audio_track(data: bytes) -> tuple[int, int] | None:
+    """Where the description of an MP4 file's first audio track lies."""
+    tracks = boxes(data, 0, len(data), b"moov", b"trak", b"mdia")
+    return next((at for at in tracks if _box_opening(data, at, b"hdlr")[8:12] == b"soun"), None)
 
 
 def _m4a(data: bytes) -> Header | None:
-    def opening(media: tuple[int, int], *names: bytes) -> bytes:
-        start, end = next(_boxes(data, *media, *names), (0, 0))
-        return data[start : min(start + 64, end)]
-
-    for media in _boxes(data, 0, len(data), b"moov", b"trak", b"mdia"):
-        if opening(media, b"hdlr")[8:12] == b"soun":
-            timing = opening(media, b"mdhd")
-            rate, frames = struct.unpack_from(">20xIQ" if timing[:1] == b"\1" else ">12xII", timing)
-            (channels,) = struct.unpack_from(">32xH", opening(media, b"minf", b"stbl", b"stsd"))
-            return Header("m4a", rate, channels, frames)
-    return None
+    if not (media := audio_track(data)):
+        return None
+    timing = _box_opening(data, media, b"mdhd")
+    rate, frames = struct.unpack_from(">20xIQ" if timing[:1] == b"\1" else ">12xII", timing)
+    (channels,) = struct.unpack_from(">32xH", _box_opening(data, media, b"minf", b"stbl", b"stsd"))
+    return Header("m4a", rate, channels, frames)
 
 
 def _mp3_block(opening: bytes) -> tuple[int, int, int] | None:
@@ -154,18 +159,23 @@ def _id3_bytes(data: bytes) -> int:
     return 10 + length + (10 if flags & 0x10 else 0)
 
 
-def _mp3(data: bytes) -> Header | None:
-    """Bit rates may change from block to block, so an exact length takes a walk over them all."""
-    start = position = _id3_bytes(data)
-    frames, blocks = 0, {}
+def mp3_blocks(data: bytes, position: int = 0) -> Iterator[tuple[int, tuple[int, int, int]]]:
+    """The offset, and the bytes, frames and sample rate, of each consecutive whole block."""
+    position, blocks = position or _id3_bytes(data), {}
     while position + 4 <= len(data):
         opening = data[position : position + 3]
         block = blocks.get(opening) or blocks.setdefault(opening, _mp3_block(opening))
         if not block or position + block[0] > len(data):
             break
+        yield position, block
         position += block[0]
-        frames += block[1]
+
+
+def _mp3(data: bytes) -> Header | None:
+    """Bit rates may change from block to block, so an exact length takes a walk over them all."""
+    start = _id3_bytes(data)
+    first = data[start : start + 4]
+    frames = sum(block[1] for _, block in mp3_blocks(data, start))
     if not frames:
         return None
-    first = data[start : start + 4]
-    return Header("mp3", blocks[first[:3]][2], 1 if first[3] >> 6 == 3 else 2, frames)
+    return Header("mp3", _mp3_block(first[:3])[2], 1 if first[3] >> 6 == 3 else 2, frames)

@@ -61,16 +61,16 @@ def audit_rows(rows: DataFrame, store: TableStore | FolderStore, settings: Setti
     """Give rows that have ``row_id``, ``path`` and ``sample_rate`` their ``verdict``.
 
     ``decoded`` tells whether the file's samples were read too, and not just its header. With
-    ``settings.check_flac_blocks``, a FLAC file that is cut off or corrupted is ``damaged``.
+    ``settings.check_blocks``, a compressed file that is cut off or corrupted is ``damaged``.
     """
     file_path = paths.resolve(F.col("path"), settings.base_dir)
     inspected = store.inspect(rows.withColumn("file_path", file_path))
     judged = inspected.withColumn("verdict", verdict()).fillna({"decoded": False}).drop("found")
-    if not settings.check_flac_blocks:
+    if not settings.check_blocks:
         return judged
     judged = checkpoint(judged)
     checked = store.check_blocks(judged.where(F.col("frames").isNotNull() & ~F.col("decoded")))
-    damaged = checked.where(F.col("verdict") == DAMAGED).select("file_path", "verdict")
+    damaged = checked.where(F.col("verdict") == DAMAGED)
     marked = lookup(judged, damaged.toDF("file_path", "damage"), ["file_path"], spread_by="row_id")
     return marked.withColumn("verdict", F.coalesce("damage", "verdict")).drop("damage")
 

@@ -10,6 +10,7 @@ from clipyard.functions.times import duration_matches
 from clipyard.operators import audio, audit
 from clipyard.operators.flac import audit_flac
 from clipyard.operators.joins import lookup
+from clipyard.operators.lossy import audit_lossy, likely_lossy
 from clipyard.operators.selection import sample_n
 from clipyard.runtime import checkpoint
 from clipyard.schemas import CORPORA, FLAC_FILES, MANIFEST_FILES, MANIFEST_ROWS
@@ -53,8 +54,8 @@ def verify_manifest_full(
 def verify_manifest_deep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Like ``verify_manifest_full``, but a FLAC that is cut off or corrupted fails as damaged."""
-    thorough = replace(settings, check_flac_blocks=True)
+    """Like ``verify_manifest_full``, but a cut-off or corrupted compressed file is damaged."""
+    thorough = replace(settings, check_blocks=True)
     return verify_manifest_full(spark, data_dir, output_dir, thorough)
 
 
@@ -104,6 +105,26 @@ def audit_flac_files(
     return verdicts
 
 
+def audit_lossy_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check the framing of every stored MP3, Ogg and M4A file from its first byte to its last.
+
+    The bytes tell the format, whatever the name. Returns each file's ``verdict``, and for a damaged
+    one its first ``fault`` and where that is. Files that are not ``ok`` are quarantined, and with
+    ``strict`` any of them then raises ``AuditError``.
+    """
+    stored = read_files(spark, f"{data_dir}/stored_files.parquet")
+    verdicts = checkpoint(audit_lossy(likely_lossy(stored)))
+    failures = verdicts.where(audit.is_failure())
+    Output.at(spark, output_dir).quarantine("lossy_files", failures)
+    if strict and (first := failures.orderBy("path").first()):
+        raise audit.AuditError(
+            f"{failures.count()} lossy files failed; {first.path}: {first.fault or first.verdict}"
+        )
+    return verdicts
+
+
 def estimate_audit_failures(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, sample_size: int = 10_000
 ) -> DataFrame:
@@ -116,7 +137,7 @@ def estimate_audit_failures(
     manifest = manifest_rows.select("row_id", "path", "sample_rate")
     sample = checkpoint(sample_n(manifest, sample_size, settings.seed, "row_id"))
     verdicts = audit.audit_rows(sample, TableStore(stored), settings)
-    names = [*audit.VERDICTS, *[audit.DAMAGED] * settings.check_flac_blocks]
+    names = [*audit.VERDICTS, *[audit.DAMAGED] * settings.check_blocks]
     shares = verdicts.agg(
         F.count("*").alias("n_sampled"),
         *[F.avg((F.col("verdict") == name).cast("int")).alias(name) for name in names],

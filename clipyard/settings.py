@@ -27,7 +27,7 @@ class Settings:
     shuffle: bool = _setting(True, "draw subsets in seeded random order, not in source order")
     seed: int = _setting(42, "seed of the random order and of audit samples")
     audit_size: int = _setting(10, "rows of each manifest that an audit decodes")
-    check_flac_blocks: bool = _setting(False, "manifest audits also check every block of a FLAC")
+    check_blocks: bool = _setting(False, "manifest audits also look inside compressed files")
     min_verse_reciters: int = _setting(8, "distinct reciter slugs a verse corpus needs")
     min_chapter_reciters: int = _setting(25, "distinct reciter names a chapter corpus needs")
     complete_chapter_rows: int = _setting(1_000, "rows that make a chapter manifest complete")

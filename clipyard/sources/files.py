@@ -20,8 +20,9 @@ from clipyard.functions import paths
 from clipyard.operators.expand import expand
 from clipyard.operators.flac import audit_flac
 from clipyard.operators.joins import lookup, prefilter
+from clipyard.operators.lossy import audit_lossy
 from clipyard.runtime import WALK_ENTRIES, parallelism, staged, tuning
-from clipyard.sources.chunks import read_each
+from clipyard.sources.chunks import read_each, read_parts
 from clipyard.sources.folder_tree import ENTRY, TreeWalker, storable_path
 from clipyard.sources.mounts import BAD_PATH, Mount
 
@@ -57,6 +58,12 @@ def _facts_at(tree: TreeWalker, root: str, path: str | None) -> list[tuple]:
     return list(_read_listed(tree, _facts_of, root, path)) or [(None, None, None, False)]
 
 
+def _check_blocks(files: DataFrame, read: Callable) -> DataFrame:
+    flac, lossy = (audit(files, "file_path", read) for audit in (audit_flac, audit_lossy))
+    readable = flac.dropna(subset="frames").unionByName(lossy, allowMissingColumns=True)
+    return readable.select("file_path", "verdict")
+
+
 def fetch(files: DataFrame, rows: DataFrame) -> DataFrame:
     """``file_path`` and ``content`` of at least the files that ``rows`` name by it, once each."""
     wanted = rows.select(F.col("file_path").alias("path")).dropna()
@@ -78,8 +85,8 @@ class TableStore:
         return lookup(rows, reduce(DataFrame.union, facts), ["file_path"], spread_by="row_id")
 
     def check_blocks(self, rows: DataFrame) -> DataFrame:
-        """``audit_flac`` of at least the files that ``rows`` name as their ``file_path``."""
-        audits = [audit_flac(fetch(files, rows), "file_path") for files in self._tables]
+        """The ``verdict`` on at least the compressed files that ``rows`` name by ``file_path``."""
+        audits = [_check_blocks(fetch(files, rows), read_parts) for files in self._tables]
         return reduce(DataFrame.union, audits)
 
 
@@ -162,9 +169,9 @@ class FolderStore:
         return step(step(files, files.columns, plan, planned), [*keep, *names], produce, produced)
 
     def check_blocks(self, rows: DataFrame) -> DataFrame:
-        """``audit_flac`` of the files that ``rows`` name as their ``file_path``."""
+        """The ``verdict`` on each compressed file that ``rows`` name by ``file_path``."""
         files = rows.groupBy("file_path").agg(F.min("root").alias("root"))
-        return audit_flac(files, "file_path", self.read_parts)
+        return _check_blocks(files, self.read_parts)
 
     def add(self, files: DataFrame) -> None:
         """Write each ``content`` to where it is to be ``stored_at``, unless a file is there."""

@@ -52,10 +52,10 @@ def box(name: bytes, *bodies: bytes) -> bytes:
     return struct.pack(">I", 8 + sum(map(len, bodies))) + name + b"".join(bodies)
 
 
-def track(handler=b"soun", rate=48000, frames=2048, channels=2, wide=False) -> bytes:
+def track(handler=b"soun", rate=48000, frames=2048, channels=2, wide=False, index=b"") -> bytes:
     timing = struct.pack(">B19xIQ4x" if wide else ">B11xII4x", wide, rate, frames)
     entry = box(b"mp4a", struct.pack(">16xH10x", channels))
-    samples = box(b"minf", box(b"stbl", box(b"stsd", struct.pack(">4xI", 1), entry)))
+    samples = box(b"minf", box(b"stbl", box(b"stsd", struct.pack(">4xI", 1), entry), index))
     role = box(b"hdlr", bytes(8), handler, bytes(13))
     return box(b"trak", box(b"mdia", box(b"mdhd", timing), role, samples))
 

@@ -3,10 +3,11 @@
 Each takes the tables as lists of dicts and the settings, and returns rows as tuples.
 """
 
-from tests.model import clips, files, flac, manifests, runs
+from tests.model import clips, files, flac, lossy, manifests, runs
 
 
 def model_of(job_name: str):
     """The brute-force version of a job, or None if its result is not fixed."""
-    found = (getattr(module, job_name, None) for module in (clips, files, flac, manifests, runs))
+    modules = clips, files, flac, lossy, manifests, runs
+    found = (getattr(module, job_name, None) for module in modules)
     return next(filter(None, found), None)

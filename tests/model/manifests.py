@@ -18,6 +18,7 @@ from tests.model.basics import (
 )
 from tests.model.files import chapter_roots, stored_chapter_clips
 from tests.model.flac import audit_of
+from tests.model.lossy import audit_lossy_files
 from tests.support import ANYTHING
 
 
@@ -60,6 +61,7 @@ def verify_manifest_full(tables, settings):
 
 def verify_manifest_deep(tables, settings):
     damaged = {path for path, data in _stored(tables).items() if audit_of(data)[0] == "damaged"}
+    damaged |= {row[0] for row in audit_lossy_files(tables, settings) if row[1] == "damaged"}
     for row, audit in zip(tables["manifest_rows"], verify_manifest_full(tables, settings)):
         yield (*audit[:2], "damaged", *audit[3:]) if resolve(row["path"]) in damaged else audit
 

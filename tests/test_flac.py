@@ -105,7 +105,7 @@ def test_a_manifest_of_loose_files_fails_on_a_cut_off_flac(spark, tmp_path, caps
     manifest.write_text(f"path,sample_rate\n{recording},8000\n")
     recording.write_bytes(flac_of(768, A, B, C, D))
     with session_settings(spark, {runtime.FILE_RANGE_BYTES: 7}):
-        assert verify_manifest(spark, str(manifest), Settings(check_flac_blocks=True)) == (0, 1)
+        assert verify_manifest(spark, str(manifest), Settings(check_blocks=True)) == (0, 1)
     recording.write_bytes(flac_of(768))
     assert cli.main(["verify", str(manifest)]) == 1
     assert f"damaged file at {recording}" in capsys.readouterr().err
