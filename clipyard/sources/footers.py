@@ -54,6 +54,11 @@ def _stated_ranges(file_path: str, order: Sequence[str]) -> list[tuple]:
     return ranges
 
 
+def has_several_ranges(files: Sequence[str], order: Sequence[str]) -> bool:
+    """Whether ``key_ranges`` could tell any rows from others. This reads at most one footer."""
+    return len(files) > 1 or len(_stated_ranges(files[0], order)) > 1
+
+
 def key_ranges(
     spark: SparkSession, schema: str, files: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

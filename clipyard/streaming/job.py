@@ -11,7 +11,7 @@ from clipyard import folders
 from clipyard.operators.ranking import number_rows, running_totals
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
-from clipyard.sources.footers import key_ranges, place_type, read_by_name
+from clipyard.sources.footers import has_several_ranges, key_ranges, place_type, read_by_name
 
 ROWS_PER_RUN = 1_000_000
 _FILES_PER_BATCH = 10_000
@@ -50,7 +50,7 @@ class StreamJob(ABC):
     A job with an ``order`` gets each batch in runs of rows that follow that order. The age of files
     says nothing about a table that was copied, so all files that are waiting form one batch. A
     job that may stop early takes it in waves, which are planned from the files' footers, so that
-    not even the keys are read of files that hold only later rows.
+    not even the keys are read of files and row groups that hold only later rows.
 
     Spark runs a batch again if it was stopped in the middle. ``process`` therefore gets a view of
     the output in which its own writes are hidden and are not made a second time. The checkpoint
@@ -125,11 +125,19 @@ class StreamJob(ABC):
     def _read(self, files: list[str]) -> DataFrame:
         return read_by_name(self.output.spark, self.schema, files)
 
+    def _up_to(self, last: Column) -> Column:
+        """Spelled out column by column, as Parquet cannot skip row groups by a struct."""
+        *leading, final = self.order
+        is_due = F.col(final) <= last[final]
+        for name in reversed(leading):
+            is_due = (F.col(name) < last[name]) | ((F.col(name) == last[name]) & is_due)
+        return is_due
+
     def _between(self, first: Column, last: Column) -> Column:
         leading = self.order[0]
         # The first condition adds nothing, but Parquet can skip row groups by it.
-        in_range = F.col(leading).between(first[leading], last[leading])
-        return in_range & F.struct(*self.order).between(first, last)
+        has_begun = (F.col(leading) >= first[leading]) & (F.struct(*self.order) >= first)
+        return has_begun & self._up_to(last)
 
     def _progress(self, batch: str) -> Output:
         """Where a batch keeps its plans, as a restart must cut it in the same places."""
@@ -184,14 +192,14 @@ class StreamJob(ABC):
 
     def _process_in_order(self, files: list[str], batch: str) -> None:
         first_rows = min(max(self.first_run_rows(), 1), self.rows_per_run)
-        if len(files) == 1 or not self.stops_early:
+        if not (self.stops_early and has_several_ranges(files, self.order)):
             self._process_runs(self._read(files), first_rows, batch)
             return
         plan, reached = self._plan_waves(files, first_rows, self._progress(batch)), None
         for wave, _, last in _spans(plan, "wave"):
             holders = plan.where((F.col("wave") >= wave) & (F.col("first") <= last))
             rows, place = self._read(_file_names(holders)), F.struct(*self.order)
-            is_due = place <= last
+            is_due = self._up_to(last)
             if reached is not None:
                 is_due = self._between(reached, last) & (place > reached)
             self._process_runs(rows.where(is_due), first_rows << wave - 1, f"{batch}-wave{wave}")
