@@ -37,7 +37,8 @@ from clipyard.llm.texts import (
     release_memory,
 )
 from clipyard.operators.ranking import running_totals
-from clipyard.runtime import checkpoint, scratch_folder
+from clipyard.runtime import checkpoint, scratch_folder, staged
+from clipyard.sources.chunks import locate, read_each
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -318,6 +319,27 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``assemble_sequences`` of ``pack_best_fit``, with token ids that are shuffled only once.
+
+    The ``ids`` are written to shared storage, and only their places there are packed. Tasks then
+    fetch them in stored order and send them straight to their sequence. A piece without ``ids``
+    or without a usable ``length`` is in no sequence, and no other column is read.
+    """
+    stored = staged(
+        pieces.select(
+            F.monotonically_increasing_id().alias("piece_id"),
+            "length",
+            F.col("ids").alias("content"),
+            F.length("ids").cast("long").alias("size_bytes"),
+        )
+    )
+    packed = pack_best_fit(locate(stored, ["piece_id"]).select("length", "content"), capacity)
+    placed = packed.dropna(subset="sequence_id")
+    fetched = read_each(placed, ["sequence_id", "offset"], lambda ids: [(ids[:],)], "ids binary")
+    return assemble_sequences(fetched)
+
+
 def packing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all ``documents``, and tell where each piece lies, with a checksum in place of its ids.
 
@@ -333,4 +355,4 @@ def write_sequences(spark: SparkSession, data_dir: str, output_dir: str) -> None
     """Pack all ``documents``, and write the token ids of each sequence to ``output_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = tokenize_pieces(on_all_cores(docs), SEQUENCE_TOKENS)
-    assemble_sequences(pack_best_fit(pieces, SEQUENCE_TOKENS)).write.parquet(output_dir)
+    pack_sequences(pieces, SEQUENCE_TOKENS).write.parquet(output_dir)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from clipyard.llm import packing
 from tests.llm.corpus import ODD_ROWS, TEXTS, sample_rows, write_table
 from tests.model.basics import grouped
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, session_settings
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, exchanged_columns, session_settings
 
 PIECES = [" ", " ", "\n", "\r\n", "\t", "a", "The", "'s", "'ll", "'", ".", "!?", "12", "é", "日"]
 PIECES += ["😀", "\u00a0", "\u2003", "\u0085", "\u3000", "\x1c", "\0", "e\u0301"]
@@ -113,5 +113,15 @@ def test_written_sequences_split_back_into_the_pieces(spark, tmp_path):
     assert sorted(found) == sorted(piece[-1] for piece in pieces_of(ODD_ROWS))
 
 
+def test_token_ids_are_shuffled_only_to_their_sequence(spark, monkeypatch):
+    rows = [(n % 7 + 1, bytes([n]) * 4 * (n % 7 + 1)) for n in [*range(40), 3, 3]]
+    pieces = spark.createDataFrame([*rows, (None, b""), (2, None)], "length long, ids binary")
+    monkeypatch.setattr(packing, "assemble_sequences", lambda fetched: fetched)
+    fetched = packing.pack_sequences(pieces, 10)
+    assert not any("binary" in column for column in exchanged_columns(fetched))
+    assert sorted(row.ids for row in fetched.collect()) == sorted(ids for _, ids in rows)
+    assert packing.pack_sequences(pieces.limit(0), 10).isEmpty()
+
+
 def test_an_empty_table_gives_no_sequence(spark, tmp_path):
     assert packing.packing_index(spark, write_table(tmp_path, "documents", TEXTS, [])).isEmpty()
