@@ -7,9 +7,10 @@
    joins up even a huge group of near copies of one original, with linear work.
 4. Some buckets still have several classes in several blocks. An exact bound clears them of texts
    with too many shingles of their own, such as those that merely share boilerplate.
-5. The *strays* that remain outside a bucket's largest class are packed into blocks of their own,
-   and meet every block that has a bucket-mate. No candidate is skipped, so this step costs a
-   group's strays times its size. Most data has few.
+5. The *strays* that remain outside a bucket's largest class have to meet all their bucket-mates.
+   They do so as small bitmaps, many blocks to a *shelf*, which rule out nearly all pairs below the
+   threshold and none above it. That costs a group's strays times its size, in a few words each.
+6. A text travels only to the blocks that hold a partner which the bitmaps left possible.
 
 Pairs never become rows: a task compares a bounded tile of texts and returns a spanning forest.
 """
@@ -22,9 +23,10 @@ from math import ceil, exp, factorial, log, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipyard.llm.bitmap_filter import BitmapFilter, bitmaps_of
 from clipyard.llm.texts import (
     NON_SPACE,
     Texts,
@@ -47,12 +49,15 @@ from clipyard.runtime import checkpoint, scratch_folder
 BLOCK_BYTES = 8 << 20
 LINKS = "node long, root long"
 HOLDERS = "shingle long, n_holders long, node long, n_shingles long"
+TRIPS = "node long, root long, block long, other long"
 # The part that a text plays in a tile. Two guests, or two hosts, are not compared.
 GUEST, BOTH, HOST = range(3)
 
 # Counted for every text on top of its bytes, which bounds the number of texts in a block too.
 _TEXT_OVERHEAD_BYTES = 4096
 _TEXTS_AT_ONCE = 8
+# A bitmap has at most a byte for each word, so a shelf of them is about as large as two blocks.
+_SHELF_BLOCKS = 16
 _POISSON_CDF = np.cumsum([exp(-1) / factorial(count) for count in range(10)])
 
 
@@ -183,6 +188,10 @@ class Similarity:
         fixed = pa.Array.from_buffers(pa.binary(self.n_coordinates), len(strings), [None, content])
         return fixed.cast(pa.binary())
 
+    def bitmaps(self, strings: pa.Array) -> pa.Array:
+        bags = self.bags(strings)
+        return bitmaps_of(bags.shingles, np.diff(bags.offsets))
+
     def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each shingle in a chunk of texts, how many have it, and one of them with its size."""
         for batch in batches:
@@ -240,6 +249,24 @@ class Similarity:
                 roots[np.isin(roots, merged, kind="sort")] = merged.min()
         return roots
 
+    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From tiles of bitmaps, each node with every ``other`` block that may have a new link."""
+        for tile in _tiles(batches):
+            roots = tile["root"].to_numpy()
+            blocks, block = np.unique(tile["block"].to_numpy(), return_inverse=True)
+            bitmaps = BitmapFilter(tile["bitmap"].to_pylist(), self.threshold - 1e-9)
+            has_partner = np.zeros((len(tile), len(blocks)), bool)
+            n_guests, n_asking = np.searchsorted(tile["part"].to_numpy(), [BOTH, HOST])
+            for text in range(n_asking):
+                first = max(text + 1, n_guests)
+                others = first + np.flatnonzero(roots[first:] != roots[text])
+                others = bitmaps.candidates(text, others)
+                has_partner[text, block[others]] = has_partner[others, block[text]] = True
+            text, other = np.nonzero(has_partner)
+            trips = tile.select(["node", "root", "block"]).take(text)
+            yield from trips.append_column("other", pa.array(blocks[other])).to_batches()
+        release_memory()
+
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare texts tile by tile, and return just enough links between roots to join them.
 
@@ -355,14 +382,14 @@ def _lay_out(texts: DataFrame, nodes: DataFrame, shared: DataFrame, block_bytes:
     return with_texts.select("node", "home", "cost", "block", "signature", "text")
 
 
-def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _by_tile(seats: DataFrame, *columns: str) -> DataFrame:
     # Tiles differ in size. Ranges give the tasks equally many texts, which hashing would not.
-    return (
-        seats.select("tile", "part", "root", "signature", "text")
-        .repartitionByRange("tile")
-        .sortWithinPartitions("tile", "part")
-        .mapInArrow(similarity.link, LINKS)
-    )
+    dealt = seats.select("tile", "part", "root", *columns).repartitionByRange("tile")
+    return dealt.sortWithinPartitions("tile", "part")
+
+
+def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    return _by_tile(seats, "signature", "text").mapInArrow(similarity.link, LINKS)
 
 
 def _block_seats(members: DataFrame) -> DataFrame:
@@ -422,8 +449,15 @@ def _linkable(entries: DataFrame, members: DataFrame, similarity: Similarity) ->
     return bounded.where(most_common >= (similarity.threshold - 1e-9) * least_union)
 
 
+def _seat(own: Column, other: Column) -> tuple[Column, Column]:
+    """The ``tile`` in which two blocks or shelves meet, and the ``part`` that the first plays."""
+    tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
+    part = F.when(own < other, GUEST).when(own > other, HOST).otherwise(BOTH)
+    return tile.alias("tile"), part.alias("part")
+
+
 def _visits(unsettled: DataFrame, block_bytes: int) -> DataFrame:
-    """``(tile, part, node, root)``, with a tile for every two blocks whose nodes may be linked.
+    """``(tile, part, node, root, block)``, with a tile for every two shelves that may be linked.
 
     Blocks are cut anew with the strays together. Left where they were, one stray in each block of
     a large class would make all of its nodes visit all of its blocks.
@@ -436,16 +470,23 @@ def _visits(unsettled: DataFrame, block_bytes: int) -> DataFrame:
 
     # A stray must meet all its bucket-mates. The others need only meet the strays.
     sought_by = F.when(is_stray, F.lit([False, True])).otherwise(F.lit([True]))
+    shelf = F.floor(F.col("block") / _SHELF_BLOCKS)
     offers = askers.select(
-        "bucket", F.explode(sought_by).alias("is_stray"), F.col("block").alias("other"), "n"
+        "bucket", F.explode(sought_by).alias("is_stray"), shelf.alias("other"), "n"
     )
     trips = lookup(
         askers.drop("n"), offers.distinct(), ["bucket", "is_stray"], "node", "inner", counted_in="n"
     )
-    block, other = F.col("block"), F.col("other")
-    tile = (F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)).alias("tile")
-    part = F.when(block < other, GUEST).when(block > other, HOST).otherwise(BOTH).alias("part")
-    return trips.select(tile, part, "node", "root").distinct()
+    return trips.select(*_seat(shelf, F.col("other")), "node", "root", "block").distinct()
+
+
+def _text_visits(visits: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let bitmaps make the ``visits``, and return ``(tile, part, node, root)`` for the texts."""
+    texts = prefilter(members.select("node", "text"), visits.select("node").distinct(), "node")
+    bitmap = text_udf(similarity.bitmaps, "binary")("text").alias("bitmap")
+    seats = lookup(visits, checkpoint(texts.select("node", bitmap)), ["node"], "tile", "inner")
+    trips = _by_tile(seats, "node", "block", "bitmap").mapInArrow(similarity.screen, TRIPS)
+    return trips.select(*_seat(F.col("block"), F.col("other")), "node", "root")
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -481,6 +522,7 @@ def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Data
         unsettled = _unsettled(_linkable(unsettled, members, similarity))
     if not unsettled.isEmpty():
         visits = checkpoint(_visits(unsettled, block_bytes))
+        visits = checkpoint(_text_visits(visits, members, similarity))
         contents = members.select("node", "signature", "text")
         visitors = lookup(visits, contents, ["node"], "tile", "inner")
         forest = connected_components(forest.union(_link_tiles(visitors, similarity)))

@@ -97,21 +97,24 @@ def test_no_link_is_lost_when_buckets_span_many_blocks(spark, large_table_plans)
     assert_same_rows(classes, report_of(ROWS))
 
 
-def classify_and_count_visits(spark, monkeypatch, texts: list[str]) -> int:
-    """Check the classes found in blocks of ten texts, and count those that the last step moves."""
-    counts, plan_visits = [], near_duplicates._visits
+def classify_in_small_blocks(spark, monkeypatch, texts: list[str], step: str) -> tuple[list, int]:
+    """The classes found in blocks of ten texts, and the number of visits that a step plans."""
+    counts, plan_visits = [], getattr(near_duplicates, step)
 
     def counted(*arguments):
         visits = plan_visits(*arguments)
         counts.append(visits.count())
         return visits
 
-    monkeypatch.setattr(near_duplicates, "_visits", counted)
-    rows = list(enumerate(texts))
-    docs = spark.createDataFrame(rows, TEXTS)
-    classes = near_duplicates.near_duplicate_classes(docs, block_bytes=60_000)
-    assert_same_rows(classes, report_of(rows))
-    return sum(counts)
+    monkeypatch.setattr(near_duplicates, step, counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    return near_duplicates.near_duplicate_classes(docs, block_bytes=60_000).collect(), sum(counts)
+
+
+def classify_and_count_visits(spark, monkeypatch, texts: list[str]) -> int:
+    classes, n_visits = classify_in_small_blocks(spark, monkeypatch, texts, "_visits")
+    assert_same_rows(classes, report_of(list(enumerate(texts))))
+    return n_visits
 
 
 def test_copies_linked_only_through_their_original_take_linear_work(spark, monkeypatch):
@@ -133,6 +136,25 @@ def test_scattered_strays_do_not_make_a_large_class_visit_all_its_blocks(spark,
     assert 0 < classify_and_count_visits(spark, monkeypatch, texts) < 6 * len(texts)
 
 
+def test_pages_from_one_template_travel_only_to_likely_partners(spark, monkeypatch):
+    def page(random: Random) -> str:
+        fillings = [prose(100 * slot + random.randrange(8), 2) for slot in range(1, 12)]
+        return " ".join(f"{prose(30 + n, 25)} {filling}" for n, filling in enumerate(fillings))
+
+    texts = [page(Random(n)) for n in range(600)]
+    # These pages are about 0.7 alike, and hundreds of their pairs lie right at the threshold. The
+    # bands may miss one of those, but no later step may lose any that the bands propose.
+    bags = list(map(bag_of, texts))
+    bands = signatures(Bags.of(pa.array(texts), 5, 1.0), 256).view("u8")
+    proposed = [(a, b) for a, b in combinations(range(600), 2) if (bands[a] == bands[b]).any()]
+    links = [(a, b) for a, b in proposed if min(similarities(bags[a], bags[b])) >= 0.8]
+    classes, n_moved = classify_in_small_blocks(spark, monkeypatch, texts, "_text_visits")
+    together = components(range(600), links)
+    assert_same_rows(classes, [(n, min(own), len(own)) for n, own in together.items()])
+    assert 0 < n_moved < 3 * len(links) < len(proposed) / 50
+    print("MOVED", n_moved)
+
+
 @pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS], ids=["broadcast", "shuffled"])
 def test_one_whole_row_of_each_class_stays(spark, plans):
     docs = spark.createDataFrame(ROWS, TEXTS).withColumns({"row": F.lit(1), "key": F.lit(2)})
