@@ -65,29 +65,47 @@ def _can_open(chunks: DataFrame) -> bool:
     return True
 
 
-def _places(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A file's *extents*, usually one, are its runs of chunks that are consecutive Parquet rows."""
-    holder, row = F.col("_metadata.file_path").alias("holder"), F.col("_metadata.row_index")
-    extents = F.sort_array(F.collect_list(F.struct("chunk_no", "holder", "split", "row")))
+def _in_order(values: Column | str) -> Column:
+    return F.sort_array(F.collect_list(values))
+
+
+def _extents(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs of chunks, from ``chunk_no`` up to ``stop``, that are consecutive Parquet rows.
+
+    The chunks of a run have one ``shift`` from their number to their row. Others may have it by
+    chance, so the numbers, no more than one Parquet file has rows, are split at their gaps.
+    """
+    holder = F.col("_metadata.file_path").alias("holder")
+    shift = (F.col("_metadata.row_index") - F.col("chunk_no")).alias("shift")
+    following = F.transform("numbers", lambda number: number + 1)
+    runs = F.arrays_zip(F.array_except("numbers", following), F.array_except(following, "numbers"))
     return (
-        chunks.select(*key, "chunk_no", holder, row, "_metadata.file_block_start")
-        .groupBy(*key, "holder", F.col("row_index") - F.col("chunk_no"))
-        .agg(
-            F.min("chunk_no").alias("chunk_no"),
-            F.min("file_block_start").alias("split"),
-            F.min("row_index").alias("row"),
-            F.count("*").alias("length"),
-        )
-        .groupBy(*key)
-        .agg(extents.alias("extents"), F.sum("length").alias("n_chunks"))
+        chunks.select(*key, "chunk_no", holder, shift, "_metadata.file_block_start")
+        .groupBy(*key, "holder", "shift")
+        .agg(_in_order("chunk_no").alias("numbers"), F.min("file_block_start").alias("split"))
+        .select(*key, "holder", "shift", "split", F.inline(runs).alias("chunk_no", "stop"))
+        .withColumn("row", F.col("shift") + F.col("chunk_no"))
+    )
+
+
+def _places(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``extents``, usually one, of each file that has its first ``n_chunks`` exactly once."""
+    files = _extents(chunks, key).groupBy(*key)
+    places = files.agg(
+        _in_order(F.struct("chunk_no", "holder", "split", "row")).alias("extents"),
+        _in_order("stop").alias("stops"),
+        F.max("stop").alias("n_chunks"),
     )
+    starts = F.array_append("extents.chunk_no", F.col("n_chunks"))
+    return places.where(starts == F.array_prepend("stops", F.lit(0).cast("long"))).drop("stops")
 
 
 def locate(chunks: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
     """The files in rows that come straight from Parquet, with their place as their ``content``.
 
-    No bytes are read, and a file that lacks a chunk is not there. A store that Spark can read but
-    Arrow cannot has no places to go to. Its chunks are shuffled and joined into whole files.
+    No bytes are read. Rows may lie in any order, and a file that lacks or repeats a chunk is not
+    there. A store that Spark can read but Arrow cannot has no places to go to. Its chunks are
+    shuffled and joined into whole files.
     """
     if not holds_bytes(chunks):
         return chunks
@@ -97,7 +115,8 @@ def locate(chunks: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
         located = files.join(_places(numbered, key), on)
         return located.withColumn("content", F.struct("size_bytes", "extents")).drop("extents")
     whole = F.expr("listagg(content) WITHIN GROUP (ORDER BY chunk_no)").alias("content")
-    gathered = numbered.groupBy(*key).agg(whole, F.count("*").alias("n_chunks"))
+    is_gapless = _in_order("chunk_no") == F.sequence(F.lit(0), F.count("*") - 1)
+    gathered = numbered.groupBy(*key).agg(whole, F.when(is_gapless, F.count("*")).alias("n_chunks"))
     return staged(files.join(gathered.hint("merge"), on))
 
 

@@ -6,6 +6,7 @@ import re
 import struct
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from random import Random
 
 import numpy as np
 import pytest
@@ -187,3 +188,26 @@ def test_tables_in_a_store_that_only_spark_can_open(spark, chunked_dir, large_ta
     spark._jsc.hadoopConfiguration().set(link, f"file://{chunked_dir}")
     result = run_job(name, spark, "viewfs://test/in", settings=SMALL)
     assert_same_rows(result, model_of(name)(TABLES, SMALL))
+
+
+def chunk_table(spark, folder, numbers: list[int], last: int):
+    """One Parquet file with these chunks of a made-up file, each holding its own number."""
+    sizes = [last + 1 if number == last else None for number in numbers]
+    rows = [("/r/f", number, bytes([number]), size) for number, size in zip(numbers, sizes)]
+    schema = "path string, chunk_no bigint, content binary, size_bytes bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder))
+    files = chunks.read_files(spark, str(folder))
+    return joined_chunks(chunks.to_chunks(files, 1_000), "path")
+
+
+def test_chunks_may_lie_in_any_order(spark, tmp_path):
+    shuffled = Random(1).sample(range(200), 200)
+    assert chunk_table(spark, tmp_path / "t", shuffled, 199) == [("/r/f", bytes(range(200)))]
+
+
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_a_repeated_chunk_does_not_stand_in_for_a_missing_one(
+    spark, tmp_path, monkeypatch, arrow_can_open
+):
+    monkeypatch.setattr(chunks, "_can_open", lambda _: arrow_can_open)
+    assert chunk_table(spark, tmp_path / "t", [0, 0, 3, 3, 4], 4) == []
