@@ -1,4 +1,4 @@
-"""Command line: build a verse or chapter corpus, audit a manifest, or run any job by name."""
+"""Command line: build, audit, snapshot or restore a corpus, or run any job by name."""
 
 import argparse
 import inspect
@@ -7,7 +7,7 @@ import os
 import sys
 from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clipyard import folders, session
 from clipyard.jobs import JOBS, run_job
@@ -15,11 +15,14 @@ from clipyard.operators import guards
 from clipyard.operators.audit import AuditError
 from clipyard.operators.guards import GuardError
 from clipyard.plans import clip_ingest, folder_ingest
+from clipyard.plans.snapshots import Snapshots
 from clipyard.schemas import CLIP_EXAMPLES, CORPORA
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sinks import loose_files
 from clipyard.sinks.manifests import ManifestError, ManifestStore
 from clipyard.sinks.output import Output
 from clipyard.sources.manifest_csv import MANIFEST_FILE
+from clipyard.sources.mounts import Mount
 
 
 def _verses(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
@@ -73,6 +76,31 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
     return f"{passes.n_decoded} clips passed decoding, {passes.n_header_only} passed undecoded"
 
 
+def _tally(rows: DataFrame, column: str) -> str:
+    counts = sorted(rows.groupBy(column).count().collect())
+    return ", ".join(f"{count} {value}" for value, count in counts) or "no files"
+
+
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
+    """Keep the present state of some folders in a table, reading only the files that changed."""
+    roots = spark.createDataFrame([[settings.absolute(r)] for r in arguments.roots], "root string")
+    snapshots = Snapshots(Output.at(spark, arguments.output_dir))
+    changes = snapshots.take(roots, settings)
+    return f"snapshot {snapshots.count()}: {_tally(changes, 'change')}"
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
+    """Write the files of a snapshot into a folder, without overwriting any."""
+    output = Output.at(spark, arguments.snapshots)
+    mount = Mount(folders.qualified(spark, arguments.to), settings.base_dir)
+    restored = loose_files.restore_files(Snapshots(output).files(arguments.number), mount)
+    failed = restored.where(restored["state"] != loose_files.OK)
+    if not failed.isEmpty():
+        listed_in = output.save("quarantine/restored", failed).commits()[-1]
+        raise AuditError(f"{_tally(restored, 'state')}; {listed_in} lists the failures")
+    return _tally(restored, "state")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> str:
     """Run a job on a folder of input tables and store its result as Parquet."""
     name, output_dir = arguments.job, arguments.output_dir
@@ -127,13 +155,19 @@ def _parser() -> argparse.ArgumentParser:
     chapters.add_argument("--finish", action="store_true", help="complete a half-unpacked tree")
     verify = command("verify", _verify, from_here)
     verify.add_argument("manifest", help="a CSV file, or a folder of its parts")
+    snapshot = command("snapshot", _snapshot, from_here)
+    snapshot.add_argument("roots", nargs="+", metavar="ROOT", help="a folder to keep")
+    restore = command("restore", _restore, from_here)
+    restore.add_argument("snapshots", help="the output folder of the snapshot command")
+    restore.add_argument("--to", required=True, help="folder that takes the place of --base-dir")
+    restore.add_argument("--number", type=int, help="which snapshot (default: the latest)")
     as_written = argparse.RawDescriptionHelpFormatter
     run = command("run", _run, DEFAULTS, epilog=_job_list(), formatter_class=as_written)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of the input tables")
     for auditing in (adopt, run):
         auditing.add_argument("--strict", action="store_true", help="fail if an audit does")
-    for writing in (verses, shards, adopt, chapters, run):
+    for writing in (verses, shards, adopt, chapters, snapshot, run):
         writing.add_argument("--output-dir", required=True, help="folder to publish to")
     return parser
 

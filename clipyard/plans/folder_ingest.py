@@ -19,7 +19,7 @@ from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.manifests import ManifestStore, publish_relocations, single_root
 from clipyard.sinks.output import Output
 from clipyard.sources import manifest_csv, zip_files
-from clipyard.sources.files import FolderStore, without_errors
+from clipyard.sources.files import FolderStore, skipped_entries, without_errors
 from clipyard.sources.folder_tree import read_tree
 from clipyard.sources.manifest_csv import MANIFEST_FILE, read_manifests
 from clipyard.sources.mounts import LOCAL, Mount
@@ -91,8 +91,7 @@ def _count_records(roots: DataFrame, mount: Mount, needed: Column) -> tuple[Data
 def _list_files(roots: DataFrame, store: FolderStore, output: Output) -> DataFrame:
     """The files below the roots. What the walk has to step over goes to ``quarantine/entries``."""
     entries = store.walk(roots)
-    skipped = entries.dropna(subset="error").select("root", "path", F.col("error").alias("reason"))
-    output.quarantine("entries", skipped)
+    output.quarantine("entries", skipped_entries(entries))
     return without_errors(entries)
 
 

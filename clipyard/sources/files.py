@@ -199,3 +199,8 @@ class FolderStore:
 def without_errors(entries: DataFrame) -> DataFrame:
     """The files among the entries of a walk."""
     return entries.where(F.col("error").isNull()).drop("error")
+
+
+def skipped_entries(entries: DataFrame) -> DataFrame:
+    """What a walk had to step over, as it is quarantined."""
+    return entries.dropna(subset="error").select("root", "path", F.col("error").alias("reason"))

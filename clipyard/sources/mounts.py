@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 from stat import S_ISDIR, S_ISREG
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -100,8 +101,7 @@ def _local_kind(location: bytes) -> fs.FileType:
     return fs.FileType.Directory if S_ISDIR(mode) else fs.FileType.Unknown
 
 
-def _local_child(folder: str, entry: os.DirEntry) -> Child:
-    path = posixpath.join(folder, as_text(entry.name))
+def _local_child(path: str, entry: os.DirEntry | Path) -> Child:
     try:
         facts = entry.stat()
     except OSError as error:
@@ -156,6 +156,14 @@ class Mount:
     def is_file(self, path: str) -> bool:
         return self._kind(path) == fs.FileType.File
 
+    def describe(self, path: str) -> Child:
+        """What a listing of its folder would now say of ``path``."""
+        system, location = self._locate(path)
+        if isinstance(location, bytes):
+            return _local_child(path, Path(os.fsdecode(location)))
+        found = system.get_file_info(location)
+        return Child(path, found.is_file, found.size, found.mtime)
+
     def open(self, path: str) -> NativeFile:
         system, location = self._locate(path)
         with _telling_bad_paths():
@@ -175,7 +183,8 @@ class Mount:
         try:
             if isinstance(location, bytes):
                 with os.scandir(location) as entries:
-                    yield from (_local_child(path, entry) for entry in entries)
+                    for entry in entries:
+                        yield _local_child(posixpath.join(path, as_text(entry.name)), entry)
             elif self._kind(path) == fs.FileType.Directory:
                 for found in system.get_file_info(fs.FileSelector(location)):
                     inside = posixpath.join(path, found.base_name)
