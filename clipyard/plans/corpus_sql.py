@@ -70,3 +70,22 @@ SELECT root, row_number() OVER (PARTITION BY root ORDER BY row_id) AS record_no,
        surah, ayah, duration_s, sample_rate
 FROM manifest_rows WHERE sample_rate IS NOT NULL
 """
+
+# Over a relation ``file_chunks`` of ``path``, ``chunk_no``, ``length`` and ``size_bytes``.
+CHUNK_VERDICTS = """
+SELECT path, max(size_bytes) AS size_bytes, coalesce(sum(length), 0)::BIGINT AS stored_bytes,
+       CASE WHEN count(length) < count(*) OR min(chunk_no) < 0 THEN 'malformed'
+            WHEN count(DISTINCT chunk_no) < count(*) THEN 'repeated_chunk'
+            WHEN count(size_bytes) = 0 THEN 'cut_off'
+            WHEN min(chunk_no) FILTER (size_bytes IS NOT NULL) < max(chunk_no) THEN 'early_end'
+            WHEN count(*) <= max(chunk_no) THEN 'missing_chunk'
+            WHEN min(length) FILTER (size_bytes IS NULL) < max(length) THEN 'uneven_chunks'
+            WHEN sum(length) <> max(size_bytes) THEN 'size_mismatch'
+            ELSE 'ok' END AS verdict
+FROM file_chunks GROUP BY path
+"""
+
+WHOLE_FILE_VERDICTS = f"""
+WITH file_chunks AS (
+  SELECT path, 0 AS chunk_no, octet_length(content) AS length, size_bytes FROM stored_files)
+{CHUNK_VERDICTS}"""

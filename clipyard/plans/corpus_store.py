@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from clipyard.formats.headers import HEADER, NO_HEADER, read_header
 from clipyard.functions import paths
-from clipyard.operators import archives, audit
+from clipyard.operators import archives, audit, chunk_audit
 from clipyard.operators.joins import anti_join, fits_broadcast, lookup, semi_join
 from clipyard.runtime import checkpoint, staged, together
 from clipyard.schemas import FILE_CHUNKS, MANIFEST_ROWS
 from clipyard.settings import DEFAULTS, Settings
+from clipyard.sinks.loose_files import restore_files
+from clipyard.sinks.manifests import publish_relocations
 from clipyard.sinks.output import Output, Table
 from clipyard.sources import chunks
+from clipyard.sources.files import FolderStore
+from clipyard.sources.mounts import Mount
 
 
 def corpus_store(output: Output) -> Table:
@@ -90,3 +94,32 @@ def pack_corpus_store(
     )
     counted = files.drop("format", "channels").join(counts, "path", "left")
     return counted.fillna(0, ["n_listed", "n_passed"])
+
+
+def audit_file_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check that every stored file can be put together from its rows, and quarantine the others.
+
+    Returns each file's stated and stored size, and its verdict from ``chunk_audit.audit_chunks``.
+    """
+    rows = spark.read.schema(FILE_CHUNKS).parquet(f"{data_dir}/stored_files.parquet")
+    verdicts, is_sound = staged(chunk_audit.audit_chunks(rows)), F.col("verdict") == chunk_audit.OK
+    Output.at(spark, output_dir).quarantine("stored_files", verdicts.where(~is_sound))
+    return verdicts
+
+
+def restore_corpus_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the stored files out as real folder trees, for tools that cannot read a table.
+
+    The folder ``trees`` stands for the working directory, so relative manifest paths hold there.
+    No audio is overwritten. Returns each file's ``state``, as ``restore_files`` gives it.
+    """
+    stored = chunks.read_files(spark, f"{data_dir}/stored_files.parquet")
+    output = Output.at(spark, output_dir)
+    store = FolderStore(Mount(f"{output.folder}/trees", settings.base_dir), settings.base_dir)
+    restored = restore_files(stored, store.mount)
+    publish_relocations(restored, output, store)
+    return restored.drop("stored_at")

@@ -236,6 +236,17 @@ def pack_corpus_store(tables, settings):
         yield path, n_chunks, len(content), sha1(content), rate, frames, *counts
 
 
+def audit_file_table(tables, settings):
+    for file in tables["stored_files"]:
+        stated, stored = file["size_bytes"], len(file["content"])
+        yield file["path"], stated, stored, "ok" if stated == stored else "size_mismatch"
+
+
+def restore_corpus_folders(tables, settings):
+    for file in tables["stored_files"]:
+        yield file["root"], file["path"], len(file["content"]), "ok"
+
+
 def audio_format_profile(tables, settings):
     unreadable = ("unreadable", 0, 0)
     kinds = grouped(_audio_files(tables), lambda f: (audio_of(f["content"]) or unreadable)[:3])

@@ -51,6 +51,7 @@ SQL = {
     "unlisted_audio_files": corpus_sql.UNLISTED_FILES,
     "attach_manifest_audio": corpus_sql.ATTACHED_FILES,
     "write_manifest_csv": corpus_sql.PUBLISHED_RECORDS,
+    "audit_file_table": corpus_sql.WHOLE_FILE_VERDICTS,
     "plan_ingest_runs": run_sql.REMAINING_WORK,
     "record_provenance": run_sql.FIRST_PROVENANCE,
     "sample_rows_per_run": run_sql.AUDIT_DRAWS,
