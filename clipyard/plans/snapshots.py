@@ -52,7 +52,7 @@ class Snapshots:
         return len(self._catalogs.commits())
 
     def _pack(self, files: DataFrame, mount: Mount, chunk_bytes: int) -> DataFrame:
-        """Store the files that are not ``held_in`` a commit, and fill that in for the whole ones."""
+        """Store the files that are not ``held_in`` a commit, and fill that in for whole ones."""
         self._chunks.append(read_chunks(files.where(F.isnull("held_in")), mount, chunk_bytes))
         whole = chunks.as_files(self._chunks.history(1)).select("path", "commit")
         packed = files.join(whole, "path", "left")

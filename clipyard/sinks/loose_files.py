@@ -27,7 +27,7 @@ def _holds(mount: Mount, path: str, data: bytes) -> bool:
 
 
 def restore_files(files: DataFrame, mount: Mount) -> DataFrame:
-    """Write the ``files`` that are absent, and return where each is ``stored_at`` and its ``state``.
+    """Write the absent ``files``, and return where each is ``stored_at`` and its ``state``.
 
     That is ``ok`` if the place now holds the file's bytes, whoever wrote them, so a retried task
     or a second run reports the same. Anything else that is there stays, as ``differs``. A path is
