@@ -12,6 +12,7 @@ queries are answered by brute force, and the budget is the least that reaches th
 """
 
 import heapq
+import io
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -233,6 +234,24 @@ class ForestIndex:
         leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
         return cls(rows, forest, leaf_sizes, n_trees, width, k)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The forest comes last, so half an index cannot load."""
+        self.rows.write.parquet(f"{folder}/rows")
+        arrays = io.BytesIO()
+        np.savez(arrays, leaf_sizes=self.leaf_sizes, **vars(self.forest()))
+        stored = pa.table({"k": [self.k], "width": [self.width], "arrays": [arrays.getvalue()]})
+        self.rows.sparkSession.createDataFrame(stored).write.parquet(f"{folder}/forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ForestIndex":
+        """A saved index, which answers new queries without the embeddings being read again."""
+        k, width, stored = spark.read.parquet(f"{folder}/forest").first()
+        arrays = np.load(io.BytesIO(stored))
+        roots, rows = arrays["roots"].tolist(), spark.read.parquet(f"{folder}/rows")
+        nodes = arrays["normals"], arrays["offsets"], arrays["children"]
+        forest = per_worker(spark, Forest, roots, *nodes)
+        return cls(rows, forest, arrays["leaf_sizes"], len(roots), width, k)
+
     def _walker(self) -> Callable[[list[float]], Iterator[tuple[int, int]]]:
         forest, leaf_sizes, width = self.forest, self.leaf_sizes, self.width
         return lambda vector: forest().walk(_units(pa.array([vector]), width)[0], leaf_sizes)

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from clipyard.llm.texts import lists_of
 from clipyard.llm.vectors import is_finite, matrix
 from clipyard.operators.joins import lookup
 from clipyard.runtime import checkpoint
@@ -31,6 +32,8 @@ _EXACT_BITS = 53
 _LONG_LIMIT = 1 << 63
 _ROWS_AT_ONCE = 1024
 _SUMS = "cell long, limb long, total long, n long"
+# Components are stored in decimal, since they may have any number of bits.
+_STORED = "scale long, shape array<long>, components array<string>"
 
 
 def _python_ints(whole: np.ndarray) -> np.ndarray:
@@ -84,6 +87,17 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the codebooks to a new folder, as a table of one row."""
+        row = self.scale, list(self.entries.shape), list(map(str, self.entries.ravel()))
+        spark.createDataFrame([row], _STORED).repartition(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Codebooks":
+        """Saved codebooks, to decode their codes or to encode vectors that came later."""
+        scale, shape, components = spark.read.schema(_STORED).parquet(folder).first()
+        return cls(np.array(list(map(int, components)), object).reshape(shape), scale)
+
     def sha256(self) -> str:
         """The digest of all components in that order, in decimal and joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
@@ -157,6 +171,24 @@ class Codebooks:
 
         return kept.mapInArrow(run, schema)
 
+    def reconstruct(self, coded: DataFrame) -> DataFrame:
+        """Replace each ``code`` by the ``embedding`` that it stands for. Rows without one go."""
+        others = [name for name in coded.columns if name not in ("embedding", "code")]
+        kept = coded.dropna(subset="code").select(*others, "code")
+        schema = StructType(kept.schema.fields[:-1]).add("embedding", ArrayType(DoubleType()))
+        centres = self.entries.astype(np.float64) / self.scale
+        n_parts, _, width = centres.shape
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8)
+                    values = centres[np.arange(n_parts), codes.reshape(len(rows), n_parts)]
+                    vectors = lists_of(values.ravel(), np.arange(len(rows) + 1) * n_parts * width)
+                    yield pa.record_batch([*rows.columns[:-1], vectors], schema.names)
+
+        return kept.mapInArrow(run, schema)
+
 
 def train_codebooks(
     embeddings: DataFrame,
@@ -184,6 +216,20 @@ def train_codebooks(
     return codebooks
 
 
+def write_compressed_embeddings(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the ``codes`` of all ``embeddings``, and last the ``codebooks`` that decode them."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codebooks = train_codebooks(embeddings)
+    codebooks.encode(embeddings).write.parquet(f"{output_dir}/codes")
+    codebooks.save(spark, f"{output_dir}/codebooks")
+
+
+def read_compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``write_compressed_embeddings`` stored, with their approximate vectors."""
+    codebooks = Codebooks.load(spark, f"{folder}/codebooks")
+    return codebooks.reconstruct(spark.read.parquet(f"{folder}/codes"))
+
+
 def code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the ``embeddings`` its code in hex, its error and the total error of its label.
 

@@ -96,3 +96,14 @@ def test_the_queue_reaches_a_vectors_own_leaves_first_and_then_every_other_once(
         leaves, n_before = zip(*forest.walk(unit, np.ones(forest.n_leaves)))
         assert set(leaves[:3]) == set(own)
         assert sorted(leaves) == list(n_before) == list(range(forest.n_leaves))
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 0])
+def test_a_saved_index_answers_like_the_one_that_was_built(spark, tmp_path, n_rows):
+    rows = clustered(n_rows, 1)
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    built, queries = ForestIndex.build(embeddings), embeddings.where("vec_id % 50 = 0")
+    built.save(str(tmp_path))
+    loaded = ForestIndex.load(spark, str(tmp_path))
+    assert_same_rows(loaded.search(queries, 100), built.search(queries, 100).collect())
+    assert_same_rows(loaded.search(queries, budget=10**9), brute_force(rows))

@@ -98,3 +98,16 @@ def test_decoding_loses_the_stated_error_and_encoding_shuffles_nothing(spark, sa
     for row in coded.collect():
         lost = np.floor(1024 * np.array(row.original)) - 1024 * codebooks.decode(row.code)
         assert lost @ lost == row.error
+
+
+@pytest.mark.parametrize("name", ["beyond 64 bits", "odd", "empty"])
+def test_stored_codes_are_decoded_by_the_stored_codebooks(spark, tmp_path, name):
+    data_dir, out = write_table(tmp_path, "embeddings", EMBEDDINGS, TABLES[name]), f"{tmp_path}/out"
+    vector_codes.write_compressed_embeddings(spark, data_dir, out)
+    loaded = vector_codes.Codebooks.load(spark, f"{out}/codebooks")
+    report = expected_report(TABLES[name])
+    assert all(digest == loaded.sha256() for *_, digest in report)
+    expected = [(n, lost, loaded.decode(bytes.fromhex(c)).tolist()) for n, c, lost, *_ in report]
+    decoded = vector_codes.read_compressed_embeddings(spark, out)
+    rows = decoded.select("vec_id", "error", "embedding").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
