@@ -13,7 +13,7 @@ hundreds of them by one position.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.learning import Adam
 from clipyard.llm.texts import Texts, on_all_cores, owners, ranges, struct_of, text_udf
+from clipyard.operators.ranking import number_rows
+from clipyard.runtime import staged
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -301,16 +303,28 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
-def least_score_for(model: LanguageModel, held_out: DataFrame, sample_size: int = 1_000) -> float:
-    """A limit that clean text passes, from about ``sample_size`` labelled rows not trained on.
+def _quantile(scores: DataFrame, share: float) -> float | None:
+    """The exact ``percentile`` of ``score``. Unlike Spark's, it gathers no values in one task."""
+    n_scores = scores.count()
+    if not n_scores:
+        return None
+    place = 1 + share * (n_scores - 1)
+    ranked = number_rows(scores, ["score"], "rank", limit=ceil(place))
+    around = ranked.where(F.col("rank") >= floor(place))
+    below, above = around.agg(F.min("score"), F.max("score")).first()
+    return below + (above - below) * (place - floor(place))
+
+
+def least_score_for(model: LanguageModel, held_out: DataFrame) -> float:
+    """A limit that clean text passes, from all the labelled rows that were not trained on.
 
     Languages that resemble each other share their score, so with many of them ``LEAST_SCORE`` would
-    reject clean text. The limit then falls to half of what nineteen texts in twenty reach.
+    reject clean text. The limit then falls to half of what nineteen texts in twenty reach. Copies
+    of a text count once, and texts without a letter do not count.
     """
-    labelled = held_out.dropna(subset="lang").select("text")
-    is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= sample_size / max(labelled.count(), 1)
-    scored = identify_language(labelled.where(is_drawn).distinct(), model)
-    usual = scored.agg(F.percentile(F.nullif("score", F.lit(0.0)), 0.05)).first()[0]
+    scored = identify_language(on_all_cores(held_out.dropna(subset="lang").select("text")), model)
+    by_text = scored.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("score").alias("score"))
+    usual = _quantile(staged(by_text.where(F.col("score") > 0).select("score")), 0.05)
     return min(LEAST_SCORE, (usual or 1) / 2)
 
 

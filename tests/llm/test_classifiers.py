@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clipyard import runtime
 from clipyard.llm import language, url_filter, weak_quality
 from clipyard.llm.learning import LinearScorer
 from clipyard.llm.url_filter import ALLOW, BLOCK, Rule
@@ -23,7 +24,7 @@ from tests.llm.corpus import (
     sample_rows,
     write_table,
 )
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, session_settings
 
 LABELLED = [(n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 40)]
 URLS = "url string, verdict string"
@@ -160,6 +161,23 @@ def test_probabilities_are_pooled_over_the_whole_text(spark):
     assert_same_rows(kept, [(prose(102),)])
 
 
+@pytest.mark.parametrize("top_rows", [10_000, 10])
+def test_the_least_score_follows_from_every_held_out_text(spark, top_rows):
+    random = Random(0)
+    network = language.ByteTagger.untrained(4, 4, np.random.default_rng(0))
+    model = language.LanguageModel(("a", "b", "c"), network)
+    # Made-up texts of random letters, which an untrained network gives low and varied scores.
+    texts = sorted({"".join(random.choices("abcdefghij ", k=20)) for _ in range(5_000)})
+    scores = model.predict(pa.array(texts)).field("score").to_numpy()
+    copies, without_letters = [texts[scores.argmin()]] * 500, [None, "", *map(str, range(500))]
+    rows = [(text, "a") for text in texts + copies + without_letters] + [("no label", None)]
+    held_out = spark.createDataFrame(rows, "text string, lang string")
+    with session_settings(spark, {runtime.TOP_ROWS: top_rows}):
+        least_score = language.least_score_for(model, held_out)
+    assert least_score == pytest.approx(np.percentile(scores, 5) / 2, rel=1e-6)
+    assert language.least_score_for(model, held_out.limit(0)) == language.LEAST_SCORE
+
+
 def test_languages_that_were_never_learned_are_rejected(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     held_out = language.is_held_out(F.col("doc_id"))
