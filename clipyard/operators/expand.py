@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 32 << 20
+from clipyard.runtime import use_small_batches
+
+_BATCH_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+
+
+def _values(columns: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row as Python values. These are copies, so only a slice of them is made at a time."""
+    n_rows = _SLICE_BYTES * len(columns) // max(columns.nbytes, 1) + 1
+    for start in range(0, len(columns), n_rows):
+        yield from zip(*[column.to_pylist() for column in columns.slice(start, n_rows).columns])
 
 
 def expand(
@@ -20,10 +30,12 @@ def expand(
 ) -> DataFrame:
     """One row for each tuple that ``produce(*inputs)`` yields, next to the ``keep`` columns.
 
-    ``produced`` is the DDL schema of those tuples. Output is flushed by size, so an archive or a
-    recording that expands many times over does not have to fit in one batch. Unlike a scalar UDF,
-    this is never evaluated a second time for a filter on its result.
+    ``produced`` is the DDL schema of those tuples. Input and output move a few megabytes at a time,
+    so a worker's memory follows its largest row, and not the size of its partition or how far an
+    archive or a recording expands. Unlike a scalar UDF, this is never evaluated a second time for
+    a filter on its result.
     """
+    use_small_batches(rows.sparkSession)
     arguments = [column.alias(f"_input{index}") for index, column in enumerate(inputs)]
     projected = rows.select(*keep, *arguments)
     n_kept = len(keep)
@@ -41,8 +53,8 @@ def expand(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, held = [], [], 0
-            columns = [column.to_pylist() for column in batch.columns[n_kept:]]
-            for origin, values in enumerate(zip(*columns)):
+            given = batch.select(range(n_kept, batch.num_columns))
+            for origin, values in enumerate(_values(given)):
                 for result in produce(*values):
                     origins.append(origin)
                     results.append(result)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipyard import folders
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Session settings that choose between equivalent plans. None of them changes a result.
@@ -41,6 +42,16 @@ def tuning(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(TUNING_DEFAULTS[name])))
 
 
+def _unless_chosen(spark: SparkSession, name: str, value: str) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """A Python worker holds a batch several times over. A size chosen in the session is kept."""
+    _unless_chosen(spark, ARROW_BATCH_BYTES, "4m")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions that the session has been sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
