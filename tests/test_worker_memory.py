@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from clipyard import runtime
-from clipyard.plans import archive_reports
+from clipyard.plans import archive_reports, corpus_store
 from tests import builders as make
 from tests.support import session_settings, write_tables
 
@@ -59,3 +59,8 @@ def test_a_chosen_batch_size_is_kept(spark):
 def test_exploding_archives(archives_dir, assert_small_batches):
     members = assert_small_batches(archive_reports.explode_archives, archives_dir)
     assert [member.size_bytes for member in members] == [FILE_BYTES] * N_ARCHIVES
+
+
+def test_packing_a_corpus_store(archives_dir, assert_small_batches):
+    packed = assert_small_batches(corpus_store.pack_corpus_store, archives_dir)
+    assert [file.size_bytes for file in packed] == [FILE_BYTES] * N_ARCHIVES
