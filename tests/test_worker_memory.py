@@ -6,6 +6,7 @@ import pytest
 
 from clipyard import runtime
 from clipyard.plans import archive_reports, corpus_store
+from clipyard.streaming import corpus_streams
 from tests import builders as make
 from tests.support import session_settings, write_tables
 
@@ -64,3 +65,8 @@ def test_exploding_archives(archives_dir, assert_small_batches):
 def test_packing_a_corpus_store(archives_dir, assert_small_batches):
     packed = assert_small_batches(corpus_store.pack_corpus_store, archives_dir)
     assert [file.size_bytes for file in packed] == [FILE_BYTES] * N_ARCHIVES
+
+
+def test_streaming_archive_manifests(archives_dir, assert_small_batches):
+    roots = assert_small_batches(corpus_streams.stream_archive_manifests, archives_dir)
+    assert [root.outcome for root in roots] == ["no_decodable_audio"] * N_ARCHIVES
