@@ -7,17 +7,17 @@ file can be listed in a manifest and opened again by the listed path.
 
 import errno
 import hashlib
+import io
 import os
 import posixpath
 import re
-import uuid
+import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from functools import partial
-from pathlib import Path
-from stat import S_ISDIR, S_ISREG
-from typing import NamedTuple
+from stat import S_ISDIR, S_ISLNK, S_ISREG
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyarrow import ArrowException, NativeFile, fs
@@ -51,6 +51,8 @@ _RAW_BYTES = {_STAND_IN + byte: 0xDC00 + byte for byte in range(0x80, 0x100)}
 
 def as_text(name: bytes) -> str:
     """A file name as valid Unicode. No two names are spelled alike."""
+    if name.isascii():
+        return name.decode()
 
     def stand_ins(found: re.Match) -> str:
         return "".join(chr(_STAND_IN + byte) for byte in found[0].encode(errors="surrogateescape"))
@@ -59,7 +61,8 @@ def as_text(name: bytes) -> str:
 
 
 def as_bytes(path: str) -> bytes:
-    return path.translate(_RAW_BYTES).encode(errors="surrogateescape")
+    raw = path if path.isascii() else path.translate(_RAW_BYTES)
+    return raw.encode(errors="surrogateescape")
 
 
 @contextmanager
@@ -90,24 +93,27 @@ def _faulty(path: str, error: OSError) -> Child:
 
 def _local_kind(location: bytes) -> fs.FileType:
     """``Unknown`` is whatever takes up a name and is neither a file nor a folder."""
+    is_link = False
     try:
-        mode = os.stat(location).st_mode
+        mode = os.stat(location, follow_symlinks=False).st_mode
+        if is_link := S_ISLNK(mode):
+            mode = os.stat(location).st_mode
     except OSError as error:
         if error.errno not in _LASTING_ERRORS:
             raise
-        return fs.FileType.Unknown if os.path.islink(location) else fs.FileType.NotFound
+        return fs.FileType.Unknown if is_link else fs.FileType.NotFound
     if S_ISREG(mode):
         return fs.FileType.File
     return fs.FileType.Directory if S_ISDIR(mode) else fs.FileType.Unknown
 
 
-def _local_child(path: str, entry: os.DirEntry | Path) -> Child:
+def _local_child(path: str, location: bytes) -> Child:
     try:
-        facts = entry.stat()
+        facts = os.stat(location)
     except OSError as error:
         return _faulty(path, error)
     if S_ISDIR(facts.st_mode):
-        return Child(path, error=FOLDER_LINK if entry.is_symlink() else None)
+        return Child(path, error=FOLDER_LINK if os.path.islink(location) else None)
     if not S_ISREG(facts.st_mode):
         return Child(path, error=NOT_A_FILE)
     with suppress(OverflowError, ValueError):
@@ -115,6 +121,22 @@ def _local_child(path: str, entry: os.DirEntry | Path) -> Child:
     return Child(path, True, facts.st_size)
 
 
+def _create(system: fs.FileSystem, location: bytes | str) -> BinaryIO | NativeFile:
+    """Open a file for writing. A mounted folder is made only if it turns out to be missing."""
+    if isinstance(location, str):
+        system.create_dir(posixpath.dirname(location))
+        return system.open_output_stream(location, compression=None)
+    try:
+        return open(location, "wb", io.DEFAULT_BUFFER_SIZE)
+    except FileNotFoundError:
+        folder = posixpath.dirname(location)
+    try:
+        os.mkdir(folder)
+    except (FileExistsError, FileNotFoundError):
+        system.create_dir(folder)
+    return open(location, "wb", io.DEFAULT_BUFFER_SIZE)
+
+
 class Mount:
     """Maps the absolute paths that manifests speak of to a folder that all executors share.
 
@@ -137,7 +159,7 @@ class Mount:
                 self._opened = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, '/:@')}")
         system, folder = self._opened
         inside = f"{path}/".removeprefix(self.base_dir.rstrip("/") + "/").strip("/")
-        location = posixpath.join(folder, inside)
+        location = f"{folder.rstrip('/')}/{inside}" if folder else inside
         return system, as_bytes(location) if isinstance(system, fs.LocalFileSystem) else location
 
     def _kind(self, path: str) -> fs.FileType:
@@ -160,7 +182,7 @@ class Mount:
         """What a listing of its folder would now say of ``path``."""
         system, location = self._locate(path)
         if isinstance(location, bytes):
-            return _local_child(path, Path(os.fsdecode(location)))
+            return _local_child(path, location)
         found = system.get_file_info(location)
         return Child(path, found.is_file, found.size, found.mtime)
 
@@ -182,9 +204,10 @@ class Mount:
         system, location = self._locate(path)
         try:
             if isinstance(location, bytes):
+                folder = posixpath.join(path, "")
                 with os.scandir(location) as entries:
                     for entry in entries:
-                        yield _local_child(posixpath.join(path, as_text(entry.name)), entry)
+                        yield _local_child(folder + as_text(entry.name), entry.path)
             elif self._kind(path) == fs.FileType.Directory:
                 for found in system.get_file_info(fs.FileSelector(location)):
                     inside = posixpath.join(path, found.base_name)
@@ -196,19 +219,17 @@ class Mount:
 
     def _write_beside(self, path: str, pieces: Iterable[bytes]) -> str:
         """Write under a hidden name, so that a lost executor leaves no half file at ``path``."""
-        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
-        system, location = self._locate(unfinished)
-        with _telling_bad_paths():
-            system.create_dir(posixpath.dirname(location))
-            with system.open_output_stream(location, compression=None) as stream:
-                for piece in pieces:
-                    stream.write(piece)
+        unfinished = f"{path.rpartition('/')[0]}/.{secrets.token_hex(16)}.part"
+        with _telling_bad_paths(), _create(*self._locate(unfinished)) as stream:
+            for piece in pieces:
+                stream.write(piece)
         return unfinished
 
     def _finish(self, unfinished: str, path: str) -> None:
         system, location = self._locate(unfinished)
+        move = os.replace if isinstance(location, bytes) else system.move
         with _telling_bad_paths():
-            system.move(location, self._locate(path)[1])
+            move(location, self._locate(path)[1])
 
     def _digest(self, path: str) -> str:
         digest = hashlib.sha256()

@@ -4,13 +4,13 @@ import io
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.formats import zips
-from clipyard.formats.headers import NO_HEADER
+from clipyard.formats.headers import NO_HEADER, read_header
 from clipyard.operators.expand import expand
 from clipyard.runtime import checkpoint, parallelism, staged
 from clipyard.sources.files import PROBED_FILE, header_at
@@ -70,12 +70,26 @@ def check_slices(archives: DataFrame, mount: Mount, slice_bytes: int = SLICE_BYT
         return [(None,)]
 
     keys = ["root", "archive_path"]
-    slices = expand(archives, keys, [F.col("archive_path")], cut, "start bigint, stop bigint")
+    # These rows are so narrow that Spark would leave all archives to one task.
+    spread = archives.repartition(n_tasks, "archive_path")
+    slices = expand(spread, keys, [F.col("archive_path")], cut, "start bigint, stop bigint")
     dealt = slices.repartition(n_tasks, "archive_path", "start")
     inputs = [F.col(name) for name in slices.columns]
     return checkpoint(expand(dealt, slices.columns, inputs, check, "fault string"))
 
 
+def _store(archive: ZipFile, entry: ZipInfo, mount: Mount, path: str) -> tuple:
+    """Write an entry unless its place is taken, and return the header of the file that is there.
+
+    A small file that has just been written is still in memory, so it is not opened again.
+    """
+    if entry.file_size > _READ_AT_ONCE_BYTES:
+        mount.write_new(path, zips.pieces(archive, entry))
+    elif mount.write_new(path, [content := b"".join(zips.pieces(archive, entry))]):
+        return read_header(content, len(content)) or NO_HEADER
+    return header_at(mount, path)
+
+
 def extract_slices(slices: DataFrame, mount: Mount) -> DataFrame:
     """Unpack the archives without a faulty slice, and return ``root`` and each ``PROBED_FILE``.
 
@@ -91,11 +105,10 @@ def extract_slices(slices: DataFrame, mount: Mount) -> DataFrame:
                     path = f"{root}/{name}"
                     stored_at = storable_path(root, path)
                     try:
-                        mount.write_new(stored_at, zips.pieces(archive, entry))
+                        header = _store(archive, entry, mount, stored_at)
                     except BAD_PATH:
-                        yield path, None, *NO_HEADER
-                    else:
-                        yield path, stored_at, *header_at(mount, stored_at)
+                        stored_at, header = None, NO_HEADER
+                    yield path, stored_at, *header
 
     faulty = slices.where(F.col("fault").isNotNull())
     sound = slices.join(faulty, ["root", "archive_path"], "left_anti").drop("fault")

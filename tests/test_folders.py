@@ -198,6 +198,23 @@ def test_one_zip_file_is_unpacked_in_slices_and_no_audio_reaches_spark(spark, tm
     assert contents_of(tmp_path / "r") == make.tree(6)
 
 
+def test_small_files_are_not_opened_again_after_they_are_unpacked(spark, tmp_path):
+    class WriteOnly(Mount):
+        def open(self, path: str):
+            assert not path.endswith("new.wav")
+            return super().open(path)
+
+    entries = dict.fromkeys(["a/b/new.wav", "kept.wav"], make.wav(rate=8_000))
+    (tmp_path / "a.zip").write_bytes(make.zipped(entries))
+    (tmp_path / "kept.wav").write_bytes(make.wav(rate=44_100))
+    archive_path = F.lit(f"{tmp_path}/a.zip")
+    request = single_root(spark, str(tmp_path)).withColumn("archive_path", archive_path)
+    files = zip_files.extract_slices(zip_files.check_slices(request, LOCAL), WriteOnly())
+    expected = [(f"{tmp_path}/a/b/new.wav", 8_000), (f"{tmp_path}/kept.wav", 44_100)]
+    assert_same_rows(files.select("path", "sample_rate"), expected)
+    assert (tmp_path / "a/b/new.wav").read_bytes() == entries["a/b/new.wav"]
+
+
 def test_a_zip_file_of_many_entries_gets_only_a_few_slices_for_each_task(spark, tmp_path):
     entries = make.tree(200)
     write_tree(tmp_path, {"a.zip": make.zipped(entries)})
