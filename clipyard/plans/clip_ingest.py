@@ -12,7 +12,7 @@ from clipyard.functions import paths
 from clipyard.operators import audio, audit, clips, guards, runs, selection
 from clipyard.operators.joins import broadcast_if_small, drop_ids
 from clipyard.operators.ranking import number_rows, running_totals
-from clipyard.runtime import TOP_ROWS, checkpoint, staged, together, tuning
+from clipyard.runtime import TOP_ROWS, checkpoint, staged, together, tuning, use_few_listing_tasks
 from clipyard.schemas import CLIP_EXAMPLES, EXAMPLE, MANIFEST_COLUMNS
 from clipyard.settings import DEFAULTS, VERSE, Settings
 from clipyard.sinks.audio import SlugTable, WavTable, store_absent
@@ -204,6 +204,7 @@ def read_shards(spark: SparkSession, folder: str, split: str = "*") -> DataFrame
     opened. ``row_no`` is a row's place in its shard, from 1, and ``seq`` its place, from 0, when
     the shards are taken in the order of their names. Only row counts are read to find them.
     """
+    use_few_listing_tasks(spark)
     reader, location = spark.read.schema(EXAMPLE), folders.literal(folder)
     if folders.has_match(spark, folder, f"split={split}"):
         reader = spark.read.schema(f"{EXAMPLE}, split string, shard string")

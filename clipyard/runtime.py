@@ -12,6 +12,7 @@ from clipyard import folders
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Session settings that choose between equivalent plans. None of them changes a result.
 BROADCAST_BYTES = "spark.clipyard.broadcastBytes"
@@ -52,6 +53,11 @@ def use_small_batches(spark: SparkSession) -> None:
     _unless_chosen(spark, ARROW_BATCH_BYTES, "4m")
 
 
+def use_few_listing_tasks(spark: SparkSession) -> None:
+    """Spark would list each of up to 10,000 paths in a task of its own. A chosen limit is kept."""
+    _unless_chosen(spark, LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions that the session has been sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Running jobs, and comparing and storing rows."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -117,6 +118,23 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def task_counts(spark):
+    """Fills a list with the sizes of the stages that ran, with Spark's own limit on listing."""
+    counts, context, tag = [], spark.sparkContext, uuid.uuid4().hex
+    chosen, tracker = spark.conf.get(runtime.LISTING_TASKS), context.statusTracker()
+    spark.conf.unset(runtime.LISTING_TASKS)
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+        spark.conf.set(runtime.LISTING_TASKS, chosen)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    for job in map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag)):
+        counts += [stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+
+
 @contextmanager
 def session_settings(spark, values: dict):
     for name, value in values.items():
