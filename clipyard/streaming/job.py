@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipyard import folders
 from clipyard.operators.ranking import number_rows, running_totals
+from clipyard.runtime import use_few_listing_tasks
 from clipyard.settings import DEFAULTS, Settings
 from clipyard.sinks.output import Output
 from clipyard.sources.footers import has_several_ranges, key_ranges, place_type, read_by_name
@@ -88,6 +89,7 @@ class StreamJob(ABC):
     def start(self, path: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Follow the table at ``path``, with the arguments of ``DataStreamWriter.trigger``."""
         spark = self.output.spark
+        use_few_listing_tasks(spark)
         reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch or not self.order:
             reader = reader.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
