@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,27 @@ _BATCH_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 20
 
 
+def _as_python(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, but for common types without an Arrow scalar for every value."""
+    kind = column.type
+    if column.null_count or not len(column):
+        return column.to_pylist()
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names, fields = kind.names, map(_as_python, column.flatten())
+        return [dict(zip(names, values)) for values in zip(*fields)]
+    if pa.types.is_list(kind):
+        items, offsets = _as_python(column.flatten()), column.offsets.to_numpy()
+        return [items[start:stop] for start, stop in pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_integer(kind) or kind in (pa.string(), pa.binary()):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _values(columns: pa.RecordBatch) -> Iterator[tuple]:
     """Each row as Python values. These are copies, so only a slice of them is made at a time."""
     n_rows = _SLICE_BYTES * len(columns) // max(columns.nbytes, 1) + 1
     for start in range(0, len(columns), n_rows):
-        yield from zip(*[column.to_pylist() for column in columns.slice(start, n_rows).columns])
+        yield from zip(*map(_as_python, columns.slice(start, n_rows).columns))
 
 
 def expand(

@@ -3,6 +3,7 @@
 from itertools import accumulate
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,13 @@ def test_expand_keeps_rows_aligned_when_it_flushes_often(rows, monkeypatch):
 
     expanded = expand_module.expand(rows, ["id"], [F.col("key")], digits, "digit string")
     assert_same_rows(expanded, [(n, *digit) for n, key in ROWS for digit in digits(key)])
+
+
+@pytest.mark.parametrize("start", range(5))
+def test_expand_gets_the_same_python_values_as_arrow_gives(start):
+    extents = [[{"holder": "é", "row": 2**62 + 1}], [], [{"holder": "", "row": 0}] * 2]
+    places = [None, *[{"size": size, "extents": runs} for size, runs in enumerate(extents)]]
+    for values in (places, [None, b"", b"\0", b"\xff\0"], [[None], None, [1], [2, 3]]):
+        column = pa.array(values)[start:]
+        assert expand_module._as_python(column) == values[start:]
+        assert repr(expand_module._as_python(column)) == repr(column.to_pylist())
