@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from clipyard import runtime
-from clipyard.plans import archive_reports, corpus_store
+from clipyard.plans import archive_ingest, archive_reports, corpus_store
 from clipyard.streaming import corpus_streams
 from tests import builders as make
 from tests.support import session_settings, write_tables
@@ -62,6 +62,10 @@ def test_exploding_archives(archives_dir, assert_small_batches):
     assert [member.size_bytes for member in members] == [FILE_BYTES] * N_ARCHIVES
 
 
+def test_ingesting_and_auditing_archives(archives_dir, assert_small_batches):
+    assert assert_small_batches(archive_ingest.audit_archive_ingest, archives_dir) == []
+
+
 def test_packing_a_corpus_store(archives_dir, assert_small_batches):
     packed = assert_small_batches(corpus_store.pack_corpus_store, archives_dir)
     assert [file.size_bytes for file in packed] == [FILE_BYTES] * N_ARCHIVES
