@@ -19,6 +19,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import accumulate, chain, pairwise
 from typing import BinaryIO
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ PIECE_BYTES = 1 << 20
 
 _MOST_ROWS_AT_ONCE = 256
 _BATCHES_KEPT = 24
+_BYTES_KEPT = 24 << 20
 _SPARK_DIGESTS = {"sha1": F.sha1, "sha256": lambda content: F.sha2(content, 256)}
 
 
@@ -144,7 +146,8 @@ def read_listing(spark: SparkSession, table: str) -> DataFrame:
 class _ParquetCells:
     """The ``content`` of any row of any Parquet file. Going forward, each page is read once.
 
-    Parsers also step back a little, so the last few batches of about a megabyte are kept.
+    Parsers also step back a little, so the last few batches of about a megabyte are kept. Parquet
+    stores equal chunks once, and a batch of those is far larger, so their bytes are limited too.
     """
 
     def __init__(self):
@@ -161,7 +164,13 @@ class _ParquetCells:
         n_rows = min(PIECE_BYTES * group.num_rows // group.total_byte_size + 1, _MOST_ROWS_AT_ONCE)
         self._batches = self._file.iter_batches(n_rows, [number], ["content"], use_threads=False)
         self._group = number
-        self._recent = deque([(self._starts[number], [])], _BATCHES_KEPT if n_rows > 1 else 1)
+        opening = self._starts[number], pa.nulls(0)
+        self._recent = deque([opening], _BATCHES_KEPT if n_rows > 1 else 1)
+
+    def _keep(self, first: int, cells: pa.Array) -> None:
+        self._recent.append((first, cells))
+        while len(self._recent) > 1 and sum(kept.nbytes for _, kept in self._recent) > _BYTES_KEPT:
+            self._recent.popleft()
 
     def _read(self, holder: str, row: int) -> bytes:
         if holder != self._holder:
@@ -172,7 +181,7 @@ class _ParquetCells:
         first, cells = next(batch for batch in reversed(self._recent) if batch[0] <= row)
         while row >= first + len(cells):
             first, cells = first + len(cells), next(self._batches)[0]
-            self._recent.append((first, cells))
+            self._keep(first, cells)
         return cells[row - first].as_py()
 
     def read(self, holder: str, row: int) -> bytes:

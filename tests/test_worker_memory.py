@@ -2,15 +2,18 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from clipyard import runtime
 from clipyard.plans import archive_ingest, archive_reports, corpus_store
+from clipyard.sources import chunks
 from clipyard.streaming import corpus_streams
 from tests import builders as make
 from tests.support import session_settings, write_tables
 
 N_ARCHIVES, FILE_BYTES, MOST_BATCH_BYTES = 24, 1 << 20, 6 << 20
+MOST_READER_BYTES = 64 << 20
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,21 @@ def assert_small_batches(spark, tmp_path, monkeypatch):
     spark.conf.set(runtime.ARROW_BATCH_BYTES, chosen)
 
 
+@pytest.fixture
+def most_bytes_held(tmp_path, monkeypatch):
+    """Tells the most Arrow memory that any worker had in use as it fetched a chunk."""
+    log, read = tmp_path / "held", chunks._ParquetCells.read
+
+    def logged(cells, holder, row):
+        content = read(cells, holder, row)
+        with open(log, "a") as file:
+            file.write(f"{pa.total_allocated_bytes()}\n")
+        return content
+
+    monkeypatch.setattr(chunks._ParquetCells, "read", logged)
+    return lambda: max(map(int, log.read_text().split()))
+
+
 def test_a_chosen_batch_size_is_kept(spark):
     chosen = spark.conf.get(runtime.ARROW_BATCH_BYTES)
     runtime.use_small_batches(spark)
@@ -74,3 +92,14 @@ def test_packing_a_corpus_store(archives_dir, assert_small_batches):
 def test_streaming_archive_manifests(archives_dir, assert_small_batches):
     roots = assert_small_batches(corpus_streams.stream_archive_manifests, archives_dir)
     assert [root.outcome for root in roots] == ["no_decodable_audio"] * N_ARCHIVES
+
+
+def test_auditing_silent_recordings_keeps_few_of_their_chunks(spark, tmp_path, most_bytes_held):
+    # Made-up silence, whose equal chunks take next to no room in Parquet.
+    silence = make.wav(bytes(6 << 20))
+    content = make.zipped({f"R{n}/001.wav": silence for n in range(25)})
+    landed = [make.file("/r", "_zip/a.zip", content)]
+    data_dir = write_tables(tmp_path / "in", {"landed_archives": landed})
+    draws = archive_ingest.audit_archive_ingest(spark, data_dir).collect()
+    assert [draw.verdict for draw in draws] == ["ok"] * 10
+    assert most_bytes_held() < MOST_READER_BYTES
