@@ -20,6 +20,7 @@ from itertools import accumulate, chain, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ CHUNK_TABLE_OPTIONS = {"parquet.block.size": str(16 << 20)}
 PIECE_BYTES = 1 << 20
 
 _MOST_ROWS_AT_ONCE = 256
+_MOST_BYTES_AT_ONCE = 4 << 20
 _BATCHES_KEPT = 24
 _BYTES_KEPT = 24 << 20
 _SPARK_DIGESTS = {"sha1": F.sha1, "sha256": lambda content: F.sha2(content, 256)}
@@ -147,7 +149,7 @@ class _ParquetCells:
     """The ``content`` of any row of any Parquet file. Going forward, each page is read once.
 
     Parsers also step back a little, so the last few batches of about a megabyte are kept. Parquet
-    stores equal chunks once, and a batch of those is far larger, so their bytes are limited too.
+    stores equal chunks once, and a batch of those can be larger, so their bytes are limited too.
     """
 
     def __init__(self):
@@ -159,9 +161,24 @@ class _ParquetCells:
         self._groups = list(map(self._file.metadata.row_group, range(self._file.num_row_groups)))
         self._starts = list(accumulate((group.num_rows for group in self._groups), initial=0))
 
+    def _longest_chunk(self, number: int) -> int:
+        """No chunk of a file that ends in this row group is longer. No content is read."""
+        ends = self._file.read_row_group(number, ["size_bytes", "chunk_no"], use_threads=False)
+        if "size_bytes" not in ends.column_names:
+            return 1
+        lengths = ends["size_bytes"].cast(pa.int64())
+        if "chunk_no" in ends.column_names:
+            lengths = pc.divide(lengths, pc.max_element_wise(ends["chunk_no"].cast(pa.int64()), 1))
+        return max(pc.max(lengths).as_py() or 0, 1)
+
     def _enter(self, number: int) -> None:
         group = self._groups[number]
-        n_rows = min(PIECE_BYTES * group.num_rows // group.total_byte_size + 1, _MOST_ROWS_AT_ONCE)
+        n_rows = min(
+            PIECE_BYTES * group.num_rows // group.total_byte_size + 1,
+            # The stored size counts copies once, but each is decoded in full.
+            _MOST_BYTES_AT_ONCE // self._longest_chunk(number) + 1,
+            _MOST_ROWS_AT_ONCE,
+        )
         self._batches = self._file.iter_batches(n_rows, [number], ["content"], use_threads=False)
         self._group = number
         opening = self._starts[number], pa.nulls(0)

@@ -1,5 +1,6 @@
 """Jobs on archives hand a Python worker a few megabytes at a time, however large its partition."""
 
+from hashlib import sha1
 from random import Random
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 
 from clipyard import runtime
 from clipyard.plans import archive_ingest, archive_reports, corpus_store
+from clipyard.settings import Settings
 from clipyard.sources import chunks
 from clipyard.streaming import corpus_streams
 from tests import builders as make
@@ -103,3 +105,18 @@ def test_auditing_silent_recordings_keeps_few_of_their_chunks(spark, tmp_path, m
     draws = archive_ingest.audit_archive_ingest(spark, data_dir).collect()
     assert [draw.verdict for draw in draws] == ["ok"] * 10
     assert most_bytes_held() < MOST_READER_BYTES
+
+
+def test_packing_many_copies_decodes_few_of_them_at_once(spark, tmp_path, most_bytes_held):
+    # Made-up copies, which Parquet stores once. The zip's path is too much to broadcast here, so
+    # they are fetched from the given table, and then again from the packed one.
+    noise = Random(0).randbytes(600_000)
+    stored = [make.file("/r", f"copy{n}", noise) for n in range(256)]
+    landed = [make.file("/z", "_zip/a.zip", make.zipped({"noise": noise}))]
+    data_dir = write_tables(tmp_path / "in", {"stored_files": stored, "landed_archives": landed})
+    settings = Settings(chunk_bytes=500_000)
+    with session_settings(spark, {runtime.SMALL_INPUT_BYTES: 0, runtime.BROADCAST_BYTES: 0}):
+        packed = corpus_store.pack_corpus_store(spark, data_dir, settings=settings).collect()
+    facts = [(file.n_chunks, file.size_bytes, file.sha1) for file in packed]
+    assert facts == [(2, len(noise), sha1(noise).hexdigest())] * 257
+    assert most_bytes_held() < MOST_READER_BYTES
